@@ -1,0 +1,238 @@
+"""Checks on the feeds, the landed files and the stored panels, to run before and after a build."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from indexpanel.functions.labels import fold_case
+from indexpanel.functions.numbers import index_on
+from indexpanel.functions.periods import decimal_year, in_years, parse_quarter, quarter, quarter_of_year, year_of
+from indexpanel.model import PANEL_BASE_YEAR, SERIES
+from indexpanel.operators.growth import growth_rates, outliers
+from indexpanel.operators.joins import join_summary, with_group_summary
+from indexpanel.operators.matching import suggest_labels
+from indexpanel.runtime import materialise, run_together
+from indexpanel.sources import labelled, releases, workbooks
+from indexpanel.sources.feeds import FEED_YEARS, FEEDS, GVA_FEED, PRODUCTIVITY_ITEMS
+from indexpanel.sources.files import by_file, recency, with_records
+from indexpanel.sources.store import JobOutput
+from indexpanel.sources.tables import annual_rows, load, quarterly_rows, quarterly_series
+
+
+def normalise_quarter_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how every period text in the feeds is understood, and in how many rows. Invalid text gives nulls."""
+    gva, productivity = (feed.load(spark, data_dir).select("time_period") for feed in FEEDS)
+    return (
+        gva.union(productivity)
+        .groupBy("time_period")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("period", parse_quarter("time_period"))
+        .select(
+            "time_period",
+            quarter(),
+            year_of().alias("year"),
+            quarter_of_year().alias("quarter_no"),
+            "period",
+            decimal_year().alias("decimal_year"),
+            "row_count",
+        )
+    )
+
+
+def validate_feed_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every row of the GVA feed, and count each download's rows by status.
+
+    A row has the first status that applies: ``other_series``, ``bad_period``, ``out_of_range``, ``no_value``,
+    ``conflict`` (its download has another value for the same observation) or ``ok``. Good rows are written to
+    ``accepted``; bad periods and conflicts are quarantined.
+    """
+    feed = GVA_FEED.load(spark, data_dir)
+    rows = feed.withColumn("period", parse_quarter("time_period")).withColumn(
+        "status",
+        F.when(~GVA_FEED.is_wanted(), "other_series")
+        .when(F.col("period").isNull(), "bad_period")
+        .when(~in_years(*FEED_YEARS), "out_of_range")
+        .when(F.col("obs_value").isNull(), "no_value")
+        .otherwise("ok"),
+    )
+    is_ok = F.col("status") == "ok"
+    observation = ("fetch_id", *GVA_FEED.series, "period")
+    conflicts = (
+        rows.where(is_ok)
+        .groupBy(*observation)
+        .agg((F.min("obs_value") != F.max("obs_value")).alias("differs"))
+        .where("differs")
+    )
+    status = F.when(is_ok & F.col("differs"), "conflict").otherwise(F.col("status")).alias("status")
+    checked = materialise(join_summary(rows, conflicts, observation, "left").select(*feed.columns, status))
+
+    output = JobOutput(spark, out_dir)
+    accept = partial(output.publish, "accepted", checked.where(is_ok).drop("status"))
+    reject = partial(output.quarantine, GVA_FEED.table, checked.where(F.col("status").isin("bad_period", "conflict")))
+    run_together(spark, [accept, reject])
+    return checked.groupBy("fetch_id", "status").agg(F.count("*").alias("row_count"))
+
+
+def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the feed codes that no list decodes, with how often and when they came, so the lists can be completed."""
+
+    def usage(rows: DataFrame, keys: tuple[str, str]) -> DataFrame:
+        by_series = rows.groupBy(*keys).agg(
+            F.count("*").alias("rows"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
+        )
+        return by_series.unpivot(["rows", "first", "last"], list(keys), "dimension", "code")
+
+    def listed(dimension: str, codes: DataFrame) -> DataFrame:
+        return codes.select(F.lit(dimension).alias("dimension"), "code")
+
+    gva, productivity = (usage(feed.load(spark, data_dir), feed.series) for feed in FEEDS)
+    known = (
+        listed("geo", load(spark, data_dir, "area_codes"))
+        .union(listed("nace_r2", load(spark, data_dir, "industry_codes")))
+        .union(listed("na_item", spark.tvf.explode(F.lit(list(PRODUCTIVITY_ITEMS))).toDF("code")))
+    )
+    return (
+        gva.union(productivity)
+        .groupBy("dimension", "code")
+        .agg(F.sum("rows").alias("row_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .join(known, ["dimension", "code"], "left_anti")
+    )
+
+
+def validate_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every release file and workbook a status before a build. Broken files are quarantined.
+
+    The first that applies: ``empty``, ``unreadable``, ``missing_sheet``, ``repeat`` (the same content came before),
+    ``superseded`` (a newer file of its country and kind has other content) or ``current``.
+    """
+
+    def catalogue(source: str, files: DataFrame, problem: Column) -> DataFrame:
+        # Contents are compared by digest, so that they are never shuffled again.
+        digest = F.coalesce(F.sha2("content", 256), F.lit("missing")).alias("digest")
+        columns = ("file_id", "country", "kind", "file_name", recency().alias("recency"), digest)
+        return files.select(F.lit(source).alias("source"), *columns, problem.alias("problem"))
+
+    release_files = with_records(releases.release_files(spark, data_dir))
+    workbook_files = by_file(workbooks.workbook_files(spark, data_dir))
+    files = materialise(
+        catalogue("release", release_files, releases.problem()).union(
+            catalogue("workbook", workbook_files, workbooks.problem())
+        )
+    )
+    identity = ("source", "file_id", "country", "kind")
+    broken = files.where(F.col("problem").isNotNull()).select(*identity, "file_name", F.col("problem").alias("status"))
+    JobOutput(spark, out_dir).quarantine("landed_files", broken)
+
+    status = (
+        F.when(F.col("problem").isNotNull(), F.col("problem"))
+        .when(F.col("first_copy") < F.col("file_id"), "repeat")
+        .when(F.col("newest_other") > F.col("recency"), "superseded")
+        .otherwise("current")
+    )
+    return _with_deliveries(files).select(*identity, status.alias("status"))
+
+
+def _with_deliveries(files: DataFrame) -> DataFrame:
+    """Add ``first_copy``, the first file with the same content, and ``newest_other``, the newest with another.
+
+    No two files are compared: a group's two newest contents are enough to answer for all of its files.
+    """
+    group = ("source", "country", "kind")
+    contents = files.groupBy(*group, "digest").agg(F.min("file_id").alias("first_copy"), F.max("recency").alias("newest"))
+    leaders = (
+        contents.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("newest"))))
+        .where(F.col("place") <= 2)
+        .groupBy(*group)
+        .agg(F.collect_list(F.struct("digest", "newest")).alias("leaders"))
+    )
+    others = F.filter("leaders", lambda leader: leader.digest != F.col("digest"))
+    with_copies = join_summary(files, contents.drop("newest"), (*group, "digest"))
+    return join_summary(with_copies, leaders, group).withColumn("newest_other", F.array_max(others.newest))
+
+
+def validate_panel(
+    spark: SparkSession, data_dir: str, *, base_year: int = PANEL_BASE_YEAR, tolerance: float = 0.5
+) -> DataFrame:
+    """Audit each stored series for nulls, repeated and conflicting quarters, gaps and a wrong base.
+
+    ``base_status`` is ``ok`` if the base year averages 100 within ``tolerance``, ``none`` without values, else ``off``.
+    """
+    quarters = (
+        quarterly_rows(spark, data_dir)
+        .groupBy(*SERIES, "period")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("value").alias("values"),
+            F.sum("value").alias("sum"),
+            (F.min("value") != F.max("value")).alias("conflicts"),
+        )
+    )
+    base_mean = F.try_divide(*[F.sum(F.when(in_years(base_year), F.col(name))) for name in ("sum", "values")])
+    base_status = F.when(base_mean.isNull(), "none").when(F.abs(base_mean - 100) <= tolerance, "ok").otherwise("off")
+    return quarters.groupBy(*SERIES).agg(
+        F.sum("rows").alias("row_count"),
+        (F.sum("rows") - F.sum("values")).alias("null_rows"),
+        F.count_if(F.col("rows") > 1).alias("repeated_quarters"),
+        F.count_if("conflicts").alias("conflicting_quarters"),
+        (F.max("period") - F.min("period") + 1 - F.count("*")).alias("missing_quarters"),
+        base_status.alias("base_status"),
+    )
+
+
+def growth_outliers(spark: SparkSession, data_dir: str, *, spreads: float = 10) -> DataFrame:
+    """Find quarterly moves far outside their series' normal range, such as those of a misplaced decimal point.
+
+    ``spread`` is the series' median absolute deviation from its median growth.
+    """
+    found = outliers(growth_rates(quarterly_series(spark, data_dir), SERIES), SERIES, spreads=spreads)
+    return found.select(*SERIES, quarter(), "growth_pct", "median_growth", "spread")
+
+
+def check_output_identity(spark: SparkSession, data_dir: str, *, tolerance: float = 0.25) -> DataFrame:
+    """Find release records whose productivity is not output over labour. The tolerance allows for rounded figures."""
+    implied = index_on(releases.number_at(releases.OUTPUT), releases.number_at(releases.LABOUR))
+    return (
+        releases.data_records(releases.release_files(spark, data_dir, *releases.PRODUCTIVITY_KINDS))
+        .withColumns({"published": releases.number_at(releases.PRODUCTIVITY), "implied": implied})
+        .withColumn("difference", F.col("published") - F.col("implied"))
+        .where(F.abs("difference") > tolerance)
+        .select("file_id", "record_no", quarter(), "published", "implied", "difference")
+    )
+
+
+def find_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find country names that differ only in case or outer spaces, and so split one country's series.
+
+    ``preferred`` is the spelling with the most rows in both panels together, the first on ties.
+    """
+    spellings = (
+        quarterly_rows(spark, data_dir)
+        .select("country")
+        .union(annual_rows(spark, data_dir).select("country"))
+        .groupBy("country")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", fold_case("country"))
+    )
+    preferred = F.min(F.struct(-F.col("row_count"), "country")).country.alias("preferred")
+    return (
+        with_group_summary(spellings, ["folded"], preferred, F.count("*").alias("variants"))
+        .where(F.col("variants") > 1)
+        .select("country", "row_count", "preferred")
+    )
+
+
+def suggest_area_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the known country for each area name in the labelled files that ``area_codes`` doesn't know.
+
+    One row per such ``area``, with its ``record_count``, the ``suggested_country``, the ``evidence`` for it and the
+    two names' ``similarity`` from 0 to 1. Those three are null for an area that seems to be new. Accepted suggestions
+    are ready to be added to the code list.
+    """
+    records = labelled.observations(labelled.labelled_files(spark, data_dir)).where(F.col("area").isNotNull())
+    usage = records.groupBy(F.col("area").alias("name"), F.col("area_code").alias("code")).agg(F.count("*").alias("uses"))
+    return suggest_labels(materialise(usage), load(spark, data_dir, "area_codes")).withColumnsRenamed(
+        {"name": "area", "uses": "record_count", "label": "suggested_country"}
+    )
