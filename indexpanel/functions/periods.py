@@ -78,6 +78,11 @@ def from_decimal_year(year: ColumnOrName) -> Column:
     return F.rint(as_column(year) * 4).cast("int")
 
 
+def quarter_containing(moment: ColumnOrName) -> Column:
+    """Give the ordinal of the quarter in which a date or timestamp falls."""
+    return F.year(moment) * 4 + F.quarter(moment) - 1
+
+
 def in_years(first: int, last: int | None = None) -> Column:
     """Test whether ``period`` is a quarter of one year, or of an inclusive range of years."""
     return F.col("period").between(first * 4, (first if last is None else last) * 4 + 3)

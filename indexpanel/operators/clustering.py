@@ -21,6 +21,11 @@ def squared_distance(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)
 
 
+def _k_means(k: int, **settings) -> KMeans:
+    # The default solver fails when there are fewer than k distinct points.
+    return KMeans(k=k, solver="row", tol=1e-3, **settings)
+
+
 def _training_set(points: DataFrame, count: int) -> DataFrame:
     """Weight each distinct path by its copies, in a layout that depends on the data alone, so that seeds repeat."""
     distinct = points.groupBy("path").agg(F.count("*").alias("copies"))
@@ -30,7 +35,7 @@ def _training_set(points: DataFrame, count: int) -> DataFrame:
 
 def rough_centres(points: DataFrame, count: int, k: int) -> np.ndarray:
     """Place up to ``k`` centres with a few iterations: enough to divide about ``count`` points into compact cells."""
-    model = KMeans(k=k, initMode="random", maxIter=5, seed=0).fit(_training_set(points, count))
+    model = _k_means(k, initMode="random", maxIter=5, seed=0).fit(_training_set(points, count))
     return np.array(model.clusterCenters())
 
 
@@ -47,7 +52,7 @@ def cluster(points: DataFrame, k: int, *, seed: int = 0) -> DataFrame:
     training = _training_set(points, count)
     for attempt in range(_ATTEMPTS):
         start = "random" if attempt else "k-means||"
-        model = KMeans(k=k, initMode=start, maxIter=100, tol=1e-3, seed=seed + attempt, weightCol="copies").fit(training)
+        model = _k_means(k, initMode=start, maxIter=100, seed=seed + attempt, weightCol="copies").fit(training)
         sizes = model.summary.clusterSizes
         if np.count_nonzero(sizes) >= min(k, sum(sizes)):
             break

@@ -26,7 +26,7 @@ def against_previous_edition(editions: DataFrame, keys: Keys) -> DataFrame:
 
 
 def splice(editions: DataFrame, keys: Keys) -> DataFrame:
-    """Extend each series' latest edition backwards with its older ones, newest first. Values must be positive.
+    """Extend each series' latest edition backwards with its older ones, newest first. Only positive values count.
 
     An older edition is scaled to agree with the series at their earliest common period, and supplies the periods
     before the series' start. Each step depends on the last, so this is a fold over the editions that start earlier
@@ -36,7 +36,8 @@ def splice(editions: DataFrame, keys: Keys) -> DataFrame:
     start = F.col("points")[0].period
     is_useful = (F.row_number().over(newest_first) == 1) | (start < F.first(start).over(newest_first))
     chains = (
-        editions.groupBy(*keys, "released_on")
+        editions.where(F.col("value") > 0)
+        .groupBy(*keys, "released_on")
         .agg(F.sort_array(F.collect_list(F.struct("period", "value", "released_on"))).alias("points"))
         .withColumn("is_useful", is_useful)
         .where("is_useful")

@@ -23,3 +23,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "in
 def with_group_summary(rows: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
     """Add aggregates of each group to its rows. It stands in for a window where a group may not fit one task."""
     return join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+
+
+def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Keys) -> DataFrame:
+    """Swap all ``rows`` of each key that ``changes`` has for its rows there, and add its new keys."""
+    untouched = join_summary(rows, changes.select(*keys).distinct(), keys, "left_anti")
+    return untouched.select(*rows.columns).union(changes.select(*rows.columns))

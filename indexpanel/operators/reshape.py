@@ -109,7 +109,10 @@ def interpolate(series: DataFrame, keys: Keys) -> DataFrame:
 
 
 def annualise(series: DataFrame, keys: Keys) -> DataFrame:
-    """Turn quarterly series into yearly ones: ``period`` is the year, and ``value`` needs all four quarters."""
-    return series.groupBy(*keys, year_of().alias("period")).agg(
-        F.when(F.count("value") == 4, F.avg("value")).alias("value")
+    """Turn quarterly series into the means of their complete years. ``period`` becomes the year."""
+    return (
+        series.groupBy(*keys, year_of().alias("period"))
+        .agg(F.avg("value").alias("value"), F.count("value").alias("quarters"))
+        .where(F.col("quarters") == 4)
+        .drop("quarters")
     )

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indexpanel.functions.columns import ColumnOrName, as_column
 from indexpanel.functions.numbers import percent_change, round_half_even
 from indexpanel.functions.periods import in_years, ordinal, quarter_of_year, year_of
 from indexpanel.model import ANNUAL_SERIES, PANEL_BASE_YEAR, PER_HOUR, SERIES, TOTAL
@@ -91,8 +92,8 @@ def requested_series(selections: DataFrame) -> DataFrame:
     )
 
 
-def in_selected_quarters() -> Column:
-    return F.col("period").between(F.col("range_from") * 4, F.col("range_to") * 4)
+def in_selected_quarters(period: ColumnOrName = "period") -> Column:
+    return as_column(period).between(F.col("range_from") * 4, F.col("range_to") * 4)
 
 
 def answer_quarterly(selections: DataFrame, panel: DataFrame, ids: Keys = ("selection_id",)) -> DataFrame:

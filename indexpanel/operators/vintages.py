@@ -66,12 +66,13 @@ def value_history(rows: DataFrame, keys: Keys) -> DataFrame:
 def first_and_latest(rows: DataFrame, keys: Keys) -> DataFrame:
     """Give ``first_estimate``, ``first_published`` and ``latest_estimate`` of observations with several versions.
 
-    Values must not be null.
+    Only positive values count, since a null or a zero stands for a figure that was withheld.
     """
     # Negating the value makes the least struct the earliest version's greatest value.
     earliest = F.min(F.struct("last_update", (-F.col("value")).alias("negated")))
     return (
-        rows.groupBy(*keys)
+        rows.where(F.col("value") > 0)
+        .groupBy(*keys)
         .agg(earliest.alias("earliest"), F.max(_version()).alias("latest"))
         .where(F.col("earliest.last_update") < F.col("latest.last_update"))
         .select(

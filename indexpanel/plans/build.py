@@ -11,7 +11,7 @@ from indexpanel.functions.labels import folder_name, relabel
 from indexpanel.functions.periods import decimal_year, from_decimal_year, parse_quarter, parse_year
 from indexpanel.model import ANNUAL_PER_HOUR, GVA, PER_HOUR, PER_WORKER, SERIES, TOTAL
 from indexpanel.operators.codes import recode
-from indexpanel.operators.reshape import calendar_of, densify
+from indexpanel.operators.reshape import calendar_of, densify, to_wide_mean
 from indexpanel.plans import harmonise
 from indexpanel.runtime import materialise, run_together
 from indexpanel.sources import labelled
@@ -50,6 +50,38 @@ def build_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | Non
     return output.publish("quarterly_panel", panel, file_format="csv")
 
 
+def diff_rebuilt_panel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tolerance: float = 1e-6
+) -> DataFrame:
+    """Build the quarterly panel and report how each series differs from the panel in use, for sign-off.
+
+    ``status`` is ``new``, ``dropped``, ``changed`` or ``same``. A quarter counts if it has a value, and is revised
+    if that moved by more than ``tolerance`` index points.
+    """
+    in_use = load(spark, data_dir, "quarterly_panel").withColumn("build", F.lit("old"))
+    rebuilt = build_quarterly_panel(spark, data_dir, out_dir).withColumn("build", F.lit("new"))
+    values = in_use.union(rebuilt).where(F.col("value").isNotNull())
+    revision = F.abs(F.col("new") - F.col("old"))
+    added, dropped, revised = map(F.count_if, (~F.col("has_old"), ~F.col("has_new"), revision > tolerance))
+    status = (
+        F.when(~F.max("has_old"), "new")
+        .when(~F.max("has_new"), "dropped")
+        .when(added + dropped + revised > 0, "changed")
+        .otherwise("same")
+    )
+    return (
+        to_wide_mean(values, (*SERIES, "quarter"), "build", {"old": "old", "new": "new"})
+        .groupBy(*SERIES)
+        .agg(
+            status.alias("status"),
+            added.alias("quarters_added"),
+            dropped.alias("quarters_dropped"),
+            revised.alias("quarters_revised"),
+            F.max(revision).alias("max_abs_revision"),
+        )
+    )
+
+
 def build_annual_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the dense country-by-year panel from the labelled annual files, and store it as CSV.
 
@@ -99,7 +131,7 @@ def store_and_load_panels(spark: SparkSession, data_dir: str, out_dir: str | Non
     annual = annual.withColumns({"freq": F.lit("A"), "period": F.col("year"), "industry": F.lit(TOTAL)})
     columns = (*SERIES, "freq", "period", "value")
     panels = quarterly.select(*columns).union(annual.select(*columns)).withColumn("measure", folder_name("variable"))
-    output.table("panels", partition_by=["freq", "measure"]).overwrite(panels)
+    output.table("panels").overwrite(panels, partition_by=["freq", "measure"])
     return read_panels(spark, output.path)
 
 

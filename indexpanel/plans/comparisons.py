@@ -74,6 +74,24 @@ def flag_large_moves(spark: SparkSession, data_dir: str, *, share: float = 0.5)
     )
 
 
+def growth_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how broad each country's growth was: how many of its industries' GVA rose and fell in each quarter.
+
+    ``diffusion_index`` is the per cent that rose plus half the per cent that stood still, so 50 is an even split.
+    """
+    industries = quarterly_series(spark, data_dir, F.col("variable") == GVA, F.col("industry") != TOTAL)
+    return (
+        growth_rates(industries, SERIES)
+        .groupBy("country", quarter())
+        .agg(
+            F.count("*").alias("industries"),
+            F.count_if(F.col("growth_pct") > 0).alias("rising"),
+            F.count_if(F.col("growth_pct") < 0).alias("falling"),
+        )
+        .withColumn("diffusion_index", 50 + 50 * (F.col("rising") - F.col("falling")) / F.col("industries"))
+    )
+
+
 def quarterly_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all countries by growth in every quarter, fastest first, and give the places gained since the last one."""
     growth = growth_rates(quarterly_series(spark, data_dir, F.col("industry") == TOTAL), SERIES)

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexpanel.functions.numbers import clip, percent_change
-from indexpanel.functions.periods import quarter, year_of
+from indexpanel.functions.periods import quarter, quarter_containing, year_of
 from indexpanel.model import GVA, PER_HOUR, SERIES, TOTAL
 from indexpanel.operators.growth import growth_rates
 from indexpanel.operators.joins import join_summary
 from indexpanel.operators.regression import fit_linear
 from indexpanel.operators.reshape import to_wide_mean
 from indexpanel.operators.series import Keys, earlier, timeline
-from indexpanel.plans.revisions import gva_estimates
+from indexpanel.operators.vintages import first_and_latest
 from indexpanel.runtime import materialise
 from indexpanel.sources.feeds import GVA_FEED
 from indexpanel.sources.tables import quarterly_rows, quarterly_series
@@ -94,9 +94,9 @@ def predict_revisions(spark: SparkSession, data_dir: str, *, test_from: int = 20
     The expected revision is the mean past revision of estimates that were as fresh, in the same area. It is pulled
     towards the mean of all areas as far as the area's own record is short.
     """
-    published_in = F.year("first_published") * 4 + F.quarter("first_published") - 1
-    age = F.greatest(F.least(published_in - F.col("period"), F.lit(_SETTLED_AGE)), F.lit(1))
-    estimates = materialise(gva_estimates(spark, data_dir).withColumn("age", age))
+    age = F.greatest(F.least(quarter_containing("first_published") - F.col("period"), F.lit(_SETTLED_AGE)), F.lit(1))
+    observations = GVA_FEED.observations(GVA_FEED.load(spark, data_dir))
+    estimates = materialise(first_and_latest(observations, (*GVA_FEED.series, "period")).withColumn("age", age))
 
     is_test = year_of() >= test_from
     revision = clip(percent_change("latest_estimate", "first_estimate"), _ORDINARY)

@@ -67,8 +67,8 @@ def scan_sdmx_coded(
     output = JobOutput(spark, out_dir)
 
     def through_csv(feed: Feed) -> DataFrame:
-        landed = output.table(feed.table, file_format="csv").overwrite(feed.load(spark, data_dir))
-        return feed.observations(feed.read_csv(spark, landed.folders()), areas).withColumn("feed", F.lit(feed.name))
+        landed = output.table(f"downloads/{feed.table}").overwrite(feed.load(spark, data_dir), "csv")
+        return feed.observations(feed.read_csv(spark, landed.folder), areas).withColumn("feed", F.lit(feed.name))
 
     gva, productivity = run_together(spark, [partial(through_csv, feed) for feed in FEEDS])
     return (

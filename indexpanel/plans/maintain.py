@@ -1,7 +1,8 @@
 """Bringing the stored panel up to date without rebuilding it.
 
-On its first run in ``out_dir`` a job copies ``quarterly_panel`` into the table ``panel``. From then on it writes only
-what changes, in one atomic step, so a stopped run leaves the old table or the new one and never a mix.
+Both jobs work on the table ``quarterly_panel`` in ``out_dir``, where a build may have left it; if there is none, they
+first store the input panel there. They write only what changes, in one atomic step, so a stopped run leaves the old
+table or the new one and never a mix.
 """
 
 from __future__ import annotations
@@ -10,49 +11,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexpanel.functions.labels import relabel
-from indexpanel.functions.periods import in_years, quarter, quarter_label
+from indexpanel.functions.periods import decimal_year, from_decimal_year, in_years, quarter_label
 from indexpanel.model import PANEL_BASE_YEAR, PER_HOUR, SERIES, TOTAL
 from indexpanel.operators.codes import recode
+from indexpanel.operators.joins import replace_by_key
 from indexpanel.operators.rebase import rebase
 from indexpanel.operators.series import whole_series
 from indexpanel.operators.vintages import current_versions
-from indexpanel.runtime import materialise
 from indexpanel.sources import releases
 from indexpanel.sources.feeds import FEED_YEARS, PRODUCTIVITY_FEED, PRODUCTIVITY_ITEMS
 from indexpanel.sources.files import newest
-from indexpanel.sources.store import JobOutput
-from indexpanel.sources.tables import load, quarterly_rows, quarterly_series
+from indexpanel.sources.store import JobOutput, StoredTable
+from indexpanel.sources.tables import SCHEMAS, load
 
-_OBSERVATION = [*SERIES, "period"]
+_OBSERVATION = (*SERIES, "quarter")
 
 
 def upsert_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the productivity feed's current values into the stored panel, quarter by quarter.
 
-    The feed wins wherever it has the key, even with a null. Returns the merged table, with what this merge did to
-    each row (``inserted``, ``updated`` or ``kept``) and the value before it.
+    The feed wins wherever it has the key, even with a null. A key that the panel repeats is merged into its mean.
+    Returns the merged table, with each row's ``previous_value`` and whether it was ``inserted``, ``updated`` or ``kept``.
     """
-    table = JobOutput(spark, out_dir).table("panel", keys=_OBSERVATION)
-    if not table.exists():
-        untouched = {"previous_value": F.lit(None).cast("double"), "action": F.lit("kept"), "merge_no": F.lit(0)}
-        table.overwrite(quarterly_series(spark, data_dir).withColumns(untouched))
-
-    merge_no = table.next_version()
-    stored = (
-        table.read()
-        .where((F.col("industry") == TOTAL) & F.col("variable").isin(*PRODUCTIVITY_ITEMS.values()))
-        .select(*_OBSERVATION, F.col("value").alias("previous_value"), F.lit("updated").alias("action"))
+    table = _stored_panel(spark, data_dir, out_dir)
+    before = table.read()
+    from_feed = F.col("from_feed")
+    stored_rows, in_feed = F.count_if(~from_feed), F.max(from_feed)
+    previous, offered = (F.avg(F.when(side, F.col("value"))) for side in (~from_feed, from_feed))
+    changes = (
+        before.withColumn("from_feed", F.lit(False))
+        .unionByName(_feed_observations(spark, data_dir).withColumn("from_feed", F.lit(True)))
+        .groupBy(*_OBSERVATION)
+        .agg(
+            F.when(in_feed, offered).otherwise(previous).alias("value"),
+            previous.alias("previous_value"),
+            F.when(~in_feed, "kept").when(stored_rows == 0, "inserted").otherwise("updated").alias("action"),
+            (in_feed | (stored_rows > 1)).alias("is_change"),
+        )
+        .where("is_change")
+        .drop("is_change")
     )
-    changes = _feed_observations(spark, data_dir).join(stored, _OBSERVATION, "left").fillna({"action": "inserted"})
-    table.upsert(changes.withColumn("merge_no", F.lit(merge_no)))
-
-    just_merged = F.col("merge_no") == merge_no
-    return table.read().select(
-        quarter(),
-        *SERIES,
-        "value",
-        F.when(just_merged, F.col("previous_value")).otherwise(F.col("value")).alias("previous_value"),
-        F.when(just_merged, F.col("action")).otherwise("kept").alias("action"),
+    kept = before.withColumns({"previous_value": F.col("value"), "action": F.lit("kept")})
+    return replace_by_key(kept, table.upsert(changes, _OBSERVATION), _OBSERVATION).select(
+        quarter_label(from_decimal_year("quarter")).alias("quarter"), *SERIES, "value", "previous_value", "action"
     )
 
 
@@ -61,11 +62,8 @@ def _feed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = PRODUCTIVITY_FEED.observations(PRODUCTIVITY_FEED.load(spark, data_dir))
     rows = rows.where(in_years(*FEED_YEARS) & F.col("na_item").isin(*PRODUCTIVITY_ITEMS))
     named = recode(rows, "geo", "country", load(spark, data_dir, "area_codes"))
-    return (
-        current_versions(named, ("country", "na_item", "period"))
-        .withColumns({"industry": F.lit(TOTAL), "variable": relabel("na_item", PRODUCTIVITY_ITEMS)})
-        .select(*_OBSERVATION, "value")
-    )
+    current = current_versions(named, ("country", "na_item", "period"))
+    return _as_panel_rows(current.withColumn("variable", relabel("na_item", PRODUCTIVITY_ITEMS)))
 
 
 def replace_released_series(
@@ -76,22 +74,17 @@ def replace_released_series(
     A revised base year changes every value, so old and new quarters must not be mixed. A release that can't be
     rebased replaces nothing. Returns a row per series: ``replaced``, ``added`` or ``kept``, and its size and mean.
     """
-    table = JobOutput(spark, out_dir).table("panel", keys=SERIES)
-    if not table.exists():
-        table.overwrite(quarterly_rows(spark, data_dir).select(*_OBSERVATION, "value"))
-
+    table = _stored_panel(spark, data_dir, out_dir)
     files = newest(releases.release_files(spark, data_dir, "per_hour"))
     figures = releases.figures(files, {"value": releases.PRODUCTIVITY}, carry=["country"])
-    released = materialise(
+    usable = (
         rebase(figures, ["file_id"], in_years(base_year), on_missing="null")
         .withColumn("rebased_values", F.count("value").over(whole_series(["file_id"])))
         .where(F.col("rebased_values") > 0)
-        .withColumns({"industry": F.lit(TOTAL), "variable": F.lit(PER_HOUR)})
-        .select(*_OBSERVATION, "value")
     )
     before = table.read()
-    after = table.upsert(released).read()
-    return _replacement_summary(before, released, after)
+    released = table.upsert(_as_panel_rows(usable.withColumn("variable", F.lit(PER_HOUR))), SERIES)
+    return _replacement_summary(before, released, table.read())
 
 
 def _replacement_summary(before: DataFrame, released: DataFrame, after: DataFrame) -> DataFrame:
@@ -105,6 +98,17 @@ def _replacement_summary(before: DataFrame, released: DataFrame, after: DataFram
         F.when(rows_released == 0, "kept").when(rows_before == 0, "added").otherwise("replaced").alias("action"),
         rows_before.alias("rows_before"),
         rows_after.alias("rows_after"),
-        quarter_label(F.max("period")).alias("last_quarter"),
+        quarter_label(from_decimal_year(F.max("quarter"))).alias("last_quarter"),
         F.avg("value").alias("mean_value"),
     )
+
+
+def _stored_panel(spark: SparkSession, data_dir: str, out_dir: str | None) -> StoredTable:
+    table = JobOutput(spark, out_dir).table("quarterly_panel", SCHEMAS["quarterly_panel"])
+    if not table.exists():
+        table.overwrite(load(spark, data_dir, "quarterly_panel"))
+    return table
+
+
+def _as_panel_rows(totals: DataFrame) -> DataFrame:
+    return totals.select(decimal_year().alias("quarter"), "country", F.lit(TOTAL).alias("industry"), "value", "variable")

@@ -14,6 +14,9 @@ from indexpanel.model import PANEL_BASE_YEAR, SERIES
 from indexpanel.operators.growth import growth_rates, outliers
 from indexpanel.operators.joins import join_summary, with_group_summary
 from indexpanel.operators.matching import suggest_labels
+from indexpanel.operators.rebase import base_of
+from indexpanel.operators.selections import in_selected_quarters, requested_series
+from indexpanel.operators.series import earlier
 from indexpanel.runtime import materialise, run_together
 from indexpanel.sources import labelled, releases, workbooks
 from indexpanel.sources.feeds import FEED_YEARS, FEEDS, GVA_FEED, PRODUCTIVITY_ITEMS
@@ -191,6 +194,57 @@ def growth_outliers(spark: SparkSession, data_dir: str, *, spreads: float = 10)
     return found.select(*SERIES, quarter(), "growth_pct", "median_growth", "spread")
 
 
+def find_decimal_slips(spark: SparkSession, data_dir: str, *, tolerance: float = 0.25) -> DataFrame:
+    """Find values whose decimal point has slipped, and propose the ``corrected_value``.
+
+    A value has slipped if moving its point by ``places`` brings it within the share ``tolerance`` of both the quarter
+    before and the quarter after. A lasting change of level therefore doesn't count.
+    """
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    places = F.rint(F.log10(value) - (F.log10(before) + F.log10(after)) / 2).cast("int")
+    misses = [F.abs(F.try_divide("corrected_value", neighbour) - 1) for neighbour in (before, after)]
+    return (
+        quarterly_series(spark, data_dir)
+        .withColumns({"before": earlier(value, SERIES, 1), "after": earlier(value, SERIES, -1)})
+        .withColumn("places", places)
+        .withColumn("corrected_value", value / F.pow(10, "places"))
+        .where((F.col("places") != 0) & (F.greatest(*misses) <= tolerance))
+        .select(*SERIES, quarter(), "value", "corrected_value", "places")
+    )
+
+
+def validate_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why a series that a quarterly selection asks for is missing from its chart, or is on another base.
+
+    One row per affected selection and series, with the first ``problem`` that applies: ``unknown_series``,
+    ``empty_range`` (no value in the range), ``null_base`` (the base year has only nulls) or ``not_rebased`` (it has
+    no rows or a zero mean, so the line is drawn on its stored base).
+    """
+    coverage = (
+        quarterly_series(spark, data_dir)
+        .groupBy(*SERIES, year_of().alias("year"))
+        .agg(base_of().alias("base"), F.collect_list(F.when(F.col("value").isNotNull(), F.col("period"))).alias("known"))
+        .groupBy(*SERIES)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("year", "base"))).alias("bases"),
+            F.flatten(F.collect_list("known")).alias("known"),
+        )
+    )
+    base = F.try_element_at("bases", "base_year")
+    problem = (
+        F.when(F.col("bases").isNull(), "unknown_series")
+        .when(~F.exists("known", lambda period: in_selected_quarters(period)), "empty_range")
+        .when(base.isNull() | (base["mean"] == 0), "not_rebased")
+        .when(base["mean"].isNull(), "null_base")
+    )
+    requests = requested_series(load(spark, data_dir, "selections"))
+    return (
+        join_summary(requests, coverage, SERIES, "left")
+        .select("selection_id", *SERIES, problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def check_output_identity(spark: SparkSession, data_dir: str, *, tolerance: float = 0.25) -> DataFrame:
     """Find release records whose productivity is not output over labour. The tolerance allows for rounded figures."""
     implied = index_on(releases.number_at(releases.OUTPUT), releases.number_at(releases.LABOUR))

@@ -1,0 +1,104 @@
+"""The exact results of :mod:`indexpanel.plans.quality` that need no workbook, restated in DuckDB SQL."""
+
+from indexpanel.plans.common_sql import GROWTH, KEYS, QUARTER, RELEASES, SERIES, period_of
+
+NORMALISE_QUARTER_LABELS = f"""
+SELECT time_period, {QUARTER}, period // 4 AS year, period % 4 + 1 AS quarter_no, period, period / 4 AS decimal_year,
+    count(*) AS row_count
+FROM (
+    SELECT time_period, {period_of("time_period")} AS period
+    FROM (SELECT time_period FROM coded_gva UNION ALL SELECT time_period FROM coded_productivity))
+GROUP BY ALL
+"""
+
+VALIDATE_FEED_ROWS = f"""
+WITH screened AS (
+    SELECT *, {period_of("time_period")} AS period,
+        CASE WHEN unit <> 'CLV_I20' OR s_adj <> 'SCA' THEN 'other_series' WHEN period IS NULL THEN 'bad_period'
+            WHEN period // 4 NOT BETWEEN 1997 AND 2030 THEN 'out_of_range' WHEN obs_value IS NULL THEN 'no_value'
+        END AS fault
+    FROM coded_gva),
+checked AS (
+    SELECT *, count(DISTINCT obs_value) OVER (PARTITION BY fault, fetch_id, geo, nace_r2, period) AS figures
+    FROM screened)
+SELECT fetch_id, coalesce(fault, CASE WHEN figures > 1 THEN 'conflict' ELSE 'ok' END) AS status, count(*) AS row_count
+FROM checked GROUP BY ALL
+"""
+
+UNMAPPED_CODES = """
+SELECT dimension, code, count(*) AS row_count, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM (
+    SELECT 'geo' AS dimension, geo AS code, fetched_at
+    FROM (SELECT geo, fetched_at FROM coded_gva UNION ALL SELECT geo, fetched_at FROM coded_productivity)
+    WHERE geo NOT IN (SELECT a.code FROM area_codes a)
+    UNION ALL
+    SELECT 'nace_r2', nace_r2, fetched_at FROM coded_gva WHERE nace_r2 NOT IN (SELECT code FROM industry_codes)
+    UNION ALL
+    SELECT 'na_item', na_item, fetched_at FROM coded_productivity WHERE na_item NOT IN ('RLPR_HW', 'RLPR_PER'))
+GROUP BY ALL
+"""
+
+VALIDATE_PANEL = f"""
+WITH quarters AS (
+    SELECT {KEYS}, quarter, count(*) AS copies, count(DISTINCT value) AS figures FROM quarterly_panel GROUP BY ALL)
+SELECT {KEYS}, count(*) AS row_count, count(*) - count(value) AS null_rows,
+    count(DISTINCT quarter) FILTER (copies > 1) AS repeated_quarters,
+    count(DISTINCT quarter) FILTER (figures > 1) AS conflicting_quarters,
+    CAST((max(quarter) - min(quarter)) * 4 AS BIGINT) + 1 - count(DISTINCT quarter) AS missing_quarters,
+    CASE abs(avg(value) FILTER (floor(quarter) = 2020) - 100) <= 0.5
+        WHEN true THEN 'ok' WHEN false THEN 'off' ELSE 'none' END AS base_status
+FROM quarterly_panel JOIN quarters USING ({KEYS}, quarter) GROUP BY {KEYS}
+"""
+
+GROWTH_OUTLIERS = f"""
+WITH {GROWTH},
+centred AS (SELECT *, median(growth_pct) OVER (PARTITION BY {KEYS}) AS median_growth FROM growth)
+SELECT {KEYS}, {QUARTER}, growth_pct, median_growth,
+    median(abs(growth_pct - median_growth)) OVER (PARTITION BY {KEYS}) AS spread
+FROM centred QUALIFY spread <> 0 AND abs(growth_pct - median_growth) > 10 * spread
+"""
+
+CHECK_OUTPUT_IDENTITY = f"""
+WITH {RELEASES}
+SELECT file_id, record_no, {QUARTER}, field4 AS published, field2 / nullif(field3, 0) * 100 AS implied,
+    published - implied AS difference
+FROM data_records WHERE kind IN ('per_hour', 'per_worker') AND abs(difference) > 0.25
+"""
+
+FIND_LABEL_VARIANTS = """
+WITH spellings AS (
+    SELECT country, count(*) AS row_count
+    FROM (SELECT country FROM quarterly_panel UNION ALL SELECT country FROM annual_panel) GROUP BY ALL)
+SELECT country, row_count,
+    first_value(country) OVER (PARTITION BY lower(trim(country, ' ')) ORDER BY row_count DESC, country) AS preferred
+FROM spellings QUALIFY count(*) OVER (PARTITION BY lower(trim(country, ' '))) > 1
+"""
+
+FIND_DECIMAL_SLIPS = f"""
+WITH {SERIES},
+positive AS (SELECT * FROM series WHERE value > 0),
+triples AS (
+    SELECT *, CAST(log10(value / sqrt(previous * coming)) AS INT) AS places
+    FROM positive
+    JOIN (SELECT {KEYS}, period + 1 AS period, value AS previous FROM positive) USING ({KEYS}, period)
+    JOIN (SELECT {KEYS}, period - 1 AS period, value AS coming FROM positive) USING ({KEYS}, period))
+SELECT {KEYS}, {QUARTER}, value, value / pow(10, places) AS corrected_value, places
+FROM triples
+WHERE places <> 0 AND corrected_value BETWEEN 0.75 * greatest(previous, coming) AND 1.25 * least(previous, coming)
+"""
+
+VALIDATE_SELECTIONS = f"""
+WITH {SERIES},
+asked AS (
+    SELECT DISTINCT * FROM (
+        SELECT * EXCLUDE (industries), unnest(industries) AS industry
+        FROM (SELECT * EXCLUDE (countries), unnest(countries) AS country FROM selections))
+    WHERE frequency = 'Quarterly')
+SELECT selection_id, {KEYS},
+    CASE WHEN count(period) = 0 THEN 'unknown_series'
+        WHEN count(value) FILTER (period / 4 BETWEEN range_from AND range_to) = 0 THEN 'empty_range'
+        WHEN count(*) FILTER (period // 4 = base_year) = 0 THEN 'not_rebased'
+        WHEN avg(value) FILTER (period // 4 = base_year) = 0 THEN 'not_rebased'
+        WHEN count(value) FILTER (period // 4 = base_year) = 0 THEN 'null_base' END AS problem
+FROM asked LEFT JOIN series USING ({KEYS}) GROUP BY selection_id, {KEYS} HAVING problem IS NOT NULL
+"""

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexpanel.functions.numbers import index_on, mean_where
-from indexpanel.functions.periods import in_years, quarter, quarter_label, quarter_of_year
+from indexpanel.functions.periods import in_years, quarter, quarter_label, quarter_of_year, year_of
 from indexpanel.model import PANEL_BASE_YEAR, PRE_PANDEMIC_YEAR
 from indexpanel.operators.editions import against_previous_edition, splice
 from indexpanel.operators.growth import PUBLISHED_DECIMALS, growth_rates
 from indexpanel.operators.rebase import rebase
 from indexpanel.operators.reshape import to_long
+from indexpanel.operators.series import earlier
 from indexpanel.sources.files import newest
 from indexpanel.sources.releases import (
     LABOUR,
@@ -21,6 +22,7 @@ from indexpanel.sources.releases import (
     PRODUCTIVITY,
     PRODUCTIVITY_KINDS,
     RTI,
+    data_records,
     figures,
     release_files,
 )
@@ -70,6 +72,55 @@ def release_headline(spark: SparkSession, data_dir: str, *, base_year: int = PRE
     )
 
 
+def decompose_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split year-on-year productivity growth in each newest release into more output and less labour.
+
+    The parts are in log points, 100 times the logarithm of the ratio, because those add up and percentages do not.
+    ``residual_pts`` is what rounding or an error leaves over. All six figures involved must be positive.
+    """
+    columns = {"output": OUTPUT, "labour": LABOUR, "productivity": PRODUCTIVITY}
+    files = newest(release_files(spark, data_dir, *PRODUCTIVITY_KINDS))
+    log_points = {name: (F.ln(name) - F.ln(earlier(name, ["file_id"], 4))) * 100 for name in columns}
+    return (
+        figures(files, columns, carry=("country", "kind"))
+        .withColumns(log_points)
+        .dropna(subset=list(columns))
+        .select(
+            "country",
+            "kind",
+            quarter(),
+            F.col("productivity").alias("productivity_pts"),
+            F.col("output").alias("output_pts"),
+            (0 - F.col("labour")).alias("labour_pts"),
+            (F.col("productivity") - F.col("output") + F.col("labour")).alias("residual_pts"),
+        )
+    )
+
+
+def release_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long after a quarter's end each publisher first reports it, and how long we then wait for the file.
+
+    A file reports its latest quarter. Corrections and second deliveries don't count, only the first of each quarter.
+    """
+    quarter_end = F.last_day(F.make_date(year_of(), quarter_of_year() * 3, F.lit(1)))
+    to_publish, to_land = F.date_diff("released_on", quarter_end), F.date_diff("landed_on", "released_on")
+    return (
+        data_records(release_files(spark, data_dir))
+        .groupBy("file_id", "country", "kind", "released_on", "landed_at")
+        .agg(F.max("period").alias("period"))
+        .groupBy("country", "kind", "period")
+        .agg(F.min("released_on").alias("released_on"), F.min("landed_at").cast("date").alias("landed_on"))
+        .groupBy("country", "kind")
+        .agg(
+            F.count("*").alias("quarters"),
+            F.avg(to_publish).alias("mean_days_to_publish"),
+            F.max(to_publish).alias("max_days_to_publish"),
+            F.avg(to_land).alias("mean_days_to_land"),
+            F.max(to_land).alias("max_days_to_land"),
+        )
+    )
+
+
 def method_gap(spark: SparkSession, data_dir: str, *, base_year: int = PRE_PANDEMIC_YEAR) -> DataFrame:
     """Measure how far the payroll-based index (RTI) has drifted from the labour-force one (LFS) since the base year."""
     files = newest(release_files(spark, data_dir, *METHOD_KINDS))

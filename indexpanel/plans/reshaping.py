@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.periods import quarter, quarter_of_year, year_of
 from indexpanel.model import SERIES
-from indexpanel.operators.reshape import calendar_of, densify, interpolate, repeated_rows, to_wide
+from indexpanel.operators.growth import with_growth
+from indexpanel.operators.reshape import annualise, calendar_of, densify, interpolate, repeated_rows, to_wide
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import quarterly_rows, quarterly_series
 
@@ -34,3 +35,12 @@ def densify_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate each series' inner nulls and missing quarters linearly. Nothing is extrapolated."""
     return interpolate(quarterly_series(spark, data_dir), SERIES).select(*SERIES, quarter(), "value", "interpolated")
+
+
+def annualise_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every series' yearly mean and its growth, for the industries and measures that the annual panel lacks.
+
+    A year needs a value in all four quarters, since the mean of part of a year would pass for growth or decline.
+    """
+    years = with_growth(annualise(quarterly_series(spark, data_dir), SERIES), SERIES)
+    return years.withColumnRenamed("period", "year")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexpanel.functions.numbers import percent_change
-from indexpanel.functions.periods import quarter
-from indexpanel.operators.vintages import first_and_latest, known_on, value_history
+from indexpanel.functions.periods import quarter, quarter_containing
+from indexpanel.operators.vintages import first_and_latest, known_on, value_history, versions
 from indexpanel.sources.feeds import GVA_FEED, PRODUCTIVITY_FEED
 from indexpanel.sources.store import JobOutput
 
@@ -38,17 +38,12 @@ def feed_as_of(spark: SparkSession, data_dir: str, *, dates: Sequence[str] = AUD
     return known.select("as_of", *PRODUCTIVITY_FEED.series, quarter(), "value", "last_update")
 
 
-def gva_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and latest positive estimate of each GVA observation that was published more than once."""
-    observations = GVA_FEED.observations(GVA_FEED.load(spark, data_dir)).where(F.col("value") > 0)
-    return first_and_latest(observations, (*GVA_FEED.series, "period"))
-
-
 def revision_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per GVA series, the bias and size in per cent of the revisions from first to latest estimate."""
+    observations = GVA_FEED.observations(GVA_FEED.load(spark, data_dir))
     revision = percent_change("latest_estimate", "first_estimate")
     return (
-        gva_estimates(spark, data_dir)
+        first_and_latest(observations, (*GVA_FEED.series, "period"))
         .groupBy(*GVA_FEED.series)
         .agg(
             F.count("*").alias("observations"),
@@ -60,6 +55,28 @@ def revision_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at what age each area's GVA figures settle: how much they move from one publication to the next.
+
+    ``age`` counts the quarters from the one observed to the publication that restated it. Moves are in per cent, and
+    only positive values count.
+    """
+    observation = (*GVA_FEED.series, "period")
+    published = versions(GVA_FEED.observations(GVA_FEED.load(spark, data_dir)).where(F.col("value") > 0), observation)
+    previous = F.lag("value").over(Window.partitionBy(*observation).orderBy("last_update"))
+    return (
+        published.withColumn("revision", percent_change("value", previous))
+        .where(F.col("revision").isNotNull())
+        .groupBy("geo", (quarter_containing("last_update") - F.col("period")).alias("age"))
+        .agg(
+            F.count("*").alias("restatements"),
+            F.count_if(F.col("revision") != 0).alias("revised"),
+            F.avg("revision").alias("mean_revision"),
+            F.avg(F.abs("revision")).alias("mean_abs_revision"),
+        )
+    )
+
+
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many areas, series and observations the GVA downloads touched, per month and in ``all``.
 

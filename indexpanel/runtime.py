@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.

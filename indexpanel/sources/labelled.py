@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indexpanel.functions.csv_text import field
 from indexpanel.functions.numbers import parse_number
-from indexpanel.sources.files import is_empty, rejected, with_records
+from indexpanel.sources.files import by_header, header_problem, rejected, with_records
 from indexpanel.sources.tables import load
 
 # Our column names and the headers they are read from. Case matters: some headers differ in nothing else.
@@ -20,7 +19,7 @@ HEADERS = {
     "value": "OBS_VALUE",
     "obs_status": "OBS_STATUS",
 }
-REQUIRED = ("area", "time_period", "value")
+REQUIRED = (HEADERS["area"], HEADERS["time_period"], HEADERS["value"])
 
 
 def labelled_files(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
@@ -29,24 +28,10 @@ def labelled_files(spark: SparkSession, data_dir: str, dataset: str | None = Non
     return files.where(F.col("dataset") == dataset) if dataset else files
 
 
-def _problem() -> Column:
-    header = F.coalesce(F.get("records", 0), F.array())
-    missing = F.array_except(F.lit([HEADERS[name] for name in REQUIRED]), header)
-    description = F.concat(F.lit("missing_column: "), F.array_join(missing, ", "))
-    return F.when(is_empty(), "empty").when(F.size(missing) > 0, description)
-
-
 def observations(files: DataFrame) -> DataFrame:
-    """One row per record of every usable file, each read by its own header. Empty fields are null."""
-    positions = [F.array_position(F.get("records", 0), text).cast("int").alias(name) for name, text in HEADERS.items()]
-    return (
-        with_records(files)
-        .where(_problem().isNull())
-        .select("file_id", "dataset", "released_on", "records", *positions)
-        .withColumn("fields", F.explode(F.slice("records", 2, F.size("records"))))
-        .select("file_id", "dataset", "released_on", *[field("fields", F.col(name)).alias(name) for name in HEADERS])
-        .withColumn("value", parse_number("value"))
-    )
+    """One row per record of every usable file, with the columns of ``HEADERS``. Empty fields are null."""
+    usable = with_records(files).where(header_problem(REQUIRED).isNull())
+    return by_header(usable, HEADERS, ("file_id", "dataset", "released_on")).withColumn("value", parse_number("value"))
 
 
 def newest_statement(records: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -64,4 +49,4 @@ def newest_statement(records: DataFrame, keys: Sequence[str], *aggregates: Colum
 
 def unusable(files: DataFrame) -> DataFrame:
     """Quarantine entries for the files that are empty or lack a required column."""
-    return rejected(with_records(files), _problem())
+    return rejected(with_records(files), header_problem(REQUIRED))

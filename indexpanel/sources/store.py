@@ -3,10 +3,10 @@
 Spark's own overwrite deletes the old table before it writes the new one, so a job that stops in between leaves
 nothing. Here each write goes to a new numbered folder, and counts only once Spark has put ``_SUCCESS`` in it::
 
-    panel/000001-full/      a whole table
-    panel/000002-changes/   rows that replace those with the same key
+    quarterly_panel/000001-all.csv/                             a whole table
+    quarterly_panel/000002-country-industry-variable.parquet/   rows that replace all those with the same keys
 
-Nothing is ever deleted or edited, which also suits object stores. Folders before the newest complete ``full`` one are
+Nothing is ever deleted or edited, which also suits object stores. Folders before the newest complete whole table are
 no longer read and can be left to a retention policy. A table takes one writer at a time.
 """
 
@@ -16,115 +16,123 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from indexpanel.operators.joins import join_summary
+from indexpanel.operators.joins import replace_by_key
 from indexpanel.runtime import new_folder
 from indexpanel.sources import filesystem
 
 # Standard CSV that survives a round trip. By default Spark trims labels, escapes quotes with a backslash and cuts
-# timestamps to milliseconds.
-CSV_OPTIONS = {
-    "header": "true",
+# timestamps to milliseconds. A file with quoted line breaks is read by one task, so none may grow large.
+_CSV = {
+    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
-CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "enforceSchema": "false", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**_CSV, "enforceSchema": False, "mode": "FAILFAST"}
+CSV_WRITE_OPTIONS = {**_CSV, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxRecordsPerFile": 1_000_000}
 
-# A CSV file with quoted line breaks is read by one task, so none may grow large.
-ROWS_PER_CSV_FILE = 1_000_000
+_WHOLE_TABLE = "all"
+_FOLDER_NAME = re.compile(r"(\d+)-([\w-]+)\.(csv|parquet)")
 
-_VERSION_FOLDER = re.compile(r"(\d+)-(full|changes)")
+
+class Version(NamedTuple):
+    """One write to a table. ``keys`` is empty if it holds the whole table."""
+
+    number: int
+    keys: tuple[str, ...]
+    file_format: str
+    folder: str
 
 
 @dataclass
 class StoredTable:
-    """A table under ``path``. ``keys`` are needed only for :meth:`upsert`."""
+    """A table under ``path``. Reading CSV needs a ``schema``; the first write supplies one if none is declared."""
 
     spark: SparkSession
     path: str
-    keys: Sequence[str] = ()
     schema: StructType | str | None = None
-    file_format: str = "parquet"
-    partition_by: Sequence[str] = ()
-    rows_per_file: int | None = None
     compact_after: int = 16
 
     def exists(self) -> bool:
-        return bool(self.folders())
-
-    def folders(self) -> list[str]:
-        """List the folders that make up the table now: the newest whole table, then the changes made to it."""
-        current = []
-        for _, name in sorted(self._versions(), reverse=True):
-            if filesystem.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                current.insert(0, f"{self.path}/{name}")
-                if name.endswith("full"):
+        return bool(self.current())
+
+    def current(self) -> list[Version]:
+        """List the writes that make up the table now: the newest whole table, then the changes made to it."""
+        versions = []
+        for version in sorted(self._attempts(), reverse=True):
+            if filesystem.exists(self.spark, f"{version.folder}/_SUCCESS"):
+                versions.insert(0, version)
+                if not version.keys:
                     break
-        return current
-
-    def next_version(self) -> int:
-        """Number the next write. Numbers of unfinished writes are not used again."""
-        return max((number for number, _ in self._versions()), default=0) + 1
+        return versions
 
     def read(self) -> DataFrame:
         """Read the table as it is now. Later writes don't affect the returned DataFrame."""
-        folders = self.folders()
-        if not folders:
+        versions = self.current()
+        if not versions:
             raise FileNotFoundError(f"No complete table under {self.path}")
-        whole, *change_sets = [self._scan(folder) for folder in folders]
-        if not change_sets:
-            return whole
-        changes = self._newest_per_key(change_sets)
-        untouched = join_summary(whole, changes.select(*self.keys).distinct(), self.keys, "left_anti")
-        return untouched.unionByName(changes).select(*whole.columns)
+        rows = self._scan(versions[0], self.schema)
+        for keys, run in groupby(versions[1:], key=lambda version: version.keys):
+            rows = replace_by_key(rows, _newest_per_key([self._scan(version, self.schema) for version in run], keys), keys)
+        return rows
 
-    def overwrite(self, rows: DataFrame) -> StoredTable:
-        self._write(rows, "full")
-        return self
+    def overwrite(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options) -> Version:
+        """Replace the table. ``options`` go to Spark's writer."""
+        return self._write(rows, (), file_format, partition_by, options)
 
-    def upsert(self, rows: DataFrame) -> StoredTable:
-        """Replace all stored rows of each key in ``rows``, and add new keys. Doing it twice changes nothing.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Replace all stored rows of each key in ``rows``, and add new keys. Returns ``rows`` as written.
 
-        Only ``rows`` are written. After ``compact_after`` upserts the table is rewritten, to keep reading cheap.
+        Nothing else is written, and doing it twice changes nothing. After ``compact_after`` upserts the table is
+        rewritten whole, to keep reading cheap.
         """
-        if not self.keys:
-            raise ValueError("An upsert needs the table's keys")
-        stored = len(self.folders())
-        self._write(rows, "changes" if stored else "full")
-        return self.overwrite(self.read()) if stored >= self.compact_after else self
-
-    def _versions(self) -> list[tuple[int, str]]:
-        matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))
-        return [(int(match[1]), match[0]) for match in matches if match]
-
-    def _newest_per_key(self, change_sets: list[DataFrame]) -> DataFrame:
-        if len(change_sets) == 1:
-            return change_sets[0]
-        numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(change_sets))
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_set")))
-        return reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1").drop("_set", "_age")
-
-    def _scan(self, folder: str) -> DataFrame:
-        options = CSV_READ_OPTIONS if self.file_format == "csv" else {}
-        return self.spark.read.load(folder, self.file_format, self.schema, **options)
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        if self.file_format == "csv":
-            options.update(CSV_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_CSV_FILE)
-        if self.rows_per_file:
-            options["maxRecordsPerFile"] = self.rows_per_file
-        folder = f"{self.path}/{self.next_version():06d}-{kind}"
-        rows.write.save(folder, self.file_format, "errorifexists", list(self.partition_by) or None, **options)
-        self.schema = rows.schema
+        earlier_writes = len(self.current())
+        written = self._write(rows, tuple(keys) if earlier_writes else (), "parquet", (), {})
+        if earlier_writes >= self.compact_after:
+            self.overwrite(self.read())
+        return self._scan(written, rows.schema)
+
+    def _attempts(self) -> list[Version]:
+        """All writes, finished or not."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path)))
+        return [
+            Version(int(name[1]), () if name[2] == _WHOLE_TABLE else tuple(name[2].split("-")), name[3], f"{self.path}/{name[0]}")
+            for name in names
+        ]
+
+    def _scan(self, version: Version, schema: StructType | str | None) -> DataFrame:
+        options = CSV_READ_OPTIONS if version.file_format == "csv" else {}
+        return self.spark.read.load(version.folder, version.file_format, schema, **options)
+
+    def _write(
+        self, rows: DataFrame, keys: tuple[str, ...], file_format: str, partition_by: Sequence[str], options: dict
+    ) -> Version:
+        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+        name = f"{number:06d}-{'-'.join(keys) or _WHOLE_TABLE}.{file_format}"
+        if not _FOLDER_NAME.fullmatch(name) or keys == (_WHOLE_TABLE,):
+            raise ValueError(f"Can't store a table as {file_format!r} with the keys {keys}")
+        writer = rows.write.options(**{**(CSV_WRITE_OPTIONS if file_format == "csv" else {}), **options})
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(f"{self.path}/{name}", file_format, "errorifexists", list(partition_by) or None)
+        self.schema = self.schema or rows.schema
+        return Version(number, keys, file_format, f"{self.path}/{name}")
+
+
+def _newest_per_key(change_sets: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    if len(change_sets) == 1:
+        return change_sets[0]
+    numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(change_sets))
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_set")))
+    return reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1").drop("_set", "_age")
 
 
 class JobOutput:
@@ -134,12 +142,14 @@ class JobOutput:
         self.spark = spark
         self.path = str(out_dir) if out_dir else new_folder(spark)
 
-    def table(self, name: str, **layout) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", **layout)
+    def table(self, name: str, schema: StructType | str | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/{name}", schema)
 
-    def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as read back."""
-        return self.table(name, **layout).overwrite(rows).read()
+        table = self.table(name)
+        table.overwrite(rows, file_format, partition_by)
+        return table.read()
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Replace the list of rejected input from one source."""

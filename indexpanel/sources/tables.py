@@ -1,4 +1,4 @@
-"""The input tables and their declared schemas. Each is ``<data_dir>/<name>.parquet``, a file or a folder."""
+"""The input tables and their declared schemas."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from indexpanel.functions.periods import from_decimal_year
 from indexpanel.model import SERIES, TOTAL
 from indexpanel.operators.series import collapse_repeats
+from indexpanel.sources import filesystem
+from indexpanel.sources.store import CSV_READ_OPTIONS, StoredTable
 
 _FEED = (
     "fetch_id bigint, fetched_at timestamp_ntz, last_update timestamp_ntz, unit string, s_adj string, geo string, "
@@ -40,7 +42,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read ``<name>.parquet`` in ``data_dir`` or, if there is none, ``<name>.csv``. Each may be a file or a folder.
+
+    A table that a job has stored as ``<name>`` comes before both, so that queries see a panel once it is built.
+    """
+    stored = StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name])
+    if stored.exists():
+        return stored.read()
+    reader, parquet, csv = spark.read.schema(SCHEMAS[name]), table_path(data_dir, name), f"{data_dir}/{name}.csv"
+    if not filesystem.exists(spark, parquet) and filesystem.exists(spark, csv):
+        return reader.options(**CSV_READ_OPTIONS).csv(csv)
+    return reader.parquet(parquet)
 
 
 def quarterly_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,11 +24,11 @@ def stream_latest_observations(spark: SparkSession, data_dir: str, out_dir: str
     """
     output = JobOutput(spark, out_dir)
     rows = read_stream(output, data_dir, GVA_FEED.table)
-    table = output.table("observations", keys=(*GVA_FEED.series, "period"))
+    table, keys = output.table("observations"), (*GVA_FEED.series, "period")
     catch_up(
         spark,
-        upsert_into(current_versions(GVA_FEED.observations(rows), table.keys), table),
-        append_to(GVA_FEED.bad_periods(rows), output, f"quarantine/{GVA_FEED.table}"),
+        upsert_into(current_versions(GVA_FEED.observations(rows), keys), table, keys),
+        append_to(GVA_FEED.bad_periods(rows), output, f"quarantine/streamed_{GVA_FEED.table}"),
     )
     return table.read().select(*GVA_FEED.series, quarter(), "value", "last_update")
 
@@ -42,15 +42,15 @@ def stream_rebased_growth(
     keeps the published figure beside the rebased one for that purpose.
     """
     output, keys = JobOutput(spark, out_dir), PRODUCTIVITY_FEED.series
-    table = output.table("rebased_growth", keys=keys)
+    table = output.table("rebased_growth")
 
     def refresh(batch: DataFrame) -> DataFrame:
-        known = with_stored_series(batch, table).withColumn("value", F.col("obs_value"))
+        known = with_stored_series(batch, table, keys).withColumn("value", F.col("obs_value"))
         series = current_versions(known, (*keys, "period")).withColumn("obs_value", F.col("value"))
         return with_growth(rebase(series, keys, in_years(base_year)), keys)
 
     observations = PRODUCTIVITY_FEED.observations(read_stream(output, data_dir, PRODUCTIVITY_FEED.table))
-    catch_up(spark, upsert_into(observations.select(*keys, "period", "last_update", "obs_value"), table, refresh))
+    catch_up(spark, upsert_into(observations.select(*keys, "period", "last_update", "obs_value"), table, keys, refresh))
     return table.read().select(*keys, quarter(), "value", "growth_pct")
 
 
@@ -64,11 +64,11 @@ def stream_base_year_alerts(
     withdraw an alert.
     """
     output, keys = JobOutput(spark, out_dir), GVA_FEED.series
-    table = output.table("base_year_versions", keys=keys)
+    table = output.table("base_year_versions")
     before = Window.partitionBy(*keys).orderBy("last_update").rowsBetween(Window.unboundedPreceding, -1)
 
     def refresh(batch: DataFrame) -> DataFrame:
-        known = with_stored_series(batch, table)
+        known = with_stored_series(batch, table, keys)
         versions = known.groupBy(*keys, "last_update").agg(*[F.max(name).alias(name) for name in _QUARTERS])
         moves = F.array(*[F.abs(F.col(name) - F.last(name, ignorenulls=True).over(before)) for name in _QUARTERS])
         changes = F.filter("moves", lambda move: move > 0)
@@ -87,7 +87,7 @@ def stream_base_year_alerts(
             *[F.when(quarter_of_year() == number, F.col("value")).alias(name) for name, number in _QUARTERS.items()],
         )
     )
-    catch_up(spark, upsert_into(figures, table, refresh))
+    catch_up(spark, upsert_into(figures, table, keys, refresh))
     return table.read().where(F.col("changed_quarters") > 0).drop(*_QUARTERS)
 
 
@@ -107,7 +107,7 @@ def stream_feed_activity(
     The counts are kept in the table ``activity``. A row counts for its day however late it comes.
     """
     output = JobOutput(spark, out_dir)
-    table = output.table("activity", keys=["published_on"])
+    table = output.table("activity")
     deadline = F.col("last_update") + F.make_dt_interval(hours=F.lit(late_after_hours))
     activity = (
         read_stream(output, data_dir, GVA_FEED.table)
@@ -120,5 +120,5 @@ def stream_feed_activity(
             F.max("fetched_at").alias("last_fetched_at"),
         )
     )
-    catch_up(spark, upsert_into(activity, table))
+    catch_up(spark, upsert_into(activity, table, ["published_on"]))
     return table.read()

@@ -27,26 +27,26 @@ def stream_release_ingest(
     neither does an older release that lands late.
     """
     output = JobOutput(spark, out_dir)
-    table = output.table("releases", keys=("country", "kind"))
+    table, keys = output.table("releases"), ("country", "kind")
 
     def to_series(files: DataFrame) -> DataFrame:
-        figures = releases.figures(files, {"value": releases.PRODUCTIVITY}, carry=table.keys)
+        figures = releases.figures(files, {"value": releases.PRODUCTIVITY}, carry=keys)
         return rebase(figures, ["file_id"], in_years(base_year), on_missing="null")
 
     files = _productivity_files(output, data_dir)
     newest_usable = (
         with_records(files)
         .where(releases.problem().isNull())
-        .groupBy(*table.keys)
+        .groupBy(*keys)
         .agg(F.max(F.struct("released_on", "file_id", "content")).alias("file"))
-        .select(*table.keys, "file.*")
+        .select(*keys, "file.*")
     )
     catch_up(
         spark,
-        upsert_into(newest_usable, table, to_series),
-        append_to(releases.unusable(files), output, "quarantine/releases"),
+        upsert_into(newest_usable, table, keys, to_series),
+        append_to(releases.unusable(files), output, "quarantine/streamed_releases"),
     )
-    return table.read().select(*table.keys, quarter(), "file_id", "value")
+    return table.read().select(*keys, quarter(), "file_id", "value")
 
 
 def stream_release_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_release_pairs(spark: SparkSession, data_dir: str, out_dir: str | None
     ``ready_at`` is when the later of a release's first per-hour and first per-worker file landed, null until both have.
     """
     output = JobOutput(spark, out_dir)
-    table = output.table("release_pairs", keys=("country", "released_on"))
+    table, keys = output.table("release_pairs"), ("country", "released_on")
 
     def first_to_land(kind: str) -> Column:
         return F.min(F.when(F.col("kind") == kind, F.struct("landed_at", "file_id")))
@@ -64,14 +64,14 @@ def stream_release_pairs(spark: SparkSession, data_dir: str, out_dir: str | None
     pairs = (
         _productivity_files(output, data_dir)
         .where(~is_empty())
-        .groupBy(*table.keys)
+        .groupBy(*keys)
         .agg(first_to_land("per_hour").alias("hour"), first_to_land("per_worker").alias("worker"))
         .select(
-            *table.keys,
+            *keys,
             F.col("hour.file_id").alias("hour_file_id"),
             F.col("worker.file_id").alias("worker_file_id"),
             F.when(both_landed, F.greatest("hour.landed_at", "worker.landed_at")).alias("ready_at"),
         )
     )
-    catch_up(spark, upsert_into(pairs, table))
+    catch_up(spark, upsert_into(pairs, table, keys))
     return table.read()

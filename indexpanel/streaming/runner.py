@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from indexpanel.operators.joins import join_summary
+from indexpanel.operators.series import Keys
 from indexpanel.sources import filesystem
 from indexpanel.sources.store import JobOutput, StoredTable
 from indexpanel.sources.tables import SCHEMAS, load, table_path
@@ -32,9 +33,8 @@ def read_stream(output: JobOutput, data_dir: str, name: str, batches: int = BATC
         copy = output.table(f"landed/{name}")
         if not copy.exists():
             rows = load(spark, data_dir, name)
-            copy.rows_per_file = math.ceil(rows.count() / batches)
-            copy.overwrite(rows)
-        [folder] = copy.folders()
+            copy.overwrite(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
+        folder = copy.current()[0].folder
     files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     files_per_batch = min(max(math.ceil(files / batches), 1), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -46,21 +46,23 @@ def append_to(rows: DataFrame, output: JobOutput, name: str) -> DataStreamWriter
     return rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/_checkpoint")
 
 
-def upsert_into(changes: DataFrame, table: StoredTable, prepare: Callable[[DataFrame], DataFrame] | None = None):
+def upsert_into(
+    changes: DataFrame, table: StoredTable, keys: Keys, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> DataStreamWriter:
     """Upsert each batch, or what ``prepare`` makes of it. A batch repeated after a failure writes the same rows."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(prepare(batch) if prepare else batch)
+        table.upsert(prepare(batch) if prepare else batch, keys)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(write)
     return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
 
 
-def with_stored_series(batch: DataFrame, table: StoredTable) -> DataFrame:
+def with_stored_series(batch: DataFrame, table: StoredTable, keys: Keys) -> DataFrame:
     """Append to a batch the stored rows of every key that it touches, in the batch's columns."""
     if not table.exists():
         return batch
-    touched = join_summary(table.read(), batch.select(*table.keys).distinct(), table.keys, "left_semi")
+    touched = join_summary(table.read(), batch.select(*keys).distinct(), keys, "left_semi")
     return batch.union(touched.select(*batch.columns))
 
 
