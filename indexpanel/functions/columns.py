@@ -25,3 +25,11 @@ def first_case(cases: Iterable[tuple[Column, object]]) -> Column:
 def literal(value: list | dict, data_type: str) -> Column:
     """Make a constant array or map in one step. ``lit`` builds an expression per element, which is slow for many."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def evaluated_once(costly: Column) -> Column:
+    """Stop the optimiser from copying a costly expression into every later filter on it.
+
+    Filters are not pushed through a generator. Like any generator, this must be a whole column of a projection.
+    """
+    return F.explode(F.array(costly))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from indexpanel.functions.columns import ColumnOrName
+from indexpanel.functions.columns import ColumnOrName, as_column
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
@@ -24,7 +24,8 @@ def csv_records(content: ColumnOrName) -> Column:
 
     A leading byte-order mark and blank lines are dropped. Records end with LF or CRLF.
     """
-    text = F.ltrim(content, F.lit(_BYTE_ORDER_MARK))
+    content = as_column(content)
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     return F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _fields)
 
 

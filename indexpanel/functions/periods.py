@@ -29,6 +29,11 @@ def ordinal(label: str) -> int:
     raise ValueError(f"{label!r} is not a quarter such as '1997 Q3'")
 
 
+def is_quarter(text: ColumnOrName) -> Column:
+    """Test whether text is a quarter label, ignoring outer spaces. This is cheaper than parsing it."""
+    return as_column(text).rlike(rf"\A *+(?:{_YEAR_FIRST}|{_QUARTER_FIRST}) *+\z")
+
+
 def parse_quarter(text: ColumnOrName, *, strict: bool = False) -> Column:
     """Give a quarter label's ordinal, ignoring outer spaces. Other text is null, or an error if ``strict``."""
     label = F.trim(text)

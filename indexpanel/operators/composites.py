@@ -7,29 +7,20 @@ from pyspark.sql import functions as F
 
 from indexpanel.operators.series import Keys
 
+# The section of a placeholder member, which gives every industry a row even where it has no members of its own.
+EVERY_INDUSTRY = " * "
+
 
 def sum_members(members: DataFrame, keys: Keys, section_groups: DataFrame) -> DataFrame:
     """Add up ``members``, which each name their ``section``, into the industries of ``section_groups``.
 
-    A section may serve several industries. Every industry gets a row for every key and period of ``members``, with
-    ``member_count`` and ``summed``; the sum is null, not zero, where no member has a value.
+    A section may serve several industries, and a member of ``EVERY_INDUSTRY`` serves them all. Gives ``member_count``
+    and ``summed`` per key, industry and period; the sum is null, not zero, where no member has a value.
     """
-    cell = (*keys, "period")
-    sections = members.groupBy(*cell, "section").agg(F.count("value").alias("count"), F.sum("value").alias("sum"))
-    by_period = sections.groupBy(*cell).agg(F.collect_list(F.struct("section", "count", "sum")).alias("sections"))
-
-    # The classification is a short fixed list, handed to the tasks as one array.
-    industries = (
-        section_groups.groupBy("industry")
-        .agg(F.collect_set("section_letter").alias("letters"))
-        .agg(F.collect_list(F.struct("industry", "letters")))
-        .scalar()
-    )
-    belongs = F.filter("sections", lambda part: F.array_contains("letters", part.section))
+    sections = F.explode(F.array("section_letter", F.lit(EVERY_INDUSTRY)))
+    membership = section_groups.select("industry", sections.alias("section")).distinct()
     return (
-        by_period.withColumn("industries", industries)
-        .select(*cell, "sections", F.inline("industries"))
-        .select(*cell, "industry", F.inline_outer(belongs))
+        members.join(membership, "section")
         .groupBy(*keys, "industry", "period")
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("member_count"), F.sum("sum").alias("summed"))
+        .agg(F.count("value").alias("member_count"), F.sum("value").alias("summed"))
     )

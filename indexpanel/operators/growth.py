@@ -86,7 +86,7 @@ def outliers(growth: DataFrame, keys: Keys, *, spreads: float) -> DataFrame:
     )
 
 
-def growth_paths(series: DataFrame, keys: Keys, first: int, last: int, *, limit: float) -> DataFrame:
+def growth_paths(rows: DataFrame, keys: Keys, first: int, last: int, *, limit: float) -> DataFrame:
     """Give each complete series' growth from period ``first`` to ``last`` as an array ``path``.
 
     Figures are held within ``limit``, so that one slip can't decide how alike two paths are.
@@ -95,4 +95,4 @@ def growth_paths(series: DataFrame, keys: Keys, first: int, last: int, *, limit:
     path = F.zip_with(
         F.slice("levels", 2, steps), F.slice("levels", 1, steps), lambda now, then: clip(percent_change(now, then), limit)
     )
-    return complete_spans(series, keys, first - 1, last).select(*keys, path.alias("path"))
+    return complete_spans(rows, keys, first - 1, last).select(*keys, path.alias("path"))

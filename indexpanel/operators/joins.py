@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexpanel.operators.series import Keys
+from indexpanel.runtime import materialise, shuffle_partitions
+
+# The most that is broadcast after measuring it, counted as the rows' length in JSON.
+BROADCAST_BYTES = 32 << 20
+
+_SALTS_PER_PARTITION = 4
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
@@ -20,12 +29,53 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "in
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def join_salted(rows: DataFrame, summary: DataFrame, keys: Keys, spread_by: Keys, how: str = "inner") -> DataFrame:
+    """Like :func:`join_summary`, for small rows that each cause much work after the join.
+
+    Spark judges skew by bytes, and would leave all of a hot key's small rows to one task. So each key's rows are dealt
+    over the whole cluster by the columns ``spread_by``, and its summary is copied to wherever any of them went.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    salted_keys = [*keys, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(partitions * _SALTS_PER_PARTITION)))
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    copies = summary.join(salts.hint("merge"), list(keys)).withColumn("_salt", F.explode("_salt"))
+    return salted.repartition(partitions, *salted_keys).join(copies.hint("merge"), salted_keys, how).drop("_salt")
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """Compute a summary now, and mark it for broadcasting if it turns out to be small.
+
+    Spark would find that out too, but only after it had shuffled the other side of the join for nothing.
+    """
+    summary = materialise(summary)
+    return F.broadcast(summary) if _is_small(summary) else summary
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
+    """Drop at the scan the rows whose key is not ``wanted``, if the keys are few enough to broadcast.
+
+    Otherwise all rows stay, since filtering would cost the shuffle that it is meant to save.
+    """
+    distinct = materialise(wanted.select(*keys).distinct())
+    return rows.join(F.broadcast(distinct), list(keys), "left_semi") if _is_small(distinct) else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def with_group_summary(rows: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
     """Add aggregates of each group to its rows. It stands in for a window where a group may not fit one task."""
     return join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
-def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Keys) -> DataFrame:
-    """Swap all ``rows`` of each key that ``changes`` has for its rows there, and add its new keys."""
+def replace_by_key(rows: DataFrame, change_sets: Sequence[DataFrame], keys: Keys) -> DataFrame:
+    """Apply sets of changes in order. Each swaps all rows of the keys that it has for its own, and adds new keys."""
+    numbered = (changes.select(*rows.columns, F.lit(at).alias("_set")) for at, changes in enumerate(change_sets))
+    changes = reduce(DataFrame.union, numbered)
     untouched = join_summary(rows, changes.select(*keys).distinct(), keys, "left_anti")
+    if len(change_sets) > 1:
+        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_set")))
+        changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
     return untouched.select(*rows.columns).union(changes.select(*rows.columns))

@@ -24,6 +24,7 @@ from indexpanel.runtime import materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_SMALLEST_CELL = 500
 _MAX_CELLS = 4096
 _TRAINING_POINTS_PER_CELL = 100
 _TRIAL_POINTS = 400
@@ -32,15 +33,17 @@ _MATCHES = "name string, peer string, cell int, distance double"
 
 
 def nearest_peers(
-    points: DataFrame, name: str, k: int, *, recall: float = 0.97, cell_size: int = 500, tile_size: int = 50_000
+    points: DataFrame, name: str, k: int, *, recall: float = 0.97, cells: int | None = None, tile_size: int = 50_000
 ) -> DataFrame:
     """Give each point's ``k`` nearest others as ``position``, ``peer`` and exact Euclidean ``distance``.
 
-    ``name`` is a unique string column. About the share ``recall`` of the true neighbours is found, or more.
+    ``name`` is a unique string column. About the share ``recall`` of the true neighbours is found. By default the
+    number of ``cells`` grows with the square root of the number of points.
     """
     points = materialise(points.select(F.col(name).alias("name"), "path"))
     count = points.count()
-    cells = min(count // cell_size, _MAX_CELLS)
+    # Sending a point to a cell costs as much as thousands of comparisons, so cells are large.
+    cells = min(cells or min(count // _SMALLEST_CELL, math.isqrt(count) // 8), _MAX_CELLS)
 
     # Ties go to the first name, so of many identical paths only the first k + 1 can be anyone's neighbour.
     members = _first_per_group(points, "path", ["name"], k + 1).drop("position")
@@ -67,6 +70,7 @@ def _place_in_cells(
     points: DataFrame, members: DataFrame, count: int, cells: int, k: int, recall: float
 ) -> tuple[DataFrame, DataFrame]:
     """Give each member its own ``cell``, and each point a row for every cell that it must visit."""
+    # A sample is enough to draw the cells. Every point is then placed in one and searched.
     stride = max(1, count // (cells * _TRAINING_POINTS_PER_CELL))
     centres = rough_centres(points.where(F.xxhash64("name") % stride == 0), count // stride, cells)
     members = materialise(members.withColumn("cell", _nearest_cells(centres, 1)[0]))

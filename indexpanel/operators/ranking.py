@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import ColumnOrName, literal
-from indexpanel.operators.joins import with_group_summary
+from indexpanel.operators.joins import join_summary, measured
 from indexpanel.operators.series import Keys
 from indexpanel.runtime import materialise
 
@@ -34,8 +34,9 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 def rank_within(rows: DataFrame, group: Keys, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``position``, counting from 1 within each group, and ``group_size``. ``order`` must leave no ties."""
     numbered = number_rows(rows, [*group, *order])
+    groups = numbered.groupBy(*group).agg(F.min("position").alias("_first"), F.count("*").alias("group_size"))
     return (
-        with_group_summary(numbered, group, F.min("position").alias("_first"), F.count("*").alias("group_size"))
+        join_summary(numbered, measured(groups), group)
         .withColumn("position", F.col("position") - F.col("_first") + 1)
         .drop("_first")
     )

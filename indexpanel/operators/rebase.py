@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from indexpanel.functions.columns import ColumnOrName, as_column
 from indexpanel.functions.numbers import index_on, mean_where
 from indexpanel.operators.joins import join_summary
-from indexpanel.operators.series import Keys, whole_series
+from indexpanel.operators.series import Keys, has_row, value_at, whole_series
 
 OnMissing = Literal["keep", "null", "drop", "error"]
 
@@ -41,6 +41,13 @@ def base_of(in_base: Column | None = None, value: str = "value", keys: Keys | No
     return F.when(found, F.struct(mean.alias("mean")))
 
 
+def base_at(periods: Column) -> Column:
+    """Like :func:`base_of`, for a series held as an array and an array of the periods in its base."""
+    known = F.array_compact(F.transform(periods, value_at))
+    mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, value: total + value), F.size(known))
+    return F.when(F.exists(periods, has_row), F.struct(mean.alias("mean")))
+
+
 def rebased(value: ColumnOrName, base: ColumnOrName, on_missing: OnMissing = "keep") -> Column:
     """Scale ``value`` by a base from :func:`base_of`."""
     if on_missing not in get_args(OnMissing):

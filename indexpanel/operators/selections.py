@@ -13,14 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexpanel.functions.columns import ColumnOrName, as_column
+from indexpanel.functions.columns import evaluated_once, first_case
 from indexpanel.functions.numbers import percent_change, round_half_even
-from indexpanel.functions.periods import in_years, ordinal, quarter_of_year, year_of
+from indexpanel.functions.periods import from_decimal_year, in_years, ordinal, quarter_of_year
 from indexpanel.model import ANNUAL_SERIES, PANEL_BASE_YEAR, PER_HOUR, SERIES, TOTAL
 from indexpanel.operators.growth import PUBLISHED_DECIMALS, growth_rates
-from indexpanel.operators.joins import join_summary
-from indexpanel.operators.rebase import base_of, rebase, rebased
-from indexpanel.operators.series import Keys, collapse_repeats, earlier
+from indexpanel.operators.joins import join_salted, prefilter
+from indexpanel.operators.rebase import base_at, rebase, rebased
+from indexpanel.operators.series import Keys, as_arrays, collapse_repeats, has_row, value_at
 
 # The countries shown before the user picks any.
 DEFAULT_COUNTRIES = ("UK", "US", "Germany", "France", "Italy", "Spain")
@@ -78,39 +78,32 @@ class Selection:
         """Answer from annual panel rows, with all the countries' variables as levels. Null values stay."""
         in_base = F.lit(False) if self.base_year is None else F.col("period") == self.base_year
         series = collapse_repeats(panel.where(F.col("country").isin(list(self.countries))), ANNUAL_SERIES)
-        in_range = _in_year_range(F.lit(int(self.first or 0)), F.lit(int(self.last or 9999)), panel)
-        return rebase(series, ANNUAL_SERIES, in_base).where(in_range)
+        years = _widened(F.lit(int(self.first or 0)), F.lit(int(self.last or 9999)), panel)
+        return rebase(series, ANNUAL_SERIES, in_base).where(F.col("period").between(*years))
 
 
 def requested_series(selections: DataFrame) -> DataFrame:
-    """One row per quarterly selection and series that it asks for. Its lists act as sets."""
+    """One row per quarterly selection and series that it asks for, with its ``first`` and ``last`` period."""
     return (
         selections.where(F.col("frequency") == "Quarterly")
+        .withColumns({"first": from_decimal_year("range_from"), "last": from_decimal_year("range_to")})
         .withColumn("country", F.explode(F.array_distinct("countries")))
         .withColumn("industry", F.explode(F.array_distinct("industries")))
         .drop("countries", "industries")
     )
 
 
-def in_selected_quarters(period: ColumnOrName = "period") -> Column:
-    return as_column(period).between(F.col("range_from") * 4, F.col("range_to") * 4)
-
-
 def answer_quarterly(selections: DataFrame, panel: DataFrame, ids: Keys = ("selection_id",)) -> DataFrame:
     """Answer every quarterly selection: ``ids``, the series' keys, ``period``, ``value`` and ``growth_pct``."""
-    requests = requested_series(selections)
-    series = _requested(panel, requests, SERIES).withColumns(
-        {"year": year_of(), "quarter_before": earlier("value", SERIES, 1), "year_before": earlier("value", SERIES, 4)}
-    )
-    view = F.col("view_mode")
-    previous = F.when(view == "QoQ", F.col("quarter_before")).when(
-        (view == "YoY") & (quarter_of_year() == F.col("yoy_quarter")), F.col("year_before")
-    )
+    view, period = F.col("view_mode"), F.col("period")
+    lookback = first_case((view == name, quarters) for name, quarters in LOOKBACK.items() if quarters)
     value = rebased("value", "base")
-    growth = round_half_even(percent_change(value, rebased(previous, "base")), PUBLISHED_DECIMALS)
+    growth = round_half_even(percent_change(value, rebased("previous", "base")), PUBLISHED_DECIMALS)
     return (
-        _deliver(series, requests, SERIES)
-        .where(in_selected_quarters())
+        _with_series(requested_series(selections), ids, panel, SERIES, periods_per_year=4)
+        .withColumn("period", F.explode(_periods_in_range()))
+        .where((view != "YoY") | (quarter_of_year() == F.col("yoy_quarter")))
+        .withColumns({"value": value_at(period), "previous": value_at(period - lookback)})
         .withColumns({"value": value, "growth_pct": growth})
         .where(F.when(view == "level", F.col("value")).otherwise(F.col("growth_pct")).isNotNull())
         .select(*ids, *SERIES, "period", "value", "growth_pct")
@@ -122,49 +115,53 @@ def answer_annual(selections: DataFrame, panel: DataFrame, ids: Keys = ("selecti
     requests = selections.where(F.col("frequency") == "Yearly").select(
         *ids, "range_from", "range_to", "base_year", F.explode(F.array_distinct("countries")).alias("country")
     )
-    series = _requested(panel, requests, ANNUAL_SERIES).withColumn("year", F.col("period"))
+    first, last = _widened(F.col("range_from").cast("int"), F.col("range_to").cast("int"), panel)
     return (
-        _deliver(series, requests, ANNUAL_SERIES)
-        .where(_in_year_range(F.col("range_from"), F.col("range_to"), panel))
-        .select(*ids, *ANNUAL_SERIES, "period", rebased("value", "base").alias("value"))
+        _with_series(requests, ids, panel, ANNUAL_SERIES, periods_per_year=1)
+        .withColumns({"first": first, "last": last})
+        .withColumn("period", F.explode(_periods_in_range()))
+        .where(has_row(F.col("period")))
+        .select(*ids, *ANNUAL_SERIES, "period", rebased(value_at(F.col("period")), "base").alias("value"))
     )
 
 
-def _asked_by(requests: DataFrame, keys: Keys) -> list[str]:
-    return [key for key in keys if key in requests.columns]
+def diagnose_quarterly(selections: DataFrame, panel: DataFrame) -> DataFrame:
+    """Give the ``problem`` of each selection and requested series that can't be shown as asked."""
+    problem = (
+        F.when(F.col("values").isNull(), "unknown_series")
+        .when(~F.exists(_periods_in_range(), lambda period: value_at(period).isNotNull()), "empty_range")
+        .when(F.col("base").isNull() | (F.col("base.mean") == 0), "not_rebased")
+        .when(F.col("base.mean").isNull(), "null_base")
+    )
+    return (
+        _with_series(requested_series(selections), ["selection_id"], panel, SERIES, periods_per_year=4, how="left")
+        .select("selection_id", *SERIES, evaluated_once(problem).alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
 
 
-def _requested(panel: DataFrame, requests: DataFrame, keys: Keys) -> DataFrame:
-    """The series that any request asks for."""
-    asked_by = _asked_by(requests, keys)
-    return collapse_repeats(join_summary(panel, requests.select(*asked_by).distinct(), asked_by, "left_semi"), keys)
+def _with_series(
+    requests: DataFrame, ids: Keys, panel: DataFrame, keys: Keys, *, periods_per_year: int, how: str = "inner"
+) -> DataFrame:
+    """Give every request its series as an array, and the ``base`` of its own base year.
 
+    Most requests ask for the same few series. So each series is reduced to a single row once, and a request unpacks
+    only the periods that it shows, after the join. The large result is never shuffled.
+    """
+    asked_by = [key for key in keys if key in requests.columns]
+    series = as_arrays(prefilter(panel, requests, asked_by), keys)
+    base_periods = F.sequence(F.col("base_year") * periods_per_year, (F.col("base_year") + 1) * periods_per_year - 1)
+    return join_salted(requests, series, asked_by, ids, how).withColumn("base", evaluated_once(base_at(base_periods)))
 
-def _deliver(series: DataFrame, requests: DataFrame, keys: Keys) -> DataFrame:
-    """Give every request the rows of its series, with the ``base`` of its own base year.
 
-    Most requests ask for the same few series. So each series is prepared once, as a single row with all its points
-    and the base of every year, and is unpacked only after the join. The large result is never shuffled.
-    """
-    point = F.struct(*[name for name in series.columns if name not in (*keys, "year")])
-    prepared = (
-        series.groupBy(*keys, "year")
-        .agg(base_of().alias("base"), F.collect_list(point).alias("points"))
-        .groupBy(*keys)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("year", "base"))).alias("bases"),
-            F.flatten(F.collect_list("points")).alias("points"),
-        )
-    )
-    return (
-        join_summary(requests, prepared, _asked_by(requests, keys))
-        .withColumn("base", F.try_element_at("bases", "base_year"))
-        .select("*", F.inline("points"))
-    )
+def _periods_in_range() -> Column:
+    """The periods from ``first`` to ``last`` that a series' array reaches."""
+    first, last = F.greatest("first", "start"), F.least(F.col("last"), F.col("start") + F.size("values") - 1)
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
 
-def _in_year_range(first: Column, last: Column, panel: DataFrame) -> Column:
+def _widened(first: Column, last: Column, panel: DataFrame) -> tuple[Column, Column]:
     """A line needs two points, so a single year takes in the next one, or the one before if it is the panel's last."""
     is_latest = last >= panel.agg(F.max("period")).scalar()
     one_year = first == last
-    return F.col("period").between(first - (one_year & is_latest).cast("int"), last + (one_year & ~is_latest).cast("int"))
+    return first - (one_year & is_latest).cast("int"), last + (one_year & ~is_latest).cast("int")

@@ -1,34 +1,42 @@
-"""From stored rows to series, and moving along a series by the calendar."""
+"""From stored rows to series, as a row per period or as one array, and moving along a series by the calendar."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from indexpanel.functions.columns import ColumnOrName
+from indexpanel.functions.columns import ColumnOrName, evaluated_once
 
 Keys = Sequence[str]
 
 _PERIODS_PER_BLOCK = 8
 
 
-def collapse_repeats(rows: DataFrame, keys: Keys) -> DataFrame:
-    """Give one row per series and period, with the mean of its non-null values, partitioned by ``keys``.
+def _blocks(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Average repeats in blocks of periods: ``_start``, the ``_means``, and a bit in ``_stored`` per period with a row.
 
-    Repeats are averaged before they are shuffled, so one series may hold any share of the input, and windows over
-    ``keys`` need no further shuffle. Periods travel in blocks of eight: labels are most of a row's bytes, and sharing
-    them makes this about twice as fast as grouping by single periods.
+    Repeats are averaged before they are shuffled, so one series may hold any share of the input. Labels are most of a
+    row's bytes, and sharing them within a block makes this about twice as fast as grouping by single periods.
     """
     means = ", ".join(f"avg(if(_slot = {slot}, value, null))" for slot in range(_PERIODS_PER_BLOCK))
-    blocks = (
+    return (
         rows.withColumn("_slot", F.pmod("period", F.lit(_PERIODS_PER_BLOCK)))
         .groupBy(*keys, (F.col("period") - F.col("_slot")).alias("_start"))
         .agg(F.expr(f"array({means})").alias("_means"), F.expr("bit_or(shiftleft(1, _slot))").alias("_stored"))
     )
+
+
+def collapse_repeats(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Give one row per series and period, with the mean of its non-null values.
+
+    The result is partitioned by ``keys``, so windows over them need no further shuffle.
+    """
     return (
-        blocks.repartition(*keys)
+        _blocks(rows, keys)
+        .repartition(*keys)
         .select(*keys, "_start", "_stored", F.posexplode("_means").alias("_slot", "value"))
         .where(F.getbit("_stored", "_slot") == 1)
         .select(*keys, (F.col("_start") + F.col("_slot")).alias("period"), "value")
@@ -49,15 +57,42 @@ def earlier(value: ColumnOrName, keys: Keys, periods: int = 1) -> Column:
 
 
 def pack(series: DataFrame, keys: Keys, value: ColumnOrName = "value") -> DataFrame:
-    """Give one row per series, with ``points`` mapping each period to its value."""
+    """Give one row per series, with ``points`` mapping each period to its value, which may be of any type."""
     return series.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("period", value))).alias("points"))
 
 
-def complete_spans(series: DataFrame, keys: Keys, first: int, last: int) -> DataFrame:
+def as_arrays(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Give one row per series, with ``values`` for consecutive periods from ``start``, for direct lookup.
+
+    Repeats are averaged. A period whose rows are all null holds null, and one without a row holds NaN.
+    """
+    cells = F.transform("_means", lambda mean, slot: F.when(F.getbit("_stored", slot) == 1, mean).otherwise(math.nan))
+    by_start = F.map_from_entries(F.collect_list(F.struct("_start", cells)))
+    series = _blocks(rows, keys).groupBy(*keys).agg(
+        F.min("_start").alias("start"), F.max("_start").alias("_last"), by_start.alias("_blocks")
+    )
+    starts = F.sequence("start", "_last", F.lit(_PERIODS_PER_BLOCK))
+    no_rows = F.array_repeat(F.lit(math.nan), _PERIODS_PER_BLOCK)
+    values = F.flatten(F.transform(starts, lambda start: F.coalesce(F.try_element_at("_blocks", start), no_rows)))
+    return series.select(*keys, "start", evaluated_once(values).alias("values"))
+
+
+def value_at(period: Column) -> Column:
+    """Look up a period in a row of :func:`as_arrays`. It is null if the series has no value there."""
+    return F.nanvl(F.get("values", period - F.col("start")), F.lit(None))
+
+
+def has_row(period: Column) -> Column:
+    """Test whether a row of :func:`as_arrays` had a stored row for a period, even a null one."""
+    at = period - F.col("start")
+    return (at >= 0) & (at < F.size("values")) & ~F.isnan(F.get("values", at))
+
+
+def complete_spans(rows: DataFrame, keys: Keys, first: int, last: int) -> DataFrame:
     """Keep the series that are positive in every period from ``first`` to ``last``, as an array ``levels``."""
+    positive = F.filter("values", lambda value: (value > 0) & ~F.isnan(value))
     return (
-        series.where(F.col("period").between(first, last) & (F.col("value") > 0))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("period", "value"))).value.alias("levels"))
+        as_arrays(rows.where(F.col("period").between(first, last)), keys)
+        .select(*keys, positive.alias("levels"))
         .where(F.size("levels") == last - first + 1)
     )

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexpanel.operators.series import Keys, complete_spans, timeline
+from indexpanel.operators.series import Keys, as_arrays, complete_spans, value_at
 from indexpanel.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,7 +34,7 @@ def least_squares_line(first: int, last: int) -> list[Column]:
     ]
 
 
-def autocorrelated_line(series: DataFrame, keys: Keys, first: int, last: int) -> DataFrame:
+def autocorrelated_line(rows: DataFrame, keys: Keys, first: int, last: int) -> DataFrame:
     """Fit ``rho``, ``intercept`` and ``slope`` by iterated Cochrane-Orcutt to each series that is complete in a span."""
 
     @F.arrow_udf("rho double, intercept double, slope double")
@@ -42,10 +42,10 @@ def autocorrelated_line(series: DataFrame, keys: Keys, first: int, last: int) ->
         matrix = levels.flatten().to_numpy().reshape(-1, last - first + 1)
         return pa.StructArray.from_arrays(list(_cochrane_orcutt(matrix)), ["rho", "intercept", "slope"])
 
-    return complete_spans(series, keys, first, last).select(*keys, fit("levels").alias("fit")).select(*keys, "fit.*")
+    return complete_spans(rows, keys, first, last).select(*keys, fit("levels").alias("fit")).select(*keys, "fit.*")
 
 
-def hodrick_prescott(series: DataFrame, keys: Keys, smoothing: float) -> DataFrame:
+def hodrick_prescott(rows: DataFrame, keys: Keys, smoothing: float) -> DataFrame:
     """Give ``value`` and ``trend`` for every period between the ends of each series with three values or more.
 
     Gaps carry no weight in the fit, so the trend runs through them without any value being made up.
@@ -60,21 +60,16 @@ def hodrick_prescott(series: DataFrame, keys: Keys, smoothing: float) -> DataFra
         trend = _smooth_columns(padded.T.copy(), lengths, smoothing).T
         return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), trend[inside])
 
-    gap = F.coalesce(F.lead("period").over(timeline(keys)) - F.col("period") - 1, F.lit(0))
-    stretch = F.array_prepend(F.array_repeat(F.lit(None).cast("double"), gap), F.col("value"))
-    packed = (
-        series.where(F.col("value").isNotNull())
-        .withColumn("stretch", stretch)
-        .groupBy(*keys)
-        .agg(
-            F.min("period").alias("start"),
-            F.count("*").alias("points"),
-            F.flatten(F.sort_array(F.collect_list(F.struct("period", "stretch"))).stretch).alias("values"),
-        )
-        .where(F.col("points") >= 3)
-    )
-    return packed.select(*keys, "start", "values", F.posexplode(smooth("values")).alias("step", "trend")).select(
-        *keys, (F.col("start") + F.col("step")).alias("period"), F.get("values", "step").alias("value"), "trend"
+    known = F.array_compact(F.transform("values", lambda value, at: F.when(~F.isnan(value), at)))
+    first, last = F.array_min("known"), F.array_max("known")
+    return (
+        as_arrays(rows.where(F.col("value").isNotNull()), keys)
+        .withColumn("known", known)
+        .where(F.size("known") >= 3)
+        .withColumns({"start": F.col("start") + first, "values": F.slice("values", first + 1, last - first + 1)})
+        .select("*", F.posexplode(smooth("values")).alias("step", "trend"))
+        .withColumn("period", F.col("start") + F.col("step"))
+        .select(*keys, "period", value_at(F.col("period")).alias("value"), "trend")
     )
 
 

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indexpanel.functions.columns import first_case
 from indexpanel.functions.labels import folder_name, relabel
 from indexpanel.functions.periods import decimal_year, from_decimal_year, parse_quarter, parse_year
 from indexpanel.model import ANNUAL_PER_HOUR, GVA, PER_HOUR, PER_WORKER, SERIES, TOTAL
@@ -130,7 +131,12 @@ def store_and_load_panels(spark: SparkSession, data_dir: str, out_dir: str | Non
     quarterly = quarterly.withColumns({"freq": F.lit("Q"), "period": from_decimal_year("quarter")})
     annual = annual.withColumns({"freq": F.lit("A"), "period": F.col("year"), "industry": F.lit(TOTAL)})
     columns = (*SERIES, "freq", "period", "value")
-    panels = quarterly.select(*columns).union(annual.select(*columns)).withColumn("measure", folder_name("variable"))
+    # Deriving a folder name is slow, so those of the usual variables are constants.
+    usual = first_case(
+        (F.col("variable") == name, folder_name(F.lit(name))) for name in (GVA, PER_HOUR, PER_WORKER, ANNUAL_PER_HOUR)
+    )
+    measure = usual.otherwise(folder_name("variable"))
+    panels = quarterly.select(*columns).union(annual.select(*columns)).withColumn("measure", measure)
     output.table("panels").overwrite(panels, partition_by=["freq", "measure"])
     return read_panels(spark, output.path)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from indexpanel.functions.labels import folder_name
 from indexpanel.functions.periods import in_years, ordinal, quarter, quarter_label
 from indexpanel.model import ANNUAL_SERIES, DIPS, GVA, PANEL_BASE_YEAR, PER_HOUR, PER_WORKER, SERIES, TOTAL
-from indexpanel.operators.joins import join_summary
+from indexpanel.operators.joins import join_salted
 from indexpanel.operators.ranking import number_rows
 from indexpanel.operators.rebase import base_of, rebased
 from indexpanel.operators.reshape import to_wide_mean
@@ -19,7 +19,6 @@ from indexpanel.operators.selections import (
     Selection,
     answer_annual,
     answer_quarterly,
-    in_selected_quarters,
     requested_series,
 )
 from indexpanel.sources.store import JobOutput
@@ -105,9 +104,9 @@ def mark_events(spark: SparkSession, data_dir: str, *, events: Sequence[str] = E
         .agg(F.collect_set("period").alias("periods"))
     )
     return (
-        join_summary(requests, events_by_series, SERIES)
+        join_salted(requests, events_by_series, SERIES, ["selection_id"])
         .withColumn("period", F.explode("periods"))
-        .where(in_selected_quarters())
+        .where(F.col("period").between(F.col("first"), F.col("last")))
         .groupBy("selection_id", quarter())
         .agg(F.count("*").alias("series_count"))
     )

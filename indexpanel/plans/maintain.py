@@ -52,7 +52,7 @@ def upsert_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | No
         .drop("is_change")
     )
     kept = before.withColumns({"previous_value": F.col("value"), "action": F.lit("kept")})
-    return replace_by_key(kept, table.upsert(changes, _OBSERVATION), _OBSERVATION).select(
+    return replace_by_key(kept, [table.upsert(changes, _OBSERVATION)], _OBSERVATION).select(
         quarter_label(from_decimal_year("quarter")).alias("quarter"), *SERIES, "value", "previous_value", "action"
     )
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.periods import quarter_label
 from indexpanel.model import ANNUAL_SERIES, SERIES
-from indexpanel.operators.joins import with_group_summary
 from indexpanel.operators.ranking import number_rows
 from indexpanel.runtime import materialise
 from indexpanel.sources.tables import annual_rows, quarterly_rows, quarterly_series
@@ -28,7 +27,8 @@ def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("panel", "dimension", "member")
         .agg(F.sum("count").alias("row_count"))
     )
-    return with_group_summary(members, ("panel", "dimension"), F.count("*").alias("member_count"))
+    seven_dimensions = members.groupBy("panel", "dimension").agg(F.count("*").alias("member_count"))
+    return members.join(F.broadcast(seven_dimensions), ["panel", "dimension"])
 
 
 def _members(panel: DataFrame, keys: Sequence[str], period_label: Mapping[str, Column]) -> DataFrame:

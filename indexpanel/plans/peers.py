@@ -13,7 +13,7 @@ from indexpanel.model import PER_HOUR
 from indexpanel.operators.clustering import cluster
 from indexpanel.operators.growth import growth_paths
 from indexpanel.operators.neighbours import nearest_peers
-from indexpanel.sources.tables import country_totals
+from indexpanel.sources.tables import total_rows
 
 PATH_SPAN = ("2010 Q1", "2019 Q4")
 _PATH_LIMIT = 5.0
@@ -31,4 +31,4 @@ def cluster_growth_paths(spark: SparkSession, data_dir: str, *, clusters: int =
 
 def _paths(spark: SparkSession, data_dir: str, span: Span) -> DataFrame:
     first, last = map(ordinal, span)
-    return growth_paths(country_totals(spark, data_dir, PER_HOUR), ["country"], first, last, limit=_PATH_LIMIT)
+    return growth_paths(total_rows(spark, data_dir, PER_HOUR), ["country"], first, last, limit=_PATH_LIMIT)

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from indexpanel.functions.columns import evaluated_once
 from indexpanel.functions.labels import fold_case
 from indexpanel.functions.numbers import index_on
 from indexpanel.functions.periods import decimal_year, in_years, parse_quarter, quarter, quarter_of_year, year_of
 from indexpanel.model import PANEL_BASE_YEAR, SERIES
 from indexpanel.operators.growth import growth_rates, outliers
-from indexpanel.operators.joins import join_summary, with_group_summary
+from indexpanel.operators.joins import join_summary, measured, with_group_summary
 from indexpanel.operators.matching import suggest_labels
-from indexpanel.operators.rebase import base_of
-from indexpanel.operators.selections import in_selected_quarters, requested_series
+from indexpanel.operators.selections import diagnose_quarterly
 from indexpanel.operators.series import earlier
-from indexpanel.runtime import materialise, run_together
+from indexpanel.runtime import materialise
 from indexpanel.sources import labelled, releases, workbooks
 from indexpanel.sources.feeds import FEED_YEARS, FEEDS, GVA_FEED, PRODUCTIVITY_ITEMS
 from indexpanel.sources.files import by_file, recency, with_records
@@ -49,11 +47,11 @@ def validate_feed_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Check every row of the GVA feed, and count each download's rows by status.
 
     A row has the first status that applies: ``other_series``, ``bad_period``, ``out_of_range``, ``no_value``,
-    ``conflict`` (its download has another value for the same observation) or ``ok``. Good rows are written to
-    ``accepted``; bad periods and conflicts are quarantined.
+    ``conflict`` (its download has another value for the same observation) or ``ok``. The table ``checked_rows`` gets a
+    folder per status, of which ``status=ok`` holds the accepted rows. Bad periods and conflicts are quarantined.
     """
     feed = GVA_FEED.load(spark, data_dir)
-    rows = feed.withColumn("period", parse_quarter("time_period")).withColumn(
+    rows = feed.withColumn("period", evaluated_once(parse_quarter("time_period"))).withColumn(
         "status",
         F.when(~GVA_FEED.is_wanted(), "other_series")
         .when(F.col("period").isNull(), "bad_period")
@@ -70,13 +68,12 @@ def validate_feed_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
         .where("differs")
     )
     status = F.when(is_ok & F.col("differs"), "conflict").otherwise(F.col("status")).alias("status")
-    checked = materialise(join_summary(rows, conflicts, observation, "left").select(*feed.columns, status))
+    checked = join_summary(rows, measured(conflicts), observation, "left").select(*feed.columns, status)
 
     output = JobOutput(spark, out_dir)
-    accept = partial(output.publish, "accepted", checked.where(is_ok).drop("status"))
-    reject = partial(output.quarantine, GVA_FEED.table, checked.where(F.col("status").isin("bad_period", "conflict")))
-    run_together(spark, [accept, reject])
-    return checked.groupBy("fetch_id", "status").agg(F.count("*").alias("row_count"))
+    written = output.publish("checked_rows", checked, partition_by=["status"])
+    output.quarantine(GVA_FEED.table, written.where(F.col("status").isin("bad_period", "conflict")))
+    return written.groupBy("fetch_id", "status").agg(F.count("*").alias("row_count"))
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,29 +217,7 @@ def validate_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     ``empty_range`` (no value in the range), ``null_base`` (the base year has only nulls) or ``not_rebased`` (it has
     no rows or a zero mean, so the line is drawn on its stored base).
     """
-    coverage = (
-        quarterly_series(spark, data_dir)
-        .groupBy(*SERIES, year_of().alias("year"))
-        .agg(base_of().alias("base"), F.collect_list(F.when(F.col("value").isNotNull(), F.col("period"))).alias("known"))
-        .groupBy(*SERIES)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("year", "base"))).alias("bases"),
-            F.flatten(F.collect_list("known")).alias("known"),
-        )
-    )
-    base = F.try_element_at("bases", "base_year")
-    problem = (
-        F.when(F.col("bases").isNull(), "unknown_series")
-        .when(~F.exists("known", lambda period: in_selected_quarters(period)), "empty_range")
-        .when(base.isNull() | (base["mean"] == 0), "not_rebased")
-        .when(base["mean"].isNull(), "null_base")
-    )
-    requests = requested_series(load(spark, data_dir, "selections"))
-    return (
-        join_summary(requests, coverage, SERIES, "left")
-        .select("selection_id", *SERIES, problem.alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    return diagnose_quarterly(load(spark, data_dir, "selections"), quarterly_rows(spark, data_dir))
 
 
 def check_output_identity(spark: SparkSession, data_dir: str, *, tolerance: float = 0.25) -> DataFrame:

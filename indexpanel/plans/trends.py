@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexpanel.functions.periods import Span, in_span, ordinal, quarter, quarter_label
+from indexpanel.functions.periods import Span, ordinal, quarter, quarter_label
 from indexpanel.model import PER_HOUR, REPORT_QUARTER, SERIES, TREND_SPAN
 from indexpanel.operators.growth import growth_rates
 from indexpanel.operators.regression import two_way_effects
 from indexpanel.operators.trends import autocorrelated_line, hodrick_prescott, least_squares_line
-from indexpanel.sources.tables import country_totals, quarterly_series
+from indexpanel.sources.tables import country_totals, quarterly_rows, quarterly_series
 
 
 def linear_trend(spark: SparkSession, data_dir: str, *, span: Span = TREND_SPAN) -> DataFrame:
@@ -43,14 +43,14 @@ def autocorrelated_trend(
     """
     first, last = map(ordinal, span)
     year, quarter_index = divmod(ordinal(horizon), 4)
-    lines = autocorrelated_line(quarterly_series(spark, data_dir, in_span(span)), SERIES, first, last)
+    lines = autocorrelated_line(quarterly_rows(spark, data_dir), SERIES, first, last)
     extended = F.col("intercept") + F.col("slope") * (ordinal(horizon) - first)
     return lines.withColumn(f"trend_{year}q{quarter_index + 1}", extended)
 
 
 def smooth_trend(spark: SparkSession, data_dir: str, *, smoothing: float = 1600) -> DataFrame:
     """Separate each series' slow-moving trend from its cycle with the Hodrick-Prescott filter, across any gaps."""
-    smoothed = hodrick_prescott(quarterly_series(spark, data_dir), SERIES, smoothing)
+    smoothed = hodrick_prescott(quarterly_rows(spark, data_dir), SERIES, smoothing)
     return smoothed.select(*SERIES, quarter(), "value", "trend")
 
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexpanel.functions.periods import parse_quarter
+from indexpanel.functions.columns import evaluated_once
+from indexpanel.functions.periods import is_quarter, parse_quarter
 from indexpanel.model import PER_HOUR, PER_WORKER
 from indexpanel.sources.store import CSV_READ_OPTIONS
 from indexpanel.sources.tables import SCHEMAS, load
@@ -56,13 +57,13 @@ class Feed:
             rows = rows.where(F.col("geo").isin(*areas))
         return (
             rows.where(self.is_wanted())
-            .withColumns({"period": parse_quarter("time_period"), "value": F.col("obs_value")})
+            .withColumns({"period": evaluated_once(parse_quarter("time_period")), "value": F.col("obs_value")})
             .where(F.col("period").isNotNull())
         )
 
     def bad_periods(self, rows: DataFrame) -> DataFrame:
         """Quarantine entries for the wanted rows that have no valid quarter. Works on a stream too."""
-        bad = rows.where(self.is_wanted() & parse_quarter("time_period").isNull())
+        bad = rows.where(self.is_wanted() & ~is_quarter("time_period"))
         return bad.withColumn("reason", F.lit("bad_period"))
 
 

@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indexpanel.functions.columns import evaluated_once
 from indexpanel.functions.csv_text import csv_records, field
+from indexpanel.runtime import shuffle_partitions
 
 
 def recency() -> Column:
@@ -31,14 +33,12 @@ def by_file(files: DataFrame) -> DataFrame:
     be skewed. Later steps that group by file need no other. The count is explicit because adaptive execution would
     size partitions by their bytes, not by the work of parsing them.
     """
-    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_id")
+    return files.repartition(shuffle_partitions(files.sparkSession), "file_id")
 
 
 def with_records(files: DataFrame) -> DataFrame:
     """Add each CSV file's ``records``, an empty array for a failed download."""
-    records = csv_records(F.coalesce("content", F.lit("")))
-    # Filters are not pushed through a generator, which would make each of them parse the file again.
-    return by_file(files).withColumn("records", F.explode(F.array(records)))
+    return by_file(files).withColumn("records", evaluated_once(csv_records(F.coalesce("content", F.lit("")))))
 
 
 def by_header(files: DataFrame, headers: Mapping[str, str], carry: Sequence[str]) -> DataFrame:

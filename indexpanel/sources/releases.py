@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.csv_text import field
 from indexpanel.functions.numbers import mean_where, parse_number
-from indexpanel.functions.periods import ordinal, parse_quarter
+from indexpanel.functions.periods import is_quarter, ordinal, parse_quarter
 from indexpanel.sources.files import is_empty, rejected, with_records
 from indexpanel.sources.tables import load
 
@@ -31,6 +31,10 @@ def release_files(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     return files.where(F.col("kind").isin(*kinds)) if kinds else files
 
 
+def _is_data(record: Column) -> Column:
+    return is_quarter(F.get(record, 0))
+
+
 def _period(record: Column) -> Column:
     return parse_quarter(F.get(record, 0))
 
@@ -47,11 +51,10 @@ def first_record(*names: str) -> Column:
 
 def data_records(files: DataFrame) -> DataFrame:
     """One row per data record: the file's columns and ``header``, with ``record_no``, ``period`` and ``fields``."""
-    data = F.filter("records", lambda record: _period(record).isNotNull())
     return (
         with_records(files)
         .withColumn("header", first_record("Date", "Period"))
-        .select("*", F.posexplode(data).alias("record_no", "fields"))
+        .select("*", F.posexplode(F.filter("records", _is_data)).alias("record_no", "fields"))
         .withColumns({"record_no": F.col("record_no") + 1, "period": _period(F.col("fields"))})
         .drop("content", "records")
     )
@@ -90,8 +93,7 @@ def preambles(files: DataFrame) -> DataFrame:
 
 def problem(anchor: str | None = None) -> Column:
     """Say why a file with ``records`` is unusable, or null. With ``anchor``, it must hold that quarter."""
-    has_data = F.exists("records", lambda record: _period(record).isNotNull())
-    reason = F.when(is_empty(), "empty").when(~has_data, "unreadable")
+    reason = F.when(is_empty(), "empty").when(~F.exists("records", _is_data), "unreadable")
     if anchor:
         return reason.when(~F.array_contains(recorded_periods(), ordinal(anchor)), "missing_anchor")
     return reason

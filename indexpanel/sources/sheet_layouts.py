@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.numbers import parse_number
 from indexpanel.functions.periods import parse_quarter
+from indexpanel.operators.composites import EVERY_INDUSTRY
+from indexpanel.sources.files import by_file
 from indexpanel.sources.workbooks import cell, from_header
 
 # The section name given to the whole-economy column of a division sheet; its header starts with the same words.
@@ -49,14 +51,17 @@ def _sections() -> Column:
 def division_figures(rows: DataFrame) -> DataFrame:
     """One row per file, quarter and column, with the column's ``section`` (null if it has none) and ``value``.
 
-    A repeated quarter gets the mean of each column's numbers.
+    A repeated quarter gets the mean of each column's numbers. The column of quarter labels, which has none, serves as
+    every industry's placeholder.
     """
+    section = F.when(F.col("column") == 0, EVERY_INDUSTRY).otherwise(F.get("sections", "column"))
     return (
-        rows.withColumn("sections", from_header(F.col("row_no") == _DIVISION_HEADER, _sections()))
+        by_file(rows)
+        .withColumn("sections", from_header(F.col("row_no") == _DIVISION_HEADER, _sections()))
         .withColumn("period", parse_quarter(cell("A")))
         .where((F.col("row_no") >= _DIVISION_FIRST_ROW) & F.col("period").isNotNull())
         .select("file_id", "country", "period", "sections", F.posexplode("cells").alias("column", "text"))
-        .groupBy("file_id", "country", "period", "column", F.get("sections", "column").alias("section"))
+        .groupBy("file_id", "country", "period", "column", section.alias("section"))
         .agg(F.avg(parse_number("text")).alias("value"))
     )
 

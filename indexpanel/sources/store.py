@@ -13,14 +13,12 @@ no longer read and can be left to a retention policy. A table takes one writer a
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from indexpanel.operators.joins import replace_by_key
@@ -75,14 +73,18 @@ class StoredTable:
                     break
         return versions
 
-    def read(self) -> DataFrame:
-        """Read the table as it is now. Later writes don't affect the returned DataFrame."""
+    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Read the table as it is now. Later writes don't affect the returned DataFrame.
+
+        ``restrict`` filters by key. It is applied to each write before they are merged, so that other keys' rows are
+        never shuffled.
+        """
         versions = self.current()
         if not versions:
             raise FileNotFoundError(f"No complete table under {self.path}")
-        rows = self._scan(versions[0], self.schema)
+        rows = restrict(self._scan(versions[0], self.schema))
         for keys, run in groupby(versions[1:], key=lambda version: version.keys):
-            rows = replace_by_key(rows, _newest_per_key([self._scan(version, self.schema) for version in run], keys), keys)
+            rows = replace_by_key(rows, [restrict(self._scan(version, self.schema)) for version in run], keys)
         return rows
 
     def overwrite(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options) -> Version:
@@ -110,7 +112,8 @@ class StoredTable:
         ]
 
     def _scan(self, version: Version, schema: StructType | str | None) -> DataFrame:
-        options = CSV_READ_OPTIONS if version.file_format == "csv" else {}
+        # With a null marker that never occurs, a bare empty field is still null but a quoted one is empty text.
+        options = {**CSV_READ_OPTIONS, "nullValue": "\0"} if version.file_format == "csv" else {}
         return self.spark.read.load(version.folder, version.file_format, schema, **options)
 
     def _write(
@@ -127,14 +130,6 @@ class StoredTable:
         return Version(number, keys, file_format, f"{self.path}/{name}")
 
 
-def _newest_per_key(change_sets: list[DataFrame], keys: Sequence[str]) -> DataFrame:
-    if len(change_sets) == 1:
-        return change_sets[0]
-    numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(change_sets))
-    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_set")))
-    return reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1").drop("_set", "_age")
-
-
 class JobOutput:
     """The folder in which a job keeps its tables, and its rejected input under ``quarantine/``."""
 

@@ -73,7 +73,11 @@ def quarterly_series(spark: SparkSession, data_dir: str, *conditions: Column) ->
     return collapse_repeats(rows, SERIES)
 
 
+def total_rows(spark: SparkSession, data_dir: str, variable: str) -> DataFrame:
+    """The stored quarterly rows of one variable for whole economies."""
+    return quarterly_rows(spark, data_dir).where((F.col("industry") == TOTAL) & (F.col("variable") == variable))
+
+
 def country_totals(spark: SparkSession, data_dir: str, variable: str) -> DataFrame:
     """One row per country and quarter, with one variable's whole-economy value."""
-    rows = quarterly_rows(spark, data_dir).where((F.col("industry") == TOTAL) & (F.col("variable") == variable))
-    return collapse_repeats(rows, ["country"])
+    return collapse_repeats(total_rows(spark, data_dir, variable), ["country"])

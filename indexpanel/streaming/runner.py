@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from indexpanel.operators.joins import join_summary
+from indexpanel.operators.joins import measured
 from indexpanel.operators.series import Keys
+from indexpanel.runtime import set_defaults
 from indexpanel.sources import filesystem
 from indexpanel.sources.store import JobOutput, StoredTable
 from indexpanel.sources.tables import SCHEMAS, load, table_path
 
 BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
+_MIN_ROWS_PER_FILE = 25_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires outgrows the heap, so it is kept in RocksDB, and each batch saves only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(output: JobOutput, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
@@ -33,13 +40,19 @@ def read_stream(output: JobOutput, data_dir: str, name: str, batches: int = BATC
         copy = output.table(f"landed/{name}")
         if not copy.exists():
             rows = load(spark, data_dir, name)
-            copy.overwrite(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
+            copy.overwrite(rows, maxRecordsPerFile=_rows_per_file(spark, math.ceil(rows.count() / batches)))
         folder = copy.current()[0].folder
     files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     files_per_batch = min(max(math.ceil(files / batches), 1), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _rows_per_file(spark: SparkSession, rows_per_batch: int) -> int:
+    """Give every core a file in each batch, unless the files would be tiny."""
+    files = min(spark.sparkContext.defaultParallelism, rows_per_batch // _MIN_ROWS_PER_FILE)
+    return math.ceil(rows_per_batch / max(files, 1))
+
+
 def append_to(rows: DataFrame, output: JobOutput, name: str) -> DataStreamWriter:
     """Append a stream to a Parquet folder. Spark's log of written files makes this exactly-once."""
     path = f"{output.path}/{name}"
@@ -62,32 +75,21 @@ def with_stored_series(batch: DataFrame, table: StoredTable, keys: Keys) -> Data
     """Append to a batch the stored rows of every key that it touches, in the batch's columns."""
     if not table.exists():
         return batch
-    touched = join_summary(table.read(), batch.select(*keys).distinct(), keys, "left_semi")
-    return batch.union(touched.select(*batch.columns))
+    touched = measured(batch.select(*keys).distinct())
+    stored = table.read(lambda rows: rows.join(touched, list(keys), "left_semi"))
+    return batch.union(stored.select(*batch.columns))
 
 
 def catch_up(spark: SparkSession, *sinks: DataStreamWriter) -> None:
     """Run the sinks side by side over all input that has arrived. If one fails, the others are stopped."""
-    queries = []
+    queries, borrowed = [], set_defaults(spark, _STATE_ON_DISK)
     try:
-        with _state_on_disk(spark):
-            for sink in sinks:
-                queries.append(sink.trigger(availableNow=True).start())
+        for sink in sinks:
+            queries.append(sink.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state unless the session names a store. State that never expires outgrows the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in borrowed:
+            spark.conf.unset(name)

@@ -23,6 +23,7 @@ COUNTRIES = [
     "#first\r\nsecond line",
     "\N{MATHEMATICAL BOLD CAPITAL A}land",
     "\N{FULLWIDTH LATIN CAPITAL LETTER A}land",
+    "",
 ]
 INDUSTRIES = [TOTAL, "Mills, 5% / more", "mills, 5% / more", "Très " + "long " * 78]
 BROKEN_TEXT = [None, "", '<html>\n<a href="x>Try again</a>\n</html>']

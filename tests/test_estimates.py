@@ -52,7 +52,7 @@ def test_neighbour_search_keeps_its_recall_when_a_third_are_copies(spark, spread
     matrix = random.normal(size=(3000, 20)) + spread_of_groups * random.normal(size=(12, 20))[np.arange(3000) % 12]
     matrix[:1000] = matrix[0]
     paths = {f"point {number}": path for number, path in enumerate(matrix)}
-    found = nearest_peers(_frame(spark, paths), "name", 5, cell_size=100, tile_size=150)
+    found = nearest_peers(_frame(spark, paths), "name", 5, cells=30, tile_size=150)
     assert _recall(rows_of(found), paths) >= 0.93
 
 

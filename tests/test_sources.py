@@ -124,7 +124,8 @@ def test_feed_rows_are_accepted_or_quarantined(spark, tables, out_dir, quarantin
     tables.add("coded_gva", *rows, gva("2020-Q5", 4.0), gva("1996-Q4", 5.0), gva("bad", 6.0, unit="PCH"))
     counts = {"ok": 2, "conflict": 2, "no_value": 1, "bad_period": 1, "out_of_range": 1, "other_series": 1}
     assert dict(rows_of(quality.validate_feed_rows(spark, tables.path, out_dir), "status", "row_count")) == counts
-    assert rows_of(JobOutput(spark, out_dir).table("accepted").read(), "obs_value") == [(1,), (1,)]
+    accepted = JobOutput(spark, out_dir).table("checked_rows").read().where("status = 'ok'")
+    assert rows_of(accepted, "obs_value") == [(1,), (1,)]
     assert quarantined("coded_gva", "obs_value", "status") == [(2, "conflict"), (3, "conflict"), (4, "bad_period")]
     harmonise.harmonise_coded_gva(spark, tables.path, out_dir)
     assert quarantined("coded_gva", "obs_value", "reason") == [(4, "bad_period")]
