@@ -11,14 +11,16 @@ from indexpanel.plans import (
     build,
     comparisons,
     dashboard,
+    feed_checks,
+    file_checks,
     forecasts,
     growth,
     harmonise,
     ingest,
     maintain,
     menus,
+    panel_checks,
     peers,
-    quality,
     rebasing,
     releases,
     report,
@@ -32,10 +34,12 @@ from indexpanel.streaming import releases as release_streams
 # In the order in which data flows through them.
 MODULES = (
     ingest,
-    quality,
+    feed_checks,
+    file_checks,
     harmonise,
     build,
     maintain,
+    panel_checks,
     dashboard,
     menus,
     rebasing,

@@ -122,6 +122,7 @@ def _land(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
 
 def _deliver(result: DataFrame, name: str, options: argparse.Namespace) -> None:
     if options.out:
-        print(JobOutput(result.sparkSession, options.out).table(f"results/{name}").overwrite(result, options.format).folder)
+        table = JobOutput(result.sparkSession, options.out).table(f"results/{name}")
+        print(table.overwrite(result, options.format).folder)
     else:
         result.show(_PREVIEW_ROWS, truncate=40)

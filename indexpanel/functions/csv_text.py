@@ -24,9 +24,26 @@ def csv_records(content: ColumnOrName) -> Column:
 
     A leading byte-order mark and blank lines are dropped. Records end with LF or CRLF.
     """
+    return F.transform(F.regexp_extract_all(_unmarked(content), F.lit(_RECORD), 0), _fields)
+
+
+def csv_header(content: ColumnOrName) -> Column:
+    """Give the fields of a file's first record, without splitting the rest."""
+    return _fields(F.regexp_extract(_unmarked(content), _RECORD, 0))
+
+
+def has_record(content: ColumnOrName, first_field: str) -> Column:
+    """Test whether any record's whole first field matches a pattern, reading only as far as the first that does.
+
+    The pattern must not match empty text, quotes, commas or line breaks.
+    """
+    wanted = rf'(?:"(?:{first_field})(?:"(?!")|\z)|(?:{first_field})(?![^,\r\n]))'
+    return _unmarked(content).rlike(rf"\A[\r\n]*+(?:(?!{wanted}){_RECORD}[\r\n]*+)*+{wanted}")
+
+
+def _unmarked(content: ColumnOrName) -> Column:
     content = as_column(content)
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _fields)
+    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
 
 
 def _fields(record: Column) -> Column:

@@ -17,6 +17,7 @@ Span = tuple[str, str]
 # The accepted spellings of a quarter: "1997 Q3", "1997-Q3" and "Q3 1997".
 _YEAR_FIRST = "(?:[0-9]{4}[ -]Q[1-4])"
 _QUARTER_FIRST = "(?:Q[1-4] [0-9]{4})"
+ANY_QUARTER = f" *+(?:{_YEAR_FIRST}|{_QUARTER_FIRST}) *+"
 
 
 def ordinal(label: str) -> int:
@@ -29,9 +30,15 @@ def ordinal(label: str) -> int:
     raise ValueError(f"{label!r} is not a quarter such as '1997 Q3'")
 
 
+def spellings(label: str) -> str:
+    """Give a regular expression like ``ANY_QUARTER`` that matches only this quarter."""
+    year, index = divmod(ordinal(label), 4)
+    return f" *+(?:{year:04d}[ -]Q{index + 1}|Q{index + 1} {year:04d}) *+"
+
+
 def is_quarter(text: ColumnOrName) -> Column:
     """Test whether text is a quarter label, ignoring outer spaces. This is cheaper than parsing it."""
-    return as_column(text).rlike(rf"\A *+(?:{_YEAR_FIRST}|{_QUARTER_FIRST}) *+\z")
+    return as_column(text).rlike(rf"\A{ANY_QUARTER}\z")
 
 
 def parse_quarter(text: ColumnOrName, *, strict: bool = False) -> Column:

@@ -17,18 +17,25 @@ def rules_for(label_rules: DataFrame, column: str) -> Column:
 def recode(rows: DataFrame, code: str, name: str, code_list: DataFrame, rules: Column | None = None) -> DataFrame:
     """Add the column ``name`` with the label that ``code_list`` gives ``code``. Unmapped codes pass through.
 
-    ``code_list`` has unique codes. It grows with the number of areas, so Spark decides from its size whether to
-    broadcast it. ``rules`` shorten the result; they run once per listed label, and per row only for unmapped codes.
+    A list grows with the number of areas, so Spark decides from its size whether to broadcast it. ``rules`` shorten
+    the result; they run once per listed label, and per row only for unmapped codes.
     """
 
     def shortened(label: str) -> Column:
         return F.col(label) if rules is None else apply_rules(label, F.col("_rules"))
 
+    labels = _unique_labels(code_list)
     if rules is not None:
-        rows, code_list = rows.withColumn("_rules", rules), code_list.withColumn("_rules", rules)
-    labels = code_list.select(F.col("code").alias("_code"), shortened("label").alias("_label"))
+        rows, labels = rows.withColumn("_rules", rules), labels.withColumn("_rules", rules)
     return (
-        rows.join(labels, F.col(code) == F.col("_code"), "left")
+        rows.join(labels.select("_code", shortened("_label").alias("_label")), F.col(code) == F.col("_code"), "left")
         .withColumn(name, F.coalesce("_label", shortened(code)))
         .drop("_code", "_label", "_rules")
     )
+
+
+def _unique_labels(code_list: DataFrame) -> DataFrame:
+    """Fail on a code with two labels, which would otherwise double its rows without a sign."""
+    conflict = F.raise_error(F.concat(F.lit("The code list has several labels for "), F.col("code")))
+    label = F.when(F.min("label") != F.max("label"), conflict).otherwise(F.min("label"))
+    return code_list.groupBy("code").agg(label.alias("_label")).withColumnRenamed("code", "_code")

@@ -92,7 +92,6 @@ def growth_paths(rows: DataFrame, keys: Keys, first: int, last: int, *, limit: f
     Figures are held within ``limit``, so that one slip can't decide how alike two paths are.
     """
     steps = last - first + 1
-    path = F.zip_with(
-        F.slice("levels", 2, steps), F.slice("levels", 1, steps), lambda now, then: clip(percent_change(now, then), limit)
-    )
+    changes = F.zip_with(F.slice("levels", 2, steps), F.slice("levels", 1, steps), percent_change)
+    path = F.transform(changes, lambda change: clip(change, limit))
     return complete_spans(rows, keys, first - 1, last).select(*keys, path.alias("path"))

@@ -74,7 +74,7 @@ def _lookup_keys(name: Column) -> Column:
 
     def near_misses(stem: Column) -> Column:
         cuts = F.filter(F.sequence(F.lit(0), F.length(stem)), lambda _: F.length(stem) >= _SHORTEST_MISSPELLING)
-        shorter = F.transform(cuts, lambda at: _key("one_letter_off", F.concat(F.left(stem, at), F.substr(stem, at + 2))))
+        shorter = F.transform(cuts, lambda at: _key("one_letter_off", F.overlay(stem, F.lit(""), at + 1, 1)))
         return F.array_append(shorter, _key("same_stem", stem))
 
     stem = _letters(F.regexp_replace(name, _QUALIFIER, ""))

@@ -62,7 +62,12 @@ def rebased(value: ColumnOrName, base: ColumnOrName, on_missing: OnMissing = "ke
 
 
 def rebase(
-    series: DataFrame, keys: Keys, in_base: Column, *, values: Sequence[str] = ("value",), on_missing: OnMissing = "keep"
+    series: DataFrame,
+    keys: Keys,
+    in_base: Column,
+    *,
+    values: Sequence[str] = ("value",),
+    on_missing: OnMissing = "keep",
 ) -> DataFrame:
     """Rebase each of the ``values`` columns to its own base mean, with a window over each series."""
     bases = {value: f"_base_{number}" for number, value in enumerate(values)}
@@ -87,6 +92,5 @@ def without_base(rows: DataFrame, keys: Keys, in_base: Column) -> DataFrame:
 def _apply(rows: DataFrame, bases: dict[str, str], on_missing: OnMissing) -> DataFrame:
     if on_missing == "drop":
         rows = rows.dropna(subset=list(bases.values()))
-    return rows.withColumns({value: rebased(value, base, on_missing) for value, base in bases.items()}).drop(
-        *bases.values()
-    )
+    indices = {value: rebased(value, base, on_missing) for value, base in bases.items()}
+    return rows.withColumns(indices).drop(*bases.values())

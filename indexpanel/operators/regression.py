@@ -72,8 +72,9 @@ def _period_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         counts = np.diag(np.bincount(at))
         weights = counts - covered.T @ (covered / lengths[:, None])
         targets = np.diag(np.bincount(at, values - (np.bincount(owner, values) / lengths)[owner]))
-        columns = [*np.meshgrid(periods, periods, indexing="ij"), weights, targets, counts]
-        yield pa.record_batch([part.ravel() for part in columns], ["period", "other", "weight", "target", "observations"])
+        period, other = np.meshgrid(periods, periods, indexing="ij")
+        grids = {"period": period, "other": other, "weight": weights, "target": targets, "observations": counts}
+        yield pa.record_batch({name: grid.ravel() for name, grid in grids.items()})
 
 
 def _solve_periods(equations: pa.Table) -> Column:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import ColumnOrName, as_column
 from indexpanel.functions.numbers import mean_where
 from indexpanel.functions.periods import year_of
 from indexpanel.operators.joins import join_summary, measured
-from indexpanel.operators.series import Keys, pack, timeline
+from indexpanel.operators.series import Keys, as_arrays, collapse_repeats, has_row, pack, timeline, value_at
 
 
 def to_long(wide: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
@@ -57,36 +57,29 @@ def repeated_rows(rows: DataFrame, keys: Keys) -> DataFrame:
     return join_summary(rows, measured(repeated), keys, "left_semi").select(*rows.columns)
 
 
-def calendar_of(rows: DataFrame) -> Column:
-    """A scalar subquery for the array of all periods in ``rows``. Years have four digits, which bounds its size."""
-    return rows.select("period").distinct().agg(F.sort_array(F.collect_list("period"))).scalar()
-
-
-def densify(series: DataFrame, keys: Keys, calendar: Column, value: ColumnOrName = "value") -> DataFrame:
-    """Give every series a row for each period in the array ``calendar``. ``observed`` marks the rows it had."""
+def densify(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Give every series a row for each period that any series has. ``observed`` marks the rows it had itself."""
+    period = F.col("period")
+    # Years have four digits, which bounds the size of this array.
+    calendar = rows.select(period).distinct().agg(F.sort_array(F.collect_list(period))).scalar()
     return (
-        pack(series, keys, value)
+        as_arrays(rows, keys)
         .withColumn("calendar", calendar)
         .withColumn("period", F.explode("calendar"))
-        .select(
-            *keys,
-            "period",
-            F.try_element_at("points", "period").alias("value"),
-            F.map_contains_key("points", F.col("period")).alias("observed"),
-        )
+        .select(*keys, period, value_at(period).alias("value"), has_row(period).alias("observed"))
     )
 
 
-def attach(series: DataFrame, keys: Keys, spine: DataFrame, spine_keys: Keys) -> DataFrame:
+def attach(rows: DataFrame, keys: Keys, spine_rows: DataFrame, spine_keys: Keys) -> DataFrame:
     """Put each series on the periods of the spine that shares its ``spine_keys``, next to ``spine_value``.
 
     Whole series are joined, so a spine that serves millions of series is shuffled as one row.
     """
-    spines = pack(spine, spine_keys).withColumnRenamed("points", "spine")
+    spines = pack(collapse_repeats(spine_rows, spine_keys), spine_keys)
     return (
-        join_summary(pack(series, keys), spines, spine_keys)
-        .select(*keys, "points", F.explode("spine").alias("period", "spine_value"))
-        .select(*keys, "period", F.try_element_at("points", "period").alias("value"), "spine_value")
+        join_summary(as_arrays(rows, keys), spines, spine_keys)
+        .select("*", F.explode("points").alias("period", "spine_value"))
+        .select(*keys, "period", value_at(F.col("period")).alias("value"), "spine_value")
     )
 
 

@@ -56,9 +56,9 @@ def earlier(value: ColumnOrName, keys: Keys, periods: int = 1) -> Column:
     return F.first(value).over(timeline(keys).rangeBetween(-periods, -periods))
 
 
-def pack(series: DataFrame, keys: Keys, value: ColumnOrName = "value") -> DataFrame:
+def pack(series: DataFrame, keys: Keys) -> DataFrame:
     """Give one row per series, with ``points`` mapping each period to its value, which may be of any type."""
-    return series.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("period", value))).alias("points"))
+    return series.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("period", "value"))).alias("points"))
 
 
 def as_arrays(rows: DataFrame, keys: Keys) -> DataFrame:

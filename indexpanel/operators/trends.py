@@ -35,7 +35,7 @@ def least_squares_line(first: int, last: int) -> list[Column]:
 
 
 def autocorrelated_line(rows: DataFrame, keys: Keys, first: int, last: int) -> DataFrame:
-    """Fit ``rho``, ``intercept`` and ``slope`` by iterated Cochrane-Orcutt to each series that is complete in a span."""
+    """Fit ``rho``, ``intercept`` and ``slope`` by iterated Cochrane-Orcutt to the series that fill a span."""
 
     @F.arrow_udf("rho double, intercept double, slope double")
     def fit(levels: pa.Array) -> pa.Array:

@@ -21,7 +21,8 @@ def _version() -> Column:
 
 def current_versions(rows: DataFrame, keys: Keys) -> DataFrame:
     """Keep each observation's latest ``value`` and its ``last_update``. Works on a stream too."""
-    return rows.groupBy(*keys).agg(F.max(_version()).alias("winner")).select(*keys, "winner.value", "winner.last_update")
+    winners = rows.groupBy(*keys).agg(F.max(_version()).alias("winner"))
+    return winners.select(*keys, "winner.value", "winner.last_update")
 
 
 def known_on(rows: DataFrame, keys: Keys, dates: Sequence[date]) -> DataFrame:

@@ -7,12 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexpanel.functions.columns import first_case
+from indexpanel.functions.columns import evaluated_once, first_case
 from indexpanel.functions.labels import folder_name, relabel
 from indexpanel.functions.periods import decimal_year, from_decimal_year, parse_quarter, parse_year
 from indexpanel.model import ANNUAL_PER_HOUR, GVA, PER_HOUR, PER_WORKER, SERIES, TOTAL
 from indexpanel.operators.codes import recode
-from indexpanel.operators.reshape import calendar_of, densify, to_wide_mean
+from indexpanel.operators.reshape import densify, to_wide_mean
 from indexpanel.plans import harmonise
 from indexpanel.runtime import materialise, run_together
 from indexpanel.sources import labelled
@@ -30,7 +30,9 @@ QUARTERLY_SOURCES = (
 # The short variable names that some sources use.
 SHORT_NAMES = {"GVA": GVA, "OPH": PER_HOUR, "OPW": PER_WORKER}
 
-_PANELS_SCHEMA = "country string, industry string, variable string, period int, value double, freq string, measure string"
+_PANELS_SCHEMA = (
+    "country string, industry string, variable string, period int, value double, freq string, measure string"
+)
 
 
 def build_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,7 +93,11 @@ def build_annual_panel(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     output = JobOutput(spark, out_dir)
     files = labelled.labelled_files(spark, data_dir, "annual_productivity")
-    records = labelled.observations(files).withColumn("period", parse_year("time_period")).dropna(subset=["area", "period"])
+    records = (
+        labelled.observations(files)
+        .withColumn("period", evaluated_once(parse_year("time_period")))
+        .dropna(subset=["area", "period"])
+    )
     figures = materialise(
         labelled.newest_statement(
             recode(records, "area", "country", load(spark, data_dir, "area_codes")),
@@ -110,7 +116,7 @@ def build_annual_panel(spark: SparkSession, data_dir: str, out_dir: str | None =
             partial(output.quarantine, "annual_figures", repeats),
         ],
     )
-    panel = densify(figures, ["country"], calendar_of(figures)).select(
+    panel = densify(figures, ["country"]).select(
         F.col("period").alias("year"), "country", "value", F.lit(ANNUAL_PER_HOUR).alias("variable")
     )
     return output.publish("annual_panel", panel, file_format="csv")
@@ -127,7 +133,8 @@ def store_and_load_panels(spark: SparkSession, data_dir: str, out_dir: str | Non
     def through_csv(name: str) -> DataFrame:
         return output.publish(name, load(spark, data_dir, name), file_format="csv")
 
-    quarterly, annual = run_together(spark, [partial(through_csv, "quarterly_panel"), partial(through_csv, "annual_panel")])
+    copies = [partial(through_csv, name) for name in ("quarterly_panel", "annual_panel")]
+    quarterly, annual = run_together(spark, copies)
     quarterly = quarterly.withColumns({"freq": F.lit("Q"), "period": from_decimal_year("quarter")})
     annual = annual.withColumns({"freq": F.lit("A"), "period": F.col("year"), "industry": F.lit(TOTAL)})
     columns = (*SERIES, "freq", "period", "value")
@@ -141,7 +148,9 @@ def store_and_load_panels(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_panels(spark, output.path)
 
 
-def read_panels(spark: SparkSession, out_dir: str, *, freq: str | None = None, variable: str | None = None) -> DataFrame:
+def read_panels(
+    spark: SparkSession, out_dir: str, *, freq: str | None = None, variable: str | None = None
+) -> DataFrame:
     """Read the table that :func:`store_and_load_panels` keeps, opening only the partitions asked for."""
     panels = JobOutput(spark, out_dir).table("panels", schema=_PANELS_SCHEMA).read()
     if freq is not None:

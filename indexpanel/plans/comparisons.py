@@ -21,14 +21,14 @@ def join_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair output per hour with output per worker. Their ratio is the implied index of hours per worker."""
     index = ("country", "industry", "period")
     pairs = align(quarterly_rows(spark, data_dir), index, "variable", {"oph": PER_HOUR, "opw": PER_WORKER})
-    return pairs.select("country", "industry", quarter(), "oph", "opw", index_on("opw", "oph").alias("hours_per_worker"))
+    hours_per_worker = index_on("opw", "oph").alias("hours_per_worker")
+    return pairs.select("country", "industry", quarter(), "oph", "opw", hours_per_worker)
 
 
 def attach_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each industry's GVA against its country's total, on the total's quarters."""
-    is_gva, is_total = F.col("variable") == GVA, F.col("industry") == TOTAL
-    industries = quarterly_series(spark, data_dir, is_gva, ~is_total)
-    return attach(industries, SERIES, country_totals(spark, data_dir, GVA), ["country"]).select(
+    gva, is_total = quarterly_rows(spark, data_dir).where(F.col("variable") == GVA), F.col("industry") == TOTAL
+    return attach(gva.where(~is_total), ("country", "industry"), gva.where(is_total), ["country"]).select(
         "country",
         "industry",
         quarter(),
@@ -64,7 +64,8 @@ def flag_large_moves(spark: SparkSession, data_dir: str, *, share: float = 0.5)
     """Flag the industries whose GVA moved at least ``share`` as much as any in their country that quarter."""
     industries = quarterly_series(spark, data_dir, F.col("variable") == GVA, F.col("industry") != TOTAL)
     move = F.abs("growth_pct")
-    return with_group_summary(growth_rates(industries, SERIES), ("country", "period"), F.max(move).alias("largest")).select(
+    growth = growth_rates(industries, SERIES)
+    return with_group_summary(growth, ("country", "period"), F.max(move).alias("largest")).select(
         "country",
         "industry",
         quarter(),

@@ -54,7 +54,8 @@ implied AS (
     SELECT country, period // 4 AS year, avg(value) AS implied FROM series
     WHERE variable = 'Output Per Hour' AND industry = 'Total' GROUP BY ALL HAVING count(value) = 4),
 published AS (
-    SELECT country, year, avg(value) AS published FROM annual_panel WHERE variable = 'GDP per hour worked' GROUP BY ALL),
+    SELECT country, year, avg(value) AS published FROM annual_panel
+    WHERE variable = 'GDP per hour worked' GROUP BY ALL),
 levels AS (SELECT * FROM implied JOIN published USING (country, year))
 SELECT now.country, now.year, {change("now.implied", "past.implied")} AS quarterly_growth,
     {change("now.published", "past.published")} AS annual_growth, quarterly_growth - annual_growth AS difference

@@ -40,9 +40,12 @@ WITH answers AS (
     SELECT selection_id, {KEYS}, quarter AS period, value, growth_pct FROM ({QUERY_QUARTERLY})
     UNION ALL
     SELECT selection_id, country, 'Total', variable, CAST(year AS VARCHAR), value, NULL FROM ({QUERY_ANNUAL})),
-pairs AS (SELECT first_id, selection_id AS second_id FROM selections WHERE first_id IN (SELECT selection_id FROM selections)),
+pairs AS (
+    SELECT first_id, selection_id AS second_id FROM selections WHERE first_id IN (SELECT selection_id FROM selections)),
 sides AS (
-    SELECT second_id, 1 AS side, first_id AS selection_id FROM pairs UNION ALL SELECT second_id, 2, second_id FROM pairs)
+    SELECT second_id, 1 AS side, first_id AS selection_id FROM pairs
+    UNION ALL
+    SELECT second_id, 2, second_id FROM pairs)
 SELECT second_id, side, {KEYS}, period, value, growth_pct,
     ['first', 'second', 'both'][bit_or(side) OVER (PARTITION BY second_id, country)] AS country_in
 FROM sides JOIN answers USING (selection_id)

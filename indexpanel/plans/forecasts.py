@@ -38,7 +38,8 @@ def _ordinary(growth: str) -> Column:
 
 def _usual(growth: str, keys: Keys) -> Column:
     """The mean of a series' ordinary growth in all earlier quarters."""
-    return F.coalesce(F.avg(_ordinary(growth)).over(timeline(keys).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    so_far = timeline(keys).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.avg(_ordinary(growth)).over(so_far), F.lit(0))
 
 
 def forecast_growth(spark: SparkSession, data_dir: str, *, test_from: int = 2023) -> DataFrame:
@@ -80,7 +81,8 @@ def nowcast_output_per_hour(spark: SparkSession, data_dir: str, *, test_from: in
     is_test = year_of() >= test_from
     training = examples.where(~is_test & _ordinary("actual_pct").isNotNull() & _ordinary("gva_pct").isNotNull())
     predicted = fit_linear(training, "actual_pct", ["output", "last_gap", "usual_gap"])
-    return examples.where(is_test).select("country", quarter(), "gva_pct", "actual_pct", predicted.alias("predicted_pct"))
+    held_out = examples.where(is_test)
+    return held_out.select("country", quarter(), "gva_pct", "actual_pct", predicted.alias("predicted_pct"))
 
 
 def _plausible(growth: str) -> Column:

@@ -4,7 +4,8 @@ from indexpanel.plans.common_sql import GVA, LABELLED, PRODUCTIVITY, QUARTER, RE
 
 SCAN_RELEASE_CSV = f"""
 WITH {RELEASES},
-headers AS (SELECT file_id, arg_min(fields, line_no) AS names FROM records WHERE fields[1] IN ('Date', 'Period') GROUP BY ALL)
+headers AS (
+    SELECT file_id, arg_min(fields, line_no) AS names FROM records WHERE fields[1] IN ('Date', 'Period') GROUP BY ALL)
 SELECT file_id, record_no, CAST(place AS INT) AS field_no, names[place] AS header, {QUARTER},
     {number("fields[place]")} AS value
 FROM (SELECT *, unnest(generate_series(2, len(fields))) AS place FROM data_records) LEFT JOIN headers USING (file_id)

@@ -31,7 +31,7 @@ def upsert_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | No
     """Merge the productivity feed's current values into the stored panel, quarter by quarter.
 
     The feed wins wherever it has the key, even with a null. A key that the panel repeats is merged into its mean.
-    Returns the merged table, with each row's ``previous_value`` and whether it was ``inserted``, ``updated`` or ``kept``.
+    Returns the merged table, with each row's ``previous_value`` and ``action``: inserted, updated or kept.
     """
     table = _stored_panel(spark, data_dir, out_dir)
     before = table.read()
@@ -111,4 +111,5 @@ def _stored_panel(spark: SparkSession, data_dir: str, out_dir: str | None) -> St
 
 
 def _as_panel_rows(totals: DataFrame) -> DataFrame:
-    return totals.select(decimal_year().alias("quarter"), "country", F.lit(TOTAL).alias("industry"), "value", "variable")
+    rows = totals.withColumns({"quarter": decimal_year(), "industry": F.lit(TOTAL)})
+    return rows.select("quarter", "country", "industry", "value", "variable")

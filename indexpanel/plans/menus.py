@@ -41,7 +41,8 @@ def _members(panel: DataFrame, keys: Sequence[str], period_label: Mapping[str, C
 def sort_pinned(spark: SparkSession, data_dir: str, *, pinned: Sequence[str] = PINNED_COUNTRIES) -> DataFrame:
     """Number the panel's countries for a menu: the pinned ones first, and each block in code-point order."""
     countries = quarterly_rows(spark, data_dir).select("country").distinct()
-    return number_rows(countries.withColumn("pinned", F.col("country").isin(list(pinned))), [F.desc("pinned"), "country"])
+    marked = countries.withColumn("pinned", F.col("country").isin(list(pinned)))
+    return number_rows(marked, [F.desc("pinned"), "country"])
 
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,12 @@ def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each country is in both panels or in only one, and how many series it has in each."""
-    quarterly = quarterly_rows(spark, data_dir).select(*SERIES).distinct().select("country", F.lit(True).alias("by_quarter"))
-    annual = annual_rows(spark, data_dir).select(*ANNUAL_SERIES).distinct().select("country", F.lit(False))
+    quarterly = quarterly_rows(spark, data_dir).select(*SERIES).distinct().withColumn("by_quarter", F.lit(True))
+    annual = annual_rows(spark, data_dir).select(*ANNUAL_SERIES).distinct().withColumn("by_quarter", F.lit(False))
     in_quarterly, in_annual = F.count_if("by_quarter"), F.count_if(~F.col("by_quarter"))
     found_in = F.when(in_annual == 0, "quarterly").when(in_quarterly == 0, "annual").otherwise("both")
     return (
-        quarterly.union(annual)
+        quarterly.unionByName(annual, allowMissingColumns=True)
         .groupBy("country")
         .agg(found_in.alias("found_in"), in_quarterly.alias("quarterly_series"), in_annual.alias("annual_series"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indexpanel.functions.periods import at_quarter, in_years, quarter, year_of
 from indexpanel.model import ANCHOR_QUARTER, ANNUAL_SERIES, PRE_PANDEMIC_YEAR, SERIES
 from indexpanel.operators.rebase import OnMissing, rebase, rebase_rows, without_base
-from indexpanel.operators.reshape import densify
+from indexpanel.operators.series import pack
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import annual_rows, quarterly_rows, quarterly_series
 
@@ -49,16 +49,19 @@ def base_year_means(spark: SparkSession, data_dir: str, *, first_year: int = 199
     otherwise ``rebased``. Repeated rows each count.
     """
     summary = F.struct(F.count("*").alias("rows"), F.count("value").alias("values"), F.avg("value").alias("mean"))
-    years = (
-        quarterly_rows(spark, data_dir).groupBy(*SERIES, year_of().alias("period")).agg(summary.alias("value"))
-    )
-    mean = F.col("value.mean")
-    outcome = F.when(~F.col("observed") | (mean == 0), "unchanged").when(mean.isNull(), "all_null").otherwise("rebased")
-    return densify(years, SERIES, F.sequence(F.lit(first_year), F.lit(last_year))).select(
-        *SERIES,
-        F.col("period").alias("base_year"),
-        F.zeroifnull("value.rows").alias("row_count"),
-        F.zeroifnull("value.values").alias("value_count"),
-        mean.alias("base_mean"),
-        outcome.alias("outcome"),
+    years = quarterly_rows(spark, data_dir).groupBy(*SERIES, year_of().alias("period")).agg(summary.alias("value"))
+    year, mean = F.col("year"), F.col("year.mean")
+    outcome = F.when(year.isNull() | (mean == 0), "unchanged").when(mean.isNull(), "all_null").otherwise("rebased")
+    return (
+        pack(years, SERIES)
+        .withColumn("base_year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
+        .withColumn("year", F.try_element_at("points", "base_year"))
+        .select(
+            *SERIES,
+            "base_year",
+            F.zeroifnull("year.rows").alias("row_count"),
+            F.zeroifnull("year.values").alias("value_count"),
+            mean.alias("base_mean"),
+            outcome.alias("outcome"),
+        )
     )

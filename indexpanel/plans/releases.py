@@ -47,7 +47,9 @@ def growth_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.select("file_id", "measure", quarter(), "value", "growth_pct")
 
 
-def release_q4_growth(spark: SparkSession, data_dir: str, *, first_year: int = 2020, last_year: int = 2024) -> DataFrame:
+def release_q4_growth(
+    spark: SparkSession, data_dir: str, *, first_year: int = 2020, last_year: int = 2024
+) -> DataFrame:
     """Give growth of output per hour from one fourth quarter to the next, in each country's newest release."""
     files = newest(release_files(spark, data_dir, "per_hour"))
     year_ends = figures(files, {"value": PRODUCTIVITY}, carry=["country"]).where(
@@ -134,7 +136,8 @@ def release_revisions(spark: SparkSession, data_dir: str, *, base_year: int = PA
 
     Editions differ in base, so both are first put on ``base_year``. One that can't be is skipped.
     """
-    indexed = rebase(_editions(spark, data_dir, *PRODUCTIVITY_KINDS), ["file_id"], in_years(base_year), on_missing="null")
+    editions = _editions(spark, data_dir, *PRODUCTIVITY_KINDS)
+    indexed = rebase(editions, ["file_id"], in_years(base_year), on_missing="null")
     return against_previous_edition(indexed, ("country", "kind")).select(
         *_EDITION,
         "previous_on",

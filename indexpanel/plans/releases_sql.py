@@ -32,7 +32,8 @@ RELEASE_Q4_GROWTH = f"""
 WITH {RELEASES}
 SELECT country, {QUARTER}, field4 AS value, {rounded(change("field4", "previous"))} AS growth_pct
 FROM newest JOIN (SELECT file_id, period + 4 AS period, field4 AS previous FROM newest) USING (file_id, period)
-WHERE kind = 'per_hour' AND period % 4 = 3 AND period // 4 BETWEEN 2020 AND 2024 AND field4 IS NOT NULL AND previous <> 0
+WHERE kind = 'per_hour' AND period % 4 = 3 AND period // 4 BETWEEN 2020 AND 2024
+    AND field4 IS NOT NULL AND previous <> 0
 """
 
 RELEASE_HEADLINE = f"""
@@ -57,7 +58,8 @@ WITH {RELEASES},
 editions AS (
     SELECT country, kind, released_on, period, {_on_base("field4", 2020)} AS value
     FROM figures
-    WHERE {_PRODUCTIVITY_FILES} AND file_id IN (SELECT max(file_id) FROM release_files GROUP BY country, kind, released_on)),
+    WHERE {_PRODUCTIVITY_FILES}
+        AND file_id IN (SELECT max(file_id) FROM release_files GROUP BY country, kind, released_on)),
 numbered AS (
     SELECT *, dense_rank() OVER (PARTITION BY country, kind ORDER BY released_on) AS edition
     FROM editions WHERE value IS NOT NULL)

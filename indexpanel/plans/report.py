@@ -98,7 +98,8 @@ def compare_eras(
     """
     methods = {"LFS": releases.LFS, "RTI": releases.RTI}
     files = newest(releases.release_files(spark, data_dir, *kinds))
-    series = to_long(in_eras(releases.figures(files, methods, carry=("country", "kind")), eras), list(methods), "method")
+    wide = in_eras(releases.figures(files, methods, carry=("country", "kind")), eras)
+    series = to_long(wide, list(methods), "method")
     growth = growth_rates(series, ("file_id", "method", "era"), decimals=PUBLISHED_DECIMALS)
     return growth.select("country", "kind", "era", "method", quarter(), "value", "growth_pct")
 

@@ -23,15 +23,18 @@ measures AS (
     FROM newest
     WHERE kind = 'per_hour' AND period / 4 BETWEEN 2007 AND 2025.5
         AND file_id IN (SELECT file_id FROM newest WHERE period = 2007 * 4))
-SELECT country, variable, {QUARTER}, {indexed("figure", "period = 2007 * 4", "country, variable")} AS value FROM measures
+SELECT country, variable, {QUARTER}, {indexed("figure", "period = 2007 * 4", "country, variable")} AS value
+FROM measures
 """
 
 GROWTH_LEAGUE = f"""
 WITH {LABELLED},
 latest AS (
-    SELECT * FROM labelled WHERE dataset = 'gdp_growth' AND area IS NOT NULL AND {period_of("time_period")} = 2025 * 4 + 2
+    SELECT * FROM labelled
+    WHERE dataset = 'gdp_growth' AND area IS NOT NULL AND {period_of("time_period")} = 2025 * 4 + 2
     QUALIFY rank() OVER (PARTITION BY area ORDER BY released_on DESC, file_id DESC) = 1),
-countries AS (SELECT area AS country, avg(value) AS growth, bool_or(obs_status = 'P') AS flagged FROM latest GROUP BY ALL)
+countries AS (
+    SELECT area AS country, avg(value) AS growth, bool_or(obs_status = 'P') AS flagged FROM latest GROUP BY ALL)
 SELECT country, '2025 Q3' AS quarter, row_number() OVER (ORDER BY growth NULLS LAST, country) AS position,
     {rounded("growth", 10)} AS growth_pct,
     CASE WHEN growth_pct < 0 THEN 'Negative' WHEN growth_pct IS NOT NULL THEN 'Positive' END AS sign,

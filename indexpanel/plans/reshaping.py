@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indexpanel.functions.periods import quarter, quarter_of_year, year_of
 from indexpanel.model import SERIES
 from indexpanel.operators.growth import with_growth
-from indexpanel.operators.reshape import annualise, calendar_of, densify, interpolate, repeated_rows, to_wide
+from indexpanel.operators.reshape import annualise, densify, interpolate, repeated_rows, to_wide
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import quarterly_rows, quarterly_series
 
@@ -28,8 +28,7 @@ def quarters_to_wide(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def densify_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every series a row for every quarter that occurs in the panel. No value is filled in."""
-    dense = densify(quarterly_series(spark, data_dir), SERIES, calendar_of(quarterly_rows(spark, data_dir)))
-    return dense.select(*SERIES, quarter(), "value", "observed")
+    return densify(quarterly_rows(spark, data_dir), SERIES).select(*SERIES, quarter(), "value", "observed")
 
 
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ WHERE fetched_at < as_of QUALIFY {is_current("as_of, geo, na_item, period")}
 
 REVISION_STATISTICS = f"""
 WITH {GVA},
-versions AS (SELECT geo, nace_r2, period, last_update, max(obs_value) AS value FROM gva WHERE obs_value > 0 GROUP BY ALL),
+versions AS (
+    SELECT geo, nace_r2, period, last_update, max(obs_value) AS value FROM gva WHERE obs_value > 0 GROUP BY ALL),
 estimates AS (
     SELECT geo, nace_r2, period, arg_min(value, last_update) AS earliest, arg_max(value, last_update) AS latest
     FROM versions GROUP BY ALL HAVING count(*) >= 2)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import evaluated_once
-from indexpanel.functions.csv_text import csv_records, field
+from indexpanel.functions.csv_text import csv_header, csv_records, field
 from indexpanel.runtime import shuffle_partitions
 
 
@@ -42,21 +42,22 @@ def with_records(files: DataFrame) -> DataFrame:
 
 
 def by_header(files: DataFrame, headers: Mapping[str, str], carry: Sequence[str]) -> DataFrame:
-    """Give a row per record of files with ``records``, each read by its own first record.
+    """Give a row per record of CSV files, each read by its own first record.
 
     ``headers`` maps column names to header texts, which are matched exactly. Empty and absent fields are null.
     """
     positions = [F.array_position(F.get("records", 0), text).cast("int").alias(name) for name, text in headers.items()]
     return (
-        files.select(*carry, "records", *positions)
+        with_records(files)
+        .select(*carry, "records", *positions)
         .withColumn("fields", F.explode(F.slice("records", 2, F.size("records"))))
         .select(*carry, *[field("fields", F.col(name)).alias(name) for name in headers])
     )
 
 
 def header_problem(required: Sequence[str]) -> Column:
-    """Say why a file with ``records`` can't be read by its header, or null."""
-    missing = F.array_except(F.lit(list(required)), F.coalesce(F.get("records", 0), F.array()))
+    """Say why a CSV file can't be read by its header, or null."""
+    missing = F.array_except(F.lit(list(required)), csv_header("content"))
     description = F.concat(F.lit("missing_column: "), F.array_join(missing, ", "))
     return F.when(is_empty(), "empty").when(F.size(missing) > 0, description)
 

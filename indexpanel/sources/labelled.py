@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexpanel.functions.numbers import parse_number
-from indexpanel.sources.files import by_header, header_problem, rejected, with_records
+from indexpanel.sources.files import by_header, header_problem, rejected
 from indexpanel.sources.tables import load
 
 # Our column names and the headers they are read from. Case matters: some headers differ in nothing else.
@@ -30,7 +30,7 @@ def labelled_files(spark: SparkSession, data_dir: str, dataset: str | None = Non
 
 def observations(files: DataFrame) -> DataFrame:
     """One row per record of every usable file, with the columns of ``HEADERS``. Empty fields are null."""
-    usable = with_records(files).where(header_problem(REQUIRED).isNull())
+    usable = files.where(header_problem(REQUIRED).isNull())
     return by_header(usable, HEADERS, ("file_id", "dataset", "released_on")).withColumn("value", parse_number("value"))
 
 
@@ -49,4 +49,4 @@ def newest_statement(records: DataFrame, keys: Sequence[str], *aggregates: Colum
 
 def unusable(files: DataFrame) -> DataFrame:
     """Quarantine entries for the files that are empty or lack a required column."""
-    return rejected(with_records(files), header_problem(REQUIRED))
+    return rejected(files, header_problem(REQUIRED))

@@ -21,7 +21,7 @@ from indexpanel.functions.numbers import parse_number
 from indexpanel.operators.ranking import number_rows
 from indexpanel.sources import filesystem
 from indexpanel.sources.feeds import FEEDS, Feed
-from indexpanel.sources.files import by_header, header_problem, rejected, with_records
+from indexpanel.sources.files import by_header, header_problem, rejected
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import SCHEMAS, table_path
 
@@ -59,9 +59,9 @@ def _append_files(spark: SparkSession, folder: str, levels: tuple[str, ...], tar
     """Number the new files in order of arrival, from their names and times alone, and only then read them."""
     columns = ["path string", "modificationTime timestamp", "length bigint", "content binary"]
     columns += [*(f"{level} string" for level in levels), "released_on date"]
-    since_epoch = F.col("modificationTime") - F.timestamp_seconds(F.lit(0))
+    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND")
     files = spark.read.load(folder, "binaryFile", ", ".join(columns)).withColumns(
-        {"file_name": F.substring_index("path", "/", -1), "landed_at": F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch}
+        {"file_name": F.substring_index("path", "/", -1), "landed_at": in_utc}
     )
     identity = [*levels, "released_on", "file_name", "landed_at"]
     landed = _table(spark, target, schema)
@@ -80,7 +80,7 @@ def _append_observations(downloads: DataFrame, feed: Feed, data_dir: str) -> Non
     dimensions = {"unit": "unit", "s_adj": "s_adj", "geo": "geo", feed.item: feed.item, "time_period": "TIME_PERIOD"}
     problem = header_problem([*dimensions.values(), "OBS_VALUE"])
 
-    new = with_records(downloads.join(stored.select(F.col("fetch_id").alias("file_id")).distinct(), "file_id", "left_anti"))
+    new = downloads.join(stored.select(F.col("fetch_id").alias("file_id")).distinct(), "file_id", "left_anti")
     JobOutput(spark, data_dir).quarantine(f"{feed.table}_downloads", rejected(new, problem))
     headers = {**dimensions, "obs_value": "OBS_VALUE", "obs_flag": "OBS_FLAG"}
     rows = (

@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexpanel.functions.csv_text import field
+from indexpanel.functions.columns import evaluated_once
+from indexpanel.functions.csv_text import field, has_record
 from indexpanel.functions.numbers import mean_where, parse_number
-from indexpanel.functions.periods import is_quarter, ordinal, parse_quarter
+from indexpanel.functions.periods import ANY_QUARTER, is_quarter, parse_quarter, spellings
 from indexpanel.sources.files import is_empty, rejected, with_records
 from indexpanel.sources.tables import load
 
@@ -39,12 +40,7 @@ def _period(record: Column) -> Column:
     return parse_quarter(F.get(record, 0))
 
 
-def recorded_periods() -> Column:
-    """The periods of a file's data records, in file order."""
-    return F.array_compact(F.transform("records", _period))
-
-
-def first_record(*names: str) -> Column:
+def _first_record(*names: str) -> Column:
     """A file's first record that starts with one of ``names``."""
     return F.get(F.filter("records", lambda record: F.get(record, 0).isin(*names)), 0)
 
@@ -53,7 +49,7 @@ def data_records(files: DataFrame) -> DataFrame:
     """One row per data record: the file's columns and ``header``, with ``record_no``, ``period`` and ``fields``."""
     return (
         with_records(files)
-        .withColumn("header", first_record("Date", "Period"))
+        .withColumn("header", _first_record("Date", "Period"))
         .select("*", F.posexplode(F.filter("records", _is_data)).alias("record_no", "fields"))
         .withColumns({"record_no": F.col("record_no") + 1, "period": _period(F.col("fields"))})
         .drop("content", "records")
@@ -85,20 +81,18 @@ def preambles(files: DataFrame) -> DataFrame:
     return with_records(files).select(
         "file_id",
         field(F.get("records", 0), 1).alias("title"),
-        field(first_record("Notes"), 2).alias("notes"),
-        field(first_record("Unit"), 2).alias("unit"),
-        recorded_periods().alias("periods"),
+        field(_first_record("Notes"), 2).alias("notes"),
+        field(_first_record("Unit"), 2).alias("unit"),
+        evaluated_once(F.array_compact(F.transform("records", _period))).alias("periods"),
     )
 
 
 def problem(anchor: str | None = None) -> Column:
-    """Say why a file with ``records`` is unusable, or null. With ``anchor``, it must hold that quarter."""
-    reason = F.when(is_empty(), "empty").when(~F.exists("records", _is_data), "unreadable")
-    if anchor:
-        return reason.when(~F.array_contains(recorded_periods(), ordinal(anchor)), "missing_anchor")
-    return reason
+    """Say why a file is unusable, or null. With ``anchor``, it must hold that quarter."""
+    reason = F.when(is_empty(), "empty").when(~has_record("content", ANY_QUARTER), "unreadable")
+    return reason.when(~has_record("content", spellings(anchor)), "missing_anchor") if anchor else reason
 
 
 def unusable(files: DataFrame, anchor: str | None = None) -> DataFrame:
     """Quarantine entries for the files that have a :func:`problem`."""
-    return rejected(with_records(files), problem(anchor))
+    return rejected(files, problem(anchor))

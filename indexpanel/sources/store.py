@@ -13,7 +13,7 @@ no longer read and can be left to a retention policy. A table takes one writer a
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -87,7 +87,9 @@ class StoredTable:
             rows = replace_by_key(rows, [restrict(self._scan(version, self.schema)) for version in run], keys)
         return rows
 
-    def overwrite(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options) -> Version:
+    def overwrite(
+        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
+    ) -> Version:
         """Replace the table. ``options`` go to Spark's writer."""
         return self._write(rows, (), file_format, partition_by, options)
 
@@ -103,13 +105,18 @@ class StoredTable:
             self.overwrite(self.read())
         return self._scan(written, rows.schema)
 
-    def _attempts(self) -> list[Version]:
+    def obsolete(self) -> list[str]:
+        """List the folders that new readers no longer need, for a retention job to clear."""
+        oldest_in_use = min((version.number for version in self.current()), default=0)
+        return [version.folder for version in sorted(self._attempts()) if version.number < oldest_in_use]
+
+    def _attempts(self) -> Iterator[Version]:
         """All writes, finished or not."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path)))
-        return [
-            Version(int(name[1]), () if name[2] == _WHOLE_TABLE else tuple(name[2].split("-")), name[3], f"{self.path}/{name[0]}")
-            for name in names
-        ]
+        for name in filesystem.list_names(self.spark, self.path):
+            if match := _FOLDER_NAME.fullmatch(name):
+                number, scope, file_format = match.groups()
+                keys = () if scope == _WHOLE_TABLE else tuple(scope.split("-"))
+                yield Version(int(number), keys, file_format, f"{self.path}/{name}")
 
     def _scan(self, version: Version, schema: StructType | str | None) -> DataFrame:
         # With a null marker that never occurs, a bare empty field is still null but a quoted one is empty text.
@@ -140,7 +147,9 @@ class JobOutput:
     def table(self, name: str, schema: StructType | str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}", schema)
 
-    def publish(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace a table and return it as read back."""
         table = self.table(name)
         table.overwrite(rows, file_format, partition_by)

@@ -87,7 +87,8 @@ def problem() -> Column:
 
     @F.arrow_udf("string")
     def check(contents: pa.Array, kinds: pa.Array) -> pa.Array:
-        decoded = (_file_rows(content.as_py(), kind.as_py(), all_sheets=False) for content, kind in zip(contents, kinds))
+        files = zip(contents, kinds)
+        decoded = (_file_rows(content.as_py(), kind.as_py(), all_sheets=False) for content, kind in files)
         return pa.array([rows[0][0] if rows else None for rows in decoded], pa.string())
 
     return check("content", "kind")

@@ -9,7 +9,7 @@ from indexpanel.functions.periods import in_years, quarter
 from indexpanel.model import PANEL_BASE_YEAR
 from indexpanel.operators.rebase import rebase
 from indexpanel.sources import releases
-from indexpanel.sources.files import is_empty, with_records
+from indexpanel.sources.files import is_empty
 from indexpanel.sources.store import JobOutput
 from indexpanel.streaming.runner import append_to, catch_up, read_stream, upsert_into
 
@@ -35,8 +35,7 @@ def stream_release_ingest(
 
     files = _productivity_files(output, data_dir)
     newest_usable = (
-        with_records(files)
-        .where(releases.problem().isNull())
+        files.where(releases.problem().isNull())
         .groupBy(*keys)
         .agg(F.max(F.struct("released_on", "file_id", "content")).alias("file"))
         .select(*keys, "file.*")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,6 +29,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def read_stream(output: JobOutput, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
@@ -82,14 +85,23 @@ def with_stored_series(batch: DataFrame, table: StoredTable, keys: Keys) -> Data
 
 def catch_up(spark: SparkSession, *sinks: DataStreamWriter) -> None:
     """Run the sinks side by side over all input that has arrived. If one fails, the others are stopped."""
-    queries, borrowed = [], set_defaults(spark, _STATE_ON_DISK)
-    try:
-        for sink in sinks:
-            queries.append(sink.trigger(availableNow=True).start())
+    with ExitStack() as running:
+        queries = []
+        with _state_on_disk(spark):
+            for sink in sinks:
+                queries.append(sink.trigger(availableNow=True).start())
+                running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-        for name in borrowed:
-            spark.conf.unset(name)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the caller's session is changed only for that moment."""
+    with _STARTING:
+        borrowed = set_defaults(spark, _STATE_ON_DISK)
+        try:
+            yield
+        finally:
+            for name in borrowed:
+                spark.conf.unset(name)

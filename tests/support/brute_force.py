@@ -175,7 +175,8 @@ def harmonise_period_wide(data_dir):
 
 def contribution_table(data_dir):
     for country, sheet in newest_sheets(data_dir, "contributions"):
-        rows = [(number(row.get(2)), row.get(1), no, number(row.get(3))) for no, row in sorted(sheet.items()) if no >= 13]
+        body = [(row_no, cells) for row_no, cells in sorted(sheet.items()) if row_no >= 13]
+        rows = [(number(cells.get(2)), cells.get(1), row_no, number(cells.get(3))) for row_no, cells in body]
         rows = sorted([row for row in rows if None not in row][1:])
         for position, (share, industry, _, size) in enumerate(rows, start=1):
             largest = max(row[3] for row in rows)
@@ -200,7 +201,8 @@ def gdp_growth_table(data_dir):
     for country, sheet in newest_sheets(data_dir, "gdp"):
         columns = {text: column for column, text in sorted(sheet.get(1, {}).items(), reverse=True)}
         if "Quarter" in columns and "GDP" in columns:
-            rows = [(row.get(columns["Quarter"]), row.get(columns["GDP"])) for no, row in sorted(sheet.items()) if no > 1]
+            body = [cells for row_no, cells in sorted(sheet.items()) if row_no > 1]
+            rows = [(cells.get(columns["Quarter"]), cells.get(columns["GDP"])) for cells in body]
             for position, (quarter, text) in enumerate(filter(any, rows), start=1):
                 yield country, position, quarter, number(text)
 
@@ -289,7 +291,8 @@ def autocorrelated_trend(data_dir):
             for _ in range(100):
                 error = values - design @ line
                 divisor = error[:-1] @ error[:-1]
-                before, rho = rho, float(np.clip(error[1:] @ error[:-1] / divisor, -0.99, 0.99)) if divisor >= 1e-12 else 0.0
+                estimate = error[1:] @ error[:-1] / divisor if divisor >= 1e-12 else 0
+                before, rho = rho, float(np.clip(estimate, -0.99, 0.99))
                 line = np.linalg.lstsq(design[1:] - rho * design[:-1], values[1:] - rho * values[:-1])[0]
                 if abs(rho - before) < 1e-10:
                     break

@@ -10,7 +10,19 @@ import random
 from datetime import datetime, timedelta
 
 from indexpanel.model import GVA, PER_HOUR, PER_WORKER, TOTAL
-from tests.support.tables import ABSENT, Raw, Tables, csv_text, gva, landed, productivity, selection, series, workbook, years
+from tests.support.tables import (
+    ABSENT,
+    Raw,
+    Tables,
+    csv_text,
+    gva,
+    landed,
+    productivity,
+    selection,
+    series,
+    workbook,
+    years,
+)
 
 COUNTRIES = [
     "UK",
@@ -51,7 +63,8 @@ class _Mess(random.Random):
         return self.sample(rows, len(rows))
 
     def quarter_text(self, period: int) -> str:
-        forms = ["{0} Q{1}", "{0}-Q{1}", "Q{1} {0}", "  Q{1} {0} "] * 6 + ["{0}-q{1}", "{0} Q5", "{0}", "", "{0} Q{1}\n"]
+        bad_forms = ["{0}-q{1}", "{0} Q5", "{0}", "", "{0} Q{1}\n"]
+        forms = ["{0} Q{1}", "{0}-Q{1}", "Q{1} {0}", "  Q{1} {0} "] * 6 + bad_forms
         return self.choice(forms).format(period // 4, period % 4 + 1)
 
     def number_text(self, low: float = 95, high: float = 105) -> str:
@@ -79,11 +92,13 @@ def _panels(mess: _Mess, tables: Tables) -> None:
     for country in COUNTRIES:
         for industry in [TOTAL, *mess.sample(INDUSTRIES[1:], mess.randrange(3))]:
             for variable in mess.sample([GVA, PER_HOUR, PER_WORKER], mess.choice([2, 3, 3, 3])):
-                quarterly += series(country, f"{mess.choice([2006, 2006, 2008])} Q1", mess.levels(71), industry, variable)
+                start = f"{mess.choice([2006, 2006, 2008])} Q1"
+                quarterly += series(country, start, mess.levels(71), industry, variable)
         for variable in ("GDP per hour worked", "Other"):
             annual += years(mess.choice([country] * 3 + [f" {country}"]), 2009, mess.levels(16), variable)
     quarterly += series("All null", "2019 Q1", [None] * 8) + series("Flat", "2005 Q1", [50.0] * 80)
-    quarterly += series("Flat", "2005 Q1", [50.0] * 8, INDUSTRIES[1], GVA) + series("Alone", "1997 Q1", [7.0, 7.5, 7.25])
+    quarterly += series("Flat", "2005 Q1", [50.0] * 8, INDUSTRIES[1], GVA)
+    quarterly += series("Alone", "1997 Q1", [7.0, 7.5, 7.25])
     tables.add("quarterly_panel", *mess.with_repeats(quarterly)).add("annual_panel", *mess.with_repeats(annual))
 
 
@@ -118,16 +133,18 @@ def _feeds(mess: _Mess, tables: Tables) -> None:
         rows = []
         for _ in range(700):
             published = mess.choice(DAYS)
+            delay = timedelta(days=mess.choice([0, 7, 200]), microseconds=mess.randrange(2))
             row = make(
                 mess.quarter_text(mess.choice(periods)),
                 mess.choice([mess.level()] * 5 + [None, 0.0, 100.0, -3.0]),
                 published,
                 fetch_id=mess.randrange(4),
-                fetched_at=datetime.fromisoformat(published) + timedelta(mess.choice([0, 7, 200]), 0, mess.randrange(2)),
+                fetched_at=datetime.fromisoformat(published) + delay,
                 geo=mess.choice(["UK", "GB", "DE", "de ", 'Z,"Z\\']),
                 obs_flag=mess.choice([None, "", "p", "P"]),
             )
-            rows.append({**row, column: mess.choice(items), **mess.choice([{}] * 9 + [{"unit": "PCH"}, {"s_adj": "NSA"}])})
+            other_series = mess.choice([{}] * 9 + [{"unit": "PCH"}, {"s_adj": "NSA"}])
+            rows.append({**row, column: mess.choice(items), **other_series})
         rows = mess.with_repeats(rows, "obs_value")
         for part in range(3):
             tables.add(table, *rows[part::3])
@@ -141,7 +158,8 @@ def _code_lists(tables: Tables) -> None:
     rules += [(5, "country", " (old)", ""), (6, "country", "Z", "\\Z")]
     tables.add("label_rules", *[dict(zip(("rule_no", "applies_to", "old_text", "new_text"), rule)) for rule in rules])
     groups = zip([*INDUSTRIES[1:], "No members"], ["C", "BCD", "AP", "Z"])
-    tables.add("section_groups", *[{"industry": name, "section_letter": x} for name, letters in groups for x in letters])
+    members = [{"industry": name, "section_letter": letter} for name, letters in groups for letter in letters]
+    tables.add("section_groups", *members)
 
 
 def _release(mess: _Mess, kind: str) -> str:
@@ -176,23 +194,28 @@ def _labelled(mess: _Mess, dataset: str) -> str:
 
 def _workbook(mess: _Mess, kind: str) -> bytes:
     def names() -> str | None:
-        return mess.choice([*COUNTRIES[:7], None, Raw(' t="inlineStr"><is><r><t>R&amp;</t></r><r><t>D </t></r></is></c>')])
+        two_runs = Raw(' t="inlineStr"><is><r><t>R&amp;</t></r><r><t>D </t></r></is></c>')
+        return mess.choice([*COUNTRIES[:7], None, two_runs])
 
     notes = {"Notes & terms": {1: ["Made up"]}}
     if kind == "divisions":
-        headers = ["A to T (all) ", "A to T again", "A", "B ", "C", "Part of C", " Part of C", "Part of P", "D", "D", None]
+        headers = ["A to T (all) ", "A to T again", "A", "B ", "C", "D", "D", None]
+        headers += ["Part of C", " Part of C", "Part of P"]
         headers = mess.sample(headers, 9)
         rows = [[mess.quarter_text(period), *[mess.cell() for _ in headers]] for period in mess.periods([2018, 2021])]
-        sheet = {mess.choice([5] * 8 + [4]): ["SIC 2007 section", *headers], 7: ["2020 Q1", 1, 2], **dict(enumerate(rows, 8))}
+        sheet = {mess.choice([5] * 8 + [4]): ["SIC 2007 section", *headers], 7: ["2020 Q1", 1, 2]}
+        sheet.update(enumerate(rows, 8))
         return workbook({**notes, mess.choice(["Table_23"] * 5 + ["Table 23"]): sheet})
     if kind == "sectors":
         periods = [1996 * 4 + 3, *mess.periods([2018, 2021])]
         measures = ["Real value-added output", "Output per worker", "Labor productivity", "Hours worked", None]
         rows = [["Sector", "Basis", "Measure", "Units", *map(mess.quarter_text, periods)]]
         for measure in mess.choices(measures, k=mess.choice([2, 8])):
-            sector, units = mess.choice(["Business sector"] * 4 + ["Farms"]), mess.choice(["Index (2017=100)"] * 4 + ["%"])
+            sector = mess.choice(["Business sector"] * 4 + ["Farms"])
+            units = mess.choice(["Index (2017=100)"] * 4 + ["%"])
             rows.append([sector, None, measure, units, *[mess.cell() for _ in periods]])
-        return workbook({**notes, mess.choice(["Quarterly"] * 5 + ["quarterly"]): dict(enumerate(rows, mess.choice([3, 4])))})
+        sheet = dict(enumerate(rows, mess.choice([3, 4])))
+        return workbook({**notes, mess.choice(["Quarterly"] * 5 + ["quarterly"]): sheet})
     if kind == "gdp":
         header = mess.choice([["Quarter", "GDP"], ["Quarter", "gdp", "GDP"], ["Quarter", "GDP "]])
         rows = [header, *[[mess.choice([None, mess.quarter_text(8100)]), mess.cell(), mess.cell()] for _ in range(15)]]

@@ -16,7 +16,10 @@ from tests.support.compare import rows_of
 from tests.support.tables import productivity_release, workbook, years
 
 # A made-up download in the SDMX-CSV layout.
-DOWNLOAD = "DATAFLOW,unit,s_adj,na_item,geo,TIME_PERIOD,OBS_VALUE\nX,I20,SCA,RLPR_HW,AA,2020-Q1,80\nX,I20,SCA,RLPR_HW,AA,2020-Q2,100\n"
+DOWNLOAD = """DATAFLOW,unit,s_adj,na_item,geo,TIME_PERIOD,OBS_VALUE
+X,I20,SCA,RLPR_HW,AA,2020-Q1,80
+X,I20,SCA,RLPR_HW,AA,2020-Q2,100
+"""
 
 
 def put(inbox: Path, name: str, content: str | bytes, modified: int = 86_400) -> None:
@@ -37,21 +40,24 @@ def test_files_land_once_and_corrections_land_again(spark, tmp_path):
     put(inbox, name, "second", modified=90_000)
     assert land(spark, str(inbox), data_dir) == {"release_files": 1, "workbook_files": 0, "coded_productivity": 0}
 
-    assert sorted(rows_of(load(spark, data_dir, "release_files"), "file_id", "country", "file_name", "landed_at", "content")) == [
+    releases = load(spark, data_dir, "release_files")
+    assert sorted(rows_of(releases, "file_id", "country", "file_name", "landed_at", "content")) == [
         (1, "007", "per hour.csv", datetime(1970, 1, 2), "first é"),
         (2, "007", "per hour.csv", datetime(1970, 1, 2, 1), "second"),
     ]
     assert rows_of(load(spark, data_dir, "workbook_files"), "content") == [(workbook({"S": {}}),)]
     observations = rows_of(load(spark, data_dir, "coded_productivity"), "last_update", "time_period", "obs_value")
     assert sorted(observations) == [(datetime(2025, 2, 1), "2020-Q1", 80), (datetime(2025, 2, 1), "2020-Q2", 100)]
-    assert rows_of(JobOutput(spark, data_dir).quarantined("coded_productivity_downloads"), "file_name") == [("bad.csv",)]
+    rejected = JobOutput(spark, data_dir).quarantined("coded_productivity_downloads")
+    assert rows_of(rejected, "file_name") == [("bad.csv",)]
 
 
 @pytest.mark.usefixtures("spark")
 def test_land_then_build_then_select(tmp_path, tables, out_dir, capsys):
     inbox = tmp_path / "inbox"
     for kind in ("per_hour", "per_worker"):
-        put(inbox, f"release_files/country=UK/kind={kind}/released_on=2025-02-01/a.csv", productivity_release("2020 Q1", [50, 55]))
+        folder = f"release_files/country=UK/kind={kind}/released_on=2025-02-01"
+        put(inbox, f"{folder}/a.csv", productivity_release("2020 Q1", [50, 55]))
     put(inbox, "coded_productivity/released_on=2025-02-01/a.csv", DOWNLOAD)
 
     main(["land", str(inbox), "--data", tables.path])

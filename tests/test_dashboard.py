@@ -19,7 +19,8 @@ def test_the_base_year_and_the_previous_quarter_may_lie_outside_the_range(spark,
     tables.add("quarterly_panel", *series("UK", "2019 Q1", [40.0, 50.0, 50.0, 60.0, 75.0]))
     last_quarter = {"range_from": 2020.0, "range_to": 2020.0, "base_year": 2019, "yoy_quarter": 1}
     views = enumerate(["level", "QoQ", "YoY"])
-    tables.add("selections", *[selection(number, ["UK", "UK"], view_mode=view, **last_quarter) for number, view in views])
+    requests = [selection(number, ["UK", "UK"], view_mode=view, **last_quarter) for number, view in views]
+    tables.add("selections", *requests)
     assert_same_rows(
         dashboard.query_quarterly(spark, tables.path).select("selection_id", "quarter", "value", "growth_pct"),
         [(0, "2020 Q1", 150.0, None), (1, "2020 Q1", 150.0, 25.0), (2, "2020 Q1", 150.0, 87.5)],
@@ -35,7 +36,8 @@ def test_a_single_year_is_widened_to_two(spark, tables, year, expected):
 
 def test_without_a_base_year_values_stay_as_stored(spark, tables):
     tables.add("quarterly_panel", *series("UK", "2020 Q1", [40.0]))
-    assert rows_of(dashboard.query_quarterly(spark, tables.path, selection=Selection(base_year=None)), "value") == [(40,)]
+    answer = dashboard.query_quarterly(spark, tables.path, selection=Selection(base_year=None))
+    assert rows_of(answer, "value") == [(40,)]
 
 
 def test_one_selection_is_answered_as_it_is_in_a_batch(spark, sample_root):
@@ -83,6 +85,7 @@ def test_each_industry_slice_can_be_read_alone(spark, tables, out_dir):
     tables.add("section_groups", *[{"industry": name, "section_letter": x} for name in industries[1:] for x in "AB"])
     tables.add("quarterly_panel", *[series("UK", "2020 Q1", [1.0], name, GVA)[0] for name in [*industries, "Unlisted"]])
     dashboard.split_by_industry(spark, tables.path, out_dir)
-    assert_same_rows(dashboard.split_by_industry(spark, tables.path, out_dir), [(name, 1, 1, 1.0) for name in industries])
+    second_run = dashboard.split_by_industry(spark, tables.path, out_dir)
+    assert_same_rows(second_run, [(name, 1, 1, 1.0) for name in industries])
     slices = Path(JobOutput(spark, out_dir).table("industry_slices").current()[0].folder).glob("slice=*")
     assert sorted(pq.read_table(folder)["industry"].to_pylist() for folder in slices) == sorted([x] for x in industries)

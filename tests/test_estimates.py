@@ -69,7 +69,8 @@ def test_clusters_are_tight_and_repeatable(spark, sample_dir):
     assert names.tolist() == sorted(paths) and set(numbers) == set(range(6))
 
     matrix = np.array([paths[name] for name in names])
-    to_means = np.array([np.linalg.norm(matrix - matrix[numbers == number].mean(axis=0), axis=1) for number in range(6)])
+    means = [matrix[numbers == number].mean(axis=0) for number in range(6)]
+    to_means = np.array([np.linalg.norm(matrix - mean, axis=1) for mean in means])
     assert distances == pytest.approx(to_means[numbers, np.arange(len(names))], abs=1e-9)
     assert (to_means.argmin(axis=0) == numbers).mean() >= 0.98
     assert (distances**2).sum() <= 0.75 * ((matrix - matrix.mean(axis=0)) ** 2).sum()
@@ -95,7 +96,8 @@ def test_growth_quantiles_are_within_one_per_cent_of_their_rank(spark, sample_di
     for variable, quarter, count, *quantiles in found:
         ordered = sorted(figures[variable, quarter])
         for share, value in zip((0.1, 0.5, 0.9), quantiles):
-            low, high = np.clip([np.floor((share - 0.01) * count), np.ceil((share + 0.01) * count)], 1, count).astype(int)
+            ranks = np.floor((share - 0.01) * count), np.ceil((share + 0.01) * count)
+            low, high = np.clip(ranks, 1, count).astype(int)
             assert ordered[low - 1] - 1e-9 <= value <= ordered[high - 1] + 1e-9
 
 
@@ -161,7 +163,8 @@ def test_a_prediction_ignores_what_was_not_yet_known(spark, sample_root, tables,
     original = str(sample_root / "sf0.001")
     rows = brute_force.read(original, "quarterly_panel")
     for row in rows:
-        if row["value"] and (row["quarter"] > 2023 or (row["quarter"] == 2023 and row["variable"] != known_in_the_quarter)):
+        was_known = row["quarter"] < 2023 or (row["quarter"] == 2023 and row["variable"] == known_in_the_quarter)
+        if row["value"] and not was_known:
             row["value"] *= 1.03
 
     def first_predictions(data_dir: str):
@@ -196,4 +199,5 @@ def test_effects_are_fitted_within_parts_of_the_panel_that_share_no_quarter(spar
     early = series("Aland", "2000 Q1", [100.0, 101.0, 103.0, 102.0]) + series("Bland", "2000 Q3", [50.0, 52.0, 51.0])
     late = series("Cland", "2010 Q1", [10.0, 11.0, 11.5]) + series("Dland", "2015 Q1", [10.0, 10.4])
     tables.add("quarterly_panel", *early, *late)
-    assert_same_rows(trends.country_quarter_effects(spark, tables.path), brute_force.country_quarter_effects(tables.path))
+    expected = brute_force.country_quarter_effects(tables.path)
+    assert_same_rows(trends.country_quarter_effects(spark, tables.path), expected)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from indexpanel.functions import labels, numbers, periods
-from indexpanel.functions.csv_text import csv_records
+from indexpanel.functions.csv_text import csv_records, has_record
 from tests.support.tables import csv_text
 
 
@@ -47,7 +47,8 @@ def test_labels_and_decimal_years_round_trip(spark):
 
 
 def test_only_finite_decimal_text_is_a_number(spark):
-    assert evaluate(spark, numbers.parse_number, ["12", " -0.5 ", "2E-3", "1e-05", ".5"]) == [12, -0.5, 0.002, 1e-5, 0.5]
+    texts = ["12", " -0.5 ", "2E-3", "1e-05", ".5"]
+    assert evaluate(spark, numbers.parse_number, texts) == [12, -0.5, 0.002, 1e-5, 0.5]
     others = ["", "N.A.", "..", "[x]", "NaN", "#N/A", "1,024.5", "Infinity", "1d", "0x1p3", "1e999", "5\n", "-", None]
     assert evaluate(spark, numbers.parse_number, others) == [None] * len(others)
 
@@ -82,8 +83,16 @@ def test_any_csv_file_is_read_as_it_was_written(spark, files):
     assert evaluate(spark, csv_records, texts) == [records for records, _ in files]
 
 
+def test_looking_for_a_record_agrees_with_splitting_on_any_text(spark):
+    random = np.random.default_rng(0)
+    texts = ["".join(random.choice(list('aab,""\r\n\n'), size=random.integers(14))) for _ in range(5000)]
+    expected = [any(record[0] == "a" for record in records) for records in evaluate(spark, csv_records, texts)]
+    assert evaluate(spark, lambda text: has_record(text, "a"), texts) == expected
+
+
 def test_damaged_and_huge_csv_files_are_still_split(spark):
     # Made-up damage: a stray quote, a cut-off field, a byte-order mark and blank lines.
-    texts = ['5" disk,b\nc,d', 'a,"cut\noff', '\N{BYTE ORDER MARK}"a"\r\n\r\nb\n', '"' + 'line "" \n' * 200_000 + '",end']
+    huge = '"' + 'line "" \n' * 200_000 + '",end'
+    texts = ['5" disk,b\nc,d', 'a,"cut\noff', '\N{BYTE ORDER MARK}"a"\r\n\r\nb\n', huge]
     expected = [[['5" disk', "b"], ["c", "d"]], [["a", "cut\noff"]], [["a"], ["b"]], [['line " \n' * 200_000, "end"]]]
     assert evaluate(spark, csv_records, texts) == expected

@@ -75,7 +75,7 @@ def test_upserts_with_different_keys_apply_in_order_and_survive_compaction(spark
     expected = [("a", 9, 4), ("b", 1, 1), ("b", 2, 3)]
     assert_same_rows(table.read(), expected)
     table.upsert(_rows(spark, ("c", 1, 5)), ["name"])
-    assert len(table.current()) == 1
+    assert (len(table.current()), len(table.obsolete())) == (1, 5)
     assert_same_rows(table.read(), [*expected, ("c", 1, 5)])
     assert snapshot.count() == 3
 

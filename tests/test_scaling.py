@@ -16,6 +16,7 @@ from indexpanel.operators.ranking import rank_within
 from indexpanel.operators.rebase import rebase_rows
 from indexpanel.operators.selections import Selection
 from indexpanel.plans import build, dashboard
+from tests.support.brute_force import expected_rows
 from tests.support.compare import assert_same_rows, rows_of
 
 # Thresholds under which a few megabytes behave as terabytes would: nothing is broadcast, and hot partitions are split.
@@ -41,7 +42,8 @@ def configured(spark, settings: dict[str, str]):
 
 
 def plan_of(result) -> str:
-    with configured(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}), redirect_stdout(io.StringIO()) as text:
+    text = io.StringIO()
+    with configured(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}), redirect_stdout(text):
         result.explain()
     return text.getvalue().split("== Initial Plan ==")[0]
 
@@ -82,11 +84,26 @@ def test_ranks_are_exact_when_a_group_spans_many_partitions(spark, hot_rows):
     assert sorted(ranked) == sorted(rows_of(expected))
 
 
-@pytest.mark.parametrize("name", ["query_quarterly", "compare_selections", "attach_series", "growth_league", "sort_pinned"])
-def test_results_do_not_depend_on_broadcasting(spark, messy_dir, name):
-    expected = rows_of(JOBS[name](spark, messy_dir))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "query_quarterly",
+        "compare_selections",
+        "attach_series",
+        "gap_to_benchmark",
+        "quarterly_league",
+        "growth_league",
+        "validate_feed_rows",
+        "harmonise_coded_gva",
+        "upsert_quarterly_panel",
+    ],
+)
+def test_results_do_not_depend_on_broadcasting(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr("indexpanel.operators.joins.BROADCAST_BYTES", -1)
     with configured(spark, AS_IF_LARGE):
-        assert_same_rows(JOBS[name](spark, messy_dir), expected)
+        result = JOBS[name](spark, messy_dir)
+        assert_same_rows(result, expected_rows(name, messy_dir))
+        assert "Broadcast" not in plan_of(result)
 
 
 @pytest.mark.parametrize(

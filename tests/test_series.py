@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from indexpanel.operators.growth import with_bridged_growth, with_growth
 from indexpanel.operators.rebase import rebase, rebase_rows
-from indexpanel.operators.reshape import calendar_of, densify, interpolate, to_long, to_wide_mean
+from indexpanel.operators.reshape import densify, interpolate, to_long, to_wide_mean
 from indexpanel.operators.series import collapse_repeats
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import ABSENT
@@ -82,7 +82,8 @@ def test_calendar_growth_stops_at_gaps_and_bridged_growth_crosses_them(spark):
     panel = frame(spark, gap=[100, ABSENT, 121], null=[100, None, 121], zero=[0, 5], plain=[200, 210])
     same = {"zero": [None, None], "plain": [None, 5]}
     assert values_of(with_growth(panel, KEY), "growth_pct") == {"gap": [None] * 2, "null": [None] * 3, **same}
-    assert values_of(with_bridged_growth(panel, KEY), "growth_pct") == {"gap": [None, 21], "null": [None, 0, 21], **same}
+    bridged = with_bridged_growth(panel, KEY)
+    assert values_of(bridged, "growth_pct") == {"gap": [None, 21], "null": [None, 0, 21], **same}
 
 
 def test_interpolation_fills_the_inside_only(spark):
@@ -94,7 +95,7 @@ def test_interpolation_fills_the_inside_only(spark):
 def test_a_dense_panel_has_only_the_periods_that_occur(spark):
     panel = frame(spark, a=[None], b=[ABSENT, ABSENT, 2])
     expected = [("a", 0, None, True), ("a", 2, None, False), ("b", 0, None, False), ("b", 2, 2.0, True)]
-    assert_same_rows(densify(panel, KEY, calendar_of(panel)), expected)
+    assert_same_rows(densify(panel, KEY), expected)
 
 
 def test_wide_and_long_are_inverses(spark):
@@ -104,7 +105,7 @@ def test_wide_and_long_are_inverses(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(panel=st.dictionaries(st.sampled_from("abcdefgh"), st.lists(st.floats(1, 1000), min_size=8, max_size=20), min_size=1))
+@given(panel=st.fixed_dictionaries(dict.fromkeys("abcdefgh", st.lists(st.floats(1, 1000), min_size=8, max_size=20))))
 def test_an_earlier_rebase_affects_neither_a_later_one_nor_growth(spark, panel):
     def outcome(series):
         return with_growth(rebase(series, KEY, F.col("period").between(4, 7)), KEY)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from indexpanel.plans import build, harmonise, ingest, quality, rebasing, releases, report, reshaping
+from indexpanel.plans import build, feed_checks, file_checks, harmonise, ingest, rebasing, releases, report, reshaping
 from indexpanel.sources.feeds import GVA_FEED
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import load
@@ -24,7 +24,8 @@ def test_a_note_that_looks_like_data_is_not_data(spark, tables, out_dir, quarant
     tables.add("release_files", *[landed(number, "per_hour", text) for number, text in enumerate(files)])
     expected = [(0, 1, 2, "Output", "2020 Q1", 1.5), (0, 1, 3, "Labour", "2020 Q1", None)]
     assert_same_rows(ingest.scan_release_csv(spark, tables.path, out_dir), expected)
-    assert quarantined("releases", "file_id", "reason") == [(1, "empty"), (2, "empty"), (3, "unreadable"), (4, "unreadable")]
+    reasons = {1: "empty", 2: "empty", 3: "unreadable", 4: "unreadable"}
+    assert quarantined("releases", "file_id", "reason") == list(reasons.items())
 
 
 def test_a_broken_newest_release_is_not_replaced_by_an_older_one(spark, tables, out_dir, quarantined):
@@ -123,7 +124,7 @@ def test_feed_rows_are_accepted_or_quarantined(spark, tables, out_dir, quarantin
     rows = [gva("2020-Q1", 1.0), gva("2020-Q1", 1.0), gva("2020-Q2", 2.0), gva("Q2 2020", 3.0), gva("2020-Q2", None)]
     tables.add("coded_gva", *rows, gva("2020-Q5", 4.0), gva("1996-Q4", 5.0), gva("bad", 6.0, unit="PCH"))
     counts = {"ok": 2, "conflict": 2, "no_value": 1, "bad_period": 1, "out_of_range": 1, "other_series": 1}
-    assert dict(rows_of(quality.validate_feed_rows(spark, tables.path, out_dir), "status", "row_count")) == counts
+    assert dict(rows_of(feed_checks.validate_feed_rows(spark, tables.path, out_dir), "status", "row_count")) == counts
     accepted = JobOutput(spark, out_dir).table("checked_rows").read().where("status = 'ok'")
     assert rows_of(accepted, "obs_value") == [(1,), (1,)]
     assert quarantined("coded_gva", "obs_value", "status") == [(2, "conflict"), (3, "conflict"), (4, "bad_period")]
@@ -131,6 +132,14 @@ def test_feed_rows_are_accepted_or_quarantined(spark, tables, out_dir, quarantin
     assert quarantined("coded_gva", "obs_value", "reason") == [(4, "bad_period")]
 
 
+def test_a_code_with_two_labels_stops_the_job(spark, tables):
+    tables.add("coded_gva", gva("2020-Q1", 1.0)).add("area_codes", *[{"code": "AA", "label": "Aland"}] * 2)
+    assert rows_of(harmonise.harmonise_coded_gva(spark, tables.path)) == [("2020 Q1", "Aland", "C", "GVA", 1)]
+    tables.add("area_codes", {"code": "AA", "label": "Bland"})
+    with pytest.raises(Exception, match="several labels for AA"):
+        harmonise.harmonise_coded_gva(spark, tables.path).collect()
+
+
 def test_all_rows_of_a_repeated_quarter_are_quarantined(spark, tables, out_dir, quarantined):
     tables.add("quarterly_panel", *series("A", "2020 Q1", [1.0, 2.0]), *series("A", "2020 Q2", [2.0]))
     wide = reshaping.quarters_to_wide(spark, tables.path, out_dir)
@@ -169,6 +178,6 @@ def test_drifted_area_names_are_matched_on_the_strongest_evidence(spark, tables)
     }
     records = [f"{record},2020,1" for record in [*suggestions, "RU,Ruritania", ",RU", "RU,"]]
     content = "\n".join(["REF_AREA,Reference area,TIME_PERIOD,OBS_VALUE", *records])
-    found = quality.suggest_area_matches(spark, tables.add("labelled_files", landed(1, "gdp_growth", content)).path)
+    found = file_checks.suggest_area_matches(spark, tables.add("labelled_files", landed(1, "gdp_growth", content)).path)
     expected = [(record.split(",")[1], 1, *suggestion) for record, suggestion in suggestions.items()]
     assert_same_rows(found.drop("similarity"), expected)
