@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
@@ -17,12 +18,16 @@ from indexpanel.runtime import create_session
 from indexpanel.sources.landing import land
 from indexpanel.sources.store import JobOutput
 
+logger = logging.getLogger(__name__)
+
 _PREVIEW_ROWS = 40
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("indexpanel").setLevel(logging.INFO)
     options.command(options, parser)
 
 
@@ -44,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[data, result], help="run a job")
     run.add_argument("job")
     run.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a job parameter")
+    run.add_argument("--no-result", action="store_true", help="for a job that stores its own tables: store only those")
     run.set_defaults(command=_run)
 
     select = commands.add_parser("select", parents=[data, result], help="answer one dashboard selection")
@@ -95,10 +101,17 @@ def _run(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     settings = dict(options.set)
     if unknown := settings.keys() - _parameters(options.job, parser).keys():
         parser.error(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
-    job = JOBS[options.job]
-    if "out_dir" in inspect.signature(job).parameters:
-        settings["out_dir"] = options.out
-    _deliver(job(create_session(options.master), options.data, **settings), options.job, options)
+    job, spark = JOBS[options.job], create_session(options.master)
+    if "out_dir" not in inspect.signature(job).parameters:
+        _deliver(job(spark, options.data, **settings), options.job, options)
+        return
+    output = JobOutput(spark, options.out)
+    result = job(spark, options.data, output.path, **settings)
+    for source, count in output.quarantine_counts().items():
+        if count:
+            logger.warning("%d in quarantine from %s", count, source)
+    if not options.no_result:
+        _deliver(result, options.job, options)
 
 
 def _select(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexpanel.functions.labels import apply_rules
+from indexpanel.operators.joins import join_summary
 
 
 def rules_for(label_rules: DataFrame, column: str) -> Column:
@@ -27,10 +28,11 @@ def recode(rows: DataFrame, code: str, name: str, code_list: DataFrame, rules: C
     labels = _unique_labels(code_list)
     if rules is not None:
         rows, labels = rows.withColumn("_rules", rules), labels.withColumn("_rules", rules)
+    labels = labels.select(F.col("code").alias(code), shortened("label").alias("_label"))
     return (
-        rows.join(labels.select("_code", shortened("_label").alias("_label")), F.col(code) == F.col("_code"), "left")
+        join_summary(rows, labels, [code], "left")
         .withColumn(name, F.coalesce("_label", shortened(code)))
-        .drop("_code", "_label", "_rules")
+        .drop("_label", "_rules")
     )
 
 
@@ -38,4 +40,4 @@ def _unique_labels(code_list: DataFrame) -> DataFrame:
     """Fail on a code with two labels, which would otherwise double its rows without a sign."""
     conflict = F.raise_error(F.concat(F.lit("The code list has several labels for "), F.col("code")))
     label = F.when(F.min("label") != F.max("label"), conflict).otherwise(F.min("label"))
-    return code_list.groupBy("code").agg(label.alias("_label")).withColumnRenamed("code", "_code")
+    return code_list.groupBy("code").agg(label.alias("label"))

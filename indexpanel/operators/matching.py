@@ -6,6 +6,8 @@ key, and an equi-join does the rest.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ _QUALIFIER = r"(?s)(?:,|\(|\[|\s\p{Pd}\s).*"
 # Short names differ in one letter without being related, like Iran and Iraq.
 _SHORTEST_MISSPELLING = 8
 
+# Latin and Greek letters with accents, and the same letters without them.
+_ACCENTED = [letter for letter in map(chr, range(0xC0, 0x400)) if unicodedata.normalize("NFD", letter) != letter]
+_UNACCENTED = [unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED]
+
 
 def suggest_labels(usage: DataFrame, code_list: DataFrame) -> DataFrame:
     """Suggest a ``label`` for each ``name`` that is neither a code nor a label of ``code_list``.
@@ -27,23 +33,16 @@ def suggest_labels(usage: DataFrame, code_list: DataFrame) -> DataFrame:
     ``usage`` counts the ``uses`` of each name with the ``code`` it came with, which may be null. The result has a row
     per unknown name, with its ``uses``, the best ``label`` or null, the ``evidence`` and the ``similarity``.
     """
-    spellings = code_list.select("label", F.explode(F.array("code", "label")).alias("name"))
+    spellings = code_list.select("label", F.explode(F.array("code", "label")).alias("name")).distinct()
     unknown = usage.join(spellings, "name", "left_anti")
 
-    # A key that several labels share points to none of them.
-    index = (
-        spellings.select("label", F.inline(_lookup_keys(F.col("name"))))
-        .union(code_list.select("label", F.inline(F.array(_key("same_code", F.col("code"))))))
-        .groupBy("strength", "key")
-        .agg(F.min("label").alias("label"), F.max("label").alias("last_label"))
-        .where((F.col("label") == F.col("last_label")) & (F.col("key") != ""))
-    )
-    probes = unknown.select(
-        "name", "uses", F.inline(F.array_append(_lookup_keys(F.col("name")), _key("same_code", F.col("code"))))
+    # A name that comes with a code of its own is another area, however much it looks like a misspelling.
+    probes = unknown.select("*", F.inline(F.array_append(_name_keys(), _key("same_code", F.col("code"))))).where(
+        F.col("code").isNull() | (F.col("strength") != EVIDENCE.index("one_letter_off"))
     )
     distance = F.levenshtein("name", "label") / F.greatest(F.length("name"), F.length("label"), F.lit(1))
     best = (
-        join_summary(probes, index, ("strength", "key"))
+        join_summary(probes, _index(spellings, usage, code_list), ("strength", "key"))
         .groupBy("name")
         .agg(F.min(F.struct("strength", -F.col("uses"), distance.alias("distance"), "label")).alias("best"))
     )
@@ -61,21 +60,38 @@ def suggest_labels(usage: DataFrame, code_list: DataFrame) -> DataFrame:
     )
 
 
+def _index(spellings: DataFrame, usage: DataFrame, code_list: DataFrame) -> DataFrame:
+    """The ``label`` of each lookup key. A key that several labels share points to none of them.
+
+    A code that the list lacks takes the label of the known name that it has been seen with.
+    """
+    seen_codes = usage.dropna().join(spellings, "name").join(code_list, "code", "left_anti")
+    codes = code_list.unionByName(seen_codes.select("code", "label"))
+    return (
+        spellings.select("label", F.inline(_name_keys()))
+        .union(codes.select("label", F.inline(F.array(_key("same_code", F.col("code"))))))
+        .groupBy("strength", "key")
+        .agg(F.min("label").alias("label"), F.max("label").alias("last_label"))
+        .where((F.col("label") == F.col("last_label")) & (F.col("key") != ""))
+    )
+
+
 def _key(evidence: str, key: Column) -> Column:
     return F.struct(F.lit(EVIDENCE.index(evidence)).alias("strength"), key.alias("key"))
 
 
 def _letters(name: Column) -> Column:
-    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", "")
+    plain = F.translate(F.lower(name), "".join(_ACCENTED), "".join(_UNACCENTED))
+    return F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "")
 
 
-def _lookup_keys(name: Column) -> Column:
+def _name_keys() -> Column:
     """A name's letters, those of its stem, and the stem less each letter: two stems one edit apart share a key."""
 
-    def near_misses(stem: Column) -> Column:
+    def stem_keys(stem: Column) -> Column:
         cuts = F.filter(F.sequence(F.lit(0), F.length(stem)), lambda _: F.length(stem) >= _SHORTEST_MISSPELLING)
         shorter = F.transform(cuts, lambda at: _key("one_letter_off", F.overlay(stem, F.lit(""), at + 1, 1)))
         return F.array_append(shorter, _key("same_stem", stem))
 
-    stem = _letters(F.regexp_replace(name, _QUALIFIER, ""))
-    return F.array_append(F.flatten(F.transform(F.array(stem), near_misses)), _key("same_words", _letters(name)))
+    stem = _letters(F.regexp_replace("name", _QUALIFIER, ""))
+    return F.array_append(F.flatten(F.transform(F.array(stem), stem_keys)), _key("same_words", _letters(F.col("name"))))

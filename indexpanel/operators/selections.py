@@ -97,14 +97,14 @@ def answer_quarterly(selections: DataFrame, panel: DataFrame, ids: Keys = ("sele
     """Answer every quarterly selection: ``ids``, the series' keys, ``period``, ``value`` and ``growth_pct``."""
     view, period = F.col("view_mode"), F.col("period")
     lookback = first_case((view == name, quarters) for name, quarters in LOOKBACK.items() if quarters)
-    value = rebased("value", "base")
-    growth = round_half_even(percent_change(value, rebased("previous", "base")), PUBLISHED_DECIMALS)
+    value, previous = rebased(value_at(period), "base"), rebased(value_at(period - lookback), "base")
+    growth = round_half_even(percent_change("value", previous), PUBLISHED_DECIMALS)
     return (
         _with_series(requested_series(selections), ids, panel, SERIES, periods_per_year=4)
         .withColumn("period", F.explode(_periods_in_range()))
         .where((view != "YoY") | (quarter_of_year() == F.col("yoy_quarter")))
-        .withColumns({"value": value_at(period), "previous": value_at(period - lookback)})
-        .withColumns({"value": value, "growth_pct": growth})
+        .withColumn("value", evaluated_once(value))
+        .withColumn("growth_pct", evaluated_once(growth))
         .where(F.when(view == "level", F.col("value")).otherwise(F.col("growth_pct")).isNotNull())
         .select(*ids, *SERIES, "period", "value", "growth_pct")
     )

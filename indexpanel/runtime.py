@@ -38,9 +38,15 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("indexpanel").config(map={**_LAUNCH_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     set_defaults(spark, _TASK_SIZES)
+    if _is_single_machine(spark):
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of ``settings`` that the session leaves open, and return their names."""
     left_open = [name for name in settings if spark.conf.get(name, None) is None]
@@ -62,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_single_machine(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
             folder = tempfile.mkdtemp(prefix="indexpanel-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)

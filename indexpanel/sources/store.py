@@ -12,6 +12,7 @@ no longer read and can be left to a retention policy. A table takes one writer a
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from indexpanel.operators.joins import replace_by_key
 from indexpanel.runtime import new_folder
 from indexpanel.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 # Standard CSV that survives a round trip. By default Spark trims labels, escapes quotes with a backslash and cuts
 # timestamps to milliseconds. A file with quoted line breaks is read by one task, so none may grow large.
 _CSV = {
@@ -132,9 +135,11 @@ class StoredTable:
             raise ValueError(f"Can't store a table as {file_format!r} with the keys {keys}")
         writer = rows.write.options(**{**(CSV_WRITE_OPTIONS if file_format == "csv" else {}), **options})
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{name}", file_format, "errorifexists", list(partition_by) or None)
+        version = Version(number, keys, file_format, f"{self.path}/{name}")
+        writer.save(version.folder, file_format, "errorifexists", list(partition_by) or None)
+        logger.info("Wrote %s", version.folder)
         self.schema = self.schema or rows.schema
-        return Version(number, keys, file_format, f"{self.path}/{name}")
+        return version
 
 
 class JobOutput:
@@ -160,4 +165,10 @@ class JobOutput:
         self.table(f"quarantine/{name}").overwrite(rows)
 
     def quarantined(self, name: str) -> DataFrame:
-        return self.table(f"quarantine/{name}").read()
+        """Read one source's rejected input, whether a batch job replaced it or a stream appends to it."""
+        table = self.table(f"quarantine/{name}")
+        return table.read() if table.exists() else self.spark.read.parquet(table.path)
+
+    def quarantine_counts(self) -> dict[str, int]:
+        names = sorted(filesystem.list_names(self.spark, f"{self.path}/quarantine"))
+        return {name: self.quarantined(name).count() for name in names}

@@ -249,4 +249,7 @@ def fill(tables: Tables, seed: int) -> Tables:
     tables.add("labelled_files", *_files(mess, ["annual_productivity", "gdp_growth"], _labelled, BROKEN_TEXT, 16))
     broken = [None, b"", b"<html></html>", _workbook(mess, "gdp")[:-40], workbook({"S": {}}, {"xl/workbook.xml": "<a"})]
     kinds = ["divisions", "sectors", "contributions", "breakdown", "gdp"]
-    return tables.add("workbook_files", *_files(mess, kinds, _workbook, broken, 60))
+    tables.add("workbook_files", *_files(mess, kinds, _workbook, broken, 60))
+    # Some seeds leave no division workbook that is newest, readable and covers the base year.
+    sound = workbook({"Table_23": {5: ["SIC 2007 section", "A to T", "C"], 8: ["2020 Q1", 80, 90]}})
+    return tables.add("workbook_files", landed(1000, "divisions", sound, "Soundland"))

@@ -152,5 +152,5 @@ def test_streams_quarantine_bad_input_once(spark, tables, out_dir):
         JOBS["stream_latest_observations"](spark, tables.path, out_dir)
         JOBS["stream_release_ingest"](spark, tables.path, out_dir)
     output = JobOutput(spark, out_dir)
-    assert rows_of(spark.read.parquet(f"{output.path}/quarantine/streamed_coded_gva"), "reason") == [("bad_period",)]
-    assert rows_of(spark.read.parquet(f"{output.path}/quarantine/streamed_releases"), "reason") == [("empty",)]
+    assert rows_of(output.quarantined("streamed_coded_gva"), "reason") == [("bad_period",)]
+    assert rows_of(output.quarantined("streamed_releases"), "reason") == [("empty",)]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from indexpanel import runtime
 from indexpanel.catalog import JOBS
-from indexpanel.operators.joins import with_group_summary
+from indexpanel.operators.codes import recode
+from indexpanel.operators.joins import join_salted, with_group_summary
 from indexpanel.operators.ranking import rank_within
 from indexpanel.operators.rebase import rebase_rows
 from indexpanel.operators.selections import Selection
@@ -65,8 +66,9 @@ def hot_rows(spark):
     [
         lambda rows: rebase_rows(rows, ["name"], F.col("id") % 7 == 0),
         lambda rows: with_group_summary(rows, ["name"], F.max("value")),
+        lambda rows: recode(rows, "name", "label", rows.select(F.col("name").alias("code"), F.lit("x").alias("label"))),
     ],
-    ids=["rebase_rows", "with_group_summary"],
+    ids=["rebase_rows", "with_group_summary", "recode"],
 )
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, hot_rows, operator):
     with configured(spark, AS_IF_LARGE):
@@ -75,6 +77,12 @@ def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, hot_rows, ope
         assert "skew=true" in plan_of(result)
 
 
+def test_requests_for_one_key_are_dealt_over_the_cluster(spark, hot_rows):
+    joined = join_salted(hot_rows, hot_rows.groupBy("name").count(), ["name"], ["id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 150_000 and max(sizes) < 150_000 / 5
+
+
 def test_ranks_are_exact_when_a_group_spans_many_partitions(spark, hot_rows):
     order = [F.desc(F.round("value", 1)), "id"]
     group = Window.partitionBy("name")

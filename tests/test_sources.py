@@ -28,6 +28,15 @@ def test_a_note_that_looks_like_data_is_not_data(spark, tables, out_dir, quarant
     assert quarantined("releases", "file_id", "reason") == list(reasons.items())
 
 
+def test_a_release_worked_by_hand(spark, tables):
+    values = [130.3, 127.0, 137.9, 131.2, *[ABSENT] * 17, 132.8, 133.7, ".."]
+    tables.add("release_files", landed(1, "per_hour", productivity_release("2020 Q1", values)))
+    headline = releases.release_headline(spark, tables.path, base_year=2020).drop("file_id", "country", "kind")
+    assert_same_rows(headline, [("2025 Q3", 133.7, 131.6, 101.595745)], tolerance=1e-8)
+    latest = releases.growth_wide(spark, tables.path).where("quarter = '2025 Q3'").select("measure", "growth_pct")
+    assert_same_rows(latest, [("output", 0.68), ("labour", 0.0), ("productivity", 0.68)])
+
+
 def test_a_broken_newest_release_is_not_replaced_by_an_older_one(spark, tables, out_dir, quarantined):
     good = productivity_release("2020 Q1", [50, 150])
     tables.add("release_files", landed(9, "per_hour", good), landed(8, "per_worker", good))
@@ -173,10 +182,13 @@ def test_drifted_area_names_are_matched_on_the_strongest_evidence(spark, tables)
         ",Syldavia – mainland": ("Syldavia (north)", "same_stem"),
         ",Ruritenia": ("Ruritania", "one_letter_off"),
         ",Bordurria": ("Borduria", "one_letter_off"),
-        "ZZ,Iraq": (None, None),
+        ",Írán": ("Iran", "same_words"),
+        "IRN,Persia": ("Iran", "same_code"),
+        "ZZ,Ruritonia": (None, None),
+        ",Iraq": (None, None),
         ",Kongo": (None, None),
     }
-    records = [f"{record},2020,1" for record in [*suggestions, "RU,Ruritania", ",RU", "RU,"]]
+    records = [f"{record},2020,1" for record in [*suggestions, "RU,Ruritania", ",RU", "RU,", "IRN,Iran"]]
     content = "\n".join(["REF_AREA,Reference area,TIME_PERIOD,OBS_VALUE", *records])
     found = file_checks.suggest_area_matches(spark, tables.add("labelled_files", landed(1, "gdp_growth", content)).path)
     expected = [(record.split(",")[1], 1, *suggestion) for record, suggestion in suggestions.items()]
