@@ -1,4 +1,9 @@
-"""Joining per-group results back to groups of any size."""
+"""Joining a summary, with one row per key, to rows of which one key may hold a third.
+
+:func:`join_summary`   leaves the choice to Spark, which goes by bytes. It suits rows that are already aggregated.
+:func:`join_measured`  looks at the data first. It suits raw rows, whose repeats compress so well that they hide.
+:func:`join_salted`    always spreads. It suits small rows that each cause much work after the join.
+"""
 
 from __future__ import annotations
 
@@ -14,42 +19,59 @@ from indexpanel.runtime import materialise, shuffle_partitions
 # The most that is broadcast after measuring it, counted as the rows' length in JSON.
 BROADCAST_BYTES = 32 << 20
 
+# A key is hot from this many rows on. Only the largest are salted; any other holds less than a thousandth of all rows.
+HOT_KEY_ROWS = 1_000_000
+_MOST_HOT_KEYS = 1000
+
 _SALTS_PER_PARTITION = 4
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Join ``summary``, an aggregate with one row per key, to ``rows`` in a way that survives a hot key.
+    """Let Spark broadcast the summary if it is small, and otherwise split oversized partitions of ``rows``.
 
-    Spark broadcasts the summary if it is small, and otherwise splits oversized partitions of ``rows``. But it can
-    split them only if both sides come straight from a shuffle, and an aggregate on the join's own keys does not.
-    Joining on a hash of the keys as well gives the summary that shuffle.
+    It can split them only if both sides come straight from a shuffle, and an aggregate on the join's own keys does
+    not. Joining on a hash of the keys as well gives the summary that shuffle.
     """
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn("_key_hash", key_hash), summary.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def join_salted(rows: DataFrame, summary: DataFrame, keys: Keys, spread_by: Keys, how: str = "inner") -> DataFrame:
-    """Like :func:`join_summary`, for small rows that each cause much work after the join.
+def join_measured(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """Compute the summary now. Broadcast it if it is small, and otherwise count the keys and salt the hot ones."""
+    summary = materialise(summary)
+    if _is_small(summary):
+        return rows.join(F.broadcast(summary), list(keys), how)
 
-    Spark judges skew by bytes, and would leave all of a hot key's small rows to one task. So each key's rows are dealt
-    over the whole cluster by the columns ``spread_by``, and its summary is copied to wherever any of them went.
-    """
+    key_hash, salts = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
+    sizes = rows.groupBy(key_hash).count().where(F.col("count") >= HOT_KEY_ROWS)
+    is_hot = key_hash.isin([hashed for hashed, _ in sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)])
+    # The input partition tells identical rows apart and, unlike a random number, is the same when a task is retried.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return join_summary(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_salted(rows: DataFrame, summary: DataFrame, keys: Keys, spread_by: Keys, how: str = "inner") -> DataFrame:
+    """Deal each key's rows over the cluster by the columns ``spread_by``, and copy its summary to wherever any went."""
     partitions = shuffle_partitions(rows.sparkSession)
     salted_keys = [*keys, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(partitions * _SALTS_PER_PARTITION)))
-    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
-    copies = summary.join(salts.hint("merge"), list(keys)).withColumn("_salt", F.explode("_salt"))
+    salts = salted.select(*salted_keys).distinct()
+    copies = summary.join(salts.hint("merge"), list(keys))
     return salted.repartition(partitions, *salted_keys).join(copies.hint("merge"), salted_keys, how).drop("_salt")
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Compute a summary now, and mark it for broadcasting if it turns out to be small.
+def with_group_summary(rows: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
+    """Add aggregates of each group to its rows. It stands in for a window where a group may not fit one task."""
+    return join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
-    Spark would find that out too, but only after it had shuffled the other side of the join for nothing.
-    """
-    summary = materialise(summary)
-    return F.broadcast(summary) if _is_small(summary) else summary
+
+def few_keys(rows: DataFrame, keys: Keys) -> DataFrame | None:
+    """Give the distinct keys of ``rows``, marked for broadcasting, or ``None`` if they are too many for that."""
+    distinct = materialise(rows.select(*keys).distinct())
+    return F.broadcast(distinct) if _is_small(distinct) else None
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
@@ -57,17 +79,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
 
     Otherwise all rows stay, since filtering would cost the shuffle that it is meant to save.
     """
-    distinct = materialise(wanted.select(*keys).distinct())
-    return rows.join(F.broadcast(distinct), list(keys), "left_semi") if _is_small(distinct) else rows
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
-
-
-def with_group_summary(rows: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
-    """Add aggregates of each group to its rows. It stands in for a window where a group may not fit one task."""
-    return join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+    wanted_keys = few_keys(wanted, keys)
+    return rows if wanted_keys is None else rows.join(wanted_keys, list(keys), "left_semi")
 
 
 def replace_by_key(rows: DataFrame, change_sets: Sequence[DataFrame], keys: Keys) -> DataFrame:
@@ -79,3 +92,7 @@ def replace_by_key(rows: DataFrame, change_sets: Sequence[DataFrame], keys: Keys
         age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_set")))
         changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
     return untouched.select(*rows.columns).union(changes.select(*rows.columns))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES

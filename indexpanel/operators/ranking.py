@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import ColumnOrName, literal
-from indexpanel.operators.joins import join_summary, measured
+from indexpanel.operators.joins import join_measured
 from indexpanel.operators.series import Keys
 from indexpanel.runtime import materialise
 
@@ -36,7 +36,7 @@ def rank_within(rows: DataFrame, group: Keys, order: Sequence[ColumnOrName]) ->
     numbered = number_rows(rows, [*group, *order])
     groups = numbered.groupBy(*group).agg(F.min("position").alias("_first"), F.count("*").alias("group_size"))
     return (
-        join_summary(numbered, measured(groups), group)
+        join_measured(numbered, groups, group)
         .withColumn("position", F.col("position") - F.col("_first") + 1)
         .drop("_first")
     )

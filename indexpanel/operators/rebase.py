@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import ColumnOrName, as_column
 from indexpanel.functions.numbers import index_on, mean_where
-from indexpanel.operators.joins import join_summary
+from indexpanel.operators.joins import join_measured
 from indexpanel.operators.series import Keys, has_row, value_at, whole_series
 
 OnMissing = Literal["keep", "null", "drop", "error"]
@@ -81,7 +81,7 @@ def rebase_rows(rows: DataFrame, keys: Keys, in_base: Column, *, on_missing: OnM
     A series with repeats has no size limit, so its base is aggregated and joined back.
     """
     bases = rows.where(in_base).groupBy(*keys).agg(base_of().alias("_base"))
-    return _apply(join_summary(rows, bases, keys, "left"), {"value": "_base"}, on_missing).select(*rows.columns)
+    return _apply(join_measured(rows, bases, keys, "left"), {"value": "_base"}, on_missing).select(*rows.columns)
 
 
 def without_base(rows: DataFrame, keys: Keys, in_base: Column) -> DataFrame:

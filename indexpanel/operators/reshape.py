@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from indexpanel.functions.columns import ColumnOrName, as_column
 from indexpanel.functions.numbers import mean_where
 from indexpanel.functions.periods import year_of
-from indexpanel.operators.joins import join_summary, measured
+from indexpanel.operators.joins import join_measured, join_summary
 from indexpanel.operators.series import Keys, as_arrays, collapse_repeats, has_row, pack, timeline, value_at
 
 
@@ -54,7 +54,7 @@ def to_wide(rows: DataFrame, index: Keys, column: ColumnOrName, members: Mapping
 def repeated_rows(rows: DataFrame, keys: Keys) -> DataFrame:
     """Keep every row of the keys that occur more than once."""
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1)
-    return join_summary(rows, measured(repeated), keys, "left_semi").select(*rows.columns)
+    return join_measured(rows, repeated, keys, "left_semi").select(*rows.columns)
 
 
 def densify(rows: DataFrame, keys: Keys) -> DataFrame:

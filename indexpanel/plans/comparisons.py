@@ -9,7 +9,7 @@ from indexpanel.functions.numbers import index_on, is_large_move
 from indexpanel.functions.periods import in_years, quarter
 from indexpanel.model import ANNUAL_PER_HOUR, GVA, PER_HOUR, PER_WORKER, PRE_PANDEMIC_YEAR, SERIES, TOTAL
 from indexpanel.operators.growth import growth_rates
-from indexpanel.operators.joins import measured, with_group_summary
+from indexpanel.operators.joins import join_measured, with_group_summary
 from indexpanel.operators.ranking import rank_within
 from indexpanel.operators.rebase import rebase
 from indexpanel.operators.reshape import align, annualise, attach
@@ -53,11 +53,8 @@ def gap_to_benchmark(
         .select("variable", "period", F.col("value").alias("benchmark_value"))
     )
     relative_index = index_on("value", "benchmark_value").alias("relative_index")
-    return (
-        since_base()
-        .join(measured(yardstick), ["variable", "period"])
-        .select("country", "variable", quarter(), "value", "benchmark_value", relative_index)
-    )
+    paired = join_measured(since_base(), yardstick, ("variable", "period"))
+    return paired.select("country", "variable", quarter(), "value", "benchmark_value", relative_index)
 
 
 def flag_large_moves(spark: SparkSession, data_dir: str, *, share: float = 0.5) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import evaluated_once
 from indexpanel.functions.periods import decimal_year, in_years, parse_quarter, quarter, quarter_of_year, year_of
-from indexpanel.operators.joins import join_summary, measured
+from indexpanel.operators.joins import join_measured
 from indexpanel.sources.feeds import FEED_YEARS, FEEDS, GVA_FEED, PRODUCTIVITY_ITEMS
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import load
@@ -58,7 +58,7 @@ def validate_feed_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
         .where("differs")
     )
     status = F.when(is_ok & F.col("differs"), "conflict").otherwise(F.col("status")).alias("status")
-    checked = join_summary(rows, measured(conflicts), observation, "left").select(*feed.columns, status)
+    checked = join_measured(rows, conflicts, observation, "left").select(*feed.columns, status)
 
     output = JobOutput(spark, out_dir)
     written = output.publish("checked_rows", checked, partition_by=["status"])

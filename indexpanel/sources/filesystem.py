@@ -24,3 +24,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List a folder's entries. A folder that doesn't exist has none."""
     system, location = _resolve(spark, folder)
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """Give a file's modification time, in milliseconds since 1970."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()

@@ -161,8 +161,8 @@ class JobOutput:
         return table.read()
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Replace the list of rejected input from one source."""
-        self.table(f"quarantine/{name}").overwrite(rows)
+        """Replace the list of rejected input from one source, gathered so that it isn't a tiny file per task."""
+        self.table(f"quarantine/{name}").overwrite(rows.hint("rebalance"))
 
     def quarantined(self, name: str) -> DataFrame:
         """Read one source's rejected input, whether a batch job replaced it or a stream appends to it."""

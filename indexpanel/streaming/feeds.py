@@ -36,13 +36,13 @@ def stream_latest_observations(spark: SparkSession, data_dir: str, out_dir: str
 def stream_rebased_growth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, base_year: int = PRE_PANDEMIC_YEAR
 ) -> DataFrame:
-    """Keep rebased levels and quarterly growth of every productivity series in the table ``rebased_growth``.
+    """Keep rebased levels and quarterly growth of every productivity series in ``growth_<base_year>``.
 
     A revised base-year figure changes a whole series, so each batch recomputes the series that it touches. The table
     keeps the published figure beside the rebased one for that purpose.
     """
     output, keys = JobOutput(spark, out_dir), PRODUCTIVITY_FEED.series
-    table = output.table("rebased_growth")
+    table = output.table(f"growth_{base_year}")
 
     def refresh(batch: DataFrame) -> DataFrame:
         known = with_stored_series(batch, table, keys).withColumn("value", F.col("obs_value"))
@@ -59,12 +59,12 @@ def stream_base_year_alerts(
 ) -> DataFrame:
     """Report the GVA versions that revise a series' base year, after which everything rebased from it is stale.
 
-    The table ``base_year_versions`` holds each version's four quarters and how they differ from the figures before;
+    The table ``versions_<base_year>`` holds each version's four quarters and how they differ from the figures before;
     the alerts are its rows with a change. A late version takes its place by ``last_update``, so it may alter or
     withdraw an alert.
     """
     output, keys = JobOutput(spark, out_dir), GVA_FEED.series
-    table = output.table("base_year_versions")
+    table = output.table(f"versions_{base_year}")
     before = Window.partitionBy(*keys).orderBy("last_update").rowsBetween(Window.unboundedPreceding, -1)
 
     def refresh(batch: DataFrame) -> DataFrame:

@@ -21,13 +21,13 @@ def _productivity_files(output: JobOutput, data_dir: str) -> DataFrame:
 def stream_release_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, base_year: int = PANEL_BASE_YEAR
 ) -> DataFrame:
-    """Keep the rebased figures of each country's newest usable release of each kind in the table ``releases``.
+    """Keep the rebased figures of each country's newest usable release of each kind in ``releases_<base_year>``.
 
     A newer file replaces the whole series. One without data records is quarantined and displaces nothing, and
     neither does an older release that lands late.
     """
     output = JobOutput(spark, out_dir)
-    table, keys = output.table("releases"), ("country", "kind")
+    table, keys = output.table(f"releases_{base_year}"), ("country", "kind")
 
     def to_series(files: DataFrame) -> DataFrame:
         figures = releases.figures(files, {"value": releases.PRODUCTIVITY}, carry=keys)

@@ -10,12 +10,12 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from indexpanel.operators.joins import measured
+from indexpanel.operators.joins import few_keys
 from indexpanel.operators.series import Keys
 from indexpanel.runtime import set_defaults
 from indexpanel.sources import filesystem
 from indexpanel.sources.store import JobOutput, StoredTable
-from indexpanel.sources.tables import SCHEMAS, load, table_path
+from indexpanel.sources.tables import SCHEMAS, table_path
 
 BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
@@ -33,27 +33,31 @@ _STARTING = threading.Lock()
 
 
 def read_stream(output: JobOutput, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """Read an input table as a stream that works through its backlog in about ``batches`` steps.
+    """Read a Parquet input table as a stream that works through its backlog in about ``batches`` steps.
 
     A folder is followed in place, so files added later are picked up by the next run. A table in a single file can't
     be taken in steps; it is cut into several files under the job's folder first, once.
     """
     spark, folder = output.spark, table_path(data_dir, name)
     if not filesystem.is_folder(spark, folder):
-        copy = output.table(f"landed/{name}")
-        if not copy.exists():
-            rows = load(spark, data_dir, name)
-            copy.overwrite(rows, maxRecordsPerFile=_rows_per_file(spark, math.ceil(rows.count() / batches)))
-        folder = copy.current()[0].folder
+        folder = _cut_into_files(output, data_dir, name, batches)
     files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     files_per_batch = min(max(math.ceil(files / batches), 1), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _rows_per_file(spark: SparkSession, rows_per_batch: int) -> int:
-    """Give every core a file in each batch, unless the files would be tiny."""
-    files = min(spark.sparkContext.defaultParallelism, rows_per_batch // _MIN_ROWS_PER_FILE)
-    return math.ceil(rows_per_batch / max(files, 1))
+def _cut_into_files(output: JobOutput, data_dir: str, name: str, batches: int) -> str:
+    """Copy a table unchanged so that every core has a file in each batch, unless the files would be tiny."""
+    spark, copy, source = output.spark, output.table(f"landed/{name}"), table_path(data_dir, name)
+    if not copy.exists():
+        rows = spark.read.schema(SCHEMAS[name]).parquet(source)
+        rows_per_batch = math.ceil(rows.count() / batches)
+        files_per_batch = max(min(spark.sparkContext.defaultParallelism, rows_per_batch // _MIN_ROWS_PER_FILE), 1)
+        return copy.overwrite(rows, maxRecordsPerFile=math.ceil(rows_per_batch / files_per_batch)).folder
+    folder = copy.current()[0].folder
+    if filesystem.modified_at(spark, source) > filesystem.modified_at(spark, f"{folder}/_SUCCESS"):
+        raise ValueError(f"{source} has changed since the stream read it. A table that grows must be a folder.")
+    return folder
 
 
 def append_to(rows: DataFrame, output: JobOutput, name: str) -> DataStreamWriter:
@@ -78,7 +82,9 @@ def with_stored_series(batch: DataFrame, table: StoredTable, keys: Keys) -> Data
     """Append to a batch the stored rows of every key that it touches, in the batch's columns."""
     if not table.exists():
         return batch
-    touched = measured(batch.select(*keys).distinct())
+    touched = few_keys(batch, keys)
+    if touched is None:
+        touched = batch.select(*keys).distinct()
     stored = table.read(lambda rows: rows.join(touched, list(keys), "left_semi"))
     return batch.union(stored.select(*batch.columns))
 

@@ -1,6 +1,7 @@
 """Jobs that are stopped at the worst moment and started again."""
 
 import itertools
+import shutil
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -154,3 +155,13 @@ def test_streams_quarantine_bad_input_once(spark, tables, out_dir):
     output = JobOutput(spark, out_dir)
     assert rows_of(output.quarantined("streamed_coded_gva"), "reason") == [("bad_period",)]
     assert rows_of(output.quarantined("streamed_releases"), "reason") == [("empty",)]
+
+
+def test_a_single_file_is_streamed_in_batches_once_and_must_not_change(spark, sample_root, tmp_path, out_dir):
+    table = shutil.copyfile(sample_root / "sf0.001" / "coded_gva.parquet", tmp_path / "coded_gva.parquet")
+    first_run = rows_of(JOBS["stream_feed_activity"](spark, str(tmp_path), out_dir))
+    assert_same_rows(JOBS["stream_feed_activity"](spark, str(tmp_path), out_dir), first_run)
+    assert len(JobOutput(spark, out_dir).table("activity").current()) == 3
+    table.touch()
+    with pytest.raises(ValueError, match="has changed"):
+        JOBS["stream_feed_activity"](spark, str(tmp_path), out_dir)

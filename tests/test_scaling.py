@@ -64,11 +64,10 @@ def hot_rows(spark):
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows: rebase_rows(rows, ["name"], F.col("id") % 7 == 0),
         lambda rows: with_group_summary(rows, ["name"], F.max("value")),
         lambda rows: recode(rows, "name", "label", rows.select(F.col("name").alias("code"), F.lit("x").alias("label"))),
     ],
-    ids=["rebase_rows", "with_group_summary", "recode"],
+    ids=["with_group_summary", "recode"],
 )
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, hot_rows, operator):
     with configured(spark, AS_IF_LARGE):
@@ -77,10 +76,25 @@ def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, hot_rows, ope
         assert "skew=true" in plan_of(result)
 
 
-def test_requests_for_one_key_are_dealt_over_the_cluster(spark, hot_rows):
+def _largest_share(rows) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_requests_for_one_key_are_dealt_over_the_cluster(hot_rows):
     joined = join_salted(hot_rows, hot_rows.groupBy("name").count(), ["name"], ["id"])
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 150_000 and max(sizes) < 150_000 / 5
+    assert joined.count() == 150_000 and _largest_share(joined) < 0.2
+
+
+def test_identical_copies_are_salted_when_the_bases_are_too_many_to_broadcast(spark, hot_rows, monkeypatch):
+    rows = hot_rows.select("name", F.when(F.col("name") == "hot", 1.0).otherwise(F.col("value") + 2).alias("value"))
+    expected = rows_of(rebase_rows(rows, ["name"], F.lit(True)))
+    monkeypatch.setattr("indexpanel.operators.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("indexpanel.operators.joins.HOT_KEY_ROWS", 1000)
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        rebased = rebase_rows(rows, ["name"], F.lit(True))
+        assert _largest_share(rebased) < 0.1
+        assert_same_rows(rebased, expected)
 
 
 def test_ranks_are_exact_when_a_group_spans_many_partitions(spark, hot_rows):
