@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +12,7 @@ from indexpanel.functions.columns import literal
 from indexpanel.runtime import materialise
 
 _PATHS_PER_PARTITION = 20_000
+_FEWEST_PARTITIONS = 4
 _ATTEMPTS = 10
 
 
@@ -29,7 +28,8 @@ def _k_means(k: int, **settings) -> KMeans:
 def _training_set(points: DataFrame, count: int) -> DataFrame:
     """Weight each distinct path by its copies, in a layout that depends on the data alone, so that seeds repeat."""
     distinct = points.groupBy("path").agg(F.count("*").alias("copies"))
-    laid_out = distinct.repartition(math.ceil(count / _PATHS_PER_PARTITION), "path").sortWithinPartitions("path")
+    partitions = max(count // _PATHS_PER_PARTITION, _FEWEST_PARTITIONS)
+    laid_out = distinct.repartition(partitions, "path").sortWithinPartitions("path")
     return laid_out.select(array_to_vector("path").alias("features"), "copies")
 
 

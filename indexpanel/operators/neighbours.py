@@ -24,7 +24,6 @@ from indexpanel.runtime import materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SMALLEST_CELL = 500
 _MAX_CELLS = 4096
 _TRAINING_POINTS_PER_CELL = 100
 _TRIAL_POINTS = 400
@@ -42,17 +41,12 @@ def nearest_peers(
     """
     points = materialise(points.select(F.col(name).alias("name"), "path"))
     count = points.count()
-    # Sending a point to a cell costs as much as thousands of comparisons, so cells are large.
-    cells = min(cells or min(count // _SMALLEST_CELL, math.isqrt(count) // 8), _MAX_CELLS)
-
-    # Ties go to the first name, so of many identical paths only the first k + 1 can be anyone's neighbour.
-    members = _first_per_group(points, "path", ["name"], k + 1).drop("position")
-    if cells < 2:
-        members, visitors = members.withColumn("cell", F.lit(0)), points.withColumn("cell", F.lit(0))
+    if count < 2:
+        matches = points.sparkSession.createDataFrame([], _MATCHES)
     else:
-        members, visitors = _place_in_cells(points, members, count, cells, k, recall)
-
-    matches = _search_tiles(visitors, members, k, tile_size)
+        # Sending a point to a cell costs as much as thousands of comparisons, so cells are large.
+        cells = min(max(cells or math.isqrt(count) // 8, 2), _MAX_CELLS)
+        matches = _search_tiles(*_place_in_cells(points, count, cells, k, recall), k, tile_size)
     return _best(matches, k).select(F.col("name").alias(name), "position", "peer", "distance")
 
 
@@ -66,13 +60,14 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return _first_per_group(matches.where(F.col("name") != F.col("peer")), "name", ["distance", "peer"], k)
 
 
-def _place_in_cells(
-    points: DataFrame, members: DataFrame, count: int, cells: int, k: int, recall: float
-) -> tuple[DataFrame, DataFrame]:
-    """Give each member its own ``cell``, and each point a row for every cell that it must visit."""
+def _place_in_cells(points: DataFrame, count: int, cells: int, k: int, recall: float) -> tuple[DataFrame, DataFrame]:
+    """Return the visitors, a row for every point and ``cell`` that it must search, and each cell's members."""
     # A sample is enough to draw the cells. Every point is then placed in one and searched.
     stride = max(1, count // (cells * _TRAINING_POINTS_PER_CELL))
     centres = rough_centres(points.where(F.xxhash64("name") % stride == 0), count // stride, cells)
+
+    # Ties go to the first name, so of many identical paths only the first k + 1 can be anyone's neighbour.
+    members = _first_per_group(points, "path", ["name"], k + 1).drop("position")
     members = materialise(members.withColumn("cell", _nearest_cells(centres, 1)[0]))
 
     # Even the smallest cells must add up to k other points.
@@ -80,7 +75,7 @@ def _place_in_cells(
     reach = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(len(centres))))
     visits = max(int(np.searchsorted(reach, k + 1)) + 1, _visits_for_recall(points, members, centres, k, recall))
     routes = materialise(points.withColumn("cells", _nearest_cells(centres, visits)))
-    return members, routes.select("name", "path", F.explode("cells").alias("cell"))
+    return routes.select("name", "path", F.explode("cells").alias("cell")), members
 
 
 def _visits_for_recall(points: DataFrame, members: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
@@ -112,8 +107,11 @@ def _search_tiles(visitors: DataFrame, members: DataFrame, k: int, tile_size: in
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
         )
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _closest(tile.filter(pc.invert(tile["is_member"])), tile.filter(tile["is_member"]), k + 1)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(list(batches))
+        guests, hosts = tile.filter(pc.invert(tile["is_member"])), tile.filter(tile["is_member"])
+        if len(guests) and len(hosts):
+            yield from _closest(guests, hosts, k + 1).to_batches()
 
     both = tiles(visitors, "visitor", "member").unionByName(tiles(members, "member", "visitor"))
     return both.groupBy("cell", "visitor_part", "member_part").applyInArrow(search, _MATCHES)

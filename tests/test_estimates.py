@@ -56,10 +56,10 @@ def test_neighbour_search_keeps_its_recall_when_a_third_are_copies(spark, spread
     assert _recall(rows_of(found), paths) >= 0.93
 
 
-@pytest.mark.parametrize("count", [1, 2, 4])
-def test_with_few_points_all_others_are_neighbours(spark, count):
+@pytest.mark.parametrize("count", [1, 2, 4, 7])
+def test_few_points_in_nearly_empty_tiles_find_their_true_neighbours(spark, count):
     paths = {f"point {number}": np.array([float(number % 2), 0.0]) for number in range(count)}
-    found = rows_of(nearest_peers(_frame(spark, paths), "name", 5))
+    found = rows_of(nearest_peers(_frame(spark, paths), "name", 5, tile_size=1))
     assert found == [] if count == 1 else _recall(found, paths) == 1
 
 

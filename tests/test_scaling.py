@@ -146,6 +146,12 @@ def test_steps_on_one_series_share_their_shuffles(spark, small_dir, name, shuffl
     assert plan_of(JOBS[name](spark, small_dir)).count("Exchange ") == shuffles
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if not name.startswith("stream_")])
+def test_no_job_pairs_all_rows_or_runs_python_row_by_row(spark, small_dir, name):
+    plan = plan_of(JOBS[name](spark, small_dir))
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition", plan)
+
+
 def test_one_selections_filters_reach_the_scan(spark, small_dir):
     plan = plan_of(dashboard.query_quarterly(spark, small_dir, selection=Selection(["UK", "US"])))
     [pushed] = re.findall(r"PushedFilters: (.*), ReadSchema", plan)
