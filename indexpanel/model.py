@@ -1,6 +1,7 @@
 """Names and dates that all jobs share."""
 
 SERIES = ("country", "industry", "variable")
+PANEL_KEY = (*SERIES, "quarter")
 ANNUAL_SERIES = ("country", "variable")
 
 # The whole economy. It is a published series, not the sum of the other industries.

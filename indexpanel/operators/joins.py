@@ -7,9 +7,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,13 +80,14 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     return rows if wanted_keys is None else rows.join(wanted_keys, list(keys), "left_semi")
 
 
-def replace_by_key(rows: DataFrame, change_sets: Sequence[DataFrame], keys: Keys) -> DataFrame:
-    """Apply sets of changes in order. Each swaps all rows of the keys that it has for its own, and adds new keys."""
-    numbered = (changes.select(*rows.columns, F.lit(at).alias("_set")) for at, changes in enumerate(change_sets))
-    changes = reduce(DataFrame.union, numbered)
+def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Keys, version: str | None = None) -> DataFrame:
+    """Swap all ``rows`` of each key that ``changes`` has for its rows there, and add its new keys.
+
+    If a key may have changed several times, only its rows with the greatest ``version`` count.
+    """
     untouched = join_summary(rows, changes.select(*keys).distinct(), keys, "left_anti")
-    if len(change_sets) > 1:
-        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_set")))
+    if version:
+        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
         changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
     return untouched.select(*rows.columns).union(changes.select(*rows.columns))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.labels import relabel
 from indexpanel.functions.periods import decimal_year, from_decimal_year, in_years, quarter_label
-from indexpanel.model import PANEL_BASE_YEAR, PER_HOUR, SERIES, TOTAL
+from indexpanel.model import PANEL_BASE_YEAR, PANEL_KEY, PER_HOUR, SERIES, TOTAL
 from indexpanel.operators.codes import recode
 from indexpanel.operators.joins import replace_by_key
 from indexpanel.operators.rebase import rebase
@@ -24,8 +24,6 @@ from indexpanel.sources.files import newest
 from indexpanel.sources.store import JobOutput, StoredTable
 from indexpanel.sources.tables import SCHEMAS, load
 
-_OBSERVATION = (*SERIES, "quarter")
-
 
 def upsert_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the productivity feed's current values into the stored panel, quarter by quarter.
@@ -33,15 +31,16 @@ def upsert_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | No
     The feed wins wherever it has the key, even with a null. A key that the panel repeats is merged into its mean.
     Returns the merged table, with each row's ``previous_value`` and ``action``: inserted, updated or kept.
     """
-    table = _stored_panel(spark, data_dir, out_dir)
+    table = stored_panel(JobOutput(spark, out_dir), data_dir)
     before = table.read()
+    feed = feed_as_panel_rows(PRODUCTIVITY_FEED.load(spark, data_dir), load(spark, data_dir, "area_codes"))
     from_feed = F.col("from_feed")
     stored_rows, in_feed = F.count_if(~from_feed), F.max(from_feed)
     previous, offered = (F.avg(F.when(side, F.col("value"))) for side in (~from_feed, from_feed))
     changes = (
         before.withColumn("from_feed", F.lit(False))
-        .unionByName(_feed_observations(spark, data_dir).withColumn("from_feed", F.lit(True)))
-        .groupBy(*_OBSERVATION)
+        .unionByName(feed.withColumn("from_feed", F.lit(True)))
+        .groupBy(*PANEL_KEY)
         .agg(
             F.when(in_feed, offered).otherwise(previous).alias("value"),
             previous.alias("previous_value"),
@@ -52,16 +51,19 @@ def upsert_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | No
         .drop("is_change")
     )
     kept = before.withColumns({"previous_value": F.col("value"), "action": F.lit("kept")})
-    return replace_by_key(kept, [table.upsert(changes, _OBSERVATION)], _OBSERVATION).select(
+    return replace_by_key(kept, table.upsert(changes, PANEL_KEY), PANEL_KEY).select(
         quarter_label(from_decimal_year("quarter")).alias("quarter"), *SERIES, "value", "previous_value", "action"
     )
 
 
-def _feed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed under the panel's keys. Codes are decoded first, as several may stand for one country."""
-    rows = PRODUCTIVITY_FEED.observations(PRODUCTIVITY_FEED.load(spark, data_dir))
+def feed_as_panel_rows(feed: DataFrame, area_codes: DataFrame) -> DataFrame:
+    """The productivity feed's current values under the panel's keys. Works on a stream too.
+
+    Codes are decoded before a version is chosen, as several may stand for one country.
+    """
+    rows = PRODUCTIVITY_FEED.observations(feed)
     rows = rows.where(in_years(*FEED_YEARS) & F.col("na_item").isin(*PRODUCTIVITY_ITEMS))
-    named = recode(rows, "geo", "country", load(spark, data_dir, "area_codes"))
+    named = recode(rows, "geo", "country", area_codes)
     current = current_versions(named, ("country", "na_item", "period"))
     return _as_panel_rows(current.withColumn("variable", relabel("na_item", PRODUCTIVITY_ITEMS)))
 
@@ -74,7 +76,7 @@ def replace_released_series(
     A revised base year changes every value, so old and new quarters must not be mixed. A release that can't be
     rebased replaces nothing. Returns a row per series: ``replaced``, ``added`` or ``kept``, and its size and mean.
     """
-    table = _stored_panel(spark, data_dir, out_dir)
+    table = stored_panel(JobOutput(spark, out_dir), data_dir)
     files = newest(releases.release_files(spark, data_dir, "per_hour"))
     figures = releases.figures(files, {"value": releases.PRODUCTIVITY}, carry=["country"])
     usable = (
@@ -103,10 +105,11 @@ def _replacement_summary(before: DataFrame, released: DataFrame, after: DataFram
     )
 
 
-def _stored_panel(spark: SparkSession, data_dir: str, out_dir: str | None) -> StoredTable:
-    table = JobOutput(spark, out_dir).table("quarterly_panel", SCHEMAS["quarterly_panel"])
+def stored_panel(output: JobOutput, data_dir: str) -> StoredTable:
+    """The panel to update, which starts as a copy of the input panel."""
+    table = output.table("quarterly_panel", SCHEMAS["quarterly_panel"])
     if not table.exists():
-        table.overwrite(load(spark, data_dir, "quarterly_panel"))
+        table.overwrite(load(output.spark, data_dir, "quarterly_panel"))
     return table
 
 

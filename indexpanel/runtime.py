@@ -19,9 +19,9 @@ T = TypeVar("T")
 _LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs share most of their generated code, which the default cache of 100 classes keeps evicting.
+    # With the default of 100 classes, a session that repeats a large job compiles it anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

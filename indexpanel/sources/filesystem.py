@@ -30,3 +30,9 @@ def modified_at(spark: SparkSession, path: str) -> int:
     """Give a file's modification time, in milliseconds since 1970."""
     system, location = _resolve(spark, path)
     return system.getFileStatus(location).getModificationTime()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """Count the bytes of all files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()

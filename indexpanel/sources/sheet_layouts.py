@@ -13,7 +13,7 @@ from indexpanel.functions.numbers import parse_number
 from indexpanel.functions.periods import parse_quarter
 from indexpanel.operators.composites import EVERY_INDUSTRY
 from indexpanel.sources.files import by_file
-from indexpanel.sources.workbooks import cell, from_header
+from indexpanel.sources.workbooks import cell, from_header, table_from
 
 # The section name given to the whole-economy column of a division sheet; its header starts with the same words.
 ALL_SECTIONS = "A to T"
@@ -84,15 +84,7 @@ def sector_figures(rows: DataFrame, sector: str, units: str) -> DataFrame:
 def contributions(rows: DataFrame) -> DataFrame:
     """The complete ``industry``, ``contribution`` and ``size`` rows, less the first, which is the whole economy."""
     return (
-        rows.where(F.col("row_no") >= _CONTRIBUTION_FIRST_ROW)
-        .select(
-            "file_id",
-            "country",
-            "row_no",
-            cell("A").alias("industry"),
-            parse_number(cell("B")).alias("contribution"),
-            parse_number(cell("C")).alias("size"),
-        )
+        table_from(rows, _CONTRIBUTION_FIRST_ROW, {"industry": "A"}, {"contribution": "B", "size": "C"})
         .dropna()
         .withColumn("is_first", _sheet_order() == 1)
         .where(~F.col("is_first"))
@@ -103,11 +95,10 @@ def contributions(rows: DataFrame) -> DataFrame:
 def breakdown(rows: DataFrame) -> DataFrame:
     """Each industry's changes in output per hour, GVA and sign-reversed hours, turned from fractions to per cent."""
     changes = {"oph_pct": "B", "gva_pct": "C", "hours_reversed_pct": "D"}
-    percentages = [(parse_number(cell(letter)) * 100).alias(name) for name, letter in changes.items()]
     return (
-        rows.where(F.col("row_no") >= _BREAKDOWN_FIRST_ROW)
-        .select("file_id", "country", "row_no", cell("A").alias("industry"), *percentages)
+        table_from(rows, _BREAKDOWN_FIRST_ROW, {"industry": "A"}, changes)
         .dropna(how="all", subset=list(changes))
+        .withColumns({name: F.col(name) * 100 for name in changes})
     )
 
 

@@ -20,7 +20,8 @@ from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from indexpanel.operators.joins import replace_by_key
 from indexpanel.runtime import new_folder
@@ -61,7 +62,7 @@ class StoredTable:
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
-    compact_after: int = 16
+    upserts_between_rewrites: tuple[int, int] = (8, 500)
 
     def exists(self) -> bool:
         return bool(self.current())
@@ -85,9 +86,12 @@ class StoredTable:
         versions = self.current()
         if not versions:
             raise FileNotFoundError(f"No complete table under {self.path}")
-        rows = restrict(self._scan(versions[0], self.schema))
+        rows = restrict(self._scan(versions[:1], self.schema))
+        numbered = StructType([*rows.schema, StructField("_version", IntegerType())])
         for keys, run in groupby(versions[1:], key=lambda version: version.keys):
-            rows = replace_by_key(rows, [restrict(self._scan(version, self.schema)) for version in run], keys)
+            upserts = list(run)
+            changes = restrict(self._scan(upserts, numbered))
+            rows = replace_by_key(rows, changes, keys, "_version" if len(upserts) > 1 else None)
         return rows
 
     def overwrite(
@@ -99,14 +103,14 @@ class StoredTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace all stored rows of each key in ``rows``, and add new keys. Returns ``rows`` as written.
 
-        Nothing else is written, and doing it twice changes nothing. After ``compact_after`` upserts the table is
-        rewritten whole, to keep reading cheap.
+        Nothing else is written, and doing it twice changes nothing. Now and then the table is rewritten whole, to keep
+        reading cheap.
         """
-        earlier_writes = len(self.current())
-        written = self._write(rows, tuple(keys) if earlier_writes else (), "parquet", (), {})
-        if earlier_writes >= self.compact_after:
+        before = self.current()
+        written = self._write(rows, tuple(keys) if before else (), "parquet", (), {})
+        if self._is_due_for_rewrite([*before, written]):
             self.overwrite(self.read())
-        return self._scan(written, rows.schema)
+        return self._scan([written], rows.schema)
 
     def obsolete(self) -> list[str]:
         """List the folders that new readers no longer need, for a retention job to clear."""
@@ -121,10 +125,19 @@ class StoredTable:
                 keys = () if scope == _WHOLE_TABLE else tuple(scope.split("-"))
                 yield Version(int(number), keys, file_format, f"{self.path}/{name}")
 
-    def _scan(self, version: Version, schema: StructType | str | None) -> DataFrame:
+    def _is_due_for_rewrite(self, versions: list[Version]) -> bool:
+        """Wait until the changes are half the table's size, so that rewriting costs little more than they did."""
+        fewest, most = self.upserts_between_rewrites
+        if len(versions) <= fewest:
+            return False
+        whole, *changes = (filesystem.size_of(self.spark, version.folder) for version in versions)
+        return len(changes) >= most or sum(changes) >= whole / 2
+
+    def _scan(self, versions: list[Version], schema: StructType | str | None) -> DataFrame:
+        file_format = versions[0].file_format
         # With a null marker that never occurs, a bare empty field is still null but a quoted one is empty text.
-        options = {**CSV_READ_OPTIONS, "nullValue": "\0"} if version.file_format == "csv" else {}
-        return self.spark.read.load(version.folder, version.file_format, schema, **options)
+        options = {**CSV_READ_OPTIONS, "nullValue": "\0"} if file_format == "csv" else {}
+        return self.spark.read.load([version.folder for version in versions], file_format, schema, **options)
 
     def _write(
         self, rows: DataFrame, keys: tuple[str, ...], file_format: str, partition_by: Sequence[str], options: dict
@@ -133,7 +146,8 @@ class StoredTable:
         name = f"{number:06d}-{'-'.join(keys) or _WHOLE_TABLE}.{file_format}"
         if not _FOLDER_NAME.fullmatch(name) or keys == (_WHOLE_TABLE,):
             raise ValueError(f"Can't store a table as {file_format!r} with the keys {keys}")
-        writer = rows.write.options(**{**(CSV_WRITE_OPTIONS if file_format == "csv" else {}), **options})
+        stored = rows.withColumn("_version", F.lit(number)) if keys else rows
+        writer = stored.write.options(**{**(CSV_WRITE_OPTIONS if file_format == "csv" else {}), **options})
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         version = Version(number, keys, file_format, f"{self.path}/{name}")
         writer.save(version.folder, file_format, "errorifexists", list(partition_by) or None)

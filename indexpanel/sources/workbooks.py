@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from indexpanel.functions.numbers import parse_number
 from indexpanel.runtime import materialise, ship_with_tasks
 from indexpanel.sources.files import by_file, rejected
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import load
-from indexpanel.sources.xlsx import DAMAGE, Workbook
+from indexpanel.sources.xlsx import DAMAGE, Workbook, column_number
 
 ship_with_tasks(__name__)
 
@@ -106,9 +107,20 @@ def checked_sheet_rows(files: DataFrame, output: JobOutput, quarantine: str, *,
     return decoded.where(F.col("problem").isNull())
 
 
-def cell(letter: str) -> Column:
-    """The text in a sheet row's column ``A`` to ``Z``, null if the cell is empty."""
-    return F.get("cells", ord(letter) - ord("A"))
+def cell(letters: str) -> Column:
+    """The text in a sheet row's column, such as ``A`` or ``GW``. It is null if the cell is empty."""
+    return F.get("cells", column_number(letters) - 1)
+
+
+def table_from(rows: DataFrame, first_row: int, texts: Mapping[str, str], numbers: Mapping[str, str]) -> DataFrame:
+    """Read a plain table from ``first_row`` on. ``texts`` and ``numbers`` map column names to column letters."""
+    return rows.where(F.col("row_no") >= first_row).select(
+        "file_id",
+        "country",
+        "row_no",
+        *[cell(letters).alias(name) for name, letters in texts.items()],
+        *[parse_number(cell(letters)).alias(name) for name, letters in numbers.items()],
+    )
 
 
 def from_header(is_header: Column, value: Column) -> Column:

@@ -24,6 +24,14 @@ DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, V
 _LAST_COLUMN = 16_384
 
 
+def column_number(letters: str) -> int:
+    """Count columns from 1: ``A`` is 1 and ``AB`` is 28."""
+    number = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+    if not 1 <= number <= _LAST_COLUMN:
+        raise ValueError(f"No such column: {letters!r}")
+    return number
+
+
 class Workbook:
     """An open workbook. ``sheets`` maps each sheet's name to its part of the archive, in the workbook's order."""
 
@@ -77,8 +85,5 @@ class Workbook:
     def _position(self, address: str) -> tuple[int, int]:
         letters = address.rstrip("0123456789")
         if letters not in self._columns:
-            column = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters)))
-            if not 1 <= column <= _LAST_COLUMN:
-                raise ValueError(f"No such cell: {address}")
-            self._columns[letters] = column
+            self._columns[letters] = column_number(letters)
         return int(address[len(letters) :]), self._columns[letters]

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexpanel.functions.periods import in_years, quarter, quarter_of_year
-from indexpanel.model import PANEL_BASE_YEAR, PRE_PANDEMIC_YEAR
+from indexpanel.model import PANEL_BASE_YEAR, PANEL_KEY, PRE_PANDEMIC_YEAR
 from indexpanel.operators.growth import with_growth
 from indexpanel.operators.rebase import rebase
 from indexpanel.operators.vintages import current_versions
+from indexpanel.plans.maintain import feed_as_panel_rows, stored_panel
 from indexpanel.sources.feeds import GVA_FEED, PRODUCTIVITY_FEED
 from indexpanel.sources.store import JobOutput
+from indexpanel.sources.tables import load
 from indexpanel.streaming.runner import append_to, catch_up, read_stream, upsert_into, with_stored_series
 
 _QUARTERS = {f"q{number}": number for number in (1, 2, 3, 4)}
@@ -33,6 +35,18 @@ def stream_latest_observations(spark: SparkSession, data_dir: str, out_dir: str
     return table.read().select(*GVA_FEED.series, quarter(), "value", "last_update")
 
 
+def stream_panel_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the stored quarterly panel current as productivity downloads arrive, so dashboards need no rebuild.
+
+    Each batch replaces the quarters that it has news of in the table ``quarterly_panel``, and leaves all others as
+    they are. Returns the panel.
+    """
+    output = JobOutput(spark, out_dir)
+    table, downloads = stored_panel(output, data_dir), read_stream(output, data_dir, PRODUCTIVITY_FEED.table)
+    catch_up(spark, upsert_into(feed_as_panel_rows(downloads, load(spark, data_dir, "area_codes")), table, PANEL_KEY))
+    return table.read()
+
+
 def stream_rebased_growth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, base_year: int = PRE_PANDEMIC_YEAR
 ) -> DataFrame:

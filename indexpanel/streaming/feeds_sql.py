@@ -7,6 +7,19 @@ WITH {GVA}
 SELECT geo, nace_r2, {QUARTER}, obs_value AS value, last_update FROM gva QUALIFY {is_current("geo, nace_r2, period")}
 """
 
+STREAM_PANEL_UPDATES = f"""
+WITH {PRODUCTIVITY},
+feed AS (
+    SELECT period / 4 AS quarter, coalesce(label, geo) AS country, 'Total' AS industry, obs_value AS value,
+        CASE na_item WHEN 'RLPR_HW' THEN 'Output Per Hour' WHEN 'RLPR_PER' THEN 'Output Per Worker' END AS variable
+    FROM productivity LEFT JOIN area_codes ON code = geo
+    WHERE variable IS NOT NULL AND period // 4 BETWEEN 1997 AND 2030
+    QUALIFY {is_current("country, variable, period")})
+SELECT * FROM feed
+UNION ALL
+SELECT * FROM quarterly_panel ANTI JOIN feed USING (quarter, country, industry, variable)
+"""
+
 STREAM_REBASED_GROWTH = f"""
 WITH {PRODUCTIVITY},
 levels AS (

@@ -66,8 +66,8 @@ def test_an_unfinished_write_is_invisible(spark, out_dir):
     assert rows_of(StoredTable(spark, out_dir).read()) == [("a", 1, 1)]
 
 
-def test_upserts_with_different_keys_apply_in_order_and_survive_compaction(spark, out_dir):
-    table = StoredTable(spark, out_dir, compact_after=4)
+def test_upserts_with_different_keys_apply_in_order_and_survive_a_rewrite(spark, out_dir):
+    table = StoredTable(spark, out_dir, upserts_between_rewrites=(4, 4))
     table.upsert(_rows(spark, ("a", 1, 1), ("a", 2, 1), ("b", 1, 1)), ["name"])
     snapshot = table.read()
     table.upsert(_rows(spark, ("a", 3, 2), ("b", 2, 2)), ["name", "part"])
@@ -81,6 +81,16 @@ def test_upserts_with_different_keys_apply_in_order_and_survive_compaction(spark
     assert snapshot.count() == 3
 
 
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, out_dir):
+    table = StoredTable(spark, out_dir, upserts_between_rewrites=(1, 10))
+    table.overwrite(spark.range(100_000))
+    for _ in range(2):
+        table.upsert(spark.range(5), ["id"])
+    assert len(table.current()) == 3
+    table.upsert(spark.range(80_000), ["id"])
+    assert (len(table.current()), table.read().count()) == (1, 100_000)
+
+
 @pytest.mark.parametrize(
     ("name", "write"),
     [
@@ -129,7 +139,7 @@ def test_a_stream_resumes_when_older_input_arrives_after_newer(spark, messy_dir,
     assert_same_rows(JOBS[name](spark, tables.path, out_dir), brute_force.expected_rows(name, messy_dir))
 
 
-@pytest.mark.parametrize("name", sorted(STREAMS.keys() - {"stream_drop_redeliveries"}))
+@pytest.mark.parametrize("name", sorted({*STREAMS, "stream_panel_updates"} - {"stream_drop_redeliveries"}))
 def test_a_stream_neither_loses_nor_repeats_an_interrupted_batch(spark, messy_dir, out_dir, name):
     for write, half_written in (("000002", True), ("000003", False)):
         with stop_at(write, half_written=half_written):
