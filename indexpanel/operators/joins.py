@@ -34,8 +34,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "in
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def join_measured(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Compute the summary now. Broadcast it if it is small, and otherwise count the keys and salt the hot ones."""
+def join_measured(
+    rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner", *, spread_by: Keys | None = None
+) -> DataFrame:
+    """Compute the summary now. Broadcast it if it is small, and otherwise count the keys and salt the hot ones.
+
+    The salt comes from the columns ``spread_by``, by default all. They must be the same to the last bit when a task
+    is retried, which computed means are not.
+    """
     summary = materialise(summary)
     if _is_small(summary):
         return rows.join(F.broadcast(summary), list(keys), how)
@@ -44,7 +50,7 @@ def join_measured(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "i
     sizes = rows.groupBy(key_hash).count().where(F.col("count") >= HOT_KEY_ROWS)
     is_hot = key_hash.isin([hashed for hashed, _ in sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)])
     # The input partition tells identical rows apart and, unlike a random number, is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), F.lit(salts)).cast("int")
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return join_summary(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import ColumnOrName, literal
@@ -40,3 +40,18 @@ def rank_within(rows: DataFrame, group: Keys, order: Sequence[ColumnOrName]) ->
         .withColumn("position", F.col("position") - F.col("_first") + 1)
         .drop("_first")
     )
+
+
+def with_adjacent(rows: DataFrame, group: Keys, order: str, column: str, offset: int, *, fits_task: bool) -> DataFrame:
+    """Add each row's ``position`` in its group, and as ``adjacent`` the ``column`` of the row ``offset`` further on.
+
+    If every group is known to fit a task, this is a window. Otherwise the rows are ranked and joined on position.
+    """
+    if fits_task:
+        in_order = Window.partitionBy(*group).orderBy(order)
+        return rows.withColumns(
+            {"position": F.row_number().over(in_order), "adjacent": F.lead(column, offset).over(in_order)}
+        )
+    ranked = rank_within(rows, group, [order]).drop("group_size")
+    shifted = ranked.select(*group, (F.col("position") - offset).alias("position"), F.col(column).alias("adjacent"))
+    return ranked.join(shifted.hint("merge"), [*group, "position"], "left")

@@ -9,11 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indexpanel.operators.ranking import with_adjacent
 from indexpanel.operators.series import Keys
 
+_VERSIONS_PER_TASK = 1_000_000
+
 
 def _version() -> Column:
     return F.struct("last_update", "value")
@@ -45,25 +48,37 @@ def known_on(rows: DataFrame, keys: Keys, dates: Sequence[date]) -> DataFrame:
     )
 
 
-def versions(rows: DataFrame, keys: Keys) -> DataFrame:
-    """Give one row per observation and publication, however often it was downloaded."""
-    return rows.groupBy(*keys, "last_update").agg(F.max("value").alias("value"))
+def restatements(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Give every version of an observation but its first, with the ``previous`` version's value."""
+    versions = _versions(rows, keys, _has_few_publications(rows))
+    return versions.where(F.col("position") > 1).drop("position").withColumnRenamed("adjacent", "previous")
 
 
 def value_history(rows: DataFrame, keys: Keys) -> DataFrame:
     """Give one row per stretch of time in which an observation kept one value. ``valid_to`` is null while it holds."""
-    in_order = Window.partitionBy(*keys).orderBy("last_update")
-    is_change = (F.row_number().over(in_order) == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
-    changes = versions(rows, keys).withColumn("is_change", is_change).where("is_change")
-    return changes.select(
+    fits_task = _has_few_publications(rows)
+    is_change = (F.col("position") == 1) | ~F.col("value").eqNullSafe(F.col("adjacent"))
+    changes = _versions(rows, keys, fits_task).where(is_change).drop("position", "adjacent")
+    return with_adjacent(changes, keys, "last_update", "last_update", 1, fits_task=fits_task).select(
         *keys,
-        F.row_number().over(in_order).alias("version_no"),
+        F.col("position").cast("int").alias("version_no"),
         "value",
         F.col("last_update").alias("valid_from"),
-        F.lead("last_update").over(in_order).alias("valid_to"),
+        F.col("adjacent").alias("valid_to"),
     )
 
 
+def _versions(rows: DataFrame, keys: Keys, fits_task: bool) -> DataFrame:
+    """One row per observation and publication, however often it was downloaded, next to the value before it."""
+    published = rows.groupBy(*keys, "last_update").agg(F.max("value").alias("value"))
+    return with_adjacent(published, keys, "last_update", "value", -1, fits_task=fits_task)
+
+
+def _has_few_publications(rows: DataFrame) -> bool:
+    """No observation has more versions than the whole feed has publication times, which are cheap to count."""
+    return rows.agg(F.approx_count_distinct("last_update")).first()[0] <= _VERSIONS_PER_TASK
+
+
 def first_and_latest(rows: DataFrame, keys: Keys) -> DataFrame:
     """Give ``first_estimate``, ``first_published`` and ``latest_estimate`` of observations with several versions.
 

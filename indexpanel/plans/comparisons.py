@@ -53,7 +53,7 @@ def gap_to_benchmark(
         .select("variable", "period", F.col("value").alias("benchmark_value"))
     )
     relative_index = index_on("value", "benchmark_value").alias("relative_index")
-    paired = join_measured(since_base(), yardstick, ("variable", "period"))
+    paired = join_measured(since_base(), yardstick, ("variable", "period"), spread_by=["country"])
     return paired.select("country", "variable", quarter(), "value", "benchmark_value", relative_index)
 
 

@@ -21,6 +21,7 @@ from indexpanel.operators.selections import (
     answer_quarterly,
     requested_series,
 )
+from indexpanel.runtime import materialise
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import annual_rows, load, quarterly_rows
 
@@ -72,10 +73,9 @@ def compare_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = selections.alias("second").join(
         selections.alias("first"), F.col("second.first_id") == F.col("first.selection_id")
     )
-    sides = pairs.select(
-        F.col("second.selection_id").alias("second_id"),
-        F.posexplode(F.array(F.struct("first.*"), F.struct("second.*"))).alias("place", "request"),
-    ).select("second_id", (F.col("place") + 1).alias("side"), "request.*")
+    both = F.posexplode(F.array(F.struct("first.*"), F.struct("second.*"))).alias("place", "request")
+    numbered = pairs.select(F.col("second.selection_id").alias("second_id"), both)
+    sides = materialise(numbered.select("second_id", (F.col("place") + 1).alias("side"), "request.*"))
 
     ids = ("second_id", "side")
     quarterly = answer_quarterly(sides, quarterly_rows(spark, data_dir), ids).withColumn("period", quarter_label())

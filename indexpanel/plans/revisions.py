@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexpanel.functions.numbers import percent_change
 from indexpanel.functions.periods import quarter, quarter_containing
-from indexpanel.operators.vintages import first_and_latest, known_on, value_history, versions
+from indexpanel.operators.vintages import first_and_latest, known_on, restatements, value_history
 from indexpanel.sources.feeds import GVA_FEED, PRODUCTIVITY_FEED
 from indexpanel.sources.store import JobOutput
 
@@ -61,12 +61,10 @@ def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ``age`` counts the quarters from the one observed to the publication that restated it. Moves are in per cent, and
     only positive values count.
     """
-    observation = (*GVA_FEED.series, "period")
-    published = versions(GVA_FEED.observations(GVA_FEED.load(spark, data_dir)).where(F.col("value") > 0), observation)
-    previous = F.lag("value").over(Window.partitionBy(*observation).orderBy("last_update"))
+    observations = GVA_FEED.observations(GVA_FEED.load(spark, data_dir)).where(F.col("value") > 0)
     return (
-        published.withColumn("revision", percent_change("value", previous))
-        .where(F.col("revision").isNotNull())
+        restatements(observations, (*GVA_FEED.series, "period"))
+        .withColumn("revision", percent_change("value", "previous"))
         .groupBy("geo", (quarter_containing("last_update") - F.col("period")).alias("age"))
         .agg(
             F.count("*").alias("restatements"),

@@ -3,6 +3,7 @@
 import itertools
 import shutil
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -172,6 +173,7 @@ def test_a_single_file_is_streamed_in_batches_once_and_must_not_change(spark, sa
     first_run = rows_of(JOBS["stream_feed_activity"](spark, str(tmp_path), out_dir))
     assert_same_rows(JOBS["stream_feed_activity"](spark, str(tmp_path), out_dir), first_run)
     assert len(JobOutput(spark, out_dir).table("activity").current()) == 3
+    assert list(Path(out_dir).glob("activity/_checkpoint/state/**/*.changelog")), "state should be in RocksDB"
     table.touch()
     with pytest.raises(ValueError, match="has changed"):
         JOBS["stream_feed_activity"](spark, str(tmp_path), out_dir)

@@ -128,6 +128,13 @@ def test_results_do_not_depend_on_broadcasting(spark, messy_dir, monkeypatch, na
         assert "Broadcast" not in plan_of(result)
 
 
+@pytest.mark.parametrize("name", ["feed_version_history", "revision_profile"])
+def test_histories_too_long_for_one_task_give_the_same_results(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr("indexpanel.operators.vintages._VERSIONS_PER_TASK", 0)
+    with configured(spark, AS_IF_LARGE):
+        assert_same_rows(JOBS[name](spark, messy_dir), expected_rows(name, messy_dir))
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
