@@ -8,12 +8,13 @@ Folder names in the inbox say what each file is::
     coded_gva/released_on=2025-11-14/download.csv
     coded_productivity/released_on=2025-11-14/download.csv
 
-A file lands once. If it is changed later it lands again, as a correction. The inbox is only read.
+A file lands once. If it is changed later it lands again, as a correction. The inbox is only read, and Spark does not
+see files of zero bytes in it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,7 +57,7 @@ def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _append_files(spark: SparkSession, folder: str, levels: tuple[str, ...], target: str, schema: str) -> int:
-    """Number the new files in order of arrival, from their names and times alone, and only then read them."""
+    """Number the new files in order of arrival, from their names and times alone, and then read only their days."""
     columns = ["path string", "modificationTime timestamp", "length bigint", "content binary"]
     columns += [*(f"{level} string" for level in levels), "released_on date"]
     in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND")
@@ -65,16 +66,22 @@ def _append_files(spark: SparkSession, folder: str, levels: tuple[str, ...], tar
     )
     identity = [*levels, "released_on", "file_name", "landed_at"]
     landed = _table(spark, target, schema)
-    new = number_rows(files.join(landed, identity, "left_anti").select("landed_at", "path"), ["landed_at", "path"])
-    if count := new.count():
+    unseen = files.join(landed, identity, "left_anti").select("landed_at", "path", "released_on")
+    new = number_rows(unseen, ["landed_at", "path"])
+    count, days = new.agg(F.count("*"), F.collect_set("released_on")).first()
+    if count:
         last_id = landed.agg(F.max("file_id")).first()[0] or 0
-        numbered = files.join(new.select("path", (F.col("position") + last_id).alias("file_id")), "path")
+        ids = new.select("path", (F.col("position") + last_id).alias("file_id"))
+        numbered = files.where(F.col("released_on").isin(days)).join(ids, "path")
         _conform(numbered, landed.schema).write.mode("append").parquet(target)
     return count
 
 
 def _append_observations(downloads: DataFrame, feed: Feed, data_dir: str) -> None:
-    """Parse the SDMX-CSV downloads that the feed's table doesn't hold yet. Those that lack a column are quarantined."""
+    """Parse the SDMX-CSV downloads that the feed's table doesn't hold yet. Those that lack a column are quarantined.
+
+    A version is dated by its ``LAST UPDATE`` field or, without one, by its folder.
+    """
     spark, target = downloads.sparkSession, table_path(data_dir, feed.table)
     stored = _table(spark, target, SCHEMAS[feed.table])
     dimensions = {"unit": "unit", "s_adj": "s_adj", "geo": "geo", feed.item: feed.item, "time_period": "TIME_PERIOD"}
@@ -82,15 +89,23 @@ def _append_observations(downloads: DataFrame, feed: Feed, data_dir: str) -> Non
 
     new = downloads.join(stored.select(F.col("fetch_id").alias("file_id")).distinct(), "file_id", "left_anti")
     JobOutput(spark, data_dir).quarantine(f"{feed.table}_downloads", rejected(new, problem))
-    headers = {**dimensions, "obs_value": "OBS_VALUE", "obs_flag": "OBS_FLAG"}
+    headers = {**dimensions, "obs_value": "OBS_VALUE", "obs_flag": "OBS_FLAG", "stamp": "LAST UPDATE"}
+    last_update = F.coalesce(_parse_stamp("stamp"), F.col("released_on").cast("timestamp_ntz"))
     rows = (
         by_header(new.where(problem.isNull()), headers, ("file_id", "landed_at", "released_on"))
-        .withColumnsRenamed({"file_id": "fetch_id", "landed_at": "fetched_at", "released_on": "last_update"})
-        .withColumn("obs_value", parse_number("obs_value"))
+        .withColumnsRenamed({"file_id": "fetch_id", "landed_at": "fetched_at"})
+        .withColumns({"obs_value": parse_number("obs_value"), "last_update": last_update})
         .fillna("", list(dimensions))
     )
     _conform(rows, stored.schema).write.mode("append").parquet(target)
 
 
+def _parse_stamp(text: str) -> Column:
+    """Read a time like ``14/11/25 23:00:00`` without going through the session's time zone. Other text is null."""
+    day, month, year = (F.substring(text, at, 2) for at in (1, 4, 7))
+    date = F.concat_ws("-", F.concat(F.lit("20"), year), month, day)
+    return F.concat(date, F.substring(text, 9, 9)).try_cast("timestamp_ntz")
+
+
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])

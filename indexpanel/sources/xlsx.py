@@ -6,6 +6,7 @@ It runs inside tasks. What the rows mean is decided afterwards, in DataFrame cod
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -18,10 +19,22 @@ ship_with_tasks(__name__)
 
 Row = tuple[int, list[str | None]]
 
-# What a damaged, encrypted or foreign archive raises.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)
+# What a damaged, encrypted or foreign archive raises. All reading is from memory, so OSError means damage too.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
-_LAST_COLUMN = 16_384
+# The size of a sheet in the .xlsx format.
+_LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
 
 
 def column_number(letters: str) -> int:
@@ -72,6 +85,8 @@ class Workbook:
                 if text:
                     cells[column] = text
             row.clear()
+            if not 1 <= row_no <= _LAST_ROW:
+                raise ValueError(f"No such row: {row_no}")
             if cells:
                 yield row_no, [cells.get(column) for column in range(1, max(cells) + 1)]
 

@@ -16,9 +16,9 @@ from tests.support.compare import rows_of
 from tests.support.tables import productivity_release, workbook, years
 
 # A made-up download in the SDMX-CSV layout.
-DOWNLOAD = """DATAFLOW,unit,s_adj,na_item,geo,TIME_PERIOD,OBS_VALUE
-X,I20,SCA,RLPR_HW,AA,2020-Q1,80
-X,I20,SCA,RLPR_HW,AA,2020-Q2,100
+DOWNLOAD = """DATAFLOW,unit,s_adj,na_item,geo,TIME_PERIOD,OBS_VALUE,LAST UPDATE
+X,I20,SCA,RLPR_HW,AA,2020-Q1,80,30/01/25 23:00:00
+X,I20,SCA,RLPR_HW,AA,2020-Q2,100,
 """
 
 
@@ -47,7 +47,7 @@ def test_files_land_once_and_corrections_land_again(spark, tmp_path):
     ]
     assert rows_of(load(spark, data_dir, "workbook_files"), "content") == [(workbook({"S": {}}),)]
     observations = rows_of(load(spark, data_dir, "coded_productivity"), "last_update", "time_period", "obs_value")
-    assert sorted(observations) == [(datetime(2025, 2, 1), "2020-Q1", 80), (datetime(2025, 2, 1), "2020-Q2", 100)]
+    assert sorted(observations) == [(datetime(2025, 1, 30, 23), "2020-Q1", 80), (datetime(2025, 2, 1), "2020-Q2", 100)]
     rejected = JobOutput(spark, data_dir).quarantined("coded_productivity_downloads")
     assert rows_of(rejected, "file_name") == [("bad.csv",)]
 

@@ -104,6 +104,15 @@ def test_every_kind_of_cell_is_decoded(spark, tables, out_dir, quarantined):
     assert quarantined("workbooks", "file_id", "reason") == [(1, "unreadable"), (2, "empty"), (3, "unreadable")]
 
 
+def test_no_damaged_byte_stops_the_job(spark, tables, out_dir, quarantined):
+    sound = workbook({"S": {1: ["text", 2.5]}})
+    damaged = [sound[:at] + bytes([byte]) + sound[at + 1 :] for at in range(len(sound)) for byte in (12, 14, 255)]
+    files = [sound, workbook({"S": {10**12: [1]}}), *damaged]
+    tables.add("workbook_files", *[landed(number, "gdp", file) for number, file in enumerate(files)])
+    assert ingest.scan_workbooks(spark, tables.path, out_dir).where("file_id = 0").count() == 2
+    assert quarantined("workbooks", "file_id", "reason")[0] == (1, "unreadable")
+
+
 def test_cells_without_an_address_follow_the_one_before():
     rows = '<row><c><v>1</v></c><c r="C1"><v>2</v></c><c><v>3</v></c></row><row><c><v>4</v></c></row>'
     sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
