@@ -10,11 +10,16 @@ from indexpanel.model import GVA, PER_HOUR
 from indexpanel.operators.clustering import cluster
 from indexpanel.operators.neighbours import nearest_peers
 from indexpanel.plans import forecasts, growth, peers, revisions, trends
-from tests.support import brute_force
+from tests.support import brute_force, planted
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import ABSENT, Tables, label, series
 
 
+@pytest.fixture(scope="module", params=["sample", "planted"])
+def data_dir(request, sample_dir, tmp_path_factory) -> str:
+    return sample_dir if request.param == "sample" else planted.fill(Tables(tmp_path_factory.mktemp("planted"))).path
+
+
 def _paths(data_dir: str) -> dict[str, np.ndarray]:
     levels = {
         country: np.array([points.get(at) or 0 for at in range(2009 * 4 + 3, 2020 * 4)])
@@ -42,8 +47,8 @@ def _recall(found: list[tuple], paths: dict[str, np.ndarray], k: int = 5) -> flo
     return hits / len(found)
 
 
-def test_similar_countries_are_the_nearest(spark, sample_dir):
-    assert _recall(rows_of(peers.similar_countries(spark, sample_dir)), _paths(sample_dir)) >= 0.9
+def test_similar_countries_are_the_nearest(spark, data_dir):
+    assert _recall(rows_of(peers.similar_countries(spark, data_dir)), _paths(data_dir)) >= 0.9
 
 
 @pytest.mark.parametrize("spread_of_groups", [0, 2], ids=["shapeless", "grouped"])
@@ -63,8 +68,8 @@ def test_few_points_in_nearly_empty_tiles_find_their_true_neighbours(spark, coun
     assert found == [] if count == 1 else _recall(found, paths) == 1
 
 
-def test_clusters_are_tight_and_repeatable(spark, sample_dir):
-    paths, found = _paths(sample_dir), sorted(rows_of(peers.cluster_growth_paths(spark, sample_dir)))
+def test_clusters_are_tight_and_repeatable(spark, data_dir):
+    paths, found = _paths(data_dir), sorted(rows_of(peers.cluster_growth_paths(spark, data_dir)))
     names, numbers, distances = map(np.array, zip(*found))
     assert names.tolist() == sorted(paths) and set(numbers) == set(range(6))
 
@@ -74,7 +79,7 @@ def test_clusters_are_tight_and_repeatable(spark, sample_dir):
     assert distances == pytest.approx(to_means[numbers, np.arange(len(names))], abs=1e-9)
     assert (to_means.argmin(axis=0) == numbers).mean() >= 0.98
     assert (distances**2).sum() <= 0.75 * ((matrix - matrix.mean(axis=0)) ** 2).sum()
-    assert_same_rows(peers.cluster_growth_paths(spark, sample_dir), found)
+    assert_same_rows(peers.cluster_growth_paths(spark, data_dir), found)
 
 
 @pytest.mark.parametrize("distinct", [1, 4, 6])
@@ -86,12 +91,12 @@ def test_every_cluster_is_used_even_if_most_points_are_copies(spark, distinct):
     assert max(distance for _, distance in found) < 1e-9
 
 
-def test_growth_quantiles_are_within_one_per_cent_of_their_rank(spark, sample_dir):
+def test_growth_quantiles_are_within_one_per_cent_of_their_rank(spark, data_dir):
     figures = defaultdict(list)
-    for (_, _, variable), points in brute_force.panel_series(sample_dir).items():
+    for (_, _, variable), points in brute_force.panel_series(data_dir).items():
         for at, value in brute_force.growth(points).items():
             figures[variable, label(at)].append(value)
-    found = rows_of(growth.approx_growth_quantiles(spark, sample_dir))
+    found = rows_of(growth.approx_growth_quantiles(spark, data_dir))
     assert sorted(row[:3] for row in found) == sorted((*key, len(values)) for key, values in figures.items())
     for variable, quarter, count, *quantiles in found:
         ordered = sorted(figures[variable, quarter])
@@ -101,12 +106,12 @@ def test_growth_quantiles_are_within_one_per_cent_of_their_rank(spark, sample_di
             assert ordered[low - 1] - 1e-9 <= value <= ordered[high - 1] + 1e-9
 
 
-def test_feed_coverage_is_within_two_per_cent(spark, sample_dir):
+def test_feed_coverage_is_within_two_per_cent(spark, data_dir):
     seen = defaultdict(list)
-    for row in brute_force.read(sample_dir, "coded_gva"):
+    for row in brute_force.read(data_dir, "coded_gva"):
         for month in ("all", f"{row['fetched_at']:%Y-%m}"):
             seen[month].append((row["geo"], row["unit"], row["s_adj"], row["nace_r2"], row["time_period"]))
-    found = rows_of(revisions.approx_feed_coverage(spark, sample_dir))
+    found = rows_of(revisions.approx_feed_coverage(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted((month, len(rows)) for month, rows in seen.items())
     for month, _, *estimates in found:
         exact = [len({row[:width] for row in seen[month]}) for width in (1, 4, 5)]
@@ -121,35 +126,35 @@ def _median_before_2023(rates) -> float:
     return np.median([value for points in rates for at, value in points.items() if at < 2023 * 4])
 
 
-def test_forecasts_beat_the_median_on_held_out_quarters(spark, sample_dir):
-    rates = {key: brute_force.growth(points) for key, points in brute_force.panel_series(sample_dir).items()}
-    found = rows_of(forecasts.forecast_growth(spark, sample_dir))
+def test_forecasts_beat_the_median_on_held_out_quarters(spark, data_dir):
+    rates = {key: brute_force.growth(points) for key, points in brute_force.panel_series(data_dir).items()}
+    found = rows_of(forecasts.forecast_growth(spark, data_dir))
     held_out = [(key, at) for key, points in rates.items() for at in points if at >= 2023 * 4 and at - 1 in points]
     assert_same_rows([row[:5] for row in found], [(*key, label(at), rates[key][at]) for key, at in held_out])
     *_, actual, predicted = zip(*found)
     assert _capped_error(actual, predicted) <= 0.95 * _capped_error(actual, _median_before_2023(rates.values()))
 
 
-def test_nowcasts_beat_the_median_on_held_out_quarters(spark, sample_dir):
+def test_nowcasts_beat_the_median_on_held_out_quarters(spark, data_dir):
     per_hour, output = (
-        {name: brute_force.growth(points) for name, points in brute_force.country_levels(sample_dir, variable).items()}
+        {name: brute_force.growth(points) for name, points in brute_force.country_levels(data_dir, variable).items()}
         for variable in (PER_HOUR, GVA)
     )
-    found = rows_of(forecasts.nowcast_output_per_hour(spark, sample_dir))
+    found = rows_of(forecasts.nowcast_output_per_hour(spark, data_dir))
     both = [(name, at) for name in per_hour for at in per_hour[name] if at >= 2023 * 4 and at in output.get(name, ())]
     assert_same_rows([row[:4] for row in found], [(n, label(at), output[n][at], per_hour[n][at]) for n, at in both])
     *_, actual, predicted = zip(*found)
     assert _capped_error(actual, predicted) <= 0.7 * _capped_error(actual, _median_before_2023(per_hour.values()))
 
 
-def test_predicted_revisions_beat_the_first_estimate(spark, sample_dir):
+def test_predicted_revisions_beat_the_first_estimate(spark, data_dir):
     versions = defaultdict(dict)
-    for row in brute_force.read(sample_dir, "coded_gva"):
+    for row in brute_force.read(data_dir, "coded_gva"):
         at = brute_force.period(row["time_period"]) or 0
         if (row["unit"], row["s_adj"]) == ("CLV_I20", "SCA") and (row["obs_value"] or 0) > 0 and at >= 2025 * 4:
             known = versions[row["geo"], row["nace_r2"], label(at)]
             known[row["last_update"]] = max(row["obs_value"], known.get(row["last_update"], 0))
-    found = rows_of(forecasts.predict_revisions(spark, sample_dir))
+    found = rows_of(forecasts.predict_revisions(spark, data_dir))
     ends = [(*key, known[min(known)], known[max(known)]) for key, known in versions.items() if len(known) > 1]
     assert_same_rows([row[:5] for row in found], ends)
     first, latest, predicted = np.array([row[3:] for row in found]).T
