@@ -26,6 +26,7 @@ from indexpanel.plans import (
     report,
     reshaping,
     revisions,
+    table_checks,
     trends,
 )
 from indexpanel.streaming import feeds as feed_streams
@@ -34,6 +35,7 @@ from indexpanel.streaming import releases as release_streams
 # In the order in which data flows through them.
 MODULES = (
     ingest,
+    table_checks,
     feed_checks,
     file_checks,
     harmonise,

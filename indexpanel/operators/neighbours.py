@@ -36,8 +36,8 @@ def nearest_peers(
 ) -> DataFrame:
     """Give each point's ``k`` nearest others as ``position``, ``peer`` and exact Euclidean ``distance``.
 
-    ``name`` is a unique string column. About the share ``recall`` of the true neighbours is found. By default the
-    number of ``cells`` grows with the square root of the number of points.
+    ``name`` is a unique string column. About the share ``recall`` of the true neighbours is found; at 1, every cell
+    is searched and the result is exact. By default, n points are divided into ``sqrt(n) / 8`` cells.
     """
     points = materialise(points.select(F.col(name).alias("name"), "path"))
     count = points.count()
@@ -80,6 +80,8 @@ def _place_in_cells(points: DataFrame, count: int, cells: int, k: int, recall: f
 
 def _visits_for_recall(points: DataFrame, members: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
     """Find the trial points' true neighbours in one scan, and see how far down the list of cells they lie."""
+    if recall >= 1:
+        return len(centres)
     trial = points.orderBy(F.hash("name"), "name").limit(_TRIAL_POINTS).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

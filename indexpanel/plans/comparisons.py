@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexpanel.functions.numbers import index_on, is_large_move
@@ -43,7 +43,7 @@ def gap_to_benchmark(
 ) -> DataFrame:
     """Show how far each country's totals have gained on a benchmark country since the base year. 100 is level."""
 
-    def since_base(*conditions) -> DataFrame:
+    def since_base(*conditions: Column) -> DataFrame:
         series = quarterly_series(spark, data_dir, F.col("industry") == TOTAL, *conditions)
         return rebase(series, SERIES, in_years(base_year), on_missing="null").where(F.col("value").isNotNull())
 

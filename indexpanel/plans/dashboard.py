@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexpanel.functions.labels import folder_name
@@ -117,7 +117,7 @@ def country_profile(spark: SparkSession, data_dir: str, *, base_year: int = PANE
     measures = {"oph": PER_HOUR, "opw": PER_WORKER, "gva": GVA}
     totals = quarterly_rows(spark, data_dir).where(F.col("industry") == TOTAL)
 
-    def on_base(name: str):
+    def on_base(name: str) -> Column:
         return rebased(name, base_of(in_years(base_year) & F.col(f"has_{name}"), name, ["country"])).alias(name)
 
     wide = to_wide_mean(totals, ("country", "period"), "variable", measures)

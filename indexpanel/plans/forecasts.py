@@ -103,6 +103,7 @@ def predict_revisions(spark: SparkSession, data_dir: str, *, test_from: int = 20
     is_test = year_of() >= test_from
     revision = clip(percent_change("latest_estimate", "first_estimate"), _ORDINARY)
     by_area = estimates.where(~is_test).groupBy("geo", "age").agg(F.sum(revision).alias("sum"), F.count("*").alias("n"))
+    # At most _SETTLED_AGE rows.
     by_age = by_area.groupBy("age").agg((F.sum("sum") / F.sum("n")).alias("typical"))
 
     expected = (F.zeroifnull("sum") + F.zeroifnull("typical") * _PRIOR_WEIGHT) / (F.zeroifnull("n") + _PRIOR_WEIGHT)

@@ -34,6 +34,8 @@ def growth_qoq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_yoy(spark: SparkSession, data_dir: str, *, quarter_no: int = 3) -> DataFrame:
     """Give one quarter of each year and its growth on the same quarter a year before, to two decimals."""
+    if quarter_no not in (1, 2, 3, 4):
+        raise ValueError(f"quarter_no must be 1 to 4, not {quarter_no!r}")
     series = quarterly_series(spark, data_dir, quarter_of_year() == quarter_no)
     growth = with_growth(series, SERIES, periods=4, decimals=PUBLISHED_DECIMALS)
     return growth.select(*SERIES, quarter(), "value", "growth_pct")

@@ -19,9 +19,14 @@ PATH_SPAN = ("2010 Q1", "2019 Q4")
 _PATH_LIMIT = 5.0
 
 
-def similar_countries(spark: SparkSession, data_dir: str, *, peers: int = 5, span: Span = PATH_SPAN) -> DataFrame:
-    """Suggest comparison countries: for each, those with the nearest paths. The search may miss a few per cent."""
-    return nearest_peers(_paths(spark, data_dir, span), "country", peers)
+def similar_countries(
+    spark: SparkSession, data_dir: str, *, peers: int = 5, span: Span = PATH_SPAN, recall: float = 0.97
+) -> DataFrame:
+    """Suggest comparison countries: for each, those with the nearest paths.
+
+    The search finds about the share ``recall`` of the truly nearest. At 1 it is exact, but slow for many countries.
+    """
+    return nearest_peers(_paths(spark, data_dir, span), "country", peers, recall=recall)
 
 
 def cluster_growth_paths(spark: SparkSession, data_dir: str, *, clusters: int = 6, span: Span = PATH_SPAN) -> DataFrame:

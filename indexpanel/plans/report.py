@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexpanel.functions.numbers import is_large_move, percent_label, round_half_even, sign_label
-from indexpanel.functions.periods import Span, at_quarter, in_span, parse_quarter, quarter
+from indexpanel.functions.periods import Span, at_quarter, in_span, ordinal, parse_quarter, quarter
 from indexpanel.model import ANCHOR_QUARTER, GVA, HOURS, PER_HOUR, REPORT_QUARTER
 from indexpanel.operators.growth import PUBLISHED_DECIMALS, growth_rates, in_eras
 from indexpanel.operators.ranking import number_rows
@@ -166,6 +166,8 @@ def release_report(
     Unusable files are quarantined and cost only their own country's rows in their own chart. Returns the plotted
     numbers of all seven tables as read back: ``chart``, ``country``, ``item``, ``quarter`` and ``value``.
     """
+    # A mistyped quarter must fail now, not after six of the seven tables have been replaced.
+    ordinal(league_quarter)
     output = JobOutput(spark, out_dir)
 
     def publish(chart: str, table: DataFrame, item: Column, value: str) -> DataFrame:

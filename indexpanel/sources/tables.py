@@ -36,6 +36,27 @@ SCHEMAS = {
     "section_groups": "industry string, section_letter string",
 }
 
+# Jobs rely on all other columns being filled, and on these identifiers being unique.
+OPTIONAL_COLUMNS = {
+    "quarterly_panel": ("value",),
+    "annual_panel": ("value",),
+    "selections": ("first_id", "variable", "yoy_quarter"),
+    "coded_gva": ("obs_value", "obs_flag"),
+    "coded_productivity": ("obs_value", "obs_flag"),
+    "release_files": ("content",),
+    "labelled_files": ("content",),
+    "workbook_files": ("content",),
+}
+UNIQUE_COLUMNS = {
+    "selections": "selection_id",
+    "release_files": "file_id",
+    "labelled_files": "file_id",
+    "workbook_files": "file_id",
+    "area_codes": "code",
+    "industry_codes": "code",
+    "label_rules": "rule_no",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

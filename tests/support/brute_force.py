@@ -1,4 +1,4 @@
-"""Plain, slow, single-machine versions of the jobs that SQL cannot state. They share no code with the jobs."""
+"""Plain, slow, single-machine versions of the jobs that SQL cannot state. They share no logic with the jobs."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from xml.parsers.expat import ExpatError
 import numpy as np
 import pyarrow.parquet as pq
 
+from indexpanel.sources.tables import OPTIONAL_COLUMNS, SCHEMAS
 from tests.support.compare import run_sql
 from tests.support.restatements import SQL
 from tests.support.tables import label
@@ -207,6 +208,20 @@ def gdp_growth_table(data_dir):
                 yield country, position, quarter, number(text)
 
 
+def validate_input_tables(data_dir):
+    for table in SCHEMAS:
+        for at, (column, values) in enumerate(pq.read_table(f"{data_dir}/{table}.parquet").to_pydict().items()):
+            filled = [value for value in values if value is not None]
+            is_id = at == 0 and column in ("selection_id", "file_id", "code", "rule_no")
+            nulls, repeats = len(values) - len(filled), len(filled) - len(set(filled)) if is_id else None
+            faults = {
+                "has_nulls": nulls and column not in OPTIONAL_COLUMNS.get(table, ()),
+                "not_unique": repeats,
+                "all_null": nulls and not filled,
+            }
+            yield table, column, len(values), nulls, repeats, next(filter(faults.get, faults), "ok")
+
+
 def validate_landed_files(data_dir):
     def broken(source: str, file: dict) -> str | None:
         if not file["content"]:
@@ -341,6 +356,7 @@ BRUTE_FORCE = {
         contribution_table,
         growth_breakdown,
         gdp_growth_table,
+        validate_input_tables,
         validate_landed_files,
         build_quarterly_panel,
         diff_rebuilt_panel,

@@ -51,14 +51,18 @@ def test_similar_countries_are_the_nearest(spark, data_dir):
     assert _recall(rows_of(peers.similar_countries(spark, data_dir)), _paths(data_dir)) >= 0.9
 
 
-@pytest.mark.parametrize("spread_of_groups", [0, 2], ids=["shapeless", "grouped"])
-def test_neighbour_search_keeps_its_recall_when_a_third_are_copies(spark, spread_of_groups):
+@pytest.mark.parametrize(
+    ("spread_of_groups", "wanted", "required"),
+    [(0, 0.97, 0.93), (2, 0.97, 0.93), (0, 1, 1)],
+    ids=["shapeless", "grouped", "exact"],
+)
+def test_neighbour_search_keeps_its_recall_when_a_third_are_copies(spark, spread_of_groups, wanted, required):
     random = np.random.default_rng(0)
     matrix = random.normal(size=(3000, 20)) + spread_of_groups * random.normal(size=(12, 20))[np.arange(3000) % 12]
     matrix[:1000] = matrix[0]
     paths = {f"point {number}": path for number, path in enumerate(matrix)}
-    found = nearest_peers(_frame(spark, paths), "name", 5, cells=30, tile_size=150)
-    assert _recall(rows_of(found), paths) >= 0.93
+    found = nearest_peers(_frame(spark, paths), "name", 5, recall=wanted, cells=30, tile_size=150)
+    assert _recall(rows_of(found), paths) >= required
 
 
 @pytest.mark.parametrize("count", [1, 2, 4, 7])

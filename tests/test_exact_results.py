@@ -4,7 +4,7 @@ import pytest
 
 from indexpanel.catalog import JOBS
 from tests.support.brute_force import BRUTE_FORCE, expected_rows
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.restatements import SQL
 
 EXACT_JOBS = [*SQL, *BRUTE_FORCE]
@@ -26,5 +26,8 @@ def test_on_messy_tables(spark, messy_dir, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, tables, name):
-    expected = [("all", 0, 0, 0, 0)] if name == "approx_feed_coverage" else []
-    assert rows_of(JOBS[name](spark, tables.path)) == expected
+    always_reported = {
+        "approx_feed_coverage": [("all", 0, 0, 0, 0)],
+        "validate_input_tables": expected_rows("validate_input_tables", tables.path),
+    }
+    assert_same_rows(JOBS[name](spark, tables.path), always_reported.get(name, []))

@@ -4,7 +4,18 @@ from datetime import datetime
 
 import pytest
 
-from indexpanel.plans import build, feed_checks, file_checks, harmonise, ingest, rebasing, releases, report, reshaping
+from indexpanel.plans import (
+    build,
+    feed_checks,
+    file_checks,
+    harmonise,
+    ingest,
+    rebasing,
+    releases,
+    report,
+    reshaping,
+    table_checks,
+)
 from indexpanel.sources.feeds import GVA_FEED
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import load
@@ -176,6 +187,13 @@ def test_a_download_with_swapped_columns_is_rejected(spark, tmp_path):
         GVA_FEED.read_csv(spark, str(tmp_path)).select("obs_value").collect()
 
 
+def test_tables_that_break_the_jobs_assumptions_are_reported(spark, tables):
+    tables.add("release_files", landed(1, "per_hour", None), landed(1, "per_hour", None, country=None))
+    faults = table_checks.validate_input_tables(spark, tables.path).where("status <> 'ok'")
+    expected = [("file_id", "not_unique"), ("country", "has_nulls"), ("content", "all_null")]
+    assert_same_rows(faults.select("column_name", "status"), expected)
+
+
 def test_a_table_may_be_kept_as_csv(spark, tmp_path):
     (tmp_path / "annual_panel.csv").write_text('Year,Country,Value,Variable\n2020,"A, B",,GDP\n')
     assert rows_of(load(spark, str(tmp_path), "annual_panel")) == [(2020, "A, B", None, "GDP")]
