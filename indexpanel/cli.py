@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[data, result], help="run a job")
     run.add_argument("job")
     run.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a job parameter")
+    run.add_argument("--where", default="true", metavar="CONDITION", help="SQL condition on the result's columns")
     run.add_argument("--no-result", action="store_true", help="for a job that stores its own tables: store only those")
     run.set_defaults(command=_run)
 
@@ -76,9 +77,10 @@ def _setting(text: str) -> tuple[str, object]:
     if not equals:
         raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
     try:
-        return name, json.loads(value)
+        parsed = json.loads(value)
     except json.JSONDecodeError:
-        return name, value
+        parsed = value
+    return name, Selection(**parsed) if name == "selection" else parsed
 
 
 def _parameters(name: str, parser: argparse.ArgumentParser) -> dict[str, object]:
@@ -102,16 +104,15 @@ def _run(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     if unknown := settings.keys() - _parameters(options.job, parser).keys():
         parser.error(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
     job, spark = JOBS[options.job], create_session(options.master)
-    if "out_dir" not in inspect.signature(job).parameters:
-        _deliver(job(spark, options.data, **settings), options.job, options)
-        return
-    output = JobOutput(spark, options.out)
-    result = job(spark, options.data, output.path, **settings)
-    for source, count in output.quarantine_counts().items():
-        if count:
-            logger.warning("%d in quarantine from %s", count, source)
+    if "out_dir" in inspect.signature(job).parameters:
+        output = JobOutput(spark, options.out)
+        result = job(spark, options.data, output.path, **settings)
+        for source, count in output.quarantine_counts().items():
+            logger.log(logging.WARNING if count else logging.INFO, "%d in quarantine from %s", count, source)
+    else:
+        result = job(spark, options.data, **settings)
     if not options.no_result:
-        _deliver(result, options.job, options)
+        _deliver(result.where(options.where), options.job, options)
 
 
 def _select(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:

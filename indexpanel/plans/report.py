@@ -15,11 +15,11 @@ from indexpanel.operators.growth import PUBLISHED_DECIMALS, growth_rates, in_era
 from indexpanel.operators.ranking import number_rows
 from indexpanel.operators.rebase import rebase
 from indexpanel.operators.reshape import to_long
-from indexpanel.runtime import run_together
+from indexpanel.runtime import materialise, run_together
 from indexpanel.sources import labelled, releases, sheet_layouts
-from indexpanel.sources.files import newest
+from indexpanel.sources.files import newest, rejected
 from indexpanel.sources.store import JobOutput
-from indexpanel.sources.workbooks import checked_sheet_rows, sheet_rows, workbook_files
+from indexpanel.sources.workbooks import decode, sheet_rows, workbook_files
 
 # The spans in which the two estimation methods are compared.
 METHOD_ERAS = {"pre-COVID": ("2014 Q4", "2019 Q1"), "post-COVID": ("2021 Q2", "2025 Q3")}
@@ -169,39 +169,56 @@ def release_report(
     # A mistyped quarter must fail now, not after six of the seven tables have been replaced.
     ordinal(league_quarter)
     output = JobOutput(spark, out_dir)
-
-    def publish(chart: str, table: DataFrame, item: Column, value: str) -> DataFrame:
-        stored = output.publish(f"charts/{chart}", table)
-        when = F.col("quarter") if "quarter" in stored.columns else F.lit(None).cast("string")
-        return stored.select(F.lit(chart), "country", item, when, value).toDF(
-            "chart", "country", "item", "quarter", "value"
-        )
-
-    def from_workbooks() -> list[DataFrame]:
-        charts = {
-            "contributions": (_contribution_chart, F.col("industry"), "contribution"),
-            "breakdown": (_breakdown_chart, F.col("industry"), "oph_pct"),
-            "gdp": (_gdp_chart, F.lit("GDP"), "growth_pct"),
-        }
-        rows = checked_sheet_rows(newest(workbook_files(spark, data_dir, *charts)), output, "workbooks")
-        writes = [
-            partial(publish, kind, prepare(rows.where(F.col("kind") == kind)), item, value)
-            for kind, (prepare, item, value) in charts.items()
-        ]
-        return run_together(spark, writes)
-
-    def from_method_files(kind: str) -> list[DataFrame]:
-        output.quarantine(kind, releases.unusable(newest(releases.release_files(spark, data_dir, kind))))
-        return [publish(kind, compare_eras(spark, data_dir, kinds=[kind]), F.col("method"), "growth_pct")]
-
-    def from_hour_files() -> list[DataFrame]:
-        return [publish("anchored", anchored_index(spark, data_dir, output.path), F.col("variable"), "value")]
-
-    def from_labelled_files() -> list[DataFrame]:
-        output.quarantine("labelled_files", labelled.unusable(labelled.labelled_files(spark, data_dir, "gdp_growth")))
-        league = growth_league(spark, data_dir, league_quarter=league_quarter)
-        return [publish("league", league, F.col("label"), "growth_pct")]
-
-    by_method = [partial(from_method_files, kind) for kind in releases.METHOD_KINDS]
-    groups = run_together(spark, [from_workbooks, *by_method, from_hour_files, from_labelled_files])
-    return reduce(DataFrame.union, (plotted for group in groups for plotted in group))
+    parts = [
+        partial(_publish_workbook_charts, output, data_dir),
+        *[partial(_publish_method_chart, output, data_dir, kind) for kind in releases.METHOD_KINDS],
+        partial(_publish_anchored_chart, output, data_dir),
+        partial(_publish_league, output, data_dir, league_quarter),
+    ]
+    return reduce(DataFrame.union, run_together(spark, parts))
+
+
+def _publish(output: JobOutput, chart: str, table: DataFrame, item: Column, value: str) -> DataFrame:
+    """Write a chart's whole table, and return what the chart plots."""
+    stored = output.publish(f"charts/{chart}", table)
+    when = F.col("quarter") if "quarter" in stored.columns else F.lit(None).cast("string")
+    plotted = stored.select(F.lit(chart), "country", item, when, value)
+    return plotted.toDF("chart", "country", "item", "quarter", "value")
+
+
+def _publish_workbook_charts(output: JobOutput, data_dir: str) -> DataFrame:
+    """Decode three kinds of workbook in one pass. One that opens but gives its chart no row is quarantined too."""
+    charts = {
+        "contributions": (_contribution_chart, F.col("industry"), "contribution"),
+        "breakdown": (_breakdown_chart, F.col("industry"), "oph_pct"),
+        "gdp": (_gdp_chart, F.lit("GDP"), "growth_pct"),
+    }
+    files = newest(workbook_files(output.spark, data_dir, *charts))
+    decoded = materialise(decode(files))
+    writes = [
+        partial(_publish, output, kind, prepare(decoded.where(F.col("kind") == kind)), item, value)
+        for kind, (prepare, item, value) in charts.items()
+    ]
+    plotted = reduce(DataFrame.union, run_together(output.spark, writes))
+
+    charted = plotted.select(F.col("chart").alias("kind"), "country").distinct()
+    problems = decoded.select("file_id", "problem").dropna()
+    unused = files.join(charted, ["kind", "country"], "left_anti").join(problems, "file_id", "left")
+    output.quarantine("workbooks", rejected(unused, F.coalesce("problem", F.lit("no_data"))))
+    return plotted
+
+
+def _publish_method_chart(output: JobOutput, data_dir: str, kind: str) -> DataFrame:
+    output.quarantine(kind, releases.unusable(newest(releases.release_files(output.spark, data_dir, kind))))
+    return _publish(output, kind, compare_eras(output.spark, data_dir, kinds=[kind]), F.col("method"), "growth_pct")
+
+
+def _publish_anchored_chart(output: JobOutput, data_dir: str) -> DataFrame:
+    return _publish(output, "anchored", anchored_index(output.spark, data_dir, output.path), F.col("variable"), "value")
+
+
+def _publish_league(output: JobOutput, data_dir: str, league_quarter: str) -> DataFrame:
+    files = labelled.labelled_files(output.spark, data_dir, "gdp_growth")
+    output.quarantine("labelled_files", labelled.unusable(files))
+    league = growth_league(output.spark, data_dir, league_quarter=league_quarter)
+    return _publish(output, "league", league, F.col("label"), "growth_pct")

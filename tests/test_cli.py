@@ -68,10 +68,13 @@ def test_land_then_build_then_select(tmp_path, tables, out_dir, capsys):
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_parameter_reaches_the_job(tables, capsys):
+def test_parameters_and_a_filter_reach_the_job(tables, capsys):
     tables.add("annual_panel", *years("UK", 2000, [4.0, 5.0]))
-    main(["run", "rebase_annual", "--data", tables.path, "--set", "base_year=2000"])
-    assert "125.0" in capsys.readouterr().out
+    main(["run", "rebase_annual", "--data", tables.path, "--set", "base_year=2000", "--where", "year > 2000"])
+    preview = capsys.readouterr().out
+    assert "125.0" in preview and "100.0" not in preview
+    main(["run", "query_annual", "--data", tables.path, "--set", 'selection={"base_year": 2001}'])
+    assert "80.0" in capsys.readouterr().out
 
 
 def test_every_job_is_listed_and_described(capsys):
@@ -88,6 +91,7 @@ def test_every_job_is_listed_and_described(capsys):
         (["run", "nothing"], "no job 'nothing'"),
         (["run", "growth_qoq", "--set", "year=1"], "no parameter year"),
         (["run", "growth_qoq", "--set", "year"], "not NAME=VALUE"),
+        (["run", "query_annual", "--set", "selection=UK"], "selection=UK"),
         (["select", "--view", "YoY"], "needs a yoy_quarter"),
     ],
 )

@@ -148,6 +148,20 @@ def test_a_stream_neither_loses_nor_repeats_an_interrupted_batch(spark, messy_di
     assert_same_rows(JOBS[name](spark, messy_dir, out_dir), brute_force.expected_rows(name, messy_dir))
 
 
+def test_the_archive_survives_a_batch_that_fails(spark, tables, out_dir):
+    for month in (1, 2, 3):
+        news = productivity("2020-Q2", 2.0, f"2024-0{month}-01")
+        tables.add("coded_productivity", productivity("2020-Q1", 1.0), news)
+    last_file = max(Path(tables.path, "coded_productivity.parquet").iterdir())
+    content = last_file.read_bytes()
+    last_file.write_bytes(content[:-10])
+    with pytest.raises(StreamingQueryException):
+        JOBS["stream_drop_redeliveries"](spark, tables.path, out_dir)
+    last_file.write_bytes(content)
+    archive = JOBS["stream_drop_redeliveries"](spark, tables.path, out_dir)
+    assert sorted(rows_of(archive, "obs_value")) == [(1,), (2,), (2,), (2,)]
+
+
 def test_a_late_version_can_withdraw_an_alert(spark, tables, out_dir):
     def alert_months() -> list[int]:
         return [row[2].month for row in rows_of(JOBS["stream_base_year_alerts"](spark, tables.path, out_dir))]

@@ -1,6 +1,7 @@
 """Reading landed files, and what is quarantined on the way. Damaged files here are made up for the tests."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -149,6 +150,17 @@ def test_a_subtotal_is_not_added_to_its_own_parts(spark, tables, out_dir, quaran
     assert quarantined("divisions", "file_id", "reason") == [(2, "missing_sheet")]
 
 
+def test_the_report_accounts_for_every_newest_file_that_it_does_not_show(spark, tables, out_dir, quarantined):
+    sheets = [{1: ["Quarter", header], 2: ["2025 Q1", 0.5]} for header in ("GDP", "Growth")]
+    files = [*(workbook({"S": sheet}) for sheet in [*sheets, {}]), b"<html>"]
+    tables.add("workbook_files", *[landed(number, "gdp", file, f"Land {number}") for number, file in enumerate(files)])
+    tables.add("release_files", landed(1, "methods_hour", ""))
+    assert rows_of(report.release_report(spark, tables.path, out_dir)) == [("gdp", "Land 0", "GDP", "2025 Q1", 0.5)]
+    assert quarantined("workbooks", "file_id", "reason") == [(1, "no_data"), (2, "no_data"), (3, "unreadable")]
+    assert quarantined("methods_hour", "file_id", "reason") == [(1, "empty")]
+    assert len(list(Path(out_dir).glob("charts/*/*/_SUCCESS"))) == 7
+
+
 def test_feed_rows_are_accepted_or_quarantined(spark, tables, out_dir, quarantined):
     rows = [gva("2020-Q1", 1.0), gva("2020-Q1", 1.0), gva("2020-Q2", 2.0), gva("Q2 2020", 3.0), gva("2020-Q2", None)]
     tables.add("coded_gva", *rows, gva("2020-Q5", 4.0), gva("1996-Q4", 5.0), gva("bad", 6.0, unit="PCH"))
