@@ -18,6 +18,7 @@ from tests.support.tables import (
     gva,
     landed,
     productivity,
+    productivity_release,
     selection,
     series,
     workbook,
@@ -250,6 +251,7 @@ def fill(tables: Tables, seed: int) -> Tables:
     broken = [None, b"", b"<html></html>", _workbook(mess, "gdp")[:-40], workbook({"S": {}}, {"xl/workbook.xml": "<a"})]
     kinds = ["divisions", "sectors", "contributions", "breakdown", "gdp"]
     tables.add("workbook_files", *_files(mess, kinds, _workbook, broken, 60))
-    # Some seeds leave no division workbook that is newest, readable and covers the base year.
+    # Some seeds leave no newest file that is readable and covers the base year or the anchor quarter.
+    tables.add("release_files", landed(1000, "per_hour", productivity_release("2007 Q1", [80, 90]), "Soundland"))
     sound = workbook({"Table_23": {5: ["SIC 2007 section", "A to T", "C"], 8: ["2020 Q1", 80, 90]}})
     return tables.add("workbook_files", landed(1000, "divisions", sound, "Soundland"))

@@ -3,31 +3,46 @@
 import pytest
 
 from indexpanel.catalog import JOBS
-from tests.support.brute_force import BRUTE_FORCE, expected_rows
+from tests.support.brute_force import EXACT_JOBS, expected_rows
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.restatements import SQL
+from tests.support.running import JobRunner, assert_scalable
+from tests.support.tables import Tables
 
-EXACT_JOBS = [*SQL, *BRUTE_FORCE]
+
+@pytest.fixture(scope="module")
+def jobs(spark):
+    with JobRunner(spark) as runner:
+        yield runner
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return Tables(tmp_path_factory.mktemp("empty")).path
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), expected_rows(name, sample_dir))
+def test_on_sample_tables(jobs, sample_dir, name):
+    result, rows = jobs.run(name, sample_dir, EXACT_JOBS)
+    assert_same_rows(rows, expected_rows(name, sample_dir))
+    assert_scalable(result)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_messy_tables(spark, messy_dir, name):
-    result, expected = JOBS[name](spark, messy_dir), expected_rows(name, messy_dir)
+def test_on_messy_tables(jobs, messy_dir, name):
+    result, rows = jobs.run(name, messy_dir, EXACT_JOBS)
+    expected = expected_rows(name, messy_dir)
     assert expected, "the messy tables should give every job something to return"
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
     if name in SQL:
         assert result.columns == run_sql(SQL[name], messy_dir)[0]
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, tables, name):
+def test_on_empty_tables(jobs, empty_dir, name):
     always_reported = {
         "approx_feed_coverage": [("all", 0, 0, 0, 0)],
-        "validate_input_tables": expected_rows("validate_input_tables", tables.path),
+        "validate_input_tables": expected_rows("validate_input_tables", empty_dir),
     }
-    assert_same_rows(JOBS[name](spark, tables.path), always_reported.get(name, []))
+    _, rows = jobs.run(name, empty_dir, list(JOBS))
+    assert_same_rows(rows, always_reported.get(name, []))

@@ -1,8 +1,7 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
-import io
 import re
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from unittest.mock import Mock
 
 import pytest
@@ -17,8 +16,9 @@ from indexpanel.operators.ranking import rank_within
 from indexpanel.operators.rebase import rebase_rows
 from indexpanel.operators.selections import Selection
 from indexpanel.plans import build, dashboard
-from tests.support.brute_force import expected_rows
+from tests.support.brute_force import EXACT_JOBS, expected_rows
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.running import assert_scalable, plan_of
 
 # Thresholds under which a few megabytes behave as terabytes would: nothing is broadcast, and hot partitions are split.
 AS_IF_LARGE = {
@@ -42,13 +42,6 @@ def configured(spark, settings: dict[str, str]):
             spark.conf.set(name, value)
 
 
-def plan_of(result) -> str:
-    text = io.StringIO()
-    with configured(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}), redirect_stdout(text):
-        result.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
-
-
 @pytest.fixture(scope="module")
 def small_dir(sample_root) -> str:
     return str(sample_root / "sf0.001")
@@ -153,10 +146,10 @@ def test_steps_on_one_series_share_their_shuffles(spark, small_dir, name, shuffl
     assert plan_of(JOBS[name](spark, small_dir)).count("Exchange ") == shuffles
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not name.startswith("stream_")])
-def test_no_job_pairs_all_rows_or_runs_python_row_by_row(spark, small_dir, name):
-    plan = plan_of(JOBS[name](spark, small_dir))
-    assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition", plan)
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - set(EXACT_JOBS)))
+def test_the_estimating_jobs_have_scalable_plans(spark, small_dir, name):
+    """The other jobs' plans are checked together with their results."""
+    assert_scalable(JOBS[name](spark, small_dir))
 
 
 def test_one_selections_filters_reach_the_scan(spark, small_dir):
