@@ -9,58 +9,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import literal
-from indexpanel.runtime import materialise
+from indexpanel.runtime import materialise, shuffle_partitions
 
-_PATHS_PER_PARTITION = 20_000
-_FEWEST_PARTITIONS = 4
-_ATTEMPTS = 10
+_ITERATIONS = 100
 
 
 def squared_distance(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)
 
 
-def _k_means(k: int, **settings) -> KMeans:
+def cluster(points: DataFrame, k: int, *, seed: int = 0) -> DataFrame:
+    """Add each point's ``cluster``, from 0, and its ``distance`` to the mean path of that cluster's members.
+
+    A cluster that the fit leaves empty starts again from the farthest path, so all ``k`` are used if there are that
+    many distinct paths. A rerun gives the same groups.
+    """
+    points = materialise(points)
+    if points.isEmpty():
+        return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+
     # The default solver fails when there are fewer than k distinct points.
-    return KMeans(k=k, solver="row", tol=1e-3, **settings)
+    k_means = KMeans(k=k, solver="row", tol=1e-3, maxIter=_ITERATIONS, seed=seed, weightCol="copies")
+    model = k_means.fit(_training_set(points)).setPredictionCol("cluster")
+    members = model.transform(points.withColumn("features", array_to_vector("path"))).drop("features")
+    means = _means(members)
+    for empty in sorted(set(range(k)) - means.keys()):
+        if (path := _farthest_path(members, means)) is None:
+            break
+        moves = F.col("path") == literal(path, "array<double>")
+        members, means = _settle(members.withColumn("cluster", F.when(moves, empty).otherwise(F.col("cluster"))))
+    return members.withColumn("distance", _distance_to_own(means))
 
 
-def _training_set(points: DataFrame, count: int) -> DataFrame:
-    """Weight each distinct path by its copies, in a layout that depends on the data alone, so that seeds repeat."""
+def _training_set(points: DataFrame) -> DataFrame:
+    """Weight each distinct path by its copies, in a layout that ignores the input's order, so that seeds repeat."""
     distinct = points.groupBy("path").agg(F.count("*").alias("copies"))
-    partitions = max(count // _PATHS_PER_PARTITION, _FEWEST_PARTITIONS)
-    laid_out = distinct.repartition(partitions, "path").sortWithinPartitions("path")
+    laid_out = distinct.repartition(shuffle_partitions(points.sparkSession), "path").sortWithinPartitions("path")
     return laid_out.select(array_to_vector("path").alias("features"), "copies")
 
 
-def rough_centres(points: DataFrame, count: int, k: int) -> np.ndarray:
-    """Place up to ``k`` centres with a few iterations: enough to divide about ``count`` points into compact cells."""
-    model = _k_means(k, initMode="random", maxIter=5, seed=0).fit(_training_set(points, count))
-    return np.array(model.clusterCenters())
+def _means(members: DataFrame) -> dict[int, list[float]]:
+    coordinates = members.select("cluster", F.posexplode("path")).groupBy("cluster", "pos").agg(F.avg("col"))
+    means = {}
+    for number, _, mean in sorted(coordinates.collect()):
+        means.setdefault(number, []).append(mean)
+    return means
 
 
-def cluster(points: DataFrame, k: int, *, seed: int = 0) -> DataFrame:
-    """Add each point's ``cluster``, from 0, and its ``distance`` to the mean path of that cluster's members.
+def _distance(means: dict[int, list[float]], number: Column) -> Column:
+    by_number = literal([means.get(each) for each in range(max(means) + 1)], "array<array<double>>")
+    return F.sqrt(squared_distance(F.col("path"), F.get(by_number, number)))
 
-    A fit that leaves a cluster empty is repeated from other starting points. A rerun gives the same groups.
-    """
-    points = materialise(points)
-    count = points.count()
-    if not count:
-        return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    training = _training_set(points, count)
-    for attempt in range(_ATTEMPTS):
-        start = "random" if attempt else "k-means||"
-        model = _k_means(k, initMode=start, maxIter=100, seed=seed + attempt, weightCol="copies").fit(training)
-        sizes = model.summary.clusterSizes
-        if np.count_nonzero(sizes) >= min(k, sum(sizes)):
-            break
+def _distance_to_own(means: dict[int, list[float]]) -> Column:
+    return _distance(means, F.col("cluster"))
 
-    members = model.setPredictionCol("cluster").transform(points.withColumn("features", array_to_vector("path")))
-    means = np.zeros((k, len(model.clusterCenters()[0])))
-    coordinates = members.select("cluster", F.posexplode("path").alias("step", "figure"))
-    for number, step, mean in coordinates.groupBy("cluster", "step").agg(F.avg("figure")).collect():
-        means[number, step] = mean
-    own_mean = F.get(literal(means.tolist(), "array<array<double>>"), "cluster")
-    return members.withColumn("distance", F.sqrt(squared_distance(F.col("path"), own_mean))).drop("features")
+
+def _farthest_path(members: DataFrame, means: dict[int, list[float]]) -> list[float] | None:
+    """Find the path farthest from its mean among the clusters that have another, and so can spare it."""
+    farthest = F.max(F.struct(_distance_to_own(means), "path")).alias("farthest")
+    clusters = members.groupBy("cluster").agg(farthest, (F.min("path") != F.max("path")).alias("is_varied"))
+    return clusters.where("is_varied").agg(F.max("farthest").path).first()[0]
+
+
+def _settle(members: DataFrame) -> tuple[DataFrame, dict[int, list[float]]]:
+    """Move points to their nearest mean until the means stand still, but never so that a cluster becomes empty."""
+    means = _means(members)
+    for _ in range(_ITERATIONS):
+        choices = [F.struct(_distance(means, F.lit(number)), F.lit(number).alias("number")) for number in means]
+        moved = members.withColumn("cluster", F.array_min(F.array(*choices)).number)
+        before, means = means, _means(moved)
+        if means.keys() != before.keys():
+            return members, before
+        members = moved
+        if np.allclose(list(means.values()), list(before.values())):
+            break
+    return members, means

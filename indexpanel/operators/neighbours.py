@@ -1,53 +1,60 @@
-"""Nearest neighbours among an array column ``path``, without comparing every pair.
+"""Nearest neighbours among an array column ``path``, in work that grows about in proportion to the points.
 
-This is an inverted-file search. K-means divides the points into cells, and each point is compared only with the
-cells nearest to it. How many cells that takes depends on the data, so it is measured: a fixed number of trial points
-is searched exactly, and all points then visit as many cells as the trial needed to reach the wanted recall.
-
-Nothing is dropped from a crowded cell. Its members and its visitors are cut into tiles of bounded size, and each
-tile returns only its best few matches per visitor.
+Every distinct path gets a first list of near ones from the leaves of a few random-projection trees. Then, since a
+neighbour's neighbour is likely to be near too, the paths around each one are compared with each other, again and again
+until the lists settle (Dong, Charikar and Li, 2011). All points take part in every step, in groups of bounded size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexpanel.operators.clustering import rough_centres
-from indexpanel.runtime import materialise, ship_with_tasks
+from indexpanel.operators.joins import join_summary
+from indexpanel.operators.ranking import number_rows
+from indexpanel.runtime import materialise, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-_MAX_CELLS = 4096
-_TRAINING_POINTS_PER_CELL = 100
-_TRIAL_POINTS = 400
-_DISTANCES_AT_ONCE = 2_000_000
-_MATCHES = "name string, peer string, cell int, distance double"
+_TREE_DEPTH = 62
 
 
 def nearest_peers(
-    points: DataFrame, name: str, k: int, *, recall: float = 0.97, cells: int | None = None, tile_size: int = 50_000
+    points: DataFrame,
+    name: str,
+    k: int,
+    *,
+    breadth: int = 30,
+    tolerance: float = 0.01,
+    trees: int = 4,
+    leaf_size: int = 1024,
+    comparisons: Accumulator | None = None,
 ) -> DataFrame:
     """Give each point's ``k`` nearest others as ``position``, ``peer`` and exact Euclidean ``distance``.
 
-    ``name`` is a unique string column. About the share ``recall`` of the true neighbours is found; at 1, every cell
-    is searched and the result is exact. By default, n points are divided into ``sqrt(n) / 8`` cells.
+    ``name`` is a unique string column. The search keeps ``breadth`` candidates per path, and a wider one misses fewer
+    neighbours. It ends when a pass changes at most the share ``tolerance`` of all answers. If all paths fit one leaf,
+    the result is exact. ``comparisons`` is increased by the number of distances computed.
     """
     points = materialise(points.select(F.col(name).alias("name"), "path"))
-    count = points.count()
-    if count < 2:
-        matches = points.sparkSession.createDataFrame([], _MATCHES)
-    else:
-        # Sending a point to a cell costs as much as thousands of comparisons, so cells are large.
-        cells = min(max(cells or math.isqrt(count) // 8, 2), _MAX_CELLS)
-        matches = _search_tiles(*_place_in_cells(points, count, cells, k, recall), k, tile_size)
-    return _best(matches, k).select(F.col("name").alias(name), "position", "peer", "distance")
+    # Ties go to the first name, so of many identical paths only the first k + 1 can be anyone's neighbour.
+    eligible = _first_per_group(points, "path", ["name"], k + 1)
+    distinct = eligible.groupBy("path").agg(F.collect_list("name").alias("names"))
+    nodes = number_rows(distinct, ["path"]).withColumnRenamed("position", "node")
+    count = nodes.count()
+    compare = partial(_compare, max(breadth, k), comparisons)
+
+    links = compare(_leaves(nodes, count, trees, leaf_size), None)
+    while count > leaf_size and links.where(F.col("is_new") & (F.col("position") <= k)).count() > tolerance * k * count:
+        links = compare(_circles(nodes, links, max(breadth, k)), links)
+    return _named(points, nodes, links.where(F.col("position") <= k), k).withColumnRenamed("name", name)
 
 
 def _first_per_group(rows: DataFrame, group: str, order: list[str], limit: int) -> DataFrame:
@@ -56,103 +63,96 @@ def _first_per_group(rows: DataFrame, group: str, order: list[str], limit: int)
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    return _first_per_group(matches.where(F.col("name") != F.col("peer")), "name", ["distance", "peer"], k)
-
-
-def _place_in_cells(points: DataFrame, count: int, cells: int, k: int, recall: float) -> tuple[DataFrame, DataFrame]:
-    """Return the visitors, a row for every point and ``cell`` that it must search, and each cell's members."""
-    # A sample is enough to draw the cells. Every point is then placed in one and searched.
-    stride = max(1, count // (cells * _TRAINING_POINTS_PER_CELL))
-    centres = rough_centres(points.where(F.xxhash64("name") % stride == 0), count // stride, cells)
-
-    # Ties go to the first name, so of many identical paths only the first k + 1 can be anyone's neighbour.
-    members = _first_per_group(points, "path", ["name"], k + 1).drop("position")
-    members = materialise(members.withColumn("cell", _nearest_cells(centres, 1)[0]))
-
-    # Even the smallest cells must add up to k other points.
-    sizes = dict(members.groupBy("cell").count().collect())
-    reach = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(len(centres))))
-    visits = max(int(np.searchsorted(reach, k + 1)) + 1, _visits_for_recall(points, members, centres, k, recall))
-    routes = materialise(points.withColumn("cells", _nearest_cells(centres, visits)))
-    return routes.select("name", "path", F.explode("cells").alias("cell")), members
-
-
-def _visits_for_recall(points: DataFrame, members: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """Find the trial points' true neighbours in one scan, and see how far down the list of cells they lie."""
-    if recall >= 1:
-        return len(centres)
-    trial = points.orderBy(F.hash("name"), "name").limit(_TRIAL_POINTS).toArrow()
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _closest(trial, pa.Table.from_batches([batch]), k + 1).to_batches()
-
-    cell_ranks = _distance_order(_matrix(trial["path"]), centres).argsort(axis=1).argsort(axis=1)
-    ranks_of = dict(zip(trial["name"].to_pylist(), cell_ranks))
-    needed = [ranks_of[row.name][row.cell] + 1 for row in _best(members.mapInArrow(scan, _MATCHES), k).collect()]
-    return math.ceil(np.quantile(needed, recall))
-
-
-def _search_tiles(visitors: DataFrame, members: DataFrame, k: int, tile_size: int) -> DataFrame:
-    def parts(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).cast("int").alias(f"{side}_parts"))
-
-    # One row per cell, so never more than _MAX_CELLS.
-    grid = F.broadcast(parts(visitors, "visitor").join(parts(members, "member"), "cell"))
-
-    def tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
-        return rows.join(grid, "cell").select(
-            *rows.columns,
-            F.lit(side == "member").alias("is_member"),
-            F.pmod(F.hash("name"), f"{side}_parts").alias(f"{side}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
-        )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(list(batches))
-        guests, hosts = tile.filter(pc.invert(tile["is_member"])), tile.filter(tile["is_member"])
-        if len(guests) and len(hosts):
-            yield from _closest(guests, hosts, k + 1).to_batches()
-
-    both = tiles(visitors, "visitor", "member").unionByName(tiles(members, "member", "visitor"))
-    return both.groupBy("cell", "visitor_part", "member_part").applyInArrow(search, _MATCHES)
-
-
-def _nearest_cells(centres: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest(paths: pa.Array) -> pa.Array:
-        cells = _nearest_rows(_matrix(paths), centres, count).astype(np.int32)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
-
-    return nearest("path")
-
-
-def _closest(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    left, right = _matrix(visitors["path"]), _matrix(members["path"])
-    nearest = _nearest_rows(left, right, count)
-    visitor, member = np.repeat(np.arange(len(left)), nearest.shape[1]), nearest.ravel()
-    return pa.table(
-        {
-            "name": visitors["name"].take(visitor),
-            "peer": members["name"].take(member),
-            "cell": members["cell"].take(member),
-            "distance": np.linalg.norm(left[visitor] - right[member], axis=1),
-        }
+def _leaves(nodes: DataFrame, count: int, trees: int, leaf_size: int) -> DataFrame:
+    """Sort the paths by their side of each of a tree's random planes, and cut that order into leaves of equal size."""
+    members = nodes.select("node", "path", F.lit(True).alias("is_new"), F.lit(np.inf).alias("radius"))
+    if count <= leaf_size:
+        return members.withColumn("group", F.lit(0))
+    coordinates = nodes.select(F.posexplode("path")).groupBy("pos").agg(F.avg("col"))
+    centre = np.array([mean for _, mean in sorted(coordinates.collect())])
+    planes = np.random.default_rng(0).normal(size=(len(centre), trees * _TREE_DEPTH))
+
+    @F.arrow_udf("array<bigint>")
+    def branches(paths: pa.Array) -> pa.Array:
+        sides = ((_matrix(paths) - centre) @ planes > 0).reshape(-1, _TREE_DEPTH)
+        return pa.ListArray.from_arrays(np.arange(len(paths) + 1) * trees, sides @ (1 << np.arange(_TREE_DEPTH)))
+
+    placed = members.select("*", F.posexplode(branches("path")).alias("tree", "branch"))
+    leaves_per_tree = -(-count // leaf_size)
+    leaf = F.floor((F.col("position") - 1) / count * leaves_per_tree)
+    return number_rows(placed, ["tree", "branch", "node"]).withColumn("group", leaf)
+
+
+def _circles(nodes: DataFrame, links: DataFrame, breadth: int) -> DataFrame:
+    """Group each hub's list with the paths that list the hub. Those of a popular hub are dealt into several groups."""
+    parts = links.groupBy(F.col("peer").alias("hub")).agg(F.ceil(F.count("*") / (2 * breadth)).alias("parts"))
+    ends = links.select(F.col("node").alias("hub"), F.col("peer").alias("node"), "is_new", F.lit(True).alias("listed"))
+    ends = ends.union(links.select("peer", "node", "is_new", F.lit(False)))
+    every_part = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    own_part = F.array(F.pmod(F.xxhash64("node"), "parts"))
+    members = join_summary(ends, parts, ["hub"], "left").withColumn(
+        "part", F.explode(F.when(F.col("listed"), every_part).otherwise(own_part))
+    )
+    radius = F.when(F.count("*") == breadth, F.max("distance")).otherwise(np.inf)
+    described = nodes.select("node", "path").join(links.groupBy("node").agg(radius.alias("radius")), "node")
+    return join_summary(members, described, ["node"]).withColumn("group", F.struct("hub", "part"))
+
+
+def _compare(breadth: int, comparisons: Accumulator | None, members: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Compare within each ``group``, and give every node's best ``breadth`` of what that finds and ``links`` holds."""
+    groups = members.repartition(shuffle_partitions(members.sparkSession), "group").groupBy("group")
+    packed = groups.agg(F.collect_list(F.struct("node", "path", "radius", "is_new")).alias("members"))
+    found = packed.mapInArrow(partial(_closer_peers, breadth, comparisons), "node bigint, peer bigint, distance double")
+    offers = found.withColumn("is_new", F.lit(True))
+    if links is not None:
+        offers = offers.union(links.select(*found.columns, F.lit(False)))
+    merged = offers.groupBy("node", "peer").agg(F.min("distance").alias("distance"), F.min("is_new").alias("is_new"))
+    return materialise(_first_per_group(merged, "node", ["distance", "peer"], breadth))
+
+
+def _closer_peers(
+    breadth: int, comparisons: Accumulator | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        members, found = batch["members"].flatten(), []
+        nodes, radii, is_new = (members.field(name).to_numpy(False) for name in ("node", "radius", "is_new"))
+        paths = _matrix(members.field("path"))
+        for start, stop in pairwise(batch["members"].offsets.to_numpy()):
+            # Two members that were both here in the last pass have met already.
+            everyone = start + np.unique(nodes[start:stop], return_index=True)[1]
+            new = everyone[np.isin(nodes[everyone], nodes[start:stop][is_new[start:stop]])]
+            left, right = paths[new] - paths[start], paths[everyone] - paths[start]
+            squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
+            squares[new[:, None] == everyone] = np.inf
+            old = ~np.isin(everyone, new)
+            for askers, peers, table in ((new, everyone, squares), (everyone[old], new, squares.T[old])):
+                wanted = table < radii[askers, None] ** 2
+                if len(peers) > breadth:
+                    wanted &= table <= np.partition(table, breadth - 1)[:, breadth - 1, None]
+                row, column = np.nonzero(wanted)
+                distances = np.linalg.norm(paths[askers[row]] - paths[peers[column]], axis=1)
+                found.append((nodes[askers[row]], nodes[peers[column]], distances))
+            if comparisons is not None:
+                comparisons.add(squares.size)
+        yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["node", "peer", "distance"])
+
+
+def _named(points: DataFrame, nodes: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """Turn links between distinct paths into the peers of every point, of which its own copies are the nearest."""
+    near = links.select("node", "peer", "distance").union(nodes.select("node", "node", F.lit(0.0)))
+    names = nodes.select(F.col("node").alias("peer"), F.explode("names").alias("name"))
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "name"))), 1, k + 1)
+    lists = join_summary(near, names, ["peer"]).groupBy("node").agg(nearest.alias("nearest")).join(nodes, "node")
+
+    def is_other(peer: Column) -> Column:
+        return peer["name"] != F.col("name")
+
+    return (
+        join_summary(points, lists.select("path", "nearest"), ["path"])
+        .select("name", F.posexplode(F.slice(F.filter("nearest", is_other), 1, k)))
+        .select("name", (F.col("pos") + 1).alias("position"), F.col("col.name").alias("peer"), "col.distance")
     )
 
 
-def _matrix(paths: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(paths)).reshape(len(paths), -1)
-
-
-def _distance_order(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances, less a constant per row of ``left`` that doesn't change their order."""
-    return (right**2).sum(axis=1) - 2 * left @ right.T
-
-
-def _nearest_rows(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
-    """For each row of ``left``, the indices of the ``count`` nearest rows of ``right``, in no order."""
-    count, step = min(count, len(right)), max(1, _DISTANCES_AT_ONCE // len(right))
-    chunks = (_distance_order(left[at : at + step], right) for at in range(0, len(left), step))
-    return np.concatenate([chunk.argpartition(count - 1, axis=1)[:, :count].copy() for chunk in chunks])
+def _matrix(paths: pa.Array) -> np.ndarray:
+    return paths.flatten().to_numpy().reshape(len(paths), -1)

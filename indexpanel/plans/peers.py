@@ -20,13 +20,14 @@ _PATH_LIMIT = 5.0
 
 
 def similar_countries(
-    spark: SparkSession, data_dir: str, *, peers: int = 5, span: Span = PATH_SPAN, recall: float = 0.97
+    spark: SparkSession, data_dir: str, *, peers: int = 5, span: Span = PATH_SPAN, breadth: int = 30
 ) -> DataFrame:
     """Suggest comparison countries: for each, those with the nearest paths.
 
-    The search finds about the share ``recall`` of the truly nearest. At 1 it is exact, but slow for many countries.
+    The search follows ``breadth`` candidates per country and may miss a few of the truly nearest; a wider one misses
+    fewer.
     """
-    return nearest_peers(_paths(spark, data_dir, span), "country", peers, recall=recall)
+    return nearest_peers(_paths(spark, data_dir, span), "country", peers, breadth=breadth)
 
 
 def cluster_growth_paths(spark: SparkSession, data_dir: str, *, clusters: int = 6, span: Span = PATH_SPAN) -> DataFrame:

@@ -52,23 +52,38 @@ def test_similar_countries_are_the_nearest(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("spread_of_groups", "wanted", "required"),
-    [(0, 0.97, 0.93), (2, 0.97, 0.93), (0, 1, 1)],
+    ("spread_of_groups", "leaf_size", "required"),
+    [(0, 150, 0.97), (2, 150, 0.97), (0, 3000, 1)],
     ids=["shapeless", "grouped", "exact"],
 )
-def test_neighbour_search_keeps_its_recall_when_a_third_are_copies(spark, spread_of_groups, wanted, required):
+def test_neighbour_search_keeps_its_recall_when_a_third_are_copies(spark, spread_of_groups, leaf_size, required):
     random = np.random.default_rng(0)
     matrix = random.normal(size=(3000, 20)) + spread_of_groups * random.normal(size=(12, 20))[np.arange(3000) % 12]
     matrix[:1000] = matrix[0]
     paths = {f"point {number}": path for number, path in enumerate(matrix)}
-    found = nearest_peers(_frame(spark, paths), "name", 5, recall=wanted, cells=30, tile_size=150)
+    found = nearest_peers(_frame(spark, paths), "name", 5, leaf_size=leaf_size)
     assert _recall(rows_of(found), paths) >= required
 
 
+def test_ten_times_the_points_take_under_twenty_times_the_distances(spark, sample_root):
+    given = np.array(list(_paths(str(sample_root / "sf0.01")).values()))
+    random, work = np.random.default_rng(0), []
+    for count in (1500, 15_000):
+        matrix = random.multivariate_normal(given.mean(axis=0), np.cov(given.T), count)
+        comparisons = spark.sparkContext.accumulator(0)
+        points = _frame(spark, dict(zip(map(str, range(count)), matrix)))
+        found = nearest_peers(points, "name", 5, comparisons=comparisons)
+        fifth = [np.partition(np.linalg.norm(matrix - path, axis=1), 5)[5] for path in matrix[:300]]
+        checked = [(int(name), distance) for name, distance in rows_of(found, "name", "distance") if int(name) < 300]
+        assert len(checked) == 1500 and np.mean([distance <= fifth[at] + 1e-9 for at, distance in checked]) >= 0.97
+        work.append(comparisons.value)
+    assert work[1] < 18 * work[0]
+
+
 @pytest.mark.parametrize("count", [1, 2, 4, 7])
-def test_few_points_in_nearly_empty_tiles_find_their_true_neighbours(spark, count):
+def test_few_points_with_copies_find_their_true_neighbours(spark, count):
     paths = {f"point {number}": np.array([float(number % 2), 0.0]) for number in range(count)}
-    found = rows_of(nearest_peers(_frame(spark, paths), "name", 5, tile_size=1))
+    found = rows_of(nearest_peers(_frame(spark, paths), "name", 5))
     assert found == [] if count == 1 else _recall(found, paths) == 1
 
 
