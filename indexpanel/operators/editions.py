@@ -29,17 +29,19 @@ def splice(editions: DataFrame, keys: Keys) -> DataFrame:
     """Extend each series' latest edition backwards with its older ones, newest first. Only positive values count.
 
     An older edition is scaled to agree with the series at their earliest common period, and supplies the periods
-    before the series' start. Each step depends on the last, so this is a fold over the editions that start earlier
-    than the latest one does.
+    before the series' start. Each step depends on the last, so this is a fold. It skips every edition that starts
+    no earlier than a newer one which overlaps the latest, since that one is sure to be linked.
     """
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("released_on"))
     start = F.col("points")[0].period
-    is_useful = (F.row_number().over(newest_first) == 1) | (start < F.first(start).over(newest_first))
+    overlaps_latest = F.arrays_overlap("points.period", F.first("points.period").over(newest_first))
+    reached = F.min(F.when(F.col("is_linked"), start)).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     chains = (
         editions.where(F.col("value") > 0)
         .groupBy(*keys, "released_on")
         .agg(F.sort_array(F.collect_list(F.struct("period", "value", "released_on"))).alias("points"))
-        .withColumn("is_useful", is_useful)
+        .withColumn("is_linked", overlaps_latest)
+        .withColumn("is_useful", F.coalesce(start < reached, F.lit(True)))
         .where("is_useful")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("released_on", "points")), asc=False).points.alias("chain"))

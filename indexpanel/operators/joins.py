@@ -16,9 +16,8 @@ from indexpanel.runtime import materialise, shuffle_partitions
 # The most that is broadcast after measuring it, counted as the rows' length in JSON.
 BROADCAST_BYTES = 32 << 20
 
-# A key is hot from this many rows on. Only the largest are salted; any other holds less than a thousandth of all rows.
+# A key is hot from this many rows on. So even a trillion rows have few enough hot keys to broadcast their hashes.
 HOT_KEY_ROWS = 1_000_000
-_MOST_HOT_KEYS = 1000
 
 _SALTS_PER_PARTITION = 4
 
@@ -47,12 +46,17 @@ def join_measured(
         return rows.join(F.broadcast(summary), list(keys), how)
 
     key_hash, salts = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
-    sizes = rows.groupBy(key_hash).count().where(F.col("count") >= HOT_KEY_ROWS)
-    is_hot = key_hash.isin([hashed for hashed, _ in sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)])
+    sizes = rows.groupBy(key_hash.alias("_hot_hash")).count()
+    hot = F.broadcast(materialise(sizes.where(F.col("count") >= HOT_KEY_ROWS).select("_hot_hash")))
+    is_hot = F.col("_hot_hash").isNotNull()
+
+    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(hot, key_hash == F.col("_hot_hash"), "left").withColumn("_salt", salt).drop("_hot_hash")
+
     # The input partition tells identical rows apart and, unlike a random number, is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), F.lit(salts)).cast("int")
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), F.lit(salts)).cast("int")
+    salted = with_salt(rows, F.when(is_hot, spread).otherwise(0))
+    copies = with_salt(summary, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return join_summary(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -71,6 +75,11 @@ def with_group_summary(rows: DataFrame, keys: Keys, *aggregates: Column) -> Data
     return join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure materialised ``rows``, and mark them for broadcasting if they are few enough."""
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
 def few_keys(rows: DataFrame, keys: Keys) -> DataFrame | None:
     """Give the distinct keys of ``rows``, marked for broadcasting, or ``None`` if they are too many for that."""
     distinct = materialise(rows.select(*keys).distinct())

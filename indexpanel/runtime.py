@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import sys
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +16,8 @@ T = TypeVar("T")
 _LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Otherwise checkpoints pile up in the shared folder for as long as the session lives.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With the default of 100 classes, a session that repeats a large job compiles it anew each time.
@@ -62,7 +61,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    A single-machine session without the setting gets a temporary folder that lasts as long as the process.
+    A cluster must name it. A single-machine session without the setting uses a folder in its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -70,8 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not _is_single_machine(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="indexpanel-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

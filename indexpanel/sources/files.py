@@ -20,10 +20,10 @@ def recency() -> Column:
 def newest(files: DataFrame, per: Sequence[str] = ("country", "kind")) -> DataFrame:
     """Keep each group's newest file, even if it is broken: stale figures must not pass for current ones.
 
-    The choice is made on the catalogue columns alone, so superseded files are never parsed.
+    Each task drops the files that it sees superseded before anything is shuffled, and none of them is ever parsed.
     """
-    chosen = files.groupBy(*per).agg(F.max(recency()).file_id.alias("file_id"))
-    return files.join(chosen.select("file_id"), "file_id", "left_semi")
+    winners = [F.max_by(name, recency()).alias(name) for name in files.columns if name not in per]
+    return files.groupBy(*per).agg(*winners).select(*files.columns)
 
 
 def by_file(files: DataFrame) -> DataFrame:
