@@ -20,29 +20,31 @@ EVIDENCE = ("same_words", "same_code", "same_stem", "one_letter_off")
 _QUALIFIER = r"(?s)(?:,|\(|\[|\s\p{Pd}\s).*"
 
 # Short names differ in one letter without being related, like Iran and Iraq.
-_SHORTEST_MISSPELLING = 8
+SHORTEST_MISSPELLING = 8
 
 # Latin and Greek letters with accents, and the same letters without them.
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x400)) if unicodedata.normalize("NFD", letter) != letter]
 _UNACCENTED = [unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED]
 
 
-def suggest_labels(usage: DataFrame, code_list: DataFrame) -> DataFrame:
+def suggest_labels(usage: DataFrame, code_list: DataFrame, shortest: int = SHORTEST_MISSPELLING) -> DataFrame:
     """Suggest a ``label`` for each ``name`` that is neither a code nor a label of ``code_list``.
 
     ``usage`` counts the ``uses`` of each name with the ``code`` it came with, which may be null. The result has a row
     per unknown name, with its ``uses``, the best ``label`` or null, the ``evidence`` and the ``similarity``.
+    Only names of at least ``shortest`` letters are taken for misspellings.
     """
+    name_keys = _name_keys(shortest)
     spellings = code_list.select("label", F.explode(F.array("code", "label")).alias("name")).distinct()
     unknown = usage.join(spellings, "name", "left_anti")
 
     # A name that comes with a code of its own is another area, however much it looks like a misspelling.
-    probes = unknown.select("*", F.inline(F.array_append(_name_keys(), _key("same_code", F.col("code"))))).where(
+    probes = unknown.select("*", F.inline(F.array_append(name_keys, _key("same_code", F.col("code"))))).where(
         F.col("code").isNull() | (F.col("strength") != EVIDENCE.index("one_letter_off"))
     )
     distance = F.levenshtein("name", "label") / F.greatest(F.length("name"), F.length("label"), F.lit(1))
     best = (
-        join_summary(probes, _index(spellings, usage, code_list), ("strength", "key"))
+        join_summary(probes, _index(spellings, name_keys, usage, code_list), ("strength", "key"))
         .groupBy("name")
         .agg(F.min(F.struct("strength", -F.col("uses"), distance.alias("distance"), "label")).alias("best"))
     )
@@ -60,7 +62,7 @@ def suggest_labels(usage: DataFrame, code_list: DataFrame) -> DataFrame:
     )
 
 
-def _index(spellings: DataFrame, usage: DataFrame, code_list: DataFrame) -> DataFrame:
+def _index(spellings: DataFrame, name_keys: Column, usage: DataFrame, code_list: DataFrame) -> DataFrame:
     """The ``label`` of each lookup key. A key that several labels share points to none of them.
 
     A code that the list lacks takes the label of the known name that it has been seen with.
@@ -68,7 +70,7 @@ def _index(spellings: DataFrame, usage: DataFrame, code_list: DataFrame) -> Data
     seen_codes = usage.dropna().join(spellings, "name").join(code_list, "code", "left_anti")
     codes = code_list.unionByName(seen_codes.select("code", "label"))
     return (
-        spellings.select("label", F.inline(_name_keys()))
+        spellings.select("label", F.inline(name_keys))
         .union(codes.select("label", F.inline(F.array(_key("same_code", F.col("code"))))))
         .groupBy("strength", "key")
         .agg(F.min("label").alias("label"), F.max("label").alias("last_label"))
@@ -85,11 +87,11 @@ def _letters(name: Column) -> Column:
     return F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "")
 
 
-def _name_keys() -> Column:
+def _name_keys(shortest: int) -> Column:
     """A name's letters, those of its stem, and the stem less each letter: two stems one edit apart share a key."""
 
     def stem_keys(stem: Column) -> Column:
-        cuts = F.filter(F.sequence(F.lit(0), F.length(stem)), lambda _: F.length(stem) >= _SHORTEST_MISSPELLING)
+        cuts = F.filter(F.sequence(F.lit(0), F.length(stem)), lambda _: F.length(stem) >= shortest)
         shorter = F.transform(cuts, lambda at: _key("one_letter_off", F.overlay(stem, F.lit(""), at + 1, 1)))
         return F.array_append(shorter, _key("same_stem", stem))
 

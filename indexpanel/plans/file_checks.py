@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indexpanel.functions.numbers import index_on
 from indexpanel.functions.periods import quarter
 from indexpanel.operators.joins import join_summary
-from indexpanel.operators.matching import suggest_labels
+from indexpanel.operators.matching import SHORTEST_MISSPELLING, suggest_labels
 from indexpanel.runtime import materialise
 from indexpanel.sources import labelled, releases, workbooks
 from indexpanel.sources.files import by_file, recency
@@ -81,15 +81,15 @@ def check_output_identity(spark: SparkSession, data_dir: str, *, tolerance: floa
     )
 
 
-def suggest_area_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_area_matches(spark: SparkSession, data_dir: str, *, shortest: int = SHORTEST_MISSPELLING) -> DataFrame:
     """Suggest the known country for each area name in the labelled files that ``area_codes`` doesn't know.
 
     One row per such ``area``, with its ``record_count``, the ``suggested_country``, the ``evidence`` for it and the
     two names' ``similarity`` from 0 to 1. Those three are null for an area that seems to be new. Accepted suggestions
-    are ready to be added to the code list.
+    are ready to be added to the code list. Names of under ``shortest`` letters are not taken for misspellings.
     """
     records = labelled.observations(labelled.labelled_files(spark, data_dir)).where(F.col("area").isNotNull())
     usage = records.groupBy("area", "area_code").count().toDF("name", "code", "uses")
-    return suggest_labels(materialise(usage), load(spark, data_dir, "area_codes")).withColumnsRenamed(
+    return suggest_labels(materialise(usage), load(spark, data_dir, "area_codes"), shortest).withColumnsRenamed(
         {"name": "area", "uses": "record_count", "label": "suggested_country"}
     )

@@ -1,7 +1,8 @@
 """Estimates learnt from all series together, and shown next to the outcomes of a held-out span.
 
 Each model is trained on quarters before ``test_from`` only. Single series are too short to learn from, so all share
-one set of weights.
+one set of weights. A change beyond ``ordinary`` per cent is taken for a crisis or a slip, which says little about other
+quarters: it is left out of training, or held at that limit. Every held-out quarter gets an estimate all the same.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from indexpanel.runtime import materialise
 from indexpanel.sources.feeds import GVA_FEED
 from indexpanel.sources.tables import quarterly_rows, quarterly_series
 
-# A change beyond this many per cent is a crisis or a slip, and says little about ordinary quarters.
-_ORDINARY = 5.0
+ORDINARY = 5.0
 
 # Revisions die down with age, so first estimates this many quarters old or more are treated alike.
 _SETTLED_AGE = 6
@@ -32,38 +32,45 @@ _SETTLED_AGE = 6
 _PRIOR_WEIGHT = 10
 
 
-def _ordinary(growth: str) -> Column:
-    return F.when(F.abs(growth) <= _ORDINARY, F.col(growth))
+def _within(growth: str, limit: float) -> Column:
+    return F.when(F.abs(growth) <= limit, F.col(growth))
 
 
-def _usual(growth: str, keys: Keys) -> Column:
-    """The mean of a series' ordinary growth in all earlier quarters."""
+def _usual(growth: Column, keys: Keys) -> Column:
+    """The mean of a series' growth in all earlier quarters."""
     so_far = timeline(keys).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.avg(_ordinary(growth)).over(so_far), F.lit(0))
+    return F.coalesce(F.avg(growth).over(so_far), F.lit(0))
 
 
-def forecast_growth(spark: SparkSession, data_dir: str, *, test_from: int = 2023) -> DataFrame:
+def forecast_growth(
+    spark: SparkSession, data_dir: str, *, test_from: int = 2023, ordinary: float = ORDINARY
+) -> DataFrame:
     """Forecast each series' growth one quarter ahead, from its last growth and its usual pace so far."""
+    ordinary_growth = _within("growth_pct", ordinary)
     examples = (
         growth_rates(quarterly_series(spark, data_dir), SERIES)
-        .withColumns({"last": earlier("growth_pct", SERIES), "usual": _usual("growth_pct", SERIES)})
+        .withColumns({"last": earlier("growth_pct", SERIES), "usual": _usual(ordinary_growth, SERIES)})
         .where(F.col("last").isNotNull())
-        .withColumn("momentum", F.coalesce(_ordinary("last"), "usual"))
+        .withColumn("momentum", F.coalesce(_within("last", ordinary), "usual"))
     )
     is_test = year_of() >= test_from
-    training = examples.where(~is_test & _ordinary("growth_pct").isNotNull())
+    training = examples.where(~is_test & ordinary_growth.isNotNull())
     predicted = fit_linear(training, "growth_pct", ["momentum", "usual"])
     return examples.where(is_test).select(
         *SERIES, quarter(), F.col("growth_pct").alias("actual_pct"), predicted.alias("predicted_pct")
     )
 
 
-def nowcast_output_per_hour(spark: SparkSession, data_dir: str, *, test_from: int = 2023) -> DataFrame:
+def nowcast_output_per_hour(
+    spark: SparkSession, data_dir: str, *, test_from: int = 2023, ordinary: float = ORDINARY, plausible: float = 50.0
+) -> DataFrame:
     """Make a flash estimate of growth in output per hour from GVA growth, which is published weeks earlier.
 
     What separates the two is growth in hours, so the model also sees their gap last quarter and their usual gap.
+    GVA growth beyond ``plausible`` per cent can only be a slip, and the model sees it as zero.
     """
-    country = ["country"]
+    country, gap = ["country"], _within("gap", ordinary)
+    output = F.zeroifnull(_within("gva_pct", plausible))
     totals = quarterly_rows(spark, data_dir).where(F.col("industry") == TOTAL)
     examples = (
         to_wide_mean(totals, ("country", "period"), "variable", {"gva": GVA, "oph": PER_HOUR})
@@ -75,22 +82,19 @@ def nowcast_output_per_hour(spark: SparkSession, data_dir: str, *, test_from: in
         )
         .dropna(subset=["gva_pct", "actual_pct"])
         .withColumn("gap", F.col("actual_pct") - F.col("gva_pct"))
-        .withColumns({"usual_gap": _usual("gap", country), "last_gap": earlier(_ordinary("gap"), country)})
-        .withColumns({"last_gap": F.coalesce("last_gap", "usual_gap"), "output": _plausible("gva_pct")})
+        .withColumns({"usual_gap": _usual(gap, country), "last_gap": earlier(gap, country)})
+        .withColumns({"last_gap": F.coalesce("last_gap", "usual_gap"), "output": output})
     )
     is_test = year_of() >= test_from
-    training = examples.where(~is_test & _ordinary("actual_pct").isNotNull() & _ordinary("gva_pct").isNotNull())
+    training = examples.where(~is_test & (F.abs("actual_pct") <= ordinary) & (F.abs("gva_pct") <= ordinary))
     predicted = fit_linear(training, "actual_pct", ["output", "last_gap", "usual_gap"])
     held_out = examples.where(is_test)
     return held_out.select("country", quarter(), "gva_pct", "actual_pct", predicted.alias("predicted_pct"))
 
 
-def _plausible(growth: str) -> Column:
-    """Growth as published, or zero where it is so large that it can only be a slip."""
-    return F.when(F.abs(growth) <= 10 * _ORDINARY, F.col(growth)).otherwise(0.0)
-
-
-def predict_revisions(spark: SparkSession, data_dir: str, *, test_from: int = 2025) -> DataFrame:
+def predict_revisions(
+    spark: SparkSession, data_dir: str, *, test_from: int = 2025, ordinary: float = ORDINARY
+) -> DataFrame:
     """Predict where a first GVA estimate will settle.
 
     The expected revision is the mean past revision of estimates that were as fresh, in the same area. It is pulled
@@ -101,7 +105,7 @@ def predict_revisions(spark: SparkSession, data_dir: str, *, test_from: int = 20
     estimates = materialise(first_and_latest(observations, (*GVA_FEED.series, "period")).withColumn("age", age))
 
     is_test = year_of() >= test_from
-    revision = clip(percent_change("latest_estimate", "first_estimate"), _ORDINARY)
+    revision = clip(percent_change("latest_estimate", "first_estimate"), ordinary)
     by_area = estimates.where(~is_test).groupBy("geo", "age").agg(F.sum(revision).alias("sum"), F.count("*").alias("n"))
     # At most _SETTLED_AGE rows.
     by_age = by_area.groupBy("age").agg((F.sum("sum") / F.sum("n")).alias("typical"))
