@@ -111,7 +111,8 @@ def release_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("file_id", "country", "kind", "released_on", "landed_at")
         .agg(F.max("period").alias("period"))
         .groupBy("country", "kind", "period")
-        .agg(F.min("released_on").alias("released_on"), F.min("landed_at").cast("date").alias("landed_on"))
+        .agg(F.min(F.struct("released_on", F.col("landed_at").cast("date").alias("landed_on"))).alias("first"))
+        .select("country", "kind", "period", "first.*")
         .groupBy("country", "kind")
         .agg(
             F.count("*").alias("quarters"),

@@ -83,10 +83,10 @@ RELEASE_TIMELINESS = f"""
 WITH {RELEASES},
 firsts AS (
     SELECT country, kind, latest,
-        min(released_on) - make_date((latest + 1) // 4, (latest + 1) % 4 * 3 + 1, 1) + 1 AS to_publish,
-        CAST(min(landed_at) AS DATE) - min(released_on) AS to_land
+        released_on - make_date((latest + 1) // 4, (latest + 1) % 4 * 3 + 1, 1) + 1 AS to_publish,
+        CAST(landed_at AS DATE) - released_on AS to_land
     FROM release_files JOIN (SELECT file_id, max(period) AS latest FROM data_records GROUP BY ALL) USING (file_id)
-    GROUP BY country, kind, latest)
+    QUALIFY row_number() OVER (PARTITION BY country, kind, latest ORDER BY released_on, landed_at) = 1)
 SELECT country, kind, count(*) AS quarters, avg(to_publish) AS mean_days_to_publish,
     CAST(max(to_publish) AS INT) AS max_days_to_publish, avg(to_land) AS mean_days_to_land,
     CAST(max(to_land) AS INT) AS max_days_to_land

@@ -159,20 +159,27 @@ def growth_league(
 
 
 def release_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, league_quarter: str = REPORT_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    league_quarter: str = REPORT_QUARTER,
+    last_quarter: str | None = None,
 ) -> DataFrame:
     """Write the seven chart tables of a release for every country, each to ``charts/<name>``.
 
+    The anchored chart runs to ``last_quarter``. By default that is the usual report quarter, or the league's if later.
     Unusable files are quarantined and cost only their own country's rows in their own chart. Returns the plotted
     numbers of all seven tables as read back: ``chart``, ``country``, ``item``, ``quarter`` and ``value``.
     """
     # A mistyped quarter must fail now, not after six of the seven tables have been replaced.
-    ordinal(league_quarter)
+    latest = max(league_quarter, REPORT_QUARTER, key=ordinal)
+    ordinal(last_quarter := last_quarter or latest)
     output = JobOutput(spark, out_dir)
     parts = [
         partial(_publish_workbook_charts, output, data_dir),
         *[partial(_publish_method_chart, output, data_dir, kind) for kind in releases.METHOD_KINDS],
-        partial(_publish_anchored_chart, output, data_dir),
+        partial(_publish_anchored_chart, output, data_dir, last_quarter),
         partial(_publish_league, output, data_dir, league_quarter),
     ]
     return reduce(DataFrame.union, run_together(spark, parts))
@@ -213,8 +220,9 @@ def _publish_method_chart(output: JobOutput, data_dir: str, kind: str) -> DataFr
     return _publish(output, kind, compare_eras(output.spark, data_dir, kinds=[kind]), F.col("method"), "growth_pct")
 
 
-def _publish_anchored_chart(output: JobOutput, data_dir: str) -> DataFrame:
-    return _publish(output, "anchored", anchored_index(output.spark, data_dir, output.path), F.col("variable"), "value")
+def _publish_anchored_chart(output: JobOutput, data_dir: str, last_quarter: str) -> DataFrame:
+    index = anchored_index(output.spark, data_dir, output.path, last_quarter=last_quarter)
+    return _publish(output, "anchored", index, F.col("variable"), "value")
 
 
 def _publish_league(output: JobOutput, data_dir: str, league_quarter: str) -> DataFrame:
