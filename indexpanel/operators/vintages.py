@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from indexpanel.operators.ranking import with_adjacent
 from indexpanel.operators.series import Keys
 
-_VERSIONS_PER_TASK = 1_000_000
+# A longer history of one observation is ranked across the cluster and not in a window.
+_VERSIONS_PER_TASK = 2000
 
 
 def _version() -> Column:
@@ -48,15 +49,19 @@ def known_on(rows: DataFrame, keys: Keys, dates: Sequence[date]) -> DataFrame:
     )
 
 
+def versions_with_previous(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Give every version of an observation, with its ``position`` and the ``previous`` version's value."""
+    return _versions(rows, keys, _has_few_publications(rows, keys)).withColumnRenamed("adjacent", "previous")
+
+
 def restatements(rows: DataFrame, keys: Keys) -> DataFrame:
     """Give every version of an observation but its first, with the ``previous`` version's value."""
-    versions = _versions(rows, keys, _has_few_publications(rows))
-    return versions.where(F.col("position") > 1).drop("position").withColumnRenamed("adjacent", "previous")
+    return versions_with_previous(rows, keys).where(F.col("position") > 1).drop("position")
 
 
 def value_history(rows: DataFrame, keys: Keys) -> DataFrame:
     """Give one row per stretch of time in which an observation kept one value. ``valid_to`` is null while it holds."""
-    fits_task = _has_few_publications(rows)
+    fits_task = _has_few_publications(rows, keys)
     is_change = (F.col("position") == 1) | ~F.col("value").eqNullSafe(F.col("adjacent"))
     changes = _versions(rows, keys, fits_task).where(is_change).drop("position", "adjacent")
     return with_adjacent(changes, keys, "last_update", "last_update", 1, fits_task=fits_task).select(
@@ -74,9 +79,11 @@ def _versions(rows: DataFrame, keys: Keys, fits_task: bool) -> DataFrame:
     return with_adjacent(published, keys, "last_update", "value", -1, fits_task=fits_task)
 
 
-def _has_few_publications(rows: DataFrame) -> bool:
-    """No observation has more versions than the whole feed has publication times, which are cheap to count."""
-    return rows.agg(F.approx_count_distinct("last_update")).first()[0] <= _VERSIONS_PER_TASK
+def _has_few_publications(rows: DataFrame, keys: Keys) -> bool:
+    """No observation has more versions than the whole feed has publication times, or than it has rows."""
+    if rows.agg(F.approx_count_distinct("last_update")).first()[0] <= _VERSIONS_PER_TASK:
+        return True
+    return rows.groupBy(F.xxhash64(*keys)).count().agg(F.max("count")).first()[0] <= _VERSIONS_PER_TASK
 
 
 def first_and_latest(rows: DataFrame, keys: Keys) -> DataFrame:

@@ -33,7 +33,7 @@ def upsert_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     table = stored_panel(JobOutput(spark, out_dir), data_dir)
     before = table.read()
-    feed = feed_as_panel_rows(PRODUCTIVITY_FEED.load(spark, data_dir), load(spark, data_dir, "area_codes"))
+    feed = feed_as_panel_rows(current_by_country(PRODUCTIVITY_FEED.load(spark, data_dir), data_dir))
     from_feed = F.col("from_feed")
     stored_rows, in_feed = F.count_if(~from_feed), F.max(from_feed)
     previous, offered = (F.avg(F.when(side, F.col("value"))) for side in (~from_feed, from_feed))
@@ -56,15 +56,21 @@ def upsert_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
-def feed_as_panel_rows(feed: DataFrame, area_codes: DataFrame) -> DataFrame:
-    """The productivity feed's current values under the panel's keys. Works on a stream too.
+def current_by_country(feed: DataFrame, data_dir: str) -> DataFrame:
+    """The latest ``value`` and ``last_update`` in productivity downloads, per ``country``, ``na_item`` and ``period``.
 
-    Codes are decoded before a version is chosen, as several may stand for one country.
+    Each code's rows are reduced to one before it is looked up, so a busy code costs the join nothing. Then the choice
+    is made again, as several codes may stand for one country.
     """
     rows = PRODUCTIVITY_FEED.observations(feed)
     rows = rows.where(in_years(*FEED_YEARS) & F.col("na_item").isin(*PRODUCTIVITY_ITEMS))
-    named = recode(rows, "geo", "country", area_codes)
-    current = current_versions(named, ("country", "na_item", "period"))
+    by_code = current_versions(rows, (*PRODUCTIVITY_FEED.series, "period"))
+    named = recode(by_code, "geo", "country", load(feed.sparkSession, data_dir, "area_codes"))
+    return current_versions(named, ("country", "na_item", "period"))
+
+
+def feed_as_panel_rows(current: DataFrame) -> DataFrame:
+    """Put rows from :func:`current_by_country` under the panel's keys."""
     return _as_panel_rows(current.withColumn("variable", relabel("na_item", PRODUCTIVITY_ITEMS)))
 
 

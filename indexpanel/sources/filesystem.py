@@ -1,7 +1,11 @@
-"""Read-only questions about paths, on any file system that the session can reach."""
+"""Looking at paths and placing files, on any file system that the session can reach."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +40,45 @@ def size_of(spark: SparkSession, folder: str) -> int:
     """Count the bytes of all files under a folder."""
     system, location = _resolve(spark, folder)
     return system.getContentSummary(location).getLength()
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getFileCount()
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """List the files at any depth under a folder, by their paths from there."""
+    system, location = _resolve(spark, folder)
+    files = []
+    for entry in system.listStatus(location):
+        name = entry.getPath().getName()
+        files += [f"{name}/{file}" for file in list_files(spark, f"{folder}/{name}")] if entry.isDirectory() else [name]
+    return files
+
+
+def put_in_place(spark: SparkSession, finished: str, target: str) -> None:
+    """Make a finished file the new content of ``target``, in one step and without copying it."""
+    hadoop, (system, location) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, target)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    system.mkdirs(location.getParent())
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(system.makeQualified(hadoop.Path(finished)), system.makeQualified(location), options)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    hadoop.FileUtil.copy(*_resolve(spark, source), *_resolve(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder that Spark's readers of ``parent`` ignore, and remove it afterwards."""
+    folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -46,6 +46,15 @@ _WHOLE_TABLE = "all"
 _FOLDER_NAME = re.compile(r"(\d+)-([\w-]+)\.(csv|parquet)")
 
 
+def read_options(file_format: str) -> dict:
+    # With a null marker that never occurs, a bare empty field is still null but a quoted one is empty text.
+    return {**CSV_READ_OPTIONS, "nullValue": "\0"} if file_format == "csv" else {}
+
+
+def write_options(file_format: str) -> dict:
+    return CSV_WRITE_OPTIONS if file_format == "csv" else {}
+
+
 class Version(NamedTuple):
     """One write to a table. ``keys`` is empty if it holds the whole table."""
 
@@ -134,10 +143,8 @@ class StoredTable:
         return len(changes) >= most or sum(changes) >= whole / 2
 
     def _scan(self, versions: list[Version], schema: StructType | str | None) -> DataFrame:
-        file_format = versions[0].file_format
-        # With a null marker that never occurs, a bare empty field is still null but a quoted one is empty text.
-        options = {**CSV_READ_OPTIONS, "nullValue": "\0"} if file_format == "csv" else {}
-        return self.spark.read.load([version.folder for version in versions], file_format, schema, **options)
+        file_format, folders = versions[0].file_format, [version.folder for version in versions]
+        return self.spark.read.load(folders, file_format, schema, **read_options(file_format))
 
     def _write(
         self, rows: DataFrame, keys: tuple[str, ...], file_format: str, partition_by: Sequence[str], options: dict
@@ -147,7 +154,7 @@ class StoredTable:
         if not _FOLDER_NAME.fullmatch(name) or keys == (_WHOLE_TABLE,):
             raise ValueError(f"Can't store a table as {file_format!r} with the keys {keys}")
         stored = rows.withColumn("_version", F.lit(number)) if keys else rows
-        writer = stored.write.options(**{**(CSV_WRITE_OPTIONS if file_format == "csv" else {}), **options})
+        writer = stored.write.options(**{**write_options(file_format), **options})
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         version = Version(number, keys, file_format, f"{self.path}/{name}")
         writer.save(version.folder, file_format, "errorifexists", list(partition_by) or None)

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexpanel.functions.periods import in_years, quarter, quarter_of_year
 from indexpanel.model import PANEL_BASE_YEAR, PANEL_KEY, PRE_PANDEMIC_YEAR
 from indexpanel.operators.growth import with_growth
 from indexpanel.operators.rebase import rebase
-from indexpanel.operators.vintages import current_versions
-from indexpanel.plans.maintain import feed_as_panel_rows, stored_panel
+from indexpanel.operators.vintages import current_versions, versions_with_previous
+from indexpanel.plans.maintain import current_by_country, feed_as_panel_rows, stored_panel
+from indexpanel.runtime import materialise
 from indexpanel.sources.feeds import GVA_FEED, PRODUCTIVITY_FEED
 from indexpanel.sources.store import JobOutput
-from indexpanel.sources.tables import load
-from indexpanel.streaming.runner import append_to, catch_up, read_stream, upsert_into, with_stored_series
+from indexpanel.streaming.buckets import BucketedTable
+from indexpanel.streaming.repeats import drop_repeats
+from indexpanel.streaming.runner import append_to, catch_up, for_each_batch, read_stream, upsert_into
 
 _QUARTERS = {f"q{number}": number for number in (1, 2, 3, 4)}
 
+_APPLIED_SCHEMA = "country string, na_item string, period int, last_update timestamp_ntz, value double"
+_GROWTH_SCHEMA = (
+    "geo string, na_item string, period int, value double, last_update timestamp_ntz, obs_value double, "
+    "growth_pct double"
+)
+_VERSIONS_SCHEMA = (
+    "geo string, nace_r2 string, last_update timestamp_ntz, q1 double, q2 double, q3 double, q4 double, "
+    "changed_quarters bigint, max_abs_change double"
+)
+
 
 def stream_latest_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the current value of every GVA observation in the table ``observations``.
@@ -38,13 +50,29 @@ def stream_latest_observations(spark: SparkSession, data_dir: str, out_dir: str
 def stream_panel_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored quarterly panel current as productivity downloads arrive, so dashboards need no rebuild.
 
-    Each batch replaces the quarters that it has news of in the table ``quarterly_panel``, and leaves all others as
-    they are. Returns the panel.
+    A batch replaces a quarter of the table ``quarterly_panel`` only if it brings a newer version than any before, as
+    recorded in ``applied_versions``. So a stale or repeated download never undoes what another job has stored since.
+    Rows with a bad period are quarantined. Returns the panel.
     """
-    output = JobOutput(spark, out_dir)
-    table, downloads = stored_panel(output, data_dir), read_stream(output, data_dir, PRODUCTIVITY_FEED.table)
-    catch_up(spark, upsert_into(feed_as_panel_rows(downloads, load(spark, data_dir, "area_codes")), table, PANEL_KEY))
-    return table.read()
+    output, series = JobOutput(spark, out_dir), ("country", "na_item")
+    panel, downloads = stored_panel(output, data_dir), read_stream(output, data_dir, PRODUCTIVITY_FEED.table)
+    applied = BucketedTable(spark, f"{output.path}/applied_versions", _APPLIED_SCHEMA, series=series)
+
+    def apply(batch: DataFrame) -> None:
+        known = applied.with_stored_series(materialise(current_by_country(batch, data_dir)))
+        version = F.struct("last_update", "value", "is_stored")
+        winners = known.groupBy(*series, "period").agg(F.max(version).alias("best"))
+        news = materialise(winners.select(*series, "period", "best.*").where(~F.col("is_stored")).drop("is_stored"))
+        # In this order, a batch that stops in between finds the same news when it is repeated.
+        panel.upsert(feed_as_panel_rows(news), PANEL_KEY)
+        applied.upsert(news, (*series, "period"))
+
+    catch_up(
+        spark,
+        for_each_batch(downloads, applied, apply),
+        append_to(PRODUCTIVITY_FEED.bad_periods(downloads), output, f"quarantine/streamed_{PRODUCTIVITY_FEED.table}"),
+    )
+    return panel.read()
 
 
 def stream_rebased_growth(
@@ -56,10 +84,10 @@ def stream_rebased_growth(
     keeps the published figure beside the rebased one for that purpose.
     """
     output, keys = JobOutput(spark, out_dir), PRODUCTIVITY_FEED.series
-    table = output.table(f"growth_{base_year}")
+    table = BucketedTable(spark, f"{output.path}/growth_{base_year}", _GROWTH_SCHEMA, series=keys)
 
     def refresh(batch: DataFrame) -> DataFrame:
-        known = with_stored_series(batch, table, keys).withColumn("value", F.col("obs_value"))
+        known = table.with_stored_series(batch).withColumn("value", F.col("obs_value"))
         series = current_versions(known, (*keys, "period")).withColumn("obs_value", F.col("value"))
         return with_growth(rebase(series, keys, in_years(base_year)), keys)
 
@@ -78,30 +106,36 @@ def stream_base_year_alerts(
     withdraw an alert.
     """
     output, keys = JobOutput(spark, out_dir), GVA_FEED.series
-    table = output.table(f"versions_{base_year}")
-    before = Window.partitionBy(*keys).orderBy("last_update").rowsBetween(Window.unboundedPreceding, -1)
+    path = f"{output.path}/versions_{base_year}"
+    table = BucketedTable(spark, path, _VERSIONS_SCHEMA, series=keys, order=["last_update"])
+
+    def in_quarter(number: int) -> Column:
+        return F.when(F.col("quarter_no") == number, F.col("value"))
 
     def refresh(batch: DataFrame) -> DataFrame:
-        known = with_stored_series(batch, table, keys)
-        versions = known.groupBy(*keys, "last_update").agg(*[F.max(name).alias(name) for name in _QUARTERS])
-        moves = F.array(*[F.abs(F.col(name) - F.last(name, ignorenulls=True).over(before)) for name in _QUARTERS])
-        changes = F.filter("moves", lambda move: move > 0)
+        figures = (
+            table.with_stored_series(batch)
+            .select(*keys, "last_update", F.posexplode(F.array(F.lit(None), *_QUARTERS)).alias("quarter_no", "value"))
+            .where(F.col("value").isNotNull())
+        )
+        change = F.nullif(F.abs(F.col("value") - F.col("previous")), F.lit(0))
         return (
-            versions.withColumn("moves", moves)
-            .withColumns({"changed_quarters": F.size(changes).cast("bigint"), "max_abs_change": F.array_max(changes)})
-            .drop("moves")
+            versions_with_previous(figures, (*keys, "quarter_no"))
+            .groupBy(*keys, "last_update")
+            .agg(
+                *[F.max(in_quarter(number)).alias(name) for name, number in _QUARTERS.items()],
+                F.count(change).alias("changed_quarters"),
+                F.max(change).alias("max_abs_change"),
+            )
         )
 
-    figures = (
+    arrivals = (
         GVA_FEED.observations(read_stream(output, data_dir, GVA_FEED.table))
         .where(in_years(base_year) & F.col("value").isNotNull())
-        .select(
-            *keys,
-            "last_update",
-            *[F.when(quarter_of_year() == number, F.col("value")).alias(name) for name, number in _QUARTERS.items()],
-        )
+        .withColumn("quarter_no", quarter_of_year())
+        .select(*keys, "last_update", *[in_quarter(number).alias(name) for name, number in _QUARTERS.items()])
     )
-    catch_up(spark, upsert_into(figures, table, keys, refresh))
+    catch_up(spark, upsert_into(arrivals, table, keys, refresh))
     return table.read().where(F.col("changed_quarters") > 0).drop(*_QUARTERS)
 
 
@@ -109,7 +143,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str, out_dir: str |
     """Append each version of each productivity observation to ``archive`` once, however often it is downloaded."""
     output = JobOutput(spark, out_dir)
     deliveries = read_stream(output, data_dir, PRODUCTIVITY_FEED.table).drop("fetch_id", "fetched_at")
-    catch_up(spark, append_to(deliveries.dropDuplicates(), output, "archive"))
+    catch_up(spark, append_to(drop_repeats(deliveries), output, "archive"))
     return spark.read.schema(deliveries.schema).parquet(f"{output.path}/archive")
 
 

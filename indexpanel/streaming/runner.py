@@ -10,7 +10,6 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from indexpanel.operators.joins import few_keys
 from indexpanel.operators.series import Keys
 from indexpanel.runtime import set_defaults
 from indexpanel.sources import filesystem
@@ -41,7 +40,7 @@ def read_stream(output: JobOutput, data_dir: str, name: str, batches: int = BATC
     spark, folder = output.spark, table_path(data_dir, name)
     if not filesystem.is_folder(spark, folder):
         folder = _cut_into_files(output, data_dir, name, batches)
-    files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    files = filesystem.count_files(spark, folder) - filesystem.exists(spark, f"{folder}/_SUCCESS")
     files_per_batch = min(max(math.ceil(files / batches), 1), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -70,25 +69,15 @@ def upsert_into(
     changes: DataFrame, table: StoredTable, keys: Keys, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataStreamWriter:
     """Upsert each batch, or what ``prepare`` makes of it. A batch repeated after a failure writes the same rows."""
+    return for_each_batch(changes, table, lambda batch: table.upsert(prepare(batch) if prepare else batch, keys))
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(prepare(batch) if prepare else batch, keys)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(write)
+def for_each_batch(changes: DataFrame, table: StoredTable, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Pass each batch to ``handle``, again if it fails, and keep the stream's progress with ``table``."""
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _batch_id: handle(batch))
     return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
 
 
-def with_stored_series(batch: DataFrame, table: StoredTable, keys: Keys) -> DataFrame:
-    """Append to a batch the stored rows of every key that it touches, in the batch's columns."""
-    if not table.exists():
-        return batch
-    touched = few_keys(batch, keys)
-    if touched is None:
-        touched = batch.select(*keys).distinct()
-    stored = table.read(lambda rows: rows.join(touched, list(keys), "left_semi"))
-    return batch.union(stored.select(*batch.columns))
-
-
 def catch_up(spark: SparkSession, *sinks: DataStreamWriter) -> None:
     """Run the sinks side by side over all input that has arrived. If one fails, the others are stopped."""
     with ExitStack() as running:
