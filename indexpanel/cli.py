@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from indexpanel.catalog import JOBS, summary
 from indexpanel.operators.selections import LOOKBACK, Selection
+from indexpanel.plans.build import publish_candidate
 from indexpanel.plans.dashboard import query_annual, query_quarterly
 from indexpanel.runtime import create_session
 from indexpanel.sources.landing import land
@@ -68,6 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     landing = commands.add_parser("land", parents=[data], help="append downloaded files to the input tables")
     landing.add_argument("inbox")
     landing.set_defaults(command=_land)
+
+    publish = commands.add_parser("publish", parents=[data], help="put the panel that diff_rebuilt_panel built in use")
+    publish.set_defaults(command=_publish)
     return parser
 
 
@@ -80,7 +84,9 @@ def _setting(text: str) -> tuple[str, object]:
         parsed = json.loads(value)
     except json.JSONDecodeError:
         parsed = value
-    return name, Selection(**parsed) if name == "selection" else parsed
+    if name != "selection":
+        return name, parsed
+    return name, [Selection(**each) for each in parsed] if isinstance(parsed, list) else Selection(**parsed)
 
 
 def _parameters(name: str, parser: argparse.ArgumentParser) -> dict[str, object]:
@@ -134,6 +140,13 @@ def _land(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
         print(f"{table}: {count} new")
 
 
+def _publish(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    try:
+        publish_candidate(create_session(options.master), options.data)
+    except FileNotFoundError as error:
+        parser.error(str(error))
+
+
 def _deliver(result: DataFrame, name: str, options: argparse.Namespace) -> None:
     if options.out:
         table = JobOutput(result.sparkSession, options.out).table(f"results/{name}")

@@ -1,16 +1,17 @@
 """Answering dashboard selections: rebase, then keep a range, then show levels or growth.
 
 Rebasing comes first, so the base year may lie outside the range, and so may the quarter that growth looks back to.
-:class:`Selection` answers one request with filters that reach the scan. The ``answer_*`` functions answer a whole
-table of requests in one pass over the panel.
+:class:`Selection` answers one request with filters that reach the scan. A whole table of selections takes one pass
+over the panel: the ``*_requests`` functions give a row per selection and series, with the series as an array, and
+:func:`unpack` makes the answers' rows of those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import evaluated_once, first_case
@@ -33,7 +34,7 @@ LOOKBACK = {"level": 0, "QoQ": 1, "YoY": 4}
 class Selection:
     """One request. The defaults are the dashboard's opening view.
 
-    ``first`` and ``last`` are inclusive quarter labels, or years for :meth:`annual`; ``None`` leaves that end open.
+    ``first`` and ``last`` are inclusive quarter labels, or years if it is ``yearly``; ``None`` leaves that end open.
     ``base_year=None`` keeps the stored base.
     """
 
@@ -45,6 +46,7 @@ class Selection:
     base_year: int | None = PANEL_BASE_YEAR
     view_mode: str = "level"
     yoy_quarter: int | None = None
+    yearly: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.countries, str) or isinstance(self.industries, str):
@@ -57,7 +59,7 @@ class Selection:
     def quarterly(self, panel: DataFrame) -> DataFrame:
         """Answer from quarterly panel rows: the series' keys, ``period``, ``value`` and ``growth_pct``."""
         lookback = LOOKBACK[self.view_mode]
-        first, last = ordinal(self.first or "0000 Q1"), ordinal(self.last or "9999 Q4")
+        first, last = self._quarters()
         in_base = F.lit(False) if self.base_year is None else in_years(self.base_year)
         needed = panel.where(
             (F.col("variable") == self.variable)
@@ -78,9 +80,36 @@ class Selection:
         """Answer from annual panel rows, with all the countries' variables as levels. Null values stay."""
         in_base = F.lit(False) if self.base_year is None else F.col("period") == self.base_year
         series = collapse_repeats(panel.where(F.col("country").isin(list(self.countries))), ANNUAL_SERIES)
-        years = _widened(F.lit(int(self.first or 0)), F.lit(int(self.last or 9999)), panel)
+        years = _widened(*map(F.lit, self._years()), panel)
         return rebase(series, ANNUAL_SERIES, in_base).where(F.col("period").between(*years))
 
+    def as_columns(self) -> dict[str, Column]:
+        """The request as the columns of a table of selections, without its ids."""
+        first, last = self._years() if self.yearly else (period / 4 for period in self._quarters())
+        return {
+            "frequency": F.lit("Yearly" if self.yearly else "Quarterly"),
+            "range_from": F.lit(float(first)),
+            "range_to": F.lit(float(last)),
+            **{name: F.lit(getattr(self, name)).cast("string") for name in ("variable", "view_mode")},
+            **{name: F.lit(list(getattr(self, name))).cast("array<string>") for name in ("countries", "industries")},
+            **{name: F.lit(getattr(self, name)).cast("int") for name in ("base_year", "yoy_quarter")},
+        }
+
+    def _quarters(self) -> tuple[int, int]:
+        return ordinal(self.first or "0000 Q1"), ordinal(self.last or "9999 Q4")
+
+    def _years(self) -> tuple[int, int]:
+        return int(self.first or 0), int(self.last or 9999)
+
+
+def as_table(spark: SparkSession, first: Selection, *others: Selection) -> DataFrame:
+    """Make a table of selections with ids from 1, in which the ``others`` each form a pair with the ``first``."""
+    row = spark.range(1, numPartitions=1)
+    table = row.selectExpr("1L AS selection_id", "bigint(null) AS first_id").withColumns(first.as_columns())
+    for number, other in enumerate(others, start=2):
+        table = table.union(row.select(F.lit(number), F.lit(1)).withColumns(other.as_columns()))
+    return table
+
 
 def requested_series(selections: DataFrame) -> DataFrame:
     """One row per quarterly selection and series that it asks for, with its ``first`` and ``last`` period."""
@@ -93,55 +122,95 @@ def requested_series(selections: DataFrame) -> DataFrame:
     )
 
 
-def answer_quarterly(selections: DataFrame, panel: DataFrame, ids: Keys = ("selection_id",)) -> DataFrame:
-    """Answer every quarterly selection: ``ids``, the series' keys, ``period``, ``value`` and ``growth_pct``."""
-    view, period = F.col("view_mode"), F.col("period")
-    lookback = first_case((view == name, quarters) for name, quarters in LOOKBACK.items() if quarters)
-    value, previous = rebased(value_at(period), "base"), rebased(value_at(period - lookback), "base")
-    growth = round_half_even(percent_change("value", previous), PUBLISHED_DECIMALS)
-    return (
-        _with_series(requested_series(selections), ids, panel, SERIES, periods_per_year=4)
-        .withColumn("period", F.explode(_periods_in_range()))
-        .where((view != "YoY") | (quarter_of_year() == F.col("yoy_quarter")))
-        .withColumn("value", evaluated_once(value))
-        .withColumn("growth_pct", evaluated_once(growth))
-        .where(F.when(view == "level", F.col("value")).otherwise(F.col("growth_pct")).isNotNull())
-        .select(*ids, *SERIES, "period", "value", "growth_pct")
-    )
+def quarterly_requests(
+    selections: DataFrame, panel: DataFrame, ids: Keys = ("selection_id",), how: str = "inner"
+) -> DataFrame:
+    """Give each quarterly selection a row per series. With ``how="left"``, also for those that the panel lacks."""
+    return _with_series(requested_series(selections), ids, panel, SERIES, periods_per_year=4, how=how)
 
 
-def answer_annual(selections: DataFrame, panel: DataFrame, ids: Keys = ("selection_id",)) -> DataFrame:
-    """Answer every yearly selection: ``ids``, the series' keys, ``period`` and ``value``. Null values stay."""
-    requests = selections.where(F.col("frequency") == "Yearly").select(
-        *ids, "range_from", "range_to", "base_year", F.explode(F.array_distinct("countries")).alias("country")
+def annual_requests(
+    selections: DataFrame, panel: DataFrame, ids: Keys = ("selection_id",), how: str = "inner"
+) -> DataFrame:
+    """Like :func:`quarterly_requests`. A yearly selection shows the levels of all variables that its countries have."""
+    requests = (
+        selections.where(F.col("frequency") == "Yearly")
+        .withColumn("country", F.explode(F.array_distinct("countries")))
+        .drop("countries", "industries", "variable")
     )
     first, last = _widened(F.col("range_from").cast("int"), F.col("range_to").cast("int"), panel)
+    return _with_series(requests, ids, panel, ANNUAL_SERIES, periods_per_year=1, how=how).withColumns(
+        {"first": first, "last": last, "industry": F.lit(TOTAL), "view_mode": F.lit("level")}
+    )
+
+
+def unpack(requests: DataFrame, *carried: str) -> DataFrame:
+    """Give the answers' rows: ``carried``, the series' keys, ``period``, ``value`` and ``growth_pct``.
+
+    A quarter with nothing to plot is left out, while a year with a null value stays.
+    """
+    period = F.col("period")
     return (
-        _with_series(requests, ids, panel, ANNUAL_SERIES, periods_per_year=1)
-        .withColumns({"first": first, "last": last})
-        .withColumn("period", F.explode(_periods_in_range()))
-        .where(has_row(F.col("period")))
-        .select(*ids, *ANNUAL_SERIES, "period", rebased(value_at(F.col("period")), "base").alias("value"))
+        requests.withColumn("period", F.explode(_periods_in_range()))
+        .where(_is_in_view(period))
+        .withColumn("value", evaluated_once(_level(period)))
+        .withColumn("growth_pct", evaluated_once(round_half_even(_growth(period, F.col("value")), PUBLISHED_DECIMALS)))
+        .where(_is_shown(period, F.col("value"), F.col("growth_pct")))
+        .select(*carried, *SERIES, "period", "value", "growth_pct")
     )
 
 
-def diagnose_quarterly(selections: DataFrame, panel: DataFrame) -> DataFrame:
-    """Give the ``problem`` of each selection and requested series that can't be shown as asked."""
+def has_answer() -> Column:
+    """Tell whether :func:`unpack` would make any row of a request."""
+
+    def is_answer(period: Column) -> Column:
+        return _is_in_view(period) & _is_shown(period, _level(period), _growth(period, _level(period)))
+
+    return _any_period(is_answer)
+
+
+def diagnose(requests: DataFrame) -> DataFrame:
+    """Give the ``problem`` of each request that has no answer, or one that is not on the base that it asked for."""
+
+    def has_value(period: Column) -> Column:
+        return value_at(period).isNotNull()
+
     problem = (
         F.when(F.col("values").isNull(), "unknown_series")
-        .when(~F.exists(_periods_in_range(), lambda period: value_at(period).isNotNull()), "empty_range")
+        .when(~_any_period(has_value), "empty_range")
+        .when(~_any_period(lambda period: has_value(period) & _is_in_view(period)), "no_matching_quarter")
+        .when(F.col("base").isNotNull() & F.col("base.mean").isNull(), "null_base")
+        .when(~has_answer(), "no_predecessor")
         .when(F.col("base").isNull() | (F.col("base.mean") == 0), "not_rebased")
-        .when(F.col("base.mean").isNull(), "null_base")
-    )
-    return (
-        _with_series(requested_series(selections), ["selection_id"], panel, SERIES, periods_per_year=4, how="left")
-        .select("selection_id", *SERIES, evaluated_once(problem).alias("problem"))
-        .where(F.col("problem").isNotNull())
     )
+    problems = requests.select("selection_id", *SERIES, evaluated_once(problem).alias("problem"))
+    return problems.where(F.col("problem").isNotNull())
+
+
+def _level(period: Column) -> Column:
+    return rebased(value_at(period), "base")
+
+
+def _growth(period: Column, level: Column) -> Column:
+    lookback = first_case((F.col("view_mode") == name, quarters) for name, quarters in LOOKBACK.items() if quarters)
+    return percent_change(level, _level(period - lookback))
+
+
+def _is_in_view(period: Column) -> Column:
+    return (F.col("view_mode") != "YoY") | (quarter_of_year(period) == F.col("yoy_quarter"))
+
+
+def _is_shown(period: Column, level: Column, growth: Column) -> Column:
+    plotted = F.when(F.col("view_mode") == "level", level).otherwise(growth)
+    return F.when(F.col("frequency") == "Yearly", has_row(period)).otherwise(plotted.isNotNull())
+
+
+def _any_period(condition: Callable[[Column], Column]) -> Column:
+    return F.coalesce(F.exists(_periods_in_range(), condition), F.lit(False))
 
 
 def _with_series(
-    requests: DataFrame, ids: Keys, panel: DataFrame, keys: Keys, *, periods_per_year: int, how: str = "inner"
+    requests: DataFrame, ids: Keys, panel: DataFrame, keys: Keys, *, periods_per_year: int, how: str
 ) -> DataFrame:
     """Give every request its series as an array, and the ``base`` of its own base year.
 

@@ -17,7 +17,7 @@ from indexpanel.plans import harmonise
 from indexpanel.runtime import materialise, run_together
 from indexpanel.sources import labelled
 from indexpanel.sources.store import JobOutput
-from indexpanel.sources.tables import load
+from indexpanel.sources.tables import SCHEMAS, load
 
 QUARTERLY_SOURCES = (
     harmonise.harmonise_coded_gva,
@@ -30,6 +30,8 @@ QUARTERLY_SOURCES = (
 # The short variable names that some sources use.
 SHORT_NAMES = {"GVA": GVA, "OPH": PER_HOUR, "OPW": PER_WORKER}
 
+_CANDIDATE = "candidate"
+
 _PANELS_SCHEMA = (
     "country string, industry string, variable string, period int, value double, freq string, measure string"
 )
@@ -59,10 +61,12 @@ def diff_rebuilt_panel(
     """Build the quarterly panel and report how each series differs from the panel in use, for sign-off.
 
     ``status`` is ``new``, ``dropped``, ``changed`` or ``same``. A quarter counts if it has a value, and is revised
-    if that moved by more than ``tolerance`` index points.
+    if that moved by more than ``tolerance`` index points. The new panel and its quarantine go to the folder
+    ``candidate``, where no other job reads them; :func:`publish_candidate` puts that panel in use.
     """
     in_use = load(spark, data_dir, "quarterly_panel").withColumn("build", F.lit("old"))
-    rebuilt = build_quarterly_panel(spark, data_dir, out_dir).withColumn("build", F.lit("new"))
+    candidate = f"{JobOutput(spark, out_dir).path}/{_CANDIDATE}"
+    rebuilt = build_quarterly_panel(spark, data_dir, candidate).withColumn("build", F.lit("new"))
     values = in_use.union(rebuilt).where(F.col("value").isNotNull())
     revision = F.abs(F.col("new") - F.col("old"))
     added, dropped, revised = map(F.count_if, (~F.col("has_old"), ~F.col("has_new"), revision > tolerance))
@@ -85,6 +89,12 @@ def diff_rebuilt_panel(
     )
 
 
+def publish_candidate(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Make the panel that :func:`diff_rebuilt_panel` last built in ``out_dir`` the table ``quarterly_panel`` there."""
+    candidate = JobOutput(spark, f"{out_dir}/{_CANDIDATE}").table("quarterly_panel", SCHEMAS["quarterly_panel"])
+    return JobOutput(spark, out_dir).publish("quarterly_panel", candidate.read(), file_format="csv")
+
+
 def build_annual_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the dense country-by-year panel from the labelled annual files, and store it as CSV.
 

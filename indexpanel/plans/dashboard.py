@@ -8,41 +8,53 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from indexpanel.functions.columns import evaluated_once
 from indexpanel.functions.labels import folder_name
-from indexpanel.functions.periods import in_years, ordinal, quarter, quarter_label
+from indexpanel.functions.periods import Span, decimal_year, in_span, in_years, ordinal, quarter, quarter_label
 from indexpanel.model import ANNUAL_SERIES, DIPS, GVA, PANEL_BASE_YEAR, PER_HOUR, PER_WORKER, SERIES, TOTAL
 from indexpanel.operators.joins import join_salted
-from indexpanel.operators.ranking import number_rows
+from indexpanel.operators.ranking import number_rows, rank_within
 from indexpanel.operators.rebase import base_of, rebased
 from indexpanel.operators.reshape import to_wide_mean
 from indexpanel.operators.selections import (
     Selection,
-    answer_annual,
-    answer_quarterly,
+    annual_requests,
+    as_table,
+    has_answer,
+    quarterly_requests,
     requested_series,
+    unpack,
 )
+from indexpanel.operators.series import Keys
 from indexpanel.runtime import materialise
+from indexpanel.sources.exports import export
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import annual_rows, load, quarterly_rows
 
 EVENT_QUARTERS = tuple(chain.from_iterable(DIPS))
 
+Selections = Selection | Sequence[Selection] | DataFrame | None
 
-def query_quarterly(spark: SparkSession, data_dir: str, *, selection: Selection | DataFrame | None = None) -> DataFrame:
+
+def query_quarterly(
+    spark: SparkSession, data_dir: str, *, selection: Selections = None, decimal_years: bool = False
+) -> DataFrame:
     """Answer quarterly selections with rebased levels, quarter-on-quarter growth or year-on-year growth.
 
-    ``selection`` is one request, whose ``selection_id`` is then null, or a table of them; the default is the stored
-    ``selections`` table. Rows with nothing to plot are left out, and growth has two decimals.
+    ``selection`` is one request, whose ``selection_id`` is then null, or a list or table of them; the default is the
+    stored ``selections`` table. Rows with nothing to plot are left out, and growth has two decimals. With
+    ``decimal_years``, ``quarter`` is a number such as 1997.5, for a continuous axis.
     """
     panel = quarterly_rows(spark, data_dir)
     if isinstance(selection, Selection):
         answers = _without_id(selection.quarterly(panel))
     else:
-        answers = answer_quarterly(_selection_table(spark, data_dir, selection), panel)
-    return answers.select("selection_id", *SERIES, quarter(), "value", "growth_pct")
+        answers = unpack(quarterly_requests(_selection_table(spark, data_dir, selection), panel), "selection_id")
+    when = decimal_year().alias("quarter") if decimal_years else quarter()
+    return answers.select("selection_id", *SERIES, when, "value", "growth_pct")
 
 
-def query_annual(spark: SparkSession, data_dir: str, *, selection: Selection | DataFrame | None = None) -> DataFrame:
+def query_annual(spark: SparkSession, data_dir: str, *, selection: Selections = None) -> DataFrame:
     """Answer yearly selections with the rebased levels of all their countries' series.
 
     ``selection`` is as for :func:`query_quarterly`. A range of one year is widened to two, and null values stay.
@@ -51,7 +63,7 @@ def query_annual(spark: SparkSession, data_dir: str, *, selection: Selection | D
     if isinstance(selection, Selection):
         answers = _without_id(selection.annual(panel))
     else:
-        answers = answer_annual(_selection_table(spark, data_dir, selection), panel)
+        answers = unpack(annual_requests(_selection_table(spark, data_dir, selection), panel), "selection_id")
     return answers.select("selection_id", *ANNUAL_SERIES, F.col("period").alias("year"), "value")
 
 
@@ -59,17 +71,37 @@ def _without_id(answer: DataFrame) -> DataFrame:
     return answer.withColumn("selection_id", F.lit(None).cast("bigint"))
 
 
-def _selection_table(spark: SparkSession, data_dir: str, given: DataFrame | None) -> DataFrame:
-    return load(spark, data_dir, "selections") if given is None else given
+def _selection_table(spark: SparkSession, data_dir: str, given: Selections) -> DataFrame:
+    if given is None:
+        return load(spark, data_dir, "selections")
+    if isinstance(given, DataFrame):
+        return given
+    return as_table(spark, given) if isinstance(given, Selection) else as_table(spark, *given)
+
+
+def all_requests(selections: DataFrame, data_dir: str, ids: Keys = ("selection_id",), how: str = "inner") -> DataFrame:
+    """A row per selection, of either frequency, and series that it asks for."""
+    spark = selections.sparkSession
+    quarterly = quarterly_requests(selections, quarterly_rows(spark, data_dir), ids, how)
+    return quarterly.unionByName(annual_requests(selections, annual_rows(spark, data_dir), ids, how))
+
 
+def _by_frequency(quarterly: Column, yearly: Column) -> Column:
+    return F.when(F.col("frequency") == "Yearly", yearly).otherwise(quarterly)
 
-def compare_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _period_label() -> Column:
+    return _by_frequency(quarter_label(), F.col("period").cast("string")).alias("period")
+
+
+def compare_selections(spark: SparkSession, data_dir: str, *, selection: Selections = None) -> DataFrame:
     """Answer pairs of selections side by side, and tell which side's answer has each country.
 
     Side 2 is a selection whose ``first_id`` names side 1. Each keeps its own frequency, base year and view.
     ``country_in`` is ``both``, ``first`` or ``second``, which is what a legend shared by two plots needs.
+    ``selection`` is a list of two requests or a table of them; the default is the stored ``selections`` table.
     """
-    selections = load(spark, data_dir, "selections")
+    selections = _selection_table(spark, data_dir, selection)
     pairs = selections.alias("second").join(
         selections.alias("first"), F.col("second.first_id") == F.col("first.selection_id")
     )
@@ -77,18 +109,17 @@ def compare_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = pairs.select(F.col("second.selection_id").alias("second_id"), both)
     sides = materialise(numbered.select("second_id", (F.col("place") + 1).alias("side"), "request.*"))
 
-    ids = ("second_id", "side")
-    quarterly = answer_quarterly(sides, quarterly_rows(spark, data_dir), ids).withColumn("period", quarter_label())
-    yearly = answer_annual(sides, annual_rows(spark, data_dir), ids).withColumns(
-        {"period": F.col("period").cast("string"), "industry": F.lit(TOTAL)}
-    )
+    # The flag is set while a series is still one row, so the many rows of the answers are never shuffled.
     same_country = Window.partitionBy("second_id", "country")
     country_in = (
         F.when(F.max("side").over(same_country) == 1, "first")
         .when(F.min("side").over(same_country) == 2, "second")
         .otherwise("both")
     )
-    return quarterly.unionByName(yearly, allowMissingColumns=True).withColumn("country_in", country_in)
+    shown = all_requests(sides, data_dir, ("second_id", "side")).withColumn("is_shown", evaluated_once(has_answer()))
+    flagged = shown.where("is_shown").withColumn("country_in", country_in)
+    answers = unpack(flagged, "second_id", "side", "frequency", "country_in")
+    return answers.select("second_id", "side", *SERIES, _period_label(), "value", "growth_pct", "country_in")
 
 
 def mark_events(spark: SparkSession, data_dir: str, *, events: Sequence[str] = EVENT_QUARTERS) -> DataFrame:
@@ -112,16 +143,47 @@ def mark_events(spark: SparkSession, data_dir: str, *, events: Sequence[str] = E
     )
 
 
-def country_profile(spark: SparkSession, data_dir: str, *, base_year: int = PANEL_BASE_YEAR) -> DataFrame:
-    """Put each country's output per hour, output per worker and total GVA on one base and one time axis."""
+def country_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    base_year: int = PANEL_BASE_YEAR,
+    countries: Sequence[str] | None = None,
+    span: Span | None = None,
+) -> DataFrame:
+    """Put each country's output per hour, output per worker and total GVA on one base and one time axis.
+
+    ``countries`` and ``span``, a first and a last quarter, narrow the result. The base year may lie outside the span.
+    """
     measures = {"oph": PER_HOUR, "opw": PER_WORKER, "gva": GVA}
     totals = quarterly_rows(spark, data_dir).where(F.col("industry") == TOTAL)
+    if countries is not None:
+        totals = totals.where(F.col("country").isin(list(countries)))
 
     def on_base(name: str) -> Column:
         return rebased(name, base_of(in_years(base_year) & F.col(f"has_{name}"), name, ["country"])).alias(name)
 
     wide = to_wide_mean(totals, ("country", "period"), "variable", measures)
-    return wide.select("country", quarter(), *map(on_base, measures))
+    profile = wide.select("country", "period", *map(on_base, measures))
+    return profile.where(in_span(span) if span else F.lit(True)).select("country", quarter(), *measures)
+
+
+def export_selections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, selection: Selections = None
+) -> DataFrame:
+    """Export the answers to selections, quarterly or yearly, as UTF-8 CSV with period labels and decimal years.
+
+    ``selection`` is one request, a list of two, or a table of them; the default is the stored ``selections`` table.
+    ``position`` orders each selection's rows by series and time, and the files are in that order. They go to the folder
+    ``selections_export``, where a later export replaces them. Returns the rows as read back.
+    """
+    ids = ("selection_id", "first_id", "frequency")
+    requests = all_requests(_selection_table(spark, data_dir, selection), data_dir)
+    answers = rank_within(unpack(requests, *ids), ["selection_id"], [*SERIES, "period"])
+    year = _by_frequency(decimal_year(), F.col("period")).alias("decimal_year")
+    ordered = answers.orderBy("selection_id", "position")
+    rows = ordered.select(*ids, "position", *SERIES, _period_label(), year, "value", "growth_pct")
+    return export(rows, f"{JobOutput(spark, out_dir).path}/selections_export")
 
 
 def export_default_view(
@@ -129,20 +191,22 @@ def export_default_view(
 ) -> DataFrame:
     """Export a quarterly selection, by default the opening view, as UTF-8 CSV in order of series and quarter.
 
-    The export is the table ``export``; a later one replaces it. Returns it as read back.
+    The files go to the folder ``export``, where a later export replaces them. Returns the rows as read back.
     """
     selection = selection or Selection()
+    if selection.yearly:
+        raise ValueError("This export has a column of quarters; export_selections takes yearly selections")
     growth = [] if selection.view_mode == "level" else ["growth_pct"]
     ordered = number_rows(selection.quarterly(quarterly_rows(spark, data_dir)), [*SERIES, "period"])
-    export = ordered.select("position", quarter(), *SERIES, "value", *growth)
-    return JobOutput(spark, out_dir).publish("export", export, file_format="csv")
+    rows = ordered.select("position", quarter(), *SERIES, "value", *growth)
+    return export(rows, f"{JobOutput(spark, out_dir).path}/export")
 
 
 def split_by_industry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the GVA of the total and of each composite industry to a folder of its own, one per small chart.
 
-    The folders are the partitions of the table ``industry_slices``, and each holds whole panel rows. Returns every
-    slice's size and checksum as read back.
+    The folders lie in ``industry_slices``, each with whole panel rows, and a later run replaces their files. Returns
+    every slice's size and checksum as read back.
     """
     slices = (
         load(spark, data_dir, "section_groups")
@@ -154,8 +218,7 @@ def split_by_industry(spark: SparkSession, data_dir: str, out_dir: str | None =
     view = load(spark, data_dir, "quarterly_panel").where((F.col("variable") == GVA) & F.col("value").isNotNull())
     sliced = view.join(slices, "industry").select(*view.columns, "slice")
     return (
-        JobOutput(spark, out_dir)
-        .publish("industry_slices", sliced, partition_by=["slice"])
+        export(sliced, f"{JobOutput(spark, out_dir).path}/industry_slices", "parquet", partition_by=["slice"])
         .groupBy("industry")
         .agg(
             F.count("*").alias("row_count"),

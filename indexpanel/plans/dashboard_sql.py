@@ -22,24 +22,36 @@ WHERE now.period / 4 BETWEEN now.range_from AND now.range_to AND now.value IS NO
     AND (now.view_mode <> 'YoY' OR now.period % 4 + 1 = now.yoy_quarter)
 """
 
-QUERY_ANNUAL = f"""
-WITH years AS (SELECT country, variable, year, avg(value) AS value FROM annual_panel GROUP BY ALL),
-asked AS (
-    SELECT selection_id, base_year, range_from, range_to, unnest(list_distinct(countries)) AS country,
+ASKED_YEARS = """
+    SELECT DISTINCT selection_id, base_year, range_from, range_to, unnest(countries) AS country,
         CASE WHEN range_from <> range_to THEN NULL
             WHEN range_to >= (SELECT max(year) FROM annual_panel) THEN range_to - 1 ELSE range_to + 1 END AS extra_year
-    FROM selections WHERE frequency = 'Yearly')
+    FROM selections WHERE frequency = 'Yearly'"""
+
+QUERY_ANNUAL = f"""
+WITH years AS (SELECT country, variable, year, avg(value) AS value FROM annual_panel GROUP BY ALL),
+asked AS ({ASKED_YEARS})
 SELECT selection_id, country, variable, year,
     {indexed_or_kept("value", "year = base_year", "selection_id, country, variable")} AS value
 FROM asked JOIN years USING (country)
 QUALIFY year BETWEEN range_from AND range_to OR year = extra_year
 """
 
-COMPARE_SELECTIONS = f"""
-WITH answers AS (
+_ANSWERS = f"""answers AS (
     SELECT selection_id, {KEYS}, quarter AS period, value, growth_pct FROM ({QUERY_QUARTERLY})
     UNION ALL
-    SELECT selection_id, country, 'Total', variable, CAST(year AS VARCHAR), value, NULL FROM ({QUERY_ANNUAL})),
+    SELECT selection_id, country, 'Total', variable, CAST(year AS VARCHAR), value, NULL FROM ({QUERY_ANNUAL}))"""
+
+EXPORT_SELECTIONS = f"""
+WITH {_ANSWERS}
+SELECT selection_id, first_id, frequency,
+    row_number() OVER (PARTITION BY selection_id ORDER BY {KEYS}, period) AS position, {KEYS}, period,
+    CAST(period[:4] AS INT) + coalesce(TRY_CAST(period[7:] AS INT) - 1, 0) / 4 AS decimal_year, value, growth_pct
+FROM answers JOIN (SELECT selection_id, first_id, frequency FROM selections) USING (selection_id)
+"""
+
+COMPARE_SELECTIONS = f"""
+WITH {_ANSWERS},
 pairs AS (
     SELECT first_id, selection_id AS second_id FROM selections WHERE first_id IN (SELECT selection_id FROM selections)),
 sides AS (

@@ -10,8 +10,9 @@ from indexpanel.functions.periods import in_years, quarter
 from indexpanel.model import PANEL_BASE_YEAR, SERIES
 from indexpanel.operators.growth import growth_rates, outliers
 from indexpanel.operators.joins import with_group_summary
-from indexpanel.operators.selections import diagnose_quarterly
+from indexpanel.operators.selections import diagnose
 from indexpanel.operators.series import earlier
+from indexpanel.plans.dashboard import all_requests
 from indexpanel.sources.tables import annual_rows, load, quarterly_rows, quarterly_series
 
 
@@ -94,10 +95,15 @@ def find_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_selections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain why a series that a quarterly selection asks for is missing from its chart, or is on another base.
+    """Explain why a series that a selection asks for is missing from its chart, or is on another base.
 
-    One row per affected selection and series, with the first ``problem`` that applies: ``unknown_series``,
-    ``empty_range`` (no value in the range), ``null_base`` (the base year has only nulls) or ``not_rebased`` (it has
-    no rows or a zero mean, so the line is drawn on its stored base).
+    One row per affected selection, quarterly or yearly, and series, with the first ``problem`` that applies:
+
+    ``unknown_series``       the panel lacks it; a yearly selection names only a country, so ``variable`` is null
+    ``empty_range``          it has no value in the range
+    ``no_matching_quarter``  it has none there in the quarter of the year that the YoY view shows
+    ``null_base``            the base year has only nulls
+    ``no_predecessor``       no value has an earlier one, other than zero, to grow from
+    ``not_rebased``          the base year has no rows or a zero mean, so the line is drawn on its stored base
     """
-    return diagnose_quarterly(load(spark, data_dir, "selections"), quarterly_rows(spark, data_dir))
+    return diagnose(all_requests(load(spark, data_dir, "selections"), data_dir, how="left"))

@@ -1,6 +1,7 @@
 """The results of :mod:`indexpanel.plans.panel_checks` that SQL can state, in DuckDB's dialect."""
 
 from indexpanel.plans.common_sql import GROWTH, KEYS, QUARTER, SERIES
+from indexpanel.plans.dashboard_sql import ASKED_YEARS, QUERY_ANNUAL, QUERY_QUARTERLY
 
 VALIDATE_PANEL = f"""
 WITH quarters AS (
@@ -50,12 +51,28 @@ asked AS (
     SELECT DISTINCT * FROM (
         SELECT * EXCLUDE (industries), unnest(industries) AS industry
         FROM (SELECT * EXCLUDE (countries), unnest(countries) AS country FROM selections))
-    WHERE frequency = 'Quarterly')
+    WHERE frequency = 'Quarterly'),
+quarterly AS (
+    SELECT selection_id, {KEYS}, count(period) AS stored,
+        count(value) FILTER (period / 4 BETWEEN range_from AND range_to) AS in_range,
+        count(value) FILTER (period / 4 BETWEEN range_from AND range_to
+            AND (view_mode <> 'YoY' OR period % 4 + 1 = yoy_quarter)) AS in_view,
+        count(*) FILTER (period // 4 = base_year) AS base_rows, avg(value) FILTER (period // 4 = base_year) AS base
+    FROM asked LEFT JOIN series USING ({KEYS}) GROUP BY ALL),
+yearly AS (
+    SELECT selection_id, country, 'Total', variable, count(year),
+        count(value) FILTER (year BETWEEN range_from AND range_to OR year = extra_year) AS in_range, in_range,
+        count(*) FILTER (year = base_year), avg(value) FILTER (year = base_year)
+    FROM ({ASKED_YEARS}) LEFT JOIN (SELECT country, variable, year, avg(value) AS value FROM annual_panel GROUP BY ALL)
+        USING (country)
+    GROUP BY selection_id, country, variable),
+answered AS (
+    SELECT selection_id, {KEYS}, true AS is_answered FROM ({QUERY_QUARTERLY})
+    UNION SELECT selection_id, country, 'Total', variable, true FROM ({QUERY_ANNUAL}))
 SELECT selection_id, {KEYS},
-    CASE WHEN count(period) = 0 THEN 'unknown_series'
-        WHEN count(value) FILTER (period / 4 BETWEEN range_from AND range_to) = 0 THEN 'empty_range'
-        WHEN count(*) FILTER (period // 4 = base_year) = 0 THEN 'not_rebased'
-        WHEN avg(value) FILTER (period // 4 = base_year) = 0 THEN 'not_rebased'
-        WHEN count(value) FILTER (period // 4 = base_year) = 0 THEN 'null_base' END AS problem
-FROM asked LEFT JOIN series USING ({KEYS}) GROUP BY selection_id, {KEYS} HAVING problem IS NOT NULL
+    CASE WHEN stored = 0 THEN 'unknown_series' WHEN in_range = 0 THEN 'empty_range'
+        WHEN in_view = 0 THEN 'no_matching_quarter' WHEN base_rows > 0 AND base IS NULL THEN 'null_base'
+        WHEN is_answered IS NULL THEN 'no_predecessor' WHEN base_rows = 0 OR base = 0 THEN 'not_rebased' END AS problem
+FROM (FROM quarterly UNION ALL FROM yearly) LEFT JOIN answered USING (selection_id, {KEYS})
+WHERE problem IS NOT NULL
 """

@@ -8,8 +8,8 @@ import pytest
 
 from indexpanel.model import GVA
 from indexpanel.operators.selections import Selection
-from indexpanel.plans import dashboard
-from indexpanel.sources.store import JobOutput
+from indexpanel.plans import dashboard, panel_checks
+from indexpanel.sources.exports import export
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import label, selection, series, years
@@ -66,7 +66,7 @@ def test_the_export_is_an_ordered_csv_file_that_the_next_export_replaces(spark,
     tables.add("quarterly_panel", *series(' Île "A", B', "2020 Q1", [4.0, 5.0]))
 
     def exported() -> list[list[str]]:
-        [file] = Path(JobOutput(spark, out_dir).table("export").current()[0].folder).glob("*.csv")
+        [file] = Path(out_dir, "export").glob("**/*.csv")
         return list(csv.reader(file.read_text(encoding="utf-8").splitlines()))
 
     dashboard.export_default_view(spark, tables.path, out_dir)
@@ -87,5 +87,57 @@ def test_each_industry_slice_can_be_read_alone(spark, tables, out_dir):
     dashboard.split_by_industry(spark, tables.path, out_dir)
     second_run = dashboard.split_by_industry(spark, tables.path, out_dir)
     assert_same_rows(second_run, [(name, 1, 1, 1.0) for name in industries])
-    slices = Path(JobOutput(spark, out_dir).table("industry_slices").current()[0].folder).glob("slice=*")
+    slices = Path(out_dir, "industry_slices").glob("slice=*")
     assert sorted(pq.read_table(folder)["industry"].to_pylist() for folder in slices) == sorted([x] for x in industries)
+
+
+@pytest.mark.parametrize(("file_format", "partition_by"), [("csv", []), ("parquet", ["kind"])])
+def test_a_plain_reader_sees_only_the_second_export_and_other_files_stay(spark, tmp_path, file_format, partition_by):
+    notes = tmp_path / "_notes.txt"
+    notes.write_text("mine")
+    for size in (6, 2):
+        rows = spark.range(size, 2 * size, numPartitions=size).selectExpr("string(id)", "concat('k', id % 3) AS kind")
+        export(rows, str(tmp_path), file_format, partition_by)
+    assert sorted(rows_of(spark.read.load(str(tmp_path), file_format, header=True))) == [("2", "k2"), ("3", "k0")]
+    assert list(tmp_path.glob("_*")) == [notes]
+
+
+def test_two_requests_are_compared_and_exported_without_a_table(spark, tables, out_dir):
+    tables.add("quarterly_panel", *series("UK", "2020 Q2", [1.0, 3.0]), *series("US", "2020 Q1", [5.0]))
+    tables.add("annual_panel", *years("UK", 2019, [None, 4.0]), *years("US", 2020, [8.0]))
+    pair = [Selection(["UK", "US"], view_mode="QoQ"), Selection(["US", "UK"], yearly=True, base_year=None)]
+    compared = dashboard.compare_selections(spark, tables.path, selection=pair)
+    assert sorted(rows_of(compared, "side", "country", "period", "country_in")) == [
+        (1, "UK", "2020 Q3", "both"),
+        (2, "UK", "2019", "both"),
+        (2, "UK", "2020", "both"),
+        (2, "US", "2020", "second"),
+    ]
+    dashboard.export_selections(spark, tables.path, out_dir, selection=Selection())
+    dashboard.export_selections(spark, tables.path, out_dir, selection=pair)
+    [file] = Path(out_dir, "selections_export").glob("**/*.csv")
+    assert file.read_text(encoding="utf-8").splitlines()[1:] == [
+        "1,,Quarterly,1,UK,Total,Output Per Hour,2020 Q3,2020.5,150.0,200.0",
+        "2,1,Yearly,1,UK,Total,GDP per hour worked,2019,2019.0,,",
+        "2,1,Yearly,2,UK,Total,GDP per hour worked,2020,2020.0,4.0,",
+        "2,1,Yearly,3,US,Total,GDP per hour worked,2020,2020.0,8.0,",
+    ]
+
+
+def test_decimal_years_and_a_narrowed_profile(spark, tables):
+    tables.add("quarterly_panel", *series("UK", "2020 Q4", [2.0, 3.0, 4.0]), *series("US", "2021 Q1", [5.0]))
+    answer = dashboard.query_quarterly(spark, tables.path, selection=Selection(["UK"]), decimal_years=True)
+    assert sorted(rows_of(answer, "quarter")) == [(2020.75,), (2021,), (2021.25,)]
+    profile = dashboard.country_profile(spark, tables.path, countries=["UK"], span=("2021 Q1", "2021 Q1"))
+    assert rows_of(profile) == [("UK", "2021 Q1", 150, None, None)]
+
+
+def test_every_requested_series_is_answered_or_explained(spark, messy_dir):
+    explained = set(rows_of(panel_checks.validate_selections(spark, messy_dir), "selection_id", "country", "industry"))
+    answered = set(rows_of(dashboard.export_selections(spark, messy_dir), "selection_id", "country", "industry"))
+    assert explained | answered == {
+        (row["selection_id"], country, industry)
+        for row in brute_force.read(messy_dir, "selections")
+        for country in row["countries"]
+        for industry in (row["industries"] if row["frequency"] == "Quarterly" else ["Total"])
+    }

@@ -24,6 +24,7 @@ STREAMS = {
     "stream_feed_activity": "coded_gva",
     "stream_rebased_growth": "coded_productivity",
     "stream_drop_redeliveries": "coded_productivity",
+    "stream_panel_updates": "coded_productivity",
     "stream_release_ingest": "release_files",
     "stream_release_pairs": "release_files",
 }
@@ -131,8 +132,32 @@ def test_a_built_panel_takes_both_kinds_of_update(spark, tables):
     assert stored() == [("AA", 2020, 91), ("AA", 2020.25, 92), ("BB", 2020.75, 100)]
 
 
+def test_a_stale_or_repeated_download_does_not_undo_a_release(spark, tables):
+    download = [productivity("2020-Q1", 90.0, "2024-06-01"), productivity("2020-Q2", 91.0, "2024-06-01")]
+    JOBS["stream_panel_updates"](spark, tables.add("coded_productivity", *download).path, tables.path)
+    tables.add("release_files", landed(1, "per_hour", productivity_release("2020 Q1", [1, 3]), "AA"))
+    maintain.replace_released_series(spark, tables.path, tables.path)
+    tables.add("coded_productivity", productivity("2020-Q1", 80.0, "2024-01-01"), download[1], productivity("Q5", 1.0))
+    panel = JOBS["stream_panel_updates"](spark, tables.path, tables.path)
+    assert sorted(rows_of(panel, "quarter", "value")) == [(2020, 50), (2020.25, 150)]
+    assert rows_of(JobOutput(spark, tables.path).quarantined("streamed_coded_productivity"), "time_period") == [("Q5",)]
+
+
+def test_a_rebuilt_panel_is_not_in_use_until_it_is_published(spark, tables):
+    tables.add("quarterly_panel", *series("Old", "2020 Q1", [1.0]))
+    tables.add("coded_productivity", productivity("2020-Q1", 9.0))
+    for _ in range(2):
+        report = build.diff_rebuilt_panel(spark, tables.path, tables.path)
+        assert sorted(rows_of(report, "country", "status")) == [("AA", "new"), ("Old", "dropped")]
+        assert rows_of(load(spark, tables.path, "quarterly_panel"), "country") == [("Old",)]
+    build.publish_candidate(spark, tables.path)
+    assert rows_of(load(spark, tables.path, "quarterly_panel"), "country") == [("AA",)]
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_when_older_input_arrives_after_newer(spark, messy_dir, tables, out_dir, name):
+    for table in ("quarterly_panel", "area_codes"):
+        tables.add(table, *brute_force.read(messy_dir, table))
     rows = brute_force.read(messy_dir, STREAMS[name])
     rows.sort(key=lambda row: row.get("last_update") or row["released_on"], reverse=True)
     for arrival in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
@@ -140,7 +165,7 @@ def test_a_stream_resumes_when_older_input_arrives_after_newer(spark, messy_dir,
     assert_same_rows(JOBS[name](spark, tables.path, out_dir), brute_force.expected_rows(name, messy_dir))
 
 
-@pytest.mark.parametrize("name", sorted({*STREAMS, "stream_panel_updates"} - {"stream_drop_redeliveries"}))
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() - {"stream_drop_redeliveries"}))
 def test_a_stream_neither_loses_nor_repeats_an_interrupted_batch(spark, messy_dir, out_dir, name):
     for write, half_written in (("000002", True), ("000003", False)):
         with stop_at(write, half_written=half_written):
