@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from indexpanel.plans import (
+    accounts,
     build,
     comparisons,
     dashboard,
@@ -47,6 +48,7 @@ MODULES = (
     rebasing,
     growth,
     reshaping,
+    accounts,
     comparisons,
     report,
     releases,

@@ -34,6 +34,10 @@ SCHEMAS = {
     "industry_codes": "code string, label string",
     "label_rules": "rule_no bigint, applies_to string, old_text string, new_text string",
     "section_groups": "industry string, section_letter string",
+    "industry_levels": (
+        "quarter double, country string, industry string, section_letter string, hours double, nominal_gva double, "
+        "real_gva double"
+    ),
 }
 
 # Jobs rely on all other columns being filled, and on these identifiers being unique.
@@ -46,6 +50,7 @@ OPTIONAL_COLUMNS = {
     "release_files": ("content",),
     "labelled_files": ("content",),
     "workbook_files": ("content",),
+    "industry_levels": ("hours", "nominal_gva", "real_gva"),
 }
 UNIQUE_COLUMNS = {
     "selections": "selection_id",

@@ -325,6 +325,24 @@ def smooth_trend(data_dir):
             yield from ((*key, label(at), known.get(at), level) for at, level in zip(span, trend))
 
 
+def benchmark_to_annual(data_dir):
+    yearly = defaultdict(lambda: defaultdict(list))
+    for row in read(data_dir, "annual_panel"):
+        if row["variable"] == "GDP per hour worked":
+            yearly[row["country"]][row["year"]].append(row["value"])
+    for country, points in country_levels(data_dir).items():
+        times = sorted(at for at, value in points.items() if (value or 0) > 0)
+        values, year_of = np.array([points[at] for at in times]), np.array(times) // 4
+        targets = {year: mean(figures) or 0 for year, figures in yearly[country].items() if sum(year_of == year) == 4}
+        if targets := {year: target for year, target in targets.items() if target > 0}:
+            steps = np.diff(np.eye(len(times)), axis=0) / np.sqrt(np.diff(times))[:, None]
+            means = np.array([values * (year_of == year) / 4 for year in targets])
+            system = np.block([[steps.T @ steps, means.T], [means, np.zeros((len(means),) * 2)]])
+            ratios = np.linalg.solve(system, [*np.zeros(len(times)), *targets.values()]).tolist()
+            for at, ratio in zip(times, ratios):
+                yield country, label(at), points[at], ratio, points[at] * ratio, at // 4 in targets
+
+
 def country_quarter_effects(data_dir):
     used = [
         (country, label(at), value)
@@ -364,6 +382,7 @@ BRUTE_FORCE = {
         splice_releases,
         autocorrelated_trend,
         smooth_trend,
+        benchmark_to_annual,
         country_quarter_effects,
     )
 }

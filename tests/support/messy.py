@@ -237,6 +237,20 @@ def _files(mess: _Mess, kinds: list[str], make, broken: list, count: int) -> lis
     return files
 
 
+def _industry_levels(mess: _Mess, tables: Tables) -> None:
+    rows = []
+    for country in COUNTRIES[:7]:
+        for industry in [*INDUSTRIES, INDUSTRIES[1]]:
+            activity = {"country": country, "industry": industry, "section_letter": mess.choice("ABCCZc")}
+            count = mess.randrange(6, 40)
+            figures = zip(*(mess.levels(count) for _ in range(3)))
+            for period, values in enumerate(figures, start=mess.randrange(2014 * 4, 2020 * 4)):
+                if ABSENT not in values:
+                    named = dict(zip(("hours", "nominal_gva", "real_gva"), values))
+                    rows.append({"quarter": period / 4, **activity, **named})
+    tables.add("industry_levels", *mess.with_repeats(rows, "hours"))
+
+
 def fill(tables: Tables, seed: int) -> Tables:
     mess = _Mess(seed)
     _panels(mess, tables)
@@ -251,6 +265,7 @@ def fill(tables: Tables, seed: int) -> Tables:
     broken = [None, b"", b"<html></html>", _workbook(mess, "gdp")[:-40], workbook({"S": {}}, {"xl/workbook.xml": "<a"})]
     kinds = ["divisions", "sectors", "contributions", "breakdown", "gdp"]
     tables.add("workbook_files", *_files(mess, kinds, _workbook, broken, 60))
+    _industry_levels(mess, tables)
     # Some seeds leave no newest file that is readable and covers the base year or the anchor quarter.
     tables.add("release_files", landed(1000, "per_hour", productivity_release("2007 Q1", [80, 90]), "Soundland"))
     sound = workbook({"Table_23": {5: ["SIC 2007 section", "A to T", "C"], 8: ["2020 Q1", 80, 90]}})
