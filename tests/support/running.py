@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import io
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import ExitStack, contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from indexpanel.catalog import JOBS
 from tests.support.compare import rows_of
@@ -36,11 +37,45 @@ class JobRunner(ThreadPoolExecutor):
         return result, rows_of(result)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan: as it was executed if it has been, and otherwise as first planned."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+@contextmanager
+def before_each_action(inspect: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``inspect`` everything that is checkpointed, saved or fetched, since a job may return only a read-back."""
+
+    def watched(action: Callable) -> Callable:
+        def run(subject, *arguments, **options):
+            inspect(subject._df if isinstance(subject, DataFrameWriter) else subject)
+            return action(subject, *arguments, **options)
+
+        return run
+
+    with ExitStack() as patches:
+        for owner, name in ((ClassicDataFrame, "checkpoint"), (ClassicDataFrame, "toArrow"), (DataFrameWriter, "save")):
+            patches.enter_context(patch.object(owner, name, watched(getattr(owner, name))))
+        yield
+
+
+@contextmanager
+def executed_plans() -> Iterator[list[str]]:
+    plans = []
+    with before_each_action(lambda rows: plans.append(plan_of(rows))):
+        yield plans
 
 
 def assert_scalable(result: DataFrame) -> None:

@@ -6,13 +6,13 @@ from indexpanel.catalog import JOBS
 from tests.support.brute_force import EXACT_JOBS, expected_rows
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.restatements import SQL
-from tests.support.running import JobRunner, assert_scalable
+from tests.support.running import JobRunner, assert_scalable, before_each_action
 from tests.support.tables import Tables
 
 
 @pytest.fixture(scope="module")
 def jobs(spark):
-    with JobRunner(spark) as runner:
+    with before_each_action(assert_scalable), JobRunner(spark) as runner:
         yield runner
 
 

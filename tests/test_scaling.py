@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
-from contextlib import contextmanager
 from unittest.mock import Mock
 
 import pytest
@@ -16,9 +15,14 @@ from indexpanel.operators.ranking import rank_within
 from indexpanel.operators.rebase import rebase_rows
 from indexpanel.operators.selections import Selection
 from indexpanel.plans import build, dashboard
+from indexpanel.sources.files import newest
+from indexpanel.sources.tables import load
+from indexpanel.streaming.buckets import BucketedTable
+from indexpanel.streaming.repeats import drop_repeats
 from tests.support.brute_force import EXACT_JOBS, expected_rows
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.running import assert_scalable, plan_of
+from tests.support.running import assert_scalable, before_each_action, configured, plan_of
+from tests.support.tables import gva, productivity
 
 # Thresholds under which a few megabytes behave as terabytes would: nothing is broadcast, and hot partitions are split.
 AS_IF_LARGE = {
@@ -30,18 +34,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="module")
 def small_dir(sample_root) -> str:
     return str(sample_root / "sf0.001")
@@ -118,10 +110,11 @@ def test_results_do_not_depend_on_broadcasting(spark, messy_dir, monkeypatch, na
     with configured(spark, AS_IF_LARGE):
         result = JOBS[name](spark, messy_dir)
         assert_same_rows(result, expected_rows(name, messy_dir))
-        assert "Broadcast" not in plan_of(result)
+        # Only the hashes of hot keys, which are few at any size, may be broadcast.
+        assert all("_hot_hash" in join for join in re.findall(r"Broadcast\w+Join.*", plan_of(result)))
 
 
-@pytest.mark.parametrize("name", ["feed_version_history", "revision_profile"])
+@pytest.mark.parametrize("name", ["feed_version_history", "revision_profile", "stream_base_year_alerts"])
 def test_histories_too_long_for_one_task_give_the_same_results(spark, messy_dir, monkeypatch, name):
     monkeypatch.setattr("indexpanel.operators.vintages._VERSIONS_PER_TASK", 0)
     with configured(spark, AS_IF_LARGE):
@@ -149,7 +142,44 @@ def test_steps_on_one_series_share_their_shuffles(spark, small_dir, name, shuffl
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - set(EXACT_JOBS)))
 def test_the_estimating_jobs_have_scalable_plans(spark, small_dir, name):
     """The other jobs' plans are checked together with their results."""
-    assert_scalable(JOBS[name](spark, small_dir))
+    with before_each_action(assert_scalable):
+        assert_scalable(JOBS[name](spark, small_dir))
+
+
+def test_superseded_files_are_dropped_before_their_content_is_shuffled(spark, small_dir):
+    with configured(spark, AS_IF_LARGE):
+        above, below = plan_of(newest(load(spark, small_dir, "workbook_files"))).split("Exchange ")
+    assert "Join" not in above and "partial_max_by(content" in below
+
+
+def test_compared_answers_are_unpacked_after_the_last_shuffle(spark, small_dir):
+    with configured(spark, AS_IF_LARGE):
+        above, _, below = plan_of(dashboard.compare_selections(spark, small_dir)).partition("Exchange ")
+    unpacks_periods = r"Generate explode.*\[period#"
+    assert re.search(unpacks_periods, above) and not re.search(unpacks_periods, below)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [("stream_rebased_growth", "coded_productivity", productivity), ("stream_base_year_alerts", "coded_gva", gva)],
+)
+def test_a_batch_with_one_series_opens_one_bucket(spark, tables, out_dir, monkeypatch, name, table, row):
+    JOBS[name](spark, tables.add(table, *[row("2020-Q1", 1.0, geo=f"G{number}") for number in range(99)]).path, out_dir)
+    opened, look_up = [], BucketedTable.with_stored_series
+
+    def watched(stored, batch):
+        opened.extend((rows := look_up(stored, batch)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(BucketedTable, "with_stored_series", watched)
+    with configured(spark, {"spark.sql.shuffle.partitions": "5"}):
+        result = JOBS[name](spark, tables.add(table, row("2020-Q1", 2.0, "2024-02-01", geo="G7")).path, out_dir)
+    assert len(re.findall(r"bucket=\d-of-8", " ".join(opened))) == 1 == result.where("geo = 'G7'").count()
+
+
+def test_a_streams_repeats_are_thinned_before_they_are_shuffled(hot_rows, monkeypatch):
+    monkeypatch.setattr(type(hot_rows), "dropDuplicates", lambda rows: rows)
+    assert drop_repeats(hot_rows.select("name")).where("name = 'hot'").count() == hot_rows.rdd.getNumPartitions()
 
 
 def test_one_selections_filters_reach_the_scan(spark, small_dir):
