@@ -18,6 +18,7 @@ import numpy as np
 BARRIER = b"\xff"
 
 _LANE_BYTES = 256
+_FEW_LANES = 32
 _MOST_STATES = 50_000
 _MOST_PATTERNS = 63
 
@@ -28,7 +29,7 @@ _SHORT_COUNTS = {"?": "{0,1}", "*": "{0,}", "+": "{1,}"}
 
 
 class Automaton(NamedTuple):
-    """``table[state, byte_class[byte]]`` is the next state. Bit ``n`` of ``accepts[state]`` stands for pattern ``n``."""
+    """``table[state, byte_class[byte]]`` is the next state. Bit ``n`` of ``accepts[state]`` is for pattern ``n``."""
 
     byte_class: np.ndarray
     table: np.ndarray
@@ -54,11 +55,19 @@ class Automaton(NamedTuple):
             visited[step] = state = flat.take(state * width + column)
 
         states, at = visited.T.ravel(), np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
-        while len(at):
+        while len(at) > _FEW_LANES:
             state = flat.take(states[at - 1] * width + classes[at])
             wrong = state != states[at]
             states[at] = state
             at = at[wrong & (at + 1 < len(data))] + 1
+        # The last few corrections may run on for long, and go faster one byte at a time.
+        table, columns, known = flat.data, classes.data, states.data
+        for start in at.tolist():
+            for place in range(start, len(data)):
+                state = table[known[place - 1] * width + columns[place]]
+                if state == known[place]:
+                    break
+                known[place] = state
         return states[: len(data)]
 
 
@@ -160,7 +169,7 @@ class _Positions:
 
 
 def _determinise(positions: _Positions, finals: list[int]) -> Automaton:
-    """Make a state of every set of positions that some input reaches. Bytes that all patterns treat alike are one class."""
+    """Make a state of every set of positions that some input reaches. Bytes that act alike form one class."""
     classes, byte_class = np.unique(np.array(positions.reads).T, axis=0, return_inverse=True)
     readers = [sum(1 << position for position in np.flatnonzero(row).tolist()) for row in classes]
     subsets, numbers, table = [1], {1: 0}, []

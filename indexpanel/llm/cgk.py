@@ -116,7 +116,7 @@ class PassageIndex:
 
 
 def edit_distances(patterns: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> np.ndarray:
-    """Give for each row the least edit distance between its pattern, of the given length, and any part of its region."""
+    """Give each row's least edit distance between its pattern, of the given length, and any part of its region."""
     columns = np.ascontiguousarray(regions.T)
     ramp = np.arange(len(columns) + 1, dtype=np.int32)[:, None]
     costs, least = np.zeros((len(ramp), len(regions)), np.int32), np.zeros(len(regions), np.int64)
@@ -141,10 +141,11 @@ class _Band:
         starts = np.union1d(passages.offsets[members], passages.offsets[members + 1] - self.width)
         keys = np.hstack([keys for _, keys in self.walks.keys(passages, starts)]).ravel()
         order = np.argsort(keys)
-        self.keys, self.filed_starts, self.sieve = keys[order], starts.astype(np.int32)[order % len(starts)], _Sieve(keys)
+        self.keys, self.filed_starts = keys[order], starts.astype(np.int32)[order % len(starts)]
+        self.sieve = _Sieve(keys)
 
     def candidates(self, texts: Sequences, starts: np.ndarray) -> np.ndarray:
-        """Give distinct rows of (text, passage, stretch): the passage would begin in that ``width`` words of the text."""
+        """Give distinct rows of (text, passage, stretch): the passage would begin in that run of ``width`` words."""
         found = [np.zeros((0, 3), np.int64)]
         for part, keys in self.walks.keys(texts, starts):
             hits = np.flatnonzero(self.sieve.may_hold(keys.ravel()))

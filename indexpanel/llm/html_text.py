@@ -24,6 +24,9 @@ _NAMED_ARTICLE_POINTS = 25
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.7
 
+# A header inside an element of such a name heads the article and not the page.
+_POST_WORDS = ("article", "entry", "post", "story")
+
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
     """Add ``text``: the article's blocks in page order, one per line, with references decoded and spaces collapsed.
@@ -79,7 +82,7 @@ def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block
     dropped, in_article, in_title = set(), set(), set()
     for element in elements[1:]:
         outer = element.parent.block
-        if outer in in_article or element.tag in ("article", "main"):
+        if outer in in_article or element.tag in ("article", "main") or not element.words.isdisjoint(_POST_WORDS):
             in_article.add(element)
         if outer in in_title:
             in_title.add(element)

@@ -134,7 +134,7 @@ def _tiles(circles: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Compare whole texts, a block of one or two tiles at a time. Give each linked set's ``links`` and local ``label``."""
+    """Compare whole texts, one or two tiles at a time. Give each linked set's ``links`` and local ``label``."""
     wanted = prefilter(texts, tiles, ["row"]).dropDuplicates(["row"])
     partners = F.when(F.col("tile") < F.col("resident_tiles"), F.col("tiles")).otherwise(F.col("resident_tiles"))
     blocks = (

@@ -105,7 +105,7 @@ def drop_rejected(
 
 
 def verdict(rules: Sequence[Rule], text: str = "text", report: Sequence[Measure] = ()) -> Column:
-    """The struct that :func:`judge` adds, for rules in the order given. It needs no sample, so it also suits streams."""
+    """The struct that :func:`judge` adds, for rules in the order given. Needing no sample, it suits streams too."""
     fields = ["kept boolean", "rejected_by string", *(f"{measure.__name__} bigint" for measure in report)]
     return map_texts(partial(run_cascade, rules, report), text, ", ".join(fields))
 
