@@ -3,7 +3,8 @@
 Each set is reduced to the tokens of its MinHash signature. A run starts with all sets in one bucket. A bucket samples
 ``1 / threshold`` places of the signature on average, and for each one splits its sets by the token that they have
 there, so a similar pair is expected to stay together in at least one child. Small buckets are compared by brute force,
-large ones are split again, and there are as many independent runs as the wanted recall needs.
+and so are those whose sets are too much alike to be parted. The others are split again, and there are as many
+independent runs as the wanted recall needs.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ _SPLITS_PER_PASS = 3
 # The share of the allowed misses that goes to comparing signatures in place of whole sets.
 _SIGNATURE_MISSES = 0.001
 
+# How many places of the signatures go into the estimate of a bucket's mean similarity.
+_DENSITY_PLACES = 32
+
 
 @dataclass(frozen=True)
 class Search:
@@ -79,27 +83,31 @@ class Search:
 def candidate_circles(sets: DataFrame, search: Search) -> DataFrame:
     """From ``(node, signature)`` give ``(node, label)``: a *circle* of sets that may be similar, named by its least.
 
-    A set can be in several circles. In a small bucket, a circle is what agreeing signatures connect. A bucket that is
-    still large at full depth is a circle as it is, since its sets are too much alike to be split. No pair is listed.
+    A set can be in several circles. In a small bucket, a circle is what agreeing signatures connect. A large bucket
+    that is dense, or has reached full depth, is a circle as it is. No pair is ever listed.
     """
     sets = sets.select("node", "signature")
     run = F.explode(F.sequence(F.lit(1), F.lit(search.runs())))
     paths = sets.withColumn("bucket", run).withColumn("bucket", F.xxhash64("bucket", F.lit(search.seed)))
-    small = []
+    small, unsplit = [], []
     for depth in range(0, search.max_depth, _SPLITS_PER_PASS):
         for _ in range(min(_SPLITS_PER_PASS, search.max_depth - depth)):
             paths = _split(paths, search.threshold)
         members = materialise(_shared_buckets(paths.select("bucket", "node"), search.bucket_size))
         small.append(members.where(~F.col("is_large")).select("bucket", "node"))
         large = members.where("is_large")
-        if not large.count():
+        if depth + _SPLITS_PER_PASS >= search.max_depth or not large.count():
+            unsplit.append(large.select("node", "label"))
             break
-        paths = large.select("bucket", "node").join(sets, "node")
+        crowds = materialise(large.join(sets, "node"))
+        dense = materialise(_dense_buckets(crowds, search.threshold))
+        unsplit.append(crowds.join(dense, "bucket", "left_semi").select("node", "label"))
+        paths = crowds.join(dense, "bucket", "left_anti")
 
     leaves = reduce(DataFrame.union, small).join(sets, "node")
-    compare = partial(_compare_signatures, search.least_agreement())
-    circles = leaves.repartition("bucket").sortWithinPartitions("bucket", "node")
-    return circles.mapInArrow(compare, "node bigint, label bigint").union(large.select("node", "label")).distinct()
+    ordered = leaves.repartition("bucket").sortWithinPartitions("bucket", "node")
+    compared = ordered.mapInArrow(partial(_compare_signatures, search.least_agreement()), "node bigint, label bigint")
+    return reduce(DataFrame.union, unsplit, compared).distinct()
 
 
 def _split(paths: DataFrame, threshold: float) -> DataFrame:
@@ -125,6 +133,18 @@ def _shared_buckets(members: DataFrame, bucket_size: int) -> DataFrame:
     return join_summary(members, needed.select("bucket", "label", "is_large"), ["bucket"])
 
 
+def _dense_buckets(members: DataFrame, threshold: float) -> DataFrame:
+    """List the buckets whose pairs another pass would not even halve.
+
+    Each split leaves the share ``similarity / threshold`` of the pairs. Read as plus or minus one, a bit of a signature
+    token has a mean over the bucket whose square estimates the mean similarity of its pairs.
+    """
+    means = [F.avg(F.col("signature")[place].bitwiseAND(1) * 2 - 1) for place in range(_DENSITY_PLACES)]
+    similarity = sum(mean**2 for mean in means) / _DENSITY_PLACES
+    is_dense = (similarity / threshold) ** _SPLITS_PER_PASS > 0.5
+    return members.groupBy("bucket").agg(is_dense.alias("is_dense")).where("is_dense").select("bucket")
+
+
 def _compare_signatures(least_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each set with the next of its bucket, then the next but one, and so on, unless they are connected."""
     for rows, offsets in whole_groups(batches, ["bucket"]):
