@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from indexpanel.operators.joins import join_summary
 from indexpanel.operators.ranking import number_rows
-from indexpanel.runtime import materialise, ship_with_tasks, shuffle_partitions
+from indexpanel.runtime import bound_batches, materialise, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -100,6 +99,7 @@ def _circles(nodes: DataFrame, links: DataFrame, breadth: int) -> DataFrame:
 
 def _compare(breadth: int, comparisons: Accumulator | None, members: DataFrame, links: DataFrame | None) -> DataFrame:
     """Compare within each ``group``, and give every node's best ``breadth`` of what that finds and ``links`` holds."""
+    bound_batches(members.sparkSession)
     groups = members.repartition(shuffle_partitions(members.sparkSession), "group").groupBy("group")
     packed = groups.agg(F.collect_list(F.struct("node", "path", "radius", "is_new")).alias("members"))
     found = packed.mapInArrow(partial(_closer_peers, breadth, comparisons), "node bigint, peer bigint, distance double")
@@ -114,27 +114,43 @@ def _closer_peers(
     breadth: int, comparisons: Accumulator | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        members, found = batch["members"].flatten(), []
+        members, groups = batch["members"].flatten(), batch["members"].value_parent_indices().to_numpy()
         nodes, radii, is_new = (members.field(name).to_numpy(False) for name in ("node", "radius", "is_new"))
         paths = _matrix(members.field("path"))
-        for start, stop in pairwise(batch["members"].offsets.to_numpy()):
-            # Two members that were both here in the last pass have met already.
-            everyone = start + np.unique(nodes[start:stop], return_index=True)[1]
-            new = everyone[np.isin(nodes[everyone], nodes[start:stop][is_new[start:stop]])]
-            left, right = paths[new] - paths[start], paths[everyone] - paths[start]
-            squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-            squares[new[:, None] == everyone] = np.inf
-            old = ~np.isin(everyone, new)
-            for askers, peers, table in ((new, everyone, squares), (everyone[old], new, squares.T[old])):
-                wanted = table < radii[askers, None] ** 2
-                if len(peers) > breadth:
-                    wanted &= table <= np.partition(table, breadth - 1)[:, breadth - 1, None]
-                row, column = np.nonzero(wanted)
-                distances = np.linalg.norm(paths[askers[row]] - paths[peers[column]], axis=1)
-                found.append((nodes[askers[row]], nodes[peers[column]], distances))
+
+        # A node that is in a group twice counts once, as new if either is. The new ones come first.
+        order = np.lexsort([nodes, ~is_new, groups])
+        order = order[_first_of_each(groups[order], nodes[order])]
+        found = []
+        for group in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
+            new = np.count_nonzero(is_new[group])
+            found.append(group[_closer_pairs(paths[group], radii[group], new, breadth)])
             if comparisons is not None:
-                comparisons.add(squares.size)
-        yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["node", "peer", "distance"])
+                comparisons.add(int(new) * len(group))
+        pairs = np.concatenate(found)
+        askers, peers = pairs[_first_of_each(*nodes[pairs].T)].T
+        steps = (coordinate[askers] - coordinate[peers] for coordinate in np.ascontiguousarray(paths.T))
+        distances = np.sqrt(sum(step * step for step in steps))
+        yield pa.record_batch([nodes[askers], nodes[peers], distances], ["node", "peer", "distance"])
+
+
+def _closer_pairs(paths: np.ndarray, radii: np.ndarray, new: int, breadth: int) -> np.ndarray:
+    """Pair each path with its nearest others within its radius. All but the first ``new`` have already met."""
+    centred = paths - paths[0]
+    lengths, squares = (centred**2).sum(axis=1), np.full((len(paths), len(paths)), np.inf)
+    squares[:new] = lengths[:new, None] + lengths - 2 * centred[:new] @ centred.T
+    squares[new:, :new] = squares[:new, new:].T
+    np.fill_diagonal(squares, np.inf)
+    wanted = squares < radii[:, None] ** 2
+    if wanted.sum(axis=1).max() > breadth:
+        wanted &= squares <= np.partition(squares, breadth - 1)[:, breadth - 1, None]
+    return np.argwhere(wanted)
+
+
+def _first_of_each(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Give, in order, the places where a pair of numbers first occurs."""
+    order = np.lexsort([right, left])
+    return np.sort(order[(np.diff(left[order], prepend=-1) != 0) | (np.diff(right[order], prepend=-1) != 0)])
 
 
 def _named(points: DataFrame, nodes: DataFrame, links: DataFrame, k: int) -> DataFrame:

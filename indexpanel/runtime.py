@@ -54,6 +54,11 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return left_open
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the batches that Spark hands to Python small in bytes, unless the session has a limit of its own."""
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

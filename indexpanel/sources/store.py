@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
 from typing import NamedTuple
 
@@ -72,6 +72,7 @@ class StoredTable:
     path: str
     schema: StructType | str | None = None
     upserts_between_rewrites: tuple[int, int] = (8, 500)
+    _sizes: dict[Version, int] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         return bool(self.current())
@@ -139,7 +140,9 @@ class StoredTable:
         fewest, most = self.upserts_between_rewrites
         if len(versions) <= fewest:
             return False
-        whole, *changes = (filesystem.size_of(self.spark, version.folder) for version in versions)
+        for version in set(versions) - self._sizes.keys():
+            self._sizes[version] = filesystem.size_of(self.spark, version.folder)
+        whole, *changes = (self._sizes[version] for version in versions)
         return len(changes) >= most or sum(changes) >= whole / 2
 
     def _scan(self, versions: list[Version], schema: StructType | str | None) -> DataFrame:
