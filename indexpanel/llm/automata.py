@@ -118,7 +118,7 @@ class _Positions:
         if not pattern.isascii() or any(map(_UNSUPPORTED.fullmatch, tokens)):
             raise ValueError(f"Anchors, back references and non-ASCII characters are not supported: {pattern}")
         re.compile(pattern)
-        whole = self._choice(tokens, re.NOFLAG)
+        whole = self._choice(tokens, flags=0)
         self._link(1, whole.first)
         return whole.last | whole.optional
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexpanel.llm.arrays import owners_of
-from indexpanel.llm.texts import bound_batches, chunks, code_points, map_texts, whole_text
+from indexpanel.llm.texts import chunks, code_points, map_texts, whole_text
+from indexpanel.runtime import bound_batches
 
 UNDETERMINED = "und"
 

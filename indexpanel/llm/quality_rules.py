@@ -26,7 +26,8 @@ from indexpanel.llm.text_measures import (
     n_words,
     word_chars,
 )
-from indexpanel.llm.texts import bound_batches, chunks, map_texts, whole_text
+from indexpanel.llm.texts import chunks, map_texts, whole_text
+from indexpanel.runtime import bound_batches
 
 SAMPLE_ROWS = 2000
 

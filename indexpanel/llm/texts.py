@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from indexpanel.functions.columns import ColumnOrName, as_column
 from indexpanel.llm.arrays import offsets_of, slices_within
-from indexpanel.runtime import set_defaults
+from indexpanel.runtime import bound_batches
 
 # A word is a run of anything but ASCII white space: as a pattern, and as a table over the byte values.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,11 +47,6 @@ def whole_text(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Keep the batches that Spark hands to Python small in bytes, unless the session has a limit of its own."""
-    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * CHUNK_BYTES)})
-
-
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch between texts, into runs of bounded bytes and rows. No text is ever cut."""
     return slices_within(pc.binary_length(texts).to_numpy() + limit // _CHUNK_ROWS, limit)

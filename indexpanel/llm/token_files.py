@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from indexpanel.llm.arrays import list_array, offsets_of
 from indexpanel.llm.pfor import Packed, decode, encode
-from indexpanel.llm.texts import bound_batches, chunks, whole_text
+from indexpanel.llm.texts import chunks, whole_text
 from indexpanel.llm.tokenising import Encoder, Vocabulary
+from indexpanel.runtime import bound_batches
 
 _PAGE_TEXT_BYTES = 8 << 20
 
