@@ -53,8 +53,8 @@ class Search:
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1)")
+        if not (0.1 <= self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("The threshold must be in [0.1, 1] and the recall in (0, 1)")
         if min(self.shingle_words, self.bucket_size, self.max_depth) < 1:
             raise ValueError("The shingle width, bucket size and depth must be positive")
 

@@ -8,8 +8,8 @@ its siblings that read like more of the same.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from indexpanel.llm.texts import map_texts
 # What a paragraph's container and the ancestors above it get of its points.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-_NAMED_ARTICLE_POINTS = 25
+_NAMED_ARTICLE_POINTS, _TITLED_FACTOR = 25, 2
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.7
 
@@ -64,12 +64,12 @@ def _ancestry(element: Element) -> Iterator[Element]:
         yield element
 
 
-def _add_up(elements: list[Element], *counters: Counter) -> None:
+def _add_up(elements: list[Element], *counters: Counter, combine: Callable[[float, float], float] = add) -> None:
     """Add each element's counts to those of all elements around it."""
     for element in reversed(elements[1:]):
         for counter in counters:
             if element in counter:
-                counter[element.parent.block] += counter[element]
+                counter[element.parent.block] = combine(counter[element.parent.block], counter[element])
 
 
 def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]:
@@ -88,7 +88,7 @@ def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block
             in_title.add(element)
         if outer in dropped:
             dropped.add(element)
-        elif element.tag == "header" or "header" in element.words:
+        elif element.is_header:
             (in_title if outer in in_article else dropped).add(element)
         elif element.is_clutter and not (landmarks[element] and 2 * chars[element] > chars[elements[0]]):
             dropped.add(element)
@@ -100,22 +100,30 @@ class _Scores:
     def __init__(self, elements: list[Element], blocks: list[Block]):
         self.elements = elements
         self.points, self.chars, self.link_chars = Counter(), Counter(), Counter()
+        # The most points of paragraphs that stand together, anywhere inside. It is low for a thread of short posts.
+        self.longest_run = Counter()
         for element, text, link_chars in blocks:
             self.chars[element] += len(text)
             if link_chars:
                 self.link_chars[element] += link_chars
             commas = text.count(",") + text.count("，") + text.count("、")
             points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
-            for share, container in zip(_SHARES, islice(_ancestry(element), element.tag in PARAGRAPHS, None)):
-                self.points[container] += share * points
-        _add_up(elements, self.chars, self.link_chars)
+            container = element.parent.block if element.tag in PARAGRAPHS else element
+            self.longest_run[container] += points
+            for share, ancestor in zip(_SHARES, _ancestry(container)):
+                self.points[ancestor] += share * points
+        self.title_chars = Counter({element: chars for element, chars in self.chars.items() if element.tag == "h1"})
+        self.titled = {title.parent.block for title in self.title_chars}
+        _add_up(elements, self.chars, self.link_chars, self.title_chars)
+        _add_up(elements, self.longest_run, combine=max)
 
     def link_density(self, element: Element) -> float:
         return self.link_chars[element] / max(self.chars[element], 1)
 
     def score(self, element: Element) -> float:
         bonus = _NAMED_ARTICLE_POINTS if element.is_named_article else 0
-        return (self.points[element] + bonus) * (1 - self.link_density(element))
+        factor = _TITLED_FACTOR if element in self.titled and element.parent else 1
+        return (self.points[element] * factor + bonus) * (1 - self.link_density(element))
 
     def is_menu(self, element: Element) -> bool:
         """Tell a list or box of links. A paragraph or a part of a table may well be all link."""
@@ -143,9 +151,12 @@ class _Scores:
     def _continues(self, best: Element, sibling: Element, needed: float) -> bool:
         if self.link_density(sibling) > _PROSE_LINK_DENSITY:
             return False
-        if best.tag == "article":
-            return sibling.tag == "h1" or (sibling.is_named_article and self.points[sibling] >= needed)
+        has_title, run = self.title_chars[best] > 0, self.longest_run[sibling]
+        if self.title_chars[sibling] == self.chars[sibling]:
+            return not has_title
+        if best.tag in ("article", "main"):
+            return sibling.is_named_article and run >= needed
         if sibling.tag in PARAGRAPHS or sibling.tag in STRUCTURES:
-            return True
+            return not has_title
         is_twin = best.classes is not None and (sibling.tag, sibling.classes) == (best.tag, best.classes)
-        return is_twin or self.score(sibling) >= needed
+        return is_twin or sibling.is_named_article or run >= needed

@@ -32,10 +32,10 @@ _ENDS = {
 }
 
 # Tags, and words in classes, ids and roles, that mark what surrounds an article; then those that mark the article.
-_CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_CLUTTER_TAGS = frozenset("aside dialog footer form menu nav".split())
 _CLUTTER_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
+    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu "
     "modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies reply share "
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
@@ -62,6 +62,10 @@ class Element:
             self.in_code |= parent.in_code
             self.is_hidden |= parent.is_hidden or (self.is_clutter and self.block is not self and not self.in_code)
 
+    @property
+    def is_header(self) -> bool:
+        return self.tag == "header" or (self.tag in ("div", "section") and "header" in self.words)
+
     @property
     def is_named_article(self) -> bool:
         return self.tag in _ARTICLE_WORDS or not _ARTICLE_WORDS.isdisjoint(self.words)

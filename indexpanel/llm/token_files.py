@@ -5,7 +5,7 @@ which :mod:`indexpanel.llm.pfor` describes, travel in Parquet files, so that Spa
 task harmless on any file system::
 
     pages/    a row per few megabytes of text: its blocks, the index of their starts, its documents' keys and lengths
-    shards/   where each shard starts in the stream; written last, so it also marks the files as complete
+    shards/   each shard's start in the stream and its size; written last, so it marks the files as complete
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexpanel.llm.arrays import list_array, offsets_of
@@ -71,7 +71,7 @@ def write_token_files(
     # This window sees one row for each task of the write.
     sizes = spark.read.parquet(f"{path}/pages").groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     start = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
-    sizes.select("shard", start.alias("shard_start")).write.parquet(f"{path}/shards")
+    sizes.withColumn("shard_start", start).write.parquet(f"{path}/shards")
 
 
 def read_documents(spark: SparkSession, path: str, *, as_bytes: bool = False) -> DataFrame:
@@ -87,7 +87,13 @@ def read_documents(spark: SparkSession, path: str, *, as_bytes: bool = False) ->
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
     """Give the stream from ``start`` up to ``stop`` as pieces ``(start, ids)``, unpacking only the blocks needed."""
-    pages = _pages(spark, path).where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
+
+    def overlaps(begin: str, size: str) -> Column:
+        return (F.col(begin) < stop) & (F.col(begin) + F.col(size) > start)
+
+    shards = spark.read.parquet(f"{path}/shards").where(overlaps("shard_start", "size"))
+    first, last = shards.agg(F.min("shard"), F.max("shard")).first()
+    pages = _pages(spark, path).where(F.col("shard").between(first, last) & overlaps("start", "n_tokens"))
     return pages.mapInArrow(partial(_unpack_range, start, stop), "start bigint, ids array<bigint>")
 
 

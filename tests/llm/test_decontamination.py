@@ -55,6 +55,16 @@ def test_recall_at_the_most_edits_allowed(share):
     assert all(edits == least_edits(items[item].split(), texts[text].split()) for (text, item), edits in found.items())
 
 
+def test_skipping_windows_by_their_word_pairs_loses_nothing():
+    prose = Prose(3)
+    items = [prose.text(prose.randrange(5, 60)) for _ in range(100)]
+    texts = [f"{prose.text(40)} {prose.edited(item, len(item.split()) // 5)} {prose.text(40)}" for item in items]
+    index, symbols = PassageIndex(as_symbols(pa.array(items)), 0.2, 5, 0.99, 0), as_symbols(pa.array(texts))
+    found = index.search(symbols).tolist()
+    index.pairs.table[:] = 0xFF
+    assert index.search(symbols).tolist() == found
+
+
 def test_one_edit_too_many_and_halves_in_neighbouring_texts_are_clean():
     words = Prose(1).words(20)
     spoilt = [[*words[:8], *["other"] * edits, *words[8 + edits :]] for edits in (4, 5)]

@@ -22,6 +22,8 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{OTHER}</footer>",
     "unnamed": f"<div>{LINKS}</div><div><div>{BODY}</div><div>Small print.</div></div>",
     "long comments": f"<div>{BODY}</div><div id='userComments'>{f'<article><p>{OTHER}</article>' * 30}</div>",
+    "unnamed comments": f"<p>Notice.<div>{BODY}</div><div>{f'<div><p>{OTHER}</div>' * 8}</div><p>Small print.",
+    "title apart": f"<div><h1>Title</h1></div><div><p>{ONE}<h2 class=section-header>Short.</h2><p>{TWO}</div>{LINKS}",
     "clutter inside": f"<main>{BODY}<aside>{OTHER}</aside><div class=ad-slot>{OTHER}</div><form>{OTHER}</form>{LINKS}",
     "siblings": f"<h1>Title</h1><div class=x><p>{ONE}<p>Short.</div><div>{LINKS}</div><div class=x><p>{TWO}</div>",
     "sections": f"<article><header><h1>Title</h1>By X</header><section><p>{ONE}<p>Short.</section><section>{TWO}",

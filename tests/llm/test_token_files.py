@@ -91,7 +91,7 @@ def test_odd_rows_in_several_shards(spark, out_dir, name, by_word):
 
 def test_an_empty_table_gives_an_empty_stream_that_is_not_overwritten(spark, out_dir, encoder):
     write_token_files(corpus(spark, []), out_dir, encoder.vocabulary)
-    assert records(read_documents(spark, out_dir), "start") == []
+    assert records(read_documents(spark, out_dir), "start") == records(read_range(spark, out_dir, 0, 9), "start") == []
     with pytest.raises(AnalysisException):
         write_token_files(corpus(spark, ["a"]), out_dir, encoder.vocabulary)
 
