@@ -2,39 +2,28 @@
 
 1. Texts with the same shingles become one set, so that copies cost nothing further.
 2. :mod:`indexpanel.llm.chosen_path` finds circles of sets that may be similar, from their signatures alone.
-3. Only the texts in circles are fetched, and their exact similarities are computed in blocks of bounded size.
+3. :mod:`indexpanel.llm.exact_links` fetches only the texts in circles, and computes their exact similarities.
 4. The links are joined up into connected classes.
 
-A group of near copies has links in the square of its size. They are counted inside the blocks and never listed.
+A group of near copies has links in the square of its size. They are counted and never listed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexpanel.llm.arrays import slices_within, whole_groups
 from indexpanel.llm.chosen_path import Search, candidate_circles
-from indexpanel.llm.components import connected_components, merge_labels
+from indexpanel.llm.components import connected_components
+from indexpanel.llm.exact_links import exact_links
 from indexpanel.llm.rows import join_listed, row_identity, unused_name
-from indexpanel.llm.shingles import SKETCH_TYPE, shingle_sets, similarities, sketch
-from indexpanel.llm.texts import CHUNK_BYTES, map_texts, whole_text
-from indexpanel.operators.joins import join_summary, prefilter, with_group_summary
+from indexpanel.llm.shingles import SKETCH_TYPE, sketch
+from indexpanel.llm.texts import map_texts
+from indexpanel.operators.joins import join_summary, with_group_summary
 from indexpanel.runtime import materialise
 
-# A tile holds about this many shingles. A set counts with a surcharge, which bounds the number of small ones.
-TILE_SHINGLES = 400_000
-_SURCHARGE = 1000
-
-_BLOCK = ["host", "low", "high"]
-
 
 def jaccard_join(
     documents: DataFrame, search: Search = Search(), *, key: str = "doc_id", text: str = "text"
@@ -87,8 +76,7 @@ def _classify(documents: DataFrame, search: Search, key: str, text: str) -> Data
     )
     sets = materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    tiles = materialise(_tiles(materialise(candidate_circles(sets, search)), sets))
-    verified = materialise(_verify(tiles, texts, search))
+    verified = materialise(exact_links(materialise(candidate_circles(sets, search)), sets, texts, search))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     linked = links.join(connected_components(verified), "node", "left")
     labelled = materialise(
@@ -104,67 +92,3 @@ def _classify(documents: DataFrame, search: Search, key: str, text: str) -> Data
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     per_set = classes.select("digest", "keeper", "class_id", "class_size", n_links)
     return join_summary(rows.select("row", "digest"), per_set, ["digest"])
-
-
-def _tiles(circles: DataFrame, sets: DataFrame) -> DataFrame:
-    """Arrange for any two sets of a circle to meet exactly once, although circles overlap.
-
-    A set is *resident* at the least of its circles. It also visits every lesser home of a set that it shares a circle
-    with, and pairs count only where one of the two is resident. The sets at one host are dealt into tiles, of which
-    only the first few hold residents.
-    """
-    housed = with_group_summary(circles, ["node"], F.min("label").alias("home"))
-    hosts = housed.select("label", F.col("home").alias("host")).distinct()
-    stays = (
-        join_summary(housed, hosts, ["label"])
-        .where(F.col("host") <= F.col("home"))
-        .select("node", "host", (F.col("host") == F.col("home")).alias("resident"))
-        .distinct()
-        .join(sets.select("node", "row", "copies", "size"), "node")
-    )
-    load = F.least((F.col("size") + _SURCHARGE) / TILE_SHINGLES, F.lit(0.5))
-    sized = with_group_summary(
-        stays,
-        ["host"],
-        F.ceil(F.sum(load.cast("decimal(9, 8)"))).cast("int").alias("tiles"),
-        F.ceil(F.sum(F.when(F.col("resident"), load).cast("decimal(9, 8)"))).cast("int").alias("resident_tiles"),
-    )
-    choices = F.when(F.col("resident"), F.col("resident_tiles")).otherwise(F.col("tiles"))
-    return sized.withColumn("tile", F.pmod(F.xxhash64("node"), choices).cast("int"))
-
-
-def _verify(tiles: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Compare whole texts, one or two tiles at a time. Give each linked set's ``links`` and local ``label``."""
-    wanted = prefilter(texts, tiles, ["row"]).dropDuplicates(["row"])
-    partners = F.when(F.col("tile") < F.col("resident_tiles"), F.col("tiles")).otherwise(F.col("resident_tiles"))
-    blocks = (
-        tiles.join(wanted, "row")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .select(*_BLOCK, "node", "tile", "resident", "copies", whole_text("text").alias("text"))
-    )
-    ordered = blocks.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "node")
-    return ordered.mapInArrow(partial(_verify_blocks, search), "node bigint, label bigint, links bigint")
-
-
-def _verify_blocks(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, offsets in whole_groups(batches, _BLOCK):
-        block_bytes = np.add.reduceat(pc.binary_length(rows["text"]).to_numpy(), offsets[:-1])
-        for blocks in slices_within(block_bytes, CHUNK_BYTES):
-            bounds = offsets[blocks.start : blocks.stop + 1]
-            yield _count_links(search, rows[bounds[0] : bounds[-1]], bounds - bounds[0])
-
-
-def _count_links(search: Search, rows: pa.RecordBatch, block_offsets: np.ndarray) -> pa.RecordBatch:
-    shingles, offsets = shingle_sets(rows["text"], search.shingle_words)
-    nodes, tiles, copies, low, high = (rows[name].to_numpy() for name in ("node", "tile", "copies", "low", "high"))
-    resident = rows["resident"].to_numpy(zero_copy_only=False)
-    labels, links = np.empty_like(nodes), np.empty_like(nodes)
-    for start, stop in pairwise(block_offsets):
-        block, bounds = slice(start, stop), offsets[start : stop + 1]
-        linked = similarities(shingles[bounds[0] : bounds[-1]], bounds - bounds[0]) >= search.threshold
-        sides = nodes[block] if low[start] == high[start] else tiles[block]
-        linked &= (sides[:, None] != sides) & (resident[block, None] | resident[block])
-        links[block] = linked @ copies[block]
-        labels[block] = nodes[block][merge_labels(np.arange(stop - start), *np.nonzero(linked))]
-    return pa.RecordBatch.from_pydict({"node": nodes, "label": labels, "links": links}).filter(links > 0)

@@ -1,10 +1,12 @@
 """The join finds the links and classes that comparing all pairs does."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from indexpanel.llm import queries
+from indexpanel.llm import exact_links, queries
 from indexpanel.llm.arrays import whole_groups
 from indexpanel.llm.chosen_path import Search
 from indexpanel.llm.components import connected_components
@@ -26,10 +28,20 @@ def test_dense_groups_chains_and_shared_passages(spark, monkeypatch):
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 600, 10)]
     texts += [long_text, prose.edited(long_text, 300), *ODD_TEXTS, "A", "a b", "b a"]
     prose.shuffle(texts)
-    monkeypatch.setattr("indexpanel.llm.jaccard_join.TILE_SHINGLES", 30_000)
+    monkeypatch.setattr("indexpanel.llm.exact_links.TILE_SHINGLES", 30_000)
     assert _classes(jaccard_join(corpus(spark, texts), Search(bucket_size=8))) == classes_by_brute_force(texts)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    prose = Prose(3)
+    original = prose.text(150)
+    texts = [prose.edited(original, 1) for _ in range(1000)] + [prose.text(50) for _ in range(2000)]
+    monkeypatch.setattr(exact_links, "TILE_SHINGLES", 30_000)
+    monkeypatch.setattr(exact_links, "_compare_tiles", compare := Mock(wraps=exact_links._compare_tiles))
+    assert _classes(jaccard_join(corpus(spark, texts))) == [(0, 999)] * 1000 + [(at, 0) for at in range(1000, 3000)]
+    assert compare.call_args.args[0].count() == 0
+
+
 @pytest.mark.parametrize(("threshold", "width"), [(0.8, 5), (0.5, 2)])
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark, threshold, width):
     prose, texts, expected = Prose(1), [], []
