@@ -135,7 +135,8 @@ def stream_base_year_alerts(
         .withColumn("quarter_no", quarter_of_year())
         .select(*keys, "last_update", *[in_quarter(number).alias(name) for name, number in _QUARTERS.items()])
     )
-    catch_up(spark, upsert_into(arrivals, table, keys, refresh))
+    # Merging the table's writes by version, and not by series, keeps a long history spread over many tasks.
+    catch_up(spark, upsert_into(arrivals, table, (*keys, "last_update"), refresh))
     return table.read().where(F.col("changed_quarters") > 0).drop(*_QUARTERS)
 
 
