@@ -29,8 +29,9 @@ from indexpanel.runtime import materialise
 TILE_SHINGLES = 400_000
 _SURCHARGE = 1000
 
-# With more tiles than this at a host, looking for a core costs less than it may save. The links are the same.
-_CROWD_TILES = 4
+# Looking for a core takes a scan and many small steps, which cost about as much as comparing this many tiles with
+# each other. The links are the same either way.
+CROWD_TILES = 32
 
 _STAY = ["node", "host", "resident", "row", "copies", "size"]
 _BLOCK = ["host", "low", "high"]
@@ -42,7 +43,7 @@ def exact_links(circles: DataFrame, sets: DataFrame, texts: DataFrame, search: S
     ``sets`` has each ``node``'s ``size``, its number of ``copies``, and the ``row`` of ``texts`` that stands for it.
     """
     tiles = materialise(_tiles(_stays(circles, sets).withColumn("in_core", F.lit(False))))
-    is_crowd = F.col("tiles") > _CROWD_TILES
+    is_crowd = F.col("tiles") > CROWD_TILES
     if not tiles.where(is_crowd).count():
         return _compare_tiles(tiles, texts, search)
     crowds = materialise(_mark_cores(tiles.where(is_crowd), texts, search))

@@ -20,7 +20,8 @@ def _classes(result) -> list[tuple]:
     return [(row["class_id"], row["n_links"]) for row in records(result)]
 
 
-def test_dense_groups_chains_and_shared_passages(spark, monkeypatch):
+@pytest.mark.parametrize("crowd_tiles", [4, 1000], ids=["with cores", "without cores"])
+def test_dense_groups_chains_and_shared_passages(spark, monkeypatch, crowd_tiles):
     prose = Prose(0)
     original, passage, long_text, chain = prose.text(150), prose.text(60), prose.text(30_000), prose.words(700)
     texts = [prose.edited(original, prose.randrange(5)) for _ in range(200)] + [original.upper()] * 100
@@ -28,7 +29,8 @@ def test_dense_groups_chains_and_shared_passages(spark, monkeypatch):
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 600, 10)]
     texts += [long_text, prose.edited(long_text, 300), *ODD_TEXTS, "A", "a b", "b a"]
     prose.shuffle(texts)
-    monkeypatch.setattr("indexpanel.llm.exact_links.TILE_SHINGLES", 30_000)
+    monkeypatch.setattr(exact_links, "TILE_SHINGLES", 30_000)
+    monkeypatch.setattr(exact_links, "CROWD_TILES", crowd_tiles)
     assert _classes(jaccard_join(corpus(spark, texts), Search(bucket_size=8))) == classes_by_brute_force(texts)
 
 
@@ -37,6 +39,7 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, mo
     original = prose.text(150)
     texts = [prose.edited(original, 1) for _ in range(1000)] + [prose.text(50) for _ in range(2000)]
     monkeypatch.setattr(exact_links, "TILE_SHINGLES", 30_000)
+    monkeypatch.setattr(exact_links, "CROWD_TILES", 4)
     monkeypatch.setattr(exact_links, "_compare_tiles", compare := Mock(wraps=exact_links._compare_tiles))
     assert _classes(jaccard_join(corpus(spark, texts))) == [(0, 999)] * 1000 + [(at, 0) for at in range(1000, 3000)]
     assert compare.call_args.args[0].count() == 0

@@ -28,7 +28,9 @@ def run(spark, tmp_path, out_dir):
     return run_on
 
 
-def test_junk_copies_and_quotations_go_and_the_rest_is_mixed_and_encoded(run):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1], ids=["small lists", "lists too large to broadcast"])
+def test_junk_copies_and_quotations_go_and_the_rest_is_mixed_and_encoded(run, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("indexpanel.operators.joins.BROADCAST_BYTES", broadcast_bytes)
     prose = Prose(0)
     item, clean = prose.text(30), [*(prose.text(200) for _ in range(59)), prose.text(40_000)]
     planted = [f"{prose.text(90)} {prose.edited(item, 3)}", clean[0], prose.edited(clean[1], 2), "spam " * 99]
