@@ -25,7 +25,7 @@ class BucketedTable(StoredTable):
     """Every write is divided into folders such as ``bucket=3-of-200``, by a hash of the columns ``series``.
 
     As with Spark's own streaming state, their number is that of the shuffle partitions when the first rows are
-    stored. ``order`` sorts a series' rows, and lets several tasks share the writing of a long one. The ``schema`` must
+    stored. If a series has no bound, ``order`` lets several tasks each write a range of its rows. The ``schema`` must
     be declared.
     """
 
@@ -65,5 +65,9 @@ class BucketedTable(StoredTable):
     def _write(
         self, rows: DataFrame, keys: tuple[str, ...], file_format: str, partition_by: Sequence[str], options: dict
     ) -> Version:
-        placed = rows.withColumn("bucket", self._bucket).repartitionByRange("bucket", *self.series, *self.order)
+        placed = rows.withColumn("bucket", self._bucket)
+        if self.order:
+            placed = placed.repartitionByRange("bucket", *self.series, *self.order)
+        else:
+            placed = placed.hint("rebalance", "bucket")
         return super()._write(placed, keys, file_format, ["bucket"], options)
