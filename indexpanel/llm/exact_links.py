@@ -1,8 +1,8 @@
 """Verify candidate near duplicates on their whole texts, and count each set's links without listing them.
 
 The sets of a circle gather at a *host*. There they are dealt into tiles of bounded size, and the tiles are compared all
-over the cluster. A crowd of near copies needs tile pairs in the square of its size, so its *core* is settled first:
-Jaccard distance obeys the triangle inequality, so all sets within half the allowed distance of one centre are linked.
+over the cluster. A crowd of near copies needs tile pairs in the square of its size, so its core, which
+:mod:`indexpanel.llm.crowds` finds, is settled first.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from indexpanel.llm.arrays import slices_within, whole_groups
 from indexpanel.llm.chosen_path import Search
 from indexpanel.llm.components import merge_labels
+from indexpanel.llm.crowds import connected_cores, linked_cores
 from indexpanel.llm.shingles import shingle_sets, similarities
-from indexpanel.llm.texts import CHUNK_BYTES, chunks, whole_text
-from indexpanel.operators.joins import join_measured, join_summary, prefilter, with_group_summary
+from indexpanel.llm.texts import CHUNK_BYTES, whole_text
+from indexpanel.operators.joins import join_summary, prefilter, with_group_summary
 from indexpanel.runtime import materialise
 
 # A tile holds about this many shingles. A set counts with a surcharge, which bounds the number of small ones.
@@ -37,16 +38,19 @@ _STAY = ["node", "host", "resident", "row", "copies", "size"]
 _BLOCK = ["host", "low", "high"]
 
 
-def exact_links(circles: DataFrame, sets: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+def exact_links(circles: DataFrame, sets: DataFrame, texts: DataFrame, search: Search, count_links: bool) -> DataFrame:
     """Give rows ``(node, label, links)``: a lesser set that the node is connected to, and a part of its link count.
 
     ``sets`` has each ``node``'s ``size``, its number of ``copies``, and the ``row`` of ``texts`` that stands for it.
+    Without ``count_links`` only the labels are of use, and sets that are known to be connected are not compared.
     """
     tiles = materialise(_tiles(_stays(circles, sets).withColumn("in_core", F.lit(False))))
     is_crowd = F.col("tiles") > CROWD_TILES
     if not tiles.where(is_crowd).count():
         return _compare_tiles(tiles, texts, search)
-    crowds = materialise(_mark_cores(tiles.where(is_crowd), texts, search))
+    mark_cores = linked_cores if count_links else connected_cores
+    members = materialise(_with_texts(tiles.where(is_crowd), texts))
+    crowds = materialise(mark_cores(members, search).select(*_STAY, "in_core"))
     tiles = tiles.where(~is_crowd).unionByName(materialise(_tiles(crowds)))
     return _compare_tiles(tiles, texts, search).union(_core_links(crowds.where("in_core")))
 
@@ -97,36 +101,6 @@ def _with_texts(stays: DataFrame, texts: DataFrame) -> DataFrame:
     return stays.join(wanted, "row").withColumn("text", whole_text("text"))
 
 
-def _mark_cores(crowds: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Any centre gives right links. A good one is the shingles that most sets of a host's first tile have."""
-
-    @F.arrow_udf("binary")
-    def centre(tiles: pa.Array) -> pa.Array:
-        centres = []
-        for tile in tiles:
-            shingles, holders = np.unique(shingle_sets(tile.values, search.shingle_words)[0], return_counts=True)
-            centres.append(shingles[2 * holders > len(tile)].tobytes())
-        return pa.array(centres)
-
-    @F.arrow_udf("double")
-    def similarity(members: pa.Array, centres: pa.Array) -> pa.Array:
-        found = []
-        for chunk in chunks(members):
-            shingles, offsets = shingle_sets(members[chunk], search.shingle_words)
-            for own, packed in zip(np.split(shingles, offsets[1:-1]), centres[chunk].to_pylist()):
-                central = np.frombuffer(packed or b"", np.uint64)
-                common = len(np.intersect1d(own, central, assume_unique=True))
-                found.append(common / (len(own) + len(central) - common))
-        return pa.array(found)
-
-    members = materialise(_with_texts(crowds, texts))
-    first_tiles = members.where(F.col("tile") == 0).groupBy("host").agg(F.collect_list("text").alias("texts"))
-    centres = first_tiles.select("host", centre("texts").alias("centre"))
-    in_core = similarity("text", "centre") > (1 + search.threshold) / 2
-    centred = join_measured(members, centres, ["host"], "left", spread_by=["node"])
-    return centred.select(*_STAY, in_core.alias("in_core"))
-
-
 def _core_links(cores: DataFrame) -> DataFrame:
     resident, copies = F.col("resident"), F.col("copies")
     totals = with_group_summary(

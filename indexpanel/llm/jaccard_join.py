@@ -5,7 +5,8 @@
 3. :mod:`indexpanel.llm.exact_links` fetches only the texts in circles, and computes their exact similarities.
 4. The links are joined up into connected classes.
 
-A group of near copies has links in the square of its size. They are counted and never listed.
+A group of near copies has links in the square of its size. They are counted and never listed, and dropping
+near duplicates does not even count them.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def jaccard_join(
     have no word are copies of each other. Texts of any length are compared whole. Repeated rows are copies like any
     others, null keys are kept, and other columns are ignored. An empty table gives no rows.
     """
-    classified = _classify(documents, search, key, text)
+    classified = _classify(documents, search, key, text, count_links=True)
     return classified.select(F.col("row.key").alias(key), "class_id", "class_size", "n_links")
 
 
@@ -50,7 +51,7 @@ def drop_near_duplicates(
     """
     identity = row_identity(key, text)
     surplus = materialise(
-        _classify(documents, search, key, text)
+        _classify(documents, search, key, text, count_links=False)
         .groupBy("row", (F.col("row") == F.col("keeper")).alias("stays"))
         .count()
         .where(~F.col("stays") | (F.col("count") > 1))
@@ -64,7 +65,7 @@ def drop_near_duplicates(
     return kept.union(repeats.withColumn(name, identity).dropDuplicates([name]).drop(name))
 
 
-def _classify(documents: DataFrame, search: Search, key: str, text: str) -> DataFrame:
+def _classify(documents: DataFrame, search: Search, key: str, text: str, *, count_links: bool) -> DataFrame:
     texts = documents.select(row_identity(key, text).alias("row"), F.col(text).alias("text"))
     sketched = map_texts(partial(sketch, search.shingle_words, search.seed), "text", SKETCH_TYPE)
     rows = materialise(texts.select("row", sketched.alias("sketch")).select("row", "sketch.*"))
@@ -76,7 +77,7 @@ def _classify(documents: DataFrame, search: Search, key: str, text: str) -> Data
     )
     sets = materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    verified = materialise(exact_links(materialise(candidate_circles(sets, search)), sets, texts, search))
+    verified = materialise(exact_links(materialise(candidate_circles(sets, search)), sets, texts, search, count_links))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     linked = links.join(connected_components(verified), "node", "left")
     labelled = materialise(
@@ -90,5 +91,5 @@ def _classify(documents: DataFrame, search: Search, key: str, text: str) -> Data
         F.sum("copies").alias("class_size"),
     )
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    per_set = classes.select("digest", "keeper", "class_id", "class_size", n_links)
+    per_set = classes.select("digest", "keeper", "class_id", "class_size", *([n_links] if count_links else []))
     return join_summary(rows.select("row", "digest"), per_set, ["digest"])

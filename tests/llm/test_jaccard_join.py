@@ -45,6 +45,22 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, mo
     assert compare.call_args.args[0].count() == 0
 
 
+def test_a_crowd_of_loose_copies_is_dropped_without_comparing_its_pairs(spark, monkeypatch):
+    prose = Prose(4)
+    original = prose.text(150)
+    # Three edits leave a copy linked to the original, but hardly ever to another copy. Six cut it off.
+    texts = [prose.edited(original, 3) for _ in range(700)]
+    texts += [prose.edited(text, 2) for text in texts[:10]] + [prose.edited(original, 6) for _ in range(10)]
+    texts += [original, *(prose.text(50) for _ in range(100))]
+    monkeypatch.setattr(exact_links, "TILE_SHINGLES", 30_000)
+    monkeypatch.setattr(exact_links, "CROWD_TILES", 4)
+    monkeypatch.setattr(exact_links, "_compare_tiles", compare := Mock(wraps=exact_links._compare_tiles))
+    kept = [row["doc_id"] for row in records(drop_near_duplicates(corpus(spark, texts)))]
+    assert kept == sorted({first for first, _ in classes_by_brute_force(texts)})
+    # Only the one tile of outsiders meets the others.
+    assert set(rows_of(compare.call_args.args[0].where("tiles > 4"), "front")) == {(1,)}
+
+
 @pytest.mark.parametrize(("threshold", "width"), [(0.8, 5), (0.5, 2)])
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark, threshold, width):
     prose, texts, expected = Prose(1), [], []
