@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexpanel.llm.chat import format_chats, parse_turns, text_under_mask
+from indexpanel.llm.chat import Template, format_chats
+from indexpanel.llm.chat_digests import digest_chats
 from indexpanel.llm.decontamination import mark_contaminated
 from indexpanel.llm.html_text import extract_main_text
 from indexpanel.llm.jaccard_join import jaccard_join
@@ -68,32 +69,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame, **options) -> DataFrame:
-    """Format conversations, read the text back, and give digests that show that turns and loss mask are intact.
-
-    ``options`` go to :func:`format_chats`. A digest needs all of a conversation, so here its segments are joined.
-    """
-    formatted = format_chats(turns, **options).withColumn("turns", parse_turns(F.col("text")))
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    segments = formatted.withColumns(
-        {
-            "n_turns": F.size("turns").cast("bigint"),
-            "formatted_chars": F.length("text").cast("bigint"),
-            "transcript": F.array_join(lines, ""),
-            "trained": text_under_mask(F.col("text"), F.col("loss_spans")),
-        }
-    )
-    counts, texts = ("n_turns", "formatted_chars"), ("transcript", "trained")
-    in_order = F.sort_array(F.collect_list(F.struct("segment", *texts)))
-    totals = [F.sum(name) for name in counts] + [F.array_join(in_order[name], "") for name in texts]
-    whole = segments.where(F.col("n_segments") == 1).select("conv_id", *counts, *texts)
-    return whole.union(segments.where(F.col("n_segments") > 1).groupBy("conv_id").agg(*totals)).select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    """Format conversations, with ``options`` for :func:`format_chats`, and give the digests of what is read back."""
+    return digest_chats(format_chats(turns, **options), options.get("template", Template()))
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
