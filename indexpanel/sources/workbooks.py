@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,35 +43,52 @@ def workbook_files(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame
     return files.where(F.col("kind").isin(*kinds)) if kinds else files
 
 
-def _file_rows(content: bytes | None, kind: str, all_sheets: bool) -> list[tuple]:
-    def failure(problem: str) -> list[tuple]:
-        return [(problem, None, None, None, None)]
+def _failure(problem: str) -> tuple:
+    return (problem, None, None, None, None)
 
+
+def _read(content: bytes | None, kind: str, all_sheets: bool) -> Iterator[tuple]:
+    """Yield a workbook's rows as they are unzipped. A problem, which may show only midway, comes as the last row."""
     if not content:
-        return failure("empty")
+        yield _failure("empty")
+        return
     try:
         book = Workbook(content)
         sheets = list(enumerate(book.sheets, start=1))
         if not all_sheets:
             sheets = [(number, name) for number, name in sheets if name == DATA_SHEETS.get(kind, name)][:1]
             if not sheets:
-                return failure("missing_sheet")
-        return [(None, number, name, *row) for number, name in sheets for row in book.rows(name)]
+                yield _failure("missing_sheet")
+        yield from ((None, number, name, *row) for number, name in sheets for row in book.rows(name))
     except DAMAGE:
-        return failure("unreadable")
+        yield _failure("unreadable")
+
+
+def _problem_among(rows: Iterable[tuple]) -> str | None:
+    return next((row[0] for row in rows if row[0]), None)
+
+
+def _file_rows(content: bytes | None, kind: str, all_sheets: bool) -> Iterable[tuple]:
+    """Give all of a workbook's rows or only its problem. One too long to hold is first checked, then read again."""
+    rows = _read(content, kind, all_sheets)
+    held = list(islice(rows, _ROWS_PER_BATCH))
+    if reason := _problem_among(chain(held, rows)):
+        return [_failure(reason)]
+    return held if len(held) < _ROWS_PER_BATCH else _read(content, kind, all_sheets)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], all_sheets: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        owners, rows = [], []
-        for at, (content, kind) in enumerate(zip(batch["content"], batch["kind"])):
-            rows += _file_rows(content.as_py(), kind.as_py(), all_sheets)
-            owners += [at] * (len(rows) - len(owners))
-            if rows and (len(rows) >= _ROWS_PER_BATCH or at == batch.num_rows - 1):
-                decoded = [pa.array(values, arrow_type) for values, arrow_type in zip(zip(*rows), _ROW_TYPES.values())]
-                catalogue = batch.select(_FILE_COLUMNS).take(owners).columns
-                yield pa.record_batch(catalogue + decoded, names=[*_FILE_COLUMNS, *_ROW_TYPES])
-                owners, rows = [], []
+        rows = (
+            (owner, *row)
+            for owner, (content, kind) in enumerate(zip(batch["content"], batch["kind"]))
+            for row in _file_rows(content.as_py(), kind.as_py(), all_sheets)
+        )
+        while part := list(islice(rows, _ROWS_PER_BATCH)):
+            owners, *columns = zip(*part)
+            decoded = [pa.array(values, arrow_type) for values, arrow_type in zip(columns, _ROW_TYPES.values())]
+            catalogue = batch.select(_FILE_COLUMNS).take(list(owners)).columns
+            yield pa.record_batch(catalogue + decoded, names=[*_FILE_COLUMNS, *_ROW_TYPES])
 
 
 def decode(files: DataFrame, *, all_sheets: bool = False) -> DataFrame:
@@ -89,8 +107,8 @@ def problem() -> Column:
     @F.arrow_udf("string")
     def check(contents: pa.Array, kinds: pa.Array) -> pa.Array:
         files = zip(contents, kinds)
-        decoded = (_file_rows(content.as_py(), kind.as_py(), all_sheets=False) for content, kind in files)
-        return pa.array([rows[0][0] if rows else None for rows in decoded], pa.string())
+        decoded = (_read(content.as_py(), kind.as_py(), all_sheets=False) for content, kind in files)
+        return pa.array([_problem_among(rows) for rows in decoded], pa.string())
 
     return check("content", "kind")
 

@@ -125,6 +125,15 @@ def test_no_damaged_byte_stops_the_job(spark, tables, out_dir, quarantined):
     assert quarantined("workbooks", "file_id", "reason")[0] == (1, "unreadable")
 
 
+def test_a_workbook_longer_than_a_batch_gives_all_its_rows_or_none(spark, tables, out_dir, quarantined):
+    long_sheet = {number: [number] for number in range(1, 12_001)}
+    files = [workbook({"S": long_sheet}), workbook({"S": {**long_sheet, 10**12: [1]}}), workbook({"S": {1: [1]}})]
+    tables.add("workbook_files", *[landed(number, "gdp", file) for number, file in enumerate(files)])
+    found = rows_of(ingest.scan_workbooks(spark, tables.path, out_dir), "file_id", "row_no", "cell_text")
+    assert sorted(found) == [*((0, number, str(number)) for number in long_sheet), (2, 1, "1")]
+    assert quarantined("workbooks", "file_id", "reason") == [(1, "unreadable")]
+
+
 def test_cells_without_an_address_follow_the_one_before():
     rows = '<row><c><v>1</v></c><c r="C1"><v>2</v></c><c><v>3</v></c></row><row><c><v>4</v></c></row>'
     sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
