@@ -7,7 +7,8 @@ its siblings that read like more of the same.
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from operator import add
 
@@ -24,6 +25,12 @@ _NAMED_ARTICLE_POINTS, _TITLED_FACTOR = 25, 2
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.7
 
+# Text in a thread of signed posts, or outside an article that holds the page's title, earns this share of its points.
+_REMARK_SHARE, _THREAD_POSTS, _BYLINE_CHARS = 0.1, 3, 50
+
+# What stands between the links of a menu that is written on one line.
+_LINK_SEPARATOR = re.compile(r" ?[|·•»›] ?")
+
 # A header inside an element of such a name heads the article and not the page.
 _POST_WORDS = ("article", "entry", "post", "story")
 
@@ -48,7 +55,7 @@ def main_text(html: str) -> str:
     scores = _Scores(elements, blocks)
     kept = scores.article()
     for element in elements[1:]:
-        if element.parent.block in kept and not scores.is_menu(element):
+        if element.parent.block in kept and not (scores.is_menu(element) or scores.is_reply(element)):
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
@@ -74,7 +81,7 @@ def _add_up(elements: list[Element], *counters: Counter, combine: Callable[[floa
 
 def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Drop what its tag or name marks as clutter, but for wrappers of the whole page and an article's own title."""
-    chars, landmarks = Counter(), Counter(element for element in elements if element.tag in ("h1", "main"))
+    chars, landmarks = Counter(), Counter(_landmarks(elements))
     for block in blocks:
         chars[block.element] += len(block.text)
     _add_up(elements, chars, landmarks)
@@ -93,7 +100,61 @@ def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block
         elif element.is_clutter and not (landmarks[element] and 2 * chars[element] > chars[elements[0]]):
             dropped.add(element)
     dropped.update(element for element in in_title if element.tag not in HEADINGS)
-    return [block for block in blocks if block.element not in dropped]
+    return [block for block in blocks if block.element not in dropped and not _is_link_bar(block)]
+
+
+def _landmarks(elements: list[Element]) -> list[Element]:
+    """Give what shows where the article is: the title and the main part, or else the page's only article."""
+    articles = [element for element in elements if element.tag == "article"]
+    only_article = articles if len(articles) == 1 and not articles[0].is_clutter else []
+    return [element for element in elements if element.tag in ("h1", "main")] or only_article
+
+
+def _is_link_bar(block: Block) -> bool:
+    labels = _LINK_SEPARATOR.split(block.text) if block.link_chars else ()
+    return len(labels) > 1 and sum(map(len, labels)) <= block.link_chars
+
+
+def _titled_article(elements: list[Element], blocks: list[Block], titled: set[Element]) -> set[Element]:
+    """Give all that is in an ``article`` around a title's container, unless that has nothing but headings.
+
+    By the HTML standard, an article within it is something like a comment. It counts only if there is no other text.
+    """
+    titles = Counter(titled)
+    _add_up(elements, titles)
+    inside = _with_descendants(elements, {element for element in titles if element.tag == "article"})
+    own = inside - _with_descendants(elements, {each for each in inside if each.tag == "article" and not titles[each]})
+    prose = {block.element for block in blocks if block.element.tag not in HEADINGS}
+    return next((part for part in (own, inside) if not prose.isdisjoint(part)), set())
+
+
+def _thread_posts(elements: list[Element], blocks: list[Block], titled: set[Element]) -> set[Element]:
+    """Give all that is in rows of like elements that each open with a byline, other than right under a title."""
+    opening, alike = {}, defaultdict(list)
+    for block in blocks:
+        for element in _ancestry(block.element):
+            if len(opening.setdefault(element, [])) == 2:
+                break
+            opening[element].append(block)
+    for element in opening:
+        if element.tag in ("article", "div", "li") and element.parent.block not in titled:
+            alike[element.parent.block, element.tag, element.classes].append(element)
+    threads = (posts for posts in alike.values() if all(_is_signed(opening[post]) for post in posts))
+    return _with_descendants(elements, {post for posts in threads if len(posts) >= _THREAD_POSTS for post in posts})
+
+
+def _is_signed(opening: list[Block]) -> bool:
+    """Tell if the first of several blocks is a byline: short, and neither a heading nor a sentence."""
+    element, text, _ = opening[0]
+    return len(opening) > 1 and len(text) <= _BYLINE_CHARS and element.tag not in HEADINGS and text[-1] not in ".!?。"
+
+
+def _with_descendants(elements: list[Element], roots: set[Element]) -> set[Element]:
+    found = set(roots)
+    for element in elements[1:]:
+        if element.parent.block in found:
+            found.add(element)
+    return found
 
 
 class _Scores:
@@ -102,18 +163,22 @@ class _Scores:
         self.points, self.chars, self.link_chars = Counter(), Counter(), Counter()
         # The most points of paragraphs that stand together, anywhere inside. It is low for a thread of short posts.
         self.longest_run = Counter()
+        self.titled = {block.element.parent.block for block in blocks if block.element.tag == "h1"}
+        self.story = _titled_article(elements, blocks, self.titled)
+        remarks = set(elements) - self.story if self.story else _thread_posts(elements, blocks, self.titled)
         for element, text, link_chars in blocks:
             self.chars[element] += len(text)
             if link_chars:
                 self.link_chars[element] += link_chars
             commas = text.count(",") + text.count("，") + text.count("、")
             points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
+            if element in remarks:
+                points *= _REMARK_SHARE
             container = element.parent.block if element.tag in PARAGRAPHS else element
             self.longest_run[container] += points
             for share, ancestor in zip(_SHARES, _ancestry(container)):
                 self.points[ancestor] += share * points
         self.title_chars = Counter({element: chars for element, chars in self.chars.items() if element.tag == "h1"})
-        self.titled = {title.parent.block for title in self.title_chars}
         _add_up(elements, self.chars, self.link_chars, self.title_chars)
         _add_up(elements, self.longest_run, combine=max)
 
@@ -129,6 +194,9 @@ class _Scores:
         """Tell a list or box of links. A paragraph or a part of a table may well be all link."""
         return element.tag in ("div", "ol", "section", "ul") and self.link_density(element) > _MENU_LINK_DENSITY
 
+    def is_reply(self, element: Element) -> bool:
+        return element.parent.block in self.story and element not in self.story
+
     def article(self) -> set[Element]:
         """Choose the best container, widened to the whole that it is part of, and its fitting siblings."""
         top = max(self.points, key=self.score)

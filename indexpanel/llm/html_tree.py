@@ -34,15 +34,15 @@ _ENDS = {
 # Tags, and words in classes, ids and roles, that mark what surrounds an article; then those that mark the article.
 _CLUTTER_TAGS = frozenset("aside dialog footer form menu nav".split())
 _CLUTTER_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr "
+    "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies "
+    "reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+|(?<!\S)\w+-(?:closed|enabled|free|open)\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 

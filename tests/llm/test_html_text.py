@@ -17,6 +17,8 @@ PAGES = pa.schema([("page_id", pa.int64()), ("html", pa.string())])
 ONE, TWO, OTHER = (f"{word} paragraph, which runs on, and on, for long enough to be prose." for word in "ABX")
 LINKS = "<ul>" + '<li><a href="/">Somewhere else, entirely, on this site</a>' * 6 + "</ul>"
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
+SUBTITLED, LONG = BODY.replace("h1", "h2"), " ".join([OTHER] * 6)
+THREAD = f"<div><a href=/reader>A reader</a><p>{LONG}</p></div>" * 8
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{OTHER}</footer>",
@@ -32,6 +34,15 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>Title<br>{ONE}<br><br>Short.<br>{TWO}<tr><td>Small print.</table>",
     "hidden": f"<title>X</title><div>{BODY}<p hidden>X<p style='display: none'>X</p><script>a='</p>X'</script><!--X-->",
     "notice": f"<div role=dialog>{OTHER * 9}</div><div class='cookie_notice'>{OTHER}</div>{BODY}",
+    "wrapper named for its sidebar": f"<div class=sidebar-right><article>{SUBTITLED}</article><aside>{OTHER}</aside>",
+    "post open to comments": f"<article class='post comments-open'>{BODY}</article><div class=comments>{THREAD}</div>",
+    "long unnamed thread": f"<div>{BODY}</div><div>{THREAD}</div>",
+    "long replies as articles": f"<main><article>{BODY}</article><section>{f'<article><p>{LONG}</article>' * 5}",
+    "long replies as a list": f"<article>{BODY}</article><ol>{f'<li>{LONG}' * 8}</ol>",
+    "replies inside the article": f"<article>{BODY}<section>{f'<article><p>{OTHER}</article>' * 5}</section></article>",
+    "long unnamed notice": f"<div>{f'<p>{LONG}' * 4}</div><article>{BODY}</article>",
+    "menu on one line": f"<div><p><a href=/>Home</a> | <a href=/us>About us</a></p>{BODY}</div>",
+    "body in an inner article": f"<article><h1>Title</h1><article><p>{ONE}<p>Short.<p>{TWO}</article></article>",
 }
 
 
@@ -46,6 +57,11 @@ def test_references_spaces_and_inline_markup():
     assert main_text("<b><p>one</b> two</p><pre><span class=comment># note</span></pre>") == "one two\n# note"
 
 
+@pytest.mark.parametrize("page", [f"<div><h1>Title</h1>{THREAD}</div>", f"<article><h1>Title</h1><div>{THREAD}"])
+def test_signed_parts_of_the_article_itself_are_kept(page):
+    assert main_text(LINKS + page) == "\n".join(["Title", *["A reader", LONG] * 8])
+
+
 @pytest.mark.parametrize(("article", "expected"), [("", ""), ("<p>Hi", "Hi")])
 def test_clutter_never_stands_in_for_a_tiny_article(article, expected):
     assert main_text(f"{LINKS}<div class=ad>{OTHER}</div><article>{article}</article><footer>{OTHER}") == expected
