@@ -24,7 +24,7 @@ from indexpanel.llm.crowds import connected_cores, linked_cores
 from indexpanel.llm.shingles import shingle_sets, similarities
 from indexpanel.llm.texts import CHUNK_BYTES, whole_text
 from indexpanel.operators.joins import join_summary, prefilter, with_group_summary
-from indexpanel.runtime import materialise
+from indexpanel.runtime import materialise, shuffle_partitions
 
 # A tile holds about this many shingles. A set counts with a surcharge, which bounds the number of small ones.
 TILE_SHINGLES = 400_000
@@ -114,14 +114,18 @@ def _core_links(cores: DataFrame) -> DataFrame:
 
 
 def _compare_tiles(tiles: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """Deal a host's blocks to the tasks in turn. By hash, some tasks would get several of these large blocks."""
+    tasks, low = shuffle_partitions(tiles.sparkSession), F.col("low").cast("bigint")
+    block_number = F.shiftright(low * (2 * F.col("tiles") - low - 1), 1) + F.col("high")
+    task = ((F.pmod(F.xxhash64("host"), F.lit(tasks)) + block_number) % tasks).cast("int")
     partners = F.when(F.col("tile") < F.col("front"), F.col("tiles")).otherwise(F.col("front"))
     blocks = (
         _with_texts(tiles, texts)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .select(*_BLOCK, "node", "tile", "resident", "in_core", "copies", "text")
+        .select(*_BLOCK, "node", "tile", "resident", "in_core", "copies", "text", task.alias("task"))
     )
-    ordered = blocks.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "node")
+    ordered = blocks.repartitionById(tasks, "task").sortWithinPartitions(*_BLOCK, "node")
     return ordered.mapInArrow(partial(_compare_blocks, search), "node bigint, label bigint, links bigint")
 
 
