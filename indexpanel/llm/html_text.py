@@ -34,6 +34,13 @@ _LINK_SEPARATOR = re.compile(r" ?[|·•»›] ?")
 # A header inside an element of such a name heads the article and not the page.
 _POST_WORDS = ("article", "entry", "post", "story")
 
+# Headings that announce the readers' comments. The bare word may also head a section of the article.
+_COMMENTS_WORD = re.compile(r"(?:comments?|replies|responses)", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    rf"(?:\d{{1,3}}|reader) {_COMMENTS_WORD.pattern}|{_COMMENTS_WORD.pattern} \(\d{{1,3}}\)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
     """Add ``text``: the article's blocks in page order, one per line, with references decoded and spaces collapsed.
@@ -49,7 +56,7 @@ def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """Extract one page's article."""
     elements, blocks = parse(html)
-    blocks = _without_clutter(elements, blocks)
+    blocks = _without_comment_sections(elements, _without_clutter(elements, blocks))
     if not blocks:
         return ""
     scores = _Scores(elements, blocks)
@@ -84,7 +91,14 @@ def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block
     chars, landmarks = Counter(), Counter(_landmarks(elements))
     for block in blocks:
         chars[block.element] += len(block.text)
-    _add_up(elements, chars, landmarks)
+    # Where there is no landmark, a form that wraps the page shows by the page's parts inside it.
+    named = (element for element in elements[1:] if element.is_clutter or element.is_named_article)
+    parts = Counter(() if landmarks else (element.parent.block for element in named))
+    _add_up(elements, chars, landmarks, parts)
+
+    def wraps_page(element: Element) -> bool:
+        is_page_form = element.tag == "form" and not element.is_named_clutter and parts[element] > 0
+        return (landmarks[element] > 0 or is_page_form) and 2 * chars[element] > chars[elements[0]]
 
     dropped, in_article, in_title = set(), set(), set()
     for element in elements[1:]:
@@ -97,12 +111,35 @@ def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block
             dropped.add(element)
         elif element.is_header:
             (in_title if outer in in_article else dropped).add(element)
-        elif element.is_clutter and not (landmarks[element] and 2 * chars[element] > chars[elements[0]]):
+        elif element.is_clutter and not wraps_page(element):
             dropped.add(element)
     dropped.update(element for element in in_title if element.tag not in HEADINGS)
     return [block for block in blocks if block.element not in dropped and not _is_link_bar(block)]
 
 
+def _without_comment_sections(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Drop from a heading that announces comments to the next heading of its rank, or to its container's end."""
+    ends = Counter({block.element: at + 1 for at, block in enumerate(blocks)})
+    _add_up(elements, ends, combine=max)
+    kept, resume_at, rank = [], 0, ""
+    for at, block in enumerate(blocks):
+        element = block.element
+        if element.tag in HEADINGS and (at >= resume_at or element.tag <= rank):
+            end, rank = ends[element.parent.block], element.tag
+            resume_at = end if _announces_comments(block, blocks[at + 1 : at + 3]) else 0
+        if at >= resume_at:
+            kept.append(block)
+    return kept
+
+
+def _announces_comments(heading: Block, following: list[Block]) -> bool:
+    if heading.element.tag == "h1":
+        return False
+    if _COMMENTS_WORD.fullmatch(heading.text):
+        return not following or _is_signed(following)
+    return bool(_COMMENTS_HEADING.fullmatch(heading.text))
+
+
 def _landmarks(elements: list[Element]) -> list[Element]:
     """Give what shows where the article is: the title and the main part, or else the page's only article."""
     articles = [element for element in elements if element.tag == "article"]

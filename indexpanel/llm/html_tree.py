@@ -53,7 +53,8 @@ class Element:
         self.tag, self.parent, self.classes = tag, parent, attributes.get("class")
         self.block = self if parent is None or tag in _BLOCKS else parent.block
         self.words = _name_words(attributes) if attributes else frozenset()
-        self.is_clutter = tag in _CLUTTER_TAGS or not _CLUTTER_WORDS.isdisjoint(self.words)
+        self.is_named_clutter = not _CLUTTER_WORDS.isdisjoint(self.words)
+        self.is_clutter = tag in _CLUTTER_TAGS or self.is_named_clutter
         self.in_link = tag == "a" and "href" in attributes
         self.in_code = tag in ("code", "pre")
         self.is_hidden = tag in _UNSHOWN or "hidden" in attributes or _hides(attributes.get("style"))

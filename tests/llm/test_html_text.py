@@ -43,6 +43,13 @@ LAYOUTS = {
     "long unnamed notice": f"<div>{f'<p>{LONG}' * 4}</div><article>{BODY}</article>",
     "menu on one line": f"<div><p><a href=/>Home</a> | <a href=/us>About us</a></p>{BODY}</div>",
     "body in an inner article": f"<article><h1>Title</h1><article><p>{ONE}<p>Short.<p>{TWO}</article></article>",
+    "form without a title": f"<form id=form1><div class=menu>{LINKS}</div><div>{SUBTITLED}</div><footer>{OTHER}",
+    "long sign-up form": f"<div>{SUBTITLED}</div><form class=newsletter><div class=content>{LONG}</div></form>",
+    "long unnamed form": f"<div>{SUBTITLED}</div><form><p>{LONG}</p></form>",
+    "counted comments inside": f"<article>{BODY}<h2>2 Comments</h2><p>{LONG}<h3>A reader</h3><p>{LONG}</article>",
+    "signed comments inside": f"<div>{BODY}<h3>Comments</h3>{THREAD}<h3>Leave a Reply</h3><p>{OTHER}</div>",
+    "heading of named comments": f"<article>{BODY}<h2>Comments</h2><div class=comments>{THREAD}</div></article>",
+    "comments midway": f"<main><h1>Title</h1><p>{ONE}<div><h2>Replies (8)</h2>{THREAD}</div><p>Short.<p>{TWO}",
 }
 
 
@@ -62,6 +69,11 @@ def test_signed_parts_of_the_article_itself_are_kept(page):
     assert main_text(LINKS + page) == "\n".join(["Title", *["A reader", LONG] * 8])
 
 
+def test_an_article_about_comments_is_kept():
+    page = f"<article><h1>10 Responses</h1><p>{ONE}<h2>Comments</h2><p>{TWO}<p>{OTHER}</article>"
+    assert main_text(page) == f"10 Responses\n{ONE}\nComments\n{TWO}\n{OTHER}"
+
+
 @pytest.mark.parametrize(("article", "expected"), [("", ""), ("<p>Hi", "Hi")])
 def test_clutter_never_stands_in_for_a_tiny_article(article, expected):
     assert main_text(f"{LINKS}<div class=ad>{OTHER}</div><article>{article}</article><footer>{OTHER}") == expected
