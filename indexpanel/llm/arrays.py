@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # An odd constant with well-spread bits: two to the 64th divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -42,6 +43,15 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
     return product ^ (product >> np.uint64(29))
 
 
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash the run of ``width`` elements that starts at each one. The last few runs are padded with zeros."""
+    runs = hashes.copy()
+    for shift in range(1, width):
+        runs *= MULTIPLIER
+        runs[:-shift] += hashes[shift:]
+    return scramble(runs)
+
+
 def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to ``limit`` at most. A larger element is a run of its own."""
     offsets, start = offsets_of(sizes), 0
@@ -51,12 +61,25 @@ def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have ``size`` bytes. No batch of the result is empty."""
+    waiting, held = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Re-cut batches that are sorted by integer ``keys`` so that no group is split, and give the groups' offsets."""
+    """Re-cut batches that are sorted by ``keys``, never null, so that no group is split, and give their offsets."""
     rest = None
     for batch in batches:
         rows = batch if rest is None else pa.concat_batches([rest, batch])
-        changes = np.any([np.diff(rows[key].to_numpy()) != 0 for key in keys], axis=0)
+        changes = np.any([np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1])) for key in keys], axis=0)
         offsets = np.concatenate([[0], np.flatnonzero(changes) + 1])
         if len(offsets) > 1:
             yield rows.slice(0, offsets[-1]), offsets

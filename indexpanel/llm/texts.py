@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from indexpanel.functions.columns import ColumnOrName, as_column
-from indexpanel.llm.arrays import offsets_of, slices_within
+from indexpanel.llm.arrays import list_array, offsets_of, slices_within
 from indexpanel.runtime import bound_batches
 
 # A word is a run of anything but ASCII white space: as a pattern, and as a table over the byte values.
@@ -41,6 +41,11 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         return self.vocabulary_hashes().take(self.ids)
 
+    def joined(self, places: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Make texts of the words at ``places``, with single spaces. ``offsets`` tells which go into which text."""
+        words = self.vocabulary.cast(pa.string()).take(self.ids.take(places))
+        return pc.binary_join(list_array(offsets, words), " ")
+
 
 def whole_text(text: ColumnOrName) -> Column:
     """Read null as empty text, and bytes that are not UTF-8 as the replacement character."""
