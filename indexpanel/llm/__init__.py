@@ -6,10 +6,13 @@
 ``quality_model``    a classifier that learns quality from labels
 ``secrets``          keys and passwords in texts
 ``jaccard_join``     near duplicates
+``substring_dedup``  passages that an earlier document already has
+``spelling``         the usual spelling of each word
 ``decontamination``  passages of a benchmark in texts
 ``mixing``           how often to take each document, so that sources reach their weights
 ``chat``             conversations as text with a loss mask
 ``token_files``      token ids in compressed files
+``product_codes``    embeddings compressed to a few bytes
 ``queries``          each operator applied to the tables of a data folder
 
 Nothing else in the library depends on this package.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -15,13 +16,17 @@ from indexpanel.llm.html_text import extract_main_text
 from indexpanel.llm.jaccard_join import jaccard_join
 from indexpanel.llm.language import identify_language, learn_languages
 from indexpanel.llm.mixing import Recipe, plan_mix
+from indexpanel.llm.product_codes import encode_vectors, train_codebooks
 from indexpanel.llm.quality_model import fit_quality_model, score_quality
 from indexpanel.llm.quality_rules import judge
 from indexpanel.llm.secrets import BASE_RULES, find_secrets
+from indexpanel.llm.spelling import group_spellings, letter_runs
+from indexpanel.llm.substring_dedup import remove_repeated_passages
 from indexpanel.llm.text_measures import n_dup_lines, n_repeat_words, n_symbols, n_words, word_chars
 from indexpanel.llm.token_files import read_documents, write_token_files
 from indexpanel.llm.tokenising import load_vocabulary
-from indexpanel.runtime import new_folder
+from indexpanel.operators.joins import join_measured
+from indexpanel.runtime import materialise, new_folder
 from indexpanel.sources.tables import table_path
 
 RECIPE = Recipe(weights=(3, 1, 2), total_share=1.5, max_repeats=2)
@@ -128,6 +133,35 @@ def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *names, base_failed.alias("base_failed"), "kept")
 
 
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn codebooks from all embeddings, and give each one's code and its error, beside that of its whole label."""
+    return code_report(load(spark, data_dir, "embeddings"))
+
+
+def code_report(embeddings: DataFrame) -> DataFrame:
+    """Compress ``embeddings``, and give their codes in hexadecimal, their errors and a digest of the codebooks."""
+    codebooks = train_codebooks(embeddings)
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    code = F.array_join(F.transform("code.entries", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    encoded = encode_vectors(embeddings, codebooks)
+    coded = materialise(encoded.select("vec_id", code.alias("code"), "code.error", F.struct("label").alias("group")))
+    by_label = coded.groupBy("group").agg(F.sum("error").alias("label_error"))
+    return join_measured(coded, by_label, ["group"]).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the runs of 13 words that an earlier one has, and give a digest of what is left."""
+    cleaned = remove_repeated_passages(load(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every recurring word of the documents its usual spelling."""
+    return group_spellings(letter_runs(load(spark, data_dir, "documents")))
+
+
 def _is_held_out() -> Column:
     """Mark the quarter of the documents that models never learn from, so that their accuracy can be measured."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

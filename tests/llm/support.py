@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,12 @@ def records(result: DataFrame, key: str = "doc_id") -> list[dict]:
     return result.toArrow().sort_by(key).to_pylist()
 
 
+def sql_rows(sql: str, data_dir: str, table: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(sql).fetchall()
+
+
 def shingles_of(text: str | None, width: int = 5) -> frozenset:
     words = words_of((text or "").lower())
     return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)))
