@@ -1,54 +1,77 @@
 """Results for readers outside this library, at a path that stays the same from one run to the next.
 
-Spark's overwrite mode would delete the folder with whatever else someone keeps in it. Here the files have fixed names
-instead, and a later export writes over those and nothing else.
+Spark writes and commits each *edition* of an export in a folder of its own, which then takes the last one's place as a
+whole. So old and new files never mix, no slice outlives its rows, and the steps on the driver do not grow with the
+number of files. ``_SUCCESS`` is written last, and an export without it is unfinished.
+
+Nothing is deleted. Earlier editions are kept under ``_editions`` beside the export, by the time they were replaced.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
+from posixpath import join, split
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from indexpanel.sources import filesystem
 from indexpanel.sources.store import read_options, write_options
 
 logger = logging.getLogger(__name__)
 
+_MARKER = "_SUCCESS"
+_WRITTEN_BY_SPARK = re.compile(rf"{_MARKER}|_temporary|part-.+|\w+=.+")
+
 
 def export(rows: DataFrame, folder: str, file_format: str = "csv", partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``part-000000``, ``part-000001`` and so on in ``folder`` hold ``rows`` in their order, and read them back.
+    """Make the part files in ``folder`` hold ``rows``, in their order, and read them back."""
+    with new_edition(rows.sparkSession, folder) as draft:
+        write_part(rows, draft, file_format, partition_by)
+    return read_export(rows.sparkSession, folder, file_format, rows.schema)
+
 
-    Parts that an earlier, longer export needed stay, without rows. The files are replaced one by one once all new ones
-    are complete, so a run that stops in that moment must be repeated.
+@contextmanager
+def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Name an unused folder to write to. If the block succeeds, what it wrote becomes the export at ``folder``.
+
+    Until then the last edition stays in place. Other files that someone keeps in ``folder`` are carried over.
     """
-    spark, own_name = rows.sparkSession, re.compile(rf"([^/]+=[^/]+/)*part-\d{{6}}\.{file_format}")
-    with filesystem.scratch_folder(spark, folder) as scratch:
-        unused = set(filter(own_name.fullmatch, filesystem.list_files(spark, folder)))
-        written = _write(rows, f"{scratch}/rows", file_format, partition_by)
-        for partition, files in groupby(written, key=lambda file: file[: file.rfind("/") + 1]):
-            for number, file in enumerate(files):
-                name = f"{partition}part-{number:06d}.{file_format}"
-                filesystem.put_in_place(spark, f"{scratch}/rows/{file}", f"{folder}/{name}")
-                unused.discard(name)
-        if unused:
-            [no_rows] = _write(rows.drop(*partition_by).limit(0), f"{scratch}/empty", file_format, ())
-            for name in unused:
-                filesystem.copy(spark, f"{scratch}/empty/{no_rows}", f"{folder}/{name}")
+    if filesystem.exists(spark, folder):
+        parent, name = split(folder.rstrip("/"))
+        editions = join(parent, "_editions", name, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+        draft, replaced = f"{editions}-draft", f"{editions}-replaced"
+        yield draft
+        others = set(filesystem.list_names(spark, folder)) - set(filesystem.list_names(spark, draft))
+        filesystem.rename(spark, folder, replaced)
+        filesystem.rename(spark, draft, folder)
+        for other in others:
+            if not _WRITTEN_BY_SPARK.fullmatch(other):
+                filesystem.rename(spark, join(replaced, other), join(folder, other))
+    else:
+        yield folder
+    filesystem.create_empty(spark, join(folder, _MARKER))
     logger.info("Wrote %s", folder)
-    return spark.read.load(folder, file_format, rows.schema, **read_options(file_format))
 
 
-def _write(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str]) -> list[str]:
-    rows.write.save(folder, file_format, "errorifexists", list(partition_by) or None, **write_options(file_format))
-    files = filesystem.list_files(rows.sparkSession, folder)
-    return sorted((file for file in files if file.endswith(f".{file_format}")), key=_by_number)
+def write_part(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    """Write one table of an edition. It gets no marker of its own, since only the whole edition can be finished."""
+    options = {**write_options(file_format), "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    rows.write.save(folder, file_format, "errorifexists", list(partition_by) or None, **options)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, join(folder, _MARKER))
 
 
-def _by_number(file: str) -> tuple[str, list[int]]:
-    """Order Spark's files by folder, task and count, also where a number has outgrown its leading zeros."""
-    partition, _, name = file.rpartition("/")
-    return partition, [int(digits) for digits in re.findall(r"\d+", name)]
+def read_export(
+    spark: SparkSession, folder: str, file_format: str, schema: StructType | str | None = None, part: str = ""
+) -> DataFrame:
+    """Read a finished export, or the table ``part`` of one. An unfinished export is an error."""
+    if not is_finished(spark, folder):
+        raise FileNotFoundError(f"No finished export at {folder}")
+    return spark.read.load(join(folder, part), file_format, schema, **read_options(file_format))

@@ -1,11 +1,7 @@
-"""Looking at paths and placing files, on any file system that the session can reach."""
+"""Looking at paths and renaming them, on any file system that the session can reach."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 
@@ -27,7 +23,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List a folder's entries. A folder that doesn't exist has none."""
     system, location = _resolve(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    # The paths are joined in the JVM, since fetching them one by one takes several calls each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
@@ -47,38 +48,14 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getFileCount()
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """List the files at any depth under a folder, by their paths from there."""
-    system, location = _resolve(spark, folder)
-    files = []
-    for entry in system.listStatus(location):
-        name = entry.getPath().getName()
-        files += [f"{name}/{file}" for file in list_files(spark, f"{folder}/{name}")] if entry.isDirectory() else [name]
-    return files
-
-
-def put_in_place(spark: SparkSession, finished: str, target: str) -> None:
-    """Make a finished file the new content of ``target``, in one step and without copying it."""
-    hadoop, (system, location) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, target)
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or a whole folder a new path, at which there must be nothing yet."""
+    system, location = _resolve(spark, target)
     system.mkdirs(location.getParent())
-    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
-    context.rename(system.makeQualified(hadoop.Path(finished)), system.makeQualified(location), options)
-
+    if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Can't rename {source} to {target}")
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    hadoop.FileUtil.copy(*_resolve(spark, source), *_resolve(spark, target), False, spark._jsc.hadoopConfiguration())
 
-
-@contextmanager
-def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder that Spark's readers of ``parent`` ignore, and remove it afterwards."""
-    folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        system.delete(location, True)
+def create_empty(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.create(location, False).close()
