@@ -11,17 +11,25 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import evaluated_once, first_case
 from indexpanel.functions.numbers import percent_change, round_half_even
-from indexpanel.functions.periods import from_decimal_year, in_years, ordinal, quarter_of_year
+from indexpanel.functions.periods import (
+    decimal_year,
+    from_decimal_year,
+    in_years,
+    ordinal,
+    quarter_label,
+    quarter_of_year,
+)
 from indexpanel.model import ANNUAL_SERIES, PANEL_BASE_YEAR, PER_HOUR, SERIES, TOTAL
 from indexpanel.operators.growth import PUBLISHED_DECIMALS, growth_rates
 from indexpanel.operators.joins import join_salted, prefilter
 from indexpanel.operators.rebase import base_at, rebase, rebased
 from indexpanel.operators.series import Keys, as_arrays, collapse_repeats, has_row, value_at
+from indexpanel.runtime import materialise
 
 # The countries shown before the user picks any.
 DEFAULT_COUNTRIES = ("UK", "US", "Germany", "France", "Italy", "Spain")
@@ -160,13 +168,51 @@ def unpack(requests: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def has_answer() -> Column:
-    """Tell whether :func:`unpack` would make any row of a request."""
+def unpack_in_order(requests: DataFrame, *carried: str) -> DataFrame:
+    """Like :func:`unpack`, sorted by selection, series and period, with each row's ``position`` in its selection.
+
+    Only the requests are sorted, and their sizes tell where each answer starts. Sizes are added up per country and then
+    per selection, so no window is longer than one of a selection's own lists.
+    """
+    block, period = ["selection_id", "country"], F.col("period")
+
+    def rows_before(group: Keys, *order: str) -> Column:
+        return F.sum("size").over(Window.partitionBy(*group).orderBy(*order)) - F.col("size")
+
+    shown = requests.withColumn("periods", evaluated_once(F.filter(_periods_in_range(), _is_answer)))
+    sized = materialise(shown.withColumn("size", F.size("periods")).where(F.col("size") > 0))
+    countries = sized.groupBy(*block).agg(F.sum("size").alias("size"))
+    starts = countries.select(*block, rows_before(["selection_id"], "country").alias("offset"))
+    return (
+        sized.join(starts, block)
+        .repartitionByRange(*block)
+        .withColumn("offset", F.col("offset") + rows_before(block, "industry", "variable"))
+        .sortWithinPartitions("selection_id", *SERIES)
+        .select("*", F.posexplode("periods").alias("place", "period"))
+        .select(
+            *carried,
+            (F.col("offset") + F.col("place") + 1).alias("position"),
+            *SERIES,
+            "period",
+            _level(period).alias("value"),
+            round_half_even(_growth(period, _level(period)), PUBLISHED_DECIMALS).alias("growth_pct"),
+        )
+    )
+
 
-    def is_answer(period: Column) -> Column:
-        return _is_in_view(period) & _is_shown(period, _level(period), _growth(period, _level(period)))
+def period_label() -> Column:
+    """The ``period`` of an answer that carries its ``frequency``, as text: ``1997 Q3`` or ``1997``."""
+    return _by_frequency(quarter_label(), F.col("period").cast("string")).alias("period")
 
-    return _any_period(is_answer)
+
+def period_year() -> Column:
+    """The same period as ``decimal_year``, which puts quarters and years on one axis."""
+    return _by_frequency(decimal_year(), F.col("period")).alias("decimal_year")
+
+
+def has_answer() -> Column:
+    """Tell whether :func:`unpack` would make any row of a request."""
+    return _any_period(_is_answer)
 
 
 def diagnose(requests: DataFrame) -> DataFrame:
@@ -187,6 +233,14 @@ def diagnose(requests: DataFrame) -> DataFrame:
     return problems.where(F.col("problem").isNotNull())
 
 
+def _by_frequency(quarterly: Column, yearly: Column) -> Column:
+    return F.when(F.col("frequency") == "Yearly", yearly).otherwise(quarterly)
+
+
+def _is_answer(period: Column) -> Column:
+    return _is_in_view(period) & _is_shown(period, _level(period), _growth(period, _level(period)))
+
+
 def _level(period: Column) -> Column:
     return rebased(value_at(period), "base")
 

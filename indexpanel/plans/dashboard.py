@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import evaluated_once
 from indexpanel.functions.labels import folder_name
-from indexpanel.functions.periods import Span, decimal_year, in_span, in_years, ordinal, quarter, quarter_label
+from indexpanel.functions.periods import Span, decimal_year, in_span, in_years, ordinal, quarter
 from indexpanel.model import ANNUAL_SERIES, DIPS, GVA, PANEL_BASE_YEAR, PER_HOUR, PER_WORKER, SERIES, TOTAL
 from indexpanel.operators.joins import join_salted
-from indexpanel.operators.ranking import number_rows, rank_within
+from indexpanel.operators.ranking import number_rows
 from indexpanel.operators.rebase import base_of, rebased
 from indexpanel.operators.reshape import to_wide_mean
 from indexpanel.operators.selections import (
@@ -21,9 +21,12 @@ from indexpanel.operators.selections import (
     annual_requests,
     as_table,
     has_answer,
+    period_label,
+    period_year,
     quarterly_requests,
     requested_series,
     unpack,
+    unpack_in_order,
 )
 from indexpanel.operators.series import Keys
 from indexpanel.runtime import materialise
@@ -49,7 +52,7 @@ def query_quarterly(
     if isinstance(selection, Selection):
         answers = _without_id(selection.quarterly(panel))
     else:
-        answers = unpack(quarterly_requests(_selection_table(spark, data_dir, selection), panel), "selection_id")
+        answers = unpack(quarterly_requests(selection_table(selection, spark, data_dir), panel), "selection_id")
     when = decimal_year().alias("quarter") if decimal_years else quarter()
     return answers.select("selection_id", *SERIES, when, "value", "growth_pct")
 
@@ -63,7 +66,7 @@ def query_annual(spark: SparkSession, data_dir: str, *, selection: Selections =
     if isinstance(selection, Selection):
         answers = _without_id(selection.annual(panel))
     else:
-        answers = unpack(annual_requests(_selection_table(spark, data_dir, selection), panel), "selection_id")
+        answers = unpack(annual_requests(selection_table(selection, spark, data_dir), panel), "selection_id")
     return answers.select("selection_id", *ANNUAL_SERIES, F.col("period").alias("year"), "value")
 
 
@@ -71,7 +74,8 @@ def _without_id(answer: DataFrame) -> DataFrame:
     return answer.withColumn("selection_id", F.lit(None).cast("bigint"))
 
 
-def _selection_table(spark: SparkSession, data_dir: str, given: Selections) -> DataFrame:
+def selection_table(given: Selections, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a table of one request or of a list of them. Without any, it is the stored table."""
     if given is None:
         return load(spark, data_dir, "selections")
     if isinstance(given, DataFrame):
@@ -86,22 +90,17 @@ def all_requests(selections: DataFrame, data_dir: str, ids: Keys = ("selection_i
     return quarterly.unionByName(annual_requests(selections, annual_rows(spark, data_dir), ids, how))
 
 
-def _by_frequency(quarterly: Column, yearly: Column) -> Column:
-    return F.when(F.col("frequency") == "Yearly", yearly).otherwise(quarterly)
-
-
-def _period_label() -> Column:
-    return _by_frequency(quarter_label(), F.col("period").cast("string")).alias("period")
-
-
-def compare_selections(spark: SparkSession, data_dir: str, *, selection: Selections = None) -> DataFrame:
+def compare_selections(
+    spark: SparkSession, data_dir: str, *, selection: Selections = None, decimal_years: bool = False
+) -> DataFrame:
     """Answer pairs of selections side by side, and tell which side's answer has each country.
 
     Side 2 is a selection whose ``first_id`` names side 1. Each keeps its own frequency, base year and view.
     ``country_in`` is ``both``, ``first`` or ``second``, which is what a legend shared by two plots needs.
-    ``selection`` is a list of two requests or a table of them; the default is the stored ``selections`` table.
+    ``selection`` is a list of two requests or a table of them; the default is the stored ``selections`` table. With
+    ``decimal_years``, ``period`` is a number such as 1997.5, so that both frequencies share one axis.
     """
-    selections = _selection_table(spark, data_dir, selection)
+    selections = selection_table(selection, spark, data_dir)
     pairs = selections.alias("second").join(
         selections.alias("first"), F.col("second.first_id") == F.col("first.selection_id")
     )
@@ -119,15 +118,19 @@ def compare_selections(spark: SparkSession, data_dir: str, *, selection: Selecti
     shown = all_requests(sides, data_dir, ("second_id", "side")).withColumn("is_shown", evaluated_once(has_answer()))
     flagged = shown.where("is_shown").withColumn("country_in", country_in)
     answers = unpack(flagged, "second_id", "side", "frequency", "country_in")
-    return answers.select("second_id", "side", *SERIES, _period_label(), "value", "growth_pct", "country_in")
+    period = period_year().alias("period") if decimal_years else period_label()
+    return answers.select("second_id", "side", *SERIES, period, "value", "growth_pct", "country_in")
 
 
-def mark_events(spark: SparkSession, data_dir: str, *, events: Sequence[str] = EVENT_QUARTERS) -> DataFrame:
+def mark_events(
+    spark: SparkSession, data_dir: str, *, events: Sequence[str] = EVENT_QUARTERS, selection: Selections = None
+) -> DataFrame:
     """Find the event quarters that each line chart shows, and how many of its series have a value there.
 
-    By default the events are the first and last quarters of the two major dips.
+    By default the events are the first and last quarters of the two major dips. ``selection`` is one request, or a
+    list or table of them; the default is the stored ``selections`` table.
     """
-    requests = requested_series(load(spark, data_dir, "selections").where(F.col("view_mode") == "level"))
+    requests = requested_series(selection_table(selection, spark, data_dir).where(F.col("view_mode") == "level"))
     events_by_series = (
         quarterly_rows(spark, data_dir)
         .where(F.col("quarter").isin([ordinal(event) / 4 for event in events]) & F.col("value").isNotNull())
@@ -178,11 +181,9 @@ def export_selections(
     ``selections_export``, where a later export replaces them. Returns the rows as read back.
     """
     ids = ("selection_id", "first_id", "frequency")
-    requests = all_requests(_selection_table(spark, data_dir, selection), data_dir)
-    answers = rank_within(unpack(requests, *ids), ["selection_id"], [*SERIES, "period"])
-    year = _by_frequency(decimal_year(), F.col("period")).alias("decimal_year")
-    ordered = answers.orderBy("selection_id", "position")
-    rows = ordered.select(*ids, "position", *SERIES, _period_label(), year, "value", "growth_pct")
+    requests = all_requests(selection_table(selection, spark, data_dir), data_dir)
+    answers = unpack_in_order(requests, *ids)
+    rows = answers.select(*ids, "position", *SERIES, period_label(), period_year(), "value", "growth_pct")
     return export(rows, f"{JobOutput(spark, out_dir).path}/selections_export")
 
 
@@ -202,21 +203,25 @@ def export_default_view(
     return export(rows, f"{JobOutput(spark, out_dir).path}/export")
 
 
-def split_by_industry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def split_by_industry(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, selection: Selections = None
+) -> DataFrame:
     """Write the GVA of the total and of each composite industry to a folder of its own, one per small chart.
 
-    The folders lie in ``industry_slices``, each with whole panel rows, and a later run replaces their files. Returns
-    every slice's size and checksum as read back.
+    With ``selection``, one request or a list or table of them, their answers are split in place of the panel's rows.
+    The folders lie in ``industry_slices``, and a later run replaces them all. Returns every slice's size and checksum
+    as read back.
     """
-    slices = (
-        load(spark, data_dir, "section_groups")
-        .select("industry")
-        .union(spark.range(1).select(F.lit(TOTAL)))
-        .distinct()
-        .withColumn("slice", folder_name("industry"))
-    )
-    view = load(spark, data_dir, "quarterly_panel").where((F.col("variable") == GVA) & F.col("value").isNotNull())
-    sliced = view.join(slices, "industry").select(*view.columns, "slice")
+    if selection is None:
+        named = load(spark, data_dir, "section_groups").select("industry").union(spark.range(1).select(F.lit(TOTAL)))
+        gva = load(spark, data_dir, "quarterly_panel").where((F.col("variable") == GVA) & F.col("value").isNotNull())
+        view = gva.join(named, "industry", "left_semi").select(*gva.columns)
+    else:
+        requests = all_requests(selection_table(selection, spark, data_dir), data_dir)
+        answers = unpack(requests, "selection_id", "frequency")
+        view = answers.select("selection_id", *SERIES, period_label(), "value", "growth_pct")
+    # Rebalancing gives a small slice one file, and still lets several tasks write a large one.
+    sliced = view.withColumn("slice", folder_name("industry")).hint("rebalance", "slice")
     return (
         export(sliced, f"{JobOutput(spark, out_dir).path}/industry_slices", "parquet", partition_by=["slice"])
         .groupBy("industry")
