@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from indexpanel.plans import (
     accounts,
     build,
+    charts,
     comparisons,
     dashboard,
     feed_checks,
@@ -44,6 +45,7 @@ MODULES = (
     maintain,
     panel_checks,
     dashboard,
+    charts,
     menus,
     rebasing,
     growth,

@@ -1,17 +1,22 @@
 """Selections, exports and slices."""
 
 import csv
+import re
+from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from indexpanel.model import GVA
 from indexpanel.operators.selections import Selection
-from indexpanel.plans import dashboard, panel_checks
-from indexpanel.sources.exports import export
+from indexpanel.plans import charts, dashboard, panel_checks
+from indexpanel.sources import filesystem
+from indexpanel.sources.exports import export, read_export
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.running import configured, plan_of
 from tests.support.tables import label, selection, series, years
 
 
@@ -93,13 +98,91 @@ def test_each_industry_slice_can_be_read_alone(spark, tables, out_dir):
 
 @pytest.mark.parametrize(("file_format", "partition_by"), [("csv", []), ("parquet", ["kind"])])
 def test_a_plain_reader_sees_only_the_second_export_and_other_files_stay(spark, tmp_path, file_format, partition_by):
-    notes = tmp_path / "_notes.txt"
-    notes.write_text("mine")
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "_notes.txt").write_text("mine")
     for size in (6, 2):
         rows = spark.range(size, 2 * size, numPartitions=size).selectExpr("string(id)", "concat('k', id % 3) AS kind")
-        export(rows, str(tmp_path), file_format, partition_by)
-    assert sorted(rows_of(spark.read.load(str(tmp_path), file_format, header=True))) == [("2", "k2"), ("3", "k0")]
-    assert list(tmp_path.glob("_*")) == [notes]
+        export(rows, str(folder), file_format, partition_by)
+    assert sorted(rows_of(spark.read.load(str(folder), file_format, header=True))) == [("2", "k2"), ("3", "k0")]
+    assert sorted(file.name for file in folder.glob("_*")) == ["_SUCCESS", "_notes.txt"]
+    assert spark.read.load(str(max(tmp_path.glob("_editions/export/*"))), file_format, header=True).count() == 6
+
+
+def test_a_stopped_export_shows_as_unfinished_or_leaves_the_last_one_whole(spark, out_dir):
+    failing = spark.range(4, numPartitions=4).selectExpr("if(id < 3, id, raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        export(failing, out_dir)
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, out_dir, "csv", "id bigint")
+    export(spark.range(7, 9), out_dir)
+    with pytest.raises(Exception, match="stopped"):
+        export(failing, out_dir)
+    assert sorted(rows_of(read_export(spark, out_dir, "csv", "id bigint"))) == [(7,), (8,)]
+
+
+def test_replacing_an_export_takes_the_same_steps_for_any_number_of_files(spark, tmp_path, monkeypatch):
+    def steps(files: int) -> int:
+        rows, folder = spark.range(files, numPartitions=files), f"{tmp_path}/{files}"
+        export(rows, folder)
+        monkeypatch.setattr(filesystem, "_resolve", calls := Mock(wraps=filesystem._resolve))
+        export(rows, folder)
+        return calls.call_count
+
+    assert steps(1) == steps(40)
+
+
+def test_an_industry_that_has_lost_its_rows_has_no_slice_and_a_small_slice_is_one_file(spark, tables, out_dir):
+    tables.add("section_groups", {"industry": "Mining", "section_letter": "B"})
+    for country, industry in product("ABC", ("Total", "Mining")):
+        tables.add("quarterly_panel", *series(country, "2020 Q1", [4.0], industry, GVA))
+
+    def slices() -> list[str]:
+        files = Path(out_dir, "industry_slices").glob("slice=*/*.parquet")
+        return sorted(file.parent.name.partition("_")[0] for file in files)
+
+    dashboard.split_by_industry(spark, tables.path, out_dir)
+    assert slices() == ["slice=Mining", "slice=Total"]
+    answer = dashboard.split_by_industry(spark, tables.path, out_dir, selection=Selection(["A", "B"], variable=GVA))
+    assert rows_of(answer) == [("Total", 2, 2, 200.0)] and slices() == ["slice=Total"]
+    assert len(list(Path(out_dir, "industry_slices").glob("slice=*"))) == 1
+
+
+def test_the_files_of_an_export_are_in_position_order_across_many_tasks(spark, messy_dir, out_dir):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "30"}):
+        exported = dashboard.export_selections(spark, messy_dir, out_dir)
+    assert_same_rows(exported, brute_force.expected_rows("export_selections", messy_dir))
+    files, places = sorted(Path(out_dir, "selections_export").glob("*.csv")), []
+    for file in files:
+        with file.open(encoding="utf-8", newline="") as lines:
+            places += [(int(row["selection_id"]), int(row["position"])) for row in csv.DictReader(lines)]
+    assert len(files) > 10 and places == sorted(places)
+
+
+def test_charts_are_published_together_and_read_one_slice_at_a_time(spark, tables, out_dir, monkeypatch):
+    for industry in ("Total", "Mining"):
+        tables.add("quarterly_panel", *series("UK", "2019 Q4", [1.0, 2.0], industry, GVA))
+    tables.add("annual_panel", *years("UK", 2021, [None]))
+
+    def publish(*requests: Selection) -> list[tuple]:
+        lines = charts.publish_dashboard_charts(spark, tables.path, out_dir, selection=requests)
+        return sorted(rows_of(lines.drop("first_id", "country", "variable")))
+
+    assert publish(Selection(["UK"], ["Total", "Mining"], GVA), Selection(["UK"], yearly=True)) == [
+        (1, "Mining", 2, 2019.75, 2020, 50, 100, None),
+        (1, "Total", 2, 2019.75, 2020, 50, 100, None),
+        (2, "Total", 1, 2021, 2021, None, None, None),
+    ]
+    assert publish(Selection(["UK"], ["Mining"] * 2, GVA)) == [(1, "Mining", 2, 2019.75, 2020, 50, 100, "2019 Q4")]
+    monkeypatch.setattr(charts, "_markers", Mock(side_effect=RuntimeError))
+    with pytest.raises(RuntimeError):
+        publish(Selection(["UK"], variable=GVA))
+
+    assert len(list(Path(out_dir, charts.FOLDER, "points").glob("slice=*"))) == 1
+    points, markers = charts.read_chart(spark, out_dir, 1, "Mining")
+    assert rows_of(points, "period", "decimal_year", "plotted") == [("2019 Q4", 2019.75, 50), ("2020 Q1", 2020, 100)]
+    assert rows_of(markers) == [(1, "Mining", "2019 Q4", 2019.75)]
+    assert re.search(r"PartitionFilters: [^\]]*= Mining_", plan_of(points))
 
 
 def test_two_requests_are_compared_and_exported_without_a_table(spark, tables, out_dir):
@@ -113,6 +196,10 @@ def test_two_requests_are_compared_and_exported_without_a_table(spark, tables, o
         (2, "UK", "2020", "both"),
         (2, "US", "2020", "second"),
     ]
+    on_one_axis = dashboard.compare_selections(spark, tables.path, selection=pair, decimal_years=True)
+    assert sorted(rows_of(on_one_axis, "period")) == [(2019,), (2020,), (2020,), (2020.5,)]
+    marked = dashboard.mark_events(spark, tables.path, events=["2020 Q2", "2020 Q4"], selection=Selection())
+    assert rows_of(marked) == [(1, "2020 Q2", 1)]
     dashboard.export_selections(spark, tables.path, out_dir, selection=Selection())
     dashboard.export_selections(spark, tables.path, out_dir, selection=pair)
     [file] = Path(out_dir, "selections_export").glob("**/*.csv")

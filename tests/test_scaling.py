@@ -21,7 +21,7 @@ from indexpanel.streaming.buckets import BucketedTable
 from indexpanel.streaming.repeats import drop_repeats
 from tests.support.brute_force import EXACT_JOBS, expected_rows
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.running import assert_scalable, before_each_action, configured, plan_of
+from tests.support.running import assert_scalable, before_each_action, configured, executed_plans, plan_of
 from tests.support.tables import gva, productivity
 
 # Thresholds under which a few megabytes behave as terabytes would: nothing is broadcast, and hot partitions are split.
@@ -159,6 +159,15 @@ def test_compared_answers_are_unpacked_after_the_last_shuffle(spark, small_dir):
     assert re.search(unpacks_periods, above) and not re.search(unpacks_periods, below)
 
 
+@pytest.mark.parametrize("name", ["export_selections", "publish_dashboard_charts"])
+def test_written_answers_are_unpacked_after_the_last_shuffle_and_sort(spark, small_dir, name):
+    with configured(spark, AS_IF_LARGE), executed_plans() as plans:
+        JOBS[name](spark, small_dir)
+    unpacks_periods = re.compile(r"Generate .*\bperiod#\d+\]\n")
+    [(above, _)] = map(unpacks_periods.split, filter(unpacks_periods.search, plans))
+    assert "Exchange" not in above and "Sort" not in above
+
+
 @pytest.mark.parametrize(
     ("name", "table", "row"),
     [("stream_rebased_growth", "coded_productivity", productivity), ("stream_base_year_alerts", "coded_gva", gva)],
