@@ -6,7 +6,7 @@ never the time of arrival. Should one version carry several values, the greatest
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,12 @@ def current_versions(rows: DataFrame, keys: Keys) -> DataFrame:
     return winners.select(*keys, "winner.value", "winner.last_update")
 
 
+def current_side_by_side(rows: DataFrame, keys: Keys, sides: Mapping[str, Column]) -> DataFrame:
+    """Give a column for each named condition, with the latest value among an observation's rows that meet it."""
+    winners = (F.max(F.when(on_side, _version()))["value"].alias(name) for name, on_side in sides.items())
+    return rows.groupBy(*keys).agg(*winners)
+
+
 def known_on(rows: DataFrame, keys: Keys, dates: Sequence[date]) -> DataFrame:
     """Give each observation as it stood at the start of each date (``as_of``), going by ``fetched_at``.
 

@@ -1,7 +1,10 @@
-"""National-accounts arithmetic: chain-linked aggregates, the sources of their growth, and benchmarking to years."""
+"""National-accounts arithmetic: chain-linked aggregates, the sources of growth, benchmarking and seasons."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +13,10 @@ from indexpanel.model import ANNUAL_PER_HOUR, PANEL_BASE_YEAR, PER_HOUR, TOTAL
 from indexpanel.operators.benchmarking import denton
 from indexpanel.operators.joins import join_measured
 from indexpanel.operators.rebase import rebase
+from indexpanel.operators.seasons import with_seasonal_factors
 from indexpanel.operators.series import Keys, collapse_repeats, earlier, whole_series
+from indexpanel.operators.vintages import current_side_by_side
+from indexpanel.sources.feeds import ADJUSTED, FEED_YEARS, FEEDS, UNADJUSTED, Feed
 from indexpanel.sources.store import JobOutput
 from indexpanel.sources.tables import annual_rows, country_totals, load
 
@@ -106,6 +112,26 @@ def benchmark_to_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted.select("country", quarter(), "value", "ratio", benchmarked, "in_benchmark_year")
 
 
+def seasonally_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonally adjust the feeds' unadjusted series, which the panel leaves out, beside the publisher's own figures.
+
+    There is a row for every quarter whose latest unadjusted ``value`` is positive. ``adjusted`` is that value over its
+    quarter's ``factor``; both are null in a series that is too short or patchy to show all four seasons. ``published``
+    is the publisher's latest adjusted figure, if there is one.
+    """
+    keys = ("feed", "geo", "item")
+
+    def both_kinds(feed: Feed) -> DataFrame:
+        rows = replace(feed, adjustments=(ADJUSTED, UNADJUSTED)).observations(feed.load(spark, data_dir))
+        return rows.withColumnRenamed(feed.item, "item").withColumn("feed", F.lit(feed.name))
+
+    rows = reduce(DataFrame.unionByName, map(both_kinds, FEEDS)).where(in_years(*FEED_YEARS))
+    sides = {"value": F.col("s_adj") == UNADJUSTED, "published": F.col("s_adj") == ADJUSTED}
+    series = current_side_by_side(rows, (*keys, "period"), sides).where(F.col("value") > 0)
+    adjusted = (F.col("value") / F.col("factor")).alias("adjusted")
+    return with_seasonal_factors(series, keys).select(*keys, quarter(), "value", "factor", adjusted, "published")
+
+
 def _levels(spark: SparkSession, data_dir: str, keys: Keys) -> DataFrame:
     """One row per key and quarter, with the means of the rows in which all three figures are positive."""
     rows = load(spark, data_dir, "industry_levels")

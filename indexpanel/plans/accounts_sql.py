@@ -1,6 +1,6 @@
 """The results of :mod:`indexpanel.plans.accounts`, restated in DuckDB SQL."""
 
-from indexpanel.plans.common_sql import QUARTER, indexed
+from indexpanel.plans.common_sql import QUARTER, indexed, is_current, period_of
 
 
 def _levels(keys: str) -> str:
@@ -56,3 +56,27 @@ SELECT country, {QUARTER}, count(*) AS industry_count, 100 * sum(w * (g + m + g
     100 * sum(w * g) AS within_pct, 100 * sum(w * m) AS between_pct, 100 * sum(w * g * m) AS interaction_pct
 FROM terms GROUP BY country, period
 """
+
+SEASONALLY_ADJUST = f"""
+WITH downloads AS (
+    SELECT 'gva' AS feed, * RENAME (nace_r2 AS item) FROM coded_gva WHERE unit = 'CLV_I20'
+    UNION ALL SELECT 'productivity', * FROM coded_productivity WHERE unit = 'I20'),
+winners AS (
+    SELECT feed, geo, item, s_adj, {period_of("time_period")} AS period, obs_value FROM downloads
+    WHERE period // 4 BETWEEN 1997 AND 2030 QUALIFY {is_current("feed, geo, item, s_adj, period")}),
+raw AS (SELECT feed, geo, item, period, obs_value AS value FROM winners WHERE s_adj = 'NSA' AND obs_value > 0),
+years AS (
+    SELECT feed, geo, item, period + step AS period, sum(value * weight) / 8 AS around
+    FROM (SELECT *, unnest([-2, -1, 0, 1, 2]) AS step, unnest([1, 2, 2, 2, 1]) AS weight FROM raw)
+    GROUP BY ALL HAVING count(*) = 5),
+medians AS (
+    SELECT feed, geo, item, period % 4 AS season, median(value / around) AS ratio
+    FROM raw JOIN years USING (feed, geo, item, period) GROUP BY ALL),
+factors AS (
+    SELECT feed, geo, item, season, ratio / avg(ratio) OVER series AS factor FROM medians
+    WINDOW series AS (PARTITION BY feed, geo, item) QUALIFY count(*) OVER series = 4)
+SELECT feed, geo, item, {QUARTER}, value, factor, value / factor AS adjusted, obs_value AS published
+FROM (SELECT *, period % 4 AS season FROM raw)
+    LEFT JOIN factors USING (feed, geo, item, season)
+    LEFT JOIN (SELECT * FROM winners WHERE s_adj = 'SCA') USING (feed, geo, item, period)
+"""

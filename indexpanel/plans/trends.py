@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indexpanel.functions.numbers import clip
 from indexpanel.functions.periods import Span, ordinal, quarter, quarter_label
 from indexpanel.model import PER_HOUR, REPORT_QUARTER, SERIES, TREND_SPAN
+from indexpanel.operators.breaks import segment_means
 from indexpanel.operators.growth import growth_rates
 from indexpanel.operators.regression import two_way_effects
 from indexpanel.operators.trends import autocorrelated_line, hodrick_prescott, least_squares_line
@@ -54,6 +56,26 @@ def smooth_trend(spark: SparkSession, data_dir: str, *, smoothing: float = 1600)
     return smoothed.select(*SERIES, quarter(), "value", "trend")
 
 
+def find_growth_breaks(
+    spark: SparkSession, data_dir: str, *, shortest: int = 12, limit: float = 5, penalty: float = 2
+) -> DataFrame:
+    """Date the lasting changes in each series' pace of growth from the data, with a row for each stretch between them.
+
+    Growth is between positive values of neighbouring quarters, cut off at ``limit`` per cent either way so that one
+    shock makes no break. A stretch has at least ``shortest`` such figures, and a larger ``penalty`` gives fewer breaks.
+    """
+    growth = growth_rates(quarterly_series(spark, data_dir).where(F.col("value") > 0), SERIES)
+    clipped = growth.withColumn("growth_pct", clip("growth_pct", limit))
+    return segment_means(clipped, SERIES, "growth_pct", shortest, penalty).select(
+        *SERIES,
+        "segment_no",
+        quarter_label("first").alias("from_quarter"),
+        quarter_label("last").alias("to_quarter"),
+        "points",
+        F.col("mean").alias("mean_growth_pct"),
+    )
+
+
 def country_quarter_effects(spark: SparkSession, data_dir: str, *, limit: float = 25) -> DataFrame:
     """Split growth of output per hour into each country's own pace and each quarter's common shock.
 

@@ -20,16 +20,18 @@ FEED_YEARS = (1997, 2030)
 # The productivity feed's items that the panel has names for.
 PRODUCTIVITY_ITEMS = {"RLPR_HW": PER_HOUR, "RLPR_PER": PER_WORKER}
 
-_SEASONALLY_ADJUSTED = "SCA"
+# The codes of seasonally adjusted and of unadjusted figures.
+ADJUSTED, UNADJUSTED = "SCA", "NSA"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's name, the unit that is wanted from it, and the column that tells an area's series apart."""
+    """A feed's name, its wanted unit, the column that tells an area's series apart, and the wanted adjustments."""
 
     name: str
     unit: str
     item: str
+    adjustments: tuple[str, ...] = (ADJUSTED,)
 
     @property
     def table(self) -> str:
@@ -49,7 +51,7 @@ class Feed:
         return rows.fillna("", ["geo", self.item, "time_period"])
 
     def is_wanted(self) -> Column:
-        return (F.col("unit") == self.unit) & (F.col("s_adj") == _SEASONALLY_ADJUSTED)
+        return (F.col("unit") == self.unit) & F.col("s_adj").isin(*self.adjustments)
 
     def observations(self, rows: DataFrame, areas: Sequence[str] | None = None) -> DataFrame:
         """Keep the wanted rows that have a valid quarter, as ``period`` and ``value``. Works on a stream too."""

@@ -343,6 +343,32 @@ def benchmark_to_annual(data_dir):
                 yield country, label(at), points[at], ratio, points[at] * ratio, at // 4 in targets
 
 
+def best_split(figures: list, shortest: int = 12, penalty: float = 2) -> tuple[int, ...]:
+    """The ends of the segments. With fractions for figures, costs are exact and ties are real ones."""
+    charge = type(figures[0])(penalty * np.log(len(figures)) * max(np.var(figures), 1e-6))
+
+    @functools.cache
+    def best_from(start: int) -> tuple:
+        options, total, squares = [] if start < len(figures) else [(0, 0, ())], 0, 0
+        for end, figure in enumerate(figures[start:], start + 1):
+            total, squares = total + figure, squares + figure * figure
+            if end - start >= shortest and not 0 < len(figures) - end < shortest:
+                cost, count, ends = best_from(end)
+                options.append((cost + charge + squares - total * total / (end - start), count + 1, (end, *ends)))
+        return min(options)
+
+    return best_from(0)[2]
+
+
+def find_growth_breaks(data_dir):
+    for key, points in panel_series(data_dir).items():
+        rates = growth({at: value for at, value in sorted(points.items()) if (value or 0) > 0})
+        times, figures = list(rates), [min(max(rate, -5.0), 5.0) for rate in rates.values()]
+        ends = best_split(figures) if len(figures) >= 12 else ()
+        for number, (start, end) in enumerate(zip((0, *ends), ends), 1):
+            yield *key, number, label(times[start]), label(times[end - 1]), end - start, mean(figures[start:end])
+
+
 def country_quarter_effects(data_dir):
     used = [
         (country, label(at), value)
@@ -383,6 +409,7 @@ BRUTE_FORCE = {
         autocorrelated_trend,
         smooth_trend,
         benchmark_to_annual,
+        find_growth_breaks,
         country_quarter_effects,
     )
 }

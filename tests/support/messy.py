@@ -16,6 +16,7 @@ from tests.support.tables import (
     Tables,
     csv_text,
     gva,
+    label,
     landed,
     productivity,
     productivity_release,
@@ -251,6 +252,18 @@ def _industry_levels(mess: _Mess, tables: Tables) -> None:
     tables.add("industry_levels", *mess.with_repeats(rows, "hours"))
 
 
+def _unadjusted(mess: _Mess, tables: Tables) -> None:
+    """Unadjusted series that are long enough to show their seasons, with revisions and withdrawn figures."""
+    for table, make in (("coded_gva", gva), ("coded_productivity", productivity)):
+        rows = [
+            make(label(period), value, mess.choice(DAYS), geo=geo, s_adj="NSA")
+            for geo in ("UK", "DE", "de ")
+            for period, value in enumerate(mess.levels(mess.choice([7, 40, 40])), start=2014 * 4)
+            if value is not ABSENT
+        ]
+        tables.add(table, *mess.with_repeats(rows, "obs_value"))
+
+
 def fill(tables: Tables, seed: int) -> Tables:
     mess = _Mess(seed)
     _panels(mess, tables)
@@ -266,6 +279,7 @@ def fill(tables: Tables, seed: int) -> Tables:
     kinds = ["divisions", "sectors", "contributions", "breakdown", "gdp"]
     tables.add("workbook_files", *_files(mess, kinds, _workbook, broken, 60))
     _industry_levels(mess, tables)
+    _unadjusted(mess, tables)
     # Some seeds leave no newest file that is readable and covers the base year or the anchor quarter.
     tables.add("release_files", landed(1000, "per_hour", productivity_release("2007 Q1", [80, 90]), "Soundland"))
     sound = workbook({"Table_23": {5: ["SIC 2007 section", "A to T", "C"], 8: ["2020 Q1", 80, 90]}})

@@ -1,5 +1,8 @@
 """Rebasing, growth and reshaping on series small enough to work out by hand."""
 
+from fractions import Fraction
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,10 +10,12 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from indexpanel.operators.breaks import best_bounds
 from indexpanel.operators.growth import with_bridged_growth, with_growth
 from indexpanel.operators.rebase import rebase, rebase_rows
 from indexpanel.operators.reshape import densify, interpolate, to_long, to_wide_mean
 from indexpanel.operators.series import collapse_repeats
+from tests.support.brute_force import best_split
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import ABSENT
 
@@ -113,3 +118,10 @@ def test_an_earlier_rebase_affects_neither_a_later_one_nor_growth(spark, panel):
     stored = frame(spark, **panel)
     assert_same_rows(outcome(rebase(stored, KEY, first_year())), rows_of(outcome(stored)))
     assert_same_rows(outcome(stored).drop("value"), rows_of(with_growth(stored, KEY).drop("value")))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(0, 2), min_size=3, max_size=14), st.integers(1, 3), st.sampled_from([0, 0.3, 2]))
+def test_tied_splits_go_to_the_fewest_segments_and_the_earliest_breaks(figures, shortest, penalty):
+    expected = best_split([Fraction(figure, 10) for figure in figures], shortest, penalty)
+    assert best_bounds(np.array(figures) / 10, shortest, penalty) == [0, *expected]

@@ -169,3 +169,24 @@ def test_benchmarking_spreads_a_step_between_years(tables, expect):
     tables.add("annual_panel", *years("A", 2020, [12.5, 23.5]), *years("B", 2020, [5.0]))
     ratios = (10.0, 10.0, 11.0, 13.0, 16.0, 20.0, 23.0, 25.0, 26.0, 26.0)
     expect("benchmark_to_annual", "ratio in_benchmark_year", *zip(ratios, [False, *[True] * 8, False]))
+
+
+def test_a_slowdown_is_dated_and_a_single_shock_is_no_break(tables, expect):
+    slowing = [100 * 1.02 ** min(at, 14) for at in range(31)]
+    tables.add("quarterly_panel", *series("A", "2000 Q1", slowing), *series("Short", "2000 Q1", slowing[:12]))
+    tables.add("quarterly_panel", *series("B", "2000 Q1", [100.0] * 13 + [900.0] * 13))
+    expect(
+        "find_growth_breaks",
+        "country segment_no from_quarter to_quarter points mean_growth_pct",
+        ("A", 1, "2000 Q2", "2003 Q3", 14, 2.0),
+        ("A", 2, "2003 Q4", "2007 Q3", 16, 0.0),
+        ("B", 1, "2000 Q2", "2006 Q2", 25, 0.2),
+    )
+
+
+def test_a_pure_season_is_taken_out_and_a_short_series_is_left_unadjusted(tables, expect):
+    values = dict(zip([f"{year} Q{n}" for year in (2020, 2021) for n in (1, 2, 3, 4)], [80.0, 120.0, 90.0, 110.0] * 2))
+    tables.add("coded_gva", *[gva(at, value, s_adj="NSA") for at, value in values.items()], gva("2020 Q1", 99.0))
+    tables.add("coded_gva", gva("2020 Q2", 7.0, "2023-01-01", s_adj="NSA"), gva("2020 Q1", 5.0, s_adj="NSA", geo="BB"))
+    adjusted = [("AA", at, value / 100, 100.0, 99.0 if at == "2020 Q1" else None) for at, value in values.items()]
+    expect("seasonally_adjust", "geo quarter factor adjusted published", *adjusted, ("BB", "2020 Q1", None, None, None))
