@@ -1,30 +1,32 @@
-"""An index of passages that finds them in texts although some words were changed, added or dropped.
+"""Hash keys that a window of text shares with a passage although some words were changed, added or dropped.
 
 The embedding of Chakraborty, Goldenberg and Koucký (2016) walks along a sequence. At each step it writes down the
 symbol that it stands on, and a coin, fixed for that step and symbol, decides whether it moves on. Walks over similar
 sequences fall back into step after an edit, so a small edit distance becomes a small Hamming distance. Samples of the
-embedding serve as hash keys, and a window of text that shares a key with a passage is verified exactly.
+embedding serve as the keys, and there are as many walks as the wanted recall needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from indexpanel.llm.arrays import MULTIPLIER, offsets_of, ranges
+from indexpanel.llm.arrays import list_array, offsets_of
+
+# Passages from one of these lengths up to the next share a window width. Longer ones have to be cut into pieces.
+_BAND_EDGES = (1, 2, 3, 4, 5, 7, 10, 15, 20, 25, 30, 40, 50)
+LONGEST_PASSAGE = _BAND_EDGES[-1] - 1
 
 _KEYS_PER_WALK = 8
 _SAMPLES_PER_KEY = 3
-_WALKS_PER_TRIAL = 4
-_MOST_WALKS = 512
+_WALKS_PER_TRIAL = 2
 _CELLS_AT_ONCE = 1 << 20
 
-# Passages share a window width if the longest has at most this many times the words of the shortest.
-_LENGTH_RATIO = 1.25
-
 
 class Sequences(NamedTuple):
     """Texts as 64-bit symbols. Zero is no symbol; it pads."""
@@ -32,6 +34,13 @@ class Sequences(NamedTuple):
     symbols: np.ndarray
     offsets: np.ndarray
 
+    @staticmethod
+    def from_lists(lists: pa.Array) -> Sequences:
+        return Sequences(lists.flatten().to_numpy().view(np.uint64), offsets_of(lists.value_lengths().to_numpy()))
+
+    def to_lists(self) -> pa.Array:
+        return list_array(self.offsets, self.symbols.view(np.int64))
+
     def owners(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
@@ -41,9 +50,6 @@ class Sequences(NamedTuple):
         inside = (at >= self.offsets[owners, None]) & (at < self.offsets[owners + 1, None])
         return self.symbols.take(at, mode="clip") * inside
 
-    def pairs(self) -> np.ndarray:
-        return (self.symbols[:-1] * MULTIPLIER + self.symbols[1:]) * MULTIPLIER
-
 
 class Walks(NamedTuple):
     """Random walks: a coin per walk and step, and per walk and key the steps to sample and their multipliers."""
@@ -82,134 +88,46 @@ class Walks(NamedTuple):
             yield part, sampled.sum(axis=2).reshape(walks * _KEYS_PER_WALK, -1)
 
 
-class PassageIndex:
-    """Finds the passages that a stretch of text matches with at most ``max_edit_share`` edits per word."""
-
-    def __init__(self, passages: Sequences, max_edit_share: float, min_words: int, recall: float, seed: int):
-        self.pairs = _Sieve(passages.pairs())
-        self.bands = []
-        lengths = np.diff(passages.offsets)
-        remaining = np.flatnonzero(lengths >= min_words)
-        while len(remaining):
-            in_band = lengths[remaining] <= lengths[remaining].min() * _LENGTH_RATIO
-            self.bands.append(_Band(passages, remaining[in_band], max_edit_share, recall, seed))
-            remaining = remaining[~in_band]
-
-    def search(self, texts: Sequences) -> np.ndarray:
-        """Give sorted rows of (text, passage, least edit distance).
-
-        A window starts at every word. An edit breaks at most two pairs of neighbouring words, so a window with too
-        few pairs that occur in any passage cannot be part of a match, and need not be embedded.
-        """
-        known_before = offsets_of(self.pairs.may_hold(texts.pairs())).astype(np.int32)
-        known_before = np.pad(known_before, (0, max((band.width for band in self.bands), default=0)), "edge")
-        found, total = [np.zeros((0, 3), np.int64)], len(texts.symbols)
-        for band in self.bands:
-            reach = band.width - 1
-            needed = reach - 2 * band.most_edits
-            starts = np.flatnonzero(known_before[reach : reach + total] - known_before[:total] >= needed)
-            last = np.minimum(starts + reach, texts.offsets[texts.owners(starts) + 1] - 1)
-            starts = starts[known_before[last] - known_before[starts] >= needed]
-            found += band.verify(texts, band.candidates(texts, starts))
-        matches = np.unique(np.concatenate(found), axis=0)
-        return matches[np.unique(matches[:, :2], axis=0, return_index=True)[1]]
-
-
-def edit_distances(patterns: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> np.ndarray:
-    """Give each row's least edit distance between its pattern, of the given length, and any part of its region."""
-    columns = np.ascontiguousarray(regions.T)
-    ramp = np.arange(len(columns) + 1, dtype=np.int32)[:, None]
-    costs, least = np.zeros((len(ramp), len(regions)), np.int32), np.zeros(len(regions), np.int64)
-    for done, symbols in enumerate(patterns.T, 1):
-        costs[1:] = np.minimum(costs[:-1] + (columns != symbols), costs[1:] + 1)
-        costs[0] = done
-        costs = np.minimum.accumulate(costs - ramp) + ramp
-        least[lengths == done] = costs[:, lengths == done].min(axis=0)
-    return least
-
-
-class _Band:
-    """Passages of about one length, each filed under the keys of its first and its last ``width`` words."""
-
-    def __init__(self, passages: Sequences, members: np.ndarray, max_edit_share: float, recall: float, seed: int):
-        self.passages, self.lengths = passages, np.diff(passages.offsets)
-        self.allowed = np.floor(self.lengths * max_edit_share + 1e-9).astype(int)
-        self.width, self.longest = int(self.lengths[members].min()), int(self.lengths[members].max())
-        self.most_edits = int(self.allowed[members].max())
-        self.walks = self._enough_walks(recall, np.random.default_rng([seed, self.width]))
-
-        starts = np.union1d(passages.offsets[members], passages.offsets[members + 1] - self.width)
-        keys = np.hstack([keys for _, keys in self.walks.keys(passages, starts)]).ravel()
-        order = np.argsort(keys)
-        self.keys, self.filed_starts = keys[order], starts.astype(np.int32)[order % len(starts)]
-        self.sieve = _Sieve(keys)
-
-    def candidates(self, texts: Sequences, starts: np.ndarray) -> np.ndarray:
-        """Give distinct rows of (text, passage, stretch): the passage would begin in that run of ``width`` words."""
-        found = [np.zeros((0, 3), np.int64)]
-        for part, keys in self.walks.keys(texts, starts):
-            hits = np.flatnonzero(self.sieve.may_hold(keys.ravel()))
-            first, last = (np.searchsorted(self.keys, keys.take(hits), side) for side in ("left", "right"))
-            in_text = np.repeat(starts[part][hits % keys.shape[1]], last - first)
-            in_text, in_passage = np.divmod(
-                np.unique(in_text << 32 | self.filed_starts[ranges(first, last - first)]), 1 << 32
-            )
-            text, passage = texts.owners(in_text), self.passages.owners(in_passage)
-            begins = (in_text - texts.offsets[text]) - (in_passage - self.passages.offsets[passage])
-            found.append(np.unique(np.column_stack([text, passage, begins // self.width]), axis=0))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def verify(self, texts: Sequences, candidates: np.ndarray) -> Iterator[np.ndarray]:
-        slack = self.width // 2 + self.most_edits
-        span = self.width + self.longest + 2 * slack
-        at_once = max(_CELLS_AT_ONCE // (4 * span), 1)
-        for first in range(0, len(candidates), at_once):
-            text, passage, stretch = candidates[first : first + at_once].T
-            regions = texts.windows(texts.offsets[text] + stretch * self.width - slack, span, text)
-            patterns = self.passages.windows(self.passages.offsets[passage], self.longest, passage)
-            distances = edit_distances(patterns, self.lengths[passage], regions)
-            yield np.column_stack([text, passage, distances])[distances <= self.allowed[passage]]
-
-    def _enough_walks(self, recall: float, random: np.random.Generator) -> Walks:
-        """Add walks until they find ``recall`` of trial passages that have as many random edits as are allowed."""
-        trials, shifts = round(3 / (1 - recall)), np.arange(-2, 3)
-        originals = _odd_numbers(random, (trials, self.longest))
-        edited = [_edited(original, self.most_edits, random) for original in originals]
-        margin = self.most_edits + len(shifts)
-        padded = [np.concatenate([_odd_numbers(random, margin), copy, _odd_numbers(random, margin)]) for copy in edited]
-        passages = Sequences(originals.ravel(), np.arange(trials + 1) * self.longest)
-        texts = Sequences(np.concatenate(padded), offsets_of(np.array([len(text) for text in padded])))
-        filed = np.column_stack([passages.offsets[:-1], passages.offsets[1:] - self.width])
-        probed = np.column_stack([texts.offsets[:-1] + margin, texts.offsets[1:] - margin - self.width])
-
-        drawn, missed = [], np.arange(trials)
-        for walks in count(_WALKS_PER_TRIAL, _WALKS_PER_TRIAL):
-            drawn.append(Walks.draw(random, _WALKS_PER_TRIAL, self.width))
-            wanted, seen = (
-                np.hstack([keys for _, keys in drawn[-1].keys(source, starts.ravel())]).reshape(-1, *starts.shape)
-                for source, starts in ((passages, filed[missed, :, None]), (texts, probed[missed, :, None] + shifts))
-            )
-            missed = missed[~(wanted == seen).any(axis=(0, 2, 3))]
-            # Trials are few, so it takes a third of the allowed misses to be fairly sure of the recall.
-            if len(missed) <= 1:
-                return Walks(*map(np.concatenate, zip(*drawn)))
-            if walks >= _MOST_WALKS:
-                raise ValueError(f"Passages of {self.longest} words can't be found so surely; allow fewer edits")
-
-
-class _Sieve:
-    """A table over the leading bits of hashes, which rules out most others at one look."""
-
-    def __init__(self, hashes: np.ndarray):
-        bits = min(len(hashes).bit_length() + 6, 24)
-        self.shift = np.uint64(64 - bits)
-        table = np.zeros(1 << bits, bool)
-        table[hashes >> self.shift] = True
-        self.table = np.packbits(table, bitorder="little")
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        places = (hashes >> self.shift).view(np.int64)
-        return (self.table.take(places >> 3) >> (places.astype(np.uint8) & 7) & 1).view(bool)
+class Band(NamedTuple):
+    """Passages of ``width`` to ``longest`` words, each keyed by its first and its last ``width`` words."""
+
+    width: int
+    longest: int
+    most_edits: int
+    walks: Walks
+
+
+def allowed_edits(words: int, max_edit_share: float) -> int:
+    return int(words * max_edit_share + 1e-9)
+
+
+def bands_for(lengths: Iterable[int], max_edit_share: float, recall: float, seed: int) -> list[Band]:
+    """Give the bands that passages of these lengths fall into."""
+    used = {(low, high - 1) for length in lengths for low, high in pairwise(_BAND_EDGES) if low <= length < high}
+    return [_band(low, high, allowed_edits(high, max_edit_share), recall, seed) for low, high in sorted(used)]
+
+
+@cache
+def _band(width: int, longest: int, edits: int, recall: float, seed: int) -> Band:
+    """Add walks until they find ``recall`` of trial passages, of all the band's lengths, with that many edits."""
+    random, trials, shifts = np.random.default_rng([seed, width]), round(5 / (1 - recall)), np.arange(-2, 3)
+    originals = [_odd_numbers(random, size) for size in random.integers(max(width, edits + 1), longest + 1, trials)]
+    margin = edits + len(shifts)
+    padded = [np.insert(_odd_numbers(random, 2 * margin), margin, _edited(each, edits, random)) for each in originals]
+    passages, texts = (Sequences(np.concatenate(each), offsets_of([*map(len, each)])) for each in (originals, padded))
+    filed = np.column_stack([passages.offsets[:-1], passages.offsets[1:] - width])
+    probed = np.column_stack([texts.offsets[:-1] + margin, texts.offsets[1:] - margin - width])
+
+    drawn, missed = [], np.arange(trials)
+    # Trials are few, so it takes a fifth of the allowed misses to be fairly sure of the recall.
+    while len(missed) > 1:
+        drawn.append(Walks.draw(random, max(_WALKS_PER_TRIAL, len(drawn) // 4), width))
+        wanted, seen = (
+            np.hstack([keys for _, keys in drawn[-1].keys(source, starts.ravel())]).reshape(-1, *starts.shape)
+            for source, starts in ((passages, filed[missed, :, None]), (texts, probed[missed, :, None] + shifts))
+        )
+        missed = missed[~(wanted == seen).any(axis=(0, 2, 3))]
+    return Band(width, longest, edits, Walks(*map(np.concatenate, zip(*drawn))))
 
 
 def _odd_numbers(random: np.random.Generator, shape: int | tuple[int, ...]) -> np.ndarray:

@@ -1,15 +1,19 @@
 """Find the documents that quote an item of a benchmark, word for word or nearly so.
 
-The items are indexed by :mod:`indexpanel.llm.cgk`, and every task holds its documents against that index, so the
-corpus is never shuffled. A benchmark that is too large for one index is searched in several blocks.
+1. The items are filed in a table under their random-walk keys (:mod:`indexpanel.llm.passage_index`).
+2. One scan of the corpus, whatever the benchmark's size, keeps the *suspects*: texts with keys that may be in it.
+3. A join on the keys tells which item may begin where in which suspect.
+4. There the whole item is held against the text by exact edit distance.
+
+Clean texts are never shuffled, and the benchmark never passes through the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexpanel.llm.arrays import list_array
-from indexpanel.llm.cgk import PassageIndex, Sequences
+from indexpanel.llm.cgk import Sequences, allowed_edits
+from indexpanel.llm.edit_distance import least_edits
+from indexpanel.llm.passage_index import STRETCH, Prober, index_passages
 from indexpanel.llm.rows import join_listed, row_identity
 from indexpanel.llm.texts import map_texts, split_words, whole_text
-from indexpanel.operators.joins import join_summary
+from indexpanel.operators.joins import broadcast_if_small, join_summary
 from indexpanel.runtime import materialise
 
+# An index of up to this many entries, of 24 bytes each, is broadcast for the join. A larger one is shuffled.
+BROADCAST_ENTRIES = 1_000_000
+
+_SUSPECT = "symbols array<bigint>, probes array<struct<stretch: bigint, key: bigint>>"
+
 _IN_WORD = np.array([value >= 0x80 or chr(value).isalnum() for value in range(256)])
 
 # A character of a script that is written without spaces, which is a word of its own, or a non-ASCII mark or space.
@@ -34,20 +45,17 @@ _WORD_BREAK = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\pL\pN\pM\x00-\x7f
 class Matching:
     """A stretch of text quotes an item if it differs by at most ``max_edit_share`` word edits per word of the item.
 
-    Case and punctuation don't count. An item of under ``min_words`` words is no evidence and matches nothing.
+    Case and punctuation don't count, and an item that is too short for an edit must be quoted word for word.
     ``recall`` is the chance to find a quotation with the most edits allowed; one without edits is always found.
-    ``block_bytes`` is about how much of the benchmark's text goes into one index.
     """
 
     max_edit_share: float = 0.2
-    min_words: int = 5
     recall: float = 0.99
-    block_bytes: int = 2 << 20
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 <= self.max_edit_share < 1 and 0 < self.recall < 1 and self.min_words > 0):
-            raise ValueError("The edit share must be in [0, 1), the recall in (0, 1) and min_words positive")
+        if not (0 <= self.max_edit_share < 0.5 and 0 < self.recall < 1):
+            raise ValueError("The edit share must be in [0, 0.5) and the recall in (0, 1)")
 
 
 def mark_contaminated(
@@ -61,8 +69,8 @@ def mark_contaminated(
     """Give for each row its ``key``, ``contaminated``, ``n_items``, and the closest ``item_id`` and its ``edits``.
 
     ``benchmark`` has ``item_id`` and ``text``. Items with the same text count once, and ties go to the least id. Null
-    and empty texts match nothing on either side, so with an empty benchmark all rows are clean. Texts of any length
-    are searched whole. Repeated rows and null keys each keep their row, and other columns are ignored.
+    and empty texts match nothing on either side, so with an empty benchmark all rows are clean. Texts and items of any
+    length are compared whole. Repeated rows and null keys each keep their row, and other columns are ignored.
     """
     matches = _matches(documents, benchmark, matching, key, text).distinct()
     found = matches.groupBy("row").agg(F.count("*").alias("items"), F.min(F.struct("edits", "item_id")).alias("best"))
@@ -95,27 +103,62 @@ def as_symbols(texts: pa.Array) -> Sequences:
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching, key: str, text: str) -> DataFrame:
-    """Give ``(row, item_id, edits)``. Each block's search ends before the next block is fetched."""
-    match_type = f"array<struct<item_id: {benchmark.schema['item_id'].dataType.simpleString()}, edits: bigint>>"
-    found = []
-    for item_ids, items in _blocks(benchmark, matching.block_bytes):
-        symbols = as_symbols(items)
-        index = PassageIndex(symbols, matching.max_edit_share, matching.min_words, matching.recall, matching.seed)
-        matches = map_texts(partial(_search, index, item_ids), text, match_type)
-        searched = documents.select(row_identity(key, text).alias("row"), matches.alias("matches"))
-        found.append(materialise(searched.select("row", F.inline("matches"))))
-    return reduce(DataFrame.union, found)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    items = materialise(benchmark.groupBy(whole_text("text").alias("text")).agg(F.min("item_id").alias("item_id")))
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    for block in range(blocks):
-        table = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().sort_by("text")
-        yield table["item_id"].combine_chunks(), table["text"].combine_chunks()
-
-
-def _search(index: PassageIndex, item_ids: pa.Array, texts: pa.Array) -> pa.Array:
-    owners, items, edits = index.search(as_symbols(texts)).T
-    matches = pa.StructArray.from_arrays([item_ids.take(items), edits], ["item_id", "edits"])
-    return list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), matches)
+    """Give ``(row, item, item_id, edits)``, where ``item`` numbers the benchmark's distinct texts."""
+    distinct = benchmark.groupBy(whole_text("text").alias("text")).agg(F.min("item_id").alias("item_id"))
+    symbols = map_texts(lambda texts: as_symbols(texts).to_lists(), "text", "array<bigint>").alias("symbols")
+    items = materialise(distinct.select("item_id", symbols).withColumn("item", F.monotonically_increasing_id()))
+    index = index_passages(items, matching.max_edit_share, matching.recall, matching.seed)
+
+    probed = map_texts(partial(_probe, index.prober), text, _SUSPECT).alias("found")
+    scanned = documents.select(row_identity(key, text).alias("row"), probed).where(F.size("found.probes") > 0)
+    suspects = materialise(scanned.select("row", "found.*", F.monotonically_increasing_id().alias("suspect")))
+
+    entries = F.broadcast(index.entries) if index.size <= BROADCAST_ENTRIES else index.entries.hint("merge")
+    collisions = join_summary(suspects.select("suspect", F.inline("probes")), entries, ["key"])
+    begins = F.sort_array(F.collect_set(F.col("stretch") - F.ceil(F.col("offset") / STRETCH))).alias("begins")
+    candidates = join_summary(collisions.groupBy("suspect", "item").agg(begins), broadcast_if_small(items), ["item"])
+
+    # Each text comes once, followed by its candidates, so a long text is not copied for every item.
+    both = suspects.drop("probes").unionByName(candidates, allowMissingColumns=True)
+    ordered = both.repartition("suspect").sortWithinPartitions("suspect", F.asc_nulls_first("item"))
+    schema = ordered.select("row", "item", "item_id", F.lit(None).cast("bigint").alias("edits")).schema
+    return ordered.mapInArrow(partial(_verify, matching.max_edit_share), schema)
+
+
+def _probe(prober: Prober, texts: pa.Array) -> pa.Array:
+    sequences = as_symbols(texts)
+    owners, stretches, keys = prober.probes(sequences)
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    symbols = sequences.to_lists().take(pa.array(np.arange(len(texts)), mask=np.diff(offsets) == 0))
+    probes = list_array(offsets, pa.StructArray.from_arrays([stretches, keys], ["stretch", "key"]))
+    return pa.StructArray.from_arrays([symbols, probes], ["symbols", "probes"])
+
+
+def _verify(max_edit_share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_text = []
+    for batch in batches:
+        rows = pa.concat_batches([*open_text, batch])
+        symbols, offsets = Sequences.from_lists(rows["symbols"])
+        sequences, found = np.split(symbols, offsets[1:-1]), []
+        for at, begins in enumerate(rows["begins"].to_pylist()):
+            if begins is None:
+                text = at
+            elif (edits := _closest(sequences[at], sequences[text], begins, max_edit_share)) is not None:
+                found.append((text, at, edits))
+        open_text = [rows.slice(text, 1)]
+        texts, items, edits = np.array(found, np.int64).reshape(-1, 3).T
+        quoted = {name: rows[name].take(items) for name in ("item", "item_id")}
+        yield pa.record_batch({"row": rows["row"].take(texts), **quoted, "edits": edits})
+
+
+def _closest(item: np.ndarray, text: np.ndarray, begins: list[int], max_edit_share: float) -> int | None:
+    """Give the least edits of a quotation that begins in about one of the stretches ``begins``, if there is one."""
+    least, allowed = None, allowed_edits(len(item), max_edit_share)
+    for _, near in groupby(begins, lambda begin: begin // (len(item) // STRETCH + 2)):
+        near, margin = list(near), allowed + STRETCH // 2
+        start, stop = near[0] * STRETCH - margin, (near[-1] + 2) * STRETCH + len(item) + margin
+        if (edits := least_edits(item, text[max(start, 0) : stop], allowed)) is not None:
+            least = allowed = edits
+        if least == 0:
+            break
+    return least

@@ -1,17 +1,20 @@
 """Quotations of a benchmark are found up to the allowed edits, and nothing else is."""
 
+from unittest.mock import Mock, patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from indexpanel.llm import queries
-from indexpanel.llm.cgk import PassageIndex, Walks, edit_distances
-from indexpanel.llm.decontamination import Matching, as_symbols, drop_contaminated, mark_contaminated
+from indexpanel.llm import decontamination, edit_distance, passage_index, queries, sieve
+from indexpanel.llm.cgk import Walks
+from indexpanel.llm.decontamination import Matching, drop_contaminated, mark_contaminated
 from tests.llm.support import ODD_TEXTS, Prose, corpus, frame, records, with_clashes
 from tests.support.brute_force import read
 from tests.support.compare import rows_of
+from tests.support.running import configured, executed_plans
 
 BENCHMARK = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
 
@@ -25,16 +28,22 @@ def least_edits(item: list, text: list) -> int:
     return min(costs)
 
 
-def _search(items: list[str], texts: list[str], share: float = 0.2) -> dict[tuple[int, int], int]:
-    index = PassageIndex(as_symbols(pa.array(items)), share, min_words=5, recall=0.99, seed=0)
-    return {(text, item): edits for text, item, edits in index.search(as_symbols(pa.array(texts))).tolist()}
+@pytest.fixture
+def search(spark):
+    def matches(items: list[str], texts: list[str], share: float = 0.2) -> dict[tuple[int, int], int]:
+        tables = corpus(spark, texts), frame(spark, enumerate(items), BENCHMARK)
+        found = decontamination._matches(*tables, Matching(share), "doc_id", "text")
+        return {(text, item): edits for text, item, edits in rows_of(found, "row.key", "item_id", "edits")}
+
+    return matches
 
 
-@settings(deadline=None)
-@given(*[st.lists(st.integers(1, 3), min_size=1, max_size=12)] * 2)
-def test_edit_distances_are_exact(item, text):
-    [found] = edit_distances(np.array([[*item, 0, 0]]), np.array([len(item)]), np.array([text]))
-    assert found == least_edits(item, text)
+@settings(deadline=None, max_examples=500)
+@given(*[st.lists(st.integers(1, 3), min_size=1, max_size=16)] * 2, st.integers(0, 8), st.sampled_from([1, 3, 99]))
+def test_edit_distances_are_exact_in_strips_of_any_height(item, text, allowed, strip_rows):
+    with patch.object(edit_distance, "STRIP_ROWS", strip_rows):
+        found = edit_distance.least_edits(np.array(item), np.array(text), allowed)
+    assert found == (expected if (expected := least_edits(item, text)) <= allowed else None)
 
 
 def test_the_embedding_turns_a_shift_into_a_small_hamming_distance():
@@ -45,50 +54,94 @@ def test_the_embedding_turns_a_shift_into_a_small_hamming_distance():
 
 
 @pytest.mark.parametrize("share", [0.1, 0.2, 0.3])
-def test_recall_at_the_most_edits_allowed(share):
+def test_recall_at_the_most_edits_allowed(search, share):
     prose = Prose(0)
     items = [prose.text(prose.randrange(5, 90)) for _ in range(600)]
     quotations = [prose.edited(item, int(len(item.split()) * share)) for item in items]
     texts = [f"{prose.text(prose.choice([0, 30]))} {each} {prose.text(prose.choice([0, 30]))}" for each in quotations]
-    found = _search(items, texts, share)
+    found = search(items, texts, share)
     assert sum((at, at) in found for at in range(len(items))) >= 0.99 * len(items)
     assert all(edits == least_edits(items[item].split(), texts[text].split()) for (text, item), edits in found.items())
 
 
-def test_skipping_windows_by_their_word_pairs_loses_nothing():
+def test_items_of_any_length_are_found_and_judged_whole(search):
+    prose = Prose(4)
+    items = ["lonely", *(prose.text(size) for size in (2, 3, 4, *[1000] * 10, *[5000] * 10, 30_000))]
+    texts = [f"{prose.text(300)} {prose.edited(item, len(item.split()) // 5)} {prose.text(9)}" for item in items]
+    texts += [" ".join(items[-2].split()[:words]) for words in (4000, 3999)] + [" ".join(items[3].split()[:3])]
+    found = search(items, texts)
+    assert found.pop((len(items), len(items) - 2)) == 1000
+    assert sorted(found) == [(at, at) for at in range(len(items))]
+
+
+def test_every_document_against_every_item_by_plain_edit_distance(spark):
+    prose = Prose(5)
+    items = [prose.text(size) for size in (1, 3, 5, 9, 12, 20, 33, 49, 50, 70)]
+    items += [prose.edited(items[-1], 2), f"{items[5]} tie", f"{items[5]} draw"]
+    quoted = [prose.edited(item, prose.randrange(len(item.split()) // 3 + 1)) for item in items * 6]
+    texts = [f"{prose.text(prose.randrange(90))} {one} {prose.choice(quoted)}" for one in quoted] + [None, ""]
+    expected = []
+    for text in texts:
+        distances = [(least_edits(item.split(), (text or "").split()), at) for at, item in enumerate(items)]
+        close = sorted((edits, at) for edits, at in distances if 5 * edits <= len(items[at].split()))
+        expected.append((bool(close), len(close), *(close[0][::-1] if close else (None, None))))
+    found = mark_contaminated(corpus(spark, texts), frame(spark, enumerate(items), BENCHMARK))
+    assert [tuple(row.values())[1:] for row in records(found)] == expected
+
+
+def test_full_filters_and_a_shuffled_index_give_the_same_matches_in_one_scan(spark, search, monkeypatch):
     prose = Prose(3)
     items = [prose.text(prose.randrange(5, 60)) for _ in range(100)]
-    texts = [f"{prose.text(40)} {prose.edited(item, len(item.split()) // 5)} {prose.text(40)}" for item in items]
-    index, symbols = PassageIndex(as_symbols(pa.array(items)), 0.2, 5, 0.99, 0), as_symbols(pa.array(texts))
-    found = index.search(symbols).tolist()
-    index.pairs.table[:] = 0xFF
-    assert index.search(symbols).tolist() == found
-
-
-def test_one_edit_too_many_and_halves_in_neighbouring_texts_are_clean():
+    texts = [f"{prose.text(9)} {prose.edited(item, len(item.split()) // 5)} {prose.text(9)}" for item in items]
+    found = search(items, texts)
+    monkeypatch.setattr(sieve, "MOST_CELL_BITS", 1)
+    monkeypatch.setattr(decontamination, "BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr("indexpanel.operators.joins.BROADCAST_BYTES", -1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans() as plans:
+        assert search(items, texts) == found
+    assert sum("doc_id" in plan for plan in plans) == 1 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_a_shared_prompt_makes_few_candidates_and_costs_no_recall(search, monkeypatch):
+    prose = Prose(6)
+    prompt = prose.text(20)
+    items = [f"{prompt} {prose.text(prose.randrange(9, 15))}" for _ in range(1000)]
+    texts = [prose.edited(item, len(item.split()) // 5) for item in items[:100]]
+    texts += [f"{prose.text(20)} {prompt} {prose.text(20)}" for _ in range(20)]
+    monkeypatch.setattr(decontamination, "join_summary", joins := Mock(wraps=decontamination.join_summary))
+    found = search(items, texts)
+    candidates = joins.call_args.args[0].count()
+    assert sum((at, at) in found for at in range(100)) >= 99
+
+    monkeypatch.setattr(passage_index, "CROWDED_BUCKET", 10**6)
+    assert search(items, texts).items() <= found.items()
+    assert joins.call_args.args[0].count() > 30 * candidates
+
+
+def test_one_edit_too_many_and_halves_in_neighbouring_texts_are_clean(search):
     words = Prose(1).words(20)
     spoilt = [[*words[:8], *["other"] * edits, *words[8 + edits :]] for edits in (4, 5)]
     texts = [" ".join(part) for part in (*spoilt, words[:10], words[10:], words[::-1])]
-    assert _search([" ".join(words)], texts) == {(0, 0): 4}
+    assert search([" ".join(words)], texts * 9) == {(at, 0): 4 for at in range(0, 45, 5)}
 
 
-def test_case_punctuation_and_spacing_do_not_hide_a_quotation():
+def test_case_punctuation_and_spacing_do_not_hide_a_quotation(search):
     items = ["What is the élan of a made-up thing?", "这是一个编造的问题"]
-    assert _search(items, ["“WHAT is\nthe ÉLAN—of a made up thing”", "他说这是一个编造的问题吗"]) == {(0, 0): 0, (1, 1): 0}
+    assert search(items, ["“WHAT is\nthe ÉLAN—of a made up thing”", "他说这是一个编造的问题吗"]) == {(0, 0): 0, (1, 1): 0}
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 150])
-def test_odd_rows_on_both_sides(spark, block_bytes):
+@pytest.mark.parametrize("broadcast_entries", [10**6, 0])
+def test_odd_rows_on_both_sides(spark, monkeypatch, broadcast_entries):
     prose = Prose(2)
     first, second = prose.text(30), prose.text(12)
-    items = frame(spark, [(7, first), (3, first), (3, first), (None, second), (4, None), (5, ""), (6, "a")], BENCHMARK)
+    items = frame(spark, [(7, first), (3, first), (3, first), (None, second), (4, None), (5, ""), (6, "?")], BENCHMARK)
     long_text = f"{prose.text(250_000)} {prose.edited(first, 1)}"
     rows = [*enumerate(ODD_TEXTS), (20, long_text), (21, first), (21, first), (22, f"{second} {first}"), (None, first)]
-    documents = with_clashes(frame(spark, rows), "row", "item_id", "contaminated", "listed")
-    matching = Matching(block_bytes=block_bytes)
-    found = [tuple(row.values())[1:4] for row in records(mark_contaminated(documents, items, matching))]
+    documents = with_clashes(frame(spark, rows), "row", "item_id", "contaminated", "listed", "found")
+    monkeypatch.setattr(decontamination, "BROADCAST_ENTRIES", broadcast_entries)
+    found = [tuple(row.values())[1:4] for row in records(mark_contaminated(documents, with_clashes(items, "item")))]
     assert found == [(False, 0, None)] * len(ODD_TEXTS) + [(True, 1, 3)] * 3 + [(True, 2, None), (True, 1, 3)]
-    assert records(drop_contaminated(documents, items, matching)) == records(documents)[: len(ODD_TEXTS)]
+    assert records(drop_contaminated(documents, items)) == records(documents)[: len(ODD_TEXTS)]
 
 
 def test_empty_tables(spark):
