@@ -1,53 +1,66 @@
-"""Find, in linear work, the *core* of a crowd of near copies: those of its sets that need not be compared.
+"""Link a crowd of near copies exactly, with each member kept only as its differences from the crowd's *centre*.
 
-Both functions take rows ``(host, node, tile, text)``, where a host stands for a crowd and a tile is a bounded random
-part of it, and add ``in_core``. A poor core only leaves more pairs to compare; it never changes a result.
+The centre is the shingles that most members have. A member's differences are the shingles that it lacks or adds, and
+their numbers give it a *slack*, such that two members are linked exactly if::
+
+    slack of one + slack of the other + differences that both have >= 0
+
+So the slacks alone settle the *core*, in linear work. They also rule out the members that have too few differences to
+make up for them. Only the rest is compared, on the differences that occur twice. Those are small enough for a tile to
+hold tens of thousands of members, so a crowd has no more tiles than it takes to give every task a block.
+
+A poor centre only leaves more to compare; it never changes a result.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, pairwise, product
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indexpanel.llm.arrays import dense_ids, list_array, offsets_of, ranges, whole_groups
 from indexpanel.llm.chosen_path import Search
+from indexpanel.llm.components import merge_labels
 from indexpanel.llm.shingles import shingle_sets
 from indexpanel.llm.texts import chunks
+from indexpanel.llm.tiles import BLOCK, LINKS, deal_tiles, in_blocks
 from indexpanel.operators.joins import join_measured, with_group_summary
-from indexpanel.runtime import materialise
+from indexpanel.runtime import materialise, shuffle_partitions
 
+# A tile holds at most about this many differences, a member counting with a surcharge. To keep more tasks busy it may
+# be smaller, down to this many members.
+TILE_DIFFERENCES, _SURCHARGE, TILE_MEMBERS = 2_000_000, 10, 1000
 
-def linked_cores(members: DataFrame, search: Search) -> DataFrame:
-    """Mark sets of which any two are linked, so that their links can be counted.
-
-    Jaccard distance obeys the triangle inequality, so that holds within half the allowed distance of any centre.
-    """
-    centred = _with_similarity(members, _first_tiles(members), search.shingle_words)
-    return centred.withColumn("in_core", F.col("similarity") > (1 + search.threshold) / 2)
+# Two tiles are compared in strips of so many members, and of so many distinct differences at a time.
+STRIP_MEMBERS, _COLUMNS_AT_ONCE = 512, 4096
 
+# Keeps rounding from parting a pair that is exactly at the threshold.
+_TOLERANCE = 1e-7
 
-def connected_cores(members: DataFrame, search: Search) -> DataFrame:
-    """Mark sets that are all in one class. This core also takes in loose copies, which need not resemble each other.
 
-    A crowd's most typical text, usually the original, forms a *star* with all that are linked to it. Crowds overlap,
-    so a crowd's core is the star that has most of its sets, wherever that star's hub is.
-    """
-    centred = _with_similarity(members, _first_tiles(members), search.shingle_words)
-    hubs = centred.groupBy("host").agg(F.array(F.max_by("text", "similarity")).alias("texts"))
-    spokes = _with_similarity(members, hubs, search.shingle_words).where(F.col("similarity") >= search.threshold)
-    stars = materialise(spokes.groupBy("node").agg(F.min("host").alias("star")))
-    starred = members.drop("text").join(stars, "node", "left")
-    ranked = with_group_summary(starred, ["host"], F.mode("star", deterministic=True).alias("largest"))
-    return ranked.withColumn("in_core", F.coalesce(F.col("star") == F.col("largest"), F.lit(False)))
+def crowd_links(members: DataFrame, search: Search, count_links: bool) -> DataFrame:
+    """Give ``(node, label, links)`` for members with a ``text``, of whom ``tile`` 0 is a bounded part of each host."""
+    enough_tiles = math.ceil(math.sqrt(2 * shuffle_partitions(members.sparkSession)))
 
+    def tiles_for(chosen: Column) -> Column:
+        load = F.sum(F.when(chosen, F.size("differences") + _SURCHARGE).otherwise(0))
+        for_work = F.least(F.ceil(F.count_if(chosen) / TILE_MEMBERS), F.lit(enough_tiles))
+        return F.greatest(F.ceil(load / TILE_DIFFERENCES), for_work)
 
-def _first_tiles(members: DataFrame) -> DataFrame:
-    return members.where(F.col("tile") == 0).groupBy("host").agg(F.collect_list("text").alias("texts"))
+    reduced = materialise(_as_differences(members, search))
+    marked = reduced.withColumn("in_core", F.col("slack") >= 0) if count_links else materialise(_with_stars(reduced))
+    blocks = in_blocks(deal_tiles(marked, tiles_for), "in_core", "slack", "differences")
+    return blocks.mapInArrow(_compare_blocks, LINKS).union(_core_links(marked.where("in_core")))
 
 
-def _with_similarity(members: DataFrame, examples: DataFrame, width: int) -> DataFrame:
-    """Add each set's ``similarity`` to its host's centre: the shingles that most of the example ``texts`` have."""
+def _as_differences(members: DataFrame, search: Search) -> DataFrame:
+    """Swap each text for its ``slack`` and ``differences``: places in the centre, and hashes of added shingles."""
+    width, needed_share = search.shingle_words, search.threshold / (1 + search.threshold)
 
     @F.arrow_udf("binary")
     def centre(groups: pa.Array) -> pa.Array:
@@ -57,17 +70,117 @@ def _with_similarity(members: DataFrame, examples: DataFrame, width: int) -> Dat
             centres.append(shingles[2 * holders > len(group)].tobytes())
         return pa.array(centres)
 
-    @F.arrow_udf("double")
-    def similarity(texts: pa.Array, centres: pa.Array) -> pa.Array:
-        found = []
+    @F.arrow_udf("slack double, differences array<bigint>")
+    def against(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        slacks, differences = [], []
         for chunk in chunks(texts):
             shingles, offsets = shingle_sets(texts[chunk], width)
             for own, packed in zip(np.split(shingles, offsets[1:-1]), centres[chunk].to_pylist()):
                 central = np.frombuffer(packed or b"", np.uint64)
-                common = len(np.intersect1d(own, central, assume_unique=True))
-                found.append(common / (len(own) + len(central) - common))
-        return pa.array(found)
-
+                places = np.searchsorted(own, central)
+                has = own.take(places, mode="clip") == central
+                slacks.append(has.sum() - len(central) / 2 - needed_share * len(own) + _TOLERANCE)
+                differences.append(np.append(np.flatnonzero(~has), np.delete(own, places[has]).view(np.int64)))
+        lists = list_array(offsets_of([*map(len, differences)]), np.concatenate(differences))
+        return pa.StructArray.from_arrays([slacks, lists], ["slack", "differences"])
+
+    examples = members.where(F.col("tile") == 0).groupBy("host").agg(F.collect_list("text").alias("texts"))
     centres = examples.select("host", centre("texts").alias("centre"))
     centred = join_measured(members, centres, ["host"], "left", spread_by=["node"])
-    return centred.withColumn("similarity", similarity("text", "centre")).drop("centre")
+    kept = ("host", "node", "resident", "copies")
+    return centred.select(*kept, against("text", "centre").alias("against")).select(*kept, "against.*")
+
+
+def _with_stars(members: DataFrame) -> DataFrame:
+    """Mark a core that is only connected. It also takes in loose copies, which need not resemble each other.
+
+    A crowd's most typical member, usually the original, forms a *star* with all that its slack links to it. Crowds
+    overlap, so a crowd's core is the star that has most of its members, wherever that star's hub is.
+    """
+    hubbed = with_group_summary(members, ["host"], F.max("slack").alias("hub"))
+    stars = hubbed.where(F.col("slack") + F.col("hub") >= 0).groupBy("node").agg(F.min("host").alias("star"))
+    starred = members.join(materialise(stars), "node", "left")
+    ranked = with_group_summary(starred, ["host"], F.mode("star", deterministic=True).alias("largest"))
+    return ranked.select(*members.columns, F.coalesce(F.col("star") == F.col("largest"), F.lit(False)).alias("in_core"))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    resident, copies = F.col("resident"), F.col("copies")
+    totals = with_group_summary(
+        cores,
+        ["host"],
+        F.min("node").alias("label"),
+        F.sum(copies).alias("everyone"),
+        F.sum(F.when(resident, copies).otherwise(0)).alias("residents"),
+    )
+    return totals.select("node", "label", F.when(resident, F.col("everyone") - copies).otherwise(F.col("residents")))
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, offsets in whole_groups(batches, BLOCK):
+        for start, stop in pairwise(offsets):
+            yield _Block(rows[start:stop]).links()
+
+
+class _Block:
+    """The members of two tiles, or of one, in the order of their nodes, with the differences that any two share."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.rows = rows
+        self.slack, self.resident, self.in_core = (np.asarray(rows[name]) for name in ("slack", "resident", "in_core"))
+        differences = dense_ids(rows["differences"].flatten())
+        shared = np.flatnonzero(np.bincount(differences)[differences] > 1)
+        self.differences = differences[shared]
+        self.offsets = np.searchsorted(shared, offsets_of(rows["differences"].value_lengths().to_numpy()))
+        self.sizes = np.diff(self.offsets)
+
+    def links(self) -> pa.RecordBatch:
+        nodes, copies = self.rows["node"].to_numpy(), self.rows["copies"].to_numpy()
+        labels, links = np.arange(len(nodes)), np.zeros_like(nodes)
+        low, high = (self.rows[side][0].as_py() for side in ("low", "high"))
+        strips = self._strips(low)
+        pairs = combinations_with_replacement(strips, 2) if low == high else product(strips, self._strips(high))
+        for one, other in pairs:
+            left, right = self._in_reach(one, other), self._in_reach(other, one)
+            linked = self._linked(left, right)
+            if one is other:
+                linked = np.triu(linked, 1)
+            has_links = linked.any(axis=1)
+            left, linked = left[has_links], linked[has_links]
+            links[left] += linked @ copies[right]
+            links[right] += np.einsum("i,ij->j", copies[left], linked)
+            while (news := (linked := linked & (labels[left, None] != labels[right])).any(axis=1)).any():
+                labels = merge_labels(labels, left[news], right[linked.argmax(axis=1)[news]])
+                news = linked.any(axis=0)
+                labels = merge_labels(labels, left[linked.argmax(axis=0)[news]], right[news])
+        return pa.record_batch({"node": nodes, "label": nodes[labels], "links": links}).filter(links > 0)
+
+    def _strips(self, tile: int) -> list[np.ndarray]:
+        """Cut a tile by slack, so that the bounds often settle two strips as a whole."""
+        members = np.flatnonzero(self.rows["tile"].to_numpy() == tile)
+        members = members[np.lexsort([self.slack[members], self.in_core[members], self.resident[members]])]
+        return [members[start : start + STRIP_MEMBERS] for start in range(0, len(members), STRIP_MEMBERS)]
+
+    def _in_reach(self, members: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        """Keep the members that have a partner to compare, and would be linked if it shared all their differences."""
+        is_due = self.resident[members] | self.resident[partners].any()
+        is_due &= ~(self.in_core[members] & self.in_core[partners].all())
+        return members[is_due & (self.slack[members] + self.sizes[members] + self.slack[partners].max() >= 0)]
+
+    def _linked(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        margins = self.slack[left, None] + self.slack[right]
+        if margins.size and self.slack[left].min() + self.slack[right].min() < 0:
+            sides = [self.differences[ranges(self.offsets[side], self.sizes[side])] for side in (left, right)]
+            common = np.intersect1d(*sides)
+            for start in range(0, len(common), _COLUMNS_AT_ONCE):
+                columns = common[start : start + _COLUMNS_AT_ONCE]
+                margins += self._holdings(left, sides[0], columns) @ self._holdings(right, sides[1], columns).T
+        is_due = (self.resident[left, None] | self.resident[right]) & ~(self.in_core[left, None] & self.in_core[right])
+        return is_due & (margins >= 0)
+
+    def _holdings(self, members: np.ndarray, differences: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(columns, differences)
+        is_column = columns.take(places, mode="clip") == differences
+        holds = np.zeros((len(members), len(columns)), np.float32)
+        holds[np.repeat(np.arange(len(members)), self.sizes[members])[is_column], places[is_column]] = 1
+        return holds

@@ -1,8 +1,8 @@
 """Verify candidate near duplicates on their whole texts, and count each set's links without listing them.
 
 The sets of a circle gather at a *host*. There they are dealt into tiles of bounded size, and the tiles are compared all
-over the cluster. A crowd of near copies needs tile pairs in the square of its size, so its core, which
-:mod:`indexpanel.llm.crowds` finds, is settled first.
+over the cluster. That copies each text once per tile, so it is done only while the tiles are few. A larger host is a
+crowd, whose texts never travel again: :mod:`indexpanel.llm.crowds`.
 """
 
 from __future__ import annotations
@@ -20,22 +20,19 @@ from pyspark.sql import functions as F
 from indexpanel.llm.arrays import slices_within, whole_groups
 from indexpanel.llm.chosen_path import Search
 from indexpanel.llm.components import merge_labels
-from indexpanel.llm.crowds import connected_cores, linked_cores
+from indexpanel.llm.crowds import crowd_links
 from indexpanel.llm.shingles import shingle_sets, similarities
 from indexpanel.llm.texts import CHUNK_BYTES, whole_text
+from indexpanel.llm.tiles import BLOCK, LINKS, deal_tiles, in_blocks
 from indexpanel.operators.joins import join_summary, prefilter, with_group_summary
-from indexpanel.runtime import materialise, shuffle_partitions
+from indexpanel.runtime import materialise
 
 # A tile holds about this many shingles. A set counts with a surcharge, which bounds the number of small ones.
 TILE_SHINGLES = 400_000
 _SURCHARGE = 1000
 
-# Looking for a core takes a scan and many small steps, which cost about as much as comparing this many tiles with
-# each other. The links are the same either way.
-CROWD_TILES = 32
-
-_STAY = ["node", "host", "resident", "row", "copies", "size"]
-_BLOCK = ["host", "low", "high"]
+# A host with more tiles than this is a crowd. The links are the same either way.
+CROWD_TILES = 4
 
 
 def exact_links(circles: DataFrame, sets: DataFrame, texts: DataFrame, search: Search, count_links: bool) -> DataFrame:
@@ -44,15 +41,13 @@ def exact_links(circles: DataFrame, sets: DataFrame, texts: DataFrame, search: S
     ``sets`` has each ``node``'s ``size``, its number of ``copies``, and the ``row`` of ``texts`` that stands for it.
     Without ``count_links`` only the labels are of use, and sets that are known to be connected are not compared.
     """
-    tiles = materialise(_tiles(_stays(circles, sets).withColumn("in_core", F.lit(False))))
-    is_crowd = F.col("tiles") > CROWD_TILES
+    tiles = materialise(deal_tiles(_stays(circles, sets), _tiles_for))
+    members, is_crowd = _with_texts(tiles, texts), F.col("tiles") > CROWD_TILES
     if not tiles.where(is_crowd).count():
-        return _compare_tiles(tiles, texts, search)
-    mark_cores = linked_cores if count_links else connected_cores
-    members = materialise(_with_texts(tiles.where(is_crowd), texts))
-    crowds = materialise(mark_cores(members, search).select(*_STAY, "in_core"))
-    tiles = tiles.where(~is_crowd).unionByName(materialise(_tiles(crowds)))
-    return _compare_tiles(tiles, texts, search).union(_core_links(crowds.where("in_core")))
+        return _compare_texts(members, search)
+    members = materialise(members)
+    crowded = crowd_links(members.where(is_crowd), search, count_links)
+    return _compare_texts(members.where(~is_crowd), search).union(crowded)
 
 
 def _stays(circles: DataFrame, sets: DataFrame) -> DataFrame:
@@ -69,31 +64,13 @@ def _stays(circles: DataFrame, sets: DataFrame) -> DataFrame:
         .select("node", "host", (F.col("host") == F.col("home")).alias("resident"))
         .distinct()
         .join(sets, "node")
-        .select(*_STAY)
+        .select("node", "host", "resident", "row", "copies", "size", F.lit(False).alias("in_core"))
     )
 
 
-def _tiles(stays: DataFrame) -> DataFrame:
-    """Deal each host's sets into ``tiles``, such that every pair to compare has a set in one of the ``front`` tiles.
-
-    Such a pair has a resident and a set outside the core, so the fewer of those two kinds go in front.
-    """
-
-    def tiles_for(chosen: Column) -> Column:
-        load = F.least((F.col("size") + _SURCHARGE) / TILE_SHINGLES, F.lit(0.5)).cast("decimal(9, 8)")
-        return F.ceil(F.sum(F.when(chosen, load).otherwise(0))).cast("int")
-
-    resident, outside = F.col("resident"), ~F.col("in_core")
-    sized = with_group_summary(
-        stays,
-        ["host"],
-        tiles_for(F.lit(True)).alias("tiles"),
-        F.least(tiles_for(resident), tiles_for(outside)).alias("front"),
-        (tiles_for(resident) <= tiles_for(outside)).alias("residents_lead"),
-    )
-    in_front = F.when(F.col("residents_lead"), resident).otherwise(outside)
-    tile = F.pmod(F.xxhash64("node"), F.when(in_front, F.col("front")).otherwise(F.col("tiles")))
-    return sized.where(F.col("front") > 0).withColumn("tile", tile.cast("int"))
+def _tiles_for(chosen: Column) -> Column:
+    load = F.least((F.col("size") + _SURCHARGE) / TILE_SHINGLES, F.lit(0.5)).cast("decimal(9, 8)")
+    return F.ceil(F.sum(F.when(chosen, load).otherwise(0)))
 
 
 def _with_texts(stays: DataFrame, texts: DataFrame) -> DataFrame:
@@ -101,36 +78,12 @@ def _with_texts(stays: DataFrame, texts: DataFrame) -> DataFrame:
     return stays.join(wanted, "row").withColumn("text", whole_text("text"))
 
 
-def _core_links(cores: DataFrame) -> DataFrame:
-    resident, copies = F.col("resident"), F.col("copies")
-    totals = with_group_summary(
-        cores,
-        ["host"],
-        F.min("node").alias("label"),
-        F.sum(copies).alias("everyone"),
-        F.sum(F.when(resident, copies).otherwise(0)).alias("residents"),
-    )
-    return totals.select("node", "label", F.when(resident, F.col("everyone") - copies).otherwise(F.col("residents")))
-
-
-def _compare_tiles(tiles: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Deal a host's blocks to the tasks in turn. By hash, some tasks would get several of these large blocks."""
-    tasks, low = shuffle_partitions(tiles.sparkSession), F.col("low").cast("bigint")
-    block_number = F.shiftright(low * (2 * F.col("tiles") - low - 1), 1) + F.col("high")
-    task = ((F.pmod(F.xxhash64("host"), F.lit(tasks)) + block_number) % tasks).cast("int")
-    partners = F.when(F.col("tile") < F.col("front"), F.col("tiles")).otherwise(F.col("front"))
-    blocks = (
-        _with_texts(tiles, texts)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .select(*_BLOCK, "node", "tile", "resident", "in_core", "copies", "text", task.alias("task"))
-    )
-    ordered = blocks.repartitionById(tasks, "task").sortWithinPartitions(*_BLOCK, "node")
-    return ordered.mapInArrow(partial(_compare_blocks, search), "node bigint, label bigint, links bigint")
+def _compare_texts(members: DataFrame, search: Search) -> DataFrame:
+    return in_blocks(members, "text").mapInArrow(partial(_compare_blocks, search), LINKS)
 
 
 def _compare_blocks(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, offsets in whole_groups(batches, _BLOCK):
+    for rows, offsets in whole_groups(batches, BLOCK):
         block_bytes = np.add.reduceat(pc.binary_length(rows["text"]).to_numpy(), offsets[:-1])
         for blocks in slices_within(block_bytes, CHUNK_BYTES):
             bounds = offsets[blocks.start : blocks.stop + 1]
@@ -140,14 +93,14 @@ def _compare_blocks(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _count_links(search: Search, rows: pa.RecordBatch, block_offsets: np.ndarray) -> pa.RecordBatch:
     shingles, offsets = shingle_sets(rows["text"], search.shingle_words)
     nodes, tiles, copies, low, high = (rows[name].to_numpy() for name in ("node", "tile", "copies", "low", "high"))
-    resident, in_core = (rows[name].to_numpy(zero_copy_only=False) for name in ("resident", "in_core"))
+    resident = rows["resident"].to_numpy(zero_copy_only=False)
     labels, links = np.empty_like(nodes), np.empty_like(nodes)
     for start, stop in pairwise(block_offsets):
         block, bounds = slice(start, stop), offsets[start : stop + 1]
         linked = similarities(shingles[bounds[0] : bounds[-1]], bounds - bounds[0]) >= search.threshold
         sides = nodes[block] if low[start] == high[start] else tiles[block]
         linked &= sides[:, None] != sides
-        linked &= (resident[block, None] | resident[block]) & ~(in_core[block, None] & in_core[block])
+        linked &= resident[block, None] | resident[block]
         links[block] = linked @ copies[block]
         labels[block] = nodes[block][merge_labels(np.arange(stop - start), *np.nonzero(linked))]
     return pa.RecordBatch.from_pydict({"node": nodes, "label": labels, "links": links}).filter(links > 0)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from indexpanel.llm import exact_links, queries
+from indexpanel.llm import crowds, exact_links, queries
 from indexpanel.llm.arrays import whole_groups
 from indexpanel.llm.chosen_path import Search
 from indexpanel.llm.components import connected_components
@@ -20,8 +20,18 @@ def _classes(result) -> list[tuple]:
     return [(row["class_id"], row["n_links"]) for row in records(result)]
 
 
-@pytest.mark.parametrize("crowd_tiles", [4, 1000], ids=["with cores", "without cores"])
-def test_dense_groups_chains_and_shared_passages(spark, monkeypatch, crowd_tiles):
+@pytest.fixture
+def compared(monkeypatch) -> Mock:
+    """Make tiles tiny, and watch the members of crowds that go to be compared."""
+    monkeypatch.setattr(exact_links, "TILE_SHINGLES", 30_000)
+    monkeypatch.setattr(crowds, "TILE_MEMBERS", 50)
+    monkeypatch.setattr(crowds, "STRIP_MEMBERS", 16)
+    monkeypatch.setattr(crowds, "in_blocks", Mock(wraps=crowds.in_blocks))
+    return crowds.in_blocks
+
+
+@pytest.mark.parametrize("crowd_tiles", [0, 4, 1000], ids=["only crowds", "some crowds", "no crowds"])
+def test_dense_groups_chains_and_shared_passages(spark, monkeypatch, compared, crowd_tiles):
     prose = Prose(0)
     original, passage, long_text, chain = prose.text(150), prose.text(60), prose.text(30_000), prose.words(700)
     texts = [prose.edited(original, prose.randrange(5)) for _ in range(200)] + [original.upper()] * 100
@@ -29,40 +39,49 @@ def test_dense_groups_chains_and_shared_passages(spark, monkeypatch, crowd_tiles
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 600, 10)]
     texts += [long_text, prose.edited(long_text, 300), *ODD_TEXTS, "A", "a b", "b a"]
     prose.shuffle(texts)
-    monkeypatch.setattr(exact_links, "TILE_SHINGLES", 30_000)
     monkeypatch.setattr(exact_links, "CROWD_TILES", crowd_tiles)
     assert _classes(jaccard_join(corpus(spark, texts), Search(bucket_size=8))) == classes_by_brute_force(texts)
 
 
-def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, compared):
     prose = Prose(3)
     original = prose.text(150)
     texts = [prose.edited(original, 1) for _ in range(1000)] + [prose.text(50) for _ in range(2000)]
-    monkeypatch.setattr(exact_links, "TILE_SHINGLES", 30_000)
-    monkeypatch.setattr(exact_links, "CROWD_TILES", 4)
-    monkeypatch.setattr(exact_links, "_compare_tiles", compare := Mock(wraps=exact_links._compare_tiles))
     assert _classes(jaccard_join(corpus(spark, texts))) == [(0, 999)] * 1000 + [(at, 0) for at in range(1000, 3000)]
-    assert compare.call_args.args[0].count() == 0
+    assert compared.call_args.args[0].count() == 0
 
 
-def test_a_crowd_of_loose_copies_is_dropped_without_comparing_its_pairs(spark, monkeypatch):
+def test_a_crowd_of_loose_copies_is_dropped_without_comparing_its_pairs(spark, compared):
     prose = Prose(4)
     original = prose.text(150)
     # Three edits leave a copy linked to the original, but hardly ever to another copy. Six cut it off.
     texts = [prose.edited(original, 3) for _ in range(700)]
     texts += [prose.edited(text, 2) for text in texts[:10]] + [prose.edited(original, 6) for _ in range(10)]
     texts += [original, *(prose.text(50) for _ in range(100))]
-    monkeypatch.setattr(exact_links, "TILE_SHINGLES", 30_000)
-    monkeypatch.setattr(exact_links, "CROWD_TILES", 4)
-    monkeypatch.setattr(exact_links, "_compare_tiles", compare := Mock(wraps=exact_links._compare_tiles))
     kept = [row["doc_id"] for row in records(drop_near_duplicates(corpus(spark, texts)))]
     assert kept == sorted({first for first, _ in classes_by_brute_force(texts)})
     # Only the one tile of outsiders meets the others.
-    assert set(rows_of(compare.call_args.args[0].where("tiles > 4"), "front")) == {(1,)}
+    assert set(rows_of(compared.call_args.args[0].where("tiles > 1"), "front")) == {(1,)}
 
 
-@pytest.mark.parametrize(("threshold", "width"), [(0.8, 5), (0.5, 2)])
-def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark, threshold, width):
+def test_loose_copies_without_an_original_are_shuffled_in_proportion_to_their_number(spark, compared):
+    prose, shuffled = Prose(5), []
+    original = prose.text(150)
+    for size in (300, 1200):
+        texts = [prose.edited(original, prose.choice([2, 3])) for _ in range(size)]
+        expected = classes_by_brute_force(texts)
+        assert _classes(jaccard_join(corpus(spark, texts))) == expected
+        blocks = compared(*compared.call_args.args)
+        assert "text" not in blocks.columns
+        shuffled.append(blocks.count())
+    assert shuffled[1] <= 5 * shuffled[0]
+    kept = [row["doc_id"] for row in records(drop_near_duplicates(corpus(spark, texts)))]
+    assert kept == sorted({first for first, _ in expected})
+
+
+@pytest.mark.parametrize(("threshold", "width", "crowd_tiles"), [(0.8, 5, 4), (0.8, 5, 0), (0.5, 2, 4)])
+def test_pairs_at_the_threshold_are_linked_but_none_just_below(spark, monkeypatch, threshold, width, crowd_tiles):
+    monkeypatch.setattr(exact_links, "CROWD_TILES", crowd_tiles)
     prose, texts, expected = Prose(1), [], []
     for number in range(400):
         words, is_linked = [f"{word}{at}" for at, word in enumerate(prose.words(99 + width))], number % 2
