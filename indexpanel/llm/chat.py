@@ -23,6 +23,9 @@ from indexpanel.llm.rows import join_listed
 from indexpanel.operators.ranking import rank_within
 from indexpanel.runtime import materialise
 
+# A segment gets its own turns, and the one turn on either side, which tells whether a block runs across its ends.
+_BEFORE, _OWN, _AFTER = -1, 0, 1
+
 
 @dataclass(frozen=True)
 class Template:
@@ -41,6 +44,9 @@ class Template:
         if overlap or any(one in other for one, other in permutations(markers, 2)):
             raise ValueError("No marker may contain another, or the character with which one begins")
 
+    def opening(self, role: Column) -> Column:
+        return F.concat(F.lit(self.start), self.escape(role), F.lit(self.body))
+
     def escape(self, text: Column) -> Column:
         heads = (f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in astuple(self))
         return F.regexp_replace(text, "|".join([r"\\", *heads]), r"$0\\")
@@ -56,11 +62,11 @@ def format_chats(
     trained_roles: Sequence[str] = ("assistant",),
     segment_turns: int = 1024,
 ) -> DataFrame:
-    """From rows ``(conv_id, turn, role, text)`` give ``(conv_id, segment, n_segments, text, loss_spans)``.
+    """From rows ``(conv_id, turn, role, text)`` give ``(conv_id, segment, n_segments, open_role, text, loss_spans)``.
 
     ``loss_spans`` holds ``(start, end)``, in code points with the end excluded, of every text of a trained role. A
-    conversation is one row, unless it has more than ``segment_turns`` turns. Then it is ranked across the cluster and
-    continues in further rows, each well formed, so that no task has to hold all of it.
+    conversation's text comes in segments of ``segment_turns`` turns, so that no task has to hold all of it. Joined in
+    order they are the same text for any size: a segment may go on with the block of ``open_role`` from the one before.
 
     A null role or text is empty, and texts of any length stay whole. Null turns come last, ties are ordered by role
     and text, and repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation. Other columns
@@ -72,18 +78,34 @@ def format_chats(
         *(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
     rows = _in_segments(turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn")), segment_turns)
-    blocks = rows.groupBy("chat", "segment", "n_segments").agg(
-        _merge_neighbours(F.sort_array(F.collect_list("turn"))).alias("blocks")
+    before, own, after = (F.when(F.col("side") == side, F.col("turn")) for side in (_BEFORE, _OWN, _AFTER))
+    segments = rows.groupBy("chat", "segment", "n_segments").agg(
+        _merge_neighbours(F.sort_array(F.collect_list(own))).alias("blocks"),
+        F.max(before.role).alias("role_before"),
+        F.max(after.role).alias("role_after"),
     )
-    pieces = F.flatten(F.transform("blocks", lambda block: _pieces(block, template, trained_roles)))
+
+    def pieces_of(block: Column, place: Column) -> Column:
+        is_open = (place == 0) & block.role.eqNullSafe(F.col("role_before"))
+        stays_open = (place == F.size("blocks") - 1) & block.role.eqNullSafe(F.col("role_after"))
+        return _pieces(block, is_open, stays_open, template, trained_roles)
+
     text = F.array_join(F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after)), "")
-    return blocks.withColumn("pieces", pieces).select(
-        "chat.conv_id", "segment", "n_segments", text.alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans")
+    return segments.withColumn("pieces", F.flatten(F.transform("blocks", pieces_of))).select(
+        "chat.conv_id",
+        "segment",
+        "n_segments",
+        F.when(F.col("blocks")[0].role == F.col("role_before"), F.col("role_before")).alias("open_role"),
+        text.alias("text"),
+        _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
-def parse_turns(text: Column, template: Template = Template()) -> Column:
-    """Recover the list of ``(role, text)`` from formatted text, with merged turns apart again."""
+def parse_turns(text: Column, template: Template = Template(), open_role: Column | None = None) -> Column:
+    """Recover the list of ``(role, text)``, merged turns apart again. A segment on its own needs its ``open_role``."""
+    if open_role is not None:
+        reopened = F.concat(template.opening(open_role), F.substr(text, F.lit(len(template.separator) + 1)))
+        text = F.coalesce(reopened, text)
 
     def turns_of(block: Column) -> Column:
         inside = F.substring_index(block, template.end, 1)
@@ -102,14 +124,19 @@ def text_under_mask(text: Column, loss_spans: Column, template: Template = Templ
 
 
 def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    whole = rows.withColumns({"segment": F.lit(0).cast("bigint"), "n_segments": F.lit(1).cast("bigint")})
+    whole = rows.selectExpr("chat", "turn", "0L AS segment", "1L AS n_segments", f"{_OWN} AS side")
     long_chats = materialise(rows.groupBy("chat").count().where(F.col("count") > segment_turns).select("chat"))
     if not long_chats.count():
         return whole
     # Identical turns may come in any order; the input partition lets the sort spread them.
     long_rows = join_listed(rows.withColumn("origin", F.spark_partition_id()), F.col("chat"), long_chats, "left_semi")
-    segments = rank_within(long_rows, ["chat"], ["turn", "origin"]).select(
-        "chat", "turn", F.floor((F.col("position") - 1) / segment_turns), F.ceil(F.col("group_size") / segment_turns)
+    side, neighbour = F.col("side"), F.col("position") - F.col("side")
+    own, served = (F.floor((position - 1) / segment_turns) for position in (F.col("position"), neighbour))
+    segments = (
+        rank_within(long_rows, ["chat"], ["turn", "origin"])
+        .withColumn("side", F.explode(F.lit([_BEFORE, _OWN, _AFTER])))
+        .where((side == _OWN) | ((served != own) & neighbour.between(1, F.col("group_size"))))
+        .select("chat", "turn", served, F.ceil(F.col("group_size") / segment_turns), "side")
     )
     return join_listed(whole, F.col("chat"), long_chats, "left_anti").union(segments)
 
@@ -125,15 +152,17 @@ def _merge_neighbours(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _pieces(block: Column, template: Template, trained_roles: Sequence[str]) -> Column:
+def _pieces(
+    block: Column, is_open: Column, stays_open: Column, template: Template, trained_roles: Sequence[str]
+) -> Column:
     """Give each text of a block, escaped, with the markers before and after it."""
-    opening = F.concat(F.lit(template.start), template.escape(block.role), F.lit(template.body))
 
     def piece(text: Column, place: Column) -> Column:
+        opens, closes = (place == 0) & ~is_open, (place == F.size(block.texts) - 1) & ~stays_open
         return F.struct(
-            F.when(place == 0, opening).otherwise(template.separator).alias("before"),
+            F.when(opens, template.opening(block.role)).otherwise(template.separator).alias("before"),
             template.escape(text).alias("text"),
-            F.when(place == F.size(block.texts) - 1, template.end + "\n").otherwise("").alias("after"),
+            F.when(closes, template.end + "\n").otherwise("").alias("after"),
             block.role.isin(*trained_roles).alias("trained"),
         )
 

@@ -2,19 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from indexpanel.llm.chat import Template, parse_turns, text_under_mask
-from indexpanel.runtime import bound_batches
 
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _TEXTS = ("turns", "loss")
@@ -23,47 +14,31 @@ _TEXTS = ("turns", "loss")
 def digest_chats(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """Give one row per conversation, also the null one, from the segments that ``format_chats`` returns.
 
-    ``turns_sha256`` covers each turn's role and text, a line each, and ``loss_sha256`` all text under the mask. SHA-256
-    can't be put together from parts, so the segments of a long conversation stream through it in order and are never
-    held together. All other conversations stay in Spark expressions.
+    ``turns_sha256`` covers each turn's role and text, a line each, and ``loss_sha256`` all text under the mask.
+    Segments are read back where they are. But SHA-256 can't be put together from parts, so each digested text has to
+    fit one Spark value of 2 GB. The formatting itself has no such limit.
     """
     lines = F.transform("parsed", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     segments = formatted.withColumns(
         {
-            "parsed": parse_turns(F.col("text"), template),
-            "trained": text_under_mask(F.col("text"), F.col("loss_spans"), template),
+            "parsed": parse_turns(F.col("text"), template, F.col("open_role")),
+            "loss": text_under_mask(F.col("text"), F.col("loss_spans"), template),
+        }
+    ).withColumns(
+        {
+            "n_turns": F.size("parsed").cast("bigint"),
+            "turns": F.array_join(lines, ""),
+            "loss_chars": F.length("loss").cast("bigint"),
+            "formatted_chars": F.length("text").cast("bigint"),
         }
-    ).select(
-        "conv_id",
-        "segment",
-        "n_segments",
-        F.size("parsed").cast("bigint").alias("n_turns"),
-        F.array_join(lines, "").cast("binary").alias("turns"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.col("trained").cast("binary").alias("loss"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
-    )
-    short = segments.where(F.col("n_segments") == 1).select(
-        "conv_id",
-        "n_turns",
-        F.sha2("turns", 256).alias("turns_sha256"),
-        "loss_chars",
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
     )
-    bound_batches(formatted.sparkSession)
-    long = segments.where(F.col("n_segments") > 1).repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return short.union(long.mapInArrow(partial(_digest_in_order, to_arrow_schema(short.schema)), short.schema))
 
+    def in_order(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("segment", name)))[name], "")
 
-def _digest_in_order(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for conv_id, segments in groupby(rows, itemgetter("conv_id")):
-        totals, hashes = dict.fromkeys(_COUNTS, 0), {name: hashlib.sha256() for name in _TEXTS}
-        for segment in segments:
-            for name in _COUNTS:
-                totals[name] += segment[name]
-            for name in _TEXTS:
-                hashes[name].update(segment[name])
-        digests = {f"{name}_sha256": hashes[name].hexdigest() for name in _TEXTS}
-        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **totals, **digests}], schema)
+    # A conversation in one segment is whole already, which spares nearly all text a second shuffle.
+    is_whole = F.col("n_segments") == 1
+    joined = segments.where(~is_whole).groupBy("conv_id").agg(*map(F.sum, _COUNTS), *map(in_order, _TEXTS))
+    conversations = segments.where(is_whole).select("conv_id", *_COUNTS, *_TEXTS).union(joined)
+    turns, loss = (F.sha2(name, 256).alias(f"{name}_sha256") for name in _TEXTS)
+    return conversations.select("conv_id", "n_turns", turns, "loss_chars", loss, "formatted_chars")
