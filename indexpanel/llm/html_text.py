@@ -2,44 +2,41 @@
 
 Each paragraph earns points for its length and its commas, and passes them to its ancestors, less with each level. A
 container's score is discounted by the share of its text that is in links. The best container is kept, with those of
-its siblings that read like more of the same.
+its siblings that read like more of the same. Classes and ids only weigh on the points, so prose can outweigh any name.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from operator import add
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from indexpanel.llm.html_tree import HEADINGS, PARAGRAPHS, STRUCTURES, Block, Element, parse
+from indexpanel.llm.html_clutter import threads, without_clutter
+from indexpanel.llm.html_tree import (
+    HEADINGS,
+    PARAGRAPHS,
+    PROSE_LINK_DENSITY,
+    STRUCTURES,
+    Block,
+    Element,
+    Tally,
+    add_up,
+    extents,
+    parse,
+    within,
+)
 from indexpanel.llm.texts import map_texts
 
 # What a paragraph's container and the ancestors above it get of its points.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_FULL_PARAGRAPH_CHARS = 25
 _NAMED_ARTICLE_POINTS, _TITLED_FACTOR = 25, 2
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
-_PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.7
+_MENU_LINK_DENSITY = 0.7
 
 # Text in a thread of signed posts, or outside an article that holds the page's title, earns this share of its points.
-_REMARK_SHARE, _THREAD_POSTS, _BYLINE_CHARS = 0.1, 3, 50
-
-# What stands between the links of a menu that is written on one line.
-_LINK_SEPARATOR = re.compile(r" ?[|·•»›] ?")
-
-# A header inside an element of such a name heads the article and not the page.
-_POST_WORDS = ("article", "entry", "post", "story")
-
-# Headings that announce the readers' comments. The bare word may also head a section of the article.
-_COMMENTS_WORD = re.compile(r"(?:comments?|replies|responses)", re.IGNORECASE)
-_COMMENTS_HEADING = re.compile(
-    rf"(?:\d{{1,3}}|reader) {_COMMENTS_WORD.pattern}|{_COMMENTS_WORD.pattern} \(\d{{1,3}}\)|leave a (?:comment|reply)",
-    re.IGNORECASE,
-)
+_REMARK_SHARE = 0.1
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
@@ -55,16 +52,18 @@ def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """Extract one page's article."""
-    elements, blocks = parse(html)
-    blocks = _without_comment_sections(elements, _without_clutter(elements, blocks))
-    if not blocks:
+    elements, page = parse(html)
+    if not (blocks := without_clutter(elements, page)):
         return ""
-    scores = _Scores(elements, blocks)
-    kept = scores.article()
-    for element in elements[1:]:
-        if element.parent.block in kept and not (scores.is_menu(element) or scores.is_reply(element)):
-            kept.add(element)
-    return "\n".join(block.text for block in blocks if block.element in kept)
+    article = _without_closing_threads(elements, _Scores(elements, blocks).article())
+    return "\n".join(block.text for block in _without_orphans(article, page))
+
+
+def container_scores(html: str) -> dict[Element, float]:
+    """Give the score of every container of a page, to see why an article was chosen."""
+    elements, page = parse(html)
+    scores = _Scores(elements, without_clutter(elements, page))
+    return {element: scores.score(element) for element in scores.points}
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
@@ -78,163 +77,84 @@ def _ancestry(element: Element) -> Iterator[Element]:
         yield element
 
 
-def _add_up(elements: list[Element], *counters: Counter, combine: Callable[[float, float], float] = add) -> None:
-    """Add each element's counts to those of all elements around it."""
-    for element in reversed(elements[1:]):
-        for counter in counters:
-            if element in counter:
-                counter[element.parent.block] = combine(counter[element.parent.block], counter[element])
-
-
-def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop what its tag or name marks as clutter, but for wrappers of the whole page and an article's own title."""
-    chars, landmarks = Counter(), Counter(_landmarks(elements))
-    for block in blocks:
-        chars[block.element] += len(block.text)
-    # Where there is no landmark, a form that wraps the page shows by the page's parts inside it.
-    named = (element for element in elements[1:] if element.is_clutter or element.is_named_article)
-    parts = Counter(() if landmarks else (element.parent.block for element in named))
-    _add_up(elements, chars, landmarks, parts)
-
-    def wraps_page(element: Element) -> bool:
-        is_page_form = element.tag == "form" and not element.is_named_clutter and parts[element] > 0
-        return (landmarks[element] > 0 or is_page_form) and 2 * chars[element] > chars[elements[0]]
-
-    dropped, in_article, in_title = set(), set(), set()
-    for element in elements[1:]:
-        outer = element.parent.block
-        if outer in in_article or element.tag in ("article", "main") or not element.words.isdisjoint(_POST_WORDS):
-            in_article.add(element)
-        if outer in in_title:
-            in_title.add(element)
-        if outer in dropped:
-            dropped.add(element)
-        elif element.is_header:
-            (in_title if outer in in_article else dropped).add(element)
-        elif element.is_clutter and not wraps_page(element):
-            dropped.add(element)
-    dropped.update(element for element in in_title if element.tag not in HEADINGS)
-    return [block for block in blocks if block.element not in dropped and not _is_link_bar(block)]
-
-
-def _without_comment_sections(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop from a heading that announces comments to the next heading of its rank, or to its container's end."""
-    ends = Counter({block.element: at + 1 for at, block in enumerate(blocks)})
-    _add_up(elements, ends, combine=max)
-    kept, resume_at, rank = [], 0, ""
-    for at, block in enumerate(blocks):
-        element = block.element
-        if element.tag in HEADINGS and (at >= resume_at or element.tag <= rank):
-            end, rank = ends[element.parent.block], element.tag
-            resume_at = end if _announces_comments(block, blocks[at + 1 : at + 3]) else 0
-        if at >= resume_at:
-            kept.append(block)
-    return kept
-
-
-def _announces_comments(heading: Block, following: list[Block]) -> bool:
-    if heading.element.tag == "h1":
-        return False
-    if _COMMENTS_WORD.fullmatch(heading.text):
-        return not following or _is_signed(following)
-    return bool(_COMMENTS_HEADING.fullmatch(heading.text))
-
-
-def _landmarks(elements: list[Element]) -> list[Element]:
-    """Give what shows where the article is: the title and the main part, or else the page's only article."""
-    articles = [element for element in elements if element.tag == "article"]
-    only_article = articles if len(articles) == 1 and not articles[0].is_clutter else []
-    return [element for element in elements if element.tag in ("h1", "main")] or only_article
-
-
-def _is_link_bar(block: Block) -> bool:
-    labels = _LINK_SEPARATOR.split(block.text) if block.link_chars else ()
-    return len(labels) > 1 and sum(map(len, labels)) <= block.link_chars
-
-
 def _titled_article(elements: list[Element], blocks: list[Block], titled: set[Element]) -> set[Element]:
     """Give all that is in an ``article`` around a title's container, unless that has nothing but headings.
 
     By the HTML standard, an article within it is something like a comment. It counts only if there is no other text.
     """
     titles = Counter(titled)
-    _add_up(elements, titles)
-    inside = _with_descendants(elements, {element for element in titles if element.tag == "article"})
-    own = inside - _with_descendants(elements, {each for each in inside if each.tag == "article" and not titles[each]})
+    add_up(elements, titles)
+    inside = within(elements, [element for element in titles if element.tag == "article"])
+    own = inside - within(elements, [each for each in inside if each.tag == "article" and not titles[each]])
     prose = {block.element for block in blocks if block.element.tag not in HEADINGS}
     return next((part for part in (own, inside) if not prose.isdisjoint(part)), set())
 
 
-def _thread_posts(elements: list[Element], blocks: list[Block], titled: set[Element]) -> set[Element]:
-    """Give all that is in rows of like elements that each open with a byline, other than right under a title."""
-    opening, alike = {}, defaultdict(list)
-    for block in blocks:
-        for element in _ancestry(block.element):
-            if len(opening.setdefault(element, [])) == 2:
-                break
-            opening[element].append(block)
-    for element in opening:
-        if element.tag in ("article", "div", "li") and element.parent.block not in titled:
-            alike[element.parent.block, element.tag, element.classes].append(element)
-    threads = (posts for posts in alike.values() if all(_is_signed(opening[post]) for post in posts))
-    return _with_descendants(elements, {post for posts in threads if len(posts) >= _THREAD_POSTS for post in posts})
+def _without_closing_threads(elements: list[Element], article: list[Block]) -> list[Block]:
+    """Drop the signed posts that come after all of the article's own prose. Without such prose they are the article."""
+    posts = within(elements, [post for thread in threads(elements, article) for post in thread])
+    own = (at for at, block in enumerate(article) if posts and block.is_prose and block.element not in posts)
+    last = max(own, default=len(article))
+    return [block for at, block in enumerate(article) if at <= last or block.element not in posts]
 
 
-def _is_signed(opening: list[Block]) -> bool:
-    """Tell if the first of several blocks is a byline: short, and neither a heading nor a sentence."""
-    element, text, _ = opening[0]
-    return len(opening) > 1 and len(text) <= _BYLINE_CHARS and element.tag not in HEADINGS and text[-1] not in ".!?。"
+def _without_orphans(article: list[Block], page: list[Block]) -> list[Block]:
+    """Drop the headings, but for the title, whose whole section was left out."""
+    kept = []
+    for block in reversed(article):
+        tag, following = block.element.tag, page[block.number + 1 : block.number + 2]
+        if tag in HEADINGS and tag != "h1" and block is not article[0] and following and following != kept[-1:]:
+            is_over = not kept or (kept[-1].element.tag in HEADINGS and kept[-1].element.tag <= tag)
+            if is_over and block.container in _ancestry(following[0].element):
+                continue
+        kept.append(block)
+    return kept[::-1]
 
 
-def _with_descendants(elements: list[Element], roots: set[Element]) -> set[Element]:
-    found = set(roots)
-    for element in elements[1:]:
-        if element.parent.block in found:
-            found.add(element)
-    return found
-
-
-class _Scores:
+class _Scores(Tally):
     def __init__(self, elements: list[Element], blocks: list[Block]):
-        self.elements = elements
-        self.points, self.chars, self.link_chars = Counter(), Counter(), Counter()
-        # The most points of paragraphs that stand together, anywhere inside. It is low for a thread of short posts.
-        self.longest_run = Counter()
-        self.titled = {block.element.parent.block for block in blocks if block.element.tag == "h1"}
+        self.elements, self.blocks, self.spans = elements, blocks, extents(elements, blocks)
+        self.titled = {block.container for block in blocks if block.element.tag == "h1"}
         self.story = _titled_article(elements, blocks, self.titled)
-        remarks = set(elements) - self.story if self.story else _thread_posts(elements, blocks, self.titled)
-        for element, text, link_chars in blocks:
-            self.chars[element] += len(text)
-            if link_chars:
-                self.link_chars[element] += link_chars
-            commas = text.count(",") + text.count("，") + text.count("、")
-            points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
-            if element in remarks:
-                points *= _REMARK_SHARE
-            container = element.parent.block if element.tag in PARAGRAPHS else element
-            self.longest_run[container] += points
+        weights = self._weights()
+        super().__init__(elements, blocks, lambda block: block.points * weights[block.element])
+        self.points = Counter()
+        for container, points in self.runs.items():
             for share, ancestor in zip(_SHARES, _ancestry(container)):
                 self.points[ancestor] += share * points
-        self.title_chars = Counter({element: chars for element, chars in self.chars.items() if element.tag == "h1"})
-        _add_up(elements, self.chars, self.link_chars, self.title_chars)
-        _add_up(elements, self.longest_run, combine=max)
-
-    def link_density(self, element: Element) -> float:
-        return self.link_chars[element] / max(self.chars[element], 1)
 
     def score(self, element: Element) -> float:
-        bonus = _NAMED_ARTICLE_POINTS if element.is_named_article else 0
+        bonus = _NAMED_ARTICLE_POINTS * (1 - element.naming.clutter) if element.is_named_article else 0
         factor = _TITLED_FACTOR if element in self.titled and element.parent else 1
         return (self.points[element] * factor + bonus) * (1 - self.link_density(element))
 
-    def is_menu(self, element: Element) -> bool:
-        """Tell a list or box of links. A paragraph or a part of a table may well be all link."""
-        return element.tag in ("div", "ol", "section", "ul") and self.link_density(element) > _MENU_LINK_DENSITY
-
-    def is_reply(self, element: Element) -> bool:
-        return element.parent.block in self.story and element not in self.story
-
-    def article(self) -> set[Element]:
+    def article(self) -> list[Block]:
+        """Give the blocks of the chosen containers. A list of links stays only if there is prose before and after."""
+        kept, listed = self._containers(), set()
+        for element in self.elements[1:]:
+            outer, is_links = element.parent.block, self.link_density(element) > _MENU_LINK_DENSITY
+            is_reply = outer in self.story and element not in self.story
+            if outer in kept and not is_reply and not (is_links and element.tag == "div" and outer not in listed):
+                kept.add(element)
+            if element in kept and (outer in listed or (is_links and element.tag in ("ol", "section", "ul"))):
+                listed.add(element)
+        blocks = [block for block in self.blocks if block.element in kept]
+        prose = [block.number for block in blocks if listed and block.is_prose and block.element not in listed] or [0]
+        return [block for block in blocks if block.element not in listed or prose[0] < block.number < prose[-1]]
+
+    def _weights(self) -> dict[Element, float]:
+        """Give the share of its points that text earns, by the worst of the names and threads around it."""
+        if self.story:
+            remarks = set(self.elements) - self.story
+        else:
+            apart = (posts for posts in threads(self.elements, self.blocks) if posts[0].parent.block not in self.titled)
+            remarks = within(self.elements, [post for posts in apart for post in posts])
+        by_name = {self.elements[0]: 1.0}
+        for element in self.elements[1:]:
+            by_name[element] = min(by_name[element.parent.block], max(1 - element.naming.clutter, _REMARK_SHARE))
+        return {element: weight * (_REMARK_SHARE if element in remarks else 1) for element, weight in by_name.items()}
+
+    def _containers(self) -> set[Element]:
         """Choose the best container, widened to the whole that it is part of, and its fitting siblings."""
         top = max(self.points, key=self.score)
         best = next((element for element in _ancestry(top) if element.tag == "article"), top)
@@ -244,24 +164,32 @@ class _Scores:
             best = best.parent.block
         outer = best.parent.block if best.parent else None
         needed = max(_SIBLING_POINTS, _SIBLING_SHARE * self.score(top))
-        siblings = (element for element in self.elements[1:] if element.parent.block is outer)
-        return {best, *(sibling for sibling in siblings if self._continues(best, sibling, needed))}
+        has_title = any(block.element.tag == "h1" for block in self._blocks_in(best))
+        siblings = (each for each in self.spans if each.parent and each.parent.block is outer and each is not best)
+        return {best, *(sibling for sibling in siblings if self._continues(best, has_title, sibling, needed))}
+
+    def _blocks_in(self, element: Element) -> list[Block]:
+        return self.blocks[self.spans[element].start : self.spans[element].stop]
 
     def _is_part(self, element: Element) -> bool:
         outer = element.parent.block
         if element.tag in PARAGRAPHS or element.tag in STRUCTURES or self.chars[outer] == self.chars[element]:
             return True
-        return element.tag == "section" and outer.is_named_article
-
-    def _continues(self, best: Element, sibling: Element, needed: float) -> bool:
-        if self.link_density(sibling) > _PROSE_LINK_DENSITY:
-            return False
-        has_title, run = self.title_chars[best] > 0, self.longest_run[sibling]
-        if self.title_chars[sibling] == self.chars[sibling]:
+        return element.tag == "section" and (outer.is_named_article or outer in self.titled)
+
+    def _continues(self, best: Element, has_title: bool, sibling: Element, needed: float) -> bool:
+        """Tell if a sibling has the title, points enough, or is plain prose that doesn't stand above the title."""
+        if self.link_density(sibling) > PROSE_LINK_DENSITY:
+            return sibling.tag in ("ol", "ul") and self.link_density(sibling) > _MENU_LINK_DENSITY
+        blocks, has_points = self._blocks_in(sibling), self.longest_run[sibling] >= needed
+        if all(block.element.tag == "h1" for block in blocks):
             return not has_title
         if best.tag in ("article", "main"):
-            return sibling.is_named_article and run >= needed
-        if sibling.tag in PARAGRAPHS or sibling.tag in STRUCTURES:
-            return not has_title
-        is_twin = best.classes is not None and (sibling.tag, sibling.classes) == (best.tag, best.classes)
-        return is_twin or sibling.is_named_article or run >= needed
+            return sibling.is_named_article and has_points
+        if sibling.naming.clutter and sibling.tag != "section":
+            return has_points
+        is_twin = bool(best.classes) and (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        is_loose = not has_title and (sibling.tag in PARAGRAPHS or sibling.tag in STRUCTURES)
+        is_prose = len({block.container for block in blocks}) == 1 and any(block.is_prose for block in blocks)
+        is_in_place = not has_title or self.spans[sibling].start > self.spans[best].start
+        return has_points or is_twin or is_loose or sibling.is_named_article or (is_prose and is_in_place)

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 from html.parser import HTMLParser
+from operator import add
 from typing import NamedTuple
 
+from indexpanel.llm.html_names import ARTICLE_WORDS, Naming, weigh_names
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary".split())
 STRUCTURES = frozenset("dl figure ol table tbody tfoot thead tr ul".split())
+CELLS = frozenset(["td", "th"])
 _CONTAINERS = frozenset(
-    "article aside center details dialog div fieldset footer form header hgroup main menu nav section td th".split()
+    "article aside center details dialog div fieldset footer form header hgroup main menu nav section".split()
 )
-_BLOCKS = PARAGRAPHS | STRUCTURES | _CONTAINERS
+_BLOCKS = PARAGRAPHS | STRUCTURES | CELLS | _CONTAINERS
 
 # Tags that add no level to the tree, and tags whose content is never shown as running text.
 _FLAT = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
@@ -31,53 +36,130 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, and words in classes, ids and roles, that mark what surrounds an article; then those that mark the article.
+# The tags and roles that the standards define for what surrounds an article.
 _CLUTTER_TAGS = frozenset("aside dialog footer form menu nav".split())
-_CLUTTER_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr "
-    "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies "
-    "reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_CLUTTER_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
-_ARTICLE_WORDS = frozenset("article body content entry main post story".split())
 
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+|(?<!\S)\w+-(?:closed|enabled|free|open)\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Prose has few links, and is a sentence of the first length or any text of the second.
+PROSE_LINK_DENSITY, _SENTENCE_CHARS, _PROSE_CHARS = 0.25, 25, 80
+
 
 class Element:
     """A node of the tree. ``block`` is the nearest element around it, or itself, that starts a new line."""
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]):
-        self.tag, self.parent, self.classes = tag, parent, attributes.get("class")
+        self.tag, self.parent = tag, parent
+        self.classes, self.id = attributes.get("class") or "", attributes.get("id") or ""
         self.block = self if parent is None or tag in _BLOCKS else parent.block
-        self.words = _name_words(attributes) if attributes else frozenset()
-        self.is_named_clutter = not _CLUTTER_WORDS.isdisjoint(self.words)
-        self.is_clutter = tag in _CLUTTER_TAGS or self.is_named_clutter
+        names = f"{self.classes} {self.id} {attributes.get('itemprop') or ''}"
+        self.naming = Naming() if names.isspace() else weigh_names(names)
+        self.is_clutter = tag in _CLUTTER_TAGS or attributes.get("role") in _CLUTTER_ROLES
         self.in_link = tag == "a" and "href" in attributes
-        self.in_code = tag in ("code", "pre")
+        self.in_credit = self.in_link or tag in ("cite", "time")
+        self.in_widget = self.block is not self and self.naming.clutter == 1
         self.is_hidden = tag in _UNSHOWN or "hidden" in attributes or _hides(attributes.get("style"))
         if parent:
             self.in_link |= parent.in_link
-            self.in_code |= parent.in_code
-            self.is_hidden |= parent.is_hidden or (self.is_clutter and self.block is not self and not self.in_code)
+            self.in_credit |= parent.in_credit
+            self.in_widget |= parent.in_widget
+            self.is_hidden |= parent.is_hidden
 
     @property
     def is_header(self) -> bool:
-        return self.tag == "header" or (self.tag in ("div", "section") and "header" in self.words)
+        return self.tag == "header" or (self.tag in ("div", "section") and self.naming.is_header)
 
     @property
     def is_named_article(self) -> bool:
-        return self.tag in _ARTICLE_WORDS or not _ARTICLE_WORDS.isdisjoint(self.words)
+        return self.tag in ARTICLE_WORDS or not ARTICLE_WORDS.isdisjoint(self.naming.words)
 
 
 class Block(NamedTuple):
-    """A run of text between two line breaks, and how many of its characters are in links."""
+    """A run of text between two line breaks. It has a credit if any of it is a link, a time or a source."""
 
     element: Element
     text: str
+    number: int
     link_chars: int
+    has_credit: bool
+
+    @property
+    def container(self) -> Element:
+        return self.element.parent.block if self.element.tag in PARAGRAPHS else self.element
+
+    @property
+    def points(self) -> float:
+        """Up to one for being a paragraph, one for each comma, and up to three for its length."""
+        commas = self.text.count(",") + self.text.count("，") + self.text.count("、")
+        return min(len(self.text) / _SENTENCE_CHARS, 1) + commas + min(len(self.text) / 100, 3)
+
+    @property
+    def link_density(self) -> float:
+        return self.link_chars / len(self.text)
+
+    @property
+    def is_sentence(self) -> bool:
+        return self.text.rstrip("\"')’”»").endswith((".", "!", "?", "…", "。", "！", "？"))
+
+    @property
+    def is_prose(self) -> bool:
+        is_long = len(self.text) >= (_SENTENCE_CHARS if self.is_sentence else _PROSE_CHARS)
+        return is_long and self.link_density <= PROSE_LINK_DENSITY and self.element.tag not in HEADINGS
+
+
+class Tally:
+    """The text in each element. ``runs`` has the points of the paragraphs that stand together in one container.
+
+    ``longest_run`` is the best of those anywhere inside an element. It is low for a thread of short posts.
+    """
+
+    def __init__(self, elements: list[Element], blocks: list[Block], points_of: Callable[[Block], float]):
+        self.chars, self.link_chars, self.runs, self.longest_run = Counter(), Counter(), Counter(), Counter()
+        for block in blocks:
+            self.chars[block.element] += len(block.text)
+            if block.link_chars:
+                self.link_chars[block.element] += block.link_chars
+            points, container = points_of(block), block.container
+            self.runs[container] += points
+            for element in {block.element, container}:
+                self.longest_run[element] += points
+        add_up(elements, self.chars, self.link_chars)
+        add_up(elements, self.longest_run, combine=max)
+
+    def link_density(self, element: Element) -> float:
+        return self.link_chars[element] / self.chars[element] if element in self.link_chars else 0.0
+
+
+def add_up(elements: list[Element], *counters: Counter, combine: Callable[[float, float], float] = add) -> None:
+    """Add each element's counts to those of all elements around it."""
+    for counter in counters:
+        for element in reversed(elements[1:]):
+            if element in counter:
+                counter[element.parent.block] = combine(counter[element.parent.block], counter[element])
+
+
+def within(elements: list[Element], roots: Iterable[Element]) -> set[Element]:
+    """Give ``roots`` and all elements inside them."""
+    found = set(roots)
+    for element in elements[1:] if found else ():
+        if element.parent.block in found:
+            found.add(element)
+    return found
+
+
+def extents(elements: list[Element], blocks: list[Block]) -> dict[Element, range]:
+    """Give the indexes of the blocks in each element that has any."""
+    starts = {block.element: at for at, block in reversed(list(enumerate(blocks)))}
+    stops = {block.element: at for at, block in enumerate(blocks, 1)}
+    for element in reversed(elements[1:]):
+        if element in starts:
+            outer = element.parent.block
+            starts[outer] = min(starts.get(outer, len(blocks)), starts[element])
+            stops[outer] = max(stops.get(outer, 0), stops[element])
+    return {element: range(starts[element], stops[element]) for element in elements if element in starts}
 
 
 def parse(html: str) -> tuple[list[Element], list[Block]]:
@@ -96,7 +178,7 @@ class _Reader(HTMLParser):
         self.current = Element("", None, {})
         self.elements, self.blocks = [self.current], []
         self.open: dict[str, list[Element]] = defaultdict(list)
-        self.pieces, self.link_chars = [], 0
+        self.pieces: list[tuple[str, Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _FLAT:
@@ -122,15 +204,19 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.current.is_hidden:
-            self.pieces.append(data)
-            if self.current.in_link:
-                self.link_chars += len(data.strip())
+            self.pieces.append((data, self.current))
 
     def end_block(self) -> None:
-        if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
-                self.blocks.append(Block(self.current.block, text, min(self.link_chars, len(text))))
-            self.pieces, self.link_chars = [], 0
+        """Names hide nothing inside a line. Only a widget that stands alone in a box, such as a button, is no text."""
+        if not self.pieces:
+            return
+        pieces, self.pieces, element = self.pieces, [], self.current.block
+        shown = [(size, inner) for data, inner in pieces if (size := len(data.strip()))]
+        if shown and not (element.tag in _CONTAINERS and all(inner.in_widget for _, inner in shown)):
+            text = " ".join("".join([data for data, _ in pieces]).split())
+            link_chars = min(sum([size for size, inner in shown if inner.in_link]), len(text))
+            has_credit = any([inner.in_credit for _, inner in shown])
+            self.blocks.append(Block(element, text, len(self.blocks), link_chars, has_credit))
 
     def _close(self, element: Element) -> None:
         if element.parent.block is not self.current.block:
@@ -140,10 +226,5 @@ class _Reader(HTMLParser):
             self.current = self.current.parent
 
 
-def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
-    return frozenset(map(str.lower, _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", names))))
-
-
 def _hides(style: str | None) -> bool:
     return bool(style and _HIDING_STYLE.search(style))

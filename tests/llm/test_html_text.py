@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from indexpanel.llm import queries
-from indexpanel.llm.html_text import extract_main_text, main_text
+from indexpanel.llm.html_text import container_scores, extract_main_text, main_text
 from tests.llm.support import frame, records, with_clashes
 from tests.support.brute_force import read
 
@@ -19,6 +19,8 @@ LINKS = "<ul>" + '<li><a href="/">Somewhere else, entirely, on this site</a>' *
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 SUBTITLED, LONG = BODY.replace("h1", "h2"), " ".join([OTHER] * 6)
 THREAD = f"<div><a href=/reader>A reader</a><p>{LONG}</p></div>" * 8
+SIGNED = "".join(f"<div><b>{name}</b><p>{OTHER}</p></div>" for name in ("Anna", "Bernd K.", "Cem, 3. Mai"))
+OPENING = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{OTHER}</footer>",
@@ -50,6 +52,29 @@ LAYOUTS = {
     "signed comments inside": f"<div>{BODY}<h3>Comments</h3>{THREAD}<h3>Leave a Reply</h3><p>{OTHER}</div>",
     "heading of named comments": f"<article>{BODY}<h2>Comments</h2><div class=comments>{THREAD}</div></article>",
     "comments midway": f"<main><h1>Title</h1><p>{ONE}<div><h2>Replies (8)</h2>{THREAD}</div><p>Short.<p>{TWO}",
+    "sections named for their subjects": (
+        f"<article><h1>Title</h1><section id=side-effects><p>{ONE}</section>"
+        f"<section id=social-impact><h2>Short.</h2><p>{TWO}</section></article>"
+    ),
+    "boxes named for their subjects": (
+        f"<div><h1>Title</h1><div class=informed-consent><p>{ONE}</div><p class=notice-period>Short.<p>{TWO}</div>"
+    ),
+    "heading named for its subject": f"<article><h1>Title</h1><p>{ONE}<h2 id=related-work>Short.</h2><p>{TWO}",
+    "post named for its subject": f"{LINKS}<div class='post social-policy'>{SUBTITLED}</div>",
+    "post in a category": f"<div class='post advertising'>{SUBTITLED}</div><div class=advertising>{OTHER}</div>",
+    "lead in the header": f"<article><header><h1>Title</h1>By X<p>{ONE}</p></header><p>Short.<p>{TWO}</article>",
+    "last paragraph beside": f"<div>{OPENING}</div><p>{TWO}</p><p>Small print.",
+    "notice above the title": f"<p>{OTHER}</p><div>{BODY}</div>",
+    "last paragraph after an advert": f"<div>{OPENING}</div><div class=ad>{OTHER}</div><div><p>{TWO}</div>",
+    "comments in another language": f"<div>{BODY}<h2>Kommentare</h2>{SIGNED}</div>",
+    "comments in a box of their own": f"<article>{BODY}<section><h2>Vos avis</h2><div>{THREAD}</div></section>",
+    "comments signed below": f"<main>{BODY}<ol>{f'<li><p>{OTHER}</p><time>Yesterday</time>' * 3}</ol></main>",
+    "adverts with longer names": (
+        f"<article>{OPENING}<div class=ad-leaderboard><p>{OTHER}</div><div class=cookie-law>{OTHER}</div><p>{TWO}"
+    ),
+    "buttons": f"<article>{OPENING}<span class=share>Share</span> <ins class=adsbygoogle>X</ins><p>{TWO}</article>",
+    "heading of dropped links": f"<article>{BODY}<h2>Mehr zum Thema</h2>{LINKS}</article>",
+    "long bare comments": f"<article>{BODY}<div class=comments>{f'<p>{LONG}' * 5}</div></article>",
 }
 
 
@@ -69,6 +94,68 @@ def test_signed_parts_of_the_article_itself_are_kept(page):
     assert main_text(LINKS + page) == "\n".join(["Title", *["A reader", LONG] * 8])
 
 
+@pytest.mark.parametrize(
+    ("part", "lines"),
+    [
+        ("<p>The <span class=share-price>42.10</span> figure <b class=ad>rose</b>", ["The 42.10 figure rose"]),
+        ("<table><tr><td class=share-price>42.10<td><span class=notice>Late</span></table>", ["42.10", "Late"]),
+        (f"{LINKS}<p>{TWO}", [*["Somewhere else, entirely, on this site"] * 6, TWO]),
+        (
+            "".join(f"<section id={name.lower()}><h2>{name}</h2><p>{TWO}</section>" for name in ("Bread", "Cookies")),
+            ["Bread", TWO, "Cookies", TWO],
+        ),
+        (
+            "".join(f"<div><b>Step {number}</b><p>{TWO}</div>" for number in "123"),
+            ["Step 1", TWO, "Step 2", TWO, "Step 3", TWO],
+        ),
+        (f"{SIGNED}<p>{TWO}", ["Anna", OTHER, "Bernd K.", OTHER, "Cem, 3. Mai", OTHER, TWO]),
+    ],
+    ids=["named words", "named cells", "linked sources", "ids that repeat headings", "steps", "voices quoted"],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_parts_of_an_article_that_look_like_clutter_are_kept(tag, part, lines):
+    assert main_text(f"{LINKS}<{tag}><h1>Title</h1><p>{ONE}</p>{part}</{tag}>") == "\n".join(["Title", ONE, *lines])
+
+
+def test_enough_prose_outweighs_any_name():
+    assert main_text(f"{LINKS}<div class=sidebar><p>{LONG}<p>{LONG}</div>") == f"{LONG}\n{LONG}"
+
+
+def test_of_containers_that_tie_the_first_wins():
+    page = "".join(f"<div><div><div><p>{text}</div>{LINKS}</div></div>" for text in (ONE, TWO))
+    assert sorted(container_scores(page).values())[-2:] == [4.64, 4.64] and main_text(page) == ONE
+
+
+PARAGRAPH = st.tuples(st.integers(1, 80), st.integers(0, 4), st.booleans())
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.recursive(PARAGRAPH, lambda inner: st.lists(inner, min_size=1, max_size=4)), min_size=1, max_size=4))
+def test_scores_are_those_of_a_plain_walk_down_from_every_container(tree):
+    """A tree is a list of trees and of paragraphs, each with its words, its commas and whether it is a link."""
+    expected = {}
+
+    def text_of(words: int, commas: int) -> str:
+        return "word " * words + "," * commas + "end."
+
+    def paragraphs(node, depth: int) -> list[tuple]:
+        if isinstance(node, tuple):
+            return [(len(text_of(*node[:2])), *node[1:], depth)]
+        return [found for child in node for found in paragraphs(child, depth + 1)]
+
+    def render(node, name: str) -> str:
+        if isinstance(node, tuple):
+            return f"<p><a{' href=x' * node[2]}>{text_of(*node[:2])}</a></p>"
+        inside, shares = paragraphs(node, 0), {1: 1, 2: 1 / 2, 3: 1 / 6, 4: 1 / 9, 5: 1 / 12}
+        points = sum((min(n / 25, 1) + commas + min(n / 100, 3)) * shares.get(up, 0) for n, commas, _, up in inside)
+        if points:
+            expected[name] = points * sum(n for n, _, link, _ in inside if not link) / sum(n for n, *_ in inside)
+        return f"<div id={name}>{''.join(render(child, f'{name}.{at}') for at, child in enumerate(node))}</div>"
+
+    found = container_scores(render(tree, "0"))
+    assert {element.id: score for element, score in found.items() if element.id} == pytest.approx(expected)
+
+
 def test_an_article_about_comments_is_kept():
     page = f"<article><h1>10 Responses</h1><p>{ONE}<h2>Comments</h2><p>{TWO}<p>{OTHER}</article>"
     assert main_text(page) == f"10 Responses\n{ONE}\nComments\n{TWO}\n{OTHER}"
