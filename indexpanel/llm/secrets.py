@@ -1,7 +1,7 @@
 """Find keys and passwords in texts, with one automaton for all rules.
 
 The automaton reads each byte once, however many rules there are, and tells where a match of which rule ends. Only
-the bytes of those matches are then read again, backwards, to find where they begin. Nothing is shuffled.
+the texts with a match are then read again, backwards, to find where it begins. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from indexpanel.llm.arrays import list_array
-from indexpanel.llm.automata import BARRIER, compile_patterns
+from indexpanel.llm.arrays import list_array, offsets_of
+from indexpanel.llm.automata import BARRIER, Automaton, compile_patterns
 from indexpanel.llm.texts import map_texts, utf8_bytes
 
 
@@ -75,7 +75,7 @@ class Scanner:
         found = sorted(
             (start, number, end)
             for number, locator in enumerate(self.locators)
-            for start, end in locator.spans(data.data, (hits[(matched >> number) & 1 == 1] + 1).tolist())
+            for start, end in locator.spans(data, offsets, hits[(matched >> number) & 1 == 1])
         )
         starts, numbers, ends = np.array(found, np.int64).reshape(-1, 3).T
 
@@ -92,45 +92,44 @@ class _Locator:
     """Turns the places where matches of one rule end into the byte spans of its secrets."""
 
     def __init__(self, rule: Rule):
-        self.backward = compile_patterns([_whole_pattern(rule)], backwards=True)
-        self.context = compile_patterns([rule.context])
-        self.context_ends = self.context.dead_ends()
-
-    def spans(self, data: memoryview, ends: list[int]) -> Iterator[tuple[int, int]]:
-        taken_to = 0
-        for start, end in reversed(self._longest_matches(data, ends)):
-            if start >= taken_to:
-                yield self._after_context(data, start, end), end
-                taken_to = end
-
-    def _longest_matches(self, data: memoryview, ends: list[int]) -> list[tuple[int, int]]:
-        """Walk back from all ends in one sweep. Of two walks that meet, the one from further on goes on."""
-        table, classes = self.backward.table.tolist(), self.backward.byte_class.tolist()
-        accepts, dead = self.backward.accepts.tolist(), self.backward.dead_ends().tolist()
-        matches, walks, at = [], {}, 0
-        while walks or ends:
-            if ends and (not walks or ends[-1] == at):
-                at = ends.pop()
-                walks.setdefault(self.backward.start, at)
-            # Before the first byte this wraps round to the last barrier, which ends every walk.
-            at -= 1
-            column, before, walks = classes[data[at]], walks, {}
-            for state, end in before.items():
-                if not dead[target := table[state][column]]:
-                    walks.setdefault(target, end)
-            if end := next((end for state, end in walks.items() if accepts[state]), None):
-                matches.append((at, end))
-        return matches
-
-    def _after_context(self, data: memoryview, start: int, end: int) -> int:
-        state, secret_start = self.context.start, start
-        for at in range(start, end - 1):
-            state = self.context.table[state, self.context.byte_class[data[at]]]
-            if self.context_ends[state]:
+        self.backward = compile_patterns([_whole_pattern(rule)], anywhere=True, backwards=True)
+        self.whole, self.context = (_Walker(compile_patterns([part])) for part in (_whole_pattern(rule), rule.context))
+
+    def spans(self, data: np.ndarray, offsets: np.ndarray, last_bytes: np.ndarray) -> Iterator[tuple[int, int]]:
+        if not len(last_bytes):
+            return
+        starts, view, end = self._starts(data, offsets, last_bytes), data.data, 0
+        while (following := starts.searchsorted(end)) < len(starts):
+            start = int(starts[following])
+            end = start + self.whole.longest(view[start:])
+            yield start + self.context.longest(view[start : end - 1]), end
+
+    def _starts(self, data: np.ndarray, offsets: np.ndarray, last_bytes: np.ndarray) -> np.ndarray:
+        """Find all places where a match begins, in one backward run over the texts that have any."""
+        texts = np.flatnonzero(np.diff(np.searchsorted(last_bytes, offsets)))
+        joined = np.concatenate([data[offsets[text] : offsets[text + 1]] for text in texts])
+        starts = np.flatnonzero(self.backward.accepts.take(self.backward.run(joined[::-1]))[::-1])
+        bounds = offsets_of(np.diff(offsets)[texts])
+        return starts + np.repeat(offsets[texts] - bounds[:-1], np.diff(np.searchsorted(starts, bounds)))
+
+
+class _Walker:
+    """An automaton as plain lists, which follow a single match faster than arrays do."""
+
+    def __init__(self, automaton: Automaton):
+        self.start, self.table = automaton.start, automaton.table[:, automaton.byte_class].tolist()
+        self.accepts, self.is_dead = automaton.accepts.tolist(), automaton.dead_ends().tolist()
+
+    def longest(self, data: memoryview) -> int:
+        """Give the length of the longest match at the beginning of ``data``."""
+        state, length, table, accepts, is_dead = self.start, 0, self.table, self.accepts, self.is_dead
+        for read, byte in enumerate(data, 1):
+            state = table[state][byte]
+            if accepts[state]:
+                length = read
+            elif is_dead[state]:
                 break
-            if self.context.accepts[state]:
-                secret_start = at + 1
-        return secret_start
+        return length
 
 
 def _whole_pattern(rule: Rule) -> str:

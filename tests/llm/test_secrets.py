@@ -50,7 +50,7 @@ def test_spans_are_those_of_the_regular_expressions(texts):
         "token=token : abcdefgh",
         "token=token=abcdef",
         ("x" * 250 + "secret" + " " * 900 + "= 'abcdef'") * 50,
-        "f" * 20_000,
+        "f" * 2_000_000,
         "token=" + "x" * 300_000,
     ],
     ids=["short match uses up the next", "nested", "across lanes", "long run", "long value"],
