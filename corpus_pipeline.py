@@ -16,30 +16,51 @@ from indexpanel.llm.mixing import mix_sources
 from indexpanel.llm.quality_rules import drop_rejected
 from indexpanel.llm.queries import RECIPE, load, write_and_check_tokens
 from indexpanel.runtime import create_session, new_folder
+from indexpanel.sources.exports import export, is_finished, read_export
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, among them those with null or empty text."""
+    """Drop the documents that a quality rule rejects, among them those with null or empty text.
+
+    Texts of any length are judged whole, and rows one by one, so repeats and null ids stay. The columns are unchanged,
+    and an empty table stays empty.
+    """
     return drop_rejected(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies or repeated rows, keep the one with the least id."""
+    """Of each group of copies, near copies or repeated rows, keep the one with the least id.
+
+    A null id is the least, and equal ids go by a hash of the text. Null and empty texts are copies of each other, and
+    texts of any length are compared whole. The columns are unchanged, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the benchmark. Null and empty texts quote nothing."""
+    """Drop the documents that quote an item of the benchmark.
+
+    Null and empty texts match nothing on either side, and texts and items of any length are compared whole. Repeated
+    rows share their fate, and null ids stay. The columns are unchanged, and an empty table stays empty.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source, the null one too, has its share. Repeats keep their id."""
+    """Leave out or repeat documents until each source, the null one too, has its share.
+
+    Copies keep their id, and rows of a source with the same id, also a null one, are taken equally often. A null text
+    has no words, and texts of any length are counted whole. The columns are unchanged, and an empty table stays empty.
+    """
     return mix_sources(docs, RECIPE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
-    """Write every row to token files, a null text as an empty one, and list the rows found in the files."""
+    """Write every row to token files in the order of the ids, and list the rows found in the files.
+
+    A null text is an empty one, and texts of any length are encoded whole. Null ids come last, and all rows with the
+    same id are written, in the order of a hash of their text. Other columns are ignored, and no rows give no rows.
+    """
     return write_and_check_tokens(docs, token_dir)
 
 
@@ -56,22 +77,23 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the table ``documents``, and return the last one's list of encoded documents.
 
     Each stage's result is written under its name in ``out_dir``, by default a new shared folder, and the next stage
-    reads it from there. The token files go to ``tokens``. Nothing is overwritten. Extra columns are carried up to the
-    last stage, and an empty table stays empty throughout.
+    reads it from there. The token files go to ``tokens``. A run that was stopped goes on, when given the same
+    ``out_dir``, at its first unfinished stage; so other input needs another folder.
     """
-    folder = out_dir or new_folder(spark)
+    folder, is_done = out_dir or new_folder(spark), True
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        path = f"{folder}/{name}"
         apply = partial(encode, token_dir=f"{folder}/tokens") if stage is encode else stage
-        apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        is_done = is_done and is_finished(spark, path)
+        docs = read_export(spark, path, "parquet") if is_done else export(apply(spark, docs, sf_dir), path, "parquet")
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("out_dir", help="new folder for each stage's result and the token files")
+    parser.add_argument("out_dir", help="folder for each stage's result and the token files; a stopped run resumes")
     options = parser.parse_args()
     print(f"{run(create_session(), options.data_dir, options.out_dir).count()} documents encoded")
 

@@ -27,6 +27,7 @@ from indexpanel.llm.token_files import read_documents, write_token_files
 from indexpanel.llm.tokenising import load_vocabulary
 from indexpanel.operators.joins import join_measured
 from indexpanel.runtime import materialise, new_folder
+from indexpanel.sources.exports import new_edition
 from indexpanel.sources.tables import table_path
 
 RECIPE = Recipe(weights=(3, 1, 2), total_share=1.5, max_repeats=2)
@@ -108,12 +109,13 @@ def write_and_check_tokens(
 ) -> DataFrame:
     """Write token files to ``out_dir``, by default a new shared folder, and list the documents found in them.
 
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    They take the place of any earlier ones. ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     spark = documents.sparkSession
     path = out_dir or new_folder(spark)
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_files(documents, path, load_vocabulary(tokenizer, END_ID, by_word=True))
+    with new_edition(spark, path) as draft:
+        write_token_files(documents, draft, load_vocabulary(tokenizer, END_ID, by_word=True))
     stored = read_documents(spark, path, as_bytes=True)
     return stored.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

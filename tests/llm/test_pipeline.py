@@ -4,6 +4,7 @@ import subprocess
 import sys
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -50,6 +51,21 @@ def test_junk_copies_and_quotations_go_and_the_rest_is_mixed_and_encoded(run, mo
     assert [row["start"] for row in encoded] == [0, *accumulate(row["n_tokens"] for row in encoded[:-1])]
 
 
+def test_a_stopped_run_goes_on_at_its_first_unfinished_stage(spark, run, tmp_path, out_dir, monkeypatch):
+    prose, stages = Prose(1), corpus_pipeline.STAGES
+    long_item = prose.text(3000)
+    rows = [(None, prose.text(100)), (1, prose.text(100)), (2, prose.edited(long_item, 200))]
+    failing = ("mixing", lambda spark, docs, data_dir: docs.selectExpr("int(raise_error('stopped')) AS doc_id"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], failing])
+    with pytest.raises(Exception, match="stopped"):
+        run(rows, [long_item])
+
+    finished = [(name, Mock(side_effect=AssertionError("done twice"))) for name, _ in stages]
+    for done in (3, 5):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", finished[:done] + stages[done:])
+        assert {row["doc_id"] for row in records(corpus_pipeline.run(spark, str(tmp_path), out_dir))} == {None, 1}
+
+
 def test_empty_tables_stay_empty(run):
     assert not any(run([], []).values())
 
