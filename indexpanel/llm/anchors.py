@@ -15,7 +15,10 @@ from indexpanel.llm.arrays import ranges, run_hashes
 # Text that repeats itself has one anchor throughout, and is cut after this many windows.
 _PIECE_WINDOWS = 32
 
-_PLACE_BITS = (1 << 32) - 1
+# Anchors that collide only cost a little work, so their hashes are short.
+ANCHOR_BITS = 48
+
+_PLACE_MASK = (1 << 32) - 1
 
 
 class Pieces(NamedTuple):
@@ -34,7 +37,8 @@ def cut_pieces(hashes: np.ndarray, offsets: np.ndarray, window: int) -> Pieces:
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))
     choices = max((window - 1) // 2, 1)
     least_pair = _places_of_least(run_hashes(hashes, 2), window - 1).take(starts)
-    anchors = run_hashes(hashes, window - choices + 1).take(starts + (least_pair - starts) % choices).view(np.int64)
+    anchors = run_hashes(hashes, window - choices + 1).take(starts + (least_pair - starts) % choices)
+    anchors = (anchors >> 64 - ANCHOR_BITS).view(np.int64)
 
     is_first = np.diff(starts, prepend=-window) > 1
     is_first[1:] |= anchors[1:] != anchors[:-1]
@@ -46,9 +50,9 @@ def cut_pieces(hashes: np.ndarray, offsets: np.ndarray, window: int) -> Pieces:
 
 def _places_of_least(hashes: np.ndarray, width: int) -> np.ndarray:
     """Find the least of the ``width`` hashes from each place on, and of equal ones the first."""
-    least, covered = hashes.view(np.int64) & ~_PLACE_BITS | np.arange(len(hashes)), 1
+    least, covered = hashes.view(np.int64) & ~_PLACE_MASK | np.arange(len(hashes)), 1
     while covered < width:
         step = min(covered, width - covered)
         least[:-step] = np.minimum(least[:-step], least[step:])
         covered += step
-    return least & _PLACE_BITS
+    return least & _PLACE_MASK

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import ColumnOrName
 from indexpanel.operators.joins import few_keys
+from indexpanel.runtime import materialise, set_defaults
 
 
 def uniform(*columns: ColumnOrName) -> Column:
@@ -36,3 +37,16 @@ def join_listed(rows: DataFrame, identity: Column, listed: DataFrame, how: str)
 def row_identity(key: str, text: str) -> Column:
     """Tell rows apart even if their keys are null or repeated. It sorts by the key."""
     return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("fingerprint"))
+
+
+def materialise_and_release(rows: DataFrame) -> DataFrame:
+    """Materialise ``rows``, and have Spark free the shuffles that led there now and not at a garbage collection."""
+    spark = rows.sparkSession
+    borrowed = set_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    try:
+        # A query takes the setting when it is made, so the session is changed only for that moment.
+        releasing = rows.select("*")
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
+    return materialise(releasing)

@@ -25,9 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexpanel.llm.anchors import Pieces, cut_pieces
+from indexpanel.llm.anchors import ANCHOR_BITS, Pieces, cut_pieces
 from indexpanel.llm.arrays import gathered, list_array, offsets_of, ranges, run_hashes, slices_within
 from indexpanel.llm.fm_index import NEVER, FMIndex
+from indexpanel.llm.rows import materialise_and_release
 from indexpanel.llm.texts import Words, chunks, split_words, whole_text
 from indexpanel.operators.joins import join_summary
 from indexpanel.runtime import bound_batches, shuffle_partitions
@@ -66,7 +67,7 @@ def remove_repeated_passages(
     texts = documents.select(F.col(key).cast("bigint").alias("key"), whole_text(text).alias("text"))
     texts = texts.withColumn("fingerprint", F.xxhash64("text"))
 
-    sharing = _with_summary(texts, _shared_anchors(texts, window), "inner")
+    sharing = _with_summary(texts, materialise_and_release(_shared_anchors(texts, window)), "inner")
     pieces = sharing.mapInArrow(partial(_shared_pieces, window), _STRETCH)
     shards = pieces.repartition(shuffle_partitions(spark), "route").sortWithinPartitions("route", "key")
     matches = shards.mapInArrow(partial(_search_shards, window), _STRETCH)
@@ -88,16 +89,15 @@ def _with_summary(texts: DataFrame, summary: DataFrame, how: str) -> DataFrame:
 
 def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """List each document's anchors that others have too, as ``ordinary`` and ``crowded``."""
-    anchors = texts.where(F.col("key").isNotNull()).mapInArrow(
-        partial(_list_anchors, window), "anchor bigint, salt bigint, key bigint, fingerprint bigint"
-    )
-    same = Window.partitionBy("anchor", "salt")
+    keyed, same = texts.where(F.col("key").isNotNull()), Window.partitionBy("salted")
+    anchors = keyed.mapInArrow(partial(_list_anchors, window), "key bigint, fingerprint bigint, salted bigint")
     counted = anchors.withColumns({"rows": F.count("*").over(same), "holders": F.count("key").over(same)})
-    is_crowded = (F.col("salt") != 0) | (F.col("holders") < F.col("rows")) | (F.col("holders") >= CROWD_IN_CORPUS)
+    anchor, holders = F.col("salted").bitwiseAND((1 << ANCHOR_BITS) - 1), F.col("holders")
+    is_crowded = (F.col("salted") != anchor) | (holders < F.col("rows")) | (holders >= CROWD_IN_CORPUS)
     return _per_document(
         counted.where(F.col("key").isNotNull() & (F.col("rows") > 1)),
-        F.collect_set(F.when(~is_crowded, F.col("anchor"))).alias("ordinary"),
-        F.collect_set(F.when(is_crowded, F.col("anchor"))).alias("crowded"),
+        F.collect_set(F.when(~is_crowded, anchor)).alias("ordinary"),
+        F.collect_set(F.when(is_crowded, anchor)).alias("crowded"),
     )
 
 
@@ -110,7 +110,7 @@ def _in_words(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
 def _list_anchors(window: int, batches: Batches) -> Batches:
     """Give each document's distinct anchors.
 
-    Those that crowd a batch are salted. One row without salt or key tells their holders in other batches.
+    Those that crowd a batch get a salt in their spare bits, and a row without salt or key tells their other holders.
     """
     for rows, words in _in_words(batches):
         pieces = cut_pieces(words.hashes(), words.offsets, window)
@@ -119,10 +119,9 @@ def _list_anchors(window: int, batches: Batches) -> Batches:
         held = np.sort(owners << 32 | numbers)
         owners, numbers = np.divmod(held[np.diff(held, prepend=-1) != 0], 1 << 32)
         crowds = np.bincount(numbers, minlength=len(anchors)) >= CROWD_IN_BATCH
-        salt = (rows["key"].to_numpy() ^ rows["fingerprint"].to_numpy()).sum() | 1
-        yield pa.record_batch({"anchor": anchors[numbers], "salt": crowds[numbers] * salt, **_identities(rows, owners)})
-        nobody = _identities(rows, pa.nulls(crowds.sum(), pa.int64()))
-        yield pa.record_batch({"anchor": anchors[crowds], "salt": np.zeros(crowds.sum(), np.int64), **nobody})
+        salt = ((rows["key"].to_numpy() ^ rows["fingerprint"].to_numpy()).sum() | 1) << ANCHOR_BITS
+        yield pa.record_batch({**_identities(rows, owners), "salted": (anchors | crowds * salt)[numbers]})
+        yield pa.record_batch({**_identities(rows, pa.nulls(crowds.sum(), pa.int64())), "salted": anchors[crowds]})
 
 
 def _identities(rows: pa.RecordBatch, chosen: np.ndarray | pa.Array) -> dict[str, pa.Array]:
