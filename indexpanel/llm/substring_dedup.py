@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexpanel.llm.anchors import ANCHOR_BITS, Pieces, cut_pieces
-from indexpanel.llm.arrays import gathered, list_array, offsets_of, ranges, run_hashes, slices_within
+from indexpanel.llm.arrays import dense_ids, gathered, list_array, offsets_of, ranges, run_hashes, slices_within
 from indexpanel.llm.fm_index import NEVER, FMIndex
 from indexpanel.llm.rows import materialise_and_release
 from indexpanel.llm.texts import Words, chunks, split_words, whole_text
@@ -40,8 +40,9 @@ BATCH_BYTES = 2 << 20
 # An anchor is crowded if this many documents of one batch have it, or this many of the corpus.
 CROWD_IN_BATCH, CROWD_IN_CORPUS = 8, 10_000
 
-# Words ``start`` up to ``end`` of a document: a piece on its way to a shard or, without ``words``, a match.
-_STRETCH = "route bigint, key bigint, fingerprint bigint, start bigint, end bigint, words string"
+# A piece on its way to a shard, with all its ``places`` in one document; without ``words``, the places of matches.
+# A place is a first word's number in the upper 32 bits, and the number after the last word's in the lower.
+_STRETCH = "route bigint, key bigint, fingerprint bigint, places array<bigint>, words string"
 _CLEANED = "key bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:bigint, end:bigint>>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -70,8 +71,8 @@ def remove_repeated_passages(
     sharing = _with_summary(texts, materialise_and_release(_shared_anchors(texts, window)), "inner")
     pieces = sharing.mapInArrow(partial(_shared_pieces, window), _STRETCH)
     shards = pieces.repartition(shuffle_partitions(spark), "route").sortWithinPartitions("route", "key")
-    matches = shards.mapInArrow(partial(_search_shards, window), _STRETCH)
-    intervals = _per_document(matches, F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("intervals"))
+    matches = shards.mapInArrow(partial(_search_shards, window), _STRETCH).withColumn("place", F.explode("places"))
+    intervals = _per_document(matches, F.collect_set("place").alias("intervals"))
     matched = _with_summary(texts, intervals, "left").select("key", "text", "intervals")
     return matched.mapInArrow(_remove_intervals, _CLEANED).withColumnRenamed("key", key)
 
@@ -119,11 +120,15 @@ def _list_anchors(window: int, batches: Batches) -> Batches:
         held = np.sort(owners << 32 | numbers)
         owners, numbers = np.divmod(held[np.diff(held, prepend=-1) != 0], 1 << 32)
         crowds = np.bincount(numbers, minlength=len(anchors)) >= CROWD_IN_BATCH
-        salt = ((rows["key"].to_numpy() ^ rows["fingerprint"].to_numpy()).sum() | 1) << ANCHOR_BITS
+        salt = (_row_hashes(rows).sum() | 1) << ANCHOR_BITS
         yield pa.record_batch({**_identities(rows, owners), "salted": (anchors | crowds * salt)[numbers]})
         yield pa.record_batch({**_identities(rows, pa.nulls(crowds.sum(), pa.int64())), "salted": anchors[crowds]})
 
 
+def _row_hashes(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["key"].to_numpy() ^ rows["fingerprint"].to_numpy()
+
+
 def _identities(rows: pa.RecordBatch, chosen: np.ndarray | pa.Array) -> dict[str, pa.Array]:
     return {name: rows[name].take(chosen) for name in ("key", "fingerprint")}
 
@@ -132,7 +137,7 @@ def _shared_pieces(window: int, batches: Batches) -> Batches:
     """Give the pieces that have to travel, and the matches among the pieces of crowded anchors."""
     for rows, words in _in_words(batches):
         pieces = cut_pieces(words.hashes(), words.offsets, window)
-        documents = rows.append_column("start", pa.repeat(0, len(rows)))
+        documents = rows.append_column("places", pa.repeat([0], len(rows)))
         ordinary, crowded = (
             _stretches(documents, words, pieces.take(np.asarray(pc.is_in(pieces.anchors, rows[kind].flatten()))))
             for kind in ("ordinary", "crowded")
@@ -178,18 +183,31 @@ def _matches(shard: pa.RecordBatch, words: Words, lengths: np.ndarray, window: i
     starts = np.flatnonzero((lengths >= window) & (np.diff(lengths, prepend=0) >= 0))
     found = _stretches(shard, words, Pieces(starts, starts, lengths[starts]), with_words=False)
     # A match needs no shard. Where it has to pass through their shuffle, any even spread will do.
-    return found.set_column(0, "route", pc.bit_wise_xor(found["fingerprint"], found["route"]))
+    return found.set_column(0, "route", pa.array(_row_hashes(found)))
 
 
 def _stretches(rows: pa.RecordBatch, words: Words, pieces: Pieces, with_words: bool = True) -> pa.RecordBatch:
-    """Make rows of ``pieces`` of ``words``, whose texts each begin at the word ``start`` of a document."""
+    """Place ``pieces`` of the ``words`` of ``rows`` in their documents. A document's equal pieces share a row."""
     owners = np.searchsorted(words.offsets, pieces.starts, "right") - 1
-    starts = rows["start"].to_numpy()[owners] + pieces.starts - words.offsets[owners]
-    texts = pa.nulls(len(starts), pa.string())
+    texts, groups = pa.nulls(len(owners), pa.string()), dense_ids(_row_hashes(rows))[owners]
     if with_words:
         texts = words.joined(ranges(pieces.starts, pieces.sizes), offsets_of(pieces.sizes))
-    places = {"start": starts, "end": starts + pieces.sizes}
-    return pa.record_batch({"route": pieces.anchors, **_identities(rows, owners), **places, "words": texts})
+        groups = groups << 32 | dense_ids(texts)
+    order = np.argsort(groups, kind="stable")
+    pieces, owners, firsts = pieces.take(order), owners[order], np.flatnonzero(np.diff(groups[order], prepend=-1))
+
+    origins = rows["places"].take(owners)
+    copies = origins.value_lengths().to_numpy()
+    starts = (origins.flatten().to_numpy() >> 32) + np.repeat(pieces.starts - words.offsets[owners], copies)
+    places = starts << 32 | starts + np.repeat(pieces.sizes, copies)
+    return pa.record_batch(
+        {
+            "route": pieces.anchors[firsts],
+            **_identities(rows, owners[firsts]),
+            "places": list_array(np.append(offsets_of(copies)[firsts], len(places)), places),
+            "words": texts.take(order[firsts]),
+        }
+    )
 
 
 def _remove_intervals(batches: Batches) -> Batches:
