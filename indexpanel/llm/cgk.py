@@ -19,11 +19,11 @@ import pyarrow as pa
 from indexpanel.llm.arrays import list_array, offsets_of
 
 # Passages from one of these lengths up to the next share a window width. Longer ones have to be cut into pieces.
-_BAND_EDGES = (1, 2, 3, 4, 5, 7, 10, 15, 20, 25, 30, 40, 50)
+_BAND_EDGES = (1, 2, 3, 4, 5, 7, 10, 15, 20, 25, 30, 40)
 LONGEST_PASSAGE = _BAND_EDGES[-1] - 1
 
-_KEYS_PER_WALK = 8
-_SAMPLES_PER_KEY = 3
+# With fewer samples, common words alone would make a window collide with some passage of a large benchmark.
+_KEYS_PER_WALK, _SAMPLES_PER_KEY = 4, 4
 _WALKS_PER_TRIAL = 2
 _CELLS_AT_ONCE = 1 << 20
 
@@ -60,7 +60,7 @@ class Walks(NamedTuple):
 
     @staticmethod
     def draw(random: np.random.Generator, walks: int, width: int) -> Walks:
-        """A walk takes two steps per symbol on average. Each key samples its beginning, middle and end."""
+        """A walk takes two steps per symbol on average. A key's samples are spread evenly over it."""
         steps, shape = 2 * width, (walks, _KEYS_PER_WALK, _SAMPLES_PER_KEY)
         samples = (np.arange(_SAMPLES_PER_KEY) + random.random(shape)) * steps / _SAMPLES_PER_KEY
         return Walks(_odd_numbers(random, (walks, steps)), samples.astype(int), _odd_numbers(random, shape))

@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexpanel.llm.arrays import dense_ids, gathered, offsets_of, owners_of, run_hashes, slices_within
+from indexpanel.llm.arrays import dense_ids, gathered, owners_of, run_hashes, slices_within
 from indexpanel.llm.cgk import LONGEST_PASSAGE, Band, Sequences, allowed_edits, bands_for
 from indexpanel.llm.sieve import Sieve
-from indexpanel.operators.joins import join_summary
+from indexpanel.operators.joins import broadcast_if_small, join_summary
 from indexpanel.runtime import materialise, run_together
 
 # A probe tells its place in the text only as one of the stretches of this many words.
@@ -79,7 +79,7 @@ class Prober(NamedTuple):
 
 
 class PassageIndex(NamedTuple):
-    """``entries`` has ``size`` rows with a ``key``, its ``item``, and the ``offset`` of the words that it stands for."""
+    """``entries`` has ``size`` rows with a ``key``, its ``item``, and the ``offset`` of its words in that."""
 
     entries: DataFrame
     size: int
@@ -97,7 +97,7 @@ def index_passages(items: DataFrame, max_edit_share: float, recall: float, seed:
     entries = materialise(pieces.mapInArrow(partial(_file_pieces, bands), _ENTRY))
     crowded = materialise(entries.groupBy("key").count().where(F.col("count") > CROWDED_BUCKET).select("key"))
     if has_crowds := crowded.count() > 0:
-        entries = materialise(_refined(entries, crowded, pieces, max_edit_share))
+        entries = materialise(_refined(entries, broadcast_if_small(crowded), pieces, max_edit_share))
     size = entries.count()
     runs = pieces.mapInArrow(_short_runs, "hash bigint")
     keys = entries.select("key").union(crowded.select(F.bitwise_not("key")))
