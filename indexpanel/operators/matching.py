@@ -17,7 +17,7 @@ from indexpanel.operators.joins import join_summary
 EVIDENCE = ("same_words", "same_code", "same_stem", "one_letter_off")
 
 # A qualifier follows a comma, an opening bracket or a dash between spaces: "Korea, Republic of", "Ruritania (north)".
-_QUALIFIER = r"(?s)(?:,|\(|\[|\s\p{Pd}\s).*"
+QUALIFIER = r"(?s)(?:,|\(|\[|\s\p{Pd}\s).*"
 
 # Short names differ in one letter without being related, like Iran and Iraq.
 SHORTEST_MISSPELLING = 8
@@ -82,7 +82,8 @@ def _key(evidence: str, key: Column) -> Column:
     return F.struct(F.lit(EVIDENCE.index(evidence)).alias("strength"), key.alias("key"))
 
 
-def _letters(name: Column) -> Column:
+def letters(name: Column) -> Column:
+    """Keep a name's letters and digits, without case and accents."""
     plain = F.translate(F.lower(name), "".join(_ACCENTED), "".join(_UNACCENTED))
     return F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "")
 
@@ -95,5 +96,5 @@ def _name_keys(shortest: int) -> Column:
         shorter = F.transform(cuts, lambda at: _key("one_letter_off", F.overlay(stem, F.lit(""), at + 1, 1)))
         return F.array_append(shorter, _key("same_stem", stem))
 
-    stem = _letters(F.regexp_replace("name", _QUALIFIER, ""))
-    return F.array_append(F.flatten(F.transform(F.array(stem), stem_keys)), _key("same_words", _letters(F.col("name"))))
+    stem = letters(F.regexp_replace("name", QUALIFIER, ""))
+    return F.array_append(F.flatten(F.transform(F.array(stem), stem_keys)), _key("same_words", letters(F.col("name"))))

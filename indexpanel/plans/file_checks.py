@@ -1,4 +1,4 @@
-"""Checks on the landed files, to run before a build."""
+"""Checks on the landed files and on typed names, to run before a build."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.numbers import index_on
 from indexpanel.functions.periods import quarter
-from indexpanel.operators.joins import join_summary
+from indexpanel.operators.joins import join_measured, join_summary
+from indexpanel.operators.linking import link_names
 from indexpanel.operators.matching import SHORTEST_MISSPELLING, suggest_labels
 from indexpanel.runtime import materialise
 from indexpanel.sources import labelled, releases, workbooks
@@ -93,3 +94,15 @@ def suggest_area_matches(spark: SparkSession, data_dir: str, *, shortest: int =
     return suggest_labels(materialise(usage), load(spark, data_dir, "area_codes"), shortest).withColumnsRenamed(
         {"name": "area", "uses": "record_count", "label": "suggested_country"}
     )
+
+
+def link_typed_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link every hand-kept record to the country that its typed area name means, so that it can join the panels.
+
+    ``status`` is ``linked``, with the ``country`` and the ``edits`` that it took. Or it is ``ambiguous``, ``unknown``
+    or ``blank``, and the record is left to a person. Each distinct name is looked up once.
+    """
+    records = load(spark, data_dir, "typed_areas").withColumn("name", F.coalesce("area", F.lit("")))
+    links = link_names(materialise(records.select("name").distinct()), load(spark, data_dir, "area_codes"))
+    linked = join_measured(records, links, ["name"])
+    return linked.select("record_id", "area", "status", F.col("label").alias("country"), "edits")

@@ -38,6 +38,7 @@ SCHEMAS = {
         "quarter double, country string, industry string, section_letter string, hours double, nominal_gva double, "
         "real_gva double"
     ),
+    "typed_areas": "record_id bigint, area string",
 }
 
 # Jobs rely on all other columns being filled, and on these identifiers being unique.
@@ -51,6 +52,7 @@ OPTIONAL_COLUMNS = {
     "labelled_files": ("content",),
     "workbook_files": ("content",),
     "industry_levels": ("hours", "nominal_gva", "real_gva"),
+    "typed_areas": ("area",),
 }
 UNIQUE_COLUMNS = {
     "selections": "selection_id",
@@ -60,6 +62,7 @@ UNIQUE_COLUMNS = {
     "area_codes": "code",
     "industry_codes": "code",
     "label_rules": "rule_no",
+    "typed_areas": "record_id",
 }
 
 

@@ -6,6 +6,7 @@ import csv
 import functools
 import io
 import re
+import unicodedata
 import zipfile
 from collections import defaultdict
 from xml.dom import minidom
@@ -343,6 +344,41 @@ def benchmark_to_annual(data_dir):
                 yield country, label(at), points[at], ratio, points[at] * ratio, at // 4 in targets
 
 
+def _slips(one: str, other: str) -> int:
+    costs = list(range(len(other) + 1))
+    for done, letter in enumerate(one, 1):
+        before, costs = costs, [done]
+        for at, theirs in enumerate(other):
+            costs.append(min(before[at] + (letter != theirs), before[at + 1] + 1, costs[-1] + 1))
+    shorter = [{text[:at] + text[at + 1 :] for at in range(len(text))} for text in (one, other)]
+    return 1 if costs[-1] == 2 and shorter[0] & shorter[1] else costs[-1]
+
+
+def link_typed_areas(data_dir):
+    def letters(name: str) -> str:
+        return "".join(filter(str.isalnum, unicodedata.normalize("NFD", name.lower())))
+
+    known = {(letters(row[column]), row["label"]) for row in read(data_dir, "area_codes") for column in row}
+
+    @functools.cache
+    def link(name: str) -> tuple:
+        versions = [name, re.sub(r"[(\[][^(\[]*\Z", "", name), re.split(r"[,(\[]|\s[-–—]\s", name)[0]]
+        readings = {letters(each) for text in versions for each in (text, re.sub(r"(?i)^\s*the\s+", "", text))} - {""}
+        close = sorted(
+            (edits, -len(spelling), country)
+            for reading in readings
+            for spelling, country in known
+            if abs(len(reading) - len(spelling)) <= 2 and len(set(reading) ^ set(spelling)) <= 4
+            if (edits := _slips(reading, spelling)) <= (len(spelling) >= 5) + (len(spelling) >= 9)
+        )
+        if not close:
+            return "unknown" if readings else "blank", None, None
+        tied = {country for *rank, country in close if tuple(rank) == close[0][:2]}
+        return ("linked", *tied, close[0][0]) if len(tied) == 1 else ("ambiguous", None, close[0][0])
+
+    return [(row["record_id"], row["area"], *link(row["area"] or "")) for row in read(data_dir, "typed_areas")]
+
+
 def best_split(figures: list, shortest: int = 12, penalty: float = 2) -> tuple[int, ...]:
     """The ends of the segments. With fractions for figures, costs are exact and ties are real ones."""
     charge = type(figures[0])(penalty * np.log(len(figures)) * max(np.var(figures), 1e-6))
@@ -402,6 +438,7 @@ BRUTE_FORCE = {
         gdp_growth_table,
         validate_input_tables,
         validate_landed_files,
+        link_typed_areas,
         build_quarterly_panel,
         diff_rebuilt_panel,
         release_report,

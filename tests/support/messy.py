@@ -264,6 +264,16 @@ def _unadjusted(mess: _Mess, tables: Tables) -> None:
         tables.add(table, *mess.with_repeats(rows, "obs_value"))
 
 
+def _typed_areas(mess: _Mess, tables: Tables) -> None:
+    names = [None, " ", "?"]
+    for _ in range(300):
+        typed = list(mess.choice([*COUNTRIES, "United Kingdom", "Germany (until 1990 former territory)"]))
+        for at in (mess.randrange(len(typed) + 1) for _ in range(mess.randrange(4))):
+            typed[at : at + 2] = mess.choice([typed[at : at + 2][::-1], typed[at : at + 1], ["x", *typed[at : at + 2]]])
+        names.append(mess.choice(["{}", "{}", "The {}", "{} (estimate)", " {}*"]).format("".join(typed)))
+    tables.add("typed_areas", *[{"record_id": number, "area": name} for number, name in enumerate(names)])
+
+
 def fill(tables: Tables, seed: int) -> Tables:
     mess = _Mess(seed)
     _panels(mess, tables)
@@ -280,6 +290,7 @@ def fill(tables: Tables, seed: int) -> Tables:
     tables.add("workbook_files", *_files(mess, kinds, _workbook, broken, 60))
     _industry_levels(mess, tables)
     _unadjusted(mess, tables)
+    _typed_areas(mess, tables)
     # Some seeds leave no newest file that is readable and covers the base year or the anchor quarter.
     tables.add("release_files", landed(1000, "per_hour", productivity_release("2007 Q1", [80, 90]), "Soundland"))
     sound = workbook({"Table_23": {5: ["SIC 2007 section", "A to T", "C"], 8: ["2020 Q1", 80, 90]}})

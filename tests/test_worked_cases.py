@@ -190,3 +190,20 @@ def test_a_pure_season_is_taken_out_and_a_short_series_is_left_unadjusted(tables
     tables.add("coded_gva", gva("2020 Q2", 7.0, "2023-01-01", s_adj="NSA"), gva("2020 Q1", 5.0, s_adj="NSA", geo="BB"))
     adjusted = [("AA", at, value / 100, 100.0, 99.0 if at == "2020 Q1" else None) for at, value in values.items()]
     expect("seasonally_adjust", "geo quarter factor adjusted published", *adjusted, ("BB", "2020 Q1", None, None, None))
+
+
+def test_typed_names_are_linked_unless_that_would_be_a_guess(tables, expect):
+    labels = {"UK": "UK", "United Kingdom": "UK", "MA": "Malda", "MO": "Molda", "ML": "Molda, Lower"}
+    links = {
+        "u.k.": ("linked", "UK", 0),
+        "The Untied Kingdom (estimate)": ("linked", "UK", 1),
+        "nited Kingdon": ("linked", "UK", 2),
+        "MOLDÁ, lower": ("linked", "Molda, Lower", 0),
+        "Molda, Free State of": ("linked", "Molda", 0),
+        "Mulda": ("ambiguous", None, 1),
+        "US": ("unknown", None, None),
+        None: ("blank", None, None),
+    }
+    tables.add("area_codes", *[{"code": code, "label": label} for code, label in labels.items()])
+    tables.add("typed_areas", *[{"record_id": number, "area": area} for number, area in enumerate(links)])
+    expect("link_typed_areas", "area status country edits", *[(area, *link) for area, link in links.items()])
