@@ -37,7 +37,8 @@ def without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]
     """Drop the parts of the page, but for wrappers of all of it. Of an article's header, headings and prose stay."""
     _forget_anchors(blocks)
     wrappers = _wrappers(elements, blocks)
-    dropped, in_article, in_title = set(), set(), set()
+    in_article = {block.container for block in blocks if block.element.tag == "h1"} - {elements[0]}
+    dropped, in_title = set(), set()
     for element in elements[1:]:
         outer, words = element.parent.block, element.naming.words
         if outer in in_article or element.tag in ("article", "main") or not words.isdisjoint(_POST_WORDS):
@@ -69,15 +70,16 @@ def threads(elements: list[Element], blocks: list[Block]) -> list[list[Element]]
 
 
 def _forget_anchors(blocks: list[Block]) -> None:
-    """Where the ids of sections just repeat their headings, they are targets for links and no names."""
+    """An id that repeats a heading is a target for links and no name. For a section, a sibling's must do so too."""
     anchored = defaultdict(list)
     for heading, text, *_ in blocks:
         for element in (heading, heading.parent.block) if heading.tag in HEADINGS else ():
             if element.id and name_words(element.id) == name_words(text):
                 anchored[element.parent.block, element.tag].append(element)
-    for row in anchored.values():
-        for element in row if not all(each.naming.clutter for each in row) else ():
-            element.naming = weigh_names(element.classes)
+    for (_, tag), row in anchored.items():
+        if tag in HEADINGS or not all(element.naming.clutter for element in row):
+            for element in row:
+                element.naming = weigh_names(element.classes)
 
 
 def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
@@ -160,5 +162,6 @@ def _byline(post: Element, first: Block, last: Block) -> Block | None:
 
 
 def _are_counted(bylines: tuple[Block, ...]) -> bool:
-    """Tell labels such as "Step 1" and "Step 2" from signatures."""
-    return not any(each.has_credit for each in bylines) and len({re.sub(r"\d", "", each.text) for each in bylines}) == 1
+    """Tell labels such as "Step 1" and "Step 2", or years, from signatures."""
+    counts = (re.fullmatch(rf"(\w+ )?{number}\W*|\d+", each.text) for number, each in enumerate(bylines, 1))
+    return all(counts) and not any(each.has_credit for each in bylines)

@@ -130,17 +130,24 @@ class _Scores(Tally):
 
     def article(self) -> list[Block]:
         """Give the blocks of the chosen containers. A list of links stays only if there is prose before and after."""
-        kept, listed = self._containers(), set()
+        kept, menus = self._containers(), set()
         for element in self.elements[1:]:
-            outer, is_links = element.parent.block, self.link_density(element) > _MENU_LINK_DENSITY
-            is_reply = outer in self.story and element not in self.story
-            if outer in kept and not is_reply and not (is_links and element.tag == "div" and outer not in listed):
+            outer = element.parent.block
+            if outer in kept and (element in self.story or outer not in self.story):
                 kept.add(element)
-            if element in kept and (outer in listed or (is_links and element.tag in ("ol", "section", "ul"))):
-                listed.add(element)
+            if element in kept and (outer in menus or self._is_menu(element)):
+                menus.add(element)
         blocks = [block for block in self.blocks if block.element in kept]
-        prose = [block.number for block in blocks if listed and block.is_prose and block.element not in listed] or [0]
-        return [block for block in blocks if block.element not in listed or prose[0] < block.number < prose[-1]]
+        if not menus:
+            return blocks
+        prose = [each.number for each in blocks if (each.is_prose or each.is_sentence) and each.element not in menus]
+        inside = range(prose[0], prose[-1]) if prose else ()
+        boxes = menus - within(self.elements, [each for each in menus if each.tag == "li" or each.tag in HEADINGS])
+        return [block for block in blocks if block.element not in (boxes if block.number in inside else menus)]
+
+    def _is_menu(self, element: Element) -> bool:
+        """Tell a list or box of links. A paragraph or a part of a table may well be all link."""
+        return element.tag in ("div", "ol", "section", "ul") and self.link_density(element) > _MENU_LINK_DENSITY
 
     def _weights(self) -> dict[Element, float]:
         """Give the share of its points that text earns, by the worst of the names and threads around it."""
@@ -158,7 +165,8 @@ class _Scores(Tally):
         """Choose the best container, widened to the whole that it is part of, and its fitting siblings."""
         top = max(self.points, key=self.score)
         best = next((element for element in _ancestry(top) if element.tag == "article"), top)
-        if not best.is_named_article and self.link_density(best) > _MENU_LINK_DENSITY:
+        has_article = best.is_named_article or any(block.is_prose for block in self._blocks_in(best))
+        if not has_article and self.link_density(best) > _MENU_LINK_DENSITY:
             return set()
         while best.parent and best.tag != "article" and self._is_part(best):
             best = best.parent.block
@@ -180,7 +188,7 @@ class _Scores(Tally):
     def _continues(self, best: Element, has_title: bool, sibling: Element, needed: float) -> bool:
         """Tell if a sibling has the title, points enough, or is plain prose that doesn't stand above the title."""
         if self.link_density(sibling) > PROSE_LINK_DENSITY:
-            return sibling.tag in ("ol", "ul") and self.link_density(sibling) > _MENU_LINK_DENSITY
+            return sibling.tag in ("ol", "ul") and self._is_menu(sibling)
         blocks, has_points = self._blocks_in(sibling), self.longest_run[sibling] >= needed
         if all(block.element.tag == "h1" for block in blocks):
             return not has_title
@@ -190,6 +198,7 @@ class _Scores(Tally):
             return has_points
         is_twin = bool(best.classes) and (sibling.tag, sibling.classes) == (best.tag, best.classes)
         is_loose = not has_title and (sibling.tag in PARAGRAPHS or sibling.tag in STRUCTURES)
-        is_prose = len({block.container for block in blocks}) == 1 and any(block.is_prose for block in blocks)
+        has_paragraph = any(block.is_prose and block.element.tag in PARAGRAPHS for block in blocks)
+        is_prose = has_paragraph and len({block.container for block in blocks}) == 1
         is_in_place = not has_title or self.spans[sibling].start > self.spans[best].start
         return has_points or is_twin or is_loose or sibling.is_named_article or (is_prose and is_in_place)

@@ -60,7 +60,8 @@ class Element:
         self.is_clutter = tag in _CLUTTER_TAGS or attributes.get("role") in _CLUTTER_ROLES
         self.in_link = tag == "a" and "href" in attributes
         self.in_credit = self.in_link or tag in ("cite", "time")
-        self.in_widget = self.block is not self and self.naming.clutter == 1
+        self.in_code = tag == "code" or bool(parent and parent.in_code)
+        self.in_widget = self.block is not self and self.naming.clutter == 1 and not self.in_code
         self.is_hidden = tag in _UNSHOWN or "hidden" in attributes or _hides(attributes.get("style"))
         if parent:
             self.in_link |= parent.in_link

@@ -16,6 +16,7 @@ from tests.support.brute_force import read
 PAGES = pa.schema([("page_id", pa.int64()), ("html", pa.string())])
 ONE, TWO, OTHER = (f"{word} paragraph, which runs on, and on, for long enough to be prose." for word in "ABX")
 LINKS = "<ul>" + '<li><a href="/">Somewhere else, entirely, on this site</a>' * 6 + "</ul>"
+LINK_LINES = ["Somewhere else, entirely, on this site"] * 6
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 SUBTITLED, LONG = BODY.replace("h1", "h2"), " ".join([OTHER] * 6)
 THREAD = f"<div><a href=/reader>A reader</a><p>{LONG}</p></div>" * 8
@@ -60,6 +61,10 @@ LAYOUTS = {
         f"<div><h1>Title</h1><div class=informed-consent><p>{ONE}</div><p class=notice-period>Short.<p>{TWO}</div>"
     ),
     "heading named for its subject": f"<article><h1>Title</h1><p>{ONE}<h2 id=related-work>Short.</h2><p>{TWO}",
+    "heading with an anchor": f"<article><h1>Title</h1><p>{ONE}<h2 id=short class=section-header>Short.</h2><p>{TWO}",
+    "header of a section": f"<div><h1>Title</h1><p>{ONE}<div class=section-header><h2>Short.</h2></div><p>{TWO}</div>",
+    "unnamed footer": f"<div>{BODY}</div><div>{OTHER}</div>",
+    "comments by one reader": f"<article>{BODY}<h2>Kommentare</h2>{f'<div><b>Leser</b><p>{OTHER}</div>' * 3}",
     "post named for its subject": f"{LINKS}<div class='post social-policy'>{SUBTITLED}</div>",
     "post in a category": f"<div class='post advertising'>{SUBTITLED}</div><div class=advertising>{OTHER}</div>",
     "lead in the header": f"<article><header><h1>Title</h1>By X<p>{ONE}</p></header><p>Short.<p>{TWO}</article>",
@@ -99,7 +104,9 @@ def test_signed_parts_of_the_article_itself_are_kept(page):
     [
         ("<p>The <span class=share-price>42.10</span> figure <b class=ad>rose</b>", ["The 42.10 figure rose"]),
         ("<table><tr><td class=share-price>42.10<td><span class=notice>Late</span></table>", ["42.10", "Late"]),
-        (f"{LINKS}<p>{TWO}", [*["Somewhere else, entirely, on this site"] * 6, TWO]),
+        (f"{LINKS}<p>{TWO}", [*LINK_LINES, TWO]),
+        (f"<div>{LINKS}</div><div><a href=/>Buy</a></div><p>End.", [*LINK_LINES, "End."]),
+        (f"<h2 id=navigation>Navigation</h2><p>{TWO}", ["Navigation", TWO]),
         (
             "".join(f"<section id={name.lower()}><h2>{name}</h2><p>{TWO}</section>" for name in ("Bread", "Cookies")),
             ["Bread", TWO, "Cookies", TWO],
@@ -110,7 +117,7 @@ def test_signed_parts_of_the_article_itself_are_kept(page):
         ),
         (f"{SIGNED}<p>{TWO}", ["Anna", OTHER, "Bernd K.", OTHER, "Cem, 3. Mai", OTHER, TWO]),
     ],
-    ids=["named words", "named cells", "linked sources", "ids that repeat headings", "steps", "voices quoted"],
+    ids=["named words", "named cells", "sources", "boxed sources", "anchor", "anchored sections", "steps", "voices"],
 )
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_parts_of_an_article_that_look_like_clutter_are_kept(tag, part, lines):
