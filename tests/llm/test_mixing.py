@@ -1,9 +1,12 @@
 """Targets, and the rounding that meets them."""
 
+import math
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from indexpanel.llm import queries
 from indexpanel.llm.mixing import Recipe, mix_sources, plan_mix
@@ -49,6 +52,51 @@ def test_a_deep_tree_misses_by_half_a_document_at_most_and_repeats_itself(spark)
     assert records(plan_mix(documents.repartition(3), recipe)) == found
 
 
+def _hash(*values: bytes) -> int:
+    """Spark's xxhash64 of several values, unsigned."""
+    seed = 42
+    for value in values:
+        seed = xxhash.xxh64_intdigest(value, seed)
+    return seed
+
+
+def _extra_copies(source: str | None, sizes: dict, chance: float, group_size: int) -> set:
+    """Round one source's documents by plain meetings, with the operator's draws and seating."""
+    name = b"null" if source is None else f"+{source}".encode()
+    draws = {key: _hash(bytes(4), *([] if key is None else [struct.pack("<q", key)])) for key in sizes}
+    seat = {key: draw - (draw >> 63 << 64) for key, draw in draws.items()}
+    full = {key: size * 10**6 for key, size in sizes.items() if size and chance}
+    mass = {key: math.floor(full[key] * chance + 0.5) for key in full}
+    table = {key: seat[key] % math.ceil(len(sizes) / group_size) for key in full}
+    for level in range(1, 9):
+        waiting = {}
+        for key in sorted(table, key=lambda each: (full[each], seat[each]), reverse=True):
+            host = waiting.setdefault(table[key], key)
+            if host != key:
+                gain, loss = min(full[host] - mass[host], mass[key]), min(mass[host], full[key] - mass[key])
+                draw = (_hash(name, struct.pack("<q", seat[key]), struct.pack("<i", level)) >> 11) / 2**53
+                moved = gain if draw * (gain + loss) < loss else -loss
+                mass[host], mass[key] = mass[host] + moved, mass[key] - moved
+                waiting[table[key]] = key if mass[host] in (0, full[host]) else host
+        table = {key: number // group_size for number, key in waiting.items()}
+    return {key for key in full if 2 * mass[key] >= full[key]}
+
+
+def test_copies_are_those_of_plain_meetings_in_pairs(spark):
+    random = np.random.default_rng(1)
+    texts = [*("w " * size for size in random.integers(0, 6, 150)), *ODD_TEXTS]
+    rows = [(at or None, text, None, ["a", "a", "a", "b", None][at % 5]) for at, text in enumerate(texts)]
+    sizes, expected = defaultdict(dict), {}
+    for key, text, _, source in rows:
+        sizes[source][key] = len(words_of(text))
+    for source, target in _targets({name: sum(own.values()) for name, own in sizes.items()}, share=1.1).items():
+        whole, chance = divmod(target / sum(sizes[source].values()), 1)
+        extra = _extra_copies(source, sizes[source], chance, group_size=4)
+        expected |= {key: whole + (key in extra) for key in sizes[source]}
+    plan = plan_mix(frame(spark, rows), Recipe((3, 1, 2), total_share=1.1, group_size=4))
+    assert dict(rows_of(plan, "doc_id", "copies")) == expected
+
+
 def test_long_and_short_documents_have_the_same_chance(spark):
     documents = frame(spark, [(at, "w " * (1, 30)[at % 2], None, "only") for at in range(8000)])
     copies = np.array([row["copies"] for row in records(plan_mix(documents, Recipe([1], total_share=0.3)))])

@@ -1,14 +1,16 @@
 """The classifier learns from its sample alone and carries over to new texts. The junk is made up for the test."""
 
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from indexpanel.llm import queries
 from indexpanel.llm.quality_model import Features, Training, fit_quality_model, score_quality, training_sample
-from tests.llm.support import ODD_TEXTS, Prose, corpus, frame, records, with_clashes
+from tests.llm.support import ODD_TEXTS, Prose, corpus, frame, records, with_clashes, words_of
 from tests.support.brute_force import read
 
 LABELS = pa.schema([("doc_id", pa.int64()), ("quality", pa.int32())])
@@ -27,6 +29,45 @@ def test_scoring_averages_the_same_features_as_training():
     assert features.means(values)[2] == Features(pa.array(["é😀 x"]), 1000).means(values)[0]
 
 
+def _plain_features(text: str | None, buckets: int) -> np.ndarray:
+    """The share of each bucket among a text's words, pairs of words, and runs of three and four characters."""
+    odd, hashes, previous, counts = 0x9E3779B97F4A7C15, [], 0, np.zeros(buckets)
+    for word in words_of(text):
+        own, points = xxhash.xxh3_64_intdigest(word.encode()), [*map(ord, f" {word} ")]
+        runs = [points[at : at + size] for size in (3, 4) for at in range(len(points) - size + 1)]
+        hashes += [own, 1 if previous == own else (previous * odd + own) * odd]
+        hashes += [reduce(lambda total, point: total * odd + point, run) for run in runs]
+        previous = own
+    for value in (each % 2**64 for each in hashes):
+        mixed = (value ^ value >> 32) * odd % 2**64
+        counts[((mixed ^ mixed >> 29) >> 32) * buckets >> 32] += 1
+    return counts / max(len(hashes), 1)
+
+
+def test_scores_equal_those_of_plain_features_and_dense_gradient_descent(spark):
+    texts, training = [*_examples(Prose(2), 12), *ODD_TEXTS, "twice", "twice"], Training(buckets=500, epochs=3)
+    documents, labels = corpus(spark, texts), frame(spark, [(at, at % 2) for at in range(4, len(texts))], LABELS)
+    examples = records(training_sample(documents, labels, training, "doc_id", "text", "quality"), "draw")
+    assert {(row["text"], row["label"]) for row in examples} == {(x or "", at % 2) for at, x in enumerate(texts[4:])}
+
+    random = np.random.default_rng(0)
+    table, layer, bias = np.zeros((500, 8)), random.normal(0, 8**-0.5, (8, 2)), np.zeros(2)
+
+    def chances(shares: np.ndarray) -> np.ndarray:
+        odds = np.exp(shares @ table @ layer + bias)
+        return odds / odds.sum()
+
+    order = [examples[at] for _ in range(3) for at in random.permutation(len(examples))]
+    for step, example in enumerate(order):
+        shares = _plain_features(example["text"], 500)
+        error = (np.eye(2)[example["label"]] - chances(shares)) * 0.1 * (1 - step / len(order))
+        moves = np.outer(shares, layer @ error) / (shares @ shares or 1), np.outer(shares @ table, error)
+        table, layer, bias = table + moves[0], layer + moves[1], bias + error
+    scored = records(score_quality(documents, fit_quality_model(documents, labels, training)))
+    expected = [chances(_plain_features(text, 500))[1] for text in texts]
+    assert [row["quality_score"] for row in scored] == pytest.approx(expected, abs=1e-5)
+
+
 def test_new_words_and_odd_rows(spark):
     prose = Prose(0)
     documents = with_clashes(corpus(spark, [*_examples(prose, 200), None]), "label", "key", "quality", "draw")
