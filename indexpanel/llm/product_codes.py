@@ -59,7 +59,8 @@ def train_codebooks(
     empty table gives none. Other columns are ignored.
 
     A vector is left out if it is null, or has a null or non-finite component. The commonest length that divides into
-    the parts, of ties the shortest, is the dimension, and vectors of any other length are left out too.
+    the parts, of ties the shortest, is the dimension, and vectors of any other length are left out too. Components so
+    large that squared distances exceed 64 bits are an error, which a smaller ``scale`` avoids.
     """
     size = F.size("vector")
     rows = vectors.select(F.col(key).alias("key"), F.col(vector).alias("vector"))
