@@ -146,8 +146,13 @@ class _Scores(Tally):
         return [block for block in blocks if block.element not in (boxes if block.number in inside else menus)]
 
     def _is_menu(self, element: Element) -> bool:
-        """Tell a list or box of links. A paragraph or a part of a table may well be all link."""
-        return element.tag in ("div", "ol", "section", "ul") and self.link_density(element) > _MENU_LINK_DENSITY
+        """Tell a list of links, or a box of them without prose. A paragraph or a table may well be all link."""
+        if self.link_density(element) <= _MENU_LINK_DENSITY:
+            return False
+        return element.tag in ("ol", "ul") or (element.tag in ("div", "section") and not self._has_prose(element))
+
+    def _has_prose(self, element: Element) -> bool:
+        return any(block.is_prose for block in self._blocks_in(element))
 
     def _weights(self) -> dict[Element, float]:
         """Give the share of its points that text earns, by the worst of the names and threads around it."""
@@ -165,8 +170,7 @@ class _Scores(Tally):
         """Choose the best container, widened to the whole that it is part of, and its fitting siblings."""
         top = max(self.points, key=self.score)
         best = next((element for element in _ancestry(top) if element.tag == "article"), top)
-        has_article = best.is_named_article or any(block.is_prose for block in self._blocks_in(best))
-        if not has_article and self.link_density(best) > _MENU_LINK_DENSITY:
+        if self.link_density(best) > _MENU_LINK_DENSITY and not (best.is_named_article or self._has_prose(best)):
             return set()
         while best.parent and best.tag != "article" and self._is_part(best):
             best = best.parent.block

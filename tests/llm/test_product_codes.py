@@ -62,7 +62,8 @@ def test_assignments_and_sums_are_exact_despite_ties(points, entries, leaf_point
 def test_clustered_points_are_mostly_assigned_by_whole_nodes():
     random = np.random.default_rng(0)
     centres = random.integers(-4000, 4000, (16, 8))
-    found = assign(Tree.over(centres[random.integers(16, size=20_000)] + random.integers(50, size=(20_000, 8))), centres)
+    points = centres[random.integers(16, size=20_000)] + random.integers(50, size=(20_000, 8))
+    found = assign(Tree.over(points), centres)
     assert len(found.points) < 2000 and len(found.nodes) < 500
 
 
