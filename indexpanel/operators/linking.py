@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indexpanel.functions.columns import evaluated_once
 from indexpanel.operators.joins import join_summary
 from indexpanel.operators.matching import QUALIFIER, letters
+from indexpanel.runtime import shuffle_partitions
 
 # A known spelling may be missed by one edit from the first of these lengths on, and by two from the second.
 EDIT_LENGTHS = (5, 9)
@@ -34,10 +36,9 @@ def link_names(names: DataFrame, code_list: DataFrame) -> DataFrame:
         F.min("label").alias("first"), F.max("label").alias("last")
     )
     typed = names.select("name", F.explode(_readings(F.col("name"))).alias("typed"))
-    keyed = (side.withColumn("key", F.explode(_keys(name))) for side, name in ((typed, "typed"), (known, "known")))
     allowed = sum((F.length("known") >= length).cast("int") for length in EDIT_LENGTHS)
-    met = join_summary(*keyed, ["key"]).drop("key").distinct()
-    close = met.withColumn("edits", _edits("typed", "known")).where(F.col("edits") <= allowed)
+    met = join_summary(_with_keys(typed, "typed"), _with_keys(known, "known"), ["key"]).drop("key").distinct()
+    close = met.withColumn("edits", evaluated_once(_edits("typed", "known"))).where(F.col("edits") <= allowed)
 
     # Of the best candidates, the least struct has the first label and the greatest, negated, the last.
     best = close.groupBy("name").agg(
@@ -61,12 +62,13 @@ def _less_a_letter(text: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda at: F.overlay(text, F.lit(""), at, 1))
 
 
-def _keys(reading: str) -> Column:
+def _with_keys(names: DataFrame, reading: str) -> DataFrame:
+    """A name has up to a hundred keys, so the names are spread over all tasks first."""
     keys = F.array(F.left(reading, F.lit(_KEY_LETTERS)))
     for length in EDIT_LENGTHS:
         shorter = F.array_distinct(F.flatten(F.transform(keys, _less_a_letter)))
         keys = F.when(F.length(reading) >= length, shorter).otherwise(keys)
-    return keys
+    return names.repartition(shuffle_partitions(names.sparkSession)).withColumn("key", F.explode(keys))
 
 
 def _edits(one: str, other: str) -> Column:

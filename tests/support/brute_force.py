@@ -213,7 +213,7 @@ def validate_input_tables(data_dir):
     for table in SCHEMAS:
         for at, (column, values) in enumerate(pq.read_table(f"{data_dir}/{table}.parquet").to_pydict().items()):
             filled = [value for value in values if value is not None]
-            is_id = at == 0 and column in ("selection_id", "file_id", "code", "rule_no")
+            is_id = at == 0 and column in ("selection_id", "file_id", "code", "rule_no", "record_id")
             nulls, repeats = len(values) - len(filled), len(filled) - len(set(filled)) if is_id else None
             faults = {
                 "has_nulls": nulls and column not in OPTIONAL_COLUMNS.get(table, ()),
