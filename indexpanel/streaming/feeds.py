@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from indexpanel.operators.growth import with_growth
 from indexpanel.operators.rebase import rebase
 from indexpanel.operators.vintages import current_versions, versions_with_previous
 from indexpanel.plans.maintain import current_by_country, feed_as_panel_rows, stored_panel
-from indexpanel.runtime import materialise
+from indexpanel.runtime import materialise, run_together
 from indexpanel.sources.feeds import GVA_FEED, PRODUCTIVITY_FEED
 from indexpanel.sources.store import JobOutput
 from indexpanel.streaming.buckets import BucketedTable
@@ -54,23 +56,26 @@ def stream_panel_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     recorded in ``applied_versions``. So a stale or repeated download never undoes what another job has stored since.
     Rows with a bad period are quarantined. Returns the panel.
     """
-    output, series = JobOutput(spark, out_dir), ("country", "na_item")
-    panel, downloads = stored_panel(output, data_dir), read_stream(output, data_dir, PRODUCTIVITY_FEED.table)
+    output, feed, series = JobOutput(spark, out_dir), PRODUCTIVITY_FEED.table, ("country", "na_item")
+    first_steps = partial(stored_panel, output, data_dir), partial(read_stream, output, data_dir, feed)
+    panel, downloads = run_together(spark, first_steps)
     applied = BucketedTable(spark, f"{output.path}/applied_versions", _APPLIED_SCHEMA, series=series)
 
     def apply(batch: DataFrame) -> None:
-        known = applied.with_stored_series(materialise(current_by_country(batch, data_dir)))
-        version = F.struct("last_update", "value", "is_stored")
-        winners = known.groupBy(*series, "period").agg(F.max(version).alias("best"))
-        news = materialise(winners.select(*series, "period", "best.*").where(~F.col("is_stored")).drop("is_stored"))
-        # In this order, a batch that stops in between finds the same news when it is repeated.
-        panel.upsert(feed_as_panel_rows(news), PANEL_KEY)
-        applied.upsert(news, (*series, "period"))
+        news = materialise(current_by_country(batch, data_dir))
+        if applied.exists():
+            version = F.struct("last_update", "value", "is_stored")
+            winners = applied.with_stored_series(news).groupBy(*series, "period").agg(F.max(version).alias("best"))
+            news = materialise(winners.select(*series, "period", "best.*").where("NOT is_stored").drop("is_stored"))
+        if news.count():
+            # In this order, a batch that stops in between finds the same news when it is repeated.
+            panel.upsert(feed_as_panel_rows(news), PANEL_KEY)
+            applied.upsert(news, (*series, "period"))
 
     catch_up(
         spark,
         for_each_batch(downloads, applied, apply),
-        append_to(PRODUCTIVITY_FEED.bad_periods(downloads), output, f"quarantine/streamed_{PRODUCTIVITY_FEED.table}"),
+        append_to(PRODUCTIVITY_FEED.bad_periods(downloads), output, f"quarantine/streamed_{feed}"),
     )
     return panel.read()
 
