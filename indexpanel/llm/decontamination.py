@@ -27,10 +27,11 @@ from indexpanel.llm.edit_distance import least_edits
 from indexpanel.llm.passage_index import STRETCH, Prober, index_passages
 from indexpanel.llm.rows import join_listed, row_identity
 from indexpanel.llm.texts import map_texts, split_words, whole_text
-from indexpanel.operators.joins import broadcast_if_small, join_summary
+from indexpanel.operators.joins import broadcast_if_small, join_summary, prefilter
 from indexpanel.runtime import materialise
 
-# An index of up to this many entries, of 24 bytes each, is broadcast for the join. A larger one is shuffled.
+# An index of up to this many entries, of 24 bytes each, is broadcast for the join. A larger one is shuffled, and if
+# the suspects' keys are few, only their entries are.
 BROADCAST_ENTRIES = 1_000_000
 
 _SUSPECT = "symbols array<bigint>, probes array<struct<stretch: bigint, key: bigint>>"
@@ -113,8 +114,9 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching, key
     scanned = documents.select(row_identity(key, text).alias("row"), probed).where(F.size("found.probes") > 0)
     suspects = materialise(scanned.select("row", "found.*", F.monotonically_increasing_id().alias("suspect")))
 
-    entries = F.broadcast(index.entries) if index.size <= BROADCAST_ENTRIES else index.entries.hint("merge")
-    collisions = join_summary(suspects.select("suspect", F.inline("probes")), entries, ["key"])
+    probes, is_small = suspects.select("suspect", F.inline("probes")), index.size <= BROADCAST_ENTRIES
+    entries = F.broadcast(index.entries) if is_small else prefilter(index.entries, probes, ["key"]).hint("merge")
+    collisions = join_summary(probes, entries, ["key"])
     begins = F.sort_array(F.collect_set(F.col("stretch") - F.ceil(F.col("offset") / STRETCH))).alias("begins")
     candidates = join_summary(collisions.groupBy("suspect", "item").agg(begins), broadcast_if_small(items), ["item"])
 

@@ -2,7 +2,7 @@
 
 A long passage is cut into pieces, since a quotation within the edit share has some piece within that share too. The
 index is a table of any size. Tasks get only two filters of bounded size, which tell them the windows worth embedding
-and the keys worth sending.
+(:mod:`indexpanel.llm.window_filter`) and the keys worth sending.
 
 Passages with a common prompt share keys, and every text with that prompt would meet them all. Such *crowded* buckets
 are refined by *marks*: a piece's rarest words and pairs of words, one more than it may have edits, so that every
@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexpanel.llm.arrays import dense_ids, gathered, owners_of, run_hashes, slices_within
+from indexpanel.llm.arrays import dense_ids, gathered, run_hashes, slices_within
 from indexpanel.llm.cgk import LONGEST_PASSAGE, Band, Sequences, allowed_edits, bands_for
 from indexpanel.llm.sieve import Sieve
+from indexpanel.llm.window_filter import WindowFilter
 from indexpanel.operators.joins import broadcast_if_small, join_summary
 from indexpanel.runtime import materialise, run_together
 
@@ -43,17 +44,14 @@ Batches = Iterator[pa.RecordBatch]
 class Prober(NamedTuple):
     """What a task needs of the index: its short runs of words, and its keys, those of crowded buckets inverted."""
 
-    bands: list[Band]
-    runs: Sieve
+    windows: WindowFilter
     keys: Sieve
     has_crowds: bool
 
     def probes(self, texts: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Give the distinct text, stretch and key of all that may be in the index, sorted by text."""
-        known = self._known_runs(texts)
         found, crowded = [_distinct(texts, np.zeros(0, int), np.zeros(0, np.uint64))], []
-        for band in self.bands:
-            starts = _promising(texts, known, band)
+        for band, starts in self.windows.promising(texts):
             for part, keys in band.walks.keys(texts, starts):
                 hits = self.keys.passing(keys.ravel())
                 found.append(_distinct(texts, starts[part][hits % keys.shape[1]], keys.take(hits)))
@@ -68,15 +66,6 @@ class Prober(NamedTuple):
         owners = texts.owners(places)
         return owners, (places - texts.offsets[owners]) // STRETCH, keys.view(np.int64)
 
-    def _known_runs(self, texts: Sequences) -> dict[int, np.ndarray]:
-        """Count, up to each place, the runs of each length that some piece has."""
-        known = {}
-        for words in {words for band in self.bands for words in _run_lengths(band.width)}:
-            is_known = np.zeros(len(texts.symbols) + LONGEST_PASSAGE + 1, np.int32)
-            is_known[self.runs.passing(run_hashes(texts.symbols, words)) + 1] = 1
-            known[words] = np.cumsum(is_known, dtype=np.int32)
-        return known
-
 
 class PassageIndex(NamedTuple):
     """``entries`` has ``size`` rows with a ``key``, its ``item``, and the ``offset`` of its words in that."""
@@ -99,10 +88,9 @@ def index_passages(items: DataFrame, max_edit_share: float, recall: float, seed:
     if has_crowds := crowded.count() > 0:
         entries = materialise(_refined(entries, broadcast_if_small(crowded), pieces, max_edit_share))
     size = entries.count()
-    runs = pieces.mapInArrow(_short_runs, "hash bigint")
     keys = entries.select("key").union(crowded.select(F.bitwise_not("key")))
-    sieves = run_together(items.sparkSession, [partial(Sieve.of, runs, 2 * words), partial(Sieve.of, keys, size)])
-    return PassageIndex(entries.drop("piece"), size, Prober(bands, *sieves, has_crowds))
+    filters = partial(WindowFilter.of, pieces, by_length, bands), partial(Sieve.of, keys, size)
+    return PassageIndex(entries.drop("piece"), size, Prober(*run_together(items.sparkSession, filters), has_crowds))
 
 
 def _pieces(items: DataFrame) -> DataFrame:
@@ -142,32 +130,6 @@ def _file_pieces(bands: list[Band], batches: Batches) -> Batches:
                     yield _entries(batch[some], pieces, np.repeat(starts[part], len(keys)), keys.T.ravel())
 
 
-def _short_runs(batches: Batches) -> Batches:
-    for batch in batches:
-        pieces = Sequences.from_lists(batch["symbols"])
-        owners = owners_of(pieces.offsets)
-        left, length = pieces.offsets[owners + 1] - np.arange(len(owners)), np.diff(pieces.offsets)[owners]
-        for words, fits in ((1, length == 1), (2, left >= 2), (3, left >= 3)):
-            yield pa.record_batch({"hash": run_hashes(pieces.symbols, words)[fits].view(np.int64)})
-
-
-def _run_lengths(width: int) -> range:
-    return range(min(width, 2), min(width, 3) + 1)
-
-
-def _promising(texts: Sequences, known: dict[int, np.ndarray], band: Band) -> np.ndarray:
-    """Give the starts of the windows that can be part of a match. An edit spoils at most n runs of n words."""
-    starts, total = None, len(texts.symbols)
-    for words in _run_lengths(band.width):
-        runs, before = band.width - words + 1, known[words]
-        needed = runs - words * band.most_edits
-        if starts is None:
-            starts = np.flatnonzero(before[runs : runs + total] - before[:total] >= needed)
-        stops = np.clip(texts.offsets[texts.owners(starts) + 1] - words + 1, starts, starts + runs)
-        starts = starts[before[stops] - before[starts] >= needed]
-    return starts
-
-
 def _distinct(texts: Sequences, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Move each place to the start of its stretch, and give the distinct places and keys in order."""
     places = places - (places - texts.offsets[texts.owners(places)]) % STRETCH

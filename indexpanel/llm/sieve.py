@@ -1,4 +1,4 @@
-"""A Bloom filter of bounded size, which spares tasks from shuffling hashes that a table certainly lacks."""
+"""Bloom filters of bounded size, which spare tasks from shuffling hashes that a table certainly lacks."""
 
 from __future__ import annotations
 
@@ -16,6 +16,9 @@ MOST_CELL_BITS = 22
 # A hash's leading bits choose a 64-bit cell, and six bits from each of these places a bit in it.
 _BIT_PLACES = (16, 22, 28, 34)
 
+# A grouped filter has one group for each bit of a cell.
+GROUPS = 64
+
 
 class Sieve(NamedTuple):
     cells: np.ndarray
@@ -23,16 +26,46 @@ class Sieve(NamedTuple):
     @staticmethod
     def of(hashes: DataFrame, count: int) -> Sieve:
         """Build a filter across the cluster, from a table of one column with about ``count`` 64-bit hashes."""
-        cell_bits = min(max(count.bit_length(), 1), MOST_CELL_BITS)
+        cell_bits = _cell_bits(count)
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in _BIT_PLACES))
-        filled = hashes.toDF("hash").groupBy(F.shiftrightunsigned("hash", 64 - cell_bits)).agg(F.bit_or(bits)).toArrow()
-        cells = np.zeros(1 << cell_bits, np.int64)
-        cells[filled[0].to_numpy()] = filled[1].to_numpy()
-        return Sieve(cells.view(np.uint64))
+        return Sieve(_filled(hashes.toDF("hash").withColumn("bits", bits), cell_bits))
 
     def passing(self, hashes: np.ndarray) -> np.ndarray:
         """Give the indexes of the hashes that may be in the table."""
-        cells = self.cells.take((hashes >> 65 - len(self.cells).bit_length()).view(np.int64))
+        cells = _cells_of(self.cells, hashes)
         likely = np.flatnonzero(cells >> (hashes >> _BIT_PLACES[0] & 63) & 1)
         bits = reduce(or_, (1 << (hashes.take(likely) >> place & 63) for place in _BIT_PLACES[1:]))
         return likely[cells.take(likely) & bits == bits]
+
+
+class GroupedSieve(NamedTuple):
+    """A filter per group of a table, interleaved so that two lookups answer for all groups at once."""
+
+    cells: np.ndarray
+
+    @staticmethod
+    def of(hashes: DataFrame, count: int) -> GroupedSieve:
+        """Build the filters across the cluster, from about ``count`` rows with a 64-bit ``hash`` and its ``group``."""
+        halves = F.explode(F.array("hash", F.shiftleft("hash", 32))).alias("hash")
+        bits = F.expr("shiftleft(1L, int(group))").alias("bits")
+        return GroupedSieve(_filled(hashes.select(halves, bits), _cell_bits(2 * count)))
+
+    def groups(self, hashes: np.ndarray) -> np.ndarray:
+        """Give for each hash a number with the bit of every group that may have it."""
+        return _cells_of(self.cells, hashes) & _cells_of(self.cells, hashes << 32)
+
+
+def _cell_bits(count: int) -> int:
+    return min(max(count.bit_length(), 1), MOST_CELL_BITS)
+
+
+def _filled(rows: DataFrame, cell_bits: int) -> np.ndarray:
+    """Set each row's ``bits`` in the cell that its ``hash`` chooses."""
+    filled = rows.groupBy(F.shiftrightunsigned("hash", 64 - cell_bits)).agg(F.bit_or("bits")).toArrow()
+    cells = np.zeros(1 << cell_bits, np.int64)
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    return cells.view(np.uint64)
+
+
+def _cells_of(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return cells.take((hashes >> 65 - len(cells).bit_length()).view(np.int64))
