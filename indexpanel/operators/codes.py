@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexpanel.functions.labels import apply_rules
-from indexpanel.operators.joins import join_summary
+from indexpanel.operators.joins import join_stream, join_summary
 
 
 def rules_for(label_rules: DataFrame, column: str) -> Column:
@@ -19,7 +19,7 @@ def recode(rows: DataFrame, code: str, name: str, code_list: DataFrame, rules: C
     """Add the column ``name`` with the label that ``code_list`` gives ``code``. Unmapped codes pass through.
 
     A list grows with the number of areas, so Spark decides from its size whether to broadcast it. ``rules`` shorten
-    the result; they run once per listed label, and per row only for unmapped codes.
+    the result; they run once per listed label, and per row only for unmapped codes. Works on a stream too.
     """
 
     def shortened(label: str) -> Column:
@@ -29,8 +29,9 @@ def recode(rows: DataFrame, code: str, name: str, code_list: DataFrame, rules: C
     if rules is not None:
         rows, labels = rows.withColumn("_rules", rules), labels.withColumn("_rules", rules)
     labels = labels.select(F.col("code").alias(code), shortened("label").alias("_label"))
+    join = join_stream if rows.isStreaming else join_summary
     return (
-        join_summary(rows, labels, [code], "left")
+        join(rows, labels, [code], "left")
         .withColumn(name, F.coalesce("_label", shortened(code)))
         .drop("_label", "_rules")
     )

@@ -3,6 +3,7 @@
 :func:`join_summary`   leaves the choice to Spark, which goes by bytes. It suits rows that are already aggregated.
 :func:`join_measured`  looks at the data first. It suits raw rows, whose repeats compress so well that they hide.
 :func:`join_salted`    always spreads. It suits small rows that each cause much work after the join.
+:func:`join_stream`    measures only the summary. It suits a stream, whose keys can't be counted in advance.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ HOT_KEY_ROWS = 1_000_000
 
 _SALTS_PER_PARTITION = 4
 
+# A stream's rows of one key go to this many tasks, and a large summary is copied as often.
+_STREAM_SALTS = 64
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
     """Let Spark broadcast the summary if it is small, and otherwise split oversized partitions of ``rows``.
@@ -70,6 +74,16 @@ def join_salted(rows: DataFrame, summary: DataFrame, keys: Keys, spread_by: Keys
     return salted.repartition(partitions, *salted_keys).join(copies.hint("merge"), salted_keys, how).drop("_salt")
 
 
+def join_stream(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """Compute the summary now. Broadcast it if it is small, and otherwise salt every key of the stream."""
+    summary = materialise(summary)
+    if _is_small(summary):
+        return rows.join(F.broadcast(summary), list(keys), how)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(_STREAM_SALTS)).cast("int")
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    return rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_summary(rows: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
     """Add aggregates of each group to its rows. It stands in for a window where a group may not fit one task."""
     return join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)

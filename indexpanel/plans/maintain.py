@@ -7,7 +7,7 @@ table or the new one and never a mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexpanel.functions.labels import relabel
@@ -62,13 +62,17 @@ def current_by_country(feed: DataFrame, data_dir: str) -> DataFrame:
     Each code's rows are reduced to one before it is looked up, so a busy code costs the join nothing. Then the choice
     is made again, as several codes may stand for one country.
     """
-    rows = PRODUCTIVITY_FEED.observations(feed)
-    rows = rows.where(in_years(*FEED_YEARS) & F.col("na_item").isin(*PRODUCTIVITY_ITEMS))
+    rows = PRODUCTIVITY_FEED.observations(feed).where(belongs_in_panel())
     by_code = current_versions(rows, (*PRODUCTIVITY_FEED.series, "period"))
     named = recode(by_code, "geo", "country", load(feed.sparkSession, data_dir, "area_codes"))
     return current_versions(named, ("country", "na_item", "period"))
 
 
+def belongs_in_panel() -> Column:
+    """Tell the productivity observations whose year and item the panel takes."""
+    return in_years(*FEED_YEARS) & F.col("na_item").isin(*PRODUCTIVITY_ITEMS)
+
+
 def feed_as_panel_rows(current: DataFrame) -> DataFrame:
     """Put rows from :func:`current_by_country` under the panel's keys."""
     return _as_panel_rows(current.withColumn("variable", relabel("na_item", PRODUCTIVITY_ITEMS)))

@@ -53,15 +53,16 @@ class Feed:
     def is_wanted(self) -> Column:
         return (F.col("unit") == self.unit) & F.col("s_adj").isin(*self.adjustments)
 
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """Keep the wanted rows, and add ``value`` and ``period``, which is null without a valid quarter."""
+        period = evaluated_once(parse_quarter("time_period"))
+        return rows.where(self.is_wanted()).withColumns({"period": period, "value": F.col("obs_value")})
+
     def observations(self, rows: DataFrame, areas: Sequence[str] | None = None) -> DataFrame:
         """Keep the wanted rows that have a valid quarter, as ``period`` and ``value``. Works on a stream too."""
         if areas is not None:
             rows = rows.where(F.col("geo").isin(*areas))
-        return (
-            rows.where(self.is_wanted())
-            .withColumns({"period": evaluated_once(parse_quarter("time_period")), "value": F.col("obs_value")})
-            .where(F.col("period").isNotNull())
-        )
+        return self.dated(rows).where(F.col("period").isNotNull())
 
     def bad_periods(self, rows: DataFrame) -> DataFrame:
         """Quarantine entries for the wanted rows that have no valid quarter. Works on a stream too."""

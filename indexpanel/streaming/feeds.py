@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.periods import in_years, quarter, quarter_of_year
 from indexpanel.model import PANEL_BASE_YEAR, PANEL_KEY, PRE_PANDEMIC_YEAR
+from indexpanel.operators.codes import recode
 from indexpanel.operators.growth import with_growth
 from indexpanel.operators.rebase import rebase
+from indexpanel.operators.series import Keys
 from indexpanel.operators.vintages import current_versions, versions_with_previous
-from indexpanel.plans.maintain import current_by_country, feed_as_panel_rows, stored_panel
+from indexpanel.plans.maintain import belongs_in_panel, feed_as_panel_rows, stored_panel
 from indexpanel.runtime import materialise, run_together
 from indexpanel.sources.feeds import GVA_FEED, PRODUCTIVITY_FEED
-from indexpanel.sources.store import JobOutput
+from indexpanel.sources.store import JobOutput, StoredTable
+from indexpanel.sources.tables import load
 from indexpanel.streaming.buckets import BucketedTable
 from indexpanel.streaming.repeats import drop_repeats
 from indexpanel.streaming.runner import append_to, catch_up, for_each_batch, read_stream, upsert_into
 
 _QUARTERS = {f"q{number}": number for number in (1, 2, 3, 4)}
 
-_APPLIED_SCHEMA = "country string, na_item string, period int, last_update timestamp_ntz, value double"
 _GROWTH_SCHEMA = (
     "geo string, na_item string, period int, value double, last_update timestamp_ntz, obs_value double, "
     "growth_pct double"
@@ -52,34 +54,54 @@ def stream_latest_observations(spark: SparkSession, data_dir: str, out_dir: str
 def stream_panel_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored quarterly panel current as productivity downloads arrive, so dashboards need no rebuild.
 
-    A batch replaces a quarter of the table ``quarterly_panel`` only if it brings a newer version than any before, as
-    recorded in ``applied_versions``. So a stale or repeated download never undoes what another job has stored since.
-    Rows with a bad period are quarantined. Returns the panel.
+    A batch replaces a quarter of the table ``quarterly_panel`` only if it brings a newer version than any before. So a
+    stale or repeated download never undoes what another job has stored since. Each distinct row with a bad period is
+    quarantined, with the number of its ``copies``. Downloads are read once for both tables. Returns the panel.
     """
-    output, feed, series = JobOutput(spark, out_dir), PRODUCTIVITY_FEED.table, ("country", "na_item")
-    first_steps = partial(stored_panel, output, data_dir), partial(read_stream, output, data_dir, feed)
-    panel, downloads = run_together(spark, first_steps)
-    applied = BucketedTable(spark, f"{output.path}/applied_versions", _APPLIED_SCHEMA, series=series)
+    output, feed = JobOutput(spark, out_dir), PRODUCTIVITY_FEED.table
+    quarantine = output.table(f"quarantine/streamed_{feed}")
+
+    def follow() -> DataFrame:
+        return _news_and_rejects(read_stream(output, data_dir, feed), load(spark, data_dir, "area_codes"))
 
     def apply(batch: DataFrame) -> None:
-        news = materialise(current_by_country(batch, data_dir))
-        if applied.exists():
-            version = F.struct("last_update", "value", "is_stored")
-            winners = applied.with_stored_series(news).groupBy(*series, "period").agg(F.max(version).alias("best"))
-            news = materialise(winners.select(*series, "period", "best.*").where("NOT is_stored").drop("is_stored"))
-        if news.count():
-            # In this order, a batch that stops in between finds the same news when it is repeated.
-            panel.upsert(feed_as_panel_rows(news), PANEL_KEY)
-            applied.upsert(news, (*series, "period"))
+        rows = materialise(batch)
+        news = feed_as_panel_rows(rows.where(F.col("rejected").isNull()))
+        rejects = rows.where(F.col("rejected").isNotNull()).select(
+            "rejected.*", F.lit("bad_period").alias("reason"), "copies", F.xxhash64("rejected").alias("row_hash")
+        )
+        writes = (panel, news, PANEL_KEY), (quarantine, rejects, ("fetch_id", "row_hash"))
+        run_together(batch.sparkSession, [partial(_upsert_any, *write) for write in writes])
 
-    catch_up(
-        spark,
-        for_each_batch(downloads, applied, apply),
-        append_to(PRODUCTIVITY_FEED.bad_periods(downloads), output, f"quarantine/streamed_{feed}"),
-    )
+    panel, changes = run_together(spark, [partial(stored_panel, output, data_dir), follow])
+    catch_up(spark, for_each_batch(changes, panel, apply))
     return panel.read()
 
 
+def _news_and_rejects(downloads: DataFrame, area_codes: DataFrame) -> DataFrame:
+    """Give in each batch the observations whose latest version it is the first to bring, and the ``rejected`` rows.
+
+    The state keeps each winner with the time of the batch that brought it. That time is the same when a batch is
+    repeated after a failure, so the repeat finds the same news.
+    """
+    is_bad = F.col("period").isNull()
+    rows = recode(PRODUCTIVITY_FEED.dated(downloads).where(is_bad | belongs_in_panel()), "geo", "country", area_codes)
+    seniority = -F.unix_micros(F.current_timestamp())
+    return (
+        rows.withColumn("seniority", seniority)
+        .groupBy("country", "na_item", "period", F.when(is_bad, F.struct(*downloads.columns)).alias("rejected"))
+        .agg(F.max(F.struct("last_update", "value", "seniority")).alias("winner"), F.count("*").alias("copies"))
+        .where(is_bad | (F.col("winner.seniority") == seniority))
+        .select("country", "na_item", "period", "winner.value", "rejected", "copies")
+    )
+
+
+def _upsert_any(table: StoredTable, rows: DataFrame, keys: Keys) -> None:
+    """Spare an existing table a write without rows."""
+    if not (table.exists() and rows.isEmpty()):
+        table.upsert(rows, keys)
+
+
 def stream_rebased_growth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, base_year: int = PRE_PANDEMIC_YEAR
 ) -> DataFrame:

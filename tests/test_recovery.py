@@ -143,6 +143,23 @@ def test_a_stale_or_repeated_download_does_not_undo_a_release(spark, tables):
     assert rows_of(JobOutput(spark, tables.path).quarantined("streamed_coded_productivity"), "time_period") == [("Q5",)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_panel_updates_write_only_news_also_when_codes_share_a_country(spark, tables, monkeypatch, broadcast_bytes):
+    def arrive(*rows: dict) -> tuple[list[tuple], int]:
+        panel = JOBS["stream_panel_updates"](spark, tables.add("coded_productivity", *rows).path, tables.path)
+        return rows_of(panel, "country", "value"), len(output.table("quarterly_panel").current())
+
+    monkeypatch.setattr("indexpanel.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    tables.add("area_codes", {"code": "AA", "label": "Aland"}, {"code": "BB", "label": "Aland"})
+    output, bad = JobOutput(spark, tables.path), productivity("Q5", None)
+    first = productivity("2020-Q1", 90.0, "2024-06-01")
+    assert arrive(first, bad) == ([("Aland", 90)], 2)
+    assert arrive(first, productivity("2020-Q1", 95.0, "2024-01-01", geo="BB"), bad, bad) == ([("Aland", 90)], 2)
+    assert arrive(productivity("2020-Q1", None, "2024-07-01", geo="BB")) == ([("Aland", None)], 3)
+    assert rows_of(output.quarantined("streamed_coded_productivity"), "time_period", "copies") == [("Q5", 3)]
+    assert len(list(Path(tables.path).glob("**/_checkpoint"))) == 1, "one query should feed both tables"
+
+
 def test_a_rebuilt_panel_is_not_in_use_until_it_is_published(spark, tables):
     tables.add("quarterly_panel", *series("Old", "2020 Q1", [1.0]))
     tables.add("coded_productivity", productivity("2020-Q1", 9.0))
