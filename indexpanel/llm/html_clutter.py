@@ -1,4 +1,4 @@
-"""Tell what is no part of an article: by its tag or role, by a name that its prose can't outweigh, or by its form."""
+"""Tell what is no part of an article: by its tag or role, by a name that its prose can't outweigh, or by a heading."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 from indexpanel.llm.html_names import name_words, weigh_names
+from indexpanel.llm.html_threads import is_label
 from indexpanel.llm.html_tree import CELLS, HEADINGS, PARAGRAPHS, Block, Element, Tally, add_up, extents, within
 
 # The points that a name costs if it speaks only of clutter. With other words in it, the cost falls steeply.
@@ -23,8 +24,6 @@ _LINK_SEPARATOR = re.compile(r" ?[|·•»›] ?")
 # A header inside an element of such a name heads the article and not the page.
 _POST_WORDS = ("article", "entry", "post", "story")
 
-_THREAD_POSTS, _BYLINE_CHARS = 3, 50
-
 # Headings that announce the readers' comments. The bare word may also head a section of the article.
 _COMMENTS_WORD = re.compile(r"(?:comments?|replies|responses)", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
@@ -58,17 +57,6 @@ def without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]
     return _without_comment_sections(elements, [block for block in blocks if block.element not in outweighed])
 
 
-def threads(elements: list[Element], blocks: list[Block]) -> list[list[Element]]:
-    """Find the rows of like elements that are each signed, in whatever language."""
-    spans, alike = extents(elements, blocks), defaultdict(list)
-    for element, span in spans.items():
-        if element.tag in ("article", "div", "li", "section") and len(span) > 1:
-            if byline := _byline(element, blocks[span[0]], blocks[span[-1]]):
-                alike[element.parent.block, element.tag, element.classes.partition(" ")[0]].append((element, byline))
-    rows = (zip(*signed) for signed in alike.values() if len(signed) >= _THREAD_POSTS)
-    return [list(posts) for posts, bylines in rows if not _are_counted(bylines)]
-
-
 def _forget_anchors(blocks: list[Block]) -> None:
     """An id that repeats a heading is a target for links and no name. For a section, a sibling's must do so too."""
     anchored = defaultdict(list)
@@ -144,24 +132,5 @@ def _announces_comments(heading: Block, following: list[Block]) -> bool:
         return False
     if _COMMENTS_WORD.fullmatch(heading.text):
         is_named = _COMMENTS_WORD.fullmatch(heading.element.parent.block.id)
-        return bool(is_named) or not following or (len(following) > 1 and _is_label(following[0]))
+        return bool(is_named) or not following or (len(following) > 1 and is_label(following[0]))
     return bool(_COMMENTS_HEADING.fullmatch(heading.text))
-
-
-def _is_label(block: Block) -> bool:
-    """Tell a short line that is neither a heading nor a sentence. A name may end with an initial."""
-    is_sentence = block.is_sentence and not re.search(r"\b\w\.$", block.text)
-    return len(block.text) <= _BYLINE_CHARS and block.element.tag not in HEADINGS and not is_sentence
-
-
-def _byline(post: Element, first: Block, last: Block) -> Block | None:
-    """Find a label at a post's start. At its end, or in a list, it must also have a link, a time or a source."""
-    if _is_label(first) and (first.has_credit or post.tag != "li"):
-        return first
-    return last if _is_label(last) and last.has_credit and first.element.tag not in HEADINGS else None
-
-
-def _are_counted(bylines: tuple[Block, ...]) -> bool:
-    """Tell labels such as "Step 1" and "Step 2", or years, from signatures."""
-    counts = (re.fullmatch(rf"(\w+ )?{number}\W*|\d+", each.text) for number, each in enumerate(bylines, 1))
-    return all(counts) and not any(each.has_credit for each in bylines)

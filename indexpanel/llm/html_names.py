@@ -47,8 +47,13 @@ class Naming(NamedTuple):
     is_header: bool = False
 
 
+_NAMELESS = Naming()
+
+
 def weigh_names(names: str) -> Naming:
     """Weigh names that are separated by spaces. One that just says "article" halves what the others say."""
+    if not names.strip():
+        return _NAMELESS
     lists = [name_words(name) for name in names.split() if not _DESCRIPTIVE.match(name)]
     clutter = max(map(_clutter_share, lists), default=0.0)
     if any(words and ARTICLE_WORDS.issuperset(words) for words in lists):

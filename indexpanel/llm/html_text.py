@@ -2,22 +2,27 @@
 
 Each paragraph earns points for its length and its commas, and passes them to its ancestors, less with each level. A
 container's score is discounted by the share of its text that is in links. The best container is kept, with those of
-its siblings that read like more of the same. Classes and ids only weigh on the points, so prose can outweigh any name.
+its siblings that read like more of the same and the running text between them. Classes and ids only weigh on the
+points, so prose can outweigh any name.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from indexpanel.llm.html_clutter import threads, without_clutter
+from indexpanel.llm.html_clutter import without_clutter
+from indexpanel.llm.html_threads import threads
 from indexpanel.llm.html_tree import (
+    CELLS,
     HEADINGS,
     PARAGRAPHS,
     PROSE_LINK_DENSITY,
+    SENTENCE_CHARS,
     STRUCTURES,
     Block,
     Element,
@@ -38,6 +43,8 @@ _MENU_LINK_DENSITY = 0.7
 # Text in a thread of signed posts, or outside an article that holds the page's title, earns this share of its points.
 _REMARK_SHARE = 0.1
 
+_HOST = re.compile(r"(?:https?:)?//([^/?#]+)")
+
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
     """Add ``text``: the article's blocks in page order, one per line, with references decoded and spaces collapsed.
@@ -77,6 +84,10 @@ def _ancestry(element: Element) -> Iterator[Element]:
         yield element
 
 
+def _are_twins(one: Element, other: Element) -> bool:
+    return bool(one.classes) and (one.tag, one.classes) == (other.tag, other.classes)
+
+
 def _titled_article(elements: list[Element], blocks: list[Block], titled: set[Element]) -> set[Element]:
     """Give all that is in an ``article`` around a title's container, unless that has nothing but headings.
 
@@ -129,14 +140,15 @@ class _Scores(Tally):
         return (self.points[element] * factor + bonus) * (1 - self.link_density(element))
 
     def article(self) -> list[Block]:
-        """Give the blocks of the chosen containers. A list of links stays only if there is prose before and after."""
+        """Give the blocks of the chosen containers. A list of links stays only amid prose, or if it cites sources."""
         kept, menus = self._containers(), set()
         for element in self.elements[1:]:
             outer = element.parent.block
             if outer in kept and (element in self.story or outer not in self.story):
                 kept.add(element)
             if element in kept and (outer in menus or self._is_menu(element)):
-                menus.add(element)
+                if outer in menus or outer not in kept or not self._cites_sources(element):
+                    menus.add(element)
         blocks = [block for block in self.blocks if block.element in kept]
         if not menus:
             return blocks
@@ -151,6 +163,13 @@ class _Scores(Tally):
             return False
         return element.tag in ("ol", "ul") or (element.tag in ("div", "section") and not self._has_prose(element))
 
+    def _cites_sources(self, element: Element) -> bool:
+        """Menus lead into one site, and sharing buttons have short labels. Sources are titles from several sites."""
+        entries = [block for block in self._blocks_in(element) if block.link_chars]
+        if not all(entry.element.tag == "li" and len(entry.text) >= SENTENCE_CHARS for entry in entries):
+            return False
+        return len({host[1] for entry in entries if (host := _HOST.match(entry.href))}) > 1
+
     def _has_prose(self, element: Element) -> bool:
         return any(block.is_prose for block in self._blocks_in(element))
 
@@ -167,18 +186,50 @@ class _Scores(Tally):
         return {element: weight * (_REMARK_SHARE if element in remarks else 1) for element, weight in by_name.items()}
 
     def _containers(self) -> set[Element]:
-        """Choose the best container, widened to the whole that it is part of, and its fitting siblings."""
+        """Choose the best container, widened to the whole that it is part of, and the article's other parts."""
         top = max(self.points, key=self.score)
         best = next((element for element in _ancestry(top) if element.tag == "article"), top)
         if self.link_density(best) > _MENU_LINK_DENSITY and not (best.is_named_article or self._has_prose(best)):
             return set()
         while best.parent and best.tag != "article" and self._is_part(best):
             best = best.parent.block
-        outer = best.parent.block if best.parent else None
-        needed = max(_SIBLING_POINTS, _SIBLING_SHARE * self.score(top))
+        if not best.parent:
+            return {best}
+        share = _SIBLING_SHARE * self.score(top)
+        parts = self._with_siblings(best, max(_SIBLING_POINTS, share)) | self._in_other_rows(best, share)
+        return parts | self._title_above(parts)
+
+    def _with_siblings(self, best: Element, needed: float) -> set[Element]:
+        """Give ``best``, the siblings that continue it, and the headings, lists and tables between their prose."""
         has_title = any(block.element.tag == "h1" for block in self._blocks_in(best))
-        siblings = (each for each in self.spans if each.parent and each.parent.block is outer and each is not best)
-        return {best, *(sibling for sibling in siblings if self._continues(best, has_title, sibling, needed))}
+        siblings = [each for each in self.spans if each.parent and each.parent.block is best.parent.block]
+        parts = {each for each in siblings if each is best or self._continues(best, has_title, each, needed)}
+        places = [at for at, each in enumerate(siblings) if each is best or (each in parts and self._has_prose(each))]
+        return parts.union(filter(self._is_running_text, siblings[places[0] : places[-1]]))
+
+    def _is_running_text(self, element: Element) -> bool:
+        tags = {block.element.tag for block in self._blocks_in(element)}
+        is_plain = not element.naming.clutter and self.link_density(element) <= PROSE_LINK_DENSITY
+        return is_plain and tags <= PARAGRAPHS | CELLS
+
+    def _in_other_rows(self, best: Element, needed: float) -> set[Element]:
+        """In a grid, an article goes on in the same column of the other rows."""
+        row = best.parent.block
+        if best.tag in ("article", "main") or not (best.classes and row.classes):
+            return set()
+        rows = {each for each in self.spans if _are_twins(row, each) and each.parent.block is row.parent.block} - {row}
+        cells = (each for each in self.spans if _are_twins(best, each) and each.parent.block in rows)
+        return {cell for cell in cells if self.longest_run[cell] * (1 - self.link_density(cell)) >= needed}
+
+    def _title_above(self, parts: set[Element]) -> set[Element]:
+        """Find the title of an article that opens without a heading, unless prose or a menu stands between them."""
+        start = min(self.spans[part].start for part in parts)
+        for block in reversed(self.blocks[:start]) if self.blocks[start].element.tag not in HEADINGS else ():
+            if block.is_prose or block.link_density > _MENU_LINK_DENSITY:
+                break
+            if block.element.tag == "h1":
+                return {block.element}
+        return set()
 
     def _blocks_in(self, element: Element) -> list[Block]:
         return self.blocks[self.spans[element].start : self.spans[element].stop]
@@ -196,11 +247,16 @@ class _Scores(Tally):
         blocks, has_points = self._blocks_in(sibling), self.longest_run[sibling] >= needed
         if all(block.element.tag == "h1" for block in blocks):
             return not has_title
+        if not has_title and blocks[0].element.tag == "h1" and self.spans[sibling].stop == self.spans[best].start:
+            if best.parent.block.is_named_article or self.blocks[self.spans[best].start].element.tag not in HEADINGS:
+                return True
         if best.tag in ("article", "main"):
             return sibling.is_named_article and has_points
         if sibling.naming.clutter and sibling.tag != "section":
             return has_points
-        is_twin = bool(best.classes) and (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        if all("©" in block.text for block in blocks):
+            return has_points
+        is_twin = _are_twins(best, sibling)
         is_loose = not has_title and (sibling.tag in PARAGRAPHS or sibling.tag in STRUCTURES)
         has_paragraph = any(block.is_prose and block.element.tag in PARAGRAPHS for block in blocks)
         is_prose = has_paragraph and len({block.container for block in blocks}) == 1

@@ -45,7 +45,7 @@ _CLUTTER_ROLES = frozenset(
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Prose has few links, and is a sentence of the first length or any text of the second.
-PROSE_LINK_DENSITY, _SENTENCE_CHARS, _PROSE_CHARS = 0.25, 25, 80
+PROSE_LINK_DENSITY, SENTENCE_CHARS, _PROSE_CHARS = 0.25, 25, 80
 
 
 class Element:
@@ -55,16 +55,17 @@ class Element:
         self.tag, self.parent = tag, parent
         self.classes, self.id = attributes.get("class") or "", attributes.get("id") or ""
         self.block = self if parent is None or tag in _BLOCKS else parent.block
-        names = f"{self.classes} {self.id} {attributes.get('itemprop') or ''}"
-        self.naming = Naming() if names.isspace() else weigh_names(names)
-        self.is_clutter = tag in _CLUTTER_TAGS or attributes.get("role") in _CLUTTER_ROLES
-        self.in_link = tag == "a" and "href" in attributes
-        self.in_credit = self.in_link or tag in ("cite", "time")
+        self.naming = weigh_names(f"{self.classes} {self.id} {_declared_names(attributes)}" if attributes else "")
+        self.is_clutter = _is_page_part(tag, parent, attributes)
+        self.in_link, self.in_time = tag == "a" and "href" in attributes, tag == "time"
+        self.href = (attributes["href"] if self.in_link else parent and parent.href) or ""
+        self.in_credit = self.in_link or self.in_time or tag == "cite"
         self.in_code = tag == "code" or bool(parent and parent.in_code)
         self.in_widget = self.block is not self and self.naming.clutter == 1 and not self.in_code
         self.is_hidden = tag in _UNSHOWN or "hidden" in attributes or _hides(attributes.get("style"))
         if parent:
             self.in_link |= parent.in_link
+            self.in_time |= parent.in_time
             self.in_credit |= parent.in_credit
             self.in_widget |= parent.in_widget
             self.is_hidden |= parent.is_hidden
@@ -79,13 +80,18 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text between two line breaks. It has a credit if any of it is a link, a time or a source."""
+    """A run of text between two line breaks.
+
+    It has a credit if any of it is a link, a time or a source. ``href`` is where its first link leads.
+    """
 
     element: Element
     text: str
     number: int
-    link_chars: int
-    has_credit: bool
+    has_credit: bool = False
+    link_chars: int = 0
+    time_chars: int = 0
+    href: str = ""
 
     @property
     def container(self) -> Element:
@@ -95,7 +101,7 @@ class Block(NamedTuple):
     def points(self) -> float:
         """Up to one for being a paragraph, one for each comma, and up to three for its length."""
         commas = self.text.count(",") + self.text.count("，") + self.text.count("、")
-        return min(len(self.text) / _SENTENCE_CHARS, 1) + commas + min(len(self.text) / 100, 3)
+        return min(len(self.text) / SENTENCE_CHARS, 1) + commas + min(len(self.text) / 100, 3)
 
     @property
     def link_density(self) -> float:
@@ -107,7 +113,7 @@ class Block(NamedTuple):
 
     @property
     def is_prose(self) -> bool:
-        is_long = len(self.text) >= (_SENTENCE_CHARS if self.is_sentence else _PROSE_CHARS)
+        is_long = len(self.text) >= (SENTENCE_CHARS if self.is_sentence else _PROSE_CHARS)
         return is_long and self.link_density <= PROSE_LINK_DENSITY and self.element.tag not in HEADINGS
 
 
@@ -215,9 +221,8 @@ class _Reader(HTMLParser):
         shown = [(size, inner) for data, inner in pieces if (size := len(data.strip()))]
         if shown and not (element.tag in _CONTAINERS and all(inner.in_widget for _, inner in shown)):
             text = " ".join("".join([data for data, _ in pieces]).split())
-            link_chars = min(sum([size for size, inner in shown if inner.in_link]), len(text))
-            has_credit = any([inner.in_credit for _, inner in shown])
-            self.blocks.append(Block(element, text, len(self.blocks), link_chars, has_credit))
+            block = Block(element, text, len(self.blocks))
+            self.blocks.append(_with_credits(block, shown) if any([inner.in_credit for _, inner in shown]) else block)
 
     def _close(self, element: Element) -> None:
         if element.parent.block is not self.current.block:
@@ -227,5 +232,28 @@ class _Reader(HTMLParser):
             self.current = self.current.parent
 
 
+def _with_credits(block: Block, pieces: list[tuple[int, Element]]) -> Block:
+    """Measure the links and times among a block's ``pieces``, each a length and the element that it is in."""
+    link_chars = min(sum([size for size, inner in pieces if inner.in_link]), len(block.text))
+    times = [size for size, inner in pieces if inner.in_time]
+    time_chars = len(block.text) if len(times) == len(pieces) else min(sum(times), len(block.text) - 1)
+    href = next((inner.href for _, inner in pieces if inner.in_link), "")
+    return Block(block.element, block.text, block.number, True, link_chars, time_chars, href)
+
+
+def _declared_names(attributes: dict[str, str | None]) -> str:
+    """Give the names that microdata and ARIA add to classes and ids. A label of several words is one name."""
+    kind = (attributes.get("itemtype") or "").rpartition("/")[2]
+    label = "-".join((attributes.get("aria-label") or "").split())
+    return f"{attributes.get('itemprop') or ''} {kind} {label}"
+
+
+def _is_page_part(tag: str, parent: Element | None, attributes: dict[str, str | None]) -> bool:
+    """The footer of a quotation or a figure is no part of the page: it names the source."""
+    if tag in _CLUTTER_TAGS:
+        return not (tag == "footer" and parent.block.tag in ("blockquote", "figure"))
+    return attributes.get("role") in _CLUTTER_ROLES or attributes.get("aria-hidden") == "true"
+
+
 def _hides(style: str | None) -> bool:
     return bool(style and _HIDING_STYLE.search(style))

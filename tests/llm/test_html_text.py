@@ -22,6 +22,9 @@ SUBTITLED, LONG = BODY.replace("h1", "h2"), " ".join([OTHER] * 6)
 THREAD = f"<div><a href=/reader>A reader</a><p>{LONG}</p></div>" * 8
 SIGNED = "".join(f"<div><b>{name}</b><p>{OTHER}</p></div>" for name in ("Anna", "Bernd K.", "Cem, 3. Mai"))
 OPENING = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p>"
+DATED = f"<div><b>Anna</b> <time>3. Mai</time><p>{OTHER}</p></div>"
+SOURCE_LINES = ["Roe, J. (2001). On harvests.", "Poe, K. (2003). On prices."]
+SOURCES = "".join(f"<li><a href=https://site{at}.example/>{line}</a>" for at, line in enumerate(SOURCE_LINES))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{OTHER}</footer>",
@@ -79,6 +82,24 @@ LAYOUTS = {
     ),
     "buttons": f"<article>{OPENING}<span class=share>Share</span> <ins class=adsbygoogle>X</ins><p>{TWO}</article>",
     "heading of dropped links": f"<article>{BODY}<h2>Mehr zum Thema</h2>{LINKS}</article>",
+    "two dated comments": f"<div>{BODY}<h3>Kommentare</h3>{DATED * 2}</div>",
+    "one dated comment": f"<div>{BODY}<section><h3>1 Kommentar</h3>{DATED}</section></div>",
+    "comment by its microdata": f"<div>{BODY}<div itemtype=https://schema.org/Comment><p>{OTHER}</div></div>",
+    "advert by its label": f"<article>{OPENING}<div aria-label=Advertisement>{OTHER}</div><p>{TWO}",
+    "section labelled for its subject": f"<article>{OPENING}<section aria-label='Side effects'><p>{TWO}",
+    "box hidden from screen readers": f"<article>{OPENING}<div aria-hidden=true>{OTHER}</div><p>{TWO}",
+    "page behind a dialog": f"<div aria-hidden=true><article>{BODY}</article></div><div role=dialog>{OTHER}</div>",
+    "copyright line": f"<div>{BODY}</div><p>© 2020 Example. {OTHER}</p>",
+    "sharing links": f"<article>{BODY}<ul><li><a href=//a.example>Mail</a><li><a href=//b.example>Post</a></ul>",
+    "links to other sites beside": f"<div>{BODY}</div><ul>{SOURCES}</ul>",
+    "heading between parts": f"<div><h1>Title</h1><p>{ONE}</div><h2>Short.</h2><div>Advertisement</div><p>{TWO}",
+    "list between parts": f"<div><h1>Title</h1><p>{ONE}</div><div><ul><li>Short.</ul></div><div><p>{TWO}</div>",
+    "rows of a grid": "".join(
+        f"<div class=row><div class=col>{cell}</div><div>{LINKS}</div></div>" for cell in (OPENING, f"<p>{TWO}", "Top")
+    ),
+    "title above the columns": f"<h1>Title</h1>By X<div><div><p>{ONE}<p>Short.<p>{TWO}</div><div>{LINKS}</div></div>",
+    "header beside the article": f"<main><header><h1>Title</h1><p>{ONE}</header><article><p>Short.<p>{TWO}</article>",
+    "name of the site": f"<div><h1>Site</h1><p>{OTHER}</div><article>{SUBTITLED}</article>",
     "long bare comments": f"<article>{BODY}<div class=comments>{f'<p>{LONG}' * 5}</div></article>",
 }
 
@@ -124,6 +145,34 @@ def test_parts_of_an_article_that_look_like_clutter_are_kept(tag, part, lines):
     assert main_text(f"{LINKS}<{tag}><h1>Title</h1><p>{ONE}</p>{part}</{tag}>") == "\n".join(["Title", ONE, *lines])
 
 
+@pytest.mark.parametrize(
+    ("heading", "tag", "labels"),
+    [
+        ([], "strong", ["Wheat", "Barley", "Oats"]),
+        (["The interview"], "b", ["Host:", "Guest:", "Host:", "Guest:"]),
+        (["As it happened"], "time", ["1 May", "2 May", "3 May"]),
+        (["History"], "b", ["1990", "1995-99", "2004"]),
+    ],
+    ids=["glossary", "interview", "live report", "years"],
+)
+def test_labelled_entries_at_the_end_of_an_article_are_no_comments(heading, tag, labels):
+    entries = "".join(f"<div><{tag}>{label}</{tag}><p>{TWO}</div>" for label in labels)
+    page = f"<article><h1>Title</h1><p>{ONE}<h2>{''.join(heading)}</h2>{entries}</article>"
+    assert main_text(page).split("\n") == ["Title", ONE, *heading, *(line for each in labels for line in (each, TWO))]
+
+
+def test_a_signed_and_dated_article_is_no_comment():
+    page = f"<div><h2>Title</h2><p>{ONE}<h3>Report</h3><div>Anna <time>3 May</time><p>{LONG}</div></div>"
+    assert main_text(page).split("\n") == ["Title", ONE, "Report", "Anna 3 May", LONG]
+
+
+@pytest.mark.parametrize("box", ["{}", "<section>{}</section>"])
+def test_the_sources_of_an_article_and_of_a_quotation_are_kept(box):
+    quotation, sources = f"<blockquote><p>{TWO}<footer>A poet</footer></blockquote>", f"<h2>Read</h2><ol>{SOURCES}</ol>"
+    page = f"{LINKS}<article><h1>Title</h1><p>{ONE}{quotation}{box.format(sources)}</article>"
+    assert main_text(page).split("\n") == ["Title", ONE, TWO, "A poet", "Read", *SOURCE_LINES]
+
+
 def test_enough_prose_outweighs_any_name():
     assert main_text(f"{LINKS}<div class=sidebar><p>{LONG}<p>{LONG}</div>") == f"{LONG}\n{LONG}"
 
@@ -163,6 +212,32 @@ def test_scores_are_those_of_a_plain_walk_down_from_every_container(tree):
     assert {element.id: score for element, score in found.items() if element.id} == pytest.approx(expected)
 
 
+BOX = st.tuples(st.sampled_from(["prose", "heading", "list", "label", "links"]), st.integers(1, 9))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(BOX, max_size=4), st.lists(BOX, max_size=4))
+def test_siblings_are_those_of_a_plain_reading_of_the_page(before, after):
+    """Boxes of some lines each stand around one with the title and 24 paragraphs, which always scores best."""
+    boxes, centre = [*before, ("prose", 24), *after], len(before)
+    markup = {"prose": "<p>{}", "heading": "<h2>{}</h2>", "list": "<li>{}", "label": "{}<br>"}
+    page, lines = "", []
+    for at, (kind, count) in enumerate(boxes):
+        title = ["Title"] * (at == centre)
+        own = [f"{at} {ONE}" if kind == "prose" else f"Line {at}"] * count
+        inner = "".join(map(markup.get(kind, "<a href=/>{}</a><br>").format, own))
+        page += f"<div>{'<h1>Title</h1>' * len(title)}{inner}</div>"
+        lines.append(title + own)
+
+    def points(at: int) -> float:
+        return sum(min(len(line) / 25, 1) + line.count(",") + min(len(line) / 100, 3) for line in lines[at])
+
+    prose = [at for at, (kind, _) in enumerate(boxes) if kind == "prose"]
+    parts = [at for at in prose if at >= centre or points(at) >= 0.2 * 2 * points(centre)]
+    kept = [at for at in range(parts[0], parts[-1] + 1) if boxes[at][0] not in ("label", "links")]
+    assert main_text(page).split("\n") == [line for at in kept for line in lines[at]]
+
+
 def test_an_article_about_comments_is_kept():
     page = f"<article><h1>10 Responses</h1><p>{ONE}<h2>Comments</h2><p>{TWO}<p>{OTHER}</article>"
     assert main_text(page) == f"10 Responses\n{ONE}\nComments\n{TWO}\n{OTHER}"
