@@ -40,7 +40,7 @@ def without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]
     dropped, in_title = set(), set()
     for element in elements[1:]:
         outer, words = element.parent.block, element.naming.words
-        if outer in in_article or element.tag in ("article", "main") or not words.isdisjoint(_POST_WORDS):
+        if outer in in_article or element.is_landmark or not words.isdisjoint(_POST_WORDS):
             in_article.add(element)
         if outer in dropped or (element.is_clutter and element not in wrappers):
             dropped.add(element)

@@ -44,6 +44,7 @@ _MENU_LINK_DENSITY = 0.7
 _REMARK_SHARE = 0.1
 
 _HOST = re.compile(r"(?:https?:)?//([^/?#]+)")
+_HOME_PAGE = re.compile(rf"(?:{_HOST.pattern})?/?")
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
@@ -126,6 +127,7 @@ class _Scores(Tally):
     def __init__(self, elements: list[Element], blocks: list[Block]):
         self.elements, self.blocks, self.spans = elements, blocks, extents(elements, blocks)
         self.titled = {block.container for block in blocks if block.element.tag == "h1"}
+        self.with_forms = {element.parent.block for element in elements if element.tag == "form"}
         self.story = _titled_article(elements, blocks, self.titled)
         weights = self._weights()
         super().__init__(elements, blocks, lambda block: block.points * weights[block.element])
@@ -158,8 +160,8 @@ class _Scores(Tally):
         return [block for block in blocks if block.element not in (boxes if block.number in inside else menus)]
 
     def _is_menu(self, element: Element) -> bool:
-        """Tell a list of links, or a box of them without prose. A paragraph or a table may well be all link."""
-        if self.link_density(element) <= _MENU_LINK_DENSITY:
+        """Tell a list of links, or a box of them without prose. A title, a paragraph or a table may be all link."""
+        if self.link_density(element) <= _MENU_LINK_DENSITY or (element in self.story and self._is_title(element)):
             return False
         return element.tag in ("ol", "ul") or (element.tag in ("div", "section") and not self._has_prose(element))
 
@@ -215,29 +217,42 @@ class _Scores(Tally):
     def _in_other_rows(self, best: Element, needed: float) -> set[Element]:
         """In a grid, an article goes on in the same column of the other rows."""
         row = best.parent.block
-        if best.tag in ("article", "main") or not (best.classes and row.classes):
+        if best.is_landmark or not (best.classes and row.classes):
             return set()
         rows = {each for each in self.spans if _are_twins(row, each) and each.parent.block is row.parent.block} - {row}
         cells = (each for each in self.spans if _are_twins(best, each) and each.parent.block in rows)
         return {cell for cell in cells if self.longest_run[cell] * (1 - self.link_density(cell)) >= needed}
 
     def _title_above(self, parts: set[Element]) -> set[Element]:
-        """Find the title of an article that opens without a heading, unless prose or a menu stands between them."""
-        start = min(self.spans[part].start for part in parts)
-        for block in reversed(self.blocks[:start]) if self.blocks[start].element.tag not in HEADINGS else ():
+        """Find the title of an article that opens without a heading, unless prose or a menu stands between them.
+
+        A title may be a link, but one that leads to the home page is the name of the site.
+        """
+        first = min(parts, key=lambda part: self.spans[part].start)
+        for block in () if self._opening(first) else reversed(self.blocks[: self.spans[first].start]):
+            tag = block.element.tag
+            if tag == "h1" or (tag in HEADINGS and block.container is first.parent.block):
+                return set() if block.href and _HOME_PAGE.fullmatch(block.href) else {block.element}
             if block.is_prose or block.link_density > _MENU_LINK_DENSITY:
                 break
-            if block.element.tag == "h1":
-                return {block.element}
         return set()
 
     def _blocks_in(self, element: Element) -> list[Block]:
         return self.blocks[self.spans[element].start : self.spans[element].stop]
 
+    def _opening(self, element: Element) -> str:
+        """Give the tag of the heading that an element opens with, or nothing."""
+        tag = self.blocks[self.spans[element].start].element.tag
+        return tag if tag in HEADINGS else ""
+
     def _is_part(self, element: Element) -> bool:
+        """Tell a list or a table, all that its container holds, or a section of the article or of another section."""
         outer = element.parent.block
         if element.tag in PARAGRAPHS or element.tag in STRUCTURES or self.chars[outer] == self.chars[element]:
             return True
+        is_nested = element.tag == outer.tag == "section" or _are_twins(element, outer)
+        if is_nested and "" < self._opening(outer) < self._opening(element):
+            return True
         return element.tag == "section" and (outer.is_named_article or outer in self.titled)
 
     def _continues(self, best: Element, has_title: bool, sibling: Element, needed: float) -> bool:
@@ -245,16 +260,13 @@ class _Scores(Tally):
         if self.link_density(sibling) > PROSE_LINK_DENSITY:
             return sibling.tag in ("ol", "ul") and self._is_menu(sibling)
         blocks, has_points = self._blocks_in(sibling), self.longest_run[sibling] >= needed
-        if all(block.element.tag == "h1" for block in blocks):
+        if self._is_title(sibling):
             return not has_title
-        if not has_title and blocks[0].element.tag == "h1" and self.spans[sibling].stop == self.spans[best].start:
-            if best.parent.block.is_named_article or self.blocks[self.spans[best].start].element.tag not in HEADINGS:
-                return True
-        if best.tag in ("article", "main"):
+        if not has_title and self._is_lead_of(best, sibling):
+            return True
+        if best.is_landmark:
             return sibling.is_named_article and has_points
-        if sibling.naming.clutter and sibling.tag != "section":
-            return has_points
-        if all("©" in block.text for block in blocks):
+        if self._may_be_notice(sibling):
             return has_points
         is_twin = _are_twins(best, sibling)
         is_loose = not has_title and (sibling.tag in PARAGRAPHS or sibling.tag in STRUCTURES)
@@ -262,3 +274,16 @@ class _Scores(Tally):
         is_prose = has_paragraph and len({block.container for block in blocks}) == 1
         is_in_place = not has_title or self.spans[sibling].start > self.spans[best].start
         return has_points or is_twin or is_loose or sibling.is_named_article or (is_prose and is_in_place)
+
+    def _is_title(self, element: Element) -> bool:
+        return all(block.element.tag == "h1" for block in self._blocks_in(element))
+
+    def _is_lead_of(self, best: Element, sibling: Element) -> bool:
+        """Tell a title and its lead right above the text. Above a heading, they may be a site's name and motto."""
+        is_above = self._opening(sibling) == "h1" and self.spans[sibling].stop == self.spans[best].start
+        return is_above and (best.parent.block.is_named_article or not self._opening(best))
+
+    def _may_be_notice(self, element: Element) -> bool:
+        """Tell a box with a doubtful name, the text that goes with a form, and a copyright line."""
+        is_named = element.naming.clutter > 0 and element.tag != "section"
+        return is_named or element in self.with_forms or all("©" in block.text for block in self._blocks_in(element))

@@ -36,7 +36,8 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# The tags and roles that the standards define for what surrounds an article.
+# The tags and roles that the standards define for an article, and for what surrounds it.
+_LANDMARKS = ("article", "main")
 _CLUTTER_TAGS = frozenset("aside dialog footer form menu nav".split())
 _CLUTTER_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
@@ -57,6 +58,7 @@ class Element:
         self.block = self if parent is None or tag in _BLOCKS else parent.block
         self.naming = weigh_names(f"{self.classes} {self.id} {_declared_names(attributes)}" if attributes else "")
         self.is_clutter = _is_page_part(tag, parent, attributes)
+        self.is_landmark = tag in _LANDMARKS or attributes.get("role") in _LANDMARKS
         self.in_link, self.in_time = tag == "a" and "href" in attributes, tag == "time"
         self.href = (attributes["href"] if self.in_link else parent and parent.href) or ""
         self.in_credit = self.in_link or self.in_time or tag == "cite"
@@ -76,7 +78,7 @@ class Element:
 
     @property
     def is_named_article(self) -> bool:
-        return self.tag in ARTICLE_WORDS or not ARTICLE_WORDS.isdisjoint(self.naming.words)
+        return self.is_landmark or not ARTICLE_WORDS.isdisjoint(self.naming.words)
 
 
 class Block(NamedTuple):

@@ -100,6 +100,11 @@ LAYOUTS = {
     "title above the columns": f"<h1>Title</h1>By X<div><div><p>{ONE}<p>Short.<p>{TWO}</div><div>{LINKS}</div></div>",
     "header beside the article": f"<main><header><h1>Title</h1><p>{ONE}</header><article><p>Short.<p>{TWO}</article>",
     "name of the site": f"<div><h1>Site</h1><p>{OTHER}</div><article>{SUBTITLED}</article>",
+    "main part by its role": f"<div role=main>{BODY}</div><div><p>{OTHER}</div>",
+    "text of an unnamed form": f"<div>{BODY}</div><div><h3>Stay in touch</h3><p>{OTHER}<form><input></form></div>",
+    "linked title": f"<div class=post><h2><a href=/post>Title</a></h2><div class=entry><p>{ONE}<p>Short.<p>{TWO}",
+    "linked title in a box": f"<article><div><h1><a href=/post>Title</a></h1></div><p>{ONE}<p>Short.<p>{TWO}",
+    "linked name of the site": f"<h1><a href=/>Site</a></h1><div class=entry><p>Title<p>{ONE}<p>Short.<p>{TWO}",
     "long bare comments": f"<article>{BODY}<div class=comments>{f'<p>{LONG}' * 5}</div></article>",
 }
 
@@ -161,6 +166,13 @@ def test_labelled_entries_at_the_end_of_an_article_are_no_comments(heading, tag,
     assert main_text(page).split("\n") == ["Title", ONE, *heading, *(line for each in labels for line in (each, TWO))]
 
 
+@pytest.mark.parametrize(("start", "end"), [("<section>", "</section>"), ("<div class=part>", "</div>")])
+def test_a_long_subsection_does_not_stand_for_the_whole_article(start, end):
+    deep = f"{start}<h2>A</h2><p>Short.{start}<h3>B</h3>{f'<p>{LONG}' * 9}{end}{end}"
+    page = f"{LINKS}{start}<h1>Title</h1><p>{ONE}{deep}{start}<h2>C</h2><p>{TWO}{end}{end}"
+    assert main_text(page).split("\n") == ["Title", ONE, "A", "Short.", "B", *[LONG] * 9, "C", TWO]
+
+
 def test_a_signed_and_dated_article_is_no_comment():
     page = f"<div><h2>Title</h2><p>{ONE}<h3>Report</h3><div>Anna <time>3 May</time><p>{LONG}</div></div>"
     assert main_text(page).split("\n") == ["Title", ONE, "Report", "Anna 3 May", LONG]
