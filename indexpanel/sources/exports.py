@@ -25,6 +25,7 @@ from indexpanel.sources.store import read_options, write_options
 logger = logging.getLogger(__name__)
 
 _MARKER = "_SUCCESS"
+_DRAFT, _REPLACED = "-draft", "-replaced"
 _WRITTEN_BY_SPARK = re.compile(rf"{_MARKER}|_temporary|part-.+|\w+=.+")
 
 
@@ -39,25 +40,34 @@ def export(rows: DataFrame, folder: str, file_format: str = "csv", partition_by:
 def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
     """Name an unused folder to write to. If the block succeeds, what it wrote becomes the export at ``folder``.
 
-    Until then the last edition stays in place. Other files that someone keeps in ``folder`` are carried over.
+    Until then the last edition stays in place. Other files that someone keeps in ``folder`` are carried over, also
+    those that a run left behind when it stopped halfway through the exchange.
     """
+    parent, name = split(folder.rstrip("/"))
+    editions = join(parent, "_editions", name)
+    unsettled = [] if is_finished(spark, folder) else filesystem.list_names(spark, editions)
+    replaced = [join(editions, each) for each in sorted(unsettled) if each.endswith(_REPLACED)]
     if filesystem.exists(spark, folder):
-        parent, name = split(folder.rstrip("/"))
-        editions = join(parent, "_editions", name, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
-        draft, replaced = f"{editions}-draft", f"{editions}-replaced"
-        yield draft
-        others = set(filesystem.list_names(spark, folder)) - set(filesystem.list_names(spark, draft))
-        filesystem.rename(spark, folder, replaced)
-        filesystem.rename(spark, draft, folder)
-        for other in others:
-            if not _WRITTEN_BY_SPARK.fullmatch(other):
-                filesystem.rename(spark, join(replaced, other), join(folder, other))
+        stamp = join(editions, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+        yield stamp + _DRAFT
+        replaced.append(stamp + _REPLACED)
+        filesystem.rename(spark, folder, stamp + _REPLACED)
+        filesystem.rename(spark, stamp + _DRAFT, folder)
     else:
         yield folder
+    for edition in reversed(replaced):
+        _carry_over(spark, edition, folder)
     filesystem.create_empty(spark, join(folder, _MARKER))
     logger.info("Wrote %s", folder)
 
 
+def _carry_over(spark: SparkSession, edition: str, folder: str) -> None:
+    """Put back into ``folder`` what a replaced ``edition`` holds beside the export's own files."""
+    for name in set(filesystem.list_names(spark, edition)) - set(filesystem.list_names(spark, folder)):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            filesystem.rename(spark, join(edition, name), join(folder, name))
+
+
 def write_part(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
     """Write one table of an edition. It gets no marker of its own, since only the whole edition can be finished."""
     options = {**write_options(file_format), "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}

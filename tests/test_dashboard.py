@@ -4,7 +4,7 @@ import csv
 import re
 from itertools import product
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -121,6 +121,21 @@ def test_a_stopped_export_shows_as_unfinished_or_leaves_the_last_one_whole(spark
     assert sorted(rows_of(read_export(spark, out_dir, "csv", "id bigint"))) == [(7,), (8,)]
 
 
+@pytest.mark.parametrize("renames", [0, 1, 2, 3])
+def test_other_files_are_back_in_an_export_after_a_run_that_stopped_while_replacing_it(spark, out_dir, renames):
+    export(spark.range(1), out_dir)
+    others = [Path(out_dir, name) for name in ("notes.txt", "licence.txt")]
+    for other in others:
+        other.write_text(other.name)
+    stopping = Mock(wraps=filesystem.rename, side_effect=[*[DEFAULT] * renames, OSError("stopped")])
+    with patch.object(filesystem, "rename", stopping), pytest.raises(OSError, match="stopped"):
+        export(spark.range(2), out_dir)
+
+    export(spark.range(7, 9, numPartitions=1), out_dir)
+    assert [other.read_text() for other in others] == [other.name for other in others]
+    assert [part.read_text().split() for part in Path(out_dir).glob("part-*")] == [["id", "7", "8"]]
+
+
 def test_replacing_an_export_takes_the_same_steps_for_any_number_of_files(spark, tmp_path, monkeypatch):
     def steps(files: int) -> int:
         rows, folder = spark.range(files, numPartitions=files), f"{tmp_path}/{files}"
