@@ -89,7 +89,10 @@ def _with_summary(texts: DataFrame, summary: DataFrame, how: str) -> DataFrame:
 
 
 def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """List each document's anchors that others have too, as ``ordinary`` and ``crowded``."""
+    """List each document's anchors that others have too, as ``ordinary`` and ``crowded``.
+
+    However common an anchor is, a batch adds fewer than ``CROWD_IN_BATCH`` rows to its unsalted group.
+    """
     keyed, same = texts.where(F.col("key").isNotNull()), Window.partitionBy("salted")
     anchors = keyed.mapInArrow(partial(_list_anchors, window), "key bigint, fingerprint bigint, salted bigint")
     counted = anchors.withColumns({"rows": F.count("*").over(same), "holders": F.count("key").over(same)})
