@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
+import random
 import re
 from unittest.mock import Mock
 
@@ -214,3 +215,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(session)
+
+
+def test_the_keys_of_names_are_never_broadcast_and_lose_no_link(spark, tables):
+    def mistyped(name: str) -> str:
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(name) + 1)
+            name = name[:at] + draw.choice(["", "a", "l"]) + name[at + draw.randrange(2) :]
+        return name
+
+    # Names made up for the test: close to each other, some with a long common beginning, and corrupted on purpose.
+    draw = random.Random(1)
+    beginnings = ["", "", "Federal Democratic Republic of "] * 20
+    labels = [beginning + "".join(draw.choices("almor", k=draw.randrange(4, 12))) for beginning in beginnings]
+    tables.add("area_codes", *[{"code": f"X{number}", "label": label} for number, label in enumerate(labels)])
+    tables.add("typed_areas", *[{"record_id": n, "area": mistyped(label)} for n, label in enumerate(labels * 3)])
+    with executed_plans() as plans:
+        links = JOBS["link_typed_areas"](spark, tables.path)
+    assert_same_rows(links, expected_rows("link_typed_areas", tables.path))
+    assert set(rows_of(links, "edits")) == {(0,), (1,), (2,), (None,)}
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
