@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from indexpanel.runtime import materialise, shuffle_partitions
 # The most that is broadcast after measuring it, counted as the rows' length in JSON.
 BROADCAST_BYTES = 32 << 20
 
+# How much of a larger summary one task holds in its hash table, counted likewise.
+SUMMARY_BYTES_PER_TASK = 32 << 20
+
 # A key is hot from this many rows on. So even a trillion rows have few enough hot keys to broadcast their hashes.
 HOT_KEY_ROWS = 1_000_000
 
@@ -42,16 +47,20 @@ def join_measured(
 ) -> DataFrame:
     """Compute the summary now. Broadcast it if it is small, and otherwise count the keys and salt the hot ones.
 
+    Either way ``rows`` only stream past a hash table of bounded size. They are never sorted or held.
+
     The salt comes from the columns ``spread_by``, by default all. They must be the same to the last bit when a task
     is retried, which computed means are not.
     """
     summary = materialise(summary)
-    if _is_small(summary):
+    size = _json_bytes(summary)
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(summary), list(keys), how)
+    hot = _hot_hashes(rows, keys)
+    if hot.isEmpty():
+        return _join_hashed(rows, summary, size, keys, how)
 
     key_hash, salts = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
-    sizes = rows.groupBy(key_hash.alias("_hot_hash")).count()
-    hot = F.broadcast(materialise(sizes.where(F.col("count") >= HOT_KEY_ROWS).select("_hot_hash")))
     is_hot = F.col("_hot_hash").isNotNull()
 
     def with_salt(table: DataFrame, salt: Column) -> DataFrame:
@@ -61,7 +70,22 @@ def join_measured(
     spread = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), F.lit(salts)).cast("int")
     salted = with_salt(rows, F.when(is_hot, spread).otherwise(0))
     copies = with_salt(summary, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return join_summary(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _join_hashed(salted, copies, size, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_hashes(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Count the keys now, and give the hot ones' ``_hot_hash``, marked for broadcasting."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_hot_hash")).count()
+    return F.broadcast(materialise(sizes.where(F.col("count") >= HOT_KEY_ROWS).select("_hot_hash")))
+
+
+def _join_hashed(rows: DataFrame, summary: DataFrame, size: int, keys: Keys, how: str) -> DataFrame:
+    """A hash table can't spill, so a summary of ``size`` bytes gets more partitions if the session has too few."""
+    partitions = math.ceil(size / SUMMARY_BYTES_PER_TASK)
+    if partitions <= shuffle_partitions(rows.sparkSession):
+        return join_summary(rows, summary.hint("shuffle_hash"), keys, how)
+    parts = summary.repartition(partitions, *keys).hint("shuffle_hash")
+    return rows.repartition(partitions, *keys).join(parts, list(keys), how)
 
 
 def join_salted(rows: DataFrame, summary: DataFrame, keys: Keys, spread_by: Keys, how: str = "inner") -> DataFrame:
@@ -122,4 +146,8 @@ def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Keys, version: str
 
 
 def _is_small(rows: DataFrame) -> bool:
-    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+    return _json_bytes(rows) <= BROADCAST_BYTES
+
+
+def _json_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -235,3 +235,18 @@ def test_the_keys_of_names_are_never_broadcast_and_lose_no_link(spark, tables):
     assert_same_rows(links, expected_rows("link_typed_areas", tables.path))
     assert set(rows_of(links, "edits")) == {(0,), (1,), (2,), (None,)}
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("hot_key_rows", [20, 1_000_000])
+@pytest.mark.parametrize(("bytes_per_task", "needs_more_tasks"), [(200, True), (1 << 20, False)])
+def test_rows_are_not_sorted_to_meet_many_bases(
+    spark, messy_dir, monkeypatch, hot_key_rows, bytes_per_task, needs_more_tasks
+):
+    monkeypatch.setattr("indexpanel.operators.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("indexpanel.operators.joins.HOT_KEY_ROWS", hot_key_rows)
+    monkeypatch.setattr("indexpanel.operators.joins.SUMMARY_BYTES_PER_TASK", bytes_per_task, raising=False)
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "2"}):
+        rebased = JOBS["rebase_quarterly"](spark, messy_dir)
+        assert_same_rows(rebased, expected_rows("rebase_quarterly", messy_dir))
+        assert "Sort " not in plan_of(rebased)
+        assert (rebased.rdd.getNumPartitions() > 2) == needs_more_tasks
