@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexpanel.operators.series import Keys
-from indexpanel.runtime import materialise, shuffle_partitions
+from indexpanel.runtime import materialise, partitions_needed, shuffle_partitions
 
 # The most that is broadcast after measuring it, counted as the rows' length in JSON.
 BROADCAST_BYTES = 32 << 20
@@ -30,6 +30,9 @@ _SALTS_PER_PARTITION = 4
 # A stream's rows of one key go to this many tasks, and a large summary is copied as often.
 _STREAM_SALTS = 64
 
+# The calendar bounds how many values these columns have in one series.
+_PERIOD_COLUMNS = ("quarter", "year", "period")
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
     """Let Spark broadcast the summary if it is small, and otherwise split oversized partitions of ``rows``.
@@ -113,6 +116,26 @@ def with_group_summary(rows: DataFrame, keys: Keys, *aggregates: Column) -> Data
     return join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
+def aggregate_by_series(rows: DataFrame, series: Keys, keys: Keys, *aggregates: Column) -> DataFrame:
+    """Group by ``keys``, which include ``series`` and seldom repeat.
+
+    Aggregating before the shuffle would then hold a file's worth of rows to save a few. So large input is first dealt,
+    series by series, over enough tasks. Only hot series are aggregated where they are read.
+    """
+
+    def aggregated(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*aggregates)
+
+    partitions = partitions_needed(rows) if series else None
+    if partitions is None:
+        return aggregated(rows)
+    hot = _hot_hashes(rows, series)
+    if hot.isEmpty():
+        return aggregated(rows.repartition(partitions, *series))
+    usual, crowded = (rows.join(hot, F.xxhash64(*series) == F.col("_hot_hash"), how) for how in ("anti", "semi"))
+    return aggregated(usual.repartition(partitions, *series)).union(aggregated(crowded))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure materialised ``rows``, and mark them for broadcasting if they are few enough."""
     return F.broadcast(rows) if _is_small(rows) else rows
@@ -138,13 +161,23 @@ def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Keys, version: str
 
     If a key may have changed several times, only its rows with the greatest ``version`` count.
     """
-    untouched = join_summary(rows, changes.select(*keys).distinct(), keys, "left_anti")
+    untouched = _without_keys(rows, changes, keys)
     if version:
         age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
         changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
     return untouched.select(*rows.columns).union(changes.select(*rows.columns))
 
 
+def _without_keys(rows: DataFrame, changes: DataFrame, keys: Keys) -> DataFrame:
+    """A large panel meets one list of changed periods per series, which spares sorting it by its whole key."""
+    *series, period = keys
+    if not series or period not in _PERIOD_COLUMNS or partitions_needed(rows) is None:
+        return join_summary(rows, changes.select(*keys).distinct(), keys, "left_anti")
+    changed = changes.groupBy(*series).agg(F.collect_set(period).alias("_changed"))
+    is_changed = F.coalesce(F.array_contains("_changed", F.col(period)), F.lit(False))
+    return join_measured(rows, changed, series, "left", spread_by=keys).where(~is_changed).drop("_changed")
+
+
 def _is_small(rows: DataFrame) -> bool:
     return _json_bytes(rows) <= BROADCAST_BYTES
 

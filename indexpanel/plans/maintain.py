@@ -14,7 +14,7 @@ from indexpanel.functions.labels import relabel
 from indexpanel.functions.periods import decimal_year, from_decimal_year, in_years, quarter_label
 from indexpanel.model import PANEL_BASE_YEAR, PANEL_KEY, PER_HOUR, SERIES, TOTAL
 from indexpanel.operators.codes import recode
-from indexpanel.operators.joins import replace_by_key
+from indexpanel.operators.joins import aggregate_by_series, replace_by_key
 from indexpanel.operators.rebase import rebase
 from indexpanel.operators.series import whole_series
 from indexpanel.operators.vintages import current_versions
@@ -37,19 +37,16 @@ def upsert_quarterly_panel(spark: SparkSession, data_dir: str, out_dir: str | No
     from_feed = F.col("from_feed")
     stored_rows, in_feed = F.count_if(~from_feed), F.max(from_feed)
     previous, offered = (F.avg(F.when(side, F.col("value"))) for side in (~from_feed, from_feed))
-    changes = (
-        before.withColumn("from_feed", F.lit(False))
-        .unionByName(feed.withColumn("from_feed", F.lit(True)))
-        .groupBy(*PANEL_KEY)
-        .agg(
-            F.when(in_feed, offered).otherwise(previous).alias("value"),
-            previous.alias("previous_value"),
-            F.when(~in_feed, "kept").when(stored_rows == 0, "inserted").otherwise("updated").alias("action"),
-            (in_feed | (stored_rows > 1)).alias("is_change"),
-        )
-        .where("is_change")
-        .drop("is_change")
+    merged = aggregate_by_series(
+        before.withColumn("from_feed", F.lit(False)).unionByName(feed.withColumn("from_feed", F.lit(True))),
+        SERIES,
+        PANEL_KEY,
+        F.when(in_feed, offered).otherwise(previous).alias("value"),
+        previous.alias("previous_value"),
+        F.when(~in_feed, "kept").when(stored_rows == 0, "inserted").otherwise("updated").alias("action"),
+        (in_feed | (stored_rows > 1)).alias("is_change"),
     )
+    changes = merged.where("is_change").drop("is_change")
     kept = before.withColumns({"previous_value": F.col("value"), "action": F.lit("kept")})
     return replace_by_key(kept, table.upsert(changes, PANEL_KEY), PANEL_KEY).select(
         quarter_label(from_decimal_year("quarter")).alias("quarter"), *SERIES, "value", "previous_value", "action"

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from indexpanel.sources import filesystem
+
 T = TypeVar("T")
 
 _LAUNCH_SETTINGS = {
@@ -31,6 +35,15 @@ _TASK_SIZES = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# This much of a panel's Parquet files is about a million rows, which one task groups or sorts without spilling.
+FILE_BYTES_PER_TASK = 8 << 20
+
+# For more partitions than these Spark buffers and sorts the rows that it shuffles, so going further is the session's
+# choice.
+_MOST_PARTITIONS = 200
+
+_FILES_LOOKED_UP = 64
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these tables. The jobs also run on any session that the caller already has."""
@@ -63,6 +76,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_needed(rows: DataFrame) -> int | None:
+    """Give the partitions that the files behind ``rows`` call for, or ``None`` if Spark makes that many anyway.
+
+    The size of a table of many files is estimated from some of them, evenly spaced.
+    """
+    spark, files = rows.sparkSession, sorted(rows.inputFiles())
+    if not files:
+        return None
+    sizes = [filesystem.size_of(spark, unquote(file)) for file in files[:: math.ceil(len(files) / _FILES_LOOKED_UP)]]
+    wanted = math.ceil(sum(sizes) / len(sizes) * len(files) / FILE_BYTES_PER_TASK)
+    usual = shuffle_partitions(spark)
+    partitions = min(wanted, max(usual, _MOST_PARTITIONS))
+    return partitions if partitions > min(usual, spark.sparkContext.defaultParallelism) else None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

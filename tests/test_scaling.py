@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from indexpanel import runtime
 from indexpanel.catalog import JOBS
 from indexpanel.operators.codes import recode
-from indexpanel.operators.joins import join_salted, with_group_summary
+from indexpanel.operators.joins import join_salted, replace_by_key, with_group_summary
 from indexpanel.operators.ranking import rank_within
 from indexpanel.operators.rebase import rebase_rows
 from indexpanel.operators.selections import Selection
@@ -250,3 +250,38 @@ def test_rows_are_not_sorted_to_meet_many_bases(
         assert_same_rows(rebased, expected_rows("rebase_quarterly", messy_dir))
         assert "Sort " not in plan_of(rebased)
         assert (rebased.rdd.getNumPartitions() > 2) == needs_more_tasks
+
+
+@pytest.fixture
+def large_files(spark, monkeypatch):
+    """A few kilobytes of input count as more than the session's two shuffle partitions can hold."""
+    monkeypatch.setattr(runtime, "FILE_BYTES_PER_TASK", 1 << 10, raising=False)
+    monkeypatch.setattr(runtime, "_MOST_PARTITIONS", 16, raising=False)
+    monkeypatch.setattr("indexpanel.operators.joins.BROADCAST_BYTES", -1)
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+def _tasks_sharing_the_series(plan: str) -> int:
+    by_series = r"Exchange hashpartitioning\(country#\d+, industry#\d+, variable#\d+, (\d+)\)"
+    return max(map(int, re.findall(by_series, plan)), default=0)
+
+
+@pytest.mark.parametrize("hot_key_rows", [60, 1_000_000])
+def test_a_large_panel_is_merged_in_small_parts_without_a_sort(
+    spark, messy_dir, large_files, monkeypatch, hot_key_rows
+):
+    monkeypatch.setattr("indexpanel.operators.joins.HOT_KEY_ROWS", hot_key_rows)
+    with executed_plans() as plans:
+        merged = JOBS["upsert_quarterly_panel"](spark, messy_dir)
+    assert_same_rows(merged, expected_rows("upsert_quarterly_panel", messy_dir))
+    assert max(map(_tasks_sharing_the_series, plans)) > 2 and "Sort " not in plan_of(merged)
+
+
+def test_a_large_table_keeps_its_null_and_repeated_keys_when_others_are_replaced(spark, tmp_path, large_files):
+    schema, folder = "name string, quarter double, value double", str(tmp_path / "100% a+b")
+    staying = [("a", 1.0, 1.0), ("a", 1.0, 1.0), ("a", None, 2.0), (None, 2.0, 3.0), ("b", 2.0, 4.0)]
+    changes = [("a", 2.0, None), ("a", None, 7.0), (None, 2.0, 8.0), ("c", 1.0, 9.0)]
+    spark.createDataFrame([*staying, ("a", 2.0, 5.0), ("a", 2.0, 6.0)], schema).repartition(7).write.parquet(folder)
+    replaced = replace_by_key(spark.read.parquet(folder), spark.createDataFrame(changes, schema), ["name", "quarter"])
+    assert_same_rows(replaced, staying + changes)
