@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import ColumnOrName, evaluated_once
+from indexpanel.runtime import partitions_needed
 
 Keys = Sequence[str]
 
@@ -32,12 +33,13 @@ def _blocks(rows: DataFrame, keys: Keys) -> DataFrame:
 def collapse_repeats(rows: DataFrame, keys: Keys) -> DataFrame:
     """Give one row per series and period, with the mean of its non-null values.
 
-    The result is partitioned by ``keys``, so windows over them need no further shuffle.
+    The result is partitioned by ``keys``, so windows over them need no further shuffle. They sort the rows, which are
+    many times the size of the shuffled blocks, so large input gets more partitions than Spark would give it.
     """
+    blocks, partitions = _blocks(rows, keys), partitions_needed(rows)
+    by_series = blocks.repartition(partitions, *keys) if partitions else blocks.repartition(*keys)
     return (
-        _blocks(rows, keys)
-        .repartition(*keys)
-        .select(*keys, "_start", "_stored", F.posexplode("_means").alias("_slot", "value"))
+        by_series.select(*keys, "_start", "_stored", F.posexplode("_means").alias("_slot", "value"))
         .where(F.getbit("_stored", "_slot") == 1)
         .select(*keys, (F.col("_start") + F.col("_slot")).alias("period"), "value")
     )

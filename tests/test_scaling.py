@@ -285,3 +285,10 @@ def test_a_large_table_keeps_its_null_and_repeated_keys_when_others_are_replaced
     spark.createDataFrame([*staying, ("a", 2.0, 5.0), ("a", 2.0, 6.0)], schema).repartition(7).write.parquet(folder)
     replaced = replace_by_key(spark.read.parquet(folder), spark.createDataFrame(changes, schema), ["name", "quarter"])
     assert_same_rows(replaced, staying + changes)
+
+
+@pytest.mark.parametrize("name", ["rebase_to_period", "growth_qoq"])
+def test_windows_over_a_large_panel_get_more_tasks(spark, messy_dir, large_files, name):
+    result = JOBS[name](spark, messy_dir)
+    assert_same_rows(result, expected_rows(name, messy_dir))
+    assert _tasks_sharing_the_series(plan_of(result)) > 2 and plan_of(result).count("Exchange ") == 2
