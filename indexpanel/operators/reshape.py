@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from indexpanel.functions.columns import ColumnOrName, as_column
 from indexpanel.functions.numbers import mean_where
 from indexpanel.functions.periods import year_of
-from indexpanel.operators.joins import join_measured, join_summary
+from indexpanel.operators.joins import aggregate_by_series, join_measured, join_summary
 from indexpanel.operators.series import Keys, as_arrays, collapse_repeats, has_row, pack, timeline, value_at
 
 
@@ -23,21 +23,26 @@ def to_long(wide: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     return wide.select(*[column for column in wide.columns if column not in columns], F.inline(cells))
 
 
-def to_wide_mean(rows: DataFrame, index: Keys, column: ColumnOrName, members: Mapping[str, object]) -> DataFrame:
+def to_wide_mean(
+    rows: DataFrame, index: Keys, column: ColumnOrName, members: Mapping[str, object], *, series: Keys = ()
+) -> DataFrame:
     """Give one row per ``index``, with a column for each of ``members``, which maps names to values of ``column``.
 
-    Repeats are averaged. ``has_<name>`` tells a member with a null value from one without a row.
+    Repeats are averaged. ``has_<name>`` tells a member with a null value from one without a row. For a stored panel,
+    ``series`` names the part of ``index`` by which it is divided among tasks if it is large.
     """
     column = as_column(column)
     means = [mean_where(column == member).alias(name) for name, member in members.items()]
     found = [F.max(column == member).alias(f"has_{name}") for name, member in members.items()]
-    return rows.where(column.isin(*members.values())).groupBy(*index).agg(*means, *found)
+    return aggregate_by_series(rows.where(column.isin(*members.values())), series, index, *means, *found)
 
 
-def align(rows: DataFrame, index: Keys, column: ColumnOrName, members: Mapping[str, object]) -> DataFrame:
+def align(
+    rows: DataFrame, index: Keys, column: ColumnOrName, members: Mapping[str, object], *, series: Keys = ()
+) -> DataFrame:
     """Like :func:`to_wide_mean`, keeping only what every member has a row for: an inner join in one shuffle."""
     found = [f"has_{name}" for name in members]
-    return to_wide_mean(rows, index, column, members).where(F.array_min(F.array(*found))).drop(*found)
+    return to_wide_mean(rows, index, column, members, series=series).where(F.array_min(F.array(*found))).drop(*found)
 
 
 def to_wide(rows: DataFrame, index: Keys, column: ColumnOrName, members: Mapping[str, object]) -> DataFrame:

@@ -77,7 +77,7 @@ def diff_rebuilt_panel(
         .otherwise("same")
     )
     return (
-        to_wide_mean(values, (*SERIES, "quarter"), "build", {"old": "old", "new": "new"})
+        to_wide_mean(values, (*SERIES, "quarter"), "build", {"old": "old", "new": "new"}, series=SERIES)
         .groupBy(*SERIES)
         .agg(
             status.alias("status"),

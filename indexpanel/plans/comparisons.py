@@ -19,8 +19,8 @@ from indexpanel.sources.tables import annual_rows, country_totals, quarterly_row
 
 def join_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair output per hour with output per worker. Their ratio is the implied index of hours per worker."""
-    index = ("country", "industry", "period")
-    pairs = align(quarterly_rows(spark, data_dir), index, "variable", {"oph": PER_HOUR, "opw": PER_WORKER})
+    series, measures = ("country", "industry"), {"oph": PER_HOUR, "opw": PER_WORKER}
+    pairs = align(quarterly_rows(spark, data_dir), (*series, "period"), "variable", measures, series=series)
     hours_per_worker = index_on("opw", "oph").alias("hours_per_worker")
     return pairs.select("country", "industry", quarter(), "oph", "opw", hours_per_worker)
 

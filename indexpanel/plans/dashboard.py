@@ -166,7 +166,7 @@ def country_profile(
     def on_base(name: str) -> Column:
         return rebased(name, base_of(in_years(base_year) & F.col(f"has_{name}"), name, ["country"])).alias(name)
 
-    wide = to_wide_mean(totals, ("country", "period"), "variable", measures)
+    wide = to_wide_mean(totals, ("country", "period"), "variable", measures, series=["country"])
     profile = wide.select("country", "period", *map(on_base, measures))
     return profile.where(in_span(span) if span else F.lit(True)).select("country", quarter(), *measures)
 

@@ -73,7 +73,7 @@ def nowcast_output_per_hour(
     output = F.zeroifnull(_within("gva_pct", plausible))
     totals = quarterly_rows(spark, data_dir).where(F.col("industry") == TOTAL)
     examples = (
-        to_wide_mean(totals, ("country", "period"), "variable", {"gva": GVA, "oph": PER_HOUR})
+        to_wide_mean(totals, ("country", "period"), "variable", {"gva": GVA, "oph": PER_HOUR}, series=["country"])
         .withColumns(
             {
                 "gva_pct": percent_change("gva", earlier("gva", country)),

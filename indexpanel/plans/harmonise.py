@@ -17,6 +17,7 @@ from indexpanel.operators.composites import sum_members
 from indexpanel.operators.rebase import rebase
 from indexpanel.operators.reshape import align
 from indexpanel.operators.vintages import current_versions
+from indexpanel.runtime import partitions_needed
 from indexpanel.sources import releases, sheet_layouts
 from indexpanel.sources.feeds import FEED_YEARS, GVA_FEED, PRODUCTIVITY_FEED, PRODUCTIVITY_ITEMS, Feed
 from indexpanel.sources.files import newest
@@ -64,7 +65,7 @@ def harmonise_divisions(
     total = spark.range(1).select(F.lit(TOTAL), F.lit(sheet_layouts.ALL_SECTIONS))
     groups = load(spark, data_dir, "section_groups").union(total)
     return (
-        _composites(rows, groups, base_year)
+        _composites(rows, groups, base_year, partitions_needed(workbook_files(spark, data_dir)))
         .where(F.col("value").isNotNull())
         .select(quarter(), "country", "industry", F.lit("GVA").alias("variable"), "value")
     )
@@ -80,8 +81,8 @@ def composite_index(spark: SparkSession, data_dir: str, *, base_year: int = 2022
     return composites.select("file_id", "industry", quarter(), "member_count", "summed", "value")
 
 
-def _composites(rows: DataFrame, groups: DataFrame, base_year: int) -> DataFrame:
-    sums = sum_members(sheet_layouts.division_figures(rows), ("file_id", "country"), groups)
+def _composites(rows: DataFrame, groups: DataFrame, base_year: int, partitions: int | None = None) -> DataFrame:
+    sums = sum_members(sheet_layouts.division_figures(rows, partitions), ("file_id", "country"), groups)
     indexed = sums.withColumn("value", F.col("summed"))
     return rebase(indexed, ("file_id", "industry"), in_years(base_year), on_missing="null")
 
@@ -121,7 +122,7 @@ def harmonise_period_wide(
     """
     rows = _newest_workbooks(spark, data_dir, out_dir, "sectors")
     wide = (
-        sheet_layouts.sector_figures(rows, sector, units)
+        sheet_layouts.sector_figures(rows, sector, units, partitions_needed(workbook_files(spark, data_dir)))
         .where(F.col("period") >= ordinal(first_quarter))
         .groupBy("file_id", "country", "period")
         .agg(*[mean_where(F.col("measure") == measure).alias(name) for name, measure in SECTOR_MEASURES.items()])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from indexpanel.functions.columns import evaluated_once
 from indexpanel.functions.csv_text import csv_header, csv_records, field
-from indexpanel.runtime import shuffle_partitions
+from indexpanel.runtime import partitions_needed, shuffle_partitions
 
 
 def recency() -> Column:
@@ -26,14 +26,16 @@ def newest(files: DataFrame, per: Sequence[str] = ("country", "kind")) -> DataFr
     return files.groupBy(*per).agg(*winners).select(*files.columns)
 
 
-def by_file(files: DataFrame) -> DataFrame:
+def by_file(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread files evenly over the cluster before they are parsed.
 
     Unparsed files are the smallest form of the data, and ``file_id`` is unique, so this shuffle is cheap and cannot
     be skewed. Later steps that group by file need no other. The count is explicit because adaptive execution would
-    size partitions by their bytes, not by the work of parsing them.
+    size partitions by their bytes, not by the work of parsing them. It grows with the table, whose size rows that
+    were materialised no longer show: for them the caller gives the ``partitions``.
     """
-    return files.repartition(shuffle_partitions(files.sparkSession), "file_id")
+    needed = partitions or partitions_needed(files) or 0
+    return files.repartition(max(needed, shuffle_partitions(files.sparkSession)), "file_id")
 
 
 def with_records(files: DataFrame) -> DataFrame:

@@ -48,15 +48,15 @@ def _sections() -> Column:
     return F.transform(headers, section)
 
 
-def division_figures(rows: DataFrame) -> DataFrame:
+def division_figures(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per file, quarter and column, with the column's ``section`` (null if it has none) and ``value``.
 
     A repeated quarter gets the mean of each column's numbers. The column of quarter labels, which has none, serves as
-    every industry's placeholder.
+    every industry's placeholder. ``partitions`` goes to :func:`by_file`.
     """
     section = F.when(F.col("column") == 0, EVERY_INDUSTRY).otherwise(F.get("sections", "column"))
     return (
-        by_file(rows)
+        by_file(rows, partitions)
         .withColumn("sections", from_header(F.col("row_no") == _DIVISION_HEADER, _sections()))
         .withColumn("period", parse_quarter(cell("A")))
         .where((F.col("row_no") >= _DIVISION_FIRST_ROW) & F.col("period").isNotNull())
@@ -66,12 +66,12 @@ def division_figures(rows: DataFrame) -> DataFrame:
     )
 
 
-def sector_figures(rows: DataFrame, sector: str, units: str) -> DataFrame:
+def sector_figures(rows: DataFrame, sector: str, units: str, partitions: int | None = None) -> DataFrame:
     """One row per number that a quarter-per-column sheet has for a sector and unit, with ``measure`` and ``period``."""
     is_header = cell("A") == "Sector"
     is_wanted = (cell("A") == sector) & (cell("D") == units)
     return (
-        rows.where(is_header | is_wanted)
+        by_file(rows.where(is_header | is_wanted), partitions)
         .withColumn("periods", from_header(is_header, F.transform("cells", lambda text: parse_quarter(text))))
         .where(is_wanted)
         .withColumn("measure", cell("C"))

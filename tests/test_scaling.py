@@ -292,3 +292,25 @@ def test_windows_over_a_large_panel_get_more_tasks(spark, messy_dir, large_files
     result = JOBS[name](spark, messy_dir)
     assert_same_rows(result, expected_rows(name, messy_dir))
     assert _tasks_sharing_the_series(plan_of(result)) > 2 and plan_of(result).count("Exchange ") == 2
+
+
+@pytest.mark.parametrize("hot_key_rows", [60, 1_000_000])
+def test_large_panels_are_compared_in_small_parts(spark, messy_dir, large_files, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("indexpanel.operators.joins.HOT_KEY_ROWS", hot_key_rows)
+    report = JOBS["diff_rebuilt_panel"](spark, messy_dir)
+    assert_same_rows(report, expected_rows("diff_rebuilt_panel", messy_dir))
+    assert _tasks_sharing_the_series(plan_of(report)) > 2
+    assert ("_hot_hash" in plan_of(report)) == (hot_key_rows == 60)
+
+
+@pytest.mark.parametrize("name", ["harmonise_divisions", "harmonise_period_wide"])
+def test_many_workbooks_are_shared_by_more_tasks(spark, messy_dir, large_files, name):
+    figures = JOBS[name](spark, messy_dir)
+    assert_same_rows(figures, expected_rows(name, messy_dir))
+    [tasks] = re.findall(r"hashpartitioning\(file_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_of(figures))
+    assert int(tasks) > 2
+
+
+@pytest.mark.parametrize("name", ["join_measures", "country_profile"])
+def test_wide_layouts_do_not_depend_on_the_size_of_the_files(spark, messy_dir, large_files, name):
+    assert_same_rows(JOBS[name](spark, messy_dir), expected_rows(name, messy_dir))
