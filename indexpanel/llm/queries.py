@@ -19,7 +19,7 @@ from indexpanel.llm.mixing import Recipe, plan_mix
 from indexpanel.llm.product_codes import encode_vectors, train_codebooks
 from indexpanel.llm.quality_model import fit_quality_model, score_quality
 from indexpanel.llm.quality_rules import judge
-from indexpanel.llm.secrets import BASE_RULES, find_secrets
+from indexpanel.llm.secrets import BASE_RULES, DEFAULT_RULES, find_secrets
 from indexpanel.llm.spelling import group_spellings, letter_runs
 from indexpanel.llm.substring_dedup import remove_repeated_passages
 from indexpanel.llm.text_measures import n_dup_lines, n_repeat_words, n_symbols, n_words, word_chars
@@ -40,7 +40,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets in every document, with the counts and a digest of those that the base rules find."""
+    """List the secrets in every document, with the counts and a digest of those that the base rules find.
+
+    The span of a base rule is its whole match, so that of an assignment begins at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -49,7 +52,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(load(spark, data_dir, "documents")).select(
+    rules = [rule._replace(whole_match=rule.kind in base) for rule in DEFAULT_RULES]
+    return find_secrets(load(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -19,12 +19,16 @@ from indexpanel.llm.texts import map_texts, utf8_bytes
 
 
 class Rule(NamedTuple):
-    """A match is ``context`` followed by ``secret``. The secret is reported if it has ``min_length`` characters."""
+    """A match is ``context`` followed by ``secret``. It is reported if the secret has ``min_length`` characters.
+
+    Its span is that of the secret, or with ``whole_match`` that of the context and the secret together.
+    """
 
     kind: str
     secret: str
     context: str = ""
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assignments to a telling name, cloud access key ids, and long hexadecimal numbers.
@@ -73,36 +77,38 @@ class Scanner:
         hits = np.flatnonzero((self.combined.accepts != 0).take(states))
         matched = self.combined.accepts[states[hits]]
         found = sorted(
-            (start, number, end)
-            for number, locator in enumerate(self.locators)
-            for start, end in locator.spans(data, offsets, hits[(matched >> number) & 1 == 1])
+            (start if rule.whole_match else secret_start, number, secret_start, end)
+            for number, (rule, locator) in enumerate(zip(self.rules, self.locators))
+            for start, secret_start, end in locator.matches(data, offsets, hits[(matched >> number) & 1 == 1])
         )
-        starts, numbers, ends = np.array(found, np.int64).reshape(-1, 3).T
+        starts, numbers, secret_starts, ends = np.array(found, np.int64).reshape(-1, 4).T
 
         owners = np.searchsorted(offsets, starts, "right") - 1
         continuations = np.flatnonzero(data & 0xC0 == 0x80)
-        origins, starts, ends = (at - np.searchsorted(continuations, at) for at in (offsets[owners], starts, ends))
+        origins, starts, secret_starts, ends = (
+            at - np.searchsorted(continuations, at) for at in (offsets[owners], starts, secret_starts, ends)
+        )
         kinds = pa.array([rule.kind for rule in self.rules], pa.string()).take(numbers)
         spans = pa.StructArray.from_arrays([kinds, starts - origins, ends - origins], ["kind", "start", "end"])
-        long_enough = ends - starts >= np.array([rule.min_length for rule in self.rules])[numbers]
+        long_enough = ends - secret_starts >= np.array([rule.min_length for rule in self.rules])[numbers]
         return list_array(np.searchsorted(owners[long_enough], np.arange(len(offsets))), spans.filter(long_enough))
 
 
 class _Locator:
-    """Turns the places where matches of one rule end into the byte spans of its secrets."""
+    """Turns the places where matches of one rule end into the byte offsets of each one's start, secret and end."""
 
     def __init__(self, rule: Rule):
         self.backward = compile_patterns([_whole_pattern(rule)], anywhere=True, backwards=True)
         self.whole, self.context = (_Walker(compile_patterns([part])) for part in (_whole_pattern(rule), rule.context))
 
-    def spans(self, data: np.ndarray, offsets: np.ndarray, last_bytes: np.ndarray) -> Iterator[tuple[int, int]]:
+    def matches(self, data: np.ndarray, offsets: np.ndarray, last_bytes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         if not len(last_bytes):
             return
         starts, view, end = self._starts(data, offsets, last_bytes), data.data, 0
         while (following := starts.searchsorted(end)) < len(starts):
             start = int(starts[following])
             end = start + self.whole.longest(view[start:])
-            yield start + self.context.longest(view[start : end - 1]), end
+            yield start, start + self.context.longest(view[start : end - 1]), end
 
     def _starts(self, data: np.ndarray, offsets: np.ndarray, last_bytes: np.ndarray) -> np.ndarray:
         """Find all places where a match begins, in one backward run over the texts that have any."""

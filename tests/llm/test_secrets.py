@@ -24,9 +24,9 @@ PIECES = ["token", "PassWd", "api_key", "ſecret", *" =:\"'\né😀.", "AKIA", "
 SCANNER = Scanner(DEFAULT_RULES)
 
 
-def by_regex(text: str | None) -> list[tuple]:
+def by_regex(text: str | None, group: int = 1) -> list[tuple]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -75,6 +75,11 @@ def test_further_kinds_of_credential(kind, before, secret):
     assert scan(f"é {before}{secret} end") == [[(kind, 2 + len(before), 2 + len(before + secret))]]
 
 
+def test_a_whole_match_is_judged_by_the_code_points_of_its_secret():
+    scanner = Scanner([Rule("pin", "[^ ]+", "pin=", 4, whole_match=True)])
+    assert scan("é pin=éééé", "é pin=ééé", scanner=scanner) == [[("pin", 2, 10)], []]
+
+
 @pytest.mark.parametrize("pattern", ["(a|b)*abb", "a{2,3}(bc?){2,}", "(?i:a[^b])+|c{0}", "(|a)b{2}.", r"\w(a*)*"])
 def test_automata_accept_what_the_pattern_matches(pattern):
     forward, backward = compile_patterns([pattern]), compile_patterns([pattern], backwards=True)
@@ -105,12 +110,27 @@ def test_odd_rows(spark):
     assert records(find_secrets(corpus(spark, []))) == []
 
 
+def test_assignments_are_listed_from_their_name(spark, tmp_path):
+    cases = [
+        ('😀 token = "' + "0f" * 12 + '"', [1, 0, 1], "assign:2:35,hex:11:35", ""),
+        ("AKIA" + "Z" * 16 + "TOKEN=madeup", [1, 1, 0], "access:0:25,assign:20:32", ""),
+        ("password=short Api_Key':madeup", [1, 0, 0], "assign:15:30", ""),
+        ("secret=madeup Authorization: Bearer " + "madeup" * 3, [1, 0, 0], "assign:0:13", ",bearer:36:54"),
+        (None, [0, 0, 0], "", ""),
+    ]
+    corpus(spark, [text for text, *_ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = records(queries.scan_secrets(spark, str(tmp_path)))
+    for row, (_, counts, base, further) in zip(found, cases, strict=True):
+        assert (row["spans"], row["base_sha256"]) == (base + further, hashlib.sha256(base.encode()).hexdigest())
+        assert [row[f"n_{kind}"] for kind in PATTERNS] == counts
+
+
 def test_on_sample_tables(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in read(sample_dir, "documents")}
     found = records(queries.scan_secrets(spark, sample_dir))
     assert len(found) == len(texts) and any(row["spans"] for row in found)
     for row in found:
-        spans = by_regex(texts[row["doc_id"]])
+        spans = by_regex(texts[row["doc_id"]], group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert [row[f"n_{kind}"] for kind in PATTERNS] == [listed.count(kind) for kind in PATTERNS]
